@@ -12,6 +12,7 @@ from fleetspark.operators.lineage import side_by_side
 from fleetspark.plans import sheets
 from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import PART_USAGE, SOURCES
+from fleetspark.sources.csv import read_exports, with_types
 from fleetspark.sources.loading import append_new_keys, split_by_fit
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ TYPED_USAGE_COLUMNS = {
 def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE) -> Report:
     """Complete an upload's vehicle details and append, in time order, the order lines not seen before.
 
-    The upload's ``row_id`` values must not be in use in the target; ``number_after`` sees to that.
+    The upload's ``row_id`` values must not be in use for other rows of the target.
     """
     enriched = sheets.enrich_upload(with_missing(upload, SCHEMAS[PART_USAGE]), warehouse.read("assets"))
     in_time_order = [F.isnull("created_at"), "created_at", "row_id"]
@@ -44,10 +45,14 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
     return report("usage_load", appended=appended, skipped=upload.count() - appended)
 
 
-def number_after(upload: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Shift row ids that start at 1 so that they follow those already stored."""
-    last = 0 if stored is None else stored.agg(F.zeroifnull(F.max("row_id"))).first()[0]
-    return upload.withColumn("row_id", F.col("row_id") + last)
+def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE) -> Report:
+    """Load a folder of CSV exports as one upload, numbering its rows after the stored ones."""
+    stored = warehouse.table(target).read_if_exists()
+    last_row = 0 if stored is None else stored.agg(F.zeroifnull(F.max("row_id"))).first()[0]
+    upload = with_types(read_exports(warehouse.spark, folder, "row_id").rows, SCHEMAS[PART_USAGE]).withColumns(
+        {"row_id": F.col("row_id") + last_row, "export_date": F.coalesce("export_date", F.current_date())}
+    )
+    return load_usage(warehouse, upload, target)
 
 
 def backfill_usage(warehouse: Warehouse) -> Report:

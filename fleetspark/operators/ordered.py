@@ -226,7 +226,7 @@ class KeyedOrder:
         if self.keys:
             return sliced.repartition(*self._slice_keys)
         # One partition per slice, in order, so that a globally numbered table is also globally sorted.
-        return sliced.repartitionById(len(self._cuts) + 1, F.col(SLICE) - 1)
+        return sliced.repartitionById(len(self._cuts) + 2, F.col(SLICE))
 
     def _carries(self, sliced: DataFrame, within: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """For every slice of a hot key, each measure over the key's other slices."""

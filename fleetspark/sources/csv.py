@@ -1,5 +1,6 @@
 """CSV in the dialect of spreadsheets: folders of exports coming in, snapshots going out."""
 
+import csv
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -30,6 +31,9 @@ DIALECT = {
     "maxRecordsPerFile": "1000000",
 }
 
+# How many lines a header with line breaks in its names may span.
+_HEADER_LINES = 1000
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -50,7 +54,10 @@ def read_exports(spark: SparkSession, folder: str, row_id: str | None = None) ->
         log.warning("skipped %s: %s", file, reason)
     if not by_header:
         raise FileNotFoundError(f"no readable CSV file in {folder}")
-    scans = [spark.read.options(**DIALECT).csv([_literal_path(file) for file in files]) for files in by_header]
+    scans = [
+        spark.read.options(**DIALECT).schema(_text_schema(header)).csv([_literal_path(file) for file in files])
+        for header, files in by_header.items()
+    ]
     if row_id is None:
         return Exports(stack(scans), skipped)
 
@@ -111,7 +118,7 @@ def with_types(cells: DataFrame, schema: T.StructType, keep_text: Sequence[str]
     return cells.select(*(typed(field).alias(field.name) for field in schema), *texts)
 
 
-def _group_by_header(spark: SparkSession, folder: str) -> tuple[list[list[str]], dict[str, str]]:
+def _group_by_header(spark: SparkSession, folder: str) -> tuple[dict[tuple, list[str]], dict[str, str]]:
     """Check all files in one parallel scan, from which one row per file comes back."""
     lines = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", ignoreCorruptFiles="true").text(folder)
     filled = F.col("value").rlike(r"\S")
@@ -136,9 +143,25 @@ def _group_by_header(spark: SparkSession, folder: str) -> tuple[list[list[str]],
         elif not check.is_text:
             skipped[file] = "not UTF-8 text"
         else:
-            # A header that goes on in the next line cannot be told from its first, so it is read alone.
-            groups[file if check.header.count('"') % 2 else check.header].append(file)
-    return list(groups.values()), skipped
+            groups[_column_names(spark, file, check.header)].append(file)
+    return groups, skipped
+
+
+def _column_names(spark: SparkSession, file: str, first_line: str) -> tuple[str, ...]:
+    lines = [first_line]
+    if first_line.count('"') % 2:
+        # A quoted name goes on in the next line.
+        lines = [f"{row.value}\n" for row in spark.read.text(_literal_path(file)).head(_HEADER_LINES)]
+    return tuple(name.strip() for name in next(filter(None, csv.reader(lines))))
+
+
+def _text_schema(header: Sequence[str]) -> T.StructType:
+    """All text. Of columns with the same name the first keeps it; nameless ones go by their place."""
+    folded = [name.lower() for name in header]
+    names = [
+        name if name and folded.index(name.lower()) == place else f"_c{place}" for place, name in enumerate(header)
+    ]
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 def _path_of(uri: str) -> str:

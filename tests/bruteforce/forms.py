@@ -27,7 +27,8 @@ FIELDS = {
     "customer_name": "nama_driver_1|nama_driver,-,nama_driver,nama_driver,-,-,nama_driver,-",
     "driver_category": "driver_category,-,driver_category,-,-,-,driver_category,-",
     "odometer": "odo_km,odo_kilometer,odo_km,odo_kilometer,-,-,odo_km,-",
-    "service_location_name": "lokasi_pool,lokasi_service,lokasi_pool,bengkel_tujuan,=Talvira,=Kembora,=Dorvana,=Belisun",
+    "service_location_name": "lokasi_pool,lokasi_service,lokasi_pool,bengkel_tujuan,"
+    "=Talvira,=Kembora,=Dorvana,=Belisun",
     "service_type": "mechanic_action_category,status_unit,mechanic_action_category,=Official Partner Service,"
     "=Repo Maintenance,=Repo Maintenance,=Walk-In Maintenance,=Walk-In Maintenance",
     "completed_by": "mechanic_name,nama_mekanik,mechanic_name,-,nama_mekanik,checker_repair,mechanic_name,nama_mekani",

@@ -206,8 +206,8 @@ class OddFleet:
         }
 
     def catalog_row(self, values):
-        names = "pattern colors bike_type part_name sku warranty_type covered_for limit_per_year warranty_months warranty_km"
-        row = dict(zip(names.split(), values))
+        names = ["pattern", "colors", "bike_type", "part_name", "sku", "warranty_type", "covered_for"]
+        row = dict(zip([*names, "limit_per_year", "warranty_months", "warranty_km"], values))
         return row | {
             "product_name": self.cell([row["part_name"]]),
             "base_price": self.cell(PRICES),
