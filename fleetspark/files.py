@@ -22,6 +22,10 @@ class Files:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, location: str) -> int:
+        system, path = self._resolve(location)
+        return system.getFileStatus(path).getLen()
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

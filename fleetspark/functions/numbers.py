@@ -21,8 +21,8 @@ def money_total(amount: ColumnOrName) -> Column:
 
 def number(text: ColumnOrName) -> Column:
     """A number whose dot is the decimal point: ``1,500`` is 1500, ``Rp 45.000`` is 45, junk is 0."""
-    bare = F.regexp_replace(text, "[^0-9.-]+", "")
-    return as_money(capture(bare, r"^-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z", 0))
+    # Text without any digit is emptied too, because a cast that fails costs far more than a null.
+    return as_money(F.nullif(F.regexp_replace(text, r"^[^0-9]++\z|[^0-9.-]+", ""), F.lit("")))
 
 
 def whole_number(text: ColumnOrName) -> Column:

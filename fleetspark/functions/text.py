@@ -13,7 +13,7 @@ ColumnOrName = Column | str
 NULL_WORDS = ("nan", "none", "nat")
 
 _TRIMMED = r"(?sU)^\s*+(.*\S)"
-_CONTENT = rf"(?isU)^\s*+(?!(?:{'|'.join(NULL_WORDS)})\s*+\z)(.*\S)"
+_NOTHING = rf"(?i:{'|'.join(NULL_WORDS)})?\s*+\z"
 _LIST_ITEM = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
@@ -27,8 +27,8 @@ def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
 
 
 def capture(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
-    """A group of the first match, or null without a match."""
-    return F.get(find_all(text, pattern, group), 0)
+    """A group of the first match; null if it is empty or there is no match."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -37,7 +37,17 @@ def trim(text: ColumnOrName) -> Column:
 
 def clean(text: ColumnOrName) -> Column:
     """The trimmed text, or null where it is blank or one of the ``NULL_WORDS``."""
-    return capture(text, _CONTENT)
+    return clean_if_shaped(text, r".*\S")
+
+
+def clean_if_shaped(text: ColumnOrName, shape: str) -> Column:
+    """The cleaned text if all of it matches the pattern ``shape``, else null."""
+    return capture(text, rf"(?sU)^\s*+(?!{_NOTHING})({shape})\s*+\z")
+
+
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text cleans to null. Cheaper than cleaning it."""
+    return F.ifnull(F.rlike(text, F.lit(rf"(?U)^\s*+{_NOTHING}")), F.lit(True))
 
 
 def cleaned(*names: str) -> list[Column]:

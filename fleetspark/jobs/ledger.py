@@ -14,7 +14,8 @@ from fleetspark.functions.labels import PARTNER_USER
 from fleetspark.functions.times import day_of, time_literal
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
 from fleetspark.operators.keyed import INSERTED, KEPT, UPDATED, last_per_key, merge
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import ledger, lines, warranty
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.plans.warranty import DECISION_COLUMNS
@@ -148,7 +149,7 @@ def merge_corrections(
     """Merge the last export of each usage line into the ledger; also returns its rows with their ``action``."""
     usage, table = warehouse.read_declared(PART_USAGE), warehouse.table(LEDGER)
     stored = table.read()
-    typed = lines.usage_lines(usage).withColumn("ingested_at", time_literal(as_of or datetime.now()))
+    typed = lines.usage_lines(spread_scan(usage)).withColumn("ingested_at", time_literal(as_of or datetime.now()))
     incoming = last_per_key(typed.dropna(subset=list(keys)), keys, ["row_id"]).drop("row_id")
     incoming = materialize(
         incoming.withColumn("quantity", F.col("quantity").try_cast(stored.schema["quantity"].dataType))
@@ -181,7 +182,8 @@ def decided_ledger(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
 
 
 def _read_lines(warehouse: Warehouse, catalog: DataFrame, settings: Settings) -> DataFrame:
-    return lines.with_costs(lines.standardize(*map(warehouse.read_declared, SOURCES), settings), catalog)
+    sheets = (spread_scan(warehouse.read_declared(name)) for name in SOURCES)
+    return lines.with_costs(lines.standardize(*sheets, settings), catalog)
 
 
 def _append(warehouse: Warehouse, counted: DataFrame, stored: DataFrame, settings: Settings) -> int:

@@ -6,8 +6,9 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
 from fleetspark.jobs.report import Report, report
 from fleetspark.jobs.work_orders import WORK_ORDERS
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import KeyedOrder, row_number
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import service_items, spares
 from fleetspark.plans.lines import SERVICE_ITEMS
 from fleetspark.sources.warehouse import Warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fleetspark.jobs.report import Report, measure, report
 from fleetspark.operators.keyed import stack, with_missing
-from fleetspark.operators.lineage import side_by_side
+from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import sheets
 from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import PART_USAGE, SOURCES
@@ -98,7 +98,7 @@ def append_typed(
     types: Mapping[str, T.DataType] = TYPED_USAGE_COLUMNS,
 ) -> Report:
     """Append the rows that fit the types to ``target``, and the others, raw, to ``<target>_rejects``."""
-    fitting, rejects = split_by_fit(sheet, types)
+    fitting, rejects = split_by_fit(spread_scan(sheet), types)
     inserted, rejected = side_by_side(
         warehouse.spark,
         lambda: warehouse.table(target).append(fitting).count(),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import identity, intake, visits
 from fleetspark.plans.history import Period
 from fleetspark.plans.work_orders import FORM_ROW, Masters, audit_rows, business_rows, clean_orders

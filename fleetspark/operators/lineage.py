@@ -1,13 +1,12 @@
 """Cutting long plans into steps that survive the loss of executors."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.session import scratch_folder
 
+# These files are read a few times and dropped, so they go without a completion marker.
+_SHORT_LIVED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Write the rows to the shared folder and continue from there, in ``session`` if one is given.
@@ -17,19 +16,5 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**_SHORT_LIVED).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at once, so that small jobs do not leave the cluster idle in turn."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal distinct rows out to all cores, ahead of work that is costly per row however few they are."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    return rows.repartition(tasks, *rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.plates import plate_key, standard_plate
-from fleetspark.functions.text import ColumnOrName, clean, cleaned
+from fleetspark.functions.text import ColumnOrName, clean, cleaned, is_blank
 from fleetspark.functions.times import parse_date
 from fleetspark.operators.components import connected_components
 from fleetspark.operators.keyed import first_per_key, lookup
@@ -46,7 +46,7 @@ def known_plates(assets: DataFrame) -> DataFrame:
         *cleaned("color", "bike_type", "customer_type"),
     )
     return (
-        assets.where(clean("vin").isNotNull())
+        assets.where(~is_blank("vin"))
         .groupBy(standard_plate("plate").alias("known_plate"))
         .agg(F.min("row_id").alias("listed_at"), F.max_by(details, "row_id").alias("details"))
         .dropna(subset=["known_plate"])

@@ -9,7 +9,8 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import ColumnOrName, capitalize, cleaned, list_items, translate, words
 from fleetspark.functions.times import day_of
 from fleetspark.operators.keyed import first_per_key, lookup, stack
-from fleetspark.operators.lineage import materialize, spread
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import spread_values
 from fleetspark.operators.similarity import exact_share, similar_parts, similar_texts
 
 # How a problem is named from its component and fault, by section.
@@ -75,7 +76,7 @@ def match_fragments(visits: DataFrame, phrases: DataFrame, settings: Settings =
     wordings = build_dictionary(phrases).withColumn("phrase", F.explode("phrases")).drop("phrases")
     wordings = materialize(first_per_key(wordings, ["phrase"], ["label", "section"]))
     entries = wordings.select(F.col("phrase").alias("entry"))
-    typed = materialize(spread(fragment_counts(visits, settings).select(F.col("fragment").alias("text"))))
+    typed = materialize(spread_values(fragment_counts(visits, settings).select(F.col("fragment").alias("text"))))
 
     equal = lookup(typed, entries, {"entry": F.col("text")}, "left_semi")
     others = lookup(typed, entries, {"entry": F.col("text")}, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.labels import UNKNOWN
 from fleetspark.functions.numbers import as_money, number, whole_number
-from fleetspark.functions.text import any_of, clean, cleaned
+from fleetspark.functions.text import any_of, clean, cleaned, is_blank
 from fleetspark.functions.times import day_of, parse_time
 from fleetspark.operators.keyed import last_per_key, lookup, stack
 from fleetspark.operators.ordered import KeyedOrder, group_min, group_sum, time_order
@@ -116,7 +116,7 @@ def fill_details(
 def with_ledger_donor(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``donor``: the ``log_id`` and details of the plate's latest stored unit with a customer type."""
     details = F.struct("log_id", *cleaned("customer_type", "bike_type"), "delivery_date").alias("donor")
-    typed = ledger.where(clean("customer_type").isNotNull()).select("vehicle_plate", "created_at", details)
+    typed = ledger.where(~is_blank("customer_type")).select("vehicle_plate", "created_at", details)
     donors = last_per_key(typed, ["vehicle_plate"], ["created_at", "donor.log_id"]).drop("created_at")
     return lookup(lines, donors, ["vehicle_plate"])
 
@@ -174,7 +174,7 @@ def _export_cells(part_usage: DataFrame) -> DataFrame:
     return part_usage.withColumns(
         {
             "source_system": F.lit(PART_USAGE),
-            "quantity": F.coalesce(clean("final_quantity"), "quantity"),
+            "quantity": F.when(is_blank("final_quantity"), F.col("quantity")).otherwise(F.col("final_quantity")),
             "completed_by": F.col("price_finalized_by_name"),
             "old_price": F.lit(None).cast("string"),
         }

@@ -55,7 +55,7 @@ def _used_ids(stored: DataFrame) -> DataFrame:
     """Per millisecond: the sequences in use, of which there are at most 4096, and the highest counter."""
     ids = stored.select(clean("order_id").alias("id")).select(
         capture("id", _ID, 1).cast(_NUMBER).alias("number"),
-        F.nullif(capture("id", _ID, 2), F.lit("")).cast(_NUMBER).alias("counter"),
+        capture("id", _ID, 2).cast(_NUMBER).alias("counter"),
     )
     sequence = (F.col("number") % SEQUENCES).cast("int")
     return ids.groupBy((F.col("number") - sequence).cast(_NUMBER).alias("_first_id")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.labels import UNKNOWN
-from fleetspark.functions.text import clean, first_case
+from fleetspark.functions.text import clean, first_case, is_blank
 from fleetspark.functions.times import day_of, parse_date, parse_time
 from fleetspark.operators.ordered import KeyedOrder, time_order
 from fleetspark.plans.assets import VEHICLE_DETAILS, sheet_value, with_asset
@@ -74,7 +74,7 @@ def apply_patches(sheet: DataFrame, patches: DataFrame, columns: Sequence[str] =
 def fill_blanks_from_assets(sheet: DataFrame, assets: DataFrame) -> DataFrame:
     """The sheet with its blank details taken from the asset list; everything else stays raw."""
     filled = {
-        name: F.coalesce(F.when(clean(name).isNull(), F.col(f"asset_{name}").cast("string")), name)
+        name: F.coalesce(F.when(is_blank(name), F.col(f"asset_{name}").cast("string")), name)
         for name in VEHICLE_DETAILS
     }
     return with_asset(sheet, assets, _PLATE, *VEHICLE_DETAILS).withColumns(filled).select(sheet.columns)
@@ -83,7 +83,7 @@ def fill_blanks_from_assets(sheet: DataFrame, assets: DataFrame) -> DataFrame:
 def missing_profile(sheet: DataFrame, columns: Sequence[str] = VEHICLE_DETAILS) -> DataFrame:
     """Per ``column_name``, the sheet's ``total_rows`` and its ``missing`` cells, from one scan."""
     counts = sheet.agg(
-        F.count("*").alias("total_rows"), *(F.count_if(clean(name).isNull()).alias(name) for name in columns)
+        F.count("*").alias("total_rows"), *(F.count_if(is_blank(name)).alias(name) for name in columns)
     )
     return counts.unpivot("total_rows", list(columns), "column_name", "missing")
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.times import iso_text
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import complaints, odometer, visits
 from fleetspark.plans.order_ids import assign_order_ids
 from fleetspark.plans.timeline import VISIT_TIMES, impute_timeline

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.jobs.report import measure, report
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import lines
 from fleetspark.plans.assets import VEHICLE_DETAILS, sheet_value
 from fleetspark.plans.lines import LINE_ID

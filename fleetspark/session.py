@@ -14,6 +14,10 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and a projection that cleans many cells can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has a few hundred stages, whose generated code recurs from batch to batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

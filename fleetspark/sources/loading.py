@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetspark.functions.text import ColumnOrName, capture, clean, first_case, loose_key
+from fleetspark.functions.text import ColumnOrName, clean, clean_if_shaped, first_case, is_blank, loose_key
 from fleetspark.functions.times import parse_date, parse_time
 from fleetspark.operators.keyed import conform, first_per_key, lookup
 from fleetspark.sources.tables import Table
@@ -25,10 +25,8 @@ def append_new_keys(
     stored = table.read_if_exists()
     if stored is None:
         return table.append(new.drop(*loose).orderBy(*order))
-    stored_keys = stored.withColumns(loose).select(*loose)
-    return table.append(
-        conform(lookup(new, stored_keys.distinct(), list(loose), "left_anti").orderBy(*order), stored.schema)
-    )
+    unseen = lookup(new, stored.withColumns(loose).select(*loose).distinct(), list(loose), "left_anti")
+    return table.append(conform(unseen.orderBy(*order), stored.schema))
 
 
 def split_by_fit(sheet: DataFrame, types: Mapping[str, T.DataType]) -> tuple[DataFrame, DataFrame]:
@@ -37,24 +35,24 @@ def split_by_fit(sheet: DataFrame, types: Mapping[str, T.DataType]) -> tuple[Dat
     Those stay raw, with the first column that fails in ``reject_column``. Null fits everywhere, and
     nothing is cut to fit.
     """
-    texts = {field.name: clean(field.name) for field in sheet.schema if field.dataType == T.StringType()}
-    typed = {name: _strictly(texts[name], kind) for name, kind in types.items()}
-    failing = first_case((texts[name].isNotNull() & value.isNull(), name) for name, value in typed.items())
-    rejects = sheet.withColumn("reject_column", failing).dropna(subset=["reject_column"])
+    texts = {name: clean(name) for name, kind in sheet.dtypes if kind == "string" and name not in types}
+    typed = {name: _strictly(name, kind) for name, kind in types.items()}
+    failing = first_case((value.isNull() & ~is_blank(name), name) for name, value in typed.items())
+    rejects = sheet.where(failing.isNotNull()).withColumn("reject_column", failing)
     return sheet.where(failing.isNull()).withColumns(texts | typed), rejects
 
 
-def _strictly(text: Column, kind: T.DataType) -> Column:
-    """The text as a value of the type, or null if it is not plainly one."""
+def _strictly(column: str, kind: T.DataType) -> Column:
+    """The raw cell as a value of the type, or null if it is not plainly one."""
     match kind:
         case T.VarcharType(length=length):
-            return F.when(F.length(text) <= length, text)
+            return clean_if_shaped(column, rf".{{0,{length - 1}}}\S")
         case T.TimestampNTZType():
-            return parse_time(text)
+            return parse_time(column)
         case T.DateType():
-            return parse_date(text)
+            return parse_date(column)
         case T.DecimalType(precision=precision, scale=scale):
-            return capture(text, rf"^-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]+)?\z", 0).try_cast(kind)
+            return clean_if_shaped(column, rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]+)?").try_cast(kind)
         case T.IntegralType():
-            return capture(text, r"^-?[0-9]+\z", 0).try_cast(kind)
-    return text.try_cast(kind)
+            return clean_if_shaped(column, "-?[0-9]+").try_cast(kind)
+    return clean(column).try_cast(kind)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.config import DEFAULTS, Settings
-from fleetspark.operators.lineage import materialize, side_by_side
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import identity, intake
 from fleetspark.plans.assets import known_plates
 from fleetspark.sources.schemas import FORMS

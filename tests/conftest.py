@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
