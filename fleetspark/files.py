@@ -22,10 +22,6 @@ class Files:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, location: str) -> int:
-        system, path = self._resolve(location)
-        return system.getFileStatus(path).getLen()
-
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)
@@ -46,14 +42,20 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
-    def make_temporary(self, parent: str, prefix: str) -> str:
-        """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-        location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        system, path = self._resolve(location)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return location
-
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._conf), path
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._path = Files(spark)._resolve(self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

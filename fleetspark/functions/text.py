@@ -97,7 +97,7 @@ def distinct_ignoring_case(items: Column) -> Column:
         return F.sort_array(F.transform(leading, lambda this: F.struct(this.place, this.item))).item
 
     # The one-element array binds the sorted list once, instead of sorting it again for every item.
-    return F.get(F.transform(F.array(F.sort_array(tagged)), firsts), 0)
+    return F.when(F.size(items) > 1, F.get(F.transform(F.array(F.sort_array(tagged)), firsts), 0)).otherwise(items)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -56,7 +56,7 @@ def time_literal(moment: datetime) -> Column:
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact elapsed microseconds; a date counts as its midnight."""
     elapsed = as_column(end).cast(TIME) - as_column(start).cast(TIME)
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+    return div(elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:

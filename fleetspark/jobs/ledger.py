@@ -13,9 +13,9 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.labels import PARTNER_USER
 from fleetspark.functions.times import day_of, time_literal
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
-from fleetspark.operators.keyed import INSERTED, KEPT, UPDATED, last_per_key, merge
-from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import side_by_side, spread_scan
+from fleetspark.operators.keyed import INSERTED, KEPT, UPDATED, last_per_key, merge, unseen
+from fleetspark.operators.lineage import materialize, temporary_steps
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import ledger, lines, warranty
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.plans.warranty import DECISION_COLUMNS
@@ -57,10 +57,11 @@ CORRECTION_KEYS = ("source_system", "order_number", "sku")
 CORRECTED_COLUMNS = ("final_price", "status", "warranty_status")
 
 
+@temporary_steps()
 def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the ledger with the units of both line sheets."""
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    prepared = ledger.prepare_lines(_read_lines(warehouse, catalog, settings), assets)
+    prepared = materialize(ledger.prepare_lines(_sheet_lines(warehouse, settings), assets, catalog))
     counted = materialize(ledger.count_all(prepared, settings))
     units, received, kept = side_by_side(
         warehouse.spark,
@@ -73,17 +74,19 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     return report("ledger_rebuild", **received, **kept, units=units)
 
 
+@temporary_steps()
 def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Append the lines that are newer than their source's high-water mark, continuing the counters."""
     assets, catalog, stored = map(warehouse.read, ("assets", "part_catalog", LEDGER))
-    real = _read_lines(warehouse, catalog, settings).where(~lines.on_test_plate(settings))
-    prepared = ledger.prepare_lines(real, assets)
+    real = _sheet_lines(warehouse, settings).where(~lines.on_test_plate(settings))
+    needed = ledger.new_with_history(ledger.with_newness(real, stored))
+    prepared = materialize(ledger.prepare_lines(needed, assets, catalog))
 
     history = lines.line_history(prepared)
     informed = history.partition(lines.with_ledger_donor(prepared, stored))
-    new = ledger.after_high_water_marks(lines.fill_details(informed, history, lines.from_donor, settings), stored)
+    new = lines.fill_details(informed, history, lines.from_donor, settings).where("is_new")
     counted = materialize(ledger.count_lines(new, history, settings))
-    unloaded = ledger.without_orders(ledger.without_loaded_bookings(counted, stored), ledger.order_keys(stored))
+    unloaded = unseen(ledger.without_loaded_bookings(counted, stored), stored, ledger.order_key())
 
     per_source = {f"new_{source}": F.count_if(F.col("source_system") == source) for source in SOURCES}
     inserted, found = side_by_side(
@@ -95,29 +98,31 @@ def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Repor
     return report("ledger_sync", **found, skipped_units=skipped, inserted_units=inserted)
 
 
+@temporary_steps()
 def load_missing_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Append the orders that the sheets have and the ledger lacks, however old they are."""
     assets, catalog, stored = map(warehouse.read, ("assets", "part_catalog", LEDGER))
-    ordered = _read_lines(warehouse, catalog, settings).where(F.isnotnull("order_number"))
-    stored_orders = materialize(ledger.order_keys(stored).dropna())
-    missing = ledger.prepare_lines(ledger.without_orders(ordered, stored_orders), assets)
+    sheet_lines = _sheet_lines(warehouse, settings)
+    presence = materialize(ledger.order_presence(sheet_lines, stored))
+    missing = materialize(ledger.prepare_lines(ledger.of_missing_orders(sheet_lines, presence), assets, catalog))
 
     real = ledger.without_loaded_bookings(missing.where(~lines.on_test_plate(settings)), stored)
     history = lines.line_history(missing)
-    counted = ledger.count_lines(
-        lines.fill_details(history.partition(real), history, None, settings), history, settings
-    )
-    inserted, *orders = side_by_side(
+    filled = lines.fill_details(history.partition(real), history, None, settings)
+    orders = {
+        "source_orders": F.count_if(F.col("sheet_lines") > 0),
+        "stored_orders": F.count_if(F.col("stored_units") > 0),
+        "missing_orders": F.count_if(F.col("stored_units") == 0),
+    }
+    inserted, figures = side_by_side(
         warehouse.spark,
-        lambda: _append(warehouse, counted, stored, settings),
-        ledger.order_keys(ordered).count,
-        stored_orders.count,
-        ledger.order_keys(missing).count,
+        lambda: _append(warehouse, materialize(ledger.count_lines(filled, history, settings)), stored, settings),
+        lambda: measure(presence, **orders),
     )
-    figures = dict(zip(("source_orders", "stored_orders", "missing_orders"), orders))
     return report("ledger_reconcile", **figures, inserted_units=inserted)
 
 
+@temporary_steps()
 def recalculate(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Decide every stored unit again under the current assets and catalog.
 
@@ -139,6 +144,7 @@ def recalculate(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     return report("ledger_recalculate", added_columns=len(added), written_units=written.count())
 
 
+@temporary_steps()
 def merge_corrections(
     warehouse: Warehouse,
     as_of: datetime | None = None,
@@ -149,16 +155,15 @@ def merge_corrections(
     """Merge the last export of each usage line into the ledger; also returns its rows with their ``action``."""
     usage, table = warehouse.read_declared(PART_USAGE), warehouse.table(LEDGER)
     stored = table.read()
-    typed = lines.usage_lines(spread_scan(usage)).withColumn("ingested_at", time_literal(as_of or datetime.now()))
-    incoming = last_per_key(typed.dropna(subset=list(keys)), keys, ["row_id"]).drop("row_id")
-    incoming = materialize(
-        incoming.withColumn("quantity", F.col("quantity").try_cast(stored.schema["quantity"].dataType))
-    )
+    typed = lines.usage_lines(usage).withColumn("ingested_at", time_literal(as_of or datetime.now()))
+    typed = typed.withColumn("quantity", F.col("quantity").try_cast(stored.schema["quantity"].dataType))
+    incoming = materialize(last_per_key(typed.dropna(subset=list(keys)), keys, ["row_id"]).drop("row_id"))
     merged = table.replace(merge(stored, incoming, keys, [*overwrite, "ingested_at"]), remarks=["action"])
     counts = {action: F.count_if(F.col("action") == action) for action in (UPDATED, INSERTED, KEPT)}
     return report("ledger_corrections", **measure(merged, **counts)), merged
 
 
+@temporary_steps()
 def publish_partner_extract(
     warehouse: Warehouse, unit_id: Sequence[str] = ("log_id",), settings: Settings = DEFAULTS
 ) -> Report:
@@ -181,17 +186,18 @@ def decided_ledger(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     return warranty.decide(stored, warehouse.read("assets"), warehouse.read("part_catalog"), settings)
 
 
-def _read_lines(warehouse: Warehouse, catalog: DataFrame, settings: Settings) -> DataFrame:
-    sheets = (spread_scan(warehouse.read_declared(name)) for name in SOURCES)
-    return lines.with_costs(lines.standardize(*sheets, settings), catalog)
+def _sheet_lines(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    return lines.standardize(*map(warehouse.read_declared, SOURCES), settings)
 
 
 def _append(warehouse: Warehouse, counted: DataFrame, stored: DataFrame, settings: Settings) -> int:
     """Append the units of counted lines after the stored ones, and tell how many they are."""
-    new = materialize(counted)
-    if new.isEmpty():
+    continued, last_log_id = side_by_side(
+        warehouse.spark,
+        lambda: materialize(ledger.continue_counting(counted, stored, warehouse.read("assets"))),
+        lambda: stored.agg(F.zeroifnull(F.max("log_id"))).first()[0],
+    )
+    if continued.isEmpty():
         return 0
-    continued = materialize(ledger.continue_counting(new, stored, warehouse.read("assets")))
-    last_log_id = stored.agg(F.zeroifnull(F.max("log_id"))).first()[0]
     units = ledger.ledger_units(continued, warehouse.read("part_catalog"), last_log_id, settings)
     return warehouse.table(LEDGER).append(units.withColumn("ingested_at", F.localtimestamp())).count()

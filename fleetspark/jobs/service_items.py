@@ -6,7 +6,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
 from fleetspark.jobs.report import Report, report
 from fleetspark.jobs.work_orders import WORK_ORDERS
-from fleetspark.operators.lineage import materialize
+from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.ordered import KeyedOrder, row_number
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import service_items, spares
@@ -17,6 +17,7 @@ DETAILED = "service_items_detailed"
 IGNORED = "service_items_ignored"
 
 
+@temporary_steps()
 def build_service_items(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the service items, their piece-by-piece detail and the list of ignored pieces."""
     catalog, assets = warehouse.read("part_catalog"), warehouse.read("assets")

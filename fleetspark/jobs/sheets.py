@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from fleetspark.jobs.report import Report, measure, report
 from fleetspark.operators.keyed import stack, with_missing
+from fleetspark.operators.lineage import temporary_steps
 from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import sheets
 from fleetspark.plans.assets import VEHICLE_DETAILS
@@ -34,6 +35,7 @@ TYPED_USAGE_COLUMNS = {
 }
 
 
+@temporary_steps()
 def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE) -> Report:
     """Complete an upload's vehicle details and append, in time order, the order lines not seen before.
 
@@ -45,6 +47,7 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
     return report("usage_load", appended=appended, skipped=upload.count() - appended)
 
 
+@temporary_steps()
 def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE) -> Report:
     """Load a folder of CSV exports as one upload, numbering its rows after the stored ones."""
     stored = warehouse.table(target).read_if_exists()
@@ -55,6 +58,7 @@ def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE) ->
     return load_usage(warehouse, upload, target)
 
 
+@temporary_steps()
 def backfill_usage(warehouse: Warehouse) -> Report:
     """Patch blank and placeholder vehicle details in the usage sheet, and keep the list of patches."""
     table = warehouse.table(PART_USAGE)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from fleetspark.jobs.report import Report, report
+from fleetspark.operators.lineage import temporary_steps
 from fleetspark.plans import tracking
 from fleetspark.sources.warehouse import Warehouse
 
 TRACKING = "tracking_status"
 
 
+@temporary_steps()
 def save_edits(warehouse: Warehouse, edits: DataFrame) -> Report:
     """Upsert the lines that a batch of edits touches, creating the table if it is absent."""
     table = warehouse.table(TRACKING)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
-from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import side_by_side
-from fleetspark.plans import identity, intake, visits
+from fleetspark.operators.lineage import materialize, temporary_steps
+from fleetspark.operators.parallel import side_by_side, spread_scan
+from fleetspark.plans import intake, visits, work_orders
 from fleetspark.plans.history import Period
-from fleetspark.plans.work_orders import FORM_ROW, Masters, audit_rows, business_rows, clean_orders
+from fleetspark.plans.work_orders import FORM_ROW, Masters
 from fleetspark.sources.warehouse import Warehouse
 
 FULL, INCREMENTAL = MODES = ("full", "incremental")
@@ -22,6 +22,7 @@ WORK_ORDERS = "work_orders"
 LOCATION_REVIEW = "work_orders_location_review"
 
 
+@temporary_steps()
 def load_work_orders(
     warehouse: Warehouse,
     mode: str = FULL,
@@ -43,7 +44,7 @@ def load_work_orders(
     masters = Masters(
         warehouse.require("assets"), *map(warehouse.read, ("mechanics", "workshops", "complaint_phrases"))
     )
-    submissions = intake.read_submissions(warehouse.read("intake_forms"), settings)
+    submissions = intake.read_submissions(spread_scan(warehouse.read("intake_forms")), settings)
 
     appending = mode == INCREMENTAL or backfill != Period()
     if appending:
@@ -56,26 +57,27 @@ def load_work_orders(
 
     table = warehouse.table(target)
     stored = table.read_if_exists() if appending else None
-    resolved = materialize(identity.resolve_vehicles(submissions, masters.assets, settings))
-    orders = materialize(clean_orders(resolved.where("accepted"), masters, stored, settings))
+    identified, spellings = side_by_side(
+        warehouse.spark,
+        lambda: materialize(work_orders.identify(submissions, masters.assets, settings)),
+        lambda: work_orders.look_up_spellings(submissions, masters, settings),
+    )
+    orders = materialize(work_orders.clean_orders(identified, spellings, masters.assets, stored, settings))
 
     def write_audit() -> None:
-        audit, rows = warehouse.table(f"{target}_audit"), audit_rows(orders)
+        audit, rows = warehouse.table(f"{target}_audit"), work_orders.audit_rows(orders)
         if appending:
             audit.upsert(rows, [FORM_ROW])
         else:
             audit.replace(rows)
 
     def write_rejects() -> int:
-        rejects = resolved.where(~F.col("accepted")).select(
-            *submissions.columns, F.col("outcome").alias("reject_reason")
-        )
-        return warehouse.table(f"{target}_rejects").replace(rejects).count()
+        return warehouse.table(f"{target}_rejects").replace(work_orders.reject_rows(submissions, identified)).count()
 
     def publishable() -> DataFrame:
-        bookkeeping = {"row_id": F.col(FORM_ROW) + _row_offset(orders, stored), "run_date": F.lit(as_of.date())}
-        rows = business_rows(orders, settings).withColumns(bookkeeping).orderBy("created_at", "row_id")
-        return rows if appending else rows.drop("run_date")
+        rows = work_orders.business_rows(orders.orderBy("created_at", FORM_ROW), settings)
+        rows = rows.withColumn("row_id", F.col(FORM_ROW) + _row_offset(orders, stored))
+        return rows.withColumn("run_date", F.lit(as_of.date())) if appending else rows
 
     # The work orders go last: a run that stops before them is redone in full, overwriting its audit rows.
     _, rejected, rows = side_by_side(warehouse.spark, write_audit, write_rejects, publishable)
@@ -85,6 +87,7 @@ def load_work_orders(
     )
 
 
+@temporary_steps()
 def remap_locations(warehouse: Warehouse, source: str = WORK_ORDERS, target: str = LOCATION_REVIEW) -> Report:
     """Write a copy of the stored work orders with locations resolved against the current master."""
     orders = warehouse.read(source).withColumn("service_location_name", clean("service_location_name"))

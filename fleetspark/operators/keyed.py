@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.functions.text import ColumnOrName, all_of
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import is_small
 
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
+# Column names, or names for expressions over the rows.
+Keys = Sequence[str] | Mapping[str, Column]
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str] | Mapping[str, Column],
-    how: str = "left",
-    nulls_match: bool = False,
-) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False) -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key once, adding the table's other columns.
 
     ``on`` names columns of both sides, or maps the table's key columns to expressions over ``rows``.
@@ -29,7 +28,7 @@ def lookup(
     window next to the join shares its partitioning. A null-safe comparison hashes differently from the
     bare key, so it never shares, and the split is always available.
     """
-    probes = on if isinstance(on, Mapping) else {name: F.col(name) for name in on}
+    probes = _as_expressions(on)
     ours = {name: f"_probe_{name}" for name in probes}
     theirs = {name: f"_key_{name}" for name in probes}
     keyed = (table if nulls_match else table.dropna(subset=list(probes))).withColumnsRenamed(theirs)
@@ -38,6 +37,26 @@ def lookup(
     return probing.join(keyed, same_key, how).drop(*ours.values(), *theirs.values())
 
 
+def distinct_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    return rows.select([key.alias(name) for name, key in _as_expressions(keys).items()]).distinct()
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """At least those ``stored`` rows whose key occurs in the ``batch``; nulls match.
+
+    A night's batch has few keys, so Spark broadcasts them and the stored table is scanned but never
+    shuffled. A small table is not worth narrowing and comes back whole.
+    """
+    if is_small(stored):
+        return stored
+    return lookup(stored, materialize(distinct_keys(batch, keys)), keys, "left_semi", nulls_match=True)
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Keys, nulls_match: bool = False) -> DataFrame:
+    """The rows of the ``batch`` whose key no ``stored`` row has."""
+    return lookup(batch, distinct_keys(narrowed_to(stored, batch, keys), keys), keys, "left_anti", nulls_match)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key, nulls sorting first. Each task reduces its rows before the shuffle."""
     return _pick_per_key(rows, keys, order, F.min_by)
@@ -74,8 +93,7 @@ def merge(
         .withColumns(taken | {"action": F.when(matched, UPDATED).otherwise(KEPT)})
         .drop("_incoming")
     )
-    new = lookup(incoming, stored.select(*keys).distinct(), keys, "left_anti")
-    return known.unionByName(conform(new, stored.schema).withColumn("action", F.lit(INSERTED)))
+    return known.unionByName(conform(unseen(incoming, stored, keys), stored.schema).withColumn("action", F.lit(INSERTED)))
 
 
 def with_missing(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -101,6 +119,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def _as_expressions(keys: Keys) -> Mapping[str, Column]:
+    return keys if isinstance(keys, Mapping) else {name: F.col(name) for name in keys}
+
+
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))

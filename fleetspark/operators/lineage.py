@@ -1,20 +1,44 @@
 """Cutting long plans into steps that survive the loss of executors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from fleetspark.session import scratch_folder
+from pyspark.sql import DataFrame
+
+from fleetspark.files import TemporaryFolder
+from fleetspark.session import shared_folder
 
 # These files are read a few times and dropped, so they go without a completion marker.
 _SHORT_LIVED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_open_steps: ContextVar[list[TemporaryFolder]] = ContextVar("open_steps")
+
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Write the rows to the shared folder and continue from there, in ``session`` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and continue from there.
 
     Parquet serves better here than ``checkpoint()``: later steps read only the columns they need, and
     Spark knows the true size when it decides whether to broadcast the table.
     """
-    spark = session or rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.options(**_SHORT_LIVED).mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), "fleetspark-step")
+    _open_steps.get([]).append(folder)
+    rows.write.options(**_SHORT_LIVED).mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, on leaving, what ``materialize`` wrote inside; otherwise it lasts as long as the application.
+
+    Decorate a job or a stream's batch with it, provided that it returns no DataFrame built on such steps.
+    """
+    folders = []
+    token = _open_steps.set(folders)
+    try:
+        yield
+    finally:
+        _open_steps.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -23,6 +23,7 @@ from fleetspark.functions.draws import draw_share
 from fleetspark.functions.text import ColumnOrName, all_of, as_column
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import estimated_bytes, is_small
 
 SLICE_ROWS = "spark.fleetspark.sliceRows"
 MAX_SLICES = "spark.fleetspark.maxSlices"
@@ -33,6 +34,8 @@ SLICE = "_slice"
 _DEFAULT_SLICE_ROWS = 200_000
 _DEFAULT_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 8
+# A compressed row is taken to need this much, to tell a table that is too small to have a hot key.
+_BYTES_PER_ROW = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -112,25 +115,31 @@ def group_sum(value: ColumnOrName) -> Measure:
 class KeyedOrder:
     """Rows per ``keys``, sorted ``by`` some columns (nulls last) and then by the identifying ``ids``.
 
-    Null keys form a group like any other. Without keys the order is global. Creating the order runs
-    one narrow job over ``sample``, which may be any table with about the same keys as those scanned
-    later, typically an earlier and cheaper step.
+    Null keys form a group like any other. Without keys the order is global. Unless ``sample`` is small,
+    creating the order runs one narrow job over it. It may be any table with about the same keys as
+    those scanned later, typically an earlier and cheaper step.
     """
 
     def __init__(self, sample: DataFrame, keys: Sequence[str], by: Sequence[str], ids: Sequence[str]):
         self.keys = list(keys)
         self.columns = [*by, *ids]
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        self._key_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
         fields = [self._key_hash]
-        for column in map(F.col, self.columns):
-            fields += [F.isnull(column), column]
-        self._position = F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))
-        self._find_cuts(sample, ids)
+        for column in self.columns:
+            fields += [f"isnull(`{column}`)", f"`{column}`"]
+        self._position = F.expr(f"struct({', '.join(f'{field} AS f{place}' for place, field in enumerate(fields))})")
+        self._cuts = self._find_cuts(sample, ids)
 
     @property
     def has_hot_keys(self) -> bool:
         return bool(self._cuts)
 
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of the keys that are cut."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in dict(self._cuts))
+        return F.expr(f"{self._key_hash} IN ({hashes})" if hashes else "false")
+
     @property
     def has_key(self) -> Column:
         """True where no key column is null."""
@@ -146,9 +155,14 @@ class KeyedOrder:
         marked = self.partition(rows).withColumn(starts, F.lag(F.lit(False), 1, True).over(window))
         return marked.sortWithinPartitions(*self._slice_keys, *map(F.asc_nulls_last, self.columns))
 
-    def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
-        """Add the measures, taken per key and the further columns ``within`` it."""
-        shared = SLICE in rows.columns
+    def scan(
+        self, rows: DataFrame, within: Sequence[str] = (), outline: DataFrame | None = None, **measures: Measure
+    ) -> DataFrame:
+        """Add the measures, taken per key and the further columns ``within`` it.
+
+        Hot keys are read twice. If ``rows`` are costly, the first reading can use an ``outline``: the
+        same rows with just the columns that the order and the measures need.
+        """
         group = Window.partitionBy(*self._slice_keys, *within)
         results = {
             name: measure.fold(measure.value).over(self._frame(group, self.columns, measure, measure.span))
@@ -157,12 +171,14 @@ class KeyedOrder:
         if not self.has_hot_keys:
             return rows.withColumns(results)
 
-        sliced = rows if shared else self._with_slice(rows)
+        partitioned = SLICE in rows.columns
+        sliced = rows if partitioned else self._with_slice(rows)
         carried = {name: f"_carried_{name}" for name in measures}
-        carries = self._carries(sliced, within, {carried[name]: measures[name] for name in measures})
+        summarized = sliced if outline is None else self._with_slice(outline)
+        carries = self._carries(summarized, within, {carried[name]: measures[name] for name in measures})
         informed = lookup(sliced, carries, [*self._slice_keys, *within], nulls_match=True)
         joined = {name: measures[name].join(results[name], F.col(carried[name])) for name in measures}
-        if shared:
+        if partitioned:
             return informed.withColumns(joined).drop(*carried.values())
         return self._shuffle(informed).withColumns(joined).drop(SLICE, *carried.values())
 
@@ -185,11 +201,16 @@ class KeyedOrder:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, SLICE] if self.has_hot_keys else self.keys
 
-    def _find_cuts(self, sample: DataFrame, ids: Sequence[str]) -> None:
-        """Cut a key at every eighth of its sampled rows; where the sample is capped, slices grow."""
+    def _find_cuts(self, sample: DataFrame, ids: Sequence[str]) -> list[tuple[int, str]]:
+        """The sorted cuts, as key hash and position in JSON: every eighth of a key's sampled rows.
+
+        Where the sample reaches its bound, slices grow instead of multiplying.
+        """
         conf = sample.sparkSession.conf
         slice_rows = int(conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
         max_slices = int(conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
+        if is_small(sample) and estimated_bytes(sample) < slice_rows * _BYTES_PER_ROW:
+            return []
         draw = draw_share("cut", *ids)
         drawn = (
             sample.where(draw < _SAMPLES_PER_SLICE / slice_rows)
@@ -198,29 +219,25 @@ class KeyedOrder:
             .limit(_SAMPLES_PER_SLICE * max_slices)
             .orderBy("position")
         )
-        self._position_type = drawn.schema["position"].dataType
         positions = drawn.select("position.f0", F.to_json("position", _JSON_OPTIONS)).collect()
-        self._cuts = [
+        return [
             tuple(cut)
             for _, of_key in groupby(positions, key=lambda position: position[0])
             for cut in list(of_key)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
         ]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Find each hot row's slice by binary search among the cuts."""
+        """Find each hot row's slice by binary search among the cuts, one projection per halving."""
         if not self.has_hot_keys:
             return rows.withColumn(SLICE, F.lit(0))
-        hot_hashes, positions = zip(*self._cuts)
-        hot = F.from_json(F.lit(str(sorted(set(hot_hashes)))), "array<bigint>")
-        cuts = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self._position_type), _JSON_OPTIONS)
-        strides = F.lit([2**bit for bit in reversed(range(len(positions).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        number = F.aggregate(strides, F.lit(0), advance) + 1
-        return rows.withColumn(SLICE, F.when(F.array_contains(hot, self._key_hash), number).otherwise(0))
+        hot, positions = self.is_hot, [position for _, position in self._cuts]
+        rows = rows.withColumns({"_position": F.when(hot, self._position), SLICE: F.when(hot, 0)})
+        kind = ArrayType(rows.schema["_position"].dataType)
+        for bit in reversed(range(len(positions).bit_length())):
+            middles = F.from_json(F.lit(f"[{','.join(positions[2**bit - 1 :: 2 * 2**bit])}]"), kind, _JSON_OPTIONS)
+            beyond = (F.get(middles, SLICE) <= F.col("_position")).eqNullSafe(True)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + beyond.cast("int"))
+        return rows.withColumn(SLICE, F.zeroifnull(F.col(SLICE) + 1)).drop("_position")
 
     def _shuffle(self, sliced: DataFrame) -> DataFrame:
         if self.keys:
@@ -231,7 +248,7 @@ class KeyedOrder:
     def _carries(self, sliced: DataFrame, within: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """For every slice of a hot key, each measure over the key's other slices."""
         summaries = (
-            sliced.where(F.col(SLICE) > 0)
+            sliced.where(self.is_hot)
             .groupBy(*self._slice_keys, *within)
             .agg(*(measure.summary(self._position).alias(name) for name, measure in measures.items()))
         )

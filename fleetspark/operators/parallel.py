@@ -2,39 +2,44 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.files import Files
+# Up to this compressed size, a table is cheap to shuffle and may have too few row groups to be split.
+SMALL_BYTES = "spark.fleetspark.smallTableBytes"
 
-# A compressed file with less than this per task is not worth a shuffle; one above the second size has
-# row groups enough for Spark to split it.
+_DEFAULT_SMALL_BYTES = 128 * 1024 * 1024
 _BYTES_PER_TASK = 256 * 1024
-_SPLITTABLE_BYTES = 512 * 1024 * 1024
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects from the files beneath. Nothing is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are expected to be within ``SMALL_BYTES``. It steers plans, never results."""
+    return estimated_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES, str(_DEFAULT_SMALL_BYTES)))
+
+
 def spread_values(values: DataFrame) -> DataFrame:
-    """Deal distinct values out to all cores, which Spark would merge into one task for being small."""
-    return values.repartition(values.sparkSession.sparkContext.defaultParallelism, *values.columns)
+    """Deal distinct values out to all cores; Spark would merge them into one task for being small."""
+    return values.repartition(values.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread_scan(table: DataFrame) -> DataFrame:
-    """Deal out a table that came as one or two files, by its first column, ahead of costly parsing.
+    """Deal out a small table by its first column, ahead of costly parsing.
 
     A sheet exported as one row group would be parsed by a single task. Larger tables are left alone.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    if len(files) > 2:
-        return table
-    size = sum(Files(spark).size(unquote(file)) for file in files)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return table.repartition(tasks, table.columns[0]) if len(files) < tasks and size < _SPLITTABLE_BYTES else table
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_TASK)
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 and is_small(table) else table

@@ -26,14 +26,14 @@ def pattern_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     """Pair each row with every rule whose ``regex`` column is found in its ``text``.
 
     Spark recompiles a pattern that comes from a column for every row, but a literal only once. So the
-    distinct patterns are fetched, a bounded page at a time, and written into the plan; only the hits
-    are then joined to the rules. Pass distinct texts, since each is tried against every pattern.
+    patterns are fetched, a bounded page at a time, and written into the plan; only the hits are then
+    joined to the rules. Pass distinct texts, since each is tried against every pattern.
     """
-    remaining = rules.select("regex").dropna().distinct()
+    remaining = rules.select("regex").dropna()
     subject, passes = F.col(text), []
     while True:
         page = [row.regex for row in remaining.orderBy("regex").limit(PATTERNS_PER_PASS).collect()]
-        found = F.array(*(F.when(F.rlike(subject, regex), regex) for regex in map(F.lit, page)))
+        found = F.array(*(F.when(F.rlike(subject, regex), regex) for regex in map(F.lit, dict.fromkeys(page))))
         hits = rows.withColumn("regex", F.explode(F.array_compact(found.cast("array<string>"))))
         if len(page) < PATTERNS_PER_PASS:
             return stack([*passes, hits]).join(rules, "regex").drop("regex")

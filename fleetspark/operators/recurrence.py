@@ -61,7 +61,7 @@ def follow(rows: DataFrame, order: KeyedOrder, **passes: Step) -> DataFrame:
 
 def _entry_values(rows: DataFrame, order: KeyedOrder) -> dict[str, int | None]:
     """The value with which each slice of a hot key begins. Only a few numbers per slice are collected."""
-    hot = materialize(rows.where(F.col(SLICE) > 0).select(*order.keys, *order.columns, SLICE, "_name", "_step"))
+    hot = materialize(rows.where(order.is_hot).select(*order.keys, *order.columns, SLICE, "_name", "_step"))
     chains = defaultdict(list)
     slices = hot.select(F.to_json(F.struct(*order.keys)), SLICE, "_name").distinct()
     for key, _, name in sorted(slices.collect()):
@@ -104,8 +104,10 @@ def _task_helpers():
 
     def runs(batch):
         """Split a batch where slices start: (starts a slice, the slice's name, its steps)."""
-        steps = list(zip(*(field.to_pylist() for field in batch.column("_step").flatten())))
-        starts, names = batch.column("_starts").to_pylist(), batch.column("_name")
+        reading, *rules = batch.column("_step").flatten()
+        readings = [None if value < 0 else value for value in reading.fill_null(-1).to_numpy().tolist()]
+        steps = list(zip(readings, *(rule.to_numpy(zero_copy_only=False).tolist() for rule in rules)))
+        starts, names = batch.column("_starts").to_numpy(zero_copy_only=False).tolist(), batch.column("_name")
         edges = [index for index, start in enumerate(starts) if start or index == 0]
         for begin, end in zip(edges, [*edges[1:], len(steps)]):
             yield starts[begin], names[begin].as_py(), steps[begin:end]

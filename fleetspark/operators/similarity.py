@@ -4,8 +4,8 @@ Cut a text into ``k + 1`` segments and ``k`` edits must leave one of them whole.
 come from an equi-join of one side's segments with the other side's substrings, and only those are
 measured. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 
-All joins take distinct ``text`` values and distinct ``entry`` values, each as a table of that one
-column. A pair may come back more than once.
+The joins take a table of distinct ``text`` values and one of distinct ``entry`` values, and keep any
+other columns of both. A pair may come back more than once.
 """
 
 from fractions import Fraction
@@ -27,43 +27,42 @@ def exact_share(threshold: float) -> Fraction:
 
 def similar_texts(texts: DataFrame, entries: DataFrame, at_least: Fraction) -> DataFrame:
     """Pairs with ``agreeing / length >= at_least``: the longer length less the edit distance, over it."""
-    hits = _seed_hits(entries.toDF("needle"), texts.toDF("haystack"), (1 - at_least) / at_least)
+    hits = _seed_hits(entries, "entry", texts, "text", (1 - at_least) / at_least)
     tail = F.col("haystack_length") - F.col("needle_length") - F.col("offset")
     length = F.greatest("needle_length", "haystack_length")
     pairs = hits.where(F.abs("offset") + F.abs(tail) <= F.col("edits")).select(
-        F.col("haystack").alias("text"),
-        F.col("needle").alias("entry"),
-        (length - F.levenshtein("needle", "haystack")).alias("agreeing"),
+        *texts.columns,
+        *entries.columns,
+        (length - F.levenshtein("text", "entry")).alias("agreeing"),
         length.alias("length"),
     )
     return _reaching(pairs, at_least)
 
 
-def similar_parts(
-    texts: DataFrame, entries: DataFrame, at_least: Fraction, length_ratio: float = 1.0
-) -> DataFrame:
+def similar_parts(texts: DataFrame, entries: DataFrame, at_least: Fraction, length_ratio: float = 1.0) -> DataFrame:
     """As ``similar_texts``, but between the shorter side and equally long substrings of the longer.
 
     The longer side must be at least ``length_ratio`` times as long.
     """
 
-    def inside(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-        hits = _seed_hits(shorter.toDF("needle"), longer.toDF("haystack"), 1 - at_least)
+    def inside(needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str) -> DataFrame:
+        hits = _seed_hits(needles, needle, haystacks, haystack, 1 - at_least)
         length = F.col("needle_length")
         # Between equally long strings every insertion costs a deletion too, which halves the drift.
         drift = div(F.col("edits"), 2)
         earliest = F.greatest(F.col("offset") - drift, F.lit(0))
         latest = F.least(F.col("offset") + drift, F.col("haystack_length") - length)
         placed = hits.where((F.col("haystack_length") >= length * length_ratio) & (earliest <= latest))
-        window = F.substr("haystack", F.col("start").cast("int") + 1, length)
+        window = F.substr(haystack, F.col("start").cast("int") + 1, length)
         return placed.withColumn("start", F.explode(F.sequence(earliest, latest))).select(
-            F.col("needle").alias(*shorter.columns),
-            F.col("haystack").alias(*longer.columns),
-            (length - F.levenshtein("needle", window)).alias("agreeing"),
+            *texts.columns,
+            *entries.columns,
+            (length - F.levenshtein(needle, window)).alias("agreeing"),
             length.alias("length"),
         )
 
-    return _reaching(inside(texts, entries).unionByName(inside(entries, texts)), at_least)
+    pairs = inside(texts, "text", entries, "entry").union(inside(entries, "entry", texts, "text"))
+    return _reaching(pairs, at_least)
 
 
 def with_deletions(rows: DataFrame, column: str, deletions: int) -> DataFrame:
@@ -82,26 +81,29 @@ def with_deletions(rows: DataFrame, column: str, deletions: int) -> DataFrame:
     return rows.withColumn("variant", F.explode(variants))
 
 
-def _seed_hits(needles: DataFrame, haystacks: DataFrame, edits_per_character: Fraction) -> DataFrame:
+def _seed_hits(
+    needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str, edits_per_character: Fraction
+) -> DataFrame:
     """Where a segment of a needle occurs in a haystack, with the ``offset`` of the needle's start."""
     length = F.col("needle_length").cast("long")
     edits = div(length * edits_per_character.numerator, edits_per_character.denominator)
-    start, end = (div((F.col("segment") + step) * length, F.col("edits") + 1).cast("int") for step in (0, 1))
+    start, end = (div((F.col("number") + step) * length, F.col("edits") + 1).cast("int") for step in (0, 1))
     seeds = (
-        needles.withColumn("needle_length", F.length("needle"))
+        needles.withColumn("needle_length", F.length(needle))
         .withColumn("edits", edits)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), "edits")))
-        .withColumn("seed_start", start)
-        .withColumn("seed", F.substr("needle", start + 1, F.least(end - start, F.lit(_SEED_LENGTH))))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), "edits")))
+        .withColumns({"segment_start": start, "segment": F.substr(needle, start + 1, end - start)})
+        .withColumn("seed", F.substring("segment", 1, _SEED_LENGTH))
     )
-    ahead = find_all("haystack", f"(?s)(?=(.{{1,{_SEED_LENGTH}}})).", 1)
+    ahead = find_all(haystack, f"(?s)(?=(.{{1,{_SEED_LENGTH}}})).", 1)
     substrings = (
-        haystacks.withColumn("haystack_length", F.length("haystack"))
+        haystacks.withColumn("haystack_length", F.length(haystack))
         .select("*", F.posexplode(ahead).alias("place", "ahead"))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
         .withColumn("seed", F.left("ahead", "size"))
     )
-    return substrings.join(seeds, "seed").withColumn("offset", F.col("place") - F.col("seed_start"))
+    is_whole = F.substr(haystack, F.col("place") + 1, F.length("segment")) == F.col("segment")
+    return substrings.join(seeds, "seed").where(is_whole).withColumn("offset", F.col("place") - F.col("segment_start"))
 
 
 def _reaching(pairs: DataFrame, at_least: Fraction) -> DataFrame:

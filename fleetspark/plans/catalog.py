@@ -11,13 +11,13 @@ LIMITS = ("limit_per_year", "warranty_months", "warranty_km")
 TERMS = ("warranty_type", "covered_for", *LIMITS)
 
 
-def terms_by_sku(catalog: DataFrame) -> DataFrame:
-    return _first_rows(catalog, "sku", *_terms())
+def with_terms(rows: DataFrame, catalog: DataFrame, **derived: Column) -> DataFrame:
+    """Add the warranty ``TERMS`` of each row's sku, replacing any it had; missing limits are 0.
 
-
-def with_terms(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the warranty ``TERMS`` of each row's sku, replacing any it had; missing limits are 0."""
-    return lookup(rows.drop(*TERMS), terms_by_sku(catalog), {"sku": clean("sku")}).fillna(0, list(LIMITS))
+    Columns ``derived`` from the terms are worked out once per sku, and are null for an unknown one.
+    """
+    terms = _first_rows(catalog, "sku", *_terms()).withColumns(derived)
+    return lookup(rows.drop(*TERMS), terms, {"sku": clean("sku")}).fillna(0, list(LIMITS))
 
 
 def with_landed_price(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Free-text complaints: splitting them, and mapping each fragment to a standard problem."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fleetspark.functions.text import ColumnOrName, capitalize, cleaned, list_it
 from fleetspark.functions.times import day_of
 from fleetspark.operators.keyed import first_per_key, lookup, stack
 from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import spread_values
+from fleetspark.operators.parallel import side_by_side, spread_values
 from fleetspark.operators.similarity import exact_share, similar_parts, similar_texts
 
 # How a problem is named from its component and fault, by section.
@@ -25,8 +26,8 @@ NAME_FORMATS = {
 FAULT_SPELLINGS = {"Aus(twi)": "Aus/TWI"}
 
 # A match counts for less if words had to be reordered, or if only part of the longer text agrees.
-REORDERED_WEIGHT = Fraction(95, 100)
-PARTIAL_WEIGHT = Fraction(90, 100)
+REORDERED_PERCENT = 95
+PARTIAL_PERCENT = 90
 PARTIAL_LENGTH_RATIO = 1.5
 
 
@@ -42,10 +43,15 @@ def fragments(text: ColumnOrName, settings: Settings = DEFAULTS) -> Column:
     return list_items(F.regexp_replace(plain_text(text), r"(?U)\n|dan(?<=\sdan)(?=\s)", ","))
 
 
+def explode_fragments(visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per ``fragment`` of the cleaned ``customer_problems``, with its ``position`` from 1."""
+    pieces = visits.select("*", F.posexplode(fragments("customer_problems", settings)).alias("position", "fragment"))
+    return pieces.withColumn("position", F.col("position") + 1).drop("customer_problems")
+
+
 def fragment_counts(visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each distinct ``fragment`` of the cleaned ``customer_problems``, with its ``occurrences``."""
-    pieces = visits.select(F.explode(fragments("customer_problems", settings)).alias("fragment"))
-    return pieces.groupBy("fragment").agg(F.count("*").alias("occurrences"))
+    """Each distinct ``fragment`` with its ``occurrences``."""
+    return explode_fragments(visits, settings).groupBy("fragment").agg(F.count("*").alias("occurrences"))
 
 
 def build_dictionary(phrases: DataFrame) -> DataFrame:
@@ -68,40 +74,39 @@ def build_dictionary(phrases: DataFrame) -> DataFrame:
 
 
 def match_fragments(visits: DataFrame, phrases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``problem`` of each distinct ``fragment`` that equals or closely resembles a known wording.
+    """The ``problem`` and ``score`` of every known wording and each typed ``fragment`` that resembles one.
 
     A fragment's score is the best of three: as written, with both sides' words sorted, and, where one
     side is much longer, against the best part of it.
     """
     wordings = build_dictionary(phrases).withColumn("phrase", F.explode("phrases")).drop("phrases")
-    wordings = materialize(first_per_key(wordings, ["phrase"], ["label", "section"]))
+    wordings, typed = side_by_side(
+        visits.sparkSession,
+        partial(materialize, first_per_key(wordings, ["phrase"], ["label", "section"])),
+        partial(materialize, spread_values(fragment_counts(visits, settings).select(F.col("fragment").alias("text")))),
+    )
     entries = wordings.select(F.col("phrase").alias("entry"))
-    typed = materialize(spread_values(fragment_counts(visits, settings).select(F.col("fragment").alias("text"))))
-
-    equal = lookup(typed, entries, {"entry": F.col("text")}, "left_semi")
     others = lookup(typed, entries, {"entry": F.col("text")}, "left_anti")
     threshold = exact_share(settings.matching.complaint)
     scored = [
-        equal.select("text", F.col("text").alias("entry"), F.lit(1.0).alias("score")),
-        _scored(similar_texts(others, entries, threshold), Fraction(1), threshold),
+        entries.select(F.col("entry").alias("text"), "entry", F.lit(1.0).alias("score")),
+        _scored(_similar_wholes(others, entries, threshold), F.col("percent"), threshold),
     ]
-    if threshold < REORDERED_WEIGHT:
-        scored.append(_scored(_similar_reordered(others, entries, threshold), REORDERED_WEIGHT, threshold))
-    if threshold < PARTIAL_WEIGHT:
-        pairs = similar_parts(others, entries, threshold / PARTIAL_WEIGHT, PARTIAL_LENGTH_RATIO)
-        scored.append(_scored(pairs, PARTIAL_WEIGHT, threshold))
+    if threshold * 100 < PARTIAL_PERCENT:
+        pairs = similar_parts(others, entries, threshold * 100 / PARTIAL_PERCENT, PARTIAL_LENGTH_RATIO)
+        scored.append(_scored(pairs, F.lit(PARTIAL_PERCENT), threshold))
 
     problems = wordings.select(F.col("phrase").alias("entry"), F.struct("*").alias("problem"))
     candidates = lookup(stack(scored), problems, ["entry"], "inner")
     winners = first_per_key(candidates, ["text"], [-F.col("score"), "problem.label", "problem.section", "entry"])
-    return materialize(winners.select(F.col("text").alias("fragment"), "problem"))
+    return materialize(winners.select(F.col("text").alias("fragment"), "problem", "score"))
 
 
 def problems_per_visit(visits: DataFrame, matches: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each ``row_id`` with a recognised complaint, its ``problems`` in the order they were written."""
-    pieces = visits.select("row_id", F.posexplode(fragments("customer_problems", settings)).alias("place", "fragment"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "problem")))
-    return lookup(pieces, matches, ["fragment"], "inner").groupBy("row_id").agg(in_order.problem.alias("problems"))
+    recognised = lookup(explode_fragments(visits, settings), matches, ["fragment"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "problem")))
+    return recognised.groupBy("row_id").agg(in_order.problem.alias("problems"))
 
 
 def with_problem_names(visits: DataFrame, problems: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -122,15 +127,12 @@ def normalize(visits: DataFrame, phrases: DataFrame, settings: Settings = DEFAUL
     return named.withColumn("matched", F.ifnull(F.array_size("problems"), F.lit(0)))
 
 
-def recurring(
-    visits: DataFrame, phrases: DataFrame, within_days: int = 30, settings: Settings = DEFAULTS
-) -> DataFrame:
+def recurring(visits: DataFrame, phrases: DataFrame, within_days: int = 30, settings: Settings = DEFAULTS) -> DataFrame:
     """Vehicles that came back with the same standard problem within so many days."""
     keys = ["vehicle_license_plate", "problem_name"]
     dated = visits.dropna(subset=["vehicle_license_plate", "created_at"])
-    pieces = dated.withColumn("fragment", F.explode(fragments("customer_problems", settings)))
     days = (
-        lookup(pieces, match_fragments(dated, phrases, settings), ["fragment"], "inner")
+        lookup(explode_fragments(dated, settings), match_fragments(dated, phrases, settings), ["fragment"], "inner")
         .select("vehicle_license_plate", "problem.problem_name", day_of("created_at").alias("day"))
         .distinct()
     )
@@ -159,23 +161,20 @@ def frequent_unknown(
     return counted.where(F.col("occurrences") >= F.col("total_unknown") * min_share)
 
 
-def _similar_reordered(texts: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that are similar once the words of both sides are sorted."""
+def _similar_wholes(texts: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that are similar as written or with their words sorted, with the ``percent`` that counts."""
 
-    def reordered(name: str) -> Column:
-        return F.array_join(F.sort_array(words(name)), " ")
+    def both_forms(side: DataFrame, name: str) -> DataFrame:
+        forms = {100: F.col(name), REORDERED_PERCENT: F.array_join(F.sort_array(words(name)), " ")}
+        rows = [F.struct(form.alias(name), F.lit(percent).alias(f"{name}_percent")) for percent, form in forms.items()]
+        return side.select(F.col(name).alias(f"written_{name}"), F.inline(F.array(*rows)))
 
-    pairs = similar_texts(
-        texts.select(reordered("text")).distinct(),
-        entries.select(reordered("entry")).distinct(),
-        threshold / REORDERED_WEIGHT,
-    ).withColumnsRenamed({"text": "sorted_text", "entry": "sorted_entry"})
-    return pairs.join(texts, F.col("sorted_text") == reordered("text")).join(
-        entries, F.col("sorted_entry") == reordered("entry")
-    )
+    pairs = similar_texts(both_forms(texts, "text"), both_forms(entries, "entry"), threshold)
+    same_form = pairs.where(F.col("text_percent") == F.col("entry_percent")).drop("text", "entry")
+    return same_form.withColumnsRenamed({"written_text": "text", "written_entry": "entry", "text_percent": "percent"})
 
 
-def _scored(pairs: DataFrame, weight: Fraction, threshold: Fraction) -> DataFrame:
+def _scored(pairs: DataFrame, percent: Column, threshold: Fraction) -> DataFrame:
     """One division of whole numbers, so that scores that are equal as fractions compare as equal."""
-    score = (F.col("agreeing") * weight.numerator) / (F.col("length") * weight.denominator)
+    score = (F.col("agreeing").cast("long") * percent) / (F.col("length").cast("long") * 100)
     return pairs.select("text", "entry", score.alias("score")).where(F.col("score") > float(threshold))

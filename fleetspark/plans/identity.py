@@ -66,7 +66,8 @@ def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settin
     """Add each submission's ``outcome``, whether it is ``accepted``, and its vehicle's details.
 
     The input is read several times, so it should be a stored table. Only the few rows whose plate
-    leads nowhere are shuffled, to consult the rider's history and the plate's other visits.
+    leads nowhere are shuffled, to consult the plate's other visits and the rider's history. A row that
+    is recovered through its rider takes their usual bike and, if it names none, their usual category.
     """
     known = materialize(known_plates(assets))
     visit_time = F.coalesce("created_at", "completed_at")
@@ -74,37 +75,28 @@ def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settin
     untimed = submissions.where(visit_time.isNull()).withColumn("outcome", F.lit(MISSING_TIME))
 
     unknown = _unknown(timed.select(F.col(_PLATE).alias("plate")).distinct(), known)
-    meanings = materialize(
-        stack(
-            [
-                known.select(F.col("known_plate").alias("plate"), "known_plate", F.lit(EXACT).alias("outcome")),
-                correct_plates(unknown, known, settings).select("plate", "known_plate", F.lit(FUZZY).alias("outcome")),
-            ]
-        )
-    )
+    corrected = lookup(correct_plates(unknown, known, settings).drop("similarity"), known, ["known_plate"])
+    listed = known.withColumns({"plate": F.col("known_plate"), "outcome": F.lit(EXACT)})
+    meanings = stack([listed, materialize(corrected).withColumn("outcome", F.lit(FUZZY))])
     by_plate = lookup(timed, meanings, {"plate": F.col(_PLATE)}, "inner")
     strays = lookup(timed, meanings, {"plate": F.col(_PLATE)}, "left_anti")
 
-    usual_bikes = most_frequent(by_plate, ["customer_name"], "known_plate")
-    visits = KeyedOrder(strays, [_PLATE], ["_visit_time"], ["row_id"])
-    outcome = (
-        F.when(F.isnotnull("known_plate"), BY_CUSTOMER).when(is_private_rider(), PRIVATE).otherwise(UNKNOWN_PLATE)
-    )
+    usual_bikes = lookup(most_frequent(by_plate, ["customer_name"], "known_plate"), known, ["known_plate"])
+    usual_categories = most_frequent(by_plate, ["customer_name"], "driver_category").toDF("customer_name", "_usual")
+    outcome = F.when(F.isnotnull("known_plate"), BY_CUSTOMER).when(is_private_rider(), PRIVATE).otherwise(UNKNOWN_PLATE)
     by_rider = (
-        visits.fill(strays.withColumn("_own_category", F.col("driver_category")), ["driver_category"])
+        KeyedOrder(strays, [_PLATE], ["_visit_time"], ["row_id"])
+        .fill(strays.withColumn("_own", F.col("driver_category")), ["driver_category"])
         .transform(lookup, usual_bikes, ["customer_name"])
-        .withColumns({"outcome": outcome, "driver_category": F.col("_own_category")})
-    )
-    return (
-        lookup(stack([by_plate, by_rider, untimed]), known, ["known_plate"])
-        .withColumns(
-            {
-                _PLATE: F.coalesce("known_plate", _PLATE),
-                "accepted": ~F.col("outcome").isin(MISSING_TIME, UNKNOWN_PLATE),
-            }
-        )
-        .drop("known_plate", "listed_at", "_visit_time", "_own_category")
+        .transform(lookup, usual_categories, ["customer_name"])
+        .withColumns({"outcome": outcome, "driver_category": F.coalesce("_own", "_usual")})
     )
+    settled = {
+        _PLATE: F.coalesce("known_plate", _PLATE),
+        "accepted": ~F.col("outcome").isin(MISSING_TIME, UNKNOWN_PLATE),
+    }
+    resolved = stack([by_plate, by_rider, untimed]).withColumns(settled)
+    return resolved.drop("known_plate", "listed_at", "_visit_time", "_own", "_usual")
 
 
 def screen(submissions: DataFrame, known: DataFrame) -> DataFrame:

@@ -54,17 +54,22 @@ def harmonize(intake: DataFrame, settings: Settings = DEFAULTS, keep: Collection
     All forms share one scan and one projection. Times stay text, for ``parse_times``.
     """
     cells = _Cells(intake.schema, settings.forms)
-    spares = distinct_ignoring_case(list_items(F.array_join(F.transform(cells.spares(), clean), ",")))
-    return intake.where(cells.passes_filter()).select(
+    submissions = intake.where(cells.passes_filter()).select(
         "row_id",
         F.col("source").alias("data_source"),
-        standard_plate(cells.field("vehicle_license_plate")).alias("vehicle_license_plate"),
-        digits(cells.field("odometer")).alias("odometer"),
-        shorthand_price(cells.field("total_price")).alias("total_price"),
-        F.nullif(F.array_join(spares, ", "), F.lit("")).alias("item_name"),
+        *(cells.field(name).alias(name) for name in ("vehicle_license_plate", "odometer", "total_price")),
+        list_items(F.array_join(F.transform(cells.spares(), clean), ",")).alias("item_name"),
         *(cells.field(name).alias(name) for name in (*TEXT_FIELDS, *TIME_FIELDS)),
         *keep,
     )
+    return submissions.withColumns(
+        {
+            "vehicle_license_plate": standard_plate("vehicle_license_plate"),
+            "odometer": digits("odometer"),
+            "total_price": shorthand_price(F.col("total_price")),
+            "item_name": F.nullif(F.array_join(distinct_ignoring_case(F.col("item_name")), ", "), F.lit("")),
+        }
+    )
 
 
 def filtered_out(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,9 +79,8 @@ def filtered_out(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def typed_plates(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The standard ``plate`` of every submission, whether it counts or not."""
-    return intake.select(
-        standard_plate(_Cells(intake.schema, settings.forms).field("vehicle_license_plate")).alias("plate")
-    )
+    typed = _Cells(intake.schema, settings.forms).field("vehicle_license_plate")
+    return intake.select(standard_plate(typed).alias("plate"))
 
 
 def detect_month_first(submissions: DataFrame, settings: Settings = DEFAULTS) -> MonthFirst:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.numbers import div
-from fleetspark.functions.text import trim
-from fleetspark.functions.times import whole_days
-from fleetspark.operators.keyed import lookup
-from fleetspark.operators.lineage import materialize
+from fleetspark.functions.text import translate, trim
+from fleetspark.functions.times import TIME, whole_days
+from fleetspark.operators.keyed import lookup, narrowed_to, stack, unseen
 from fleetspark.operators.ordered import SLICE, KeyedOrder, last_known, previous, row_number, running_sum, time_order
 from fleetspark.plans import lines as line_plans
 from fleetspark.plans.lines import LINE_ID
@@ -52,9 +51,9 @@ _UNITS_PER_BLOCK = 10_000
 _COUNTERS = {"total_no": [], "yearly_no": ["year_cycle"]}
 
 
-def prepare_lines(lines: DataFrame, assets: DataFrame) -> DataFrame:
-    """Standardised lines with their assets' details, stored so that the sheets are parsed only once."""
-    return materialize(line_plans.with_asset_details(lines, assets))
+def prepare_lines(lines: DataFrame, assets: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Standardised lines with their costs and their assets' details. Store them before counting."""
+    return line_plans.with_asset_details(line_plans.with_costs(lines, catalog), assets)
 
 
 def count_all(prepared: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,7 +76,7 @@ def count_lines(filled: DataFrame, history: KeyedOrder, settings: Settings = DEF
 
 def continue_counting(counted: DataFrame, stored: DataFrame, assets: DataFrame) -> DataFrame:
     """Count the new lines after all stored units of the same vehicle and spare, whatever their times."""
-    touched = lookup(stored, counted.select(*SPARE_ON_VEHICLE).distinct(), SPARE_ON_VEHICLE, "left_semi")
+    touched = narrowed_to(stored, counted, SPARE_ON_VEHICLE)
     per_year = with_age(touched, assets).groupBy(*SPARE_ON_VEHICLE, "year_cycle").count()
     # A vehicle has few years, so they travel in one row per vehicle and spare.
     reached = per_year.groupBy(*SPARE_ON_VEHICLE).agg(
@@ -121,7 +120,8 @@ def ledger_units(
         .withColumn("odometer", F.col("normalized_odometer"))
         .select(*UNIT_COLUMNS)
     )
-    serial = KeyedOrder(explode_units(counted), [], LEDGER_ORDER, UNIT_ID).scan(units, log_id=row_number())
+    outline = explode_units(counted).select(*LEDGER_ORDER, *UNIT_ID)
+    serial = KeyedOrder(outline, [], LEDGER_ORDER, UNIT_ID).scan(units, outline=outline, log_id=row_number())
     return serial.select((F.col("log_id") + last_log_id).alias("log_id"), *UNIT_COLUMNS)
 
 
@@ -129,52 +129,70 @@ def with_normalized_odometer(rows: DataFrame, ids: Sequence[str], settings: Sett
     """Add ``normalized_odometer``: one reading per order, with missing ones estimated along the plate.
 
     Each estimate builds on the one before, which sounds sequential but is the last real reading plus a
-    running sum of daily gains. The estimates run on a narrow copy of the rows.
+    running sum of daily gains. The estimates run on a narrow copy of the rows, and only the orders
+    whose readings change are joined back.
     """
     visit = F.struct("order_number", *(F.when(F.isnull("order_number"), F.col(name)).alias(name) for name in ids))
-    booked = rows.select(
-        *ids,
-        "order_number",
-        "vehicle_plate",
-        "created_at",
-        "delivery_date",
-        F.greatest("odometer", F.lit(0)).alias("km"),
-    )
-    highest = booked.groupBy("order_number").agg(F.max("km").alias("order_km"))
-    shared = lookup(booked, highest, ["order_number"]).withColumn("km", F.coalesce("order_km", "km"))
+    as_booked = F.greatest("odometer", F.lit(0))
+    booked = rows.select(*ids, "order_number", "vehicle_plate", "created_at", "delivery_date", "odometer")
+
+    def raised(readings: DataFrame, key: Column, value: Column) -> DataFrame:
+        extremes = readings.groupBy(key).agg(F.max(value).alias("_raised"), F.min(as_booked).alias("lowest"))
+        return extremes.where(F.col("_raised") > F.col("lowest")).drop("lowest")
 
-    rate, km, driven = settings.mileage.zero_fill, F.col("km"), F.col("driven")
-    history = time_order(rows, ["vehicle_plate"], ids)
-    path = history.scan(history.partition(shared), before=previous("created_at"))
+    shared = lookup(booked, raised(booked, F.col("order_number"), as_booked), ["order_number"])
+    rate, km, driven = settings.mileage.zero_fill, F.coalesce("_raised", as_booked), F.col("driven")
+    history = time_order(booked, ["vehicle_plate"], ids)
+    path = history.scan(history.partition(shared), outline=booked, before=previous("created_at"))
     path = history.scan(path, driven=running_sum(F.zeroifnull(whole_days("before.created_at", "created_at")) * rate))
     since_delivery = whole_days("delivery_date", "created_at") * rate
     opening = F.when(F.isnull("before") & since_delivery.isNotNull(), F.greatest(since_delivery, F.lit(0)))
     path = history.scan(path, start=last_known(F.when(km > 0, km).otherwise(opening) - driven))
 
     estimate = F.coalesce(F.when(history.has_key, F.try_add("start", driven)), km)
-    settled = path.groupBy(visit.alias("visit")).agg(F.max(estimate).alias("normalized_odometer"))
-    return lookup(rows, settled, {"visit": visit})
+    settled = lookup(rows, raised(path, visit.alias("visit"), estimate), {"visit": visit})
+    return settled.withColumn("normalized_odometer", km).drop("_raised")
 
 
-def after_high_water_marks(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines strictly newer than their source's latest stored unit that has a customer type."""
+def high_water_marks(stored: DataFrame) -> DataFrame:
+    """Per line sheet, the ``mark``: the time of its latest stored unit that has a customer type."""
     complete = stored.where((F.col("customer_type") != "") & F.col("source_system").isin(*line_plans.SOURCES))
-    marks = materialize(complete.groupBy("source_system").agg(F.max("created_at").alias("_mark")))
-    newer = F.isnull("_mark") | (F.col("created_at") > F.col("_mark"))
-    return lookup(lines, marks, ["source_system"]).where(newer).drop("_mark")
+    return complete.groupBy("source_system").agg(F.max("created_at").alias("mark"))
+
+
+def with_newness(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each line's ``mark``, and ``is_new`` if the line is strictly later or its source has none."""
+    marks = dict(high_water_marks(stored).select("source_system", F.col("mark").cast("string")).collect())
+    marked = lines.withColumn("mark", translate(F.col("source_system"), marks).cast(TIME))
+    return marked.withColumn("is_new", F.isnull("mark") | (F.col("created_at") > F.col("mark")).eqNullSafe(True))
 
 
-def order_key() -> Column:
-    return F.upper(trim("order_number"))
+def new_with_history(marked: DataFrame) -> DataFrame:
+    """The new lines whole, and of their vehicles' older lines only what can fill in a detail."""
+    giving = {*LINE_ID, "is_new", "vehicle_plate", "created_at", "customer_type", "bike_type"}
+    if_new = {name: F.when(F.col("is_new"), F.col(name)) for name in marked.columns if name not in giving}
+    return narrowed_to(marked, marked.where("is_new"), ["vehicle_plate"]).withColumns(if_new)
 
 
-def order_keys(rows: DataFrame) -> DataFrame:
-    return rows.select(order_key().alias("order_key")).distinct()
+def order_key() -> dict[str, Column]:
+    return {"order_key": F.upper(trim("order_number"))}
+
+
+def order_presence(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ``order_key``, how many ``sheet_lines`` and ``stored_units`` it has."""
+    (key,) = order_key().values()
+    mentions = stack(
+        rows.where(F.isnotnull("order_number")).select(key.alias("order_key"), F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((lines, False), (stored, True))
+    )
+    return mentions.groupBy("order_key").agg(
+        F.count_if(~F.col("is_stored")).alias("sheet_lines"), F.count_if("is_stored").alias("stored_units")
+    )
 
 
-def without_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines whose order is not among these ``order_keys``."""
-    return lookup(lines, orders, {"order_key": order_key()}, "left_anti")
+def of_missing_orders(lines: DataFrame, presence: DataFrame) -> DataFrame:
+    """The lines of the orders that have no stored unit."""
+    return lookup(lines, presence.where(F.col("stored_units") == 0).select("order_key"), order_key(), "left_semi")
 
 
 def without_loaded_bookings(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -185,9 +203,7 @@ def without_loaded_bookings(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """
     if "row_id" not in stored.columns:
         return lines
-    keys = line_plans.booking()
-    loaded = stored.where(F.isnotnull("row_id")).select(*(key.alias(name) for name, key in keys.items()))
-    return lookup(lines, loaded.distinct(), keys, "left_anti", nulls_match=True)
+    return unseen(lines, stored.where(F.isnotnull("row_id")), line_plans.booking(), nulls_match=True)
 
 
 def stored_counts(stored: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from fleetspark.functions.labels import UNKNOWN
 from fleetspark.functions.numbers import as_money, number, whole_number
 from fleetspark.functions.text import any_of, clean, cleaned, is_blank
 from fleetspark.functions.times import day_of, parse_time
-from fleetspark.operators.keyed import last_per_key, lookup, stack
+from fleetspark.operators.keyed import last_per_key, lookup, narrowed_to, stack
 from fleetspark.operators.ordered import KeyedOrder, group_min, group_sum, time_order
+from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans.assets import VEHICLE_DETAILS, with_asset
 from fleetspark.plans.catalog import with_landed_price
 
@@ -34,17 +35,22 @@ LastResort = Callable[[str], Column]
 
 
 def standardize(service_items: DataFrame, part_usage: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One typed line per row of either sheet, its text cut to the ledger's widths. Works on streams too."""
-    keyed_in = service_items.withColumns(
-        {
-            "source_system": F.lit(SERVICE_ITEMS),
-            "order_number": F.concat(F.lit(settings.ledger.service_item_prefix), clean("order_number")),
-            "quantity": F.col("qty"),
-        }
-    )
+    """One typed line per row of either sheet, its text cut to the ledger's widths."""
+    return standardize_stacked(stack_sheets(service_items, part_usage), settings)
+
+
+def stack_sheets(service_items: DataFrame, part_usage: DataFrame) -> DataFrame:
+    """The raw cells of both sheets under common names. Works on streams too."""
+    keyed_in = service_items.withColumn("source_system", F.lit(SERVICE_ITEMS)).withColumnRenamed("qty", "quantity")
     # The workshop system's customer types are unreliable, so its lines take the asset's.
-    cells = stack([keyed_in, _export_cells(part_usage).drop("customer_type")])
-    return _typed(cells).withColumns({name: F.substring(name, 1, width) for name, width in WIDTHS.items()})
+    return stack([keyed_in, _export_cells(part_usage).drop("customer_type")])
+
+
+def standardize_stacked(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``standardize`` for cells that went through ``stack_sheets``."""
+    prefix = F.when(F.col("source_system") == SERVICE_ITEMS, settings.ledger.service_item_prefix).otherwise("")
+    typed = _typed(spread_scan(cells)).withColumn("order_number", F.concat(prefix, "order_number"))
+    return typed.withColumns({name: F.substring(name, 1, width) for name, width in WIDTHS.items()})
 
 
 def with_costs(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def with_costs(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def usage_lines(part_usage: DataFrame) -> DataFrame:
     """The usage sheet alone as typed lines, with nothing cut or looked up."""
-    return _typed(_export_cells(part_usage))
+    return _typed(_export_cells(spread_scan(part_usage)))
 
 
 def on_test_plate(settings: Settings = DEFAULTS) -> Column:
@@ -116,7 +122,8 @@ def fill_details(
 def with_ledger_donor(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``donor``: the ``log_id`` and details of the plate's latest stored unit with a customer type."""
     details = F.struct("log_id", *cleaned("customer_type", "bike_type"), "delivery_date").alias("donor")
-    typed = ledger.where(~is_blank("customer_type")).select("vehicle_plate", "created_at", details)
+    typed = narrowed_to(ledger, lines, ["vehicle_plate"]).where(~is_blank("customer_type"))
+    typed = typed.select("vehicle_plate", "created_at", details)
     donors = last_per_key(typed, ["vehicle_plate"], ["created_at", "donor.log_id"]).drop("created_at")
     return lookup(lines, donors, ["vehicle_plate"])
 
@@ -165,9 +172,8 @@ def mark_duplicates(lines: DataFrame, history: KeyedOrder | None = None, setting
 
 
 def drop_duplicates(lines: DataFrame, history: KeyedOrder | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    return (
-        mark_duplicates(lines, history, settings).where("kept").drop("kept", "kept_source", "kept_row_id", "group_size")
-    )
+    marked = mark_duplicates(lines, history, settings)
+    return marked.where("kept").drop("kept", "kept_source", "kept_row_id", "group_size")
 
 
 def _export_cells(part_usage: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.numbers import div
 from fleetspark.functions.text import capture, clean
 from fleetspark.functions.times import micros_between, time_literal
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, narrowed_to
 from fleetspark.operators.ordered import KeyedOrder, row_number
 
 # The id format: milliseconds since the epoch in the upper bits, then a fixed node number, then a
@@ -35,7 +35,7 @@ def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> Data
     if stored is None:
         queued = queued.withColumns({"_used": F.lit(None).cast("array<int>"), "_extras": F.lit(0)})
     else:
-        queued = lookup(queued, _used_ids(stored), ["_first_id"])
+        queued = lookup(queued, _used_ids(stored, stamped), ["_first_id"])
 
     turn = F.least(F.col("_turn"), F.lit(SEQUENCES + 1)).cast("int")
     enough = F.sequence(F.lit(0), F.least(turn + F.size("_used"), F.lit(SEQUENCES)) - 1)
@@ -51,13 +51,16 @@ def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> Data
     )
 
 
-def _used_ids(stored: DataFrame) -> DataFrame:
+def _used_ids(stored: DataFrame, stamped: DataFrame) -> DataFrame:
     """Per millisecond: the sequences in use, of which there are at most 4096, and the highest counter."""
     ids = stored.select(clean("order_id").alias("id")).select(
         capture("id", _ID, 1).cast(_NUMBER).alias("number"),
         capture("id", _ID, 2).cast(_NUMBER).alias("counter"),
     )
     sequence = (F.col("number") % SEQUENCES).cast("int")
-    return ids.groupBy((F.col("number") - sequence).cast(_NUMBER).alias("_first_id")).agg(
-        F.collect_set(F.when(F.isnull("counter"), sequence)).alias("_used"), F.max("counter").alias("_extras")
+    ids = ids.withColumn("_first_id", (F.col("number") - sequence).cast(_NUMBER))
+    return (
+        narrowed_to(ids, stamped, ["_first_id"])
+        .groupBy("_first_id")
+        .agg(F.collect_set(F.when(F.isnull("counter"), sequence)).alias("_used"), F.max("counter").alias("_extras"))
     )

@@ -3,6 +3,8 @@
 Matching runs on distinct spellings, which are far fewer than the pieces that use them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import ColumnOrName, clean, list_items, words
 from fleetspark.operators.keyed import first_per_key, lookup, stack
 from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side, spread_values
 from fleetspark.operators.patterns import pattern_join, search_regex
 from fleetspark.operators.similarity import exact_share, similar_parts
 
@@ -53,7 +56,8 @@ def map_spellings(pieces: DataFrame, catalog: DataFrame) -> DataFrame:
     fits_model = F.isnull("only_model") | (F.col("only_model") == F.col("_model"))
 
     spellings = materialize(_with_bike(pieces).groupBy(_SPELLING).agg(F.count("*").alias("pieces")))
-    fitting = pattern_join(spellings, "piece", rules).where(fits_color & fits_model)
+    found = pattern_join(spread_values(spellings.select("piece").distinct()), "piece", rules)
+    fitting = spellings.join(found, "piece").where(fits_color & fits_model)
     winners = first_per_key(
         fitting.select(*_SPELLING, "rule_id", "rule_name", "specificity"), _SPELLING, [-F.col("specificity"), "rule_id"]
     )
@@ -67,9 +71,12 @@ def match_names(spellings: DataFrame, catalog: DataFrame, settings: Settings = D
 
     An equal name beats one that holds all the other's words, which beats one spelt nearly the same.
     """
-    names = materialize(spellings.groupBy("mapped_name").agg(F.sum("pieces").alias("pieces")))
     listed = catalog.select("row_id", clean("part_name").alias("part_name")).dropna()
-    listed = first_per_key(listed.withColumn("entry", F.lower("part_name")), ["entry"], ["row_id"])
+    names, listed = side_by_side(
+        spellings.sparkSession,
+        partial(materialize, spellings.groupBy("mapped_name").agg(F.sum("pieces").alias("pieces"))),
+        partial(materialize, first_per_key(listed.withColumn("entry", F.lower("part_name")), ["entry"], ["row_id"])),
+    )
     entries, texts = listed.select("entry"), names.select(F.lower("mapped_name").alias("text")).distinct()
 
     others = lookup(texts, entries, {"entry": F.col("text")}, "left_anti")

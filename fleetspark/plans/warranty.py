@@ -18,6 +18,9 @@ from fleetspark.plans.catalog import with_terms
 
 SPARE_ON_VEHICLE = ("vehicle_plate", "sku")
 
+# What the catalog writes for a spare that is covered for either customer class.
+EVERYBODY = "BOTH"
+
 # What deciding a unit adds to the stored ledger, or brings up to date there.
 DECISION_COLUMNS = (
     "delivery_date",
@@ -63,8 +66,9 @@ def with_counters(ledger: DataFrame, assets: DataFrame, history: KeyedOrder | No
     """
     order = history or time_order(ledger, SPARE_ON_VEHICLE, ["log_id"])
     within = [name for name in SPARE_ON_VEHICLE if name not in order.keys]
-    units = order.scan(order.partition(with_age(ledger, assets)), within, total_no=row_number())
-    units = order.scan(units, [*within, "year_cycle"], yearly_no=row_number())
+    aged = with_age(ledger, assets)
+    units = order.scan(order.partition(aged), within, outline=ledger, total_no=row_number())
+    units = order.scan(units, [*within, "year_cycle"], outline=aged, yearly_no=row_number())
     countable = is_countable()
     units = units.withColumns({name: F.when(countable, F.col(name)).otherwise(1) for name in ("total_no", "yearly_no")})
     return units if history else units.drop(SLICE)
@@ -76,8 +80,12 @@ def with_coverage(units: DataFrame, catalog: DataFrame, settings: Settings = DEF
     def within(limit: str, value: Column) -> Column:
         return (F.col(limit) <= 0) | (value <= F.col(limit))
 
-    kind, entitled = F.upper("warranty_type"), list_items(F.upper("covered_for"))
-    excluded = (F.size(entitled) > 0) & ~F.arrays_overlap(entitled, F.array(F.lit("BOTH"), "customer_category"))
+    named = list_items(F.upper("covered_for"))
+    per_sku = {
+        "_kind": F.upper("warranty_type"),
+        "_only_for": F.when((F.size(named) > 0) & ~F.array_contains(named, EVERYBODY), named),
+    }
+    kind, excluded = F.col("_kind"), ~F.array_contains("_only_for", F.col("customer_category"))
     in_term = within("warranty_months", F.col("age_months")) & within("warranty_km", F.zeroifnull("odometer"))
     in_quota = within("limit_per_year", F.col("yearly_no"))
     coverage = (
@@ -92,7 +100,7 @@ def with_coverage(units: DataFrame, catalog: DataFrame, settings: Settings = DEF
         .otherwise(kind)
     )
     classed = units.withColumn("customer_category", labels.ledger_class("customer_type", settings.customers))
-    return with_terms(classed, catalog).withColumn("warranty_coverage", coverage)
+    return with_terms(classed, catalog, **per_sku).withColumn("warranty_coverage", coverage).drop(*per_sku)
 
 
 def decide(ledger: DataFrame, assets: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,7 +131,8 @@ def with_rule_table_warranty(units: DataFrame, catalog: DataFrame, settings: Set
         .otherwise(labels.NOT_COVERED)
     )
     facts = {
-        "_name": F.lower(trim("item_name")), "_partner": labels.is_fleet_partner("customer_type", settings.customers)
+        "_name": F.lower(trim("item_name")),
+        "_partner": labels.is_fleet_partner("customer_type", settings.customers),
     }
     return with_terms(units, catalog).withColumns(facts).withColumn("warranty", warranty).drop(*facts)
 

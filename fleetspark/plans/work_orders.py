@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.times import iso_text
+from fleetspark.operators.keyed import unseen
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE
 from fleetspark.operators.parallel import side_by_side
-from fleetspark.plans import complaints, odometer, visits
+from fleetspark.plans import complaints, identity, odometer, visits
 from fleetspark.plans.order_ids import assign_order_ids
 from fleetspark.plans.timeline import VISIT_TIMES, impute_timeline
 
@@ -80,39 +81,68 @@ class Masters:
     complaint_phrases: DataFrame
 
 
+@dataclass(frozen=True)
+class Spellings:
+    """What the distinct typed mechanics, locations and complaint fragments of some submissions mean."""
+
+    mechanics: DataFrame
+    locations: DataFrame
+    complaints: DataFrame
+
+
+def look_up_spellings(submissions: DataFrame, masters: Masters, settings: Settings = DEFAULTS) -> Spellings:
+    tables = side_by_side(
+        submissions.sparkSession,
+        lambda: visits.mechanic_spellings(submissions, masters.mechanics),
+        lambda: visits.location_spellings(submissions, masters.workshops),
+        lambda: complaints.match_fragments(submissions, masters.complaint_phrases, settings),
+    )
+    return Spellings(*tables)
+
+
+def identify(submissions: DataFrame, assets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every submission with its vehicle, whether it is ``accepted``, and all four of its times."""
+    return impute_timeline(identity.resolve_vehicles(submissions, assets, settings))
+
+
+def reject_rows(submissions: DataFrame, identified: DataFrame) -> DataFrame:
+    """The submissions that were not accepted, as they came in, with their ``reject_reason``."""
+    reasons = identified.where(~F.col("accepted")).select("row_id", F.col("outcome").alias("reject_reason"))
+    return submissions.join(reasons, "row_id")
+
+
 def clean_orders(
-    accepted: DataFrame, masters: Masters, stored: DataFrame | None = None, settings: Settings = DEFAULTS
+    identified: DataFrame,
+    spellings: Spellings,
+    assets: DataFrame,
+    stored: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Business and audit columns of the ``accepted`` submissions that are not yet ``stored``.
+    """Business and audit columns of the accepted submissions that are not yet ``stored``.
 
-    All of them inform each other's riders and odometers. Each concern works on its own narrow copy of
-    the rows, and the results meet on ``row_id``, so the wide rows are shuffled only once.
+    All accepted ones inform each other's riders and odometers. Each concern works on its own narrow
+    copy of the rows, and the results meet on ``row_id``, so the wide rows are shuffled only once.
     """
-    timed = impute_timeline(accepted)
-    new = timed
+    new = accepted = identified.where("accepted").withColumn(FORM_ROW, F.col("row_id"))
     if stored is not None and FORM_ROW in stored.columns:
-        new = materialize(timed.join(stored.select(F.col(FORM_ROW).alias("row_id")).dropna(), "row_id", "left_anti"))
+        new = unseen(accepted, stored, [FORM_ROW])
 
-    mechanics, locations, matches, histories, ids = side_by_side(
+    unnumbered = new.select("row_id", "created_at", "vehicle_vin")
+    histories, ids = side_by_side(
         accepted.sparkSession,
-        lambda: visits.mechanic_spellings(new, masters.mechanics),
-        lambda: visits.location_spellings(new, masters.workshops),
-        lambda: complaints.match_fragments(new, masters.complaint_phrases, settings),
-        lambda: materialize(_vehicle_histories(timed, masters.assets, settings)),
-        lambda: materialize(
-            assign_order_ids(new.select("row_id", "created_at", "vehicle_vin"), stored).select("row_id", "order_id")
-        ),
+        lambda: materialize(_vehicle_histories(accepted, assets, settings)),
+        lambda: materialize(assign_order_ids(unnumbered, stored).select("row_id", "order_id")),
     )
+    problems = complaints.problems_per_visit(new, spellings.complaints, settings)
     labelled = (
         new.drop(*_FROM_HISTORY)
         .withColumn("complaint_raw", F.col("customer_problems"))
         .transform(visits.classify_service, settings)
-        .transform(visits.with_mechanics, mechanics, settings)
-        .transform(visits.with_locations, locations)
-        .transform(complaints.with_problem_names, complaints.problems_per_visit(new, matches, settings), settings)
+        .transform(visits.with_mechanics, spellings.mechanics, settings)
+        .transform(visits.with_locations, spellings.locations)
+        .transform(complaints.with_problem_names, problems, settings)
     )
     settled = {
-        FORM_ROW: F.col("row_id"),
         "odometer": F.col("odometer_clean"),
         "service_type": F.col("service_code"),
         "completed_by": F.col("mechanic_name"),

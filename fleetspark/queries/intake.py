@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.operators.keyed import stack
 from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans import identity, intake
 from fleetspark.sources.warehouse import Data, read_table, read_tables
 
@@ -14,7 +15,7 @@ _IDENTIFYING = ("row_id", "created_at", "completed_at", "vehicle_license_plate",
 
 def intake_harmonize(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """All forms in one schema, with standard plates, readings, prices and one list of spares."""
-    submissions = intake.harmonize(read_table(spark, data, "intake_forms"), settings)
+    submissions = intake.harmonize(spread_scan(read_table(spark, data, "intake_forms")), settings)
     return submissions.drop(*intake.TIME_FIELDS)
 
 

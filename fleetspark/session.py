@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from fleetspark.files import Files
+from fleetspark.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -45,4 +45,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one; it is removed when the application ends."""
-    return Files(spark).make_temporary(shared_folder(spark), f"fleetspark-{label}")
+    return TemporaryFolder(spark, shared_folder(spark), f"fleetspark-{label}").location

@@ -8,25 +8,21 @@ from pyspark.sql import types as T
 
 from fleetspark.functions.text import ColumnOrName, clean, clean_if_shaped, first_case, is_blank, loose_key
 from fleetspark.functions.times import parse_date, parse_time
-from fleetspark.operators.keyed import conform, first_per_key, lookup
+from fleetspark.operators.keyed import conform, first_per_key, unseen
 from fleetspark.sources.tables import Table
 
 
-def append_new_keys(
-    table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Append, in ``order``, the first row of each key that is not stored yet; returns those rows.
 
     Case and outer white space in keys do not matter. The rows take the stored table's columns and
     types, or create the table. Appending the same rows again adds nothing.
     """
     loose = {f"_loose_{key}": loose_key(key) for key in keys}
-    new = first_per_key(rows.withColumns(loose), list(loose), order)
     stored = table.read_if_exists()
-    if stored is None:
-        return table.append(new.drop(*loose).orderBy(*order))
-    unseen = lookup(new, stored.withColumns(loose).select(*loose).distinct(), list(loose), "left_anti")
-    return table.append(conform(unseen.orderBy(*order), stored.schema))
+    new = rows if stored is None else unseen(rows, stored, loose)
+    firsts = first_per_key(new.withColumns(loose), list(loose), order).drop(*loose).orderBy(*order)
+    return table.append(firsts if stored is None else conform(firsts, stored.schema))
 
 
 def split_by_fit(sheet: DataFrame, types: Mapping[str, T.DataType]) -> tuple[DataFrame, DataFrame]:

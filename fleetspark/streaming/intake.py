@@ -9,7 +9,6 @@ from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import identity, intake
 from fleetspark.plans.assets import known_plates
-from fleetspark.sources.schemas import FORMS
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Landing, start
 
@@ -23,8 +22,7 @@ def start_intake_screening(warehouse: Warehouse, landing: Landing, settings: Set
     The asset list is read once, when the stream starts.
     """
     known = materialize(known_plates(warehouse.read("assets")))
-    harmonized = intake.harmonize(landing.stream(warehouse.spark, "intake_forms"), settings, keep=FORMS)
-    submissions = intake.parse_times(harmonized, intake.declared_month_first(settings))
+    month_first = intake.declared_month_first(settings)
 
     def store(rows: DataFrame, batch: int) -> None:
         def append_once(name: str, part: DataFrame) -> None:
@@ -32,11 +30,12 @@ def start_intake_screening(warehouse: Warehouse, landing: Landing, settings: Set
             if not table.has_batch(batch):
                 table.append(part, batch)
 
-        screened, passes = identity.screen(rows, known), F.isnull("reject_reason")
+        submissions = intake.parse_times(intake.harmonize(rows, settings), month_first)
+        screened, passes = materialize(identity.screen(submissions, known)), F.isnull("reject_reason")
         side_by_side(
             warehouse.spark,
-            lambda: append_once(ACCEPTED, screened.where(passes).drop("reject_reason", *FORMS)),
-            lambda: append_once(QUARANTINE, screened.where(~passes)),
+            lambda: append_once(ACCEPTED, screened.where(passes).drop("reject_reason")),
+            lambda: append_once(QUARANTINE, rows.join(screened.where(~passes), "row_id")),
         )
 
-    return start(warehouse, QUARANTINE, landing, submissions, store)
+    return start(warehouse, QUARANTINE, landing, landing.stream(warehouse.spark, "intake_forms"), store)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.operators.lineage import materialize
+from fleetspark.operators.lineage import temporary_steps
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
 
@@ -39,14 +39,13 @@ def start(
 ) -> StreamingQuery:
     """Call ``store`` with each batch and its number, keeping the stream's progress in the warehouse.
 
-    The batch is first written out and read back in the warehouse's session. ``store`` may then use it
-    more than once, and its joins get the adaptive execution that stateful streams switch off.
+    Joins and windows belong in ``store``, where they run as batch queries that can split hot keys.
     """
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda rows, batch: store(materialize(rows, warehouse.spark), batch))
+        .foreachBatch(temporary_steps()(store))
         .trigger(**trigger)
         .start()
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import report
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import distinct_keys, lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import ledger, lines
 from fleetspark.sources.warehouse import Warehouse
@@ -24,18 +24,19 @@ def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
     received, units = warehouse.table(RECEIVED_LINES), warehouse.table(LIVE_LEDGER)
-    arriving = lines.standardize(*(landing.stream(warehouse.spark, name) for name in lines.SOURCES), settings)
+    arriving = lines.stack_sheets(*(landing.stream(warehouse.spark, name) for name in lines.SOURCES))
 
     def store(rows: DataFrame, batch: int) -> None:
-        if not received.has_batch(batch):
-            received.append(lines.with_asset_details(lines.with_costs(rows, catalog), assets), batch)
         if units.has_batch(batch):
             return
-        plates = materialize(rows.select("vehicle_plate").distinct())
+        arrived = lines.standardize_stacked(rows, settings)
+        if not received.has_batch(batch):
+            arrived = received.append(ledger.prepare_lines(arrived, assets, catalog), batch)
+        plates = distinct_keys(arrived, ["vehicle_plate"])
         histories = lookup(received.read(), plates, ["vehicle_plate"], "left_semi", nulls_match=True)
         rebuilt = ledger.decided_units(ledger.count_all(histories, settings), catalog, settings)
         written = units.upsert(rebuilt, ["vehicle_plate"], batch)
-        report(LIVE_LEDGER, batch=batch, lines_received=rows.count(), units_stored=written.count())
+        report(LIVE_LEDGER, batch=batch, lines_received=arrived.count(), units_stored=written.count())
 
     return start(warehouse, LIVE_LEDGER, landing, arriving, store)
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleetspark.operators.ordered import SLICE_ROWS
+from fleetspark.operators.parallel import SMALL_BYTES
 from fleetspark.session import build_session
 from tests.odd_fleet import OddFleet
 from tests.support import Dataset, sample_folder, write_tables
@@ -30,6 +31,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set(SLICE_ROWS, "24")
+    session.conf.set(SMALL_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
