@@ -9,12 +9,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import Settings, load_settings
-from fleetspark.jobs import chains, ledger, service_items, sheets, tracking, work_orders
+from fleetspark.jobs import chains, imports, ledger, service_items, sheets, tracking, work_orders
 from fleetspark.plans.history import FACETS, HistoryFilter, Period
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.queries import catalogue
 from fleetspark.session import build_session
 from fleetspark.sources.csv import CsvSnapshot
+from fleetspark.sources.database import Database
+from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.intake import start_intake_screening
 from fleetspark.streaming.landing import Landing
@@ -76,6 +78,19 @@ def build_parser() -> argparse.ArgumentParser:
     def plain(job: Callable) -> Callable:
         return lambda warehouse, _, settings: _call(job, warehouse, settings=settings)
 
+    command("import-forms", "read the forms' CSV exports, one subfolder per form", _import_forms).add_argument("folder")
+    sheet = command("import-sheet", "replace an input table with a folder of CSV exports", _import_sheet)
+    sheet.add_argument("table", choices=sorted(SCHEMAS.keys() - {imports.INTAKE_FORMS}))
+    sheet.add_argument("folder")
+    pull = command("import-query", "replace a table with the result of a database query", _import_query)
+    pull.add_argument("table")
+    pull.add_argument("sql")
+    pull.add_argument("--split-by", metavar="COLUMN", help="whole-number column by which to read in parallel")
+    push = command("export-table", "append a table to the database table of the same name", _export_table)
+    push.add_argument("table")
+    for subparser in (pull, push):
+        subparser.add_argument("--database", required=True, metavar="FILE", help="TOML file with the JDBC connection")
+
     load = command("work-orders", "clean the intake forms into work orders", _work_orders, dated=True)
     load.add_argument("--mode", choices=work_orders.MODES, default=work_orders.FULL)
     load.add_argument("--as-of", type=datetime.fromisoformat, help="end of an incremental window (default: now)")
@@ -118,6 +133,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _import_forms(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
+    imports.import_forms(warehouse, args.folder, settings)
+
+
+def _import_sheet(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
+    imports.import_sheet(warehouse, args.table, args.folder, settings)
+
+
+def _import_query(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
+    imports.import_query(warehouse, args.table, Database.from_file(args.database), args.sql, args.split_by)
+
+
+def _export_table(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
+    Database.from_file(args.database).append(warehouse.read(args.table), args.table)
+
+
 def _work_orders(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
     lookback = timedelta(days=args.lookback_days)
     work_orders.load_work_orders(warehouse, args.mode, args.as_of, lookback, args.period, settings=settings)
@@ -127,8 +158,8 @@ def _nightly(warehouse: Warehouse, args: argparse.Namespace, settings: Settings)
     chains.forms_to_ledger(warehouse, args.run_name, settings)
 
 
-def _usage_load(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
-    sheets.load_exports(warehouse, args.folder)
+def _usage_load(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
+    sheets.load_exports(warehouse, args.folder, settings=settings)
 
 
 def _usage_typed(warehouse: Warehouse, *_) -> None:

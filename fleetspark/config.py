@@ -119,6 +119,7 @@ class Settings:
     spares: Spares
     ledger: Ledger
     coverage: Coverage
+    headings: Mapping[str, Mapping[str, Sequence[str]]]
     forms: Mapping[str, Form]
 
 
@@ -138,6 +139,7 @@ def load_settings(path: str | Path | None = None, **overrides: Mapping) -> Setti
         spares=Spares(**values.pop("spares")),
         ledger=Ledger(**values.pop("ledger")),
         coverage=Coverage(**coverage | {"quotas": [Quota(**quota) for quota in coverage["quotas"]]}),
+        headings=values.pop("headings"),
         forms={source: Form(**form) for source, form in values.pop("forms").items()},
     )
     if values:

@@ -86,7 +86,7 @@ def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Repor
     informed = history.partition(lines.with_ledger_donor(prepared, stored))
     new = lines.fill_details(informed, history, lines.from_donor, settings).where("is_new")
     counted = materialize(ledger.count_lines(new, history, settings))
-    unloaded = unseen(ledger.without_loaded_bookings(counted, stored), stored, ledger.order_key())
+    unloaded = unseen(ledger.without_loaded_bookings(counted, stored), stored, {"order_key": ledger.order_key()})
 
     per_source = {f"new_{source}": F.count_if(F.col("source_system") == source) for source in SOURCES}
     inserted, found = side_by_side(

@@ -1,11 +1,13 @@
 """Loading and repairing the line sheets that feed the ledger."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import Report, measure, report
 from fleetspark.operators.keyed import stack, with_missing
 from fleetspark.operators.lineage import temporary_steps
@@ -13,7 +15,7 @@ from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import sheets
 from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import PART_USAGE, SOURCES
-from fleetspark.sources.csv import read_exports, with_types
+from fleetspark.sources.csv import by_headings, read_exports, with_types
 from fleetspark.sources.loading import append_new_keys, split_by_fit
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
@@ -48,11 +50,13 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
 
 
 @temporary_steps()
-def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE) -> Report:
+def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, settings: Settings = DEFAULTS) -> Report:
     """Load a folder of CSV exports as one upload, numbering its rows after the stored ones."""
     stored = warehouse.table(target).read_if_exists()
     last_row = 0 if stored is None else stored.agg(F.zeroifnull(F.max("row_id"))).first()[0]
-    upload = with_types(read_exports(warehouse.spark, folder, "row_id").rows, SCHEMAS[PART_USAGE]).withColumns(
+    schema, exports = SCHEMAS[PART_USAGE], read_exports(warehouse.spark, folder, "row_id")
+    upload = with_types(by_headings(exports.rows, schema.names, settings.headings.get(PART_USAGE, {})), schema)
+    upload = upload.withColumns(
         {"row_id": F.col("row_id") + last_row, "export_date": F.coalesce("export_date", F.current_date())}
     )
     return load_usage(warehouse, upload, target)
@@ -90,7 +94,7 @@ def reenrich(warehouse: Warehouse, names: Sequence[str] = SOURCES, dry_run: bool
             for column, rows in (("missing_before", before), ("missing_after", after))
         )
 
-    profiles = side_by_side(warehouse.spark, *(lambda name=name: enrich(name) for name in dict.fromkeys(names)))
+    profiles = side_by_side(warehouse.spark, *(partial(enrich, name) for name in dict.fromkeys(names)))
     figures = [F.max(name).alias(name) for name in ("total_rows", "missing_before", "missing_after")]
     return stack(profiles).groupBy("sheet", "column_name").agg(*figures)
 

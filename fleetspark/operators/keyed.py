@@ -67,10 +67,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each key's commonest non-null value of ``column``; ties go to the smallest."""
-    counts = rows.dropna(subset=[column]).groupBy(*keys, column).count()
-    return first_per_key(counts, keys, [-F.col("count"), column]).drop("count")
+def most_frequent(rows: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
+    """Each key's ``count`` of rows and its commonest non-null value in each of some columns of one type.
+
+    Ties go to the smallest value. Unlike ``mode``, it never holds all of a key's values in memory.
+    """
+    cells = rows.select(*keys, F.posexplode(F.array(*columns.values())).alias("_column", "_value"))
+    counts = cells.groupBy(*keys, "_column", "_value").count()
+    rank = F.struct(F.isnull("_value"), -F.col("count"), "_value")
+    return counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_column") == 0, F.col("count"))).alias("count"),
+        *(F.min(F.when(F.col("_column") == place, rank))["_value"].alias(name) for place, name in enumerate(columns)),
+    )
 
 
 def merge(
@@ -93,7 +101,8 @@ def merge(
         .withColumns(taken | {"action": F.when(matched, UPDATED).otherwise(KEPT)})
         .drop("_incoming")
     )
-    return known.unionByName(conform(unseen(incoming, stored, keys), stored.schema).withColumn("action", F.lit(INSERTED)))
+    new = conform(unseen(incoming, stored, keys), stored.schema)
+    return known.unionByName(new.withColumn("action", F.lit(INSERTED)))
 
 
 def with_missing(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -102,6 +102,13 @@ def match_fragments(visits: DataFrame, phrases: DataFrame, settings: Settings =
     return materialize(winners.select(F.col("text").alias("fragment"), "problem", "score"))
 
 
+def explain_matches(visits: DataFrame, phrases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every fragment with the known wording it was taken for and the ``score``; nulls if there is none."""
+    matched = lookup(explode_fragments(visits, settings), match_fragments(visits, phrases, settings), ["fragment"])
+    details = [f"problem.{name}" for name in ("phrase", "label", "section", "problem_name")]
+    return matched.select("*", *details).drop("problem")
+
+
 def problems_per_visit(visits: DataFrame, matches: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each ``row_id`` with a recognised complaint, its ``problems`` in the order they were written."""
     recognised = lookup(explode_fragments(visits, settings), matches, ["fragment"], "inner")

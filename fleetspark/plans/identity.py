@@ -62,6 +62,14 @@ def plate_corrections(typed: DataFrame, assets: DataFrame, settings: Settings =
     )
 
 
+def rider_habits(visits: DataFrame) -> DataFrame:
+    """Per ``customer_name``, the ``visits`` and the most frequent plate and category; ties go to the smallest."""
+    rider = ["customer_name"]
+    return most_frequent(
+        visits.dropna(subset=rider), rider, usual_plate=_PLATE, usual_category="driver_category"
+    ).withColumnRenamed("count", "visits")
+
+
 def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each submission's ``outcome``, whether it is ``accepted``, and its vehicle's details.
 
@@ -81,22 +89,21 @@ def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settin
     by_plate = lookup(timed, meanings, {"plate": F.col(_PLATE)}, "inner")
     strays = lookup(timed, meanings, {"plate": F.col(_PLATE)}, "left_anti")
 
-    usual_bikes = lookup(most_frequent(by_plate, ["customer_name"], "known_plate"), known, ["known_plate"])
-    usual_categories = most_frequent(by_plate, ["customer_name"], "driver_category").toDF("customer_name", "_usual")
+    habits = rider_habits(by_plate.withColumn(_PLATE, F.col("known_plate"))).drop("visits")
+    habits = lookup(habits.withColumnRenamed("usual_plate", "known_plate"), known, ["known_plate"])
     outcome = F.when(F.isnotnull("known_plate"), BY_CUSTOMER).when(is_private_rider(), PRIVATE).otherwise(UNKNOWN_PLATE)
     by_rider = (
         KeyedOrder(strays, [_PLATE], ["_visit_time"], ["row_id"])
         .fill(strays.withColumn("_own", F.col("driver_category")), ["driver_category"])
-        .transform(lookup, usual_bikes, ["customer_name"])
-        .transform(lookup, usual_categories, ["customer_name"])
-        .withColumns({"outcome": outcome, "driver_category": F.coalesce("_own", "_usual")})
+        .transform(lookup, habits, ["customer_name"])
+        .withColumns({"outcome": outcome, "driver_category": F.coalesce("_own", "usual_category")})
     )
     settled = {
         _PLATE: F.coalesce("known_plate", _PLATE),
         "accepted": ~F.col("outcome").isin(MISSING_TIME, UNKNOWN_PLATE),
     }
     resolved = stack([by_plate, by_rider, untimed]).withColumns(settled)
-    return resolved.drop("known_plate", "listed_at", "_visit_time", "_own", "_usual")
+    return resolved.drop("known_plate", "listed_at", "_visit_time", "_own", "usual_category")
 
 
 def screen(submissions: DataFrame, known: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
-from fleetspark.functions.numbers import div
+from fleetspark.functions.numbers import div, money_total
 from fleetspark.functions.text import translate, trim
 from fleetspark.functions.times import TIME, whole_days
-from fleetspark.operators.keyed import lookup, narrowed_to, stack, unseen
+from fleetspark.operators.keyed import distinct_keys, lookup, narrowed_to, stack, unseen
 from fleetspark.operators.ordered import SLICE, KeyedOrder, last_known, previous, row_number, running_sum, time_order
 from fleetspark.plans import lines as line_plans
 from fleetspark.plans.lines import LINE_ID
@@ -167,6 +167,16 @@ def with_newness(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.withColumn("is_new", F.isnull("mark") | (F.col("created_at") > F.col("mark")).eqNullSafe(True))
 
 
+def backlog(marked: DataFrame) -> DataFrame:
+    """Per sheet, its mark and how many of its lines are new, or undated and so never new."""
+    return marked.groupBy("source_system", "mark").agg(
+        F.count("*").alias("lines"),
+        F.count_if("is_new").alias("new_lines"),
+        F.count_if(F.isnull("created_at")).alias("undated_lines"),
+        F.max("created_at").alias("latest_at"),
+    )
+
+
 def new_with_history(marked: DataFrame) -> DataFrame:
     """The new lines whole, and of their vehicles' older lines only what can fill in a detail."""
     giving = {*LINE_ID, "is_new", "vehicle_plate", "created_at", "customer_type", "bike_type"}
@@ -174,25 +184,38 @@ def new_with_history(marked: DataFrame) -> DataFrame:
     return narrowed_to(marked, marked.where("is_new"), ["vehicle_plate"]).withColumns(if_new)
 
 
-def order_key() -> dict[str, Column]:
-    return {"order_key": F.upper(trim("order_number"))}
+def order_key() -> Column:
+    return F.upper(trim("order_number"))
 
 
 def order_presence(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ``order_key``, how many ``sheet_lines`` and ``stored_units`` it has."""
-    (key,) = order_key().values()
     mentions = stack(
-        rows.where(F.isnotnull("order_number")).select(key.alias("order_key"), F.lit(is_stored).alias("is_stored"))
+        rows.select(order_key().alias("order_key"), F.lit(is_stored).alias("is_stored"))
         for rows, is_stored in ((lines, False), (stored, True))
     )
-    return mentions.groupBy("order_key").agg(
-        F.count_if(~F.col("is_stored")).alias("sheet_lines"), F.count_if("is_stored").alias("stored_units")
-    )
+    counts = [F.count_if(~F.col("is_stored")).alias("sheet_lines"), F.count_if("is_stored").alias("stored_units")]
+    return mentions.dropna().groupBy("order_key").agg(*counts)
 
 
 def of_missing_orders(lines: DataFrame, presence: DataFrame) -> DataFrame:
     """The lines of the orders that have no stored unit."""
-    return lookup(lines, presence.where(F.col("stored_units") == 0).select("order_key"), order_key(), "left_semi")
+    missing = presence.where(F.col("stored_units") == 0).select("order_key")
+    return lookup(lines, missing, {"order_key": order_key()}, "left_semi")
+
+
+def missing_order_totals(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each order that the ledger lacks, with its number of ``lines``, its time and its ``amount``."""
+    orders = (
+        lines.where(F.isnotnull("order_number"))
+        .groupBy(order_key().alias("order_key"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("created_at").alias("created_at"),
+            money_total("subtotal_price").alias("amount"),
+        )
+    )
+    return orders.join(distinct_keys(stored, {"order_key": order_key()}), "order_key", "left_anti")
 
 
 def without_loaded_bookings(lines: DataFrame, stored: DataFrame) -> DataFrame:

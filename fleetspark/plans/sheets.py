@@ -82,9 +82,9 @@ def fill_blanks_from_assets(sheet: DataFrame, assets: DataFrame) -> DataFrame:
 
 def missing_profile(sheet: DataFrame, columns: Sequence[str] = VEHICLE_DETAILS) -> DataFrame:
     """Per ``column_name``, the sheet's ``total_rows`` and its ``missing`` cells, from one scan."""
-    counts = sheet.agg(
-        F.count("*").alias("total_rows"), *(F.count_if(is_blank(name)).alias(name) for name in columns)
-    )
+    kinds = dict(sheet.dtypes)
+    blanks = [F.count_if(is_blank(name) if kinds[name] == "string" else F.isnull(name)).alias(name) for name in columns]
+    counts = sheet.agg(F.count("*").alias("total_rows"), *blanks)
     return counts.unpivot("total_rows", list(columns), "column_name", "missing")
 
 

@@ -44,28 +44,39 @@ def map_spellings(pieces: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Of the rules whose pattern is found and that allow the bike, the one with the longest pattern wins.
     """
-    rules = catalog.select(
-        F.col("row_id").alias("rule_id"),
-        clean("part_name").alias("rule_name"),
-        F.length(clean("pattern")).alias("specificity"),
-        F.nullif(F.lower(clean("colors")), F.lit(ANY_COLOR)).alias("only_colors"),
-        F.nullif(F.lower(clean("bike_type")), F.lit(ANY_MODEL)).alias("only_model"),
-        search_regex(clean("pattern")).alias("regex"),
-    ).dropna(subset=["rule_name"])
+    rules = _naming_rules(catalog).dropna(subset=["rule_name"])
     fits_color = F.isnull("only_colors") | F.array_contains(list_items("only_colors"), F.col("_color"))
     fits_model = F.isnull("only_model") | (F.col("only_model") == F.col("_model"))
 
     spellings = materialize(_with_bike(pieces).groupBy(_SPELLING).agg(F.count("*").alias("pieces")))
     found = pattern_join(spread_values(spellings.select("piece").distinct()), "piece", rules)
     fitting = spellings.join(found, "piece").where(fits_color & fits_model)
-    winners = first_per_key(
-        fitting.select(*_SPELLING, "rule_id", "rule_name", "specificity"), _SPELLING, [-F.col("specificity"), "rule_id"]
-    )
+    candidates = fitting.select(*_SPELLING, "rule_id", "rule_name", "pattern")
+    winners = first_per_key(candidates, _SPELLING, [-F.length("pattern"), "rule_id"])
     return lookup(spellings, winners, _SPELLING, nulls_match=True).select(
         *_SPELLING, "pieces", F.coalesce("rule_name", "piece").alias("mapped_name"), "rule_id"
     )
 
 
+def rule_usage(pieces: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each catalog rule with the ``pieces`` and distinct ``spellings`` it names, and its ``state``."""
+    wins = (
+        map_spellings(pieces, catalog)
+        .groupBy("rule_id")
+        .agg(F.sum("pieces").alias("pieces"), F.count_distinct("piece").alias("spellings"))
+    )
+    state = (
+        F.when(F.isnull("pattern") | F.isnull("rule_name"), "incomplete")
+        .when(F.isnull("regex"), "invalid")
+        .when(F.col("pieces") == 0, "unused")
+        .otherwise("in use")
+    )
+    rules = lookup(_naming_rules(catalog), wins, ["rule_id"]).fillna(0, ["pieces", "spellings"])
+    return rules.select(
+        "rule_id", "pattern", F.col("rule_name").alias("part_name"), "pieces", "spellings", state.alias("state")
+    )
+
+
 def match_names(spellings: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each distinct ``mapped_name``: its ``pieces``, its canonical ``part_name`` and the ``method``.
 
@@ -126,6 +137,17 @@ def ignored_pieces(named: DataFrame) -> DataFrame:
     )
 
 
+def _naming_rules(catalog: DataFrame) -> DataFrame:
+    return catalog.select(
+        F.col("row_id").alias("rule_id"),
+        clean("part_name").alias("rule_name"),
+        clean("pattern").alias("pattern"),
+        search_regex(clean("pattern")).alias("regex"),
+        F.nullif(F.lower(clean("colors")), F.lit(ANY_COLOR)).alias("only_colors"),
+        F.nullif(F.lower(clean("bike_type")), F.lit(ANY_MODEL)).alias("only_model"),
+    )
+
+
 def _with_bike(pieces: DataFrame) -> DataFrame:
     return pieces.withColumns({"_color": F.lower("color"), "_model": F.lower("bike_type")})
 

@@ -3,20 +3,5 @@
 Reports also take a ``Warehouse`` in place of the folder, to see what jobs have written. The functions
 in ``runs`` instead run a job on a throwaway working copy and return what it wrote.
 
-Many queries are stated a second time in plain DuckDB SQL, in ``sql/``. The tests hold the two together.
+Most queries are stated a second time in plain DuckDB SQL, in ``sql/``. The tests hold the two together.
 """
-
-import re
-from importlib import resources
-
-_INCLUDE = re.compile(r"\{(\w+)\}")
-
-
-def equivalent_sql(name: str) -> str:
-    """The SQL statement of that name, with each ``{other}`` replaced by that statement as a subquery."""
-    folder = resources.files(__package__) / "sql"
-
-    def expand(match: re.Match) -> str:
-        return f"({equivalent_sql(match[1])})" if (folder / f"{match[1]}.sql").is_file() else match[0]
-
-    return _INCLUDE.sub(expand, (folder / f"{name}.sql").read_text("utf-8"))

@@ -8,7 +8,7 @@ from fleetspark.jobs.report import report
 from fleetspark.models import complaint_labels
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import complaints
-from fleetspark.sources.warehouse import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_table, read_work_orders
 
 
 def complaint_dictionary(spark: SparkSession, data: Data) -> DataFrame:
@@ -22,6 +22,12 @@ def normalize_complaints(spark: SparkSession, data: Data, settings: Settings = D
     return complaints.normalize(orders, read_table(spark, data, "complaint_phrases"), settings).drop("problems")
 
 
+def complaint_matches(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each complaint split into fragments, with the wording and problem that each was taken for."""
+    orders = read_work_orders(spark, data, "customer_problems")
+    return complaints.explain_matches(orders, read_table(spark, data, "complaint_phrases"), settings)
+
+
 def recurring_issues(
     spark: SparkSession, data: Data, within_days: int = 30, settings: Settings = DEFAULTS
 ) -> DataFrame:

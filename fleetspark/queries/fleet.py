@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.plans import assets, costs, roadside
 from fleetspark.plans.history import HistoryFilter
-from fleetspark.sources.warehouse import Data, read_table, read_tables
+from fleetspark.queries.inputs import Data, read_table, read_tables
 
 
 def cost_per_km(spark: SparkSession, data: Data, criteria: HistoryFilter = HistoryFilter()) -> DataFrame:

@@ -8,8 +8,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
 from fleetspark.plans import history
 from fleetspark.plans.history import HistoryFilter, Period
-from fleetspark.queries.warranty import decided_units
-from fleetspark.sources.warehouse import Data, read_table, read_tables
+from fleetspark.queries.inputs import Data, read_decided_units, read_table, read_tables
 
 # The filters that the views open with.
 PARTNER_UNITS = HistoryFilter(customer_type="GEL")
@@ -78,7 +77,7 @@ def cohort_timeline(
     spark: SparkSession, data: Data, criteria: HistoryFilter = YEAR_2025, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replacements by vehicle and month, numbered and decided over the whole ledger before filtering."""
-    return history.cohort_timeline(decided_units(spark, data, settings), criteria, settings).select(
+    return history.cohort_timeline(read_decided_units(spark, data, settings), criteria, settings).select(
         "log_id",
         "vehicle_plate",
         "sku",
@@ -108,5 +107,5 @@ def replacement_matrix(spark: SparkSession, data: Data, settings: Settings = DEF
 def _matching(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
     """Coverage is worked out only if a filter asks for it; all other filters reach the file scan."""
     by_coverage = criteria.warranty_coverage not in (None, history.ALL)
-    ledger = decided_units(spark, data, settings) if by_coverage else read_table(spark, data, "part_logs")
+    ledger = read_decided_units(spark, data, settings) if by_coverage else read_table(spark, data, "part_logs")
     return criteria.apply(ledger, settings)

@@ -1,4 +1,6 @@
-"""What arrives on the workshop forms, and how much of it is usable."""
+"""What arrives on the workshop forms and sheets, and how much of it is usable."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,8 +9,10 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.operators.keyed import stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import spread_scan
-from fleetspark.plans import identity, intake
-from fleetspark.sources.warehouse import Data, read_table, read_tables
+from fleetspark.plans import identity, intake, sheets
+from fleetspark.queries.inputs import Data, read_table, read_tables
+
+GROWING_SHEETS = ("assets", "work_orders", "service_items", "part_usage")
 
 _IDENTIFYING = ("row_id", "created_at", "completed_at", "vehicle_license_plate", "customer_name", "driver_category")
 
@@ -61,3 +65,11 @@ def intake_quality_scorecard(spark: SparkSession, data: Data, settings: Settings
     )
     share = F.col("submissions") / F.sum("submissions").over(Window.partitionBy("source"))
     return outcomes.select("source", "outcome", "submissions", share.alias("share"), *blanks)
+
+
+def sheet_completeness(spark: SparkSession, data: Data, names: Sequence[str] = GROWING_SHEETS) -> DataFrame:
+    """For every column of the hand-kept sheets, how many of its cells are blank."""
+    return stack(
+        sheets.missing_profile(sheet, sheet.drop("row_id").columns).select(F.lit(name).alias("sheet"), "*")
+        for name, sheet in zip(names, read_tables(spark, data, *names))
+    )

@@ -8,10 +8,10 @@ from fleetspark.functions.text import clean
 from fleetspark.jobs.report import measure, report
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import side_by_side
-from fleetspark.plans import lines
+from fleetspark.plans import ledger, lines
 from fleetspark.plans.assets import VEHICLE_DETAILS, sheet_value
 from fleetspark.plans.lines import LINE_ID
-from fleetspark.sources.warehouse import Data, read_table, read_tables
+from fleetspark.queries.inputs import Data, read_table, read_tables
 
 
 def standardize_ledger_lines(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,10 +48,10 @@ def fill_vehicle_attributes(spark: SparkSession, data: Data, settings: Settings
 
 def backfill_from_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """Usage lines with blank vehicle details taken from the vehicle's latest stored ledger row."""
-    usage, ledger = read_tables(spark, data, "part_usage", "part_logs")
+    usage, stored = read_tables(spark, data, "part_usage", "part_logs")
     plate = F.upper(clean("vehicle_license_plate")).alias("vehicle_plate")
     own = usage.select("row_id", plate, *(sheet_value(name).alias(name) for name in VEHICLE_DETAILS))
-    return lines.backfill_from_ledger(own, ledger)
+    return lines.backfill_from_ledger(own, stored)
 
 
 def dedup_cross_source(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,5 +60,15 @@ def dedup_cross_source(spark: SparkSession, data: Data, settings: Settings = DEF
     return marked.select(*LINE_ID, "kept", "kept_source", "kept_row_id", "group_size")
 
 
+def ledger_backlog(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per sheet, the ledger's high-water mark and how many lines wait behind it."""
+    return ledger.backlog(ledger.with_newness(_lines(spark, data, settings), read_table(spark, data, "part_logs")))
+
+
+def missing_orders(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """The orders that the sheets have and the ledger lacks, and the money in each."""
+    return ledger.missing_order_totals(_lines(spark, data, settings), read_table(spark, data, "part_logs"))
+
+
 def _lines(spark: SparkSession, data: Data, settings: Settings) -> DataFrame:
     return lines.standardize(*read_tables(spark, data, *lines.SOURCES), settings)

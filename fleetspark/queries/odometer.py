@@ -9,7 +9,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.models import daily_km
 from fleetspark.plans import ledger, odometer, visits
 from fleetspark.plans.odometer_strict import repair_strictly
-from fleetspark.sources.warehouse import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_table, read_work_orders
 
 _READINGS = ("vehicle_vin", "created_at", "odometer")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.plans import spares
-from fleetspark.sources.warehouse import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_table, read_work_orders
 
 
 def explode_item_list(spark: SparkSession, data: Data) -> DataFrame:
@@ -18,6 +18,11 @@ def map_parts_by_regex(spark: SparkSession, data: Data) -> DataFrame:
     return mapped.select("row_id", "position", "piece", "mapped_name", "rule_id")
 
 
+def catalog_rule_usage(spark: SparkSession, data: Data) -> DataFrame:
+    """How many typed spares each catalog rule names, exposing rules that are broken or never win."""
+    return spares.rule_usage(_pieces(spark, data), read_table(spark, data, "part_catalog"))
+
+
 def fuzzy_match_parts(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each distinct mapped name with the canonical part it matches, and how."""
     catalog = read_table(spark, data, "part_catalog")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.plans import tracking
 from fleetspark.plans.history import Period
-from fleetspark.queries.warranty import decided_units
-from fleetspark.sources.warehouse import Data, read_table
+from fleetspark.queries.inputs import Data, read_decided_units, read_table
 
 
 def manual_entry_queue(
@@ -14,7 +13,7 @@ def manual_entry_queue(
 ) -> DataFrame:
     """The partner's uncovered units fitted at own workshops, and whether each has been keyed in."""
     status = tracking.apply_edits(read_table(spark, data, "tracking_edits"))
-    return tracking.manual_entry_queue(decided_units(spark, data, settings), status, period, settings).select(
+    return tracking.manual_entry_queue(read_decided_units(spark, data, settings), status, period, settings).select(
         "log_id",
         "created_at",
         "order_number",

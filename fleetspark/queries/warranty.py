@@ -7,12 +7,7 @@ from fleetspark.functions.text import cleaned
 from fleetspark.functions.times import parse_time
 from fleetspark.plans import service_items, warranty
 from fleetspark.plans.catalog import with_terms
-from fleetspark.sources.warehouse import Data, read_tables
-
-
-def decided_units(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole ledger with each unit's age, counters, terms and coverage."""
-    return warranty.decide(*read_tables(spark, data, "part_logs", "assets", "part_catalog"), settings)
+from fleetspark.queries.inputs import Data, read_decided_units, read_tables
 
 
 def replacement_counters(spark: SparkSession, data: Data) -> DataFrame:
@@ -24,7 +19,7 @@ def replacement_counters(spark: SparkSession, data: Data) -> DataFrame:
 
 def warranty_coverage(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether a service package, a warranty or insurance covers each unit."""
-    return decided_units(spark, data, settings).select("log_id", "customer_category", "warranty_coverage")
+    return read_decided_units(spark, data, settings).select("log_id", "customer_category", "warranty_coverage")
 
 
 def warranty_from_rule_table(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,12 +31,12 @@ def warranty_from_rule_table(spark: SparkSession, data: Data, settings: Settings
 
 def warranty_cost_breakdown(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """How many units were fitted, and at what cost, per warranty outcome and customer class."""
-    return warranty.cost_breakdown(decided_units(spark, data, settings))
+    return warranty.cost_breakdown(read_decided_units(spark, data, settings))
 
 
 def warranty_claim_audit(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Per workshop, where the label claimed at the counter disagrees with the rules."""
-    return warranty.claim_audit(decided_units(spark, data, settings))
+    return warranty.claim_audit(read_decided_units(spark, data, settings))
 
 
 def service_item_warranty(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,9 +11,9 @@ from fleetspark.jobs.report import report
 from fleetspark.models import tire_life
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import wear
+from fleetspark.queries.inputs import Data, read_table, read_work_orders
 from fleetspark.session import scratch_folder
 from fleetspark.sources.csv import CsvSnapshot
-from fleetspark.sources.warehouse import Data, read_table, read_work_orders
 
 
 def tire_lifetime(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.times import iso_text
-from fleetspark.plans import order_ids, timeline, visits
-from fleetspark.sources.warehouse import Data, read_table, read_work_orders
+from fleetspark.plans import identity, order_ids, timeline, visits
+from fleetspark.queries.inputs import Data, read_table, read_work_orders
 
 
 def impute_timeline(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
@@ -36,6 +36,12 @@ def fill_driver_details(spark: SparkSession, data: Data, settings: Settings = DE
     return visits.fill_riders(orders, settings).drop("customer_type", "created_at")
 
 
+def rider_habits(spark: SparkSession, data: Data) -> DataFrame:
+    """Each rider's usual bike and category, by which a visit with an unreadable plate can be placed."""
+    orders = read_work_orders(spark, data, "customer_name", "vehicle_license_plate", "driver_category")
+    return identity.rider_habits(orders)
+
+
 def work_orders_json_export(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer class, ISO time and JSON documents that the workshop system imports."""
     orders = read_work_orders(spark, data, "customer_type", "created_at", "odometer", "customer_problems")

@@ -2,8 +2,9 @@
 
 import csv
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -101,6 +102,25 @@ def as_sheet_cells(rows: DataFrame) -> DataFrame:
     return rows.select([cell(rows[index], field.dataType).alias(field.name) for index, field in enumerate(rows.schema)])
 
 
+def by_headings(cells: DataFrame, columns: Sequence[str], headings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Pick the ``columns`` out of a sheet, each under one of its listed ``headings`` or its own name.
+
+    Case, spaces and punctuation in a heading do not matter. Where exports have used several headings
+    for a column, a row takes the first that it fills. Columns without a heading are left out.
+    """
+
+    def bare(heading: str) -> str:
+        return re.sub(r"[\W_]", "", heading.lower())
+
+    present = list(map(bare, cells.columns))
+    picked = []
+    for column in columns:
+        wanted = map(bare, [*headings.get(column, ()), column])
+        if found := [cells[place] for heading in wanted for place, name in enumerate(present) if name == heading]:
+            picked.append(F.coalesce(*found).alias(column))
+    return cells.select(picked)
+
+
 def with_types(cells: DataFrame, schema: T.StructType, keep_text: Sequence[str] = ()) -> DataFrame:
     """Read text cells as the schema's types. An unreadable or absent cell is null and keeps its row."""
     places = {name: index for index, name in enumerate(cells.columns)}
@@ -131,7 +151,8 @@ def _group_by_header(spark: SparkSession, folder: str) -> tuple[dict[tuple, list
         .groupBy("file")
         .agg(
             F.min_by("value", F.when(filled, F.col("place"))).alias("header"),
-            F.bool_and(F.is_valid_utf8("value")).alias("is_text"),
+            # Gathering the two truth values lets Spark aggregate by hashing instead of sorting the lines.
+            F.array_min(F.collect_set(F.is_valid_utf8("value"))).alias("is_text"),
         )
     )
     checked = {_path_of(row.file): row for row in checks.collect()}

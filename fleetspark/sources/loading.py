@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.text import ColumnOrName, clean, clean_if_shaped, first_case, is_blank, loose_key

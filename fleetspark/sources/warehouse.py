@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.files import Files
-from fleetspark.functions.text import clean_cells
 from fleetspark.operators.keyed import conform
 from fleetspark.session import scratch_folder
 from fleetspark.sources.schemas import SCHEMAS
@@ -51,20 +50,3 @@ class Warehouse:
         if rows.isEmpty():
             raise EmptyTableError(f"{name} is empty")
         return rows
-
-
-Data = str | Warehouse
-
-
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """One input table, in its declared schema, from a folder or a warehouse."""
-    return (data if isinstance(data, Warehouse) else Warehouse(spark, data)).read_declared(name)
-
-
-def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data, name) for name in names]
-
-
-def read_work_orders(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
-    """The ``row_id`` and these columns of the stored work orders, with text cleaned."""
-    return clean_cells(read_table(spark, data, "work_orders"), "row_id", *columns)

@@ -174,9 +174,8 @@ def groups(rows, key):
     """Rows by a column, by several, or by a function, keeping their order."""
     grouped = defaultdict(list)
     for row in rows:
-        grouped[
-            key(row) if callable(key) else row[key] if isinstance(key, str) else tuple(map(row.get, key))
-        ].append(row)
+        value = key(row) if callable(key) else row[key] if isinstance(key, str) else tuple(map(row.get, key))
+        grouped[value].append(row)
     return grouped
 
 

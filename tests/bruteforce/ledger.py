@@ -412,22 +412,6 @@ def ledger_upsert_corrections(tables):
         yield dict(zip(key_columns, key)) | corrections[key] | {"log_id": None, "action": "inserted"}
 
 
-def ledger_snapshot_roundtrip(tables):
-    for row in tables["part_logs"]:
-        time = row["created_at"] and row["created_at"].replace(microsecond=0)
-        blank = {name: None for name, value in row.items() if isinstance(value, str) and not value.strip()}
-        yield row | blank | {"created_at": time, "created_text": time and str(time).removesuffix(" 00:00:00")}
-
-
-def ledger_database_query(tables):
-    for key, members in groups(tables["part_logs"], ("vehicle_plate", "sku")).items():
-        if None not in key:
-            latest = max(filter(None, (row["created_at"] for row in members)), default=None)
-            yield members[0] | dict(
-                units=len(members), latest_at=latest, last_log_id=max(row["log_id"] for row in members)
-            )
-
-
 def stream_quota_usage(tables):
     units = [
         unit

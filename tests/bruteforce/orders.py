@@ -172,17 +172,26 @@ def complaint_score(fragment, phrase):
     return max(scores)
 
 
-def normalize_complaints(tables):
-    wordings = [(phrase, row["problem_name"]) for row in complaint_dictionary(tables) for phrase in row["phrases"]]
+def complaint_matches(tables):
+    wordings = [row | {"phrase": phrase} for row in complaint_dictionary(tables) for phrase in row["phrases"]]
 
     @cache
-    def problem(fragment):
-        best = max(wordings, key=lambda wording: complaint_score(fragment, wording[0]), default=None)
-        return best[1] if best and complaint_score(fragment, best[0]) > Fraction(85, 100) else None
+    def match(fragment):
+        best = max(wordings, key=lambda wording: complaint_score(fragment, wording["phrase"]), default=None)
+        if best and (score := complaint_score(fragment, best["phrase"])) > Fraction(85, 100):
+            return best | {"score": float(score)}
+        return dict.fromkeys(("phrase", "label", "section", "problem_name", "score"))
+
+    for row in visits(tables):
+        for position, fragment in enumerate(fragments(row["customer_problems"]), 1):
+            yield match(fragment) | {"row_id": row["row_id"], "position": position, "fragment": fragment}
 
+
+def normalize_complaints(tables):
+    per_visit = groups(complaint_matches(tables), "row_id")
     for row in visits(tables):
-        pieces = fragments(row["customer_problems"])
-        names = [name for name in map(problem, pieces) if name is not None]
+        pieces = per_visit[row["row_id"]]
+        names = [piece["problem_name"] for piece in pieces if piece["score"]]
         text = ", ".join(names) if names else row["customer_problems"]
         yield row | {"customer_problems": text, "fragments": len(pieces), "matched": len(names), "names": names}
 

@@ -2,12 +2,14 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,12 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
     return folder
 
 
+def embedded_database(spark: SparkSession) -> str:
+    """The address of a new Derby database inside Spark's own process; nothing listens on a port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
@@ -69,14 +77,24 @@ class Dataset:
     def tables(self) -> dict[str, list[dict]]:
         return {name: pq.read_table(self.folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}
 
+    def select(self, sql: str) -> list[dict]:
+        """What DuckDB makes of a statement over the tables."""
+        with duckdb.connect() as database:
+            for name in SCHEMAS:
+                database.read_parquet(str(self.folder / f"{name}.parquet")).create_view(name)
+            result = database.execute(sql)
+            columns = [name for name, *_ in result.description]
+            return [dict(zip(columns, row)) for row in result.fetchall()]
+
     def start(self, queries: Iterable) -> None:
         """Begin running queries. On small tables they mostly wait for planning, so several run at once."""
         for query in queries:
             if query not in self._answers:
-                self._answers[query] = self.pool.submit(
-                    lambda query=query: rows_of(query(self.spark, str(self.folder)))
-                )
+                self._answers[query] = self.pool.submit(self._run, query)
 
     def answer(self, query) -> list[dict]:
         self.start([query])
         return self._answers[query].result()
+
+    def _run(self, query) -> list[dict]:
+        return rows_of(query(self.spark, str(self.folder)))

@@ -8,7 +8,8 @@ from fleetspark.cli import main
 from fleetspark.plans import history
 from fleetspark.plans.history import HistoryFilter, Period
 from fleetspark.queries.history import history_search
-from fleetspark.sources.warehouse import Warehouse, read_table
+from fleetspark.queries.inputs import read_table
+from fleetspark.sources.warehouse import Warehouse
 from tests.bruteforce.ledger import ledger_full_rebuild, warranty_coverage
 from tests.odd_fleet import POOL
 

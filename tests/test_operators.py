@@ -128,7 +128,7 @@ def test_merge_overwrites_with_nulls_and_only_the_chosen_columns(spark):
 
 def test_most_frequent_ignores_nulls_and_prefers_the_smallest(spark):
     rows = spark.createDataFrame([(1, value) for value in ("b", "a", "b", "a", None, None, None)], "key int, v string")
-    assert dict(most_frequent(rows, ["key"], "v").collect()) == {1: "a"}
+    assert rows_of(most_frequent(rows, ["key"], usual="v")) == [{"key": 1, "count": 7, "usual": "a"}]
 
 
 @pytest.mark.parametrize("taking", [0.0, 0.03, 0.6], ids=["never", "rarely", "often"])

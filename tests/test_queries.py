@@ -1,13 +1,15 @@
-"""Every query with an exact answer, against the brute-force rules, on tidy and on awkward data."""
+"""Every query with an exact answer, against the brute-force rules and its SQL, on tidy and on awkward data."""
 
 import pytest
 
+from fleetspark.queries import equivalents
 from fleetspark.queries.catalogue import all_queries
 from tests.bruteforce import forms, ledger, orders, reports, spares
 from tests.support import assert_same_rows
 
 EXPECTED = {name: rule for module in (forms, orders, spares, ledger, reports) for name, rule in vars(module).items()}
 EXACT = [pytest.param(query, id=name) for name, query in all_queries().items() if name in EXPECTED]
+IN_SQL = [pytest.param(all_queries()[name], id=name) for name in equivalents.names()]
 
 # These ids depend on invented times; the tests of the work-order job check them.
 OPEN_COLUMNS = {"work_orders_incremental": ["order_id"], "work_orders_backfill": ["order_id"]}
@@ -22,3 +24,10 @@ def test_query_follows_the_rules(dataset, query):
 @pytest.mark.parametrize("query", EXACT)
 def test_awkward_data_reaches_the_query(odd, query):
     assert list(EXPECTED[query.__name__](odd.tables))
+
+
+@pytest.mark.parametrize("query", IN_SQL)
+def test_query_equals_its_sql(dataset, query):
+    rows, expected = dataset.answer(query), dataset.select(equivalents.statement(query.__name__))
+    assert_same_rows(rows, expected)
+    assert [list(row) for row in rows[:1]] == [list(row) for row in expected[:1]]

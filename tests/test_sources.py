@@ -1,7 +1,6 @@
 """Tables, CSV, databases and settings. The awkward cells and broken files are made up for the tests."""
 
 import csv
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.config import DEFAULTS, load_settings
-from fleetspark.operators.lineage import materialize
+from fleetspark.operators.lineage import materialize, temporary_steps
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.session import shared_folder
 from fleetspark.sources import tables
 from fleetspark.sources.csv import CsvSnapshot, read_exports, with_types
 from fleetspark.sources.database import Database
 from fleetspark.sources.loading import append_new_keys
 from fleetspark.sources.tables import Table
+from tests.support import embedded_database
 
 AWKWARD = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", " padded\t", "nan"]
 AWKWARD += ["é 🛵", "#note", "\ufeffmark", "nul\x00byte", "x" * 70_000, '""', "\nleading", "trailing\n"]
@@ -128,9 +129,7 @@ def test_a_folder_without_exports_is_an_error(spark, tmp_path):
 
 
 def test_a_database_round_trip_keeps_types_however_the_read_is_split(spark):
-    # Derby runs inside Spark's own process here; nothing listens on a port.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    database = Database(embedded_database(spark), connections=3)
     rows = spark.createDataFrame(
         [(key, "a ", Decimal("1.50"), datetime(2025, 3, 9, 2, 30, 0, 123456)) for key in (None, -5, 0, 7, 7, 900)],
         "K bigint, T string, M decimal(15,2), W timestamp_ntz",
@@ -148,6 +147,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    def step():
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = step()
+    with temporary_steps():
+        own = [step(), *side_by_side(spark, step, step)]
+        assert all(file.exists() for file in own)
+    assert earlier.exists() and not any(file.exists() for file in own)
+
+
 def test_a_settings_file_overrides_single_values(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('[mileage]\nhighest = 400\n[service.synonyms]\nTowing = "Storing"\n')

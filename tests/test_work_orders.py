@@ -12,10 +12,11 @@ from fleetspark.jobs.work_orders import FULL, INCREMENTAL, load_work_orders
 from fleetspark.plans import complaints, intake, spares
 from fleetspark.plans.history import Period
 from fleetspark.plans.order_ids import assign_order_ids
+from fleetspark.queries.inputs import read_table
 from fleetspark.queries.runs import work_orders_backfill, work_orders_full_refresh, work_orders_incremental
 from fleetspark.queries.work_orders import impute_timeline
 from fleetspark.sources.tables import Table
-from fleetspark.sources.warehouse import EmptyTableError, Warehouse, read_table
+from fleetspark.sources.warehouse import EmptyTableError, Warehouse
 from tests.bruteforce import forms, orders
 from tests.support import assert_same_rows, rows_of, write_tables
 
