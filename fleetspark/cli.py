@@ -35,7 +35,16 @@ STREAMS = {
     "roadside": start_roadside_sla,
 }
 FILTERS = (*FACETS, "warranty_coverage", "location_category", "order_pattern")
-REPORT_OPTIONS = {"page": int, "page_size": int, "top": int, "bins": int, "within_days": int, "item_pattern": str}
+REPORT_OPTIONS = {
+    "page": int,
+    "page_size": int,
+    "top": int,
+    "bins": int,
+    "within_days": int,
+    "jitter": float,
+    "item_pattern": str,
+    "download": str,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -117,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     enrich.add_argument("--dry-run", action="store_true", help="only count; write nothing")
     command("tracking", "apply saved edits to the tracking table", _tracking)
     command("snapshot", "publish a table as CSV, in TABLE_csv beside it", _snapshot).add_argument("table")
+    command("compact", "rewrite a table that has had many small writes", _compact).add_argument("table")
 
     stream = command("stream", "keep a table current as files land", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -127,9 +137,10 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("report", "answer a query, and print or save the result", _report, dated=True)
     query.add_argument("name", choices=sorted(catalogue.reports()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--save-as", metavar="TABLE", help="replace this table of the warehouse with the result")
-    query.add_argument("--excluded-skus", nargs="+", default=(), metavar="SKU")
+    query.add_argument("--excluded-skus", nargs="+", metavar="SKU")
     for name, kind in (dict.fromkeys(FILTERS, str) | REPORT_OPTIONS).items():
         query.add_argument(f"--{name.replace('_', '-')}", type=kind, metavar="VALUE")
+    query.add_argument("--whole-histories", action="store_true", default=None, help="measure lives before filtering")
     return parser
 
 
@@ -178,6 +189,10 @@ def _snapshot(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> No
     print(CsvSnapshot(warehouse.spark, f"{warehouse.root}/{args.table}_csv").write(warehouse.read(args.table)))
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
+    warehouse.table(args.table).compact()
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
     landing = Landing(args.landing, args.files_per_batch, args.interval)
     _call(STREAMS[args.name], warehouse, landing, settings=settings).awaitTermination()
@@ -194,8 +209,9 @@ def _report(warehouse: Warehouse, args: argparse.Namespace, settings: Settings)
 def _report_options(args: argparse.Namespace) -> dict:
     """The report's arguments. An option that it has no use for is an error, never silently ignored."""
     accepted = inspect.signature(catalogue.reports()[args.name]).parameters
-    options = {name: getattr(args, name) for name in REPORT_OPTIONS if getattr(args, name) is not None}
-    filters = {name: getattr(args, name) for name in (*FILTERS, "excluded_skus") if getattr(args, name)}
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    options = {name: given[name] for name in (*REPORT_OPTIONS, "whole_histories") if name in given}
+    filters = {name: given[name] for name in (*FILTERS, "excluded_skus") if name in given}
     if args.period != Period():
         filters["period"] = args.period
     options |= {"criteria": HistoryFilter(**filters)} if "criteria" in accepted else filters

@@ -181,7 +181,7 @@ def publish_partner_extract(
 def decided_ledger(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """The ledger with its stored decisions, or with fresh ones if any unit lacks them."""
     stored = warehouse.read(LEDGER)
-    if "warranty_coverage" in stored.columns and stored.where(F.isnull("warranty_coverage")).isEmpty():
+    if warranty.is_decided(stored):
         return stored
     return warranty.decide(stored, warehouse.read("assets"), warehouse.read("part_catalog"), settings)
 

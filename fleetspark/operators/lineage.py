@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fleetspark.files import TemporaryFolder
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.session import shared_folder
 
 # These files are read a few times and dropped, so they go without a completion marker.
@@ -28,6 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables at once."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove, on leaving, what ``materialize`` wrote inside; otherwise it lasts as long as the application.

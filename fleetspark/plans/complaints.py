@@ -1,7 +1,6 @@
 """Free-text complaints: splitting them, and mapping each fragment to a standard problem."""
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import ColumnOrName, capitalize, cleaned, list_items, translate, words
 from fleetspark.functions.times import day_of
 from fleetspark.operators.keyed import first_per_key, lookup, stack
-from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import side_by_side, spread_values
+from fleetspark.operators.lineage import materialize, materialize_all
+from fleetspark.operators.parallel import spread_values
 from fleetspark.operators.similarity import exact_share, similar_parts, similar_texts
 
 # How a problem is named from its component and fault, by section.
@@ -80,10 +79,9 @@ def match_fragments(visits: DataFrame, phrases: DataFrame, settings: Settings =
     side is much longer, against the best part of it.
     """
     wordings = build_dictionary(phrases).withColumn("phrase", F.explode("phrases")).drop("phrases")
-    wordings, typed = side_by_side(
-        visits.sparkSession,
-        partial(materialize, first_per_key(wordings, ["phrase"], ["label", "section"])),
-        partial(materialize, spread_values(fragment_counts(visits, settings).select(F.col("fragment").alias("text")))),
+    wordings, typed = materialize_all(
+        first_per_key(wordings, ["phrase"], ["label", "section"]),
+        spread_values(fragment_counts(visits, settings).select(F.col("fragment").alias("text"))),
     )
     entries = wordings.select(F.col("phrase").alias("entry"))
     others = lookup(typed, entries, {"entry": F.col("text")}, "left_anti")

@@ -14,7 +14,7 @@ from fleetspark.functions.text import all_of
 from fleetspark.functions.times import month_of, time_literal
 from fleetspark.operators.ordered import KeyedOrder, row_number, time_order
 from fleetspark.operators.patterns import is_found
-from fleetspark.plans.warranty import with_counters, with_coverage
+from fleetspark.plans.warranty import is_decided, with_counters, with_coverage
 
 # What a dashboard sends for a filter that is switched off.
 ALL = "All"
@@ -84,6 +84,10 @@ class HistoryFilter:
     excluded_skus: Sequence[str] = ()
     period: Period = Period()
 
+    @property
+    def by_coverage(self) -> bool:
+        return self.warranty_coverage not in (None, ALL)
+
     def apply(self, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         chosen = {name: value for name, value in vars(self).items() if value is not None and value != ALL}
         checks = [F.col(name) == chosen[name] for name in (*FACETS, "warranty_coverage") if name in chosen]
@@ -97,6 +101,9 @@ class HistoryFilter:
         return ledger.where(all_of(checks))
 
 
+UNFILTERED = HistoryFilter()
+
+
 def page(units: DataFrame, number: int = 1, size: int = 50, settings: Settings = DEFAULTS) -> DataFrame:
     """One page of the units, newest first, with ``position``, ``total_count`` and ``location_category``."""
     if number < 1 or size < 1:
@@ -125,11 +132,8 @@ def facets(ledger: DataFrame, columns: Sequence[str] = FACETS) -> DataFrame:
 
 def cohort_timeline(decided: DataFrame, criteria: HistoryFilter, settings: Settings = DEFAULTS) -> DataFrame:
     """The chosen units of identified vehicles, with the ``month`` they were fitted in."""
-    return (
-        criteria.apply(decided, settings)
-        .where(F.isnotnull("vehicle_plate"))
-        .withColumn("month", month_of("created_at"))
-    )
+    chosen = criteria.apply(decided, settings).where(F.isnotnull("vehicle_plate"))
+    return chosen.withColumn("month", month_of("created_at"))
 
 
 def most_active_vehicle(ledger: DataFrame) -> DataFrame:
@@ -139,15 +143,21 @@ def most_active_vehicle(ledger: DataFrame) -> DataFrame:
 
 
 def replacement_matrix(
-    ledger: DataFrame, assets: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+    ledger: DataFrame,
+    assets: DataFrame,
+    catalog: DataFrame,
+    criteria: HistoryFilter = UNFILTERED,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every vehicle's grid of spares by n-th replacement, one row per filled cell.
 
     A cell shows the odometer, and is highlighted for a package unit or the first unit of a new year.
+    Those marks come from the whole ledger; the columns count only the units that pass the filters.
     """
     history = time_order(ledger, ["vehicle_plate"], ["log_id"])
-    decided = with_coverage(with_counters(ledger, assets, history), catalog, settings)
-    named = decided.where(F.isnotnull("vehicle_plate") & F.isnotnull("item_name"))
+    if not is_decided(ledger):
+        ledger = with_coverage(with_counters(ledger, assets, history), catalog, settings)
+    named = criteria.apply(ledger, settings).where(F.isnotnull("vehicle_plate") & F.isnotnull("item_name"))
     is_package = F.col("warranty_coverage") == labels.PACKAGE_SERVICE
     is_reset = (F.col("total_no") > 1) & (F.col("yearly_no") == 1)
     return history.scan(named, ["item_name"], column_no=row_number()).select(
@@ -160,3 +170,21 @@ def replacement_matrix(
         is_reset.alias("is_reset"),
         (is_package | is_reset).alias("highlighted"),
     )
+
+
+def as_grid(matrix: DataFrame, width: int = 12) -> DataFrame:
+    """The matrix laid out for a sheet, with a star on highlighted cells.
+
+    A spare with more replacements than fit the ``width`` goes on in further rows, each of which starts
+    ``after`` so many of them.
+    """
+    place = (F.col("column_no") - 1) % width
+    cells = matrix.select(
+        "vehicle_plate",
+        "item_name",
+        (F.col("column_no") - 1 - place).alias("after"),
+        F.concat(F.lit("no_"), place + 1).alias("heading"),
+        F.concat("cell", F.when(F.col("highlighted"), "*").otherwise("")).alias("cell"),
+    )
+    headings = [f"no_{number}" for number in range(1, width + 1)]
+    return cells.groupBy("vehicle_plate", "item_name", "after").pivot("heading", headings).agg(F.max("cell"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.plates import LONGEST_PLATE
 from fleetspark.operators.keyed import first_per_key, lookup, most_frequent, stack
-from fleetspark.operators.lineage import materialize
+from fleetspark.operators.lineage import materialize, materialize_all
 from fleetspark.operators.ordered import KeyedOrder
 from fleetspark.operators.similarity import exact_share, with_deletions
 from fleetspark.plans.assets import known_plates
@@ -42,8 +42,9 @@ def correct_plates(plates: DataFrame, known: DataFrame, settings: Settings = DEF
     listed = first_per_key(with_deletions(listed, "known_plate", deletions), ["variant", "known_length"], ["listed_at"])
 
     shared, total = 2 * F.length("variant"), F.length("plate") + F.col("known_length")
+    # Spark's size estimates ignore the expansion, so it must not choose to broadcast either side.
     candidates = (
-        typed.join(listed, "variant")
+        typed.join(listed.hint("merge"), "variant")
         .where(F.abs(F.length("plate") - F.col("known_length")) <= 1)
         .where(shared * threshold.denominator >= total * threshold.numerator)
         .select("plate", "known_plate", "listed_at", (shared / total).alias("similarity"))
@@ -53,9 +54,9 @@ def correct_plates(plates: DataFrame, known: DataFrame, settings: Settings = DEF
 
 def plate_corrections(typed: DataFrame, assets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every unknown ``plate`` that was typed, with how often it occurs and the vehicle it probably means."""
-    known = materialize(known_plates(assets))
-    plates = typed.groupBy("plate").agg(F.count("*").alias("submissions"))
-    unknown = materialize(_unknown(plates, known).where(F.length("plate") >= SHORTEST_CORRECTED))
+    counted = typed.groupBy("plate").agg(F.count("*").alias("submissions"))
+    known, plates = materialize_all(known_plates(assets), counted)
+    unknown = _unknown(plates, known).where(F.length("plate") >= SHORTEST_CORRECTED)
     matches = lookup(correct_plates(unknown.select("plate"), known, settings), known, ["known_plate"])
     return lookup(unknown, matches, ["plate"]).select(
         "plate", "submissions", F.col("known_plate").alias("matched_plate"), "vehicle_vin", "similarity"
@@ -64,10 +65,9 @@ def plate_corrections(typed: DataFrame, assets: DataFrame, settings: Settings =
 
 def rider_habits(visits: DataFrame) -> DataFrame:
     """Per ``customer_name``, the ``visits`` and the most frequent plate and category; ties go to the smallest."""
-    rider = ["customer_name"]
-    return most_frequent(
-        visits.dropna(subset=rider), rider, usual_plate=_PLATE, usual_category="driver_category"
-    ).withColumnRenamed("count", "visits")
+    named = visits.where(F.isnotnull("customer_name"))
+    habits = most_frequent(named, ["customer_name"], usual_plate=_PLATE, usual_category="driver_category")
+    return habits.withColumnRenamed("count", "visits")
 
 
 def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

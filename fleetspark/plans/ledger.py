@@ -76,8 +76,12 @@ def count_lines(filled: DataFrame, history: KeyedOrder, settings: Settings = DEF
 
 def continue_counting(counted: DataFrame, stored: DataFrame, assets: DataFrame) -> DataFrame:
     """Count the new lines after all stored units of the same vehicle and spare, whatever their times."""
-    touched = narrowed_to(stored, counted, SPARE_ON_VEHICLE)
-    per_year = with_age(touched, assets).groupBy(*SPARE_ON_VEHICLE, "year_cycle").count()
+    return with_earlier_units(counted, with_age(narrowed_to(stored, counted, SPARE_ON_VEHICLE), assets))
+
+
+def with_earlier_units(counted: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Move the counters of the lines on by these units, which carry their ``year_cycle``."""
+    per_year = earlier.groupBy(*SPARE_ON_VEHICLE, "year_cycle").count()
     # A vehicle has few years, so they travel in one row per vehicle and spare.
     reached = per_year.groupBy(*SPARE_ON_VEHICLE).agg(
         F.sum("count").alias("_total"),

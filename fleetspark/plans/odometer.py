@@ -45,9 +45,8 @@ def estimate_zeros(visits: DataFrame, history: KeyedOrder, settings: Settings =
     anchored = history.scan(visits, _anchor=last_known(F.when(reading > 0, F.struct("odometer", "created_at"))))
     since = whole_days(anchor.created_at, "created_at") * settings.mileage.zero_fill
     estimate = F.when(history.has_key & (reading == 0), F.try_add(anchor.odometer, since))
-    return anchored.withColumns(
-        {"odometer": F.coalesce(estimate, reading), "estimated": estimate.isNotNull()}
-    ).drop("_anchor")
+    settled = {"odometer": F.coalesce(estimate, reading), "estimated": estimate.isNotNull()}
+    return anchored.withColumns(settled).drop("_anchor")
 
 
 def flag_anomalies(visits: DataFrame, settings: Settings = DEFAULTS, history: KeyedOrder | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numbers import div
-from fleetspark.functions.text import capture, clean
+from fleetspark.functions.text import capture
 from fleetspark.functions.times import micros_between, time_literal
-from fleetspark.operators.keyed import lookup, narrowed_to
+from fleetspark.operators.keyed import distinct_keys, lookup
 from fleetspark.operators.ordered import KeyedOrder, row_number
 
 # The id format: milliseconds since the epoch in the upper bits, then a fixed node number, then a
@@ -20,7 +20,7 @@ NODE = 135_168
 SEQUENCES = 4096
 
 _NUMBER = "decimal(30,0)"
-_ID = rf"^{PREFIX}([1-9][0-9]{{0,29}})(?:-([1-9][0-9]{{0,28}}))?\z"
+_ID = rf"(?U)^\s*+{PREFIX}([1-9][0-9]{{0,29}})(?:-([1-9][0-9]{{0,28}}))?\s*+\z"
 
 
 def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -52,15 +52,15 @@ def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> Data
 
 
 def _used_ids(stored: DataFrame, stamped: DataFrame) -> DataFrame:
-    """Per millisecond: the sequences in use, of which there are at most 4096, and the highest counter."""
-    ids = stored.select(clean("order_id").alias("id")).select(
-        capture("id", _ID, 1).cast(_NUMBER).alias("number"),
-        capture("id", _ID, 2).cast(_NUMBER).alias("counter"),
+    """Per millisecond of the visits: the sequences in use, at most 4096, and the highest counter."""
+    ids = stored.select(
+        capture("order_id", _ID, 1).cast(_NUMBER).alias("number"),
+        capture("order_id", _ID, 2).cast(_NUMBER).alias("counter"),
     )
     sequence = (F.col("number") % SEQUENCES).cast("int")
     ids = ids.withColumn("_first_id", (F.col("number") - sequence).cast(_NUMBER))
     return (
-        narrowed_to(ids, stamped, ["_first_id"])
+        lookup(ids, distinct_keys(stamped, ["_first_id"]), ["_first_id"], "left_semi")
         .groupBy("_first_id")
         .agg(F.collect_set(F.when(F.isnull("counter"), sequence)).alias("_used"), F.max("counter").alias("_extras"))
     )

@@ -20,11 +20,9 @@ ASSUMED_AGE = 6
 
 OPERATOR, PARTNER = "Operator", "Partner"
 
-# Columns of a line that come from the first of its pieces that has a value.
-_FIRST_VALUES = (
-    "vehicle_license_plate",
-    "item_name",
-    "erp_product_id",
+# A line takes each of these from the first of its pieces that has one, and the rest from its first piece.
+_NAMES = ("vehicle_license_plate", "item_name", "erp_product_id")
+_PARTICULARS = (
     "service_type",
     "service_location_name",
     "completed_by",
@@ -41,9 +39,7 @@ _FIRST_VALUES = (
 )
 
 
-def number_and_label(
-    items: DataFrame, history: KeyedOrder, settings: Settings = DEFAULTS
-) -> DataFrame:
+def number_and_label(items: DataFrame, history: KeyedOrder, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``age_months``, the ``replacement_no`` within the vehicle's year, ``warranty`` and ``payer``.
 
     The items carry their ``delivery_date`` and catalog terms. These are the counter's rules, which
@@ -74,9 +70,9 @@ def item_history(items: DataFrame, ids: Sequence[str]) -> KeyedOrder:
 
 
 def with_delivery_date(items: DataFrame, assets: DataFrame) -> DataFrame:
-    """Set ``delivery_date`` to the asset's, whatever the items said."""
-    dated = with_asset(items.drop("delivery_date"), assets, "vehicle_license_plate", "delivery_date")
-    return dated.withColumnRenamed("asset_delivery_date", "delivery_date")
+    """Set ``delivery_date`` to the asset's, whatever the items said, and add the vehicle's ``owner``."""
+    dated = with_asset(items.drop("delivery_date"), assets, "vehicle_license_plate", "delivery_date", "owner")
+    return dated.withColumnsRenamed({"asset_delivery_date": "delivery_date", "asset_owner": "owner"})
 
 
 def detailed_items(named: DataFrame, catalog: DataFrame, assets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,30 +81,33 @@ def detailed_items(named: DataFrame, catalog: DataFrame, assets: DataFrame, sett
     history = item_history(recognised, ["row_id", "position"])
     priced = with_delivery_date(lookup(recognised, products_by_name(catalog), ["part_name"]), assets)
     mentions = history.scan(history.partition(priced), ["order_id", "part_name"], _mention=row_number())
-    return (
-        number_and_label(mentions.where(F.col("_mention") == 1), history, settings)
-        .withColumns(
-            {
-                "quantity": translate(F.col("part_name"), settings.spares.set_sizes, 1),
-                "location_category": labels.location_category("service_location_name", settings.sites),
-            }
-        )
-        .drop("_mention", SLICE)
+    labelled = number_and_label(mentions.where(F.col("_mention") == 1), history, settings).drop("_mention", SLICE)
+    return labelled.withColumns(
+        {
+            "quantity": translate(F.col("part_name"), settings.spares.set_sizes, 1),
+            "location_category": labels.location_category("service_location_name", settings.sites),
+        }
     )
 
 
 def order_lines(detailed: DataFrame) -> DataFrame:
-    """One line per order, sku and warranty label, with summed quantity and price."""
+    """One line per order, sku and warranty label, with summed quantity and price.
+
+    ``replacement_nos`` lists a number per piece; an order has at most one piece per part and vehicle.
+    """
     place = F.struct(F.isnull("created_at"), "created_at", "row_id", "position")
     numbers = F.sort_array(F.collect_list(F.struct(place, "replacement_no"))).replacement_no
     return (
         detailed.groupBy("order_id", "sku", "warranty")
         .agg(
-            *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _FIRST_VALUES),
+            *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _NAMES),
+            F.min_by(F.struct(*_PARTICULARS), place).alias("first"),
             F.sum("quantity").alias("qty"),
             money_total(F.col("base_price") * F.col("quantity")).alias("subtotal_price"),
             F.array_join(numbers.cast("array<string>"), ",").alias("replacement_nos"),
         )
+        .select("*", "first.*")
+        .drop("first")
         .withColumnRenamed("landed_price", "old_price")
         .withColumns({"final_price": F.col("base_price"), "item_type": F.lit("SPAREPART"), "status": F.lit("APPLIED")})
     )

@@ -3,16 +3,14 @@
 Matching runs on distinct spellings, which are far fewer than the pieces that use them.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import ColumnOrName, clean, list_items, words
 from fleetspark.operators.keyed import first_per_key, lookup, stack
-from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import side_by_side, spread_values
+from fleetspark.operators.lineage import materialize, materialize_all
+from fleetspark.operators.parallel import spread_values
 from fleetspark.operators.patterns import pattern_join, search_regex
 from fleetspark.operators.similarity import exact_share, similar_parts
 
@@ -83,10 +81,9 @@ def match_names(spellings: DataFrame, catalog: DataFrame, settings: Settings = D
     An equal name beats one that holds all the other's words, which beats one spelt nearly the same.
     """
     listed = catalog.select("row_id", clean("part_name").alias("part_name")).dropna()
-    names, listed = side_by_side(
-        spellings.sparkSession,
-        partial(materialize, spellings.groupBy("mapped_name").agg(F.sum("pieces").alias("pieces"))),
-        partial(materialize, first_per_key(listed.withColumn("entry", F.lower("part_name")), ["entry"], ["row_id"])),
+    names, listed = materialize_all(
+        spellings.groupBy("mapped_name").agg(F.sum("pieces").alias("pieces")),
+        first_per_key(listed.withColumn("entry", F.lower("part_name")), ["entry"], ["row_id"]),
     )
     entries, texts = listed.select("entry"), names.select(F.lower("mapped_name").alias("text")).distinct()
 

@@ -14,7 +14,7 @@ from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder, row_number, time_order
 from fleetspark.plans.assets import with_asset
-from fleetspark.plans.catalog import with_terms
+from fleetspark.plans.catalog import TERMS, with_terms
 
 SPARE_ON_VEHICLE = ("vehicle_plate", "sku")
 
@@ -29,9 +29,7 @@ DECISION_COLUMNS = (
     "total_no",
     "yearly_no",
     "customer_category",
-    "warranty_type",
-    "covered_for",
-    "limit_per_year",
+    *TERMS,
     "warranty_coverage",
 )
 
@@ -108,6 +106,11 @@ def decide(ledger: DataFrame, assets: DataFrame, catalog: DataFrame, settings: S
     return with_coverage(with_counters(ledger, assets), catalog, settings)
 
 
+def is_decided(ledger: DataFrame) -> bool:
+    """Whether every unit carries its decision, as it does once the ledger was rebuilt or recalculated."""
+    return "warranty_coverage" in ledger.columns and ledger.where(F.isnull("warranty_coverage")).isEmpty()
+
+
 def with_rule_table_warranty(units: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``warranty`` to counted units from the configured quotas and insured spares.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.labels import is_fleet_partner
-from fleetspark.functions.text import clean
+from fleetspark.functions.text import clean, translate
 from fleetspark.functions.times import DAYS_PER_100_MONTHS, TIME, day_of, month_of, whole_days
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder, group_sum, previous, row_number, running_sum, time_order
@@ -24,7 +24,7 @@ def cohorts(settings: Settings = DEFAULTS) -> tuple[str, str]:
 def part_lives(ledger: DataFrame, item_pattern: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """For each replacement of the matching spares, by default tires, how long the old one had lasted.
 
-    The first is measured from delivery. Filter the result, not the input, to keep the true baselines.
+    The first replacement in ``ledger`` is measured from delivery.
     """
     chosen = ledger.where(is_countable() & is_found(item_pattern or settings.spares.tire_pattern, "item_name"))
     history = time_order(chosen, ["vehicle_plate"], ["log_id"])
@@ -68,14 +68,12 @@ def life_by_cohort(lives: DataFrame) -> DataFrame:
 def cohorts_side_by_side(metrics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``life_by_cohort`` with one row per replacement number; a cohort that is absent gives nulls."""
     measures = {"km": "mean_km", "months": "mean_months", "count": "replacements"}
-    return metrics.groupBy("sequence").agg(
-        *(
-            F.max(F.when(F.col("cohort") == cohort, F.col(column))).alias(
-                f"{cohort.lower().replace('-', '_')}_{suffix}"
-            )
-            for cohort in cohorts(settings)
-            for suffix, column in measures.items()
-        )
+    prefixes = {cohort: cohort.lower().replace("-", "_") for cohort in cohorts(settings)}
+    return (
+        metrics.withColumn("cohort", translate(F.col("cohort"), prefixes))
+        .groupBy("sequence")
+        .pivot("cohort", list(prefixes.values()))
+        .agg(*(F.max(column).alias(suffix) for suffix, column in measures.items()))
     )
 
 

@@ -4,34 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.plans import assets, costs, roadside
-from fleetspark.plans.history import HistoryFilter
-from fleetspark.queries.inputs import Data, read_table, read_tables
+from fleetspark.plans.history import UNFILTERED, HistoryFilter
+from fleetspark.queries.inputs import Data, read_matching, read_table, read_tables
 
 
-def cost_per_km(spark: SparkSession, data: Data, criteria: HistoryFilter = HistoryFilter()) -> DataFrame:
+def cost_per_km(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vehicle's spare cost per kilometre; ``criteria`` may narrow it to a period or a plate."""
-    return costs.cost_per_km(criteria.apply(read_table(spark, data, "part_logs")))
+    return costs.cost_per_km(read_matching(spark, data, criteria, settings))
 
 
 def top_cost_vehicles(
-    spark: SparkSession, data: Data, top: int = 100, criteria: HistoryFilter = HistoryFilter()
+    spark: SparkSession, data: Data, top: int = 100, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The vehicles with the highest spare cost per kilometre."""
-    return costs.dearest(cost_per_km(spark, data, criteria), top)
+    return costs.dearest(cost_per_km(spark, data, criteria, settings), top)
 
 
 def cost_per_km_summary(
-    spark: SparkSession, data: Data, top: int = 100, criteria: HistoryFilter = HistoryFilter()
+    spark: SparkSession, data: Data, top: int = 100, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Mean, median and highest cost per kilometre, for the fleet and for its dearest vehicles."""
-    return costs.summary(cost_per_km(spark, data, criteria), top)
+    return costs.summary(cost_per_km(spark, data, criteria, settings), top)
 
 
 def cost_per_km_histogram(
-    spark: SparkSession, data: Data, bins: int = 30, top: int = 100, criteria: HistoryFilter = HistoryFilter()
+    spark: SparkSession,
+    data: Data,
+    bins: int = 30,
+    top: int = 100,
+    criteria: HistoryFilter = UNFILTERED,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How cost per kilometre is distributed over the fleet and over its dearest vehicles."""
-    return costs.histogram(cost_per_km(spark, data, criteria), bins, top)
+    return costs.histogram(cost_per_km(spark, data, criteria, settings), bins, top)
 
 
 def fleet_kpis(spark: SparkSession, data: Data) -> DataFrame:

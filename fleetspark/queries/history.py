@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
 from fleetspark.plans import history
-from fleetspark.plans.history import HistoryFilter, Period
-from fleetspark.queries.inputs import Data, read_decided_units, read_table, read_tables
+from fleetspark.plans.history import UNFILTERED, HistoryFilter, Period
+from fleetspark.queries.inputs import Data, as_warehouse, read_decided_units, read_matching, read_table
 
 # The filters that the views open with.
 PARTNER_UNITS = HistoryFilter(customer_type="GEL")
@@ -27,7 +27,7 @@ def history_search(
     spark: SparkSession, data: Data, criteria: HistoryFilter = PARTNER_BILLING, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The fitted units that pass all the filters."""
-    return _matching(spark, data, criteria, settings).select(
+    return read_matching(spark, data, criteria, settings).select(
         "log_id",
         "created_at",
         "order_number",
@@ -49,7 +49,7 @@ def history_page(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One page of the filtered history, newest first, with the total count."""
-    return history.page(_matching(spark, data, criteria, settings), page, page_size, settings).select(
+    return history.page(read_matching(spark, data, criteria, settings), page, page_size, settings).select(
         "log_id",
         "position",
         "total_count",
@@ -92,20 +92,25 @@ def cohort_timeline(
     )
 
 
-def most_active_vehicle(spark: SparkSession, data: Data) -> DataFrame:
+def most_active_vehicle(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The history of the vehicle with the most fitted units."""
-    return history.most_active_vehicle(read_table(spark, data, "part_logs")).select(
+    return history.most_active_vehicle(read_matching(spark, data, criteria, settings)).select(
         "log_id", "vehicle_plate", "units", "created_at", "sku", "item_name", "odometer", "final_price"
     )
 
 
-def replacement_matrix(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+def replacement_matrix(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every vehicle, the odometer at the n-th replacement of each spare, with packages and resets marked."""
-    return history.replacement_matrix(*read_tables(spark, data, "part_logs", "assets", "part_catalog"), settings)
+    tables = map(as_warehouse(spark, data).read, ("part_logs", "assets", "part_catalog"))
+    return history.replacement_matrix(*tables, criteria, settings)
 
 
-def _matching(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
-    """Coverage is worked out only if a filter asks for it; all other filters reach the file scan."""
-    by_coverage = criteria.warranty_coverage not in (None, history.ALL)
-    ledger = read_decided_units(spark, data, settings) if by_coverage else read_table(spark, data, "part_logs")
-    return criteria.apply(ledger, settings)
+def replacement_grid(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The replacement matrix as a sheet: one row per vehicle, spare and dozen replacements."""
+    return history.as_grid(replacement_matrix(spark, data, criteria, settings))

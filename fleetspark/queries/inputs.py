@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
-from fleetspark.plans import warranty
+from fleetspark.jobs.ledger import decided_ledger
+from fleetspark.plans.history import HistoryFilter
 from fleetspark.sources.warehouse import Warehouse
 
 Data = str | Warehouse
 
 
+def as_warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    return data if isinstance(data, Warehouse) else Warehouse(spark, data)
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """One input table in its declared schema."""
-    return (data if isinstance(data, Warehouse) else Warehouse(spark, data)).read_declared(name)
+    return as_warehouse(spark, data).read_declared(name)
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
@@ -25,5 +30,15 @@ def read_work_orders(spark: SparkSession, data: Data, *columns: str) -> DataFram
 
 
 def read_decided_units(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole ledger with each unit's age, counters, terms and coverage."""
-    return warranty.decide(*read_tables(spark, data, "part_logs", "assets", "part_catalog"), settings)
+    """The whole ledger with each unit's age, counters and coverage: as stored, or else worked out now."""
+    return decided_ledger(as_warehouse(spark, data), settings)
+
+
+def read_ledger_for(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
+    """The ledger with the columns that the filters need; coverage is worked out only if one asks for it."""
+    return read_decided_units(spark, data, settings) if criteria.by_coverage else read_table(spark, data, "part_logs")
+
+
+def read_matching(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
+    """The ledger units that pass the filters."""
+    return criteria.apply(read_ledger_for(spark, data, criteria, settings), settings)

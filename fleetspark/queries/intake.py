@@ -19,13 +19,13 @@ _IDENTIFYING = ("row_id", "created_at", "completed_at", "vehicle_license_plate",
 
 def intake_harmonize(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """All forms in one schema, with standard plates, readings, prices and one list of spares."""
-    submissions = intake.harmonize(spread_scan(read_table(spark, data, "intake_forms")), settings)
+    submissions = intake.harmonize(_forms(spark, data), settings)
     return submissions.drop(*intake.TIME_FIELDS)
 
 
 def intake_parse_dates(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The forms' times, read day first or month first as suits each form and field."""
-    return intake.read_submissions(read_table(spark, data, "intake_forms"), settings).select(
+    return intake.read_submissions(_forms(spark, data), settings).select(
         "row_id",
         F.col("data_source").alias("source"),
         *intake.TIME_FIELDS,
@@ -36,13 +36,13 @@ def intake_parse_dates(spark: SparkSession, data: Data, settings: Settings = DEF
 
 def fuzzy_match_plates(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Plates on the forms that are no asset's, each with the known plate it most likely means."""
-    forms, assets = read_tables(spark, data, "intake_forms", "assets")
+    forms, assets = _forms(spark, data), read_table(spark, data, "assets")
     return identity.plate_corrections(intake.typed_plates(forms, settings), assets, settings)
 
 
 def resolve_vehicle_identity(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each submission's vehicle and how it was found, or why the submission is rejected."""
-    forms, assets = read_tables(spark, data, "intake_forms", "assets")
+    forms, assets = _forms(spark, data), read_table(spark, data, "assets")
     submissions = materialize(intake.read_submissions(forms, settings).select(*_IDENTIFYING))
     return identity.resolve_vehicles(submissions, assets, settings).select(
         "row_id", "outcome", "accepted", "vehicle_license_plate", "vehicle_vin", "bike_type", "customer_type"
@@ -51,7 +51,7 @@ def resolve_vehicle_identity(spark: SparkSession, data: Data, settings: Settings
 
 def intake_quality_scorecard(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Per form, how many submissions are filtered, usable, repaired or rejected, and what they leave blank."""
-    forms, assets = read_tables(spark, data, "intake_forms", "assets")
+    forms, assets = _forms(spark, data), read_table(spark, data, "assets")
     blanks = {"without_odometer": F.col("odometer") == 0, "without_spares": F.isnull("item_name")}
     submissions = intake.read_submissions(forms, settings).withColumns(blanks)
     resolved = identity.resolve_vehicles(
@@ -73,3 +73,7 @@ def sheet_completeness(spark: SparkSession, data: Data, names: Sequence[str] = G
         sheets.missing_profile(sheet, sheet.drop("row_id").columns).select(F.lit(name).alias("sheet"), "*")
         for name, sheet in zip(names, read_tables(spark, data, *names))
     )
+
+
+def _forms(spark: SparkSession, data: Data) -> DataFrame:
+    return spread_scan(read_table(spark, data, "intake_forms"))

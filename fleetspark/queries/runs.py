@@ -150,7 +150,7 @@ def ledger_recalculate(spark: SparkSession, data: str, settings: Settings = DEFA
     warehouse = Warehouse.scratch(spark, data)
     ledger.recalculate(warehouse, settings)
     kept = ("log_id", "vehicle_plate", "sku", "warranty_status", "odometer")
-    return warehouse.read(ledger.LEDGER).select(*kept, *DECISION_COLUMNS)
+    return warehouse.read(ledger.LEDGER).select(*kept, *DECISION_COLUMNS).drop("warranty_months", "warranty_km")
 
 
 def ledger_refresh_chain(spark: SparkSession, data: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -223,12 +223,10 @@ def ledger_append_with_rejects(spark: SparkSession, data: str) -> DataFrame:
     """Which raw usage lines load into a strictly typed table, and on which column the others fail."""
     warehouse = Warehouse.scratch(spark, data)
     sheets.append_typed(warehouse, warehouse.read("part_usage"))
-    rejected = warehouse.read(f"{sheets.TYPED_USAGE}_rejects").select(
-        "row_id", F.lit(False).alias("loaded"), "reject_column"
-    )
-    return stack(
-        [rejected, warehouse.read(sheets.TYPED_USAGE).select("row_id", F.lit(True).alias("loaded"), "final_price")]
-    )
+    loaded = warehouse.read(sheets.TYPED_USAGE).select("row_id", "final_price")
+    rejected = warehouse.read(f"{sheets.TYPED_USAGE}_rejects").select("row_id", "reject_column")
+    rows = stack([loaded, rejected]).withColumn("loaded", F.isnull("reject_column"))
+    return rows.select("row_id", "loaded", "reject_column", "final_price")
 
 
 def tracking_status_upsert(spark: SparkSession, data: str, second_batch: datetime = datetime(2025, 7, 1)) -> DataFrame:
@@ -243,10 +241,8 @@ def tracking_status_upsert(spark: SparkSession, data: str, second_batch: datetim
 def _loaded_orders(spark: SparkSession, orders: DataFrame | None, *columns: str) -> DataFrame:
     """The work orders that came from forms, under the form's ``row_id``; none if nothing was loaded."""
     shape = spark.createDataFrame([], SCHEMAS["work_orders"]) if orders is None else orders
-    loaded = _having(
-        shape, f"{FORM_ROW} bigint, run_date date, processing_at timestamp_ntz"
-    ).where(F.isnotnull(FORM_ROW))
-    return loaded.select(F.col(FORM_ROW).alias("row_id"), "order_id", *columns)
+    loaded = _having(shape, f"{FORM_ROW} bigint, run_date date, processing_at timestamp_ntz")
+    return loaded.where(F.isnotnull(FORM_ROW)).select(F.col(FORM_ROW).alias("row_id"), "order_id", *columns)
 
 
 def _appended_units(warehouse: Warehouse) -> DataFrame:

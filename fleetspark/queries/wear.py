@@ -11,58 +11,77 @@ from fleetspark.jobs.report import report
 from fleetspark.models import tire_life
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import wear
-from fleetspark.queries.inputs import Data, read_table, read_work_orders
+from fleetspark.plans.history import UNFILTERED, HistoryFilter
+from fleetspark.queries.inputs import Data, read_ledger_for, read_matching, read_table, read_work_orders
 from fleetspark.session import scratch_folder
 from fleetspark.sources.csv import CsvSnapshot
 
+_LIFE = (
+    "log_id",
+    "vehicle_plate",
+    "sku",
+    "cohort",
+    "replacement_no",
+    "baseline_km",
+    "life_km",
+    "life_months",
+    "final_price",
+)
+_DOWNLOAD_ONLY = ("item_name", "created_at", "delivery_date", "odometer")
+
 
 def tire_lifetime(
     spark: SparkSession,
     data: Data,
+    criteria: HistoryFilter = UNFILTERED,
     item_pattern: str | None = None,
+    whole_histories: bool = False,
     download: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """How many months and kilometres each replaced tire lasted; also written as CSV to ``download``."""
-    lives = wear.part_lives(read_table(spark, data, "part_logs"), item_pattern, settings)
-    rows = materialize(
-        lives.select(
-            "log_id",
-            "vehicle_plate",
-            "sku",
-            "cohort",
-            "replacement_no",
-            "baseline_km",
-            "life_km",
-            "life_months",
-            "final_price",
-        )
-    )
-    files = CsvSnapshot(spark, download or scratch_folder(spark, "download")).write(rows)
+    """How many months and kilometres each replaced tire lasted; also written as CSV to ``download``.
+
+    Tires that fail the filters are no baseline for later ones, so the first life in a period runs from
+    delivery. With ``whole_histories``, the filters only choose which lives are shown.
+    """
+    if whole_histories:
+        lives = wear.part_lives(read_ledger_for(spark, data, criteria, settings), item_pattern, settings)
+        lives = criteria.apply(lives, settings)
+    else:
+        lives = wear.part_lives(read_matching(spark, data, criteria, settings), item_pattern, settings)
+    rows = materialize(lives.select(*_LIFE, *_DOWNLOAD_ONLY))
+    snapshot = CsvSnapshot(spark, download or scratch_folder(spark, "download"))
+    files = snapshot.write(rows.orderBy("vehicle_plate", "replacement_no", "log_id"))
     report("tire_lifetime", message=f"CSV files are in {files}")
-    return rows
+    return rows.select(*_LIFE)
 
 
-def tire_life_summary(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+def tire_life_summary(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number of tire replacements, their mean life and their mean price."""
-    return wear.life_summary(_tire_lives(spark, data, settings))
+    return wear.life_summary(_tire_lives(spark, data, criteria, settings))
 
 
-def tire_cohort_metrics(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+def tire_cohort_metrics(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tire life and price by replacement number, for the fleet partner and for other customers."""
-    return wear.life_by_cohort(_tire_lives(spark, data, settings))
+    return wear.life_by_cohort(_tire_lives(spark, data, criteria, settings))
 
 
-def tire_cohort_pivot(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+def tire_cohort_pivot(
+    spark: SparkSession, data: Data, criteria: HistoryFilter = UNFILTERED, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The two cohorts' tire figures side by side."""
-    return wear.cohorts_side_by_side(tire_cohort_metrics(spark, data, settings), settings)
+    return wear.cohorts_side_by_side(tire_cohort_metrics(spark, data, criteria, settings), settings)
 
 
 def tire_life_model(
     spark: SparkSession, data: Data, trained_until: datetime = datetime(2025, 10, 1), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predicted lives of the tires replaced since ``trained_until``; logs the error beside a baseline's."""
-    examples = materialize(tire_life.examples(_tire_lives(spark, data, settings)))
+    examples = materialize(tire_life.examples(_tire_lives(spark, data, UNFILTERED, settings)))
     known = F.col("created_at") < time_literal(trained_until)
     model = tire_life.TireLifeModel.fit(examples.where(known))
     predictions = materialize(model.predict(examples.where(~known).drop("created_at")))
@@ -90,5 +109,5 @@ def mean_time_between_failures(spark: SparkSession, data: Data) -> DataFrame:
     return wear.days_between_visits(read_work_orders(spark, data, "vehicle_license_plate", "created_at"))
 
 
-def _tire_lives(spark: SparkSession, data: Data, settings: Settings) -> DataFrame:
-    return wear.part_lives(read_table(spark, data, "part_logs"), settings=settings)
+def _tire_lives(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
+    return wear.part_lives(read_matching(spark, data, criteria, settings), settings=settings)

@@ -99,7 +99,7 @@ def as_sheet_cells(rows: DataFrame) -> DataFrame:
                 return F.to_json(value)
         return value.cast("string")
 
-    return rows.select([cell(rows[index], field.dataType).alias(field.name) for index, field in enumerate(rows.schema)])
+    return rows.select([cell(_column(field.name), field.dataType).alias(field.name) for field in rows.schema])
 
 
 def by_headings(cells: DataFrame, columns: Sequence[str], headings: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -112,21 +112,19 @@ def by_headings(cells: DataFrame, columns: Sequence[str], headings: Mapping[str,
     def bare(heading: str) -> str:
         return re.sub(r"[\W_]", "", heading.lower())
 
-    present = list(map(bare, cells.columns))
     picked = []
     for column in columns:
         wanted = map(bare, [*headings.get(column, ()), column])
-        if found := [cells[place] for heading in wanted for place, name in enumerate(present) if name == heading]:
+        if found := [_column(name) for heading in wanted for name in cells.columns if bare(name) == heading]:
             picked.append(F.coalesce(*found).alias(column))
     return cells.select(picked)
 
 
 def with_types(cells: DataFrame, schema: T.StructType, keep_text: Sequence[str] = ()) -> DataFrame:
     """Read text cells as the schema's types. An unreadable or absent cell is null and keeps its row."""
-    places = {name: index for index, name in enumerate(cells.columns)}
 
     def typed(field: T.StructField) -> Column:
-        text = cells[places[field.name]] if field.name in places else F.lit(None).cast("string")
+        text = _column(field.name) if field.name in cells.columns else F.lit(None).cast("string")
         match field.dataType:
             case T.TimestampNTZType():
                 return parse_time(text)
@@ -134,10 +132,15 @@ def with_types(cells: DataFrame, schema: T.StructType, keep_text: Sequence[str]
                 return parse_date(text)
         return text.try_cast(field.dataType)
 
-    texts = [cells[places[name]].alias(f"{name}_text") for name in keep_text]
+    texts = [_column(name).alias(f"{name}_text") for name in keep_text]
     return cells.select(*(typed(field).alias(field.name) for field in schema), *texts)
 
 
+def _column(heading: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col(f"`{heading.replace('`', '``')}`")
+
+
 def _group_by_header(spark: SparkSession, folder: str) -> tuple[dict[tuple, list[str]], dict[str, str]]:
     """Check all files in one parallel scan, from which one row per file comes back."""
     lines = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", ignoreCorruptFiles="true").text(folder)

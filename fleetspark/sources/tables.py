@@ -84,9 +84,13 @@ class Table:
         written = self._add_layer(rows, list(keys), batch)
         pending = sum(len(layer["folders"]) for layer in self._manifest()["layers"] if layer["keys"])
         if pending > UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Write the table out as one folder again, after many small writes."""
+        self.replace(self.read())
+
     def folders_in_use(self) -> list[str]:
         """Where the current version's files lie. Other data folders only serve earlier versions."""
         return [f"{self.folder}/{name}" for layer in self._manifest()["layers"] for name in layer["folders"]]

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import report
-from fleetspark.operators.keyed import distinct_keys, lookup
 from fleetspark.operators.lineage import materialize
-from fleetspark.plans import ledger, lines
+from fleetspark.plans import late_lines, ledger, lines
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Landing, start
 
@@ -17,10 +16,10 @@ LIVE_LEDGER = "live_ledger"
 
 
 def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings = DEFAULTS) -> StreamingQuery:
-    """Keep every line received, and rebuild the units of just the vehicles that a batch touches.
+    """Keep every line received, and redo each touched vehicle from the month of its earliest new line.
 
-    Details, duplicates, counters and coverage never reach beyond a plate, so a late line takes its place
-    in time and the vehicle's later units are renumbered. Assets and catalog are read once, at the start.
+    A late line thus takes its place in time and the vehicle's later units are renumbered. Assets and
+    catalog are those at the start of the stream.
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
     received, units = warehouse.table(RECEIVED_LINES), warehouse.table(LIVE_LEDGER)
@@ -29,13 +28,13 @@ def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings
     def store(rows: DataFrame, batch: int) -> None:
         if units.has_batch(batch):
             return
-        arrived = lines.standardize_stacked(rows, settings)
+        arrived = ledger.prepare_lines(lines.standardize_stacked(rows, settings), assets, catalog)
         if not received.has_batch(batch):
-            arrived = received.append(ledger.prepare_lines(arrived, assets, catalog), batch)
-        plates = distinct_keys(arrived, ["vehicle_plate"])
-        histories = lookup(received.read(), plates, ["vehicle_plate"], "left_semi", nulls_match=True)
-        rebuilt = ledger.decided_units(ledger.count_all(histories, settings), catalog, settings)
-        written = units.upsert(rebuilt, ["vehicle_plate"], batch)
+            arrived = received.append(arrived, batch)
+        so_far = received.read()
+        reopened = materialize(late_lines.reopened_vehicles(arrived, so_far))
+        redone = late_lines.redone_units(reopened, so_far, units.read_if_exists(), catalog, settings)
+        written = units.upsert(redone, late_lines.VEHICLE_MONTH, batch)
         report(LIVE_LEDGER, batch=batch, lines_received=arrived.count(), units_stored=written.count())
 
     return start(warehouse, LIVE_LEDGER, landing, arriving, store)

@@ -99,9 +99,8 @@ def backfill_from_ledger(tables):
     for row in sheet(tables["part_usage"]):
         own, donor = details(row), Missing(latest.get(upper(row[PLATE]), {}))
         filled = {name: first(own[name], donor[name]) for name in DETAILS}
-        yield row | filled | {
-            "vehicle_plate": upper(row[PLATE]), "donor_log_id": donor["log_id"] if filled != own else None
-        }
+        giver = donor["log_id"] if filled != own else None
+        yield row | filled | {"vehicle_plate": upper(row[PLATE]), "donor_log_id": giver}
 
 
 def marked(lines):

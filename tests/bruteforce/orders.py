@@ -135,7 +135,7 @@ def location_status_breakdown(tables):
 
 def assign_order_ids(tables):
     rows = ordered(sheet(tables["work_orders"]), "vehicle_vin", "row_id")
-    taken = {row["order_id"] for row in rows} | set(tables.get("taken_ids", ()))
+    taken = {row["order_id"] for row in rows}
     for row in rows:
         if row["order_id"] is None and row["created_at"]:
             base = max((row["created_at"] - datetime(2024, 1, 1)) // timedelta(milliseconds=1), 0) * 4194304 + 135168
@@ -282,9 +282,8 @@ def repair_odometer(tables):
             elif before is not None:
                 days = exact_days(since, time) or Fraction(1, 100)
                 jump = reading is not None and (reading < before or reading - before > 600 * days)
-                believed = jump and age > 0 and reading > 10 * age and abs(
-                    reading - 150 * age
-                ) < abs(before - 150 * age)
+                plausible = jump and age > 0 and reading > 10 * age
+                believed = plausible and abs(reading - 150 * age) < abs(before - 150 * age)
                 if not believed and (jump or not reading or row["is_anomaly"]):
                     value = round(before + 150 * days)
             latest[vin] = value, time

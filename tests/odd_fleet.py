@@ -158,9 +158,8 @@ class OddFleet:
             return POOL
         plate = self.pick(PLATES)
         spot = self.random.randrange(len(plate))
-        spellings = [
-            plate.lower(), plate.replace(" ", ""), plate[:spot] + self.pick(["", "8", "Z"]) + plate[spot + 1 :]
-        ]
+        mistyped = plate[:spot] + self.pick(["", "8", "Z"]) + plate[spot + 1 :]
+        spellings = [plate.lower(), plate.replace(" ", ""), mistyped]
         return self.cell(spellings + STRANGERS if self.chance(0.35) else [plate], 0.08)
 
     def time(self) -> datetime:
@@ -289,16 +288,17 @@ class OddFleet:
 
     def usage_line(self):
         return self.order_line() | {
-            "export_date": self.time().date(), "quantity": self.cell(NUMBERS), "final_quantity": self.cell(NUMBERS, 0.4)
+            "export_date": self.time().date(),
+            "quantity": self.cell(NUMBERS),
+            "final_quantity": self.cell(NUMBERS, 0.4),
         }
 
     def service_item(self):
         return self.order_line() | {"qty": self.cell(NUMBERS), "old_price": self.cell(PRICES)}
 
     def log(self):
-        source, created, number = self.pick(
-            ["part_usage", "service_items"]
-        ), self.maybe(self.time()), self.order_number()
+        source = self.pick(["part_usage", "service_items"])
+        created, number = self.maybe(self.time()), self.order_number()
         settled = created is None or created < datetime(2025, 12, 1)
         return {
             "source_system": source,
@@ -323,8 +323,8 @@ class OddFleet:
         return {
             "edit_id": number * 7919 % 100_003,
             "edited_at": self.time(),
-            "order_number": "WO-1" if self.chance(0.4) else self.pick(
-                ["wo-1", "WO-1 ", f"WO-{self.random.randrange(120)}"]
+            "order_number": (
+                "WO-1" if self.chance(0.4) else self.pick(["wo-1", "WO-1 ", f"WO-{self.random.randrange(120)}"])
             ),
             "sku": self.pick(["T-1", "T-1", "T-1", "??"]),
             "vehicle_plate": POOL,

@@ -1,17 +1,24 @@
 """Filters, periods and pages of the service history, and the command line on top of them."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
 from fleetspark.cli import main
 from fleetspark.plans import history
 from fleetspark.plans.history import HistoryFilter, Period
-from fleetspark.queries.history import history_search
+from fleetspark.queries.history import history_search, most_active_vehicle
 from fleetspark.queries.inputs import read_table
+from fleetspark.queries.warranty import warranty_cost_breakdown
+from fleetspark.queries.wear import tire_lifetime
+from fleetspark.sources.csv import CsvSnapshot
 from fleetspark.sources.warehouse import Warehouse
+from tests.bruteforce import reports
 from tests.bruteforce.ledger import ledger_full_rebuild, warranty_coverage
 from tests.odd_fleet import POOL
+from tests.support import assert_same_rows, rows_of
 
 
 def on(unit, *day):
@@ -36,6 +43,27 @@ def test_filters(odd, criteria, passes):
     assert found and found == sorted(unit["log_id"] for unit in warranty_coverage(odd.tables) if passes(unit))
 
 
+@pytest.mark.parametrize("report", [tire_lifetime, most_active_vehicle])
+def test_a_filtered_report_sees_only_the_chosen_units(odd, report):
+    chosen = odd.tables | {"part_logs": [unit for unit in odd.tables["part_logs"] if on(unit, 2025)]}
+    rows = rows_of(report(odd.spark, odd.folder, HistoryFilter(period=Period.year(2025))))
+    assert_same_rows(rows, getattr(reports, report.__name__)(chosen))
+
+
+def test_lives_over_whole_histories_keep_their_baselines_and_are_downloaded(odd, tmp_path):
+    criteria = HistoryFilter(period=Period.year(2025))
+    rows = rows_of(tire_lifetime(odd.spark, odd.folder, criteria, whole_histories=True, download=str(tmp_path)))
+    assert_same_rows(rows, [life for life in reports.tire_lifetime(odd.tables) if on(life, 2025)])
+    downloaded = CsvSnapshot(odd.spark, str(tmp_path)).read(StructType.fromDDL("log_id bigint, life_km bigint"))
+    assert_same_rows(rows_of(downloaded), rows)
+
+
+def test_filters_reach_the_file_scan(odd, capsys):
+    history_search(odd.spark, odd.folder, HistoryFilter(sku="T-1", period=Period.year(2025))).explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert "EqualTo(sku,T-1)" in pushed and "GreaterThanOrEqual(created_at" in pushed
+
+
 @pytest.mark.parametrize("top_k_rows", [10_000, 0])
 def test_pages_neither_overlap_nor_skip(odd, strained, monkeypatch, top_k_rows):
     monkeypatch.setattr(history, "TOP_K_ROWS", top_k_rows)
@@ -49,12 +77,14 @@ def test_pages_neither_overlap_nor_skip(odd, strained, monkeypatch, top_k_rows):
 def test_a_report_sees_what_a_job_wrote(odd, tmp_path):
     common = ["--inputs", str(odd.folder), "--warehouse", str(tmp_path)]
     main([*common, "ledger-rebuild"], odd.spark)
-    main(
-        [*common, "report", "history_search", "--vehicle-plate", POOL, "--from", "2026-01-01", "--save-as", "pool"],
-        odd.spark,
-    )
-    expected = [unit for unit in ledger_full_rebuild(odd.tables) if unit["vehicle_plate"] == POOL and on(unit, 2026)]
-    assert Warehouse(odd.spark, odd.folder, tmp_path).read("pool").count() == len(expected) > 0
+    search = ["history_search", "--vehicle-plate", POOL, "--from", "2026-01-01", "--save-as", "pool"]
+    main([*common, "report", *search], odd.spark)
+    warehouse, units = Warehouse(odd.spark, odd.folder, tmp_path), ledger_full_rebuild(odd.tables)
+    expected = [unit for unit in units if unit["vehicle_plate"] == POOL and on(unit, 2026)]
+    assert warehouse.read("pool").count() == len(expected) > 0
+
+    breakdown = warranty_cost_breakdown(odd.spark, warehouse).groupBy("warranty_coverage").sum("units")
+    assert dict(breakdown.collect()) == Counter(unit["warranty_coverage"] for unit in units)
 
 
 @pytest.mark.parametrize(

@@ -180,7 +180,6 @@ def test_strict_complaints_and_splitting_at_sentences(odd):
 @pytest.mark.parametrize(("closest", "winner"), [(False, "Rear Brake Pad"), (True, "Brake Pad")])
 def test_a_shared_word_picks_the_farthest_or_the_closest_name(odd, closest, winner):
     typed = odd.spark.createDataFrame([("brake", 1)], "mapped_name string, pieces long")
-    catalog, settings = read_table(odd.spark, odd.folder, "part_catalog"), load_settings(
-        matching={"closest_words": closest}
-    )
+    catalog = read_table(odd.spark, odd.folder, "part_catalog")
+    settings = load_settings(matching={"closest_words": closest})
     assert spares.match_names(typed, catalog, settings).first().part_name == winner
