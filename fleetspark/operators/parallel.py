@@ -1,4 +1,4 @@
-"""Keeping all cores busy when the data is small but the work is not."""
+"""Sizing up tables, and keeping all cores busy when the data is small but the work is not."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +31,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES, str(_DEFAULT_SMALL_BYTES)))
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark would join this table by broadcasting it."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_values(values: DataFrame) -> DataFrame:
     """Deal distinct values out to all cores; Spark would merge them into one task for being small."""
     return values.repartition(values.sparkSession.sparkContext.defaultParallelism)

@@ -13,6 +13,7 @@ from fleetspark.functions.times import parse_date
 from fleetspark.operators.components import connected_components
 from fleetspark.operators.keyed import first_per_key, lookup
 from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import is_broadcastable
 
 VEHICLE_DETAILS = ("customer_type", "bike_type", "delivery_date")
 
@@ -35,6 +36,21 @@ def with_asset(rows: DataFrame, assets: DataFrame, plate: ColumnOrName, *columns
     return lookup(rows, details, {"plate_key": plate_key(plate)})
 
 
+def fill_from_asset(rows: DataFrame, assets: DataFrame, plate: ColumnOrName, column: str) -> DataFrame:
+    """Fill the nulls of one column from each row's vehicle.
+
+    Most rows have their own value. Where the fleet is too large to broadcast, they bypass the join.
+    """
+    lacking = F.isnull(column)
+    listed = vehicles(assets, column).withColumnRenamed(column, "_listed")
+
+    def filled(part: DataFrame) -> DataFrame:
+        found = lookup(part, listed, {"plate_key": F.when(lacking, plate_key(plate))})
+        return found.withColumn(column, F.coalesce(column, "_listed")).drop("_listed")
+
+    return filled(rows) if is_broadcastable(listed) else rows.where(~lacking).union(filled(rows.where(lacking)))
+
+
 def known_plates(assets: DataFrame) -> DataFrame:
     """Standard plates that have a VIN, with the details of their last such registration.
 

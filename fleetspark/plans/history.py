@@ -12,6 +12,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
 from fleetspark.functions.text import all_of
 from fleetspark.functions.times import month_of, time_literal
+from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import KeyedOrder, row_number, time_order
 from fleetspark.operators.patterns import is_found
 from fleetspark.plans.warranty import is_decided, with_counters, with_coverage
@@ -126,7 +127,7 @@ def page(units: DataFrame, number: int = 1, size: int = 50, settings: Settings =
 
 def facets(ledger: DataFrame, columns: Sequence[str] = FACETS) -> DataFrame:
     """The sorted distinct values of each filter column, from one scan."""
-    values = ledger.unpivot([], list(columns), "facet", "value").dropna().distinct()
+    values = materialize(ledger.unpivot([], list(columns), "facet", "value").dropna().distinct())
     return KeyedOrder(values, ["facet"], [], ["value"]).scan(values, position=row_number())
 
 

@@ -85,7 +85,8 @@ def missing_profile(sheet: DataFrame, columns: Sequence[str] = VEHICLE_DETAILS)
     kinds = dict(sheet.dtypes)
     blanks = [F.count_if(is_blank(name) if kinds[name] == "string" else F.isnull(name)).alias(name) for name in columns]
     counts = sheet.agg(F.count("*").alias("total_rows"), *blanks)
-    return counts.unpivot("total_rows", list(columns), "column_name", "missing")
+    profile = counts.unpivot("total_rows", list(columns), "column_name", "missing")
+    return profile.select("column_name", "total_rows", "missing")
 
 
 def _placeholder(name: str, service_day: Column) -> Column:

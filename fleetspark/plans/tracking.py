@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
 from fleetspark.functions.times import TIME, micros_between
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, narrowed_to
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import KeyedOrder, previous, row_number
 from fleetspark.plans.history import HistoryFilter, Period
@@ -14,6 +14,11 @@ from fleetspark.plans.history import HistoryFilter, Period
 LINE = ("order_number", "sku", "vehicle_plate")
 STATUS = ("is_primed", "primed_at", "primed_by", "notes", "created_at", "changes")
 
+_STORED_LINE = (
+    "struct<is_primed boolean, primed_at timestamp_ntz, primed_by string, notes string, created_at timestamp_ntz,"
+    " changes bigint, last_edit struct<edited_at timestamp_ntz, edit_id bigint>>"
+)
+
 
 def apply_edits(edits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The new ``STATUS`` of every line that the edits touch and that has ever changed.
@@ -23,13 +28,11 @@ def apply_edits(edits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     harmless and lets the latest save win over one that arrives in a later batch.
     """
     saves = edits.dropDuplicates(["edit_id"]).withColumns({"is_primed": _turns_on(), "edit": _edit_position()})
-    state = F.struct(*STATUS, "last_edit")
     if stored is None:
-        unset = {"primed_at": F.col("edited_at"), "created_at": F.col("edited_at"), "changes": F.lit(0).cast("long")}
-        shape = saves.withColumns(unset | {"last_edit": F.col("edit")}).select(state).schema[0].dataType
-        saves = saves.withColumn("stored", F.lit(None).cast(shape))
+        saves = saves.withColumn("stored", F.lit(None).cast(_STORED_LINE))
     else:
-        saves = lookup(saves, stored.select(*LINE, state.alias("stored")), LINE)
+        state = F.struct(*STATUS, "last_edit").alias("stored")
+        saves = lookup(saves, narrowed_to(stored, edits, LINE).select(*LINE, state), LINE)
         saves = saves.where(F.isnull("stored") | (F.col("edit") > F.col("stored.last_edit")))
 
     ordered = KeyedOrder(edits, LINE, ["edited_at"], ["edit_id"]).scan(saves, before=previous("is_primed"))

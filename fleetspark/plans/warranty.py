@@ -13,7 +13,7 @@ from fleetspark.functions.times import calendar_months
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder, row_number, time_order
-from fleetspark.plans.assets import with_asset
+from fleetspark.plans.assets import fill_from_asset
 from fleetspark.plans.catalog import TERMS, with_terms
 
 SPARE_ON_VEHICLE = ("vehicle_plate", "sku")
@@ -42,11 +42,7 @@ def is_countable() -> Column:
 def with_age(units: DataFrame, assets: DataFrame | None = None) -> DataFrame:
     """Add ``age_known``, ``age_months`` and ``year_cycle``; ``assets`` supply missing delivery dates."""
     if assets is not None:
-        units = (
-            with_asset(units, assets, "vehicle_plate", "delivery_date")
-            .withColumn("delivery_date", F.coalesce("delivery_date", "asset_delivery_date"))
-            .drop("asset_delivery_date")
-        )
+        units = fill_from_asset(units, assets, "vehicle_plate", "delivery_date")
     aged = units.withColumns(
         {
             "age_known": F.isnotnull("delivery_date") & F.isnotnull("created_at"),

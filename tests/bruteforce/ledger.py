@@ -182,6 +182,7 @@ def covered(units, tables):
             "covered_for": terms["covered_for"],
             "limit_per_year": quota,
             "warranty_months": months,
+            "warranty_km": km,
         }
 
 
