@@ -11,12 +11,6 @@ SELECT
     row_number() OVER (
         PARTITION BY plate, coalesce(sku, name), age_months // 12 ORDER BY fitted, row_id
     ) AS replacement_no,
-    CASE
-        WHEN contains(upper(covered_for), class) AND (limit_per_year = 0 OR limit_per_year >= replacement_no)
-            THEN 'PACKAGE_SERVICE'
-        WHEN upper(warranty_type) IN ('WARRANT', 'WARRANTY') AND age_months < warranty_months THEN 'WARRANTY'
-        WHEN upper(warranty_type) = 'INSURANCE' THEN 'INSURANCE'
-        ELSE 'NOT_COVERED'
-    END AS warranty,
+    {counter_label} AS warranty,
     if(warranty IN ('PACKAGE_SERVICE', 'WARRANTY'), 'Operator', 'Partner') AS payer
 FROM items LEFT JOIN {catalog_terms} ON catalog_sku = sku

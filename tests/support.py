@@ -71,6 +71,7 @@ class Dataset:
     spark: SparkSession
     folder: Path
     pool: ThreadPoolExecutor
+    plans: dict[object, str] = field(default_factory=dict)
     _answers: dict[object, Future] = field(default_factory=dict)
 
     @cached_property
@@ -97,4 +98,7 @@ class Dataset:
         return self._answers[query].result()
 
     def _run(self, query) -> list[dict]:
-        return rows_of(query(self.spark, str(self.folder)))
+        result = query(self.spark, str(self.folder))
+        rows = rows_of(result)
+        self.plans[query] = result._jdf.queryExecution().sparkPlan().toString()
+        return rows

@@ -1,5 +1,7 @@
 """Every query with an exact answer, against the brute-force rules and its SQL, on tidy and on awkward data."""
 
+import re
+
 import pytest
 
 from fleetspark.queries import equivalents
@@ -31,3 +33,9 @@ def test_query_equals_its_sql(dataset, query):
     rows, expected = dataset.answer(query), dataset.select(equivalents.statement(query.__name__))
     assert_same_rows(rows, expected)
     assert [list(row) for row in rows[:1]] == [list(row) for row in expected[:1]]
+
+
+@pytest.mark.parametrize("query", IN_SQL)
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(dataset, query):
+    dataset.answer(query)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", dataset.plans[query])
