@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Small files and folder listings, through the session's Hadoop configuration."""
+    """Small files, read and written through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -16,12 +16,6 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def names(self, folder: str) -> list[str]:
-        """Sorted names of what lies in ``folder``; none if it is absent."""
-        system, path = self._resolve(folder)
-        entries = system.listStatus(path) if system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

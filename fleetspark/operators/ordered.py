@@ -34,6 +34,8 @@ SLICE = "_slice"
 _DEFAULT_SLICE_ROWS = 200_000
 _DEFAULT_MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 8
+# The draws from a huge table are thinned in so many tasks before one task picks the final sample.
+_THINNING_TASKS = 16
 # A compressed row is taken to need this much, to tell a table that is too small to have a hot key.
 _BYTES_PER_ROW = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -209,16 +211,15 @@ class KeyedOrder:
         conf = sample.sparkSession.conf
         slice_rows = int(conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
         max_slices = int(conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
-        if is_small(sample) and estimated_bytes(sample) < slice_rows * _BYTES_PER_ROW:
+        small = is_small(sample)
+        if small and estimated_bytes(sample) < slice_rows * _BYTES_PER_ROW:
             return []
         draw = draw_share("cut", *ids)
-        drawn = (
-            sample.where(draw < _SAMPLES_PER_SLICE / slice_rows)
-            .select(draw.alias("draw"), self._position.alias("position"))
-            .orderBy("draw")
-            .limit(_SAMPLES_PER_SLICE * max_slices)
-            .orderBy("position")
-        )
+        drawn = sample.where(draw < _SAMPLES_PER_SLICE / slice_rows)
+        drawn = drawn.select(draw.alias("draw"), self._position.alias("position"))
+        if not small:
+            drawn = drawn.repartition(_THINNING_TASKS, "draw")
+        drawn = drawn.orderBy("draw").limit(_SAMPLES_PER_SLICE * max_slices).orderBy("position")
         positions = drawn.select("position.f0", F.to_json("position", _JSON_OPTIONS)).collect()
         return [
             tuple(cut)

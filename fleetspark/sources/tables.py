@@ -44,9 +44,14 @@ class Table:
         return self._initial is not None or self.version() > 0
 
     def version(self) -> int:
-        """The number of writes so far."""
-        names = self._files.names(f"{self.folder}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of writes so far, found by probing, since a stream leaves too many manifests to list."""
+        known, stride = 0, 1
+        while stride:
+            if self._files.exists(self._manifest_path(known + stride)):
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
 
     def has_batch(self, batch: int) -> bool:
         return self._manifest()["batch"] >= batch

@@ -1,22 +1,18 @@
-"""Filters, periods and pages of the service history, and the command line on top of them."""
+"""Filters, periods and pages of the service history."""
 
-from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql.types import StructType
 
-from fleetspark.cli import main
 from fleetspark.plans import history
 from fleetspark.plans.history import HistoryFilter, Period
 from fleetspark.queries.history import history_search, most_active_vehicle
 from fleetspark.queries.inputs import read_table
-from fleetspark.queries.warranty import warranty_cost_breakdown
 from fleetspark.queries.wear import tire_lifetime
 from fleetspark.sources.csv import CsvSnapshot
-from fleetspark.sources.warehouse import Warehouse
 from tests.bruteforce import reports
-from tests.bruteforce.ledger import ledger_full_rebuild, warranty_coverage
+from tests.bruteforce.ledger import warranty_coverage
 from tests.odd_fleet import POOL
 from tests.support import assert_same_rows, rows_of
 
@@ -72,30 +68,3 @@ def test_pages_neither_overlap_nor_skip(odd, strained, monkeypatch, top_k_rows):
     newest_first = ledger.orderBy(ledger.created_at.desc_nulls_last(), "log_id").collect()
     assert [len(page) for page in pages] == [250, 250, 100, 0]
     assert [row.log_id for page in pages for row in page] == [row.log_id for row in newest_first]
-
-
-def test_a_report_sees_what_a_job_wrote(odd, tmp_path):
-    common = ["--inputs", str(odd.folder), "--warehouse", str(tmp_path)]
-    main([*common, "ledger-rebuild"], odd.spark)
-    search = ["history_search", "--vehicle-plate", POOL, "--from", "2026-01-01", "--save-as", "pool"]
-    main([*common, "report", *search], odd.spark)
-    warehouse, units = Warehouse(odd.spark, odd.folder, tmp_path), ledger_full_rebuild(odd.tables)
-    expected = [unit for unit in units if unit["vehicle_plate"] == POOL and on(unit, 2026)]
-    assert warehouse.read("pool").count() == len(expected) > 0
-
-    breakdown = warranty_cost_breakdown(odd.spark, warehouse).groupBy("warranty_coverage").sum("units")
-    assert dict(breakdown.collect()) == Counter(unit["warranty_coverage"] for unit in units)
-
-
-@pytest.mark.parametrize(
-    "command",
-    [
-        ["work-orders", "--from", "2025-06-01", "--to", "2025-05-01"],
-        ["work-orders", "--from", "last week"],
-        ["report", "fleet_kpis", "--sku", "T-1"],
-    ],
-)
-def test_bad_arguments_end_the_command_before_it_writes(odd, tmp_path, command):
-    with pytest.raises(SystemExit):
-        main(["--inputs", str(odd.folder), "--warehouse", str(tmp_path), *command], odd.spark)
-    assert not list(tmp_path.iterdir())

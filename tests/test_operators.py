@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import ordered, patterns
 from fleetspark.operators.components import connected_components
-from fleetspark.operators.keyed import first_per_key, lookup, merge, most_frequent
+from fleetspark.operators.keyed import first_per_key, lookup, merge, most_frequent, narrowed_to, unseen
 from fleetspark.operators.ordered import MAX_SLICES, SLICE, SLICE_ROWS, KeyedOrder
+from fleetspark.operators.parallel import SMALL_BYTES
 from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.recurrence import Step, follow
 from fleetspark.operators.similarity import similar_parts, similar_texts
@@ -108,6 +109,15 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_small_batch_narrows_the_stored_table_without_shuffling_it(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(SMALL_BYTES, "0")
+    stored, batch = session.range(2_000_000), session.range(1_999_998, 2_000_002)
+    narrowed_to(stored, batch, ["id"]).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.id for row in unseen(batch, stored, ["id"]).collect()) == [2_000_000, 2_000_001]
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.createDataFrame([(None,), ("a",)], "key string")
     table = spark.createDataFrame([(None, 1), ("a", 2)], "key string, value int")
