@@ -6,6 +6,7 @@ The layers, from the bottom up:
 * ``operators``: general DataFrame operators that stay balanced when one key is hot.
 * ``sources``: declared schemas, versioned tables, CSV and JDBC.
 * ``plans``: the business rules, each from DataFrames to a DataFrame.
+* ``models``: mileage, tire life and complaint labels, fitted by aggregation.
 * ``jobs`` and ``streaming``: restartable runs that read and write a warehouse.
 * ``queries``: ready-made answers over a folder of tables.
 """

@@ -63,13 +63,12 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
     prepared = materialize(ledger.prepare_lines(_sheet_lines(warehouse, settings), assets, catalog))
     counted = materialize(ledger.count_all(prepared, settings))
+    touched = {"filled": F.count_if("details_filled"), "overridden": F.count_if("type_overridden")}
     units, received, kept = side_by_side(
         warehouse.spark,
         lambda: warehouse.table(LEDGER).replace(ledger.ledger_units(counted, catalog, settings=settings)).count(),
         lambda: measure(prepared, lines=F.count("*"), excluded=F.count_if(lines.on_test_plate(settings))),
-        lambda: measure(
-            counted, kept=F.count("*"), filled=F.count_if("details_filled"), overridden=F.count_if("type_overridden")
-        ),
+        lambda: measure(counted, kept=F.count("*"), **touched),
     )
     return report("ledger_rebuild", **received, **kept, units=units)
 

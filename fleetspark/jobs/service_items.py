@@ -1,14 +1,12 @@
 """Building the service-item sheet from the stored work orders."""
 
-from pyspark.sql import functions as F
-
 from fleetspark.config import DEFAULTS, Settings
-from fleetspark.functions.text import clean_cells
+from fleetspark.functions.text import clean_cells, is_blank
 from fleetspark.jobs.report import Report, report
 from fleetspark.jobs.work_orders import WORK_ORDERS
 from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.ordered import KeyedOrder, row_number
-from fleetspark.operators.parallel import side_by_side
+from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import service_items, spares
 from fleetspark.plans.lines import SERVICE_ITEMS
 from fleetspark.sources.warehouse import Warehouse
@@ -21,7 +19,7 @@ IGNORED = "service_items_ignored"
 def build_service_items(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the service items, their piece-by-piece detail and the list of ignored pieces."""
     catalog, assets = warehouse.read("part_catalog"), warehouse.read("assets")
-    orders = clean_cells(warehouse.read_declared(WORK_ORDERS)).where(F.isnotnull("order_id"))
+    orders = clean_cells(spread_scan(warehouse.read_declared(WORK_ORDERS).where(~is_blank("order_id"))))
     orders = orders.drop("customer_problems", "action_description", "customer_name", "driver_category", "total_price")
     named = spares.name_pieces(spares.explode_pieces(orders), catalog, settings)
 

@@ -43,7 +43,7 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
 
     The upload's ``row_id`` values must not be in use for other rows of the target.
     """
-    enriched = sheets.enrich_upload(with_missing(upload, SCHEMAS[PART_USAGE]), warehouse.read("assets"))
+    enriched = sheets.enrich_upload(with_missing(spread_scan(upload), SCHEMAS[PART_USAGE]), warehouse.read("assets"))
     in_time_order = [F.isnull("created_at"), "created_at", "row_id"]
     appended = append_new_keys(warehouse.table(target), enriched, ORDER_LINE_KEY, in_time_order).count()
     return report("usage_load", appended=appended, skipped=upload.count() - appended)
@@ -66,7 +66,7 @@ def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, se
 def backfill_usage(warehouse: Warehouse) -> Report:
     """Patch blank and placeholder vehicle details in the usage sheet, and keep the list of patches."""
     table = warehouse.table(PART_USAGE)
-    sheet = warehouse.read_declared(PART_USAGE)
+    sheet = spread_scan(warehouse.read_declared(PART_USAGE))
     patches = warehouse.table(USAGE_PATCHES).replace(sheets.missing_cell_patches(sheet, warehouse.read("assets")))
     checked, patched = side_by_side(
         warehouse.spark,
@@ -86,7 +86,7 @@ def reenrich(warehouse: Warehouse, names: Sequence[str] = SOURCES, dry_run: bool
 
     def enrich(name: str) -> DataFrame:
         before = warehouse.read(name)
-        after = sheets.fill_blanks_from_assets(before, warehouse.read("assets"))
+        after = sheets.fill_blanks_from_assets(spread_scan(before), warehouse.read("assets"))
         if not dry_run:
             after = warehouse.table(name).replace(after)
         return stack(

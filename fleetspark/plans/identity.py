@@ -109,9 +109,8 @@ def resolve_vehicles(submissions: DataFrame, assets: DataFrame, settings: Settin
 def screen(submissions: DataFrame, known: DataFrame) -> DataFrame:
     """The row-by-row check for streams: add ``event_at``, ``vehicle_vin`` and any ``reject_reason``."""
     event_at = F.coalesce("created_at", "completed_at")
-    reason = F.when(event_at.isNull(), MISSING_TIME).when(
-        F.isnull("vehicle_vin") & ~is_private_rider(), UNKNOWN_PLATE
-    )
+    stranger = F.isnull("vehicle_vin") & ~is_private_rider()
+    reason = F.when(event_at.isNull(), MISSING_TIME).when(stranger, UNKNOWN_PLATE)
     identified = lookup(submissions, known.select("known_plate", "vehicle_vin"), {"known_plate": F.col(_PLATE)})
     return identified.withColumns({"event_at": event_at, "reject_reason": reason})
 

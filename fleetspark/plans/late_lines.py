@@ -16,12 +16,11 @@ from fleetspark.functions.times import month_of, time_literal
 from fleetspark.operators.keyed import lookup, stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import ledger, lines
+from fleetspark.plans.lines import LINE_ID, OWN_DETAILS
 
 # Redone units take the place of the stored ones with the same values in these columns.
 VEHICLE_MONTH = ("vehicle_plate", "month")
 
-# The details in which a vehicle's lines can differ; the delivery date is always the asset's.
-_PASSED_ON = ("customer_type", "bike_type")
 _PLATE = ["vehicle_plate"]
 
 
@@ -31,13 +30,13 @@ def reopened_vehicles(arrived: DataFrame, received: DataFrame) -> DataFrame:
     A detail also fills backward to lines that have none before them. A vehicle whose settled lines lack
     a detail that now arrives is therefore redone whole.
     """
-    offers = [F.bool_or(F.isnotnull(name)).alias(f"offers_{name}") for name in _PASSED_ON]
+    offers = [F.bool_or(F.isnotnull(name)).alias(f"offers_{name}") for name in OWN_DETAILS]
     starts = materialize(arrived.groupBy(_PLATE).agg(F.min(_month()).alias("since"), *offers))
-    position = F.struct("created_at", *lines.LINE_ID)
-    last_known = [F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in _PASSED_ON]
+    position = F.struct("created_at", *LINE_ID)
+    last_known = [F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in OWN_DETAILS]
     settled = _joined(received, starts).where(~_is_open()).groupBy(_PLATE).agg(F.struct(*last_known).alias("known"))
 
-    fills_backward = any_of(F.col(f"offers_{name}") & F.isnull(f"known.{name}") for name in _PASSED_ON)
+    fills_backward = any_of(F.col(f"offers_{name}") & F.isnull(f"known.{name}") for name in OWN_DETAILS)
     partly = F.isnotnull("known") & ~fills_backward
     return lookup(starts, settled, _PLATE, nulls_match=True).select(
         *_PLATE, F.when(partly, F.col("since")).alias("since"), "known.*"
@@ -53,6 +52,7 @@ def redone_units(
 ) -> DataFrame:
     """The units of the reopened months, as a rebuild from all ``received`` lines would give them."""
     open_lines = _joined(received, reopened).where(_is_open() & ~lines.on_test_plate(settings))
+    # One stand-in line per vehicle passes on the details that were known before the reopened months.
     forerunners = reopened.where(F.isnotnull("since")).withColumn("created_at", time_literal(datetime.min))
     history = lines.line_history(received)
     informed = history.partition(stack([open_lines, forerunners]))

@@ -183,7 +183,7 @@ def backlog(marked: DataFrame) -> DataFrame:
 
 def new_with_history(marked: DataFrame) -> DataFrame:
     """The new lines whole, and of their vehicles' older lines only what can fill in a detail."""
-    giving = {*LINE_ID, "is_new", "vehicle_plate", "created_at", "customer_type", "bike_type"}
+    giving = {*LINE_ID, "is_new", "vehicle_plate", "created_at", *line_plans.OWN_DETAILS}
     if_new = {name: F.when(F.col("is_new"), F.col(name)) for name in marked.columns if name not in giving}
     return narrowed_to(marked, marked.where("is_new"), ["vehicle_plate"]).withColumns(if_new)
 

@@ -28,6 +28,9 @@ WIDTHS = {
     "service_location_name": 100,
 }
 
+# The details in which a vehicle's lines can differ; the delivery date is always the asset's.
+OWN_DETAILS = ("customer_type", "bike_type")
+
 _ASSET_COLUMNS = (*VEHICLE_DETAILS, "alt_customer_type", "alt_bike_type")
 
 # Gives, for a vehicle detail that is still null after the vehicle's other lines were consulted, a value.
@@ -74,7 +77,7 @@ def line_history(lines: DataFrame) -> KeyedOrder:
 
 def with_asset_details(lines: DataFrame, assets: DataFrame) -> DataFrame:
     """Complete each line's vehicle details from its asset, and keep the asset's older fallback columns."""
-    own_first = {name: F.coalesce(name, f"asset_{name}") for name in ("customer_type", "bike_type")}
+    own_first = {name: F.coalesce(name, f"asset_{name}") for name in OWN_DETAILS}
     return (
         with_asset(lines, assets, "vehicle_plate", *_ASSET_COLUMNS)
         .withColumns(own_first)
@@ -102,7 +105,7 @@ def fill_details(
     ``type_overridden`` mark the lines that these steps changed.
     """
     customers = settings.customers
-    filled = history.fill(lines.withColumn("_given", F.struct(*VEHICLE_DETAILS)), VEHICLE_DETAILS)
+    filled = history.fill(lines.withColumn("_given", F.struct(*VEHICLE_DETAILS)), OWN_DETAILS)
     if last_resort is not None:
         filled = filled.withColumns({name: F.coalesce(name, last_resort(name)) for name in VEHICLE_DETAILS})
     overridden = (

@@ -37,11 +37,10 @@ def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> Data
     else:
         queued = lookup(queued, _used_ids(stored, stamped), ["_first_id"])
 
-    turn = F.least(F.col("_turn"), F.lit(SEQUENCES + 1)).cast("int")
+    turn = F.col("_turn").cast("int")
     enough = F.sequence(F.lit(0), F.least(turn + F.size("_used"), F.lit(SEQUENCES)) - 1)
-    sequence = F.when(F.isnotnull("_used"), F.get(F.array_except(enough, "_used"), turn - 1)).when(
-        turn <= SEQUENCES, turn - 1
-    )
+    free = F.when(F.isnull("_used"), turn - 1).otherwise(F.get(F.array_except(enough, "_used"), turn - 1))
+    sequence = F.when(F.col("_turn") <= SEQUENCES, free)
     regular = (F.col("_first_id") + F.col("sequence")).cast("string")
     extra = F.concat_ws("-", "_first_id", F.ifnull("_extras", F.lit(0)) + F.col("_turn"))
     return (

@@ -8,7 +8,7 @@ from fleetspark.jobs.report import report
 from fleetspark.models import complaint_labels
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import complaints
-from fleetspark.queries.inputs import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_order_texts, read_table
 
 
 def complaint_dictionary(spark: SparkSession, data: Data) -> DataFrame:
@@ -18,13 +18,13 @@ def complaint_dictionary(spark: SparkSession, data: Data) -> DataFrame:
 
 def normalize_complaints(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each work order's complaint in standard problem names, tolerating typos and word order."""
-    orders = read_work_orders(spark, data, "customer_problems")
+    orders = read_order_texts(spark, data, "customer_problems")
     return complaints.normalize(orders, read_table(spark, data, "complaint_phrases"), settings).drop("problems")
 
 
 def complaint_matches(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Each complaint split into fragments, with the wording and problem that each was taken for."""
-    orders = read_work_orders(spark, data, "customer_problems")
+    orders = read_order_texts(spark, data, "customer_problems")
     return complaints.explain_matches(orders, read_table(spark, data, "complaint_phrases"), settings)
 
 
@@ -32,7 +32,7 @@ def recurring_issues(
     spark: SparkSession, data: Data, within_days: int = 30, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Vehicles that soon came back with the same standard problem."""
-    orders = read_work_orders(spark, data, "vehicle_license_plate", "created_at", "customer_problems")
+    orders = read_order_texts(spark, data, "vehicle_license_plate", "created_at", "customer_problems")
     return complaints.recurring(orders, read_table(spark, data, "complaint_phrases"), within_days, settings)
 
 
@@ -40,7 +40,7 @@ def approx_unknown_complaints(
     spark: SparkSession, data: Data, min_share: float = 0.002, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The most frequent complaint wordings that the dictionary lacks."""
-    orders = read_work_orders(spark, data, "customer_problems")
+    orders = read_order_texts(spark, data, "customer_problems")
     return complaints.frequent_unknown(orders, read_table(spark, data, "complaint_phrases"), min_share, settings)
 
 
@@ -51,5 +51,5 @@ def complaint_classifier(spark: SparkSession, data: Data, folds: int = 5, settin
     model = complaint_labels.LabelModel.fit(examples.where(~held_out))
     report("complaint_classifier", **model.accuracy(examples.where(held_out)).first().asDict())
 
-    wordings = materialize(complaints.fragment_counts(read_work_orders(spark, data, "customer_problems"), settings))
+    wordings = materialize(complaints.fragment_counts(read_order_texts(spark, data, "customer_problems"), settings))
     return model.predict(wordings.withColumnRenamed("fragment", "text")).withColumnRenamed("text", "fragment")

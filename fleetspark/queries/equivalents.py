@@ -5,6 +5,7 @@ subqueries are in ``sql/steps`` and shared expressions in ``sql/cells``.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
@@ -16,6 +17,7 @@ def names() -> list[str]:
     return sorted(file.stem for file in _FOLDER.glob("*.sql"))
 
 
+@cache
 def statement(name: str) -> str:
     """One self-contained statement over the input tables."""
     (file,) = _FOLDER.rglob(f"{name}.sql")

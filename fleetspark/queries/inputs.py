@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
 from fleetspark.jobs.ledger import decided_ledger
+from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans.history import HistoryFilter
 from fleetspark.sources.warehouse import Warehouse
 
@@ -29,6 +30,11 @@ def read_work_orders(spark: SparkSession, data: Data, *columns: str) -> DataFram
     return clean_cells(read_table(spark, data, "work_orders"), "row_id", *columns)
 
 
+def read_order_texts(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    """As ``read_work_orders``, but on all cores even if the table is small, for work on its free text."""
+    return clean_cells(spread_scan(read_table(spark, data, "work_orders")), "row_id", *columns)
+
+
 def read_decided_units(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole ledger with each unit's age, counters and coverage: as stored, or else worked out now."""
     return decided_ledger(as_warehouse(spark, data), settings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.plans import spares
-from fleetspark.queries.inputs import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_order_texts, read_table
 
 
 def explode_item_list(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,4 +36,4 @@ def ignored_parts_report(spark: SparkSession, data: Data, settings: Settings = D
 
 
 def _pieces(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
-    return spares.explode_pieces(read_work_orders(spark, data, "item_name", "color", "bike_type", *columns))
+    return spares.explode_pieces(read_order_texts(spark, data, "item_name", "color", "bike_type", *columns))

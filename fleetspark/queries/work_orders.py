@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.times import iso_text
 from fleetspark.plans import identity, order_ids, timeline, visits
-from fleetspark.queries.inputs import Data, read_table, read_work_orders
+from fleetspark.queries.inputs import Data, read_order_texts, read_table, read_work_orders
 
 
 def impute_timeline(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
@@ -44,7 +44,7 @@ def rider_habits(spark: SparkSession, data: Data) -> DataFrame:
 
 def work_orders_json_export(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer class, ISO time and JSON documents that the workshop system imports."""
-    orders = read_work_orders(spark, data, "customer_type", "created_at", "odometer", "customer_problems")
+    orders = read_order_texts(spark, data, "customer_type", "created_at", "odometer", "customer_problems")
     return visits.with_export_columns(orders, settings).select(
         "row_id",
         "customer_class",

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as Parquet files land in a folder.
 
-Each records its batch number in the same write as the batch's rows, so a restart neither loses nor
-repeats any. None uses a watermark: records arrive months late and must still count.
+A write either records its batch number together with its rows or is harmless to repeat, so a restart
+neither loses nor repeats a row. No stream uses a watermark: records arrive months late and must
+still count.
 """
