@@ -1,3 +1,4 @@
+-- Holds for sheets that have rows; for an empty one the query also reports its zero counts.
 SELECT
     sheet, column_name, count(*) AS total_rows, count(*) - count(cell) AS missing_before,
     count(*) - count(coalesce(cell, listed)) AS missing_after
