@@ -5,19 +5,26 @@ come from an equi-join of one side's segments with the other side's substrings,
 measured. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 
 The joins take a table of distinct ``text`` values and one of distinct ``entry`` values, and keep any
-other columns of both. A pair may come back more than once.
+other columns of both. A pair may come back more than once. The entries are a dictionary, and their longest
+one bounds the work: however long a text is, it costs time in proportion to its length.
 """
 
+import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numbers import div
-from fleetspark.functions.text import find_all
+from fleetspark.functions.text import ColumnOrName, as_column, find_all
 
 # A segment is looked up by this many of its characters at most.
 _SEED_LENGTH = 6
+# The dictionary's seeds are broadcast if they carry no more characters than this. Those of texts never are.
+_BROADCAST_CHARACTERS = 20_000_000
+# A text's windows begin this many times the longest entry apart.
+_WINDOW_STRIDE = 3
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -27,16 +34,14 @@ def exact_share(threshold: float) -> Fraction:
 
 def similar_texts(texts: DataFrame, entries: DataFrame, at_least: Fraction) -> DataFrame:
     """Pairs with ``agreeing / length >= at_least``: the longer length less the edit distance, over it."""
-    hits = _seed_hits(entries, "entry", texts, "text", (1 - at_least) / at_least)
-    tail = F.col("haystack_length") - F.col("needle_length") - F.col("offset")
-    length = F.greatest("needle_length", "haystack_length")
-    pairs = hits.where(F.abs("offset") + F.abs(tail) <= F.col("edits")).select(
-        *texts.columns,
-        *entries.columns,
-        (length - F.levenshtein("text", "entry")).alias("agreeing"),
-        length.alias("length"),
-    )
-    return _reaching(pairs, at_least)
+    dictionary = _measure(entries)
+    comparable = texts.where(F.length("text") <= math.floor(dictionary.longest / at_least))
+    seeds = _segments(entries, "entry", (1 - at_least) / at_least).hint(dictionary.join)
+    hits = _seed_hits(seeds, _substrings(comparable, "text"), "text")
+    tail = F.length("text") - F.col("needle_length") - F.col("offset")
+    length = F.greatest("needle_length", F.length("text"))
+    agreeing = _agreeing("text", "entry", length, F.abs("offset") + F.abs(tail) <= F.col("edits"))
+    return _reaching(hits.select(*texts.columns, *entries.columns, agreeing, length.alias("length")), at_least)
 
 
 def similar_parts(texts: DataFrame, entries: DataFrame, at_least: Fraction, length_ratio: float = 1.0) -> DataFrame:
@@ -44,25 +49,32 @@ def similar_parts(texts: DataFrame, entries: DataFrame, at_least: Fraction, leng
 
     The longer side must be at least ``length_ratio`` times as long.
     """
+    dictionary = _measure(entries)
 
-    def inside(needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str) -> DataFrame:
-        hits = _seed_hits(needles, needle, haystacks, haystack, 1 - at_least)
+    def inside(hits: DataFrame, needle: str, haystack: str, whole_length: Column, *columns: str) -> DataFrame:
         length = F.col("needle_length")
         # Between equally long strings every insertion costs a deletion too, which halves the drift.
         drift = div(F.col("edits"), 2)
         earliest = F.greatest(F.col("offset") - drift, F.lit(0))
-        latest = F.least(F.col("offset") + drift, F.col("haystack_length") - length)
-        placed = hits.where((F.col("haystack_length") >= length * length_ratio) & (earliest <= latest))
-        window = F.substr(haystack, F.col("start").cast("int") + 1, length)
+        latest = F.least(F.col("offset") + drift, F.length(haystack) - length)
+        placed = hits.where(F.col("is_whole") & (whole_length >= length * length_ratio) & (earliest <= latest))
+        part = F.substr(haystack, F.col("start").cast("int") + 1, length)
         return placed.withColumn("start", F.explode(F.sequence(earliest, latest))).select(
-            *texts.columns,
-            *entries.columns,
-            (length - F.levenshtein(needle, window)).alias("agreeing"),
-            length.alias("length"),
+            *columns, *entries.columns, _agreeing(needle, part, length), length.alias("length")
         )
 
-    pairs = inside(texts, "text", entries, "entry").union(inside(entries, "entry", texts, "text"))
-    return _reaching(pairs, at_least)
+    short = _segments(texts.where(F.length("text") * length_ratio <= dictionary.longest), "text", 1 - at_least)
+    hits = _seed_hits(short, _substrings(entries, "entry").hint(dictionary.join), "entry")
+    in_entries = inside(hits, "text", "entry", F.length("entry"), *texts.columns)
+
+    # Texts are searched in windows that overlap by the longest entry, and only a digest of the whole goes along.
+    named, stride = texts.withColumn("_digest", F.md5("text")), _WINDOW_STRIDE * dictionary.longest
+    windows = F.explode(find_all("text", f"(?s)(?=(.{{1,{stride + dictionary.longest}}})).{{1,{stride}}}", 1))
+    windows = named.select("_digest", F.length("text").alias("_whole"), windows.alias("window"))
+    seeds = _segments(entries, "entry", 1 - at_least).hint(dictionary.join)
+    hits = _seed_hits(seeds, _substrings(windows, "window"), "window")
+    found = _reaching(inside(hits, "entry", "window", F.col("_whole"), "_digest"), at_least).distinct()
+    return _reaching(in_entries, at_least).unionByName(found.join(named.hint("merge"), "_digest").drop("_digest"))
 
 
 def with_deletions(rows: DataFrame, column: str, deletions: int) -> DataFrame:
@@ -81,29 +93,57 @@ def with_deletions(rows: DataFrame, column: str, deletions: int) -> DataFrame:
     return rows.withColumn("variant", F.explode(variants))
 
 
-def _seed_hits(
-    needles: DataFrame, needle: str, haystacks: DataFrame, haystack: str, edits_per_character: Fraction
-) -> DataFrame:
-    """Where a segment of a needle occurs in a haystack, with the ``offset`` of the needle's start."""
+class _Dictionary(NamedTuple):
+    longest: int
+    join: str
+
+
+def _measure(entries: DataFrame) -> _Dictionary:
+    length = F.length("entry").cast("long")
+    longest, carried = entries.agg(F.max(length), F.sum(length * length * _SEED_LENGTH)).first()
+    return _Dictionary(longest or 1, "broadcast" if (carried or 0) <= _BROADCAST_CHARACTERS else "merge")
+
+
+def _segments(needles: DataFrame, needle: str, edits_per_character: Fraction) -> DataFrame:
+    """Each needle cut into one ``segment`` more than it may have ``edits``."""
     length = F.col("needle_length").cast("long")
     edits = div(length * edits_per_character.numerator, edits_per_character.denominator)
     start, end = (div((F.col("number") + step) * length, F.col("edits") + 1).cast("int") for step in (0, 1))
-    seeds = (
+    return (
         needles.withColumn("needle_length", F.length(needle))
         .withColumn("edits", edits)
         .withColumn("number", F.explode(F.sequence(F.lit(0), "edits")))
         .withColumns({"segment_start": start, "segment": F.substr(needle, start + 1, end - start)})
         .withColumn("seed", F.substring("segment", 1, _SEED_LENGTH))
     )
+
+
+def _substrings(haystacks: DataFrame, haystack: str) -> DataFrame:
+    """Every ``seed`` that a haystack has, with its ``place``."""
     ahead = find_all(haystack, f"(?s)(?=(.{{1,{_SEED_LENGTH}}})).", 1)
-    substrings = (
-        haystacks.withColumn("haystack_length", F.length(haystack))
-        .select("*", F.posexplode(ahead).alias("place", "ahead"))
+    return (
+        haystacks.select("*", F.posexplode(ahead).alias("place", "ahead"))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
         .withColumn("seed", F.left("ahead", "size"))
     )
+
+
+def _seed_hits(segments: DataFrame, substrings: DataFrame, haystack: str) -> DataFrame:
+    """Where a segment's seed occurs: whether the segment ``is_whole`` there, and the needle's ``offset``."""
     is_whole = F.substr(haystack, F.col("place") + 1, F.length("segment")) == F.col("segment")
-    return substrings.join(seeds, "seed").where(is_whole).withColumn("offset", F.col("place") - F.col("segment_start"))
+    offset = F.col("place") - F.col("segment_start")
+    return substrings.join(segments, "seed").withColumns({"is_whole": is_whole, "offset": offset})
+
+
+def _agreeing(one: ColumnOrName, other: ColumnOrName, length: Column, hopeful: Column | bool = True) -> Column:
+    """``length`` less the edit distance, or less than nothing beyond the allowed ``edits``.
+
+    Spark reorders filters freely, so the cheap checks guard the distance inside the expression.
+    """
+    distance = F.call_function("levenshtein", as_column(one), as_column(other), F.col("edits").cast("int"))
+    # Beyond its limit the distance is -1, which this turns into more than the length.
+    bounded = F.pmod(distance, length + 2)
+    return F.when(F.col("is_whole") & hopeful, length - bounded).alias("agreeing")
 
 
 def _reaching(pairs: DataFrame, at_least: Fraction) -> DataFrame:
