@@ -119,18 +119,21 @@ class KeyedOrder:
 
     Null keys form a group like any other. Without keys the order is global. Unless ``sample`` is small,
     creating the order runs one narrow job over it. It may be any table with about the same keys as
-    those scanned later, typically an earlier and cheaper step.
+    those scanned later, typically an earlier and cheaper step. Spark's estimate of its size ignores the rows
+    that an explode adds, so give their true ``count`` after one.
     """
 
-    def __init__(self, sample: DataFrame, keys: Sequence[str], by: Sequence[str], ids: Sequence[str]):
+    def __init__(
+        self, sample: DataFrame, keys: Sequence[str], by: Sequence[str], ids: Sequence[str], count: int | None = None
+    ):
         self.keys = list(keys)
         self.columns = [*by, *ids]
         self._key_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
         fields = [self._key_hash]
         for column in self.columns:
             fields += [f"isnull(`{column}`)", f"`{column}`"]
-        self._position = F.expr(f"struct({', '.join(f'{field} AS f{place}' for place, field in enumerate(fields))})")
-        self._cuts = self._find_cuts(sample, ids)
+        self.position = F.expr(f"struct({', '.join(f'{field} AS f{place}' for place, field in enumerate(fields))})")
+        self._cuts = self._find_cuts(sample, ids, count)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -147,16 +150,15 @@ class KeyedOrder:
         """True where no key column is null."""
         return all_of(F.isnotnull(key) for key in self.keys)
 
+    @property
+    def slice_keys(self) -> list[str]:
+        """The columns by which ``partition`` shuffles. Within them, rows are ordered by ``position``."""
+        return [*self.keys, SLICE] if self.has_hot_keys else self.keys
+
     def partition(self, rows: DataFrame) -> DataFrame:
         """Shuffle once for several scans of this order. Adds ``SLICE``, to be dropped after the last."""
         return rows if SLICE in rows.columns else self._shuffle(self._with_slice(rows))
 
-    def arrange(self, rows: DataFrame, starts: str) -> DataFrame:
-        """Partition and sort the rows for a sequential pass; ``starts`` marks each slice's first row."""
-        window = self._sorted(Window.partitionBy(*self._slice_keys), self.columns)
-        marked = self.partition(rows).withColumn(starts, F.lag(F.lit(False), 1, True).over(window))
-        return marked.sortWithinPartitions(*self._slice_keys, *map(F.asc_nulls_last, self.columns))
-
     def scan(
         self, rows: DataFrame, within: Sequence[str] = (), outline: DataFrame | None = None, **measures: Measure
     ) -> DataFrame:
@@ -165,7 +167,7 @@ class KeyedOrder:
         Hot keys are read twice. If ``rows`` are costly, the first reading can use an ``outline``: the
         same rows with just the columns that the order and the measures need.
         """
-        group = Window.partitionBy(*self._slice_keys, *within)
+        group = Window.partitionBy(*self.slice_keys, *within)
         results = {
             name: measure.fold(measure.value).over(self._frame(group, self.columns, measure, measure.span))
             for name, measure in measures.items()
@@ -178,7 +180,7 @@ class KeyedOrder:
         carried = {name: f"_carried_{name}" for name in measures}
         summarized = sliced if outline is None else self._with_slice(outline)
         carries = self._carries(summarized, within, {carried[name]: measures[name] for name in measures})
-        informed = lookup(sliced, carries, [*self._slice_keys, *within], nulls_match=True)
+        informed = lookup(sliced, carries, [*self.slice_keys, *within], nulls_match=True)
         joined = {name: measures[name].join(results[name], F.col(carried[name])) for name in measures}
         if partitioned:
             return informed.withColumns(joined).drop(*carried.values())
@@ -199,11 +201,7 @@ class KeyedOrder:
         }
         return self.scan(rows, **measures).withColumns(filled).drop(*measures)
 
-    @property
-    def _slice_keys(self) -> list[str]:
-        return [*self.keys, SLICE] if self.has_hot_keys else self.keys
-
-    def _find_cuts(self, sample: DataFrame, ids: Sequence[str]) -> list[tuple[int, str]]:
+    def _find_cuts(self, sample: DataFrame, ids: Sequence[str], count: int | None) -> list[tuple[int, str]]:
         """The sorted cuts, as key hash and position in JSON: every eighth of a key's sampled rows.
 
         Where the sample reaches its bound, slices grow instead of multiplying.
@@ -212,11 +210,13 @@ class KeyedOrder:
         slice_rows = int(conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
         max_slices = int(conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
         small = is_small(sample)
-        if small and estimated_bytes(sample) < slice_rows * _BYTES_PER_ROW:
+        if count is None and small:
+            count = estimated_bytes(sample) // _BYTES_PER_ROW
+        if count is not None and count < slice_rows:
             return []
         draw = draw_share("cut", *ids)
         drawn = sample.where(draw < _SAMPLES_PER_SLICE / slice_rows)
-        drawn = drawn.select(draw.alias("draw"), self._position.alias("position"))
+        drawn = drawn.select(draw.alias("draw"), self.position.alias("position"))
         if not small:
             drawn = drawn.repartition(_THINNING_TASKS, "draw")
         drawn = drawn.orderBy("draw").limit(_SAMPLES_PER_SLICE * max_slices).orderBy("position")
@@ -232,7 +232,7 @@ class KeyedOrder:
         if not self.has_hot_keys:
             return rows.withColumn(SLICE, F.lit(0))
         hot, positions = self.is_hot, [position for _, position in self._cuts]
-        rows = rows.withColumns({"_position": F.when(hot, self._position), SLICE: F.when(hot, 0)})
+        rows = rows.withColumns({"_position": F.when(hot, self.position), SLICE: F.when(hot, 0)})
         kind = ArrayType(rows.schema["_position"].dataType)
         for bit in reversed(range(len(positions).bit_length())):
             middles = F.from_json(F.lit(f"[{','.join(positions[2**bit - 1 :: 2 * 2**bit])}]"), kind, _JSON_OPTIONS)
@@ -242,7 +242,7 @@ class KeyedOrder:
 
     def _shuffle(self, sliced: DataFrame) -> DataFrame:
         if self.keys:
-            return sliced.repartition(*self._slice_keys)
+            return sliced.repartition(*self.slice_keys)
         # One partition per slice, in order, so that a globally numbered table is also globally sorted.
         return sliced.repartitionById(len(self._cuts) + 2, F.col(SLICE))
 
@@ -250,8 +250,8 @@ class KeyedOrder:
         """For every slice of a hot key, each measure over the key's other slices."""
         summaries = (
             sliced.where(self.is_hot)
-            .groupBy(*self._slice_keys, *within)
-            .agg(*(measure.summary(self._position).alias(name) for name, measure in measures.items()))
+            .groupBy(*self.slice_keys, *within)
+            .agg(*(measure.summary(self.position).alias(name) for name, measure in measures.items()))
         )
         group = Window.partitionBy(*self.keys, *within)
         across = {}

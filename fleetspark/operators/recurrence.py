@@ -1,8 +1,8 @@
 """A running value that, row by row, either takes the row's reading or moves on by the row's gain.
 
 Whether a reading is taken depends on the previous result, which no window function can express.
-Spark works out everything else beforehand, as ranges of previous values for which the reading stands,
-so Python only compares and adds while sorted Arrow batches stream through it.
+Everything else is worked out beforehand, as ranges of previous values for which the reading stands. The
+rows of each slice, which are bounded in number, are then gathered and folded by comparing and adding.
 
 The slices of a hot key run in parallel although each needs the result of the one before. A slice
 nearly always ends as it would from a fresh start, because it takes some reading on the way, or else
@@ -11,18 +11,20 @@ wrong guess until the chain is confirmed from end to end. The result is exact.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder
 
 _LARGEST = 2**63 - 1
+# A fold that keeps every value copies its array at each step, so that is done in chunks of so many rows.
+_CHUNK_ROWS = 128
+_TRIALS = pa.schema({"_name": pa.string(), "_entry": pa.int64(), "_takes": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -49,110 +51,97 @@ class Step:
 
 def follow(rows: DataFrame, order: KeyedOrder, **passes: Step) -> DataFrame:
     """Add one running value per pass. A pass may use those before it; all share one shuffle and sort."""
-    slice_name = F.when(F.col(SLICE) > 0, F.to_json(F.struct(*order.keys, SLICE)))
-    rows = order.arrange(rows, "_starts").withColumn("_name", slice_name)
+    name = F.when(order.is_hot, F.to_json(F.struct(*order.slice_keys)))
+    rows = order.partition(rows)
     for result, step in passes.items():
-        rows = rows.withColumn("_step", step.packed())
-        entries = _entry_values(rows, order) if order.has_hot_keys else {}
-        schema = StructType([*rows.schema, StructField(result, LongType())])
-        rows = rows.mapInArrow(_final_pass(result, entries), schema)
-    return rows.drop(SLICE, "_starts", "_name", "_step")
+        others = F.struct(*(column for column in rows.columns if column not in order.slice_keys))
+        gathered = F.collect_list(F.struct(order.position, step.packed().alias("step"), others.alias("row")))
+        slices = rows.groupBy(*order.slice_keys).agg(F.sort_array(gathered).alias("_rows")).withColumn("_name", name)
+        if order.has_hot_keys:
+            slices = materialize(slices)
+            entries = _entry_values(slices.where(F.isnotnull("_name")), order)
+            slices = slices.join(_trials(slices, ((*entry, True) for entry in entries.items())), "_name", "left")
+        else:
+            slices = slices.withColumn("_entry", F.lit(None).cast("long"))
+        rows = _unfold(slices, order, result)
+    return rows.drop(SLICE)
 
 
-def _entry_values(rows: DataFrame, order: KeyedOrder) -> dict[str, int | None]:
+def _advance(value: Column, step: Column, takes: Column | bool = True) -> Column:
+    from_lowest = (step.take_from >= 0) & value.between(step.take_from, step.reading)
+    stands = value.isNull() | (value < step.take_below) | (value > step.take_above) | from_lowest
+    grown = F.try_add(value, step.gain)
+    rounded = F.when(step.half, F.try_add(grown, grown % 2)).otherwise(grown)
+    return F.when(stands & takes, step.reading).otherwise(F.ifnull(rounded, F.lit(_LARGEST)))
+
+
+def _running(items: Column, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The ``first`` value, and then that after each item."""
+    return F.aggregate(
+        items, F.array(first), lambda values, item: F.concat(values, F.array(advance(F.element_at(values, -1), item)))
+    )
+
+
+def _unfold(slices: DataFrame, order: KeyedOrder, result: str) -> DataFrame:
+    """The slices' rows again, with their values: first those with which the chunks begin, then those within."""
+
+    def after_row(value: Column, row: Column) -> Column:
+        return _advance(value, row.step)
+
+    def chunk_from(start: Column) -> Column:
+        places = F.sequence(start, F.least(start + _CHUNK_ROWS, F.size("_rows")) - 1)
+        return F.transform(places, lambda place: F.get("_rows", place))
+
+    chunks = F.transform(F.sequence(F.lit(0), F.size("_rows") - 1, F.lit(_CHUNK_ROWS)), chunk_from)
+    leading = F.slice("_chunks", 1, F.size("_chunks") - 1)
+    entries = _running(leading, F.col("_entry"), lambda value, chunk: F.aggregate(chunk, value, after_row))
+    entered = F.zip_with("_chunks", entries, lambda rows, entry: F.struct(rows.alias("_rows"), entry.alias("_entry")))
+    chunked = slices.withColumn("_chunks", chunks).select(*order.slice_keys, F.inline_outer(entered))
+    valued = chunked.withColumn("_values", _running(F.col("_rows"), F.col("_entry"), after_row))
+    single = valued.select(*order.slice_keys, "_values", F.posexplode_outer("_rows.row").alias("_place", "_row"))
+    return single.select(*order.slice_keys, "_row.*", F.get("_values", F.col("_place") + 1).alias(result))
+
+
+def _trials(slices: DataFrame, trials: Iterable[tuple]) -> DataFrame:
+    """A few rows per slice, of which there is a bounded number."""
+    table = pa.Table.from_pylist([dict(zip(_TRIALS.names, trial)) for trial in trials], _TRIALS)
+    return F.broadcast(slices.sparkSession.createDataFrame(table))
+
+
+def _try_entries(hot: DataFrame, trials: Iterable[tuple]) -> list:
+    """One round: the value with which each named slice ends, from an entry value and with or without readings."""
+    result = F.aggregate("_rows.step", "_entry", lambda value, step: _advance(value, step, F.col("_takes")))
+    return hot.join(_trials(hot, trials), "_name").select(*_TRIALS.names, result).collect()
+
+
+def _entry_values(hot: DataFrame, order: KeyedOrder) -> dict[str, int | None]:
     """The value with which each slice of a hot key begins. Only a few numbers per slice are collected."""
-    hot = materialize(rows.where(order.is_hot).select(*order.keys, *order.columns, SLICE, "_name", "_step"))
     chains = defaultdict(list)
-    slices = hot.select(F.to_json(F.struct(*order.keys)), SLICE, "_name").distinct()
-    for key, _, name in sorted(slices.collect()):
+    for key, _, name in sorted(hot.select(F.to_json(F.struct(*order.keys)), SLICE, "_name").collect()):
         chains[key].append(name)
 
     exits, gains = defaultdict(dict), defaultdict(dict)
     # Halves round to even, so the summed gains are measured from an even and from an odd value.
-    trials = {name: [(None, True), (0, False), (1, False)] for chain in chains.values() for name in chain}
+    openings = [(None, True), (0, False), (1, False)]
+    trials = [(name, *opening) for chain in chains.values() for name in chain for opening in openings]
     entries = {}
     while trials:
-        wanted = hot.sparkSession.createDataFrame([(name,) for name in trials], "_name string")
-        pending = order.arrange(lookup(hot, wanted, ["_name"], "left_semi"), "_starts")
-        outcomes = pending.select("_starts", "_name", "_step").mapInArrow(
-            _trial_pass(trials), "name string, entry long, takes boolean, result long"
-        )
-        for name, entry, takes, result in outcomes.collect():
+        for name, entry, takes, result in _try_entries(hot, trials):
             if takes:
                 exits[name][entry] = result
             else:
                 gains[name][entry] = result - entry
 
-        trials = {}
+        trials = []
         for chain in chains.values():
             resettled = coasting = None
             for name in chain:
                 known = exits[name]
                 entries[name] = resettled
-                if untried := {resettled, coasting} - known.keys():
-                    trials[name] = [(entry, True) for entry in untried]
+                trials += [(name, entry, True) for entry in {resettled, coasting} - known.keys()]
                 resettled = known.get(resettled, known[None])
                 if coasting in known:
                     coasting = known[coasting]
                 else:
                     coasting = min(coasting + gains[name][coasting % 2], _LARGEST)
     return entries
-
-
-def _task_helpers():
-    """Nested, so that they are shipped by value and executors do not need this package installed."""
-
-    def runs(batch):
-        """Split a batch where slices start: (starts a slice, the slice's name, its steps)."""
-        reading, *rules = batch.column("_step").flatten()
-        readings = [None if value < 0 else value for value in reading.fill_null(-1).to_numpy().tolist()]
-        steps = list(zip(readings, *(rule.to_numpy(zero_copy_only=False).tolist() for rule in rules)))
-        starts, names = batch.column("_starts").to_numpy(zero_copy_only=False).tolist(), batch.column("_name")
-        edges = [index for index, start in enumerate(starts) if start or index == 0]
-        for begin, end in zip(edges, [*edges[1:], len(steps)]):
-            yield starts[begin], names[begin].as_py(), steps[begin:end]
-
-    def walk(value, steps, takes=True):
-        values = []
-        for reading, gain, half, below, lowest, above in steps:
-            if takes and (value is None or value < below or value > above or 0 <= lowest <= value <= reading):
-                value = reading
-            else:
-                value += gain
-                value = min(value + value % 2 if half else value, _LARGEST)
-            values.append(value)
-        return values
-
-    return runs, walk
-
-
-def _final_pass(result: str, entries: dict):
-    runs, walk = _task_helpers()
-
-    def add_values(batches):
-        value = None
-        for batch in batches:
-            values = []
-            for starts, name, steps in runs(batch):
-                values += walk(entries.get(name) if starts else value, steps)
-                value = values[-1]
-            yield batch.append_column(result, pa.array(values, pa.int64()))
-
-    return add_values
-
-
-def _trial_pass(trials: dict):
-    runs, walk = _task_helpers()
-    schema = pa.schema({"name": pa.string(), "entry": pa.int64(), "takes": pa.bool_(), "result": pa.int64()})
-
-    def try_entries(batches):
-        reached = {}
-        for batch in batches:
-            for _, name, steps in runs(batch):
-                for entry, takes in trials[name]:
-                    trial = (name, entry, takes)
-                    reached[trial] = walk(reached.get(trial, entry), steps, takes)[-1]
-        outcomes = [dict(zip(schema.names, (*trial, result))) for trial, result in reached.items()]
-        yield pa.RecordBatch.from_pylist(outcomes, schema)
-
-    return try_entries

@@ -1,13 +1,14 @@
 """The general operators against naive versions, with one key holding most of the rows."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.operators import ordered, patterns
+from fleetspark.operators import ordered, patterns, recurrence
 from fleetspark.operators.components import connected_components
 from fleetspark.operators.keyed import first_per_key, lookup, merge, most_frequent, narrowed_to, unseen
 from fleetspark.operators.ordered import MAX_SLICES, SLICE, SLICE_ROWS, KeyedOrder
@@ -166,6 +167,18 @@ def test_a_sliced_recurrence_equals_the_sequential_one(strained, taking):
     assert_same_rows(rows_of(follow(frame, order, result=Step(*map(F.col, frame.columns[2:])))), rows)
 
 
+def test_a_hot_key_that_ignores_most_readings_settles_in_few_rounds(strained, monkeypatch):
+    rounds, try_entries = [], recurrence._try_entries
+    monkeypatch.setattr(recurrence, "_try_entries", lambda *trials: rounds.append(1) or try_entries(*trials))
+    frame, number = strained.range(3000).withColumn("key", F.lit("hot")), F.col("id")
+    step = Step(reading=number * 10, gain=F.lit(3), half=number % 2 == 0, take_above=F.when(number % 1000 == 0, -1))
+    found = follow(frame, KeyedOrder(frame, ["key"], [], ["id"]), value=step).orderBy("id").collect()
+    whole = follow(frame, KeyedOrder(frame, ["key"], [], ["id"], count=0), value=step).orderBy("id").collect()
+    expected = accumulate(range(3000), lambda value, n: round(value + 3 + (n % 2 == 0) / 2) if n % 1000 else n * 10)
+    assert [row.value for row in found] == [row.value for row in whole] == list(expected)
+    assert len(rounds) <= 5
+
+
 def test_exact_quantiles(session):
     rows = [row | {"value": None if row["time"] is None else row["id"] % 17 * 3} for row in skewed_rows()]
     shares = {"low": 0, "quarter": 0.25, "half": 0.5, "high": 1}
@@ -207,6 +220,15 @@ def test_similarity_joins_miss_no_pair(spark, at_least):
         }
 
 
+def test_a_part_is_found_wherever_it_lies_in_a_long_text_and_texts_are_never_broadcast(spark, capsys):
+    texts = spark.createDataFrame([("🛵" * place + "abcdXfgh" + "z" * 40,) for place in range(70)], "text string")
+    found = similar_parts(texts, spark.createDataFrame([("abcdefgh",)], "entry string"), Fraction(7, 8))
+    found.explain("formatted")
+    broadcast = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert len(broadcast) == 2 and all("entry" in side and not re.search("text|window", side) for side in broadcast)
+    assert found.select("text").distinct().count() == 70
+
+
 def test_pattern_join_skips_invalid_patterns_and_pages_through_long_lists(spark, monkeypatch):
     monkeypatch.setattr(patterns, "PATTERNS_PER_PASS", 3)
     listed = ["^a", "B$", "b$", "(", "c+", "c+", "[", None, "é", "x|y"]
