@@ -21,7 +21,7 @@ def build_service_items(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     catalog, assets = warehouse.read("part_catalog"), warehouse.read("assets")
     orders = clean_cells(spread_scan(warehouse.read_declared(WORK_ORDERS).where(~is_blank("order_id"))))
     orders = orders.drop("customer_problems", "action_description", "customer_name", "driver_category", "total_price")
-    named = spares.name_pieces(spares.explode_pieces(orders), catalog, settings)
+    named = spares.name_pieces(materialize(spares.explode_pieces(orders)), catalog, settings)
 
     detailed, ignored = side_by_side(
         warehouse.spark,

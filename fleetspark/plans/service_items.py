@@ -20,9 +20,11 @@ ASSUMED_AGE = 6
 
 OPERATOR, PARTNER = "Operator", "Partner"
 
-# A line takes each of these from the first of its pieces that has one, and the rest from its first piece.
-_NAMES = ("vehicle_license_plate", "item_name", "erp_product_id")
+# A line takes each of these from the first of its pieces that has one.
 _PARTICULARS = (
+    "vehicle_license_plate",
+    "item_name",
+    "erp_product_id",
     "service_type",
     "service_location_name",
     "completed_by",
@@ -100,14 +102,11 @@ def order_lines(detailed: DataFrame) -> DataFrame:
     return (
         detailed.groupBy("order_id", "sku", "warranty")
         .agg(
-            *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _NAMES),
-            F.min_by(F.struct(*_PARTICULARS), place).alias("first"),
+            *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _PARTICULARS),
             F.sum("quantity").alias("qty"),
             money_total(F.col("base_price") * F.col("quantity")).alias("subtotal_price"),
             F.array_join(numbers.cast("array<string>"), ",").alias("replacement_nos"),
         )
-        .select("*", "first.*")
-        .drop("first")
         .withColumnRenamed("landed_price", "old_price")
         .withColumns({"final_price": F.col("base_price"), "item_type": F.lit("SPAREPART"), "status": F.lit("APPLIED")})
     )
