@@ -16,6 +16,10 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def names_in(self, folder: str) -> list[str]:
+        system, path = self._resolve(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(path)]
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

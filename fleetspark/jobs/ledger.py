@@ -1,6 +1,7 @@
 """Rebuilding, extending, correcting and publishing the ledger of fitted units.
 
-Each job ends in a single write to the ledger, so one that fails leaves it as it was.
+Each job ends in a single write to the ledger, so one that fails leaves it as it was. The ledger is
+partitioned by month, and jobs that change stored units rewrite only the months that hold them.
 """
 
 from collections.abc import Sequence
@@ -13,15 +14,29 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.labels import PARTNER_USER
 from fleetspark.functions.times import day_of, time_literal
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
-from fleetspark.operators.keyed import INSERTED, KEPT, UPDATED, last_per_key, merge, unseen
+from fleetspark.operators.keyed import (
+    INSERTED,
+    KEPT,
+    UPDATED,
+    distinct_keys,
+    last_per_key,
+    lookup,
+    merge,
+    stack,
+    with_missing,
+)
 from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import ledger, lines, warranty
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.plans.warranty import DECISION_COLUMNS
+from fleetspark.sources.schemas import SCHEMAS
+from fleetspark.sources.tables import Table, by_month
 from fleetspark.sources.warehouse import Warehouse
 
 LEDGER = "part_logs"
+# Sheet rows that were passed over as duplicates. An entry counts only while its kept line is in the ledger.
+DUPLICATES = "part_logs_duplicates"
 PARTNER_EXTRACT = "partner_extract"
 
 # What the fleet partner gets to see: no source system, product id or claimed label.
@@ -57,6 +72,10 @@ CORRECTION_KEYS = ("source_system", "order_number", "sku")
 CORRECTED_COLUMNS = ("final_price", "status", "warranty_status")
 
 
+def ledger_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(LEDGER, by_month("created_at"))
+
+
 @temporary_steps()
 def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the ledger with the units of both line sheets."""
@@ -64,37 +83,45 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     prepared = materialize(ledger.prepare_lines(_sheet_lines(warehouse, settings), assets, catalog))
     counted = materialize(ledger.count_all(prepared, settings))
     touched = {"filled": F.count_if("details_filled"), "overridden": F.count_if("type_overridden")}
-    units, received, kept = side_by_side(
+    units, received, kept, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.table(LEDGER).replace(ledger.ledger_units(counted, catalog, settings=settings)).count(),
+        lambda: ledger.ledger_units(counted, catalog, settings=settings),
         lambda: measure(prepared, lines=F.count("*"), excluded=F.count_if(lines.on_test_plate(settings))),
-        lambda: measure(counted, kept=F.count("*"), **touched),
+        lambda: measure(counted.where("kept"), kept=F.count("*"), **touched, units=F.zeroifnull(F.sum("units"))),
+        lambda: warehouse.table(DUPLICATES).replace(ledger.passed_over(counted)),
     )
-    return report("ledger_rebuild", **received, **kept, units=units)
+    ledger_table(warehouse).replace(units, in_order=True)
+    return report("ledger_rebuild", **received, **kept)
 
 
 @temporary_steps()
 def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
-    """Append the lines that are newer than their source's high-water mark, continuing the counters."""
+    """Append the lines that are newer than their source's high-water mark, continuing the counters.
+
+    The ledger is scanned twice, for its marks and for the units of the new lines' vehicles and orders.
+    """
     assets, catalog, stored = map(warehouse.read, ("assets", "part_catalog", LEDGER))
-    real = _sheet_lines(warehouse, settings).where(~lines.on_test_plate(settings))
-    needed = ledger.new_with_history(ledger.with_newness(real, stored))
-    prepared = materialize(ledger.prepare_lines(needed, assets, catalog))
+    progress, sheet_lines = side_by_side(
+        warehouse.spark, lambda: ledger.progress_of(stored), lambda: _sheet_lines(warehouse, settings)
+    )
+    marked = ledger.with_newness(sheet_lines.where(~lines.on_test_plate(settings)), progress.marks)
+    prepared = materialize(ledger.prepare_lines(ledger.new_with_history(marked), assets, catalog))
+    related = materialize(ledger.related_units(stored, prepared.where("is_new")))
 
     history = lines.line_history(prepared)
-    informed = history.partition(lines.with_ledger_donor(prepared, stored))
+    informed = history.partition(lines.with_ledger_donor(prepared, related))
     new = lines.fill_details(informed, history, lines.from_donor, settings).where("is_new")
-    counted = materialize(ledger.count_lines(new, history, settings))
-    unloaded = unseen(ledger.without_loaded_bookings(counted, stored), stored, {"order_key": ledger.order_key()})
+    new = ledger.without_handled(new, related, warehouse.table(DUPLICATES).read_if_exists())
+    counted = materialize(_continued(ledger.count_lines(new, history, settings), related, assets))
 
     per_source = {f"new_{source}": F.count_if(F.col("source_system") == source) for source in SOURCES}
+    skipped = F.zeroifnull(F.sum(F.when(F.col("order_stored"), F.col("units"))))
     inserted, found = side_by_side(
         warehouse.spark,
-        lambda: _append(warehouse, unloaded, stored, settings),
-        lambda: measure(counted, **per_source, units=F.zeroifnull(F.sum("units"))),
+        lambda: _append(warehouse, counted, progress, settings),
+        lambda: measure(counted.where("kept"), **per_source, skipped_units=skipped),
     )
-    skipped = found.pop("units") - inserted
-    return report("ledger_sync", **found, skipped_units=skipped, inserted_units=inserted)
+    return report("ledger_sync", **found, inserted_units=inserted)
 
 
 @temporary_steps()
@@ -104,21 +131,24 @@ def load_missing_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     sheet_lines = _sheet_lines(warehouse, settings)
     presence = materialize(ledger.order_presence(sheet_lines, stored))
     missing = materialize(ledger.prepare_lines(ledger.of_missing_orders(sheet_lines, presence), assets, catalog))
-
-    real = ledger.without_loaded_bookings(missing.where(~lines.on_test_plate(settings)), stored)
-    history = lines.line_history(missing)
-    filled = lines.fill_details(history.partition(real), history, None, settings)
     orders = {
         "source_orders": F.count_if(F.col("sheet_lines") > 0),
         "stored_orders": F.count_if(F.col("stored_units") > 0),
         "missing_orders": F.count_if(F.col("stored_units") == 0),
     }
-    inserted, figures = side_by_side(
+    related, progress, figures = side_by_side(
         warehouse.spark,
-        lambda: _append(warehouse, materialize(ledger.count_lines(filled, history, settings)), stored, settings),
+        lambda: materialize(ledger.related_units(stored, missing)),
+        lambda: ledger.progress_of(stored),
         lambda: measure(presence, **orders),
     )
-    return report("ledger_reconcile", **figures, inserted_units=inserted)
+
+    real = missing.where(~lines.on_test_plate(settings))
+    real = ledger.without_handled(real, related, warehouse.table(DUPLICATES).read_if_exists())
+    history = lines.line_history(missing)
+    filled = lines.fill_details(history.partition(real), history, None, settings)
+    counted = materialize(_continued(ledger.count_lines(filled, history, settings), related, assets))
+    return report("ledger_reconcile", **figures, inserted_units=_append(warehouse, counted, progress, settings))
 
 
 @temporary_steps()
@@ -126,10 +156,10 @@ def recalculate(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Decide every stored unit again under the current assets and catalog.
 
     A ledger that lacks the decision columns is rewritten with them. After that, only the units whose
-    decision changed are written, by ``log_id``.
+    decision changed are upserted, by ``log_id``.
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    table = warehouse.table(LEDGER)
+    table = ledger_table(warehouse)
     stored = table.read()
     added = [name for name in DECISION_COLUMNS if name not in stored.columns]
     if added:
@@ -152,12 +182,18 @@ def merge_corrections(
     settings: Settings = DEFAULTS,
 ) -> tuple[Report, DataFrame]:
     """Merge the last export of each usage line into the ledger; also returns its rows with their ``action``."""
-    usage, table = warehouse.read_declared(PART_USAGE), warehouse.table(LEDGER)
+    usage, table = warehouse.read_declared(PART_USAGE), ledger_table(warehouse)
     stored = table.read()
     typed = lines.usage_lines(usage).withColumn("ingested_at", time_literal(as_of or datetime.now()))
     typed = typed.withColumn("quantity", F.col("quantity").try_cast(stored.schema["quantity"].dataType))
     incoming = materialize(last_per_key(typed.dropna(subset=list(keys)), keys, ["row_id"]).drop("row_id"))
-    merged = table.replace(merge(stored, incoming, keys, [*overwrite, "ingested_at"]), remarks=["action"])
+    corrected = stack(rows.select("created_at") for rows in (lookup(stored, incoming, keys, "left_semi"), incoming))
+
+    def merge_into(months: DataFrame) -> DataFrame:
+        return merge(with_missing(months, SCHEMAS[LEDGER]), incoming, keys, [*overwrite, "ingested_at"])
+
+    rewritten, untouched = table.rewrite_around(corrected, merge_into, remarks=["action"])
+    merged = stack([rewritten, untouched.withColumn("action", F.lit(KEPT))])
     counts = {action: F.count_if(F.col("action") == action) for action in (UPDATED, INSERTED, KEPT)}
     return report("ledger_corrections", **measure(merged, **counts)), merged
 
@@ -178,25 +214,30 @@ def publish_partner_extract(
 
 
 def decided_ledger(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ledger with its stored decisions, or with fresh ones if any unit lacks them."""
-    stored = warehouse.read(LEDGER)
-    if warranty.is_decided(stored):
-        return stored
-    return warranty.decide(stored, warehouse.read("assets"), warehouse.read("part_catalog"), settings)
+    """The ledger with its stored decisions, and with fresh ones for the units that lack them."""
+    return warranty.with_decisions(*map(warehouse.read, (LEDGER, "assets", "part_catalog")), settings)
 
 
 def _sheet_lines(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return lines.standardize(*map(warehouse.read_declared, SOURCES), settings)
 
 
-def _append(warehouse: Warehouse, counted: DataFrame, stored: DataFrame, settings: Settings) -> int:
-    """Append the units of counted lines after the stored ones, and tell how many they are."""
-    continued, last_log_id = side_by_side(
+def _continued(counted: DataFrame, related: DataFrame, assets: DataFrame) -> DataFrame:
+    """Count the lines after all stored units of their vehicle and spare, and mark those whose order is stored."""
+    orders = distinct_keys(related, {"key": ledger.order_key()}).withColumn("order_stored", F.lit(True))
+    continued = ledger.with_earlier_units(counted, warranty.with_age(related, assets))
+    return lookup(continued, orders, {"key": ledger.order_key()}).fillna(False, ["order_stored"])
+
+
+def _append(warehouse: Warehouse, counted: DataFrame, progress: ledger.Progress, settings: Settings) -> int:
+    """Append the units of the lines whose order is not stored, and tell how many they are."""
+    unloaded = counted.where(~F.col("order_stored"))
+    units, count, _ = side_by_side(
         warehouse.spark,
-        lambda: materialize(ledger.continue_counting(counted, stored, warehouse.read("assets"))),
-        lambda: stored.agg(F.zeroifnull(F.max("log_id"))).first()[0],
+        lambda: ledger.ledger_units(unloaded, warehouse.read("part_catalog"), progress.last_log_id, settings),
+        lambda: unloaded.agg(F.zeroifnull(F.sum("units"))).first()[0],
+        lambda: warehouse.table(DUPLICATES).append(ledger.passed_over(counted)),
     )
-    if continued.isEmpty():
-        return 0
-    units = ledger.ledger_units(continued, warehouse.read("part_catalog"), last_log_id, settings)
-    return warehouse.table(LEDGER).append(units.withColumn("ingested_at", F.localtimestamp())).count()
+    if count:
+        ledger_table(warehouse).append(units.withColumn("ingested_at", F.localtimestamp()), in_order=True)
+    return count

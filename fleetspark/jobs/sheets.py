@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.config import DEFAULTS, Settings
-from fleetspark.jobs.report import Report, measure, report
-from fleetspark.operators.keyed import stack, with_missing
+from fleetspark.jobs.report import WARNING, Report, measure, report
+from fleetspark.operators.keyed import stack, unseen, with_missing
 from fleetspark.operators.lineage import temporary_steps
 from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import sheets
@@ -51,7 +51,10 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
 
 @temporary_steps()
 def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, settings: Settings = DEFAULTS) -> Report:
-    """Load a folder of CSV exports as one upload, numbering its rows after the stored ones."""
+    """Load a folder of CSV exports as one upload, numbering its rows after the stored ones.
+
+    Files that cannot be read are named in the report, which is then a warning.
+    """
     stored = warehouse.table(target).read_if_exists()
     last_row = 0 if stored is None else stored.agg(F.zeroifnull(F.max("row_id"))).first()[0]
     schema, exports = SCHEMAS[PART_USAGE], read_exports(warehouse.spark, folder, "row_id")
@@ -59,7 +62,11 @@ def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, se
     upload = upload.withColumns(
         {"row_id": F.col("row_id") + last_row, "export_date": F.coalesce("export_date", F.current_date())}
     )
-    return load_usage(warehouse, upload, target)
+    loaded = load_usage(warehouse, upload, target)
+    if not exports.skipped:
+        return loaded
+    reasons = "; ".join(f"{file} is {reason}" for file, reason in exports.skipped.items())
+    return report(loaded.job, WARNING, reasons, **loaded.figures, skipped_files=len(exports.skipped))
 
 
 @temporary_steps()
@@ -99,17 +106,24 @@ def reenrich(warehouse: Warehouse, names: Sequence[str] = SOURCES, dry_run: bool
     return stack(profiles).groupBy("sheet", "column_name").agg(*figures)
 
 
+@temporary_steps()
 def append_typed(
     warehouse: Warehouse,
     sheet: DataFrame,
     target: str = TYPED_USAGE,
     types: Mapping[str, T.DataType] = TYPED_USAGE_COLUMNS,
 ) -> Report:
-    """Append the rows that fit the types to ``target``, and the others, raw, to ``<target>_rejects``."""
+    """Append the rows that fit the types to ``target``, and the others, raw, to ``<target>_rejects``.
+
+    Neither table takes a ``row_id`` twice, so a run that stopped between the two writes can be repeated.
+    """
+
+    def append_new(name: str, rows: DataFrame) -> int:
+        table = warehouse.table(name)
+        return table.append(unseen(rows, table.read(), ["row_id"]) if table.exists() else rows).count()
+
     fitting, rejects = split_by_fit(spread_scan(sheet), types)
     inserted, rejected = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.table(target).append(fitting).count(),
-        lambda: warehouse.table(f"{target}_rejects").append(rejects).count(),
+        warehouse.spark, partial(append_new, target, fitting), partial(append_new, f"{target}_rejects", rejects)
     )
     return report(target, inserted=inserted, rejected=rejected)

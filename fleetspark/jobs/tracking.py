@@ -3,16 +3,39 @@
 from pyspark.sql import DataFrame
 
 from fleetspark.jobs.report import Report, report
+from fleetspark.operators.keyed import distinct_keys, lookup, stack, unseen
 from fleetspark.operators.lineage import temporary_steps
 from fleetspark.plans import tracking
+from fleetspark.plans.tracking import LINE
+from fleetspark.sources.tables import by_hash
 from fleetspark.sources.warehouse import Warehouse
 
 TRACKING = "tracking_status"
+SAVED_EDITS = "tracking_saved_edits"
 
 
 @temporary_steps()
 def save_edits(warehouse: Warehouse, edits: DataFrame) -> Report:
-    """Upsert the lines that a batch of edits touches, creating the table if it is absent."""
-    table = warehouse.table(TRACKING)
-    written = table.upsert(tracking.apply_edits(edits, table.read_if_exists()), tracking.LINE)
-    return report(TRACKING, lines_written=written.count())
+    """Keep the batch's unseen edits, and replay all saved edits of the lines that it touches.
+
+    A late edit thus takes its place in time, and any split into batches gives the same table. The edits are
+    saved first, so repeating a batch after a stop completes it, and otherwise changes nothing.
+    """
+    by_line = by_hash(warehouse.spark, *LINE)
+    saved, table = warehouse.table(SAVED_EDITS, by_line), warehouse.table(TRACKING, by_line)
+    edits, earlier = edits.dropDuplicates(["edit_id"]), saved.read_around(edits)
+    if earlier is None:
+        history = saved.append(edits)
+    else:
+        earlier = lookup(earlier, distinct_keys(edits, LINE), LINE, "left_semi", nulls_match=True)
+        history = stack([earlier, saved.append(edits.join(earlier, "edit_id", "left_anti"))])
+
+    lines, stored = tracking.apply_edits(history), table.read_around(edits)
+    changed = lines if stored is None else unseen(lines, stored, lines.columns, nulls_match=True)
+    return report(TRACKING, lines_written=table.upsert(changed, LINE).count())
+
+
+def tracking_status(warehouse: Warehouse) -> DataFrame:
+    """The stored tracking table, or, before any edits were saved, what the input edits would make of it."""
+    stored = warehouse.table(TRACKING).read_if_exists()
+    return tracking.apply_edits(warehouse.read_declared("tracking_edits")) if stored is None else stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
+from fleetspark.jobs.submissions import ParsedSubmissions
 from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import intake, visits, work_orders
@@ -21,6 +22,9 @@ LOOKBACK = timedelta(days=2)
 WORK_ORDERS = "work_orders"
 LOCATION_REVIEW = "work_orders_location_review"
 
+# New submissions have the highest row ids, so a nightly run rewrites only the last of these.
+_AUDIT_PARTITIONS = f"{FORM_ROW} div 10000000"
+
 
 @temporary_steps()
 def load_work_orders(
@@ -44,16 +48,18 @@ def load_work_orders(
     masters = Masters(
         warehouse.require("assets"), *map(warehouse.read, ("mechanics", "workshops", "complaint_phrases"))
     )
-    submissions = intake.read_submissions(spread_scan(warehouse.read("intake_forms")), settings)
 
     appending = mode == INCREMENTAL or backfill != Period()
     if appending:
         window = (as_of - lookback, as_of) if backfill == Period() else (backfill.start, backfill.end)
-        submissions = intake.due_between(submissions, *window)
-    submissions = materialize(submissions)
+        parsed = ParsedSubmissions(warehouse, settings)
+        submissions = materialize(parsed.due_between(*window))
+        if submissions.isEmpty():
+            return report(target, SKIPPED, "no submission in the window")
+        parsed.save()
+    else:
+        submissions = materialize(intake.read_submissions(spread_scan(warehouse.read("intake_forms")), settings))
     received = submissions.count()
-    if appending and not received:
-        return report(target, SKIPPED, "no submission in the window")
 
     table = warehouse.table(target)
     stored = table.read_if_exists() if appending else None
@@ -65,7 +71,7 @@ def load_work_orders(
     orders = materialize(work_orders.clean_orders(identified, spellings, masters.assets, stored, settings))
 
     def write_audit() -> None:
-        audit, rows = warehouse.table(f"{target}_audit"), work_orders.audit_rows(orders)
+        audit, rows = warehouse.table(f"{target}_audit", _AUDIT_PARTITIONS), work_orders.audit_rows(orders)
         if appending:
             audit.upsert(rows, [FORM_ROW])
         else:

@@ -15,7 +15,7 @@ from fleetspark.functions.times import month_of, time_literal
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import KeyedOrder, row_number, time_order
 from fleetspark.operators.patterns import is_found
-from fleetspark.plans.warranty import is_decided, with_counters, with_coverage
+from fleetspark.plans.warranty import with_counters, with_coverage, with_decisions
 
 # What a dashboard sends for a filter that is switched off.
 ALL = "All"
@@ -156,7 +156,9 @@ def replacement_matrix(
     Those marks come from the whole ledger; the columns count only the units that pass the filters.
     """
     history = time_order(ledger, ["vehicle_plate"], ["log_id"])
-    if not is_decided(ledger):
+    if "warranty_coverage" in ledger.columns:
+        ledger = with_decisions(ledger, assets, catalog, settings)
+    else:
         ledger = with_coverage(with_counters(ledger, assets, history), catalog, settings)
     named = criteria.apply(ledger, settings).where(F.isnotnull("vehicle_plate") & F.isnotnull("item_name"))
     is_package = F.col("warranty_coverage") == labels.PACKAGE_SERVICE

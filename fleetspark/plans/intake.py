@@ -1,6 +1,7 @@
 """Bringing differently shaped workshop forms to one schema."""
 
 from collections.abc import Collection, Mapping
+from itertools import zip_longest
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ UNREADABLE_PERCENT = 30
 
 # For each time field, the sources that write the month first.
 MonthFirst = Mapping[str, Collection[str]]
+# Per form: its rows, then for each time field how many cannot be read day first and how many month first.
+DateVotes = dict[str, list[int]]
 
 
 def stack_forms(sheets: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,15 +86,30 @@ def typed_plates(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return intake.select(standard_plate(typed).alias("plate"))
 
 
+def count_date_votes(
+    submissions: DataFrame, settings: Settings = DEFAULTS, earlier: DateVotes | None = None
+) -> DateVotes:
+    """Count the harmonized submissions and their unreadable times, on top of ``earlier`` counts."""
+    unreadable = [F.count_if(parse_time(name, swap).isNull()) for name in TIME_FIELDS for swap in (False, True)]
+    configured, votes = submissions.where(F.col("data_source").isin(*settings.forms)), dict(earlier or {})
+    for source, *counts in configured.groupBy("data_source").agg(F.count("*"), *unreadable).collect():
+        votes[source] = [sum(both) for both in zip_longest(counts, votes.get(source, ()), fillvalue=0)]
+    return votes
+
+
+def month_first_by(votes: DateVotes) -> MonthFirst:
+    """Per field, the forms in which the month comes first."""
+    chosen = {name: [] for name in TIME_FIELDS}
+    for source, (rows, *unreadable) in sorted(votes.items()):
+        for name, day_first, month_first in zip(TIME_FIELDS, unreadable[::2], unreadable[1::2]):
+            if day_first * 100 > rows * UNREADABLE_PERCENT and month_first < day_first:
+                chosen[name].append(source)
+    return chosen
+
+
 def detect_month_first(submissions: DataFrame, settings: Settings = DEFAULTS) -> MonthFirst:
     """Decide from the data, per form and field, whether the month comes first."""
-    votes = []
-    for name in TIME_FIELDS:
-        day_first, month_first = (F.count_if(parse_time(name, swap).isNull()) for swap in (False, True))
-        votes.append(((day_first * 100 > F.count("*") * UNREADABLE_PERCENT) & (month_first < day_first)).alias(name))
-    configured = submissions.where(F.col("data_source").isin(*settings.forms))
-    per_form = configured.groupBy("data_source").agg(*votes).collect()
-    return {name: [form.data_source for form in per_form if form[name]] for name in TIME_FIELDS}
+    return month_first_by(count_date_votes(submissions, settings))
 
 
 def declared_month_first(settings: Settings = DEFAULTS) -> MonthFirst:
@@ -109,14 +127,18 @@ def parse_times(submissions: DataFrame, month_first: MonthFirst) -> DataFrame:
     return submissions.withColumns(columns)
 
 
-def read_submissions(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Harmonized submissions with parsed times, and ``processing_at``, by which loads select them."""
-    harmonized = harmonize(intake, settings)
+def with_times(harmonized: DataFrame, month_first: MonthFirst, settings: Settings = DEFAULTS) -> DataFrame:
+    """Parse the times and add ``processing_at``, by which loads select submissions."""
     on_completion = [source for source, form in settings.forms.items() if form.due_on_completion]
     due = F.when(F.col("data_source").isin(on_completion), F.col("completed_at"))
-    return parse_times(harmonized, detect_month_first(harmonized, settings)).withColumn(
-        "processing_at", F.coalesce(due, "created_at", "completed_at")
-    )
+    parsed = parse_times(harmonized, month_first)
+    return parsed.withColumn("processing_at", F.coalesce(due, "created_at", "completed_at"))
+
+
+def read_submissions(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Harmonized submissions with their times, each form's read the way that suits it."""
+    harmonized = harmonize(intake, settings)
+    return with_times(harmonized, detect_month_first(harmonized, settings), settings)
 
 
 def due_between(submissions: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

@@ -28,18 +28,20 @@ def reopened_vehicles(arrived: DataFrame, received: DataFrame) -> DataFrame:
     """Per arriving plate, the month ``since`` which it is redone and the last details known before that.
 
     A detail also fills backward to lines that have none before them. A vehicle whose settled lines lack
-    a detail that now arrives is therefore redone whole.
+    a detail that now arrives is therefore redone whole. Either way, ``first_open`` is its first month to redo.
     """
     offers = [F.bool_or(F.isnotnull(name)).alias(f"offers_{name}") for name in OWN_DETAILS]
     starts = materialize(arrived.groupBy(_PLATE).agg(F.min(_month()).alias("since"), *offers))
     position = F.struct("created_at", *LINE_ID)
     last_known = [F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in OWN_DETAILS]
-    settled = _joined(received, starts).where(~_is_open()).groupBy(_PLATE).agg(F.struct(*last_known).alias("known"))
+    settled = _joined(received, starts).where(~_is_open()).groupBy(_PLATE)
+    settled = settled.agg(F.struct(*last_known).alias("known"), F.min(_month()).alias("oldest"))
 
     fills_backward = any_of(F.col(f"offers_{name}") & F.isnull(f"known.{name}") for name in OWN_DETAILS)
     partly = F.isnotnull("known") & ~fills_backward
+    first_open = F.when(partly, F.col("since")).otherwise(F.least("oldest", "since"))
     return lookup(starts, settled, _PLATE, nulls_match=True).select(
-        *_PLATE, F.when(partly, F.col("since")).alias("since"), "known.*"
+        *_PLATE, F.when(partly, F.col("since")).alias("since"), first_open.alias("first_open"), "known.*"
     )
 
 
@@ -50,7 +52,7 @@ def redone_units(
     catalog: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The units of the reopened months, as a rebuild from all ``received`` lines would give them."""
+    """The units of the reopened months as a rebuild would give them. ``received`` has at least those months."""
     open_lines = _joined(received, reopened).where(_is_open() & ~lines.on_test_plate(settings))
     # One stand-in line per vehicle passes on the details that were known before the reopened months.
     forerunners = reopened.where(F.isnotnull("since")).withColumn("created_at", time_literal(datetime.min))

@@ -4,20 +4,30 @@ The units of a line share everything but their numbers. So the heavy steps run o
 running sums of their quantities, and lines become units only at the end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.numbers import div, money_total
 from fleetspark.functions.text import translate, trim
 from fleetspark.functions.times import TIME, whole_days
-from fleetspark.operators.keyed import distinct_keys, lookup, narrowed_to, stack, unseen
+from fleetspark.operators.keyed import distinct_keys, lookup, narrowed_to, stack, with_missing
 from fleetspark.operators.ordered import SLICE, KeyedOrder, last_known, previous, row_number, running_sum, time_order
 from fleetspark.plans import lines as line_plans
+from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import LINE_ID
-from fleetspark.plans.warranty import DECISION_COLUMNS, SPARE_ON_VEHICLE, is_countable, with_age, with_coverage
+from fleetspark.plans.warranty import (
+    BOOKED_ODOMETER,
+    DECISION_COLUMNS,
+    SPARE_ON_VEHICLE,
+    is_countable,
+    with_age,
+    with_coverage,
+)
 
 UNIT_ID = (*LINE_ID, "unit_no")
 LEDGER_ORDER = ("created_at", "vehicle_plate", "total_no")
@@ -42,11 +52,12 @@ UNIT_COLUMNS = (
     "warranty_status",
     "status",
     "odometer",
+    BOOKED_ODOMETER,
     "bike_type",
     *DECISION_COLUMNS,
 )
 
-# A line is expanded in blocks, so that a mistyped quantity never makes one huge array.
+# A line is expanded in blocks, so that a mistyped quantity neither makes one huge array nor lands in one task.
 _UNITS_PER_BLOCK = 10_000
 _COUNTERS = {"total_no": [], "yearly_no": ["year_cycle"]}
 
@@ -65,20 +76,16 @@ def count_all(prepared: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def count_lines(filled: DataFrame, history: KeyedOrder, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep one line per booking; add its ``units`` and how many units each counter had before it."""
-    kept = with_age(line_plans.drop_duplicates(history.partition(filled), history, settings))
-    counted = kept.withColumn("units", F.greatest(F.col("quantity").cast("long"), F.lit(1)))
+    """Add each line's ``units`` and how many each counter had before it. Only one line per booking is ``kept``."""
+    marked = with_age(line_plans.mark_duplicates(history.partition(filled), history, settings))
+    units = F.when(F.col("kept"), F.greatest(F.col("quantity").cast("long"), F.lit(1))).otherwise(0)
+    counted = marked.withColumn("units", units).drop("kept_source", "kept_row_id", "group_size")
     for counter, period in _COUNTERS.items():
         counted = history.scan(counted, ["sku", *period], _reached=running_sum("units"))
         counted = counted.withColumn(f"{counter}_before", F.when(is_countable(), F.col("_reached") - F.col("units")))
     return counted.drop("_reached", SLICE)
 
 
-def continue_counting(counted: DataFrame, stored: DataFrame, assets: DataFrame) -> DataFrame:
-    """Count the new lines after all stored units of the same vehicle and spare, whatever their times."""
-    return with_earlier_units(counted, with_age(narrowed_to(stored, counted, SPARE_ON_VEHICLE), assets))
-
-
 def with_earlier_units(counted: DataFrame, earlier: DataFrame) -> DataFrame:
     """Move the counters of the lines on by these units, which carry their ``year_cycle``."""
     per_year = earlier.groupBy(*SPARE_ON_VEHICLE, "year_cycle").count()
@@ -95,10 +102,17 @@ def with_earlier_units(counted: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def explode_units(counted: DataFrame) -> DataFrame:
-    """One row per unit, with ``unit_no``, both counters, quantity 1 and the unit's price as subtotal."""
+def explode_units(counted: DataFrame, spread: bool = True) -> DataFrame:
+    """One row per unit of the kept lines, with ``unit_no``, both counters, quantity 1 and its price as subtotal.
+
+    The blocks are first ``spread`` over all tasks, which is needless if no line has more than one.
+    """
     units, first = F.col("units"), F.col("_block") * _UNITS_PER_BLOCK + 1
-    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), div(units - 1, _UNITS_PER_BLOCK))))
+    numbered = F.explode(F.sequence(F.lit(0), div(units - 1, _UNITS_PER_BLOCK)))
+    blocks = counted.where("kept").withColumn("_block", numbered)
+    if spread:
+        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, *LINE_ID, "_block")
     numbers = F.sequence(first, F.least(first + _UNITS_PER_BLOCK - 1, units)).cast("array<int>")
     counters = {name: F.ifnull(F.col(f"{name}_before") + F.col("unit_no"), F.lit(1)) for name in _COUNTERS}
     single = {"quantity": F.lit(1).cast("decimal(10,2)"), "subtotal_price": F.col("final_price")}
@@ -107,7 +121,8 @@ def explode_units(counted: DataFrame) -> DataFrame:
 
 def decided_units(counted: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The ledger's units with their odometers as booked."""
-    return with_coverage(explode_units(counted), catalog, settings).select(*UNIT_COLUMNS)
+    units = explode_units(counted.withColumn(BOOKED_ODOMETER, F.col("odometer")))
+    return with_coverage(units, catalog, settings).select(*UNIT_COLUMNS)
 
 
 def ledger_units(
@@ -115,17 +130,17 @@ def ledger_units(
 ) -> DataFrame:
     """Finished units in ledger order, with serial ``log_id`` values after ``last_log_id``.
 
-    Coverage is decided on the booked reading, so an estimate never costs a customer their warranty.
+    Coverage is decided on the booked reading, which is kept, so an estimate never costs a customer their warranty.
     ``counted`` is read several times and should be a stored table.
     """
-    estimated = with_normalized_odometer(counted, LINE_ID, settings)
-    units = (
-        with_coverage(explode_units(estimated), catalog, settings)
-        .withColumn("odometer", F.col("normalized_odometer"))
-        .select(*UNIT_COLUMNS)
-    )
-    outline = explode_units(counted).select(*LEDGER_ORDER, *UNIT_ID)
-    serial = KeyedOrder(outline, [], LEDGER_ORDER, UNIT_ID).scan(units, outline=outline, log_id=row_number())
+    counted = counted.where("kept")
+    total, largest = counted.agg(F.zeroifnull(F.sum("units")), F.zeroifnull(F.max("units"))).first()
+    spread = largest > _UNITS_PER_BLOCK
+    readings = {BOOKED_ODOMETER: F.col("odometer"), "odometer": F.col("normalized_odometer")}
+    estimated = with_normalized_odometer(counted, LINE_ID, settings).withColumns(readings)
+    units = with_coverage(explode_units(estimated, spread), catalog, settings).select(*UNIT_COLUMNS)
+    outline = explode_units(counted, spread).select(*LEDGER_ORDER, *UNIT_ID)
+    serial = KeyedOrder(outline, [], LEDGER_ORDER, UNIT_ID, total).scan(units, outline=outline, log_id=row_number())
     return serial.select((F.col("log_id") + last_log_id).alias("log_id"), *UNIT_COLUMNS)
 
 
@@ -158,15 +173,23 @@ def with_normalized_odometer(rows: DataFrame, ids: Sequence[str], settings: Sett
     return settled.withColumn("normalized_odometer", km).drop("_raised")
 
 
-def high_water_marks(stored: DataFrame) -> DataFrame:
-    """Per line sheet, the ``mark``: the time of its latest stored unit that has a customer type."""
-    complete = stored.where((F.col("customer_type") != "") & F.col("source_system").isin(*line_plans.SOURCES))
-    return complete.groupBy("source_system").agg(F.max("created_at").alias("mark"))
+class Progress(NamedTuple):
+    """Per line sheet, the time of its latest stored unit that has a customer type; and the highest ``log_id``."""
+
+    marks: dict[str, str]
+    last_log_id: int
+
 
+def progress_of(stored: DataFrame) -> Progress:
+    sheet = F.when(F.col("source_system").isin(*line_plans.SOURCES), F.col("source_system"))
+    latest = F.max(F.when(F.col("customer_type") != "", F.col("created_at"))).cast("string")
+    found = stored.groupBy(sheet).agg(latest, F.max("log_id")).collect()
+    log_ids = [log_id for _, _, log_id in found if log_id is not None]
+    return Progress({source: mark for source, mark, _ in found if source and mark}, max(log_ids, default=0))
 
-def with_newness(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each line's ``mark``, and ``is_new`` if the line is strictly later or its source has none."""
-    marks = dict(high_water_marks(stored).select("source_system", F.col("mark").cast("string")).collect())
+
+def with_newness(lines: DataFrame, marks: Mapping[str, str]) -> DataFrame:
+    """Add each line's high-water ``mark``, and ``is_new`` if the line is strictly later or its source has none."""
     marked = lines.withColumn("mark", translate(F.col("source_system"), marks).cast(TIME))
     return marked.withColumn("is_new", F.isnull("mark") | (F.col("created_at") > F.col("mark")).eqNullSafe(True))
 
@@ -222,15 +245,35 @@ def missing_order_totals(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return orders.join(distinct_keys(stored, {"order_key": order_key()}), "order_key", "left_anti")
 
 
-def without_loaded_bookings(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop lines whose booking an earlier run already loaded, from this line or from a duplicate of it.
+def related_units(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """All that appending these lines needs of the ledger, in one scan: the units of their vehicles and orders.
+
+    Units that record the sheet row they came from get its ``entry``.
+    """
+    units = with_missing(stored, StructType().add("row_id", "long"))
+    entry = F.when(F.isnotnull("row_id"), line_plans.entry_key()).alias("entry")
+    units = units.select("log_id", "created_at", "order_number", *SPARE_ON_VEHICLE, *VEHICLE_DETAILS, entry)
+    for name, key in (("_plate", F.col("vehicle_plate")), ("_order", order_key())):
+        units = lookup(units, distinct_keys(lines, {"key": key}).withColumn(name, F.lit(True)), {"key": key})
+    return units.where(F.col("_plate") | F.col("_order") | F.isnull("vehicle_plate")).drop("_plate", "_order")
+
+
+def passed_over(counted: DataFrame) -> DataFrame:
+    """The ``entry`` of each line that was a duplicate, with the ``kept_entry`` that stands for it."""
+    return counted.where(~F.col("kept")).select(line_plans.entry_key().alias("entry"), "kept_entry")
+
+
+def without_handled(lines: DataFrame, related: DataFrame, duplicates: DataFrame | None) -> DataFrame:
+    """Drop the sheet rows that an earlier run loaded, or passed over for one that it loaded.
 
-    Order numbers cannot tell: a line may have none, and its duplicate has another. Only units that
-    record the sheet row they came from take part.
+    Order numbers cannot tell: a line may have none, and its duplicate has another. A new row counts even
+    if it repeats a booking that is already stored.
     """
-    if "row_id" not in stored.columns:
-        return lines
-    return unseen(lines, stored.where(F.isnotnull("row_id")), line_plans.booking(), nulls_match=True)
+    handled = related.select("entry").dropna()
+    if duplicates is not None:
+        represented = lookup(duplicates, handled, {"entry": F.col("kept_entry")}, "left_semi")
+        handled = stack([handled, represented.select("entry")])
+    return lookup(lines, handled.distinct(), {"entry": line_plans.entry_key()}, "left_anti")
 
 
 def stored_counts(stored: DataFrame) -> DataFrame:

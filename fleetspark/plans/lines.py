@@ -152,31 +152,30 @@ def booking() -> dict[str, Column]:
     }
 
 
+def entry_key() -> Column:
+    """Names what a sheet row says, on a line as on its units, even if the sheet's rows are numbered anew."""
+    order = F.ifnull("order_number", F.concat(F.lit("\n"), "row_id"))
+    return F.xxhash64("source_system", order, "created_at", "vehicle_plate", "sku", "service_location_name")
+
+
 def mark_duplicates(lines: DataFrame, history: KeyedOrder | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose one line per booking, preferring the workshop system's own orders and then the earliest.
 
-    Adds ``kept``, ``kept_source``, ``kept_row_id`` and ``group_size``. Lines that are already
+    Adds ``kept``, ``kept_source``, ``kept_row_id``, ``kept_entry`` and ``group_size``. Lines that are already
     partitioned by their ``history`` are not shuffled again.
     """
     keys = booking()
     keyed = lines.withColumns({name: key for name, key in keys.items() if name not in lines.columns})
     order = history or KeyedOrder(keyed, list(keys), [], LINE_ID)
     preferred = F.upper("order_number").startswith(settings.ledger.preferred_order_prefix.upper()).eqNullSafe(True)
-    rank = F.struct(
-        (~preferred).alias("second_choice"), F.isnull("created_at").alias("undated"), "created_at", *LINE_ID
-    )
+    earliest = (F.isnull("created_at").alias("undated"), "created_at", *LINE_ID)
+    rank = F.struct((~preferred).alias("second_choice"), *earliest, entry_key().alias("entry"))
     within = [name for name in keys if name not in order.keys]
     grouped = order.scan(keyed, within, _best=group_min(rank), group_size=group_sum(F.lit(1)))
     source, row_id = F.col("_best.source_system"), F.col("_best.row_id")
     kept = (source == F.col("source_system")) & (row_id == F.col("row_id"))
-    return grouped.withColumns({"kept": kept, "kept_source": source, "kept_row_id": row_id}).drop(
-        "_best", "_day", "_workshop"
-    )
-
-
-def drop_duplicates(lines: DataFrame, history: KeyedOrder | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    marked = mark_duplicates(lines, history, settings)
-    return marked.where("kept").drop("kept", "kept_source", "kept_row_id", "group_size")
+    verdict = {"kept": kept, "kept_source": source, "kept_row_id": row_id, "kept_entry": F.col("_best.entry")}
+    return grouped.withColumns(verdict).drop("_best", "_day", "_workshop")
 
 
 def _export_cells(part_usage: DataFrame) -> DataFrame:

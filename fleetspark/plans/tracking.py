@@ -1,12 +1,12 @@
 """Tracking which ledger lines have been keyed in by hand ("primed") in the billing system."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
 from fleetspark.functions.times import TIME, micros_between
-from fleetspark.operators.keyed import lookup, narrowed_to
+from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import KeyedOrder, previous, row_number
 from fleetspark.plans.history import HistoryFilter, Period
@@ -14,69 +14,38 @@ from fleetspark.plans.history import HistoryFilter, Period
 LINE = ("order_number", "sku", "vehicle_plate")
 STATUS = ("is_primed", "primed_at", "primed_by", "notes", "created_at", "changes")
 
-_STORED_LINE = (
-    "struct<is_primed boolean, primed_at timestamp_ntz, primed_by string, notes string, created_at timestamp_ntz,"
-    " changes bigint, last_edit struct<edited_at timestamp_ntz, edit_id bigint>>"
-)
 
+def apply_edits(edits: DataFrame) -> DataFrame:
+    """The ``STATUS`` of every line that has ever changed, given all its edits.
 
-def apply_edits(edits: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The new ``STATUS`` of every line that the edits touch and that has ever changed.
-
-    Edits apply in the order they were made, and one that leaves the flag as it is has no effect. A line
-    remembers its ``last_edit``; edits that are no newer are skipped, which makes repeating a batch
-    harmless and lets the latest save win over one that arrives in a later batch.
+    Edits apply in the order they were made, and one that leaves the flag as it is has no effect.
     """
-    saves = edits.dropDuplicates(["edit_id"]).withColumns({"is_primed": _turns_on(), "edit": _edit_position()})
-    if stored is None:
-        saves = saves.withColumn("stored", F.lit(None).cast(_STORED_LINE))
-    else:
-        state = F.struct(*STATUS, "last_edit").alias("stored")
-        saves = lookup(saves, narrowed_to(stored, edits, LINE).select(*LINE, state), LINE)
-        saves = saves.where(F.isnull("stored") | (F.col("edit") > F.col("stored.last_edit")))
-
+    saves = edits.dropDuplicates(["edit_id"]).withColumn("is_primed", F.col("is_primed").eqNullSafe(True))
     ordered = KeyedOrder(edits, LINE, ["edited_at"], ["edit_id"]).scan(saves, before=previous("is_primed"))
-    changed = F.col("is_primed") != F.coalesce("before.is_primed", "stored.is_primed", F.lit(False))
-    flag = ("is_primed", "primed_at", "primed_by", "notes")
-    lines = (
-        ordered.withColumn("primed_at", F.when(F.col("is_primed"), F.col("edited_at")))
-        .groupBy(*LINE)
-        .agg(
-            F.max_by(F.struct(*flag), F.when(changed, F.col("edit"))).alias("change"),
-            F.min(F.when(changed, F.col("edited_at"))).alias("first_change"),
-            F.count_if(changed).alias("new_changes"),
-            F.max("edit").alias("last_edit"),
-            F.any_value("stored").alias("stored"),
-        )
+    changes = ordered.where(F.col("is_primed") != F.ifnull("before.is_primed", F.lit(False)))
+    primed_at = F.when(F.col("is_primed"), F.col("edited_at")).alias("primed_at")
+    flag = F.struct("is_primed", primed_at, "primed_by", "notes")
+    lines = changes.groupBy(*LINE).agg(
+        F.max_by(flag, F.struct("edited_at", "edit_id")).alias("last"),
+        F.min("edited_at").alias("created_at"),
+        F.count("*").alias("changes"),
     )
-    unchanged = F.isnull("change")
-    return lines.select(
-        *LINE,
-        *(F.when(unchanged, F.col(f"stored.{name}")).otherwise(F.col(f"change.{name}")).alias(name) for name in flag),
-        F.coalesce("stored.created_at", "first_change").alias("created_at"),
-        (F.zeroifnull("stored.changes") + F.col("new_changes")).alias("changes"),
-        "last_edit",
-    ).where(F.col("changes") > 0)
+    return lines.select(*LINE, "last.*", "created_at", "changes")
 
 
-def tracking_counts(edits: DataFrame) -> DataFrame:
+def tracking_counts(status: DataFrame) -> DataFrame:
     """How many lines were ever primed, and how many of those are primed and pending now."""
-    lines = edits.groupBy(*LINE).agg(
-        F.bool_or(_turns_on()).alias("ever"), F.max_by(_turns_on(), _edit_position()).alias("now")
-    )
-    return lines.where("ever").agg(
-        F.count("*").alias("tracked"), F.count_if("now").alias("primed"), F.count_if(~F.col("now")).alias("pending")
+    primed = F.col("is_primed")
+    return status.agg(
+        F.count("*").alias("tracked"), F.count_if(primed).alias("primed"), F.count_if(~primed).alias("pending")
     )
 
 
-def primed_lines(status: DataFrame) -> DataFrame:
-    """The primed lines, with a ``position`` that puts the most recently marked first."""
+def listed_lines(status: DataFrame, primed_only: bool) -> DataFrame:
+    """The tracked lines, with a ``position`` that puts the most recently marked first and pending ones last."""
     recency = micros_between("primed_at", F.lit("1970-01-01").cast(TIME))
-    primed = materialize(
-        status.where("is_primed").select(*LINE, "primed_at", "primed_by", "notes", recency.alias("age"))
-    )
-    numbered = KeyedOrder(primed, [], ["age"], LINE).scan(primed, position=row_number())
-    return numbered.select(*LINE, "position", "primed_at", "primed_by", "notes")
+    lines = materialize((status.where("is_primed") if primed_only else status).withColumn("_age", recency))
+    return KeyedOrder(lines, [], ["_age"], LINE).scan(lines, position=row_number()).drop("_age")
 
 
 def with_primed_flag(units: DataFrame, status: DataFrame) -> DataFrame:
@@ -96,11 +65,3 @@ def manual_entry_queue(
         period=period,
     )
     return with_primed_flag(to_bill.apply(decided, settings), status)
-
-
-def _turns_on() -> Column:
-    return F.col("is_primed").eqNullSafe(True)
-
-
-def _edit_position() -> Column:
-    return F.struct("edited_at", "edit_id")

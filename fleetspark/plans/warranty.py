@@ -10,7 +10,7 @@ from fleetspark.functions import labels
 from fleetspark.functions.numbers import div, money_total
 from fleetspark.functions.text import any_of, clean, list_items, translate, trim
 from fleetspark.functions.times import calendar_months
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import distinct_keys, lookup, stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder, row_number, time_order
 from fleetspark.plans.assets import fill_from_asset
@@ -21,6 +21,9 @@ SPARE_ON_VEHICLE = ("vehicle_plate", "sku")
 # What the catalog writes for a spare that is covered for either customer class.
 EVERYBODY = "BOTH"
 
+# Where a unit's odometer may be an estimate, this column keeps the reading that its coverage depends on.
+BOOKED_ODOMETER = "booked_odometer"
+
 # What deciding a unit adds to the stored ledger, or brings up to date there.
 DECISION_COLUMNS = (
     "delivery_date",
@@ -80,7 +83,8 @@ def with_coverage(units: DataFrame, catalog: DataFrame, settings: Settings = DEF
         "_only_for": F.when((F.size(named) > 0) & ~F.array_contains(named, EVERYBODY), named),
     }
     kind, excluded = F.col("_kind"), ~F.array_contains("_only_for", F.col("customer_category"))
-    in_term = within("warranty_months", F.col("age_months")) & within("warranty_km", F.zeroifnull("odometer"))
+    km = F.coalesce(*(name for name in (BOOKED_ODOMETER, "odometer") if name in units.columns), F.lit(0))
+    in_term = within("warranty_months", F.col("age_months")) & within("warranty_km", km)
     in_quota = within("limit_per_year", F.col("yearly_no"))
     coverage = (
         F.when(~F.col("age_known"), labels.NO_DELIVERY_DATE)
@@ -102,9 +106,19 @@ def decide(ledger: DataFrame, assets: DataFrame, catalog: DataFrame, settings: S
     return with_coverage(with_counters(ledger, assets), catalog, settings)
 
 
-def is_decided(ledger: DataFrame) -> bool:
-    """Whether every unit carries its decision, as it does once the ledger was rebuilt or recalculated."""
-    return "warranty_coverage" in ledger.columns and ledger.where(F.isnull("warranty_coverage")).isEmpty()
+def with_decisions(
+    ledger: DataFrame, assets: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The ledger with a decision for every unit. Stored ones stand, and only the missing ones are worked out."""
+    if "warranty_coverage" not in ledger.columns:
+        return decide(ledger, assets, catalog, settings)
+    marked = ledger.withColumn("_undecided", F.isnull("warranty_coverage"))
+    if marked.where("_undecided").isEmpty():
+        return ledger
+    wanted = distinct_keys(marked.where("_undecided"), SPARE_ON_VEHICLE)
+    series = lookup(marked, wanted, SPARE_ON_VEHICLE, "left_semi", nulls_match=True)
+    decided_now = decide(series, assets, catalog, settings).where("_undecided")
+    return stack([marked.where(~F.col("_undecided")), decided_now]).drop("_undecided")
 
 
 def with_rule_table_warranty(units: DataFrame, catalog: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

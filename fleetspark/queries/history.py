@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
+from fleetspark.operators.lineage import materialize
 from fleetspark.plans import history
 from fleetspark.plans.history import UNFILTERED, HistoryFilter, Period
 from fleetspark.queries.inputs import Data, as_warehouse, read_decided_units, read_matching, read_table
@@ -20,6 +21,7 @@ PARTNER_BILLING = HistoryFilter(
     location_category=labels.OWN_WORKSHOP,
     excluded_skus=("GEN-006", "GEN-007"),
 )
+PACKAGE_UNITS = HistoryFilter(warranty_coverage=labels.PACKAGE_SERVICE)
 YEAR_2025 = HistoryFilter(period=Period.year(2025))
 
 
@@ -68,6 +70,44 @@ def history_page(
     )
 
 
+def coverage_history_page(
+    spark: SparkSession,
+    data: Data,
+    criteria: HistoryFilter = PACKAGE_UNITS,
+    page: int = 1,
+    page_size: int = 50,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """One page of the filtered history with each unit's coverage and counters, decided over the whole ledger."""
+    matching = criteria.apply(read_decided_units(spark, data, settings), settings).select(
+        "log_id",
+        "created_at",
+        "source_system",
+        "order_number",
+        "vehicle_plate",
+        "sku",
+        "item_name",
+        "bike_type",
+        "customer_type",
+        "quantity",
+        "final_price",
+        "subtotal_price",
+        "old_price",
+        "warranty_coverage",
+        "total_no",
+        "yearly_no",
+        "odometer",
+        "service_location_name",
+    )
+    shown = history.page(materialize(matching), page, page_size, settings)
+    return shown.select("log_id", "position", "total_count", *matching.columns[1:])
+
+
+def coverage_facets(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
+    """The decided labels on offer in the dashboard's coverage filter."""
+    return history.facets(read_decided_units(spark, data, settings), ["warranty_coverage"])
+
+
 def filter_facets(spark: SparkSession, data: Data) -> DataFrame:
     """The values on offer in each of the dashboard's filters."""
     return history.facets(read_table(spark, data, "part_logs"))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
-from fleetspark.jobs.ledger import decided_ledger
+from fleetspark.jobs.ledger import LEDGER, decided_ledger, ledger_table
+from fleetspark.operators.keyed import conform
 from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans.history import HistoryFilter
+from fleetspark.sources.schemas import SCHEMAS
+from fleetspark.sources.tables import in_months
 from fleetspark.sources.warehouse import Warehouse
 
 Data = str | Warehouse
@@ -41,8 +44,11 @@ def read_decided_units(spark: SparkSession, data: Data, settings: Settings = DEF
 
 
 def read_ledger_for(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
-    """The ledger with the columns that the filters need; coverage is worked out only if one asks for it."""
-    return read_decided_units(spark, data, settings) if criteria.by_coverage else read_table(spark, data, "part_logs")
+    """The months and columns of the ledger that the filters need. Coverage is worked out only if asked for."""
+    if criteria.by_coverage:
+        return read_decided_units(spark, data, settings)
+    months = in_months(criteria.period.first, criteria.period.last)
+    return conform(ledger_table(as_warehouse(spark, data)).read(months), SCHEMAS[LEDGER])
 
 
 def read_matching(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:

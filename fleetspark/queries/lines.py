@@ -62,7 +62,8 @@ def dedup_cross_source(spark: SparkSession, data: Data, settings: Settings = DEF
 
 def ledger_backlog(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sheet, the ledger's high-water mark and how many lines wait behind it."""
-    return ledger.backlog(ledger.with_newness(_lines(spark, data, settings), read_table(spark, data, "part_logs")))
+    marks = ledger.progress_of(read_table(spark, data, "part_logs")).marks
+    return ledger.backlog(ledger.with_newness(_lines(spark, data, settings), marks))
 
 
 def missing_orders(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:

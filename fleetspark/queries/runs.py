@@ -22,6 +22,7 @@ from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.plans.tracking import LINE, STATUS
 from fleetspark.plans.warranty import DECISION_COLUMNS
 from fleetspark.plans.work_orders import FORM_ROW
+from fleetspark.queries.tracking import tracked_lines
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
 
@@ -238,6 +239,15 @@ def tracking_status_upsert(spark: SparkSession, data: str, second_batch: datetim
     return warehouse.read(tracking.TRACKING).select(*LINE, *STATUS)
 
 
+def list_tracked_lines(spark: SparkSession, data: str, batches: int = 3, primed_only: bool = False) -> DataFrame:
+    """The stored tracking table's lines and counts after saving the edits in batches that are out of time order."""
+    warehouse = Warehouse.scratch(spark, data)
+    edits = warehouse.read("tracking_edits")
+    for batch in range(batches):
+        tracking.save_edits(warehouse, edits.where(F.pmod("edit_id", F.lit(batches)) == batch))
+    return tracked_lines(spark, warehouse, primed_only)
+
+
 def _loaded_orders(spark: SparkSession, orders: DataFrame | None, *columns: str) -> DataFrame:
     """The work orders that came from forms, under the form's ``row_id``; none if nothing was loaded."""
     shape = spark.createDataFrame([], SCHEMAS["work_orders"]) if orders is None else orders

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import DEFAULTS, Settings
+from fleetspark.jobs.tracking import tracking_status
 from fleetspark.plans import tracking
 from fleetspark.plans.history import Period
-from fleetspark.queries.inputs import Data, read_decided_units, read_table
+from fleetspark.queries.inputs import Data, as_warehouse, read_decided_units
 
 
 def manual_entry_queue(
     spark: SparkSession, data: Data, period: Period = Period(), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The partner's uncovered units fitted at own workshops, and whether each has been keyed in."""
-    status = tracking.apply_edits(read_table(spark, data, "tracking_edits"))
+    status = tracking_status(as_warehouse(spark, data))
     return tracking.manual_entry_queue(read_decided_units(spark, data, settings), status, period, settings).select(
         "log_id",
         "created_at",
@@ -29,9 +30,18 @@ def manual_entry_queue(
 
 def tracking_stats(spark: SparkSession, data: Data) -> DataFrame:
     """How many tracked lines are keyed in, and how many are pending again."""
-    return tracking.tracking_counts(read_table(spark, data, "tracking_edits"))
+    return tracking.tracking_counts(tracking_status(as_warehouse(spark, data)))
 
 
 def list_primed_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The lines marked as keyed in, most recently marked first."""
-    return tracking.primed_lines(tracking.apply_edits(read_table(spark, data, "tracking_edits")))
+    lines = tracking.listed_lines(tracking_status(as_warehouse(spark, data)), primed_only=True)
+    return lines.select(*tracking.LINE, "position", "primed_at", "primed_by", "notes")
+
+
+def tracked_lines(spark: SparkSession, data: Data, primed_only: bool = False) -> DataFrame:
+    """All tracked lines, keyed in or pending again, with the number of each kind."""
+    status = tracking_status(as_warehouse(spark, data))
+    counts = [tracking.tracking_counts(status).select(name).scalar().alias(name) for name in ("primed", "pending")]
+    details = ("is_primed", "primed_at", "primed_by", "notes", "created_at")
+    return tracking.listed_lines(status, primed_only).select(*tracking.LINE, "position", *details, *counts)

@@ -176,7 +176,11 @@ def _column_names(spark: SparkSession, file: str, first_line: str) -> tuple[str,
     if first_line.count('"') % 2:
         # A quoted name goes on in the next line.
         lines = [f"{row.value}\n" for row in spark.read.text(_literal_path(file)).head(_HEADER_LINES)]
-    return tuple(name.strip() for name in next(filter(None, csv.reader(lines))))
+    reader = csv.reader(lines)
+    names = next(filter(None, reader))
+    if reader.line_num == _HEADER_LINES:
+        raise ValueError(f"the header of {file} does not end within {_HEADER_LINES} lines")
+    return tuple(name.strip() for name in names)
 
 
 def _text_schema(header: Sequence[str]) -> T.StructType:

@@ -7,8 +7,9 @@ from pyspark.sql import types as T
 
 from fleetspark.functions.text import ColumnOrName, clean, clean_if_shaped, first_case, is_blank, loose_key
 from fleetspark.functions.times import parse_date, parse_time
-from fleetspark.operators.keyed import conform, first_per_key, unseen
-from fleetspark.sources.tables import Table
+from fleetspark.operators.keyed import conform, distinct_keys, first_per_key, unseen
+from fleetspark.operators.lineage import materialize
+from fleetspark.sources.tables import Table, by_hash
 
 
 def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -16,12 +17,22 @@ def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], order: S
 
     Case and outer white space in keys do not matter. The rows take the stored table's columns and
     types, or create the table. Appending the same rows again adds nothing.
+
+    The cleaned keys are kept beside the table, partitioned by their hash, so a batch reads only those of its
+    own partitions. They are labelled with the table's files, and gathered afresh if anything else changed it.
     """
     loose = {f"_loose_{key}": loose_key(key) for key in keys}
-    stored = table.read_if_exists()
-    new = rows if stored is None else unseen(rows, stored, loose)
-    firsts = first_per_key(new.withColumns(loose), list(loose), order).drop(*loose).orderBy(*order)
-    return table.append(firsts if stored is None else conform(firsts, stored.schema))
+    index = Table(table.spark, f"{table.folder}/_keys_{'_'.join(keys)}", partition_by=by_hash(table.spark, *loose))
+    new, stored = rows.withColumns(loose), table.read_if_exists()
+    if stored is not None:
+        if index.label() != table.fingerprint():
+            index.replace(distinct_keys(stored, loose), table.fingerprint())
+        new = materialize(new)
+        new = unseen(new, index.read_around(new), list(loose))
+    firsts = first_per_key(new, list(loose), order).drop(*loose).orderBy(*order)
+    appended = table.append(firsts if stored is None else conform(firsts, stored.schema))
+    index.append(appended.withColumns(loose).select(*loose), table.fingerprint())
+    return appended
 
 
 def split_by_fit(sheet: DataFrame, types: Mapping[str, T.DataType]) -> tuple[DataFrame, DataFrame]:

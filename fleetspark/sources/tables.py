@@ -1,31 +1,56 @@
 """All-or-nothing writes on plain Parquet or CSV folders.
 
 Spark's overwrite mode deletes a table before writing it, and its append mode shows half a batch if the
-job stops while committing. So every write goes to a new folder and then publishes a small numbered
-manifest that lists the folders in use. A job may read the table it replaces, a failed run changes
-nothing, and earlier versions stay readable. A table takes one writer at a time.
+job stops while committing. So every write goes to new folders and then publishes a small manifest that
+lists the folders of each partition. A job may read the table it replaces, and a failed run changes
+nothing. A table takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetspark.files import Files
-from fleetspark.operators.keyed import lookup, stack
+from fleetspark.operators.keyed import conform, lookup, stack
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import estimated_bytes
 
-# Upserts are merged on reading; after this many, the table is written out whole again.
-UPSERTS_BEFORE_COMPACTION = 12
+# How many partitions a table that is partitioned by hash gets when it is created.
+BUCKETS = "spark.fleetspark.buckets"
+
+_PARTITION, _WRITE = "_partition", "_write"
+_UNDATED = 999_999
+
+
+def by_month(column: str) -> str:
+    """Partitions numbered ``yyyyMM``, and a last one for undated rows."""
+    return f"ifnull(year({column}) * 100 + month({column}), {_UNDATED})"
+
+
+def in_months(first: date | None, last: date | None) -> Column:
+    """Picks the partitions ``by_month`` that can hold these days. Either end may be open."""
+    number = F.col(_PARTITION)
+    after = number >= first.year * 100 + first.month if first else F.lit(True)
+    return after & (number <= last.year * 100 + last.month) if last else after
+
+
+def by_hash(spark: SparkSession, *keys: str) -> str:
+    buckets = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
 
 
 class Table:
     """A table in ``folder``. Until it is first replaced, it also holds the read-only ``initial`` rows.
 
-    Writes return the rows they wrote, read back. Their ``batch`` argument records a stream's batch
-    number together with the rows, for ``has_batch``.
+    ``partition_by`` is a SQL expression that gives each row a whole number. It takes effect when the table
+    is created or replaced, and is remembered. Writes return the rows they wrote, read back. Their ``label`` is
+    any JSON value to be published in the same step, such as how far the writer has come.
     """
 
     def __init__(
@@ -33,112 +58,164 @@ class Table:
         spark: SparkSession,
         folder: str,
         initial: Callable[[], DataFrame] | None = None,
+        partition_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark, self.folder = spark, folder
-        self._initial, self._format, self._options = initial, file_format, dict(options or {})
+        self._initial, self._partition_by = initial, partition_by
+        self._format, self._options = file_format, dict(options or {})
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        return self._initial is not None or self.version() > 0
+        return self._initial is not None or self._files.exists(self._manifest_path(1))
+
+    def label(self):
+        """The label of the latest write."""
+        return self._manifest()["label"]
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not change them.
+
+        ``partitions``, such as ``in_months``, skips the others if the table is partitioned as this object expects.
+        """
+        manifest = self._manifest()
+        return self._read(manifest, partitions if manifest["partition_by"] == self._partition_by else None)
+
+    def read_if_exists(self, partitions: Column | None = None) -> DataFrame | None:
+        return self.read(partitions) if self.exists() else None
+
+    def read_around(self, rows: DataFrame) -> DataFrame | None:
+        """At least the partitions to which these rows would belong, if the table exists."""
+        if not self.exists():
+            return None
+        manifest = self._manifest()
+        return self._read(self._restricted(manifest, self._partitions_of(rows, manifest["partition_by"])))
+
+    def replace(self, rows: DataFrame, label=None, remarks: Sequence[str] = (), in_order: bool = False) -> DataFrame:
+        """Make these the only rows. ``remarks`` are columns for the caller that stay out of the table.
+
+        Rows that come ``in_order`` of the partitions keep their order; others are gathered by partition.
+        """
+        before = self._manifest()
+        emptied = {"partitions": {}, "schema": None, "keeps_initial": False}
+        emptied["partition_by"] = self._partition_by or before["partition_by"]
+        return self._add(before | emptied, rows, label, in_order, remarks)
+
+    def append(self, rows: DataFrame, label=None, in_order: bool = False) -> DataFrame:
+        """Add rows, in the types written before. Columns that only some rows have read as null in the others."""
+        return self._add(self._manifest(), rows, label, in_order)
+
+    def rewrite_around(
+        self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], label=None, remarks: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Swap the partitions to which the rows would belong for a ``change`` of them; also returns the others.
+
+        Initial rows lie in no partition, so they are all taken in the first time.
+        """
+        before = self._manifest()
+        touched = self._partitions_of(rows, before["partition_by"]) if before["partitions"] else set()
+        others = self._restricted(before, before["partitions"].keys() - touched) | {"keeps_initial": False}
+        written = self._add(others, change(self._read(self._restricted(before, touched))), label, remarks=remarks)
+        return written, self._read(others) if others["partitions"] else written.drop(*remarks).limit(0)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label=None) -> DataFrame:
+        """Put the rows in place of all stored rows with the same keys. A key must stay in its partition."""
+        if not self.exists():
+            return self.replace(rows, label)
+        rows = materialize(rows)
+
+        def overwrite(stored: DataFrame) -> DataFrame:
+            return stack([lookup(stored, rows.select(*keys), keys, "left_anti", nulls_match=True), rows])
+
+        self.rewrite_around(rows, overwrite, label)
+        return rows
 
-    def version(self) -> int:
-        """The number of writes so far, found by probing, since a stream leaves too many manifests to list."""
-        known, stride = 0, 1
-        while stride:
-            if self._files.exists(self._manifest_path(known + stride)):
-                known, stride = known + stride, stride * 2
-            else:
-                stride //= 2
-        return known
+    def folders_in_use(self) -> list[str]:
+        """Where the table's files lie now. Its other data folders may be removed once no job reads them."""
+        return [f"{self.folder}/{name}" for names in self._manifest()["partitions"].values() for name in names]
+
+    def fingerprint(self) -> str:
+        """A digest of the names and the total size of the table's files, by which a change can be noticed."""
+        rows = self.read()
+        return hashlib.sha256(repr((sorted(rows.inputFiles()), estimated_bytes(rows))).encode()).hexdigest()
+
+    @staticmethod
+    def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[str]:
+        if partition_by is None:
+            return {""}
+        return {f"{_PARTITION}={number}" for (number,) in rows.selectExpr(partition_by).distinct().collect()}
 
-    def has_batch(self, batch: int) -> bool:
-        return self._manifest()["batch"] >= batch
+    @staticmethod
+    def _restricted(manifest: dict, names: Collection[str]) -> dict:
+        return manifest | {"partitions": {name: held for name, held in manifest["partitions"].items() if name in names}}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or were after an earlier write. Later writes do not change them."""
-        manifest = self._manifest(version)
+    def _read(self, manifest: dict, partitions: Column | None = None) -> DataFrame:
         parts = [self._initial()] if manifest["keeps_initial"] and self._initial else []
-        for layer in manifest["layers"]:
-            schema, keys = StructType.fromJson(layer["schema"]), layer["keys"]
-            if keys:
-                parts = self._overlay(parts, [self._scan([name], schema) for name in layer["folders"]], keys)
-            else:
-                parts.append(self._scan(layer["folders"], schema))
+        if manifest["schema"]:
+            folders = [folder for held in manifest["partitions"].values() for folder in held]
+            schema = StructType.fromJson(manifest["schema"])
+            parts.append(self._scan(folders, schema, partitions if manifest["partition_by"] else None))
         if not parts:
             raise FileNotFoundError(f"no table at {self.folder}")
         return stack(parts)
 
-    def read_if_exists(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
-
-    def replace(self, rows: DataFrame, batch: int | None = None, remarks: Sequence[str] = ()) -> DataFrame:
-        """Make these the only rows. ``remarks`` are columns for the caller that stay out of the table."""
-        before, name = self._manifest(), self._write(rows)
-        layer = {"keys": [], "schema": rows.drop(*remarks).schema.toNullable().jsonValue(), "folders": [name]}
-        self._publish(before | {"keeps_initial": False}, [layer], batch)
-        return self._scan([name], rows.schema)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows. Columns that only the old or only the new rows have read as null in the others."""
-        return self._add_layer(rows, [], batch)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> DataFrame:
-        """Put the rows in place of all stored rows with the same keys, writing only the new ones."""
-        written = self._add_layer(rows, list(keys), batch)
-        pending = sum(len(layer["folders"]) for layer in self._manifest()["layers"] if layer["keys"])
-        if pending > UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write the table out as one folder again, after many small writes."""
-        self.replace(self.read())
-
-    def folders_in_use(self) -> list[str]:
-        """Where the current version's files lie. Other data folders only serve earlier versions."""
-        return [f"{self.folder}/{name}" for layer in self._manifest()["layers"] for name in layer["folders"]]
-
-    @staticmethod
-    def _overlay(parts: list[DataFrame], upserts: list[DataFrame], keys: list[str]) -> list[DataFrame]:
-        """Keep, for each key, only the rows of the latest write that has it."""
-        changes = stack(rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(upserts))
-        latest = changes.groupBy(*keys).agg(F.max("_write").alias("_write"))
-        if len(upserts) > 1:
-            changes = lookup(changes, latest, [*keys, "_write"], "left_semi", nulls_match=True)
-        untouched = [lookup(stack(parts), latest, keys, "left_anti", nulls_match=True)] if parts else []
-        return [*untouched, changes.drop("_write")]
-
-    def _add_layer(self, rows: DataFrame, keys: list[str], batch: int | None) -> DataFrame:
-        before, name = self._manifest(), self._write(rows)
-        layers, schema = before["layers"], rows.schema.toNullable().jsonValue()
-        if not layers or (layers[-1]["keys"], layers[-1]["schema"]) != (keys, schema):
-            layers.append({"keys": keys, "schema": schema, "folders": []})
-        layers[-1]["folders"].append(name)
-        self._publish(before, layers, batch)
-        return self._scan([name], rows.schema)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.format(self._format).options(**self._options).save(f"{self.folder}/{name}")
-        return name
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, partitions: Column | None = None) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).drop("id"), schema)
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        return reader.load([f"{self.folder}/{name}" for name in names])
-
-    def _manifest(self, version: int | None = None) -> dict:
-        version = self.version() if version is None else version
-        if version == 0:
-            return {"version": 0, "keeps_initial": True, "batch": -1, "layers": []}
-        return json.loads(self._files.read_text(self._manifest_path(version)))
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        if partitions is None:
+            return reader.load(paths)
+        return reader.option("basePath", self.folder).load(paths).where(partitions).drop(_WRITE, _PARTITION)
+
+    def _add(
+        self, manifest: dict, rows: DataFrame, label, in_order: bool = False, remarks: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write the rows to new folders, and publish those together with the manifest's own."""
+        known = list(StructType.fromJson(manifest["schema"])) if manifest["schema"] else []
+        fields = {field.name: field for field in [*known, *rows.schema.toNullable(), *known]}
+        rows = conform(rows, StructType([fields[name] for name in rows.columns])) if known else rows
+        written = self._write(rows, manifest["partition_by"], in_order)
+        partitions = dict(manifest["partitions"])
+        for name, folder in written.items():
+            partitions[name] = [*partitions.get(name, ()), folder]
+        schema = StructType([field for name, field in fields.items() if name not in remarks])
+        self._publish(manifest | {"partitions": partitions, "schema": schema.jsonValue(), "label": label})
+        return self._scan(list(written.values()), rows.schema)
+
+    def _write(self, rows: DataFrame, partition_by: str | None, in_order: bool) -> dict[str, str]:
+        """The new folder of each partition that has rows."""
+        name = f"{_WRITE}=w{uuid.uuid4().hex}"
+        if partition_by is None:
+            rows.write.save(f"{self.folder}/{name}", self._format, **self._options)
+            return {"": name}
+        rows = rows.withColumn(_PARTITION, F.expr(partition_by))
+        if in_order:
+            numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+            rows = numbered.sortWithinPartitions(_PARTITION, "_place").drop("_place")
+        else:
+            rows = rows.hint("rebalance", _PARTITION)
+        rows.write.save(f"{self.folder}/{name}", self._format, partitionBy=_PARTITION, **self._options)
+        found = sorted(self._files.names_in(f"{self.folder}/{name}"))
+        return {partition: f"{name}/{partition}" for partition in found if partition.startswith(f"{_PARTITION}=")}
+
+    def _manifest(self) -> dict:
+        """The latest one, found by probing, since a stream leaves too many to list."""
+        version, stride = 0, 1
+        while stride:
+            if self._files.exists(self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version:
+            return json.loads(self._files.read_text(self._manifest_path(version)))
+        unwritten = {"version": 0, "keeps_initial": True, "partitions": {}, "schema": None, "label": None}
+        return unwritten | {"partition_by": self._partition_by}
 
-    def _publish(self, before: dict, layers: list[dict], batch: int | None) -> None:
-        after = before | {"version": before["version"] + 1, "layers": layers}
-        if batch is not None:
-            after["batch"] = batch
-        self._files.publish_text(self._manifest_path(after["version"]), json.dumps(after))
+    def _publish(self, manifest: dict) -> None:
+        version = manifest["version"] + 1
+        self._files.publish_text(self._manifest_path(version), json.dumps(manifest | {"version": version}))
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.folder}/_versions/{version:010d}.json"
+        return f"{self.folder}/_manifests/{version:010d}.json"

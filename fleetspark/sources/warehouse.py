@@ -1,5 +1,7 @@
 """The named tables that jobs and queries work on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.files import Files
@@ -30,11 +32,11 @@ class Warehouse:
         """A working copy of the inputs that lasts until the application ends."""
         return cls(spark, inputs, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
-        source = f"{self.inputs}/{name}.parquet"
-        if name not in SCHEMAS or not Files(self.spark).exists(source):
-            return Table(self.spark, f"{self.root}/{name}")
-        return Table(self.spark, f"{self.root}/{name}", lambda: self.spark.read.schema(SCHEMAS[name]).parquet(source))
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        source, initial = f"{self.inputs}/{name}.parquet", None
+        if name in SCHEMAS and Files(self.spark).exists(source):
+            initial = partial(self.spark.read.schema(SCHEMAS[name]).parquet, source)
+        return Table(self.spark, f"{self.root}/{name}", initial, partition_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

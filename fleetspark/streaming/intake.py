@@ -10,7 +10,7 @@ from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import identity, intake
 from fleetspark.plans.assets import known_plates
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 ACCEPTED = "intake_accepted"
 QUARANTINE = "intake_quarantine"
@@ -24,10 +24,10 @@ def start_intake_screening(warehouse: Warehouse, landing: Landing, settings: Set
     known = materialize(known_plates(warehouse.read("assets")))
     month_first = intake.declared_month_first(settings)
 
-    def store(rows: DataFrame, batch: int) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         def append_once(name: str, part: DataFrame) -> None:
             table = warehouse.table(name)
-            if not table.has_batch(batch):
+            if not batch.is_in(table):
                 table.append(part, batch)
 
         submissions = intake.parse_times(intake.harmonize(rows, settings), month_first)

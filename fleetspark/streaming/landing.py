@@ -1,13 +1,17 @@
 """What all streams share: the landing folder they read and how they are started."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetspark.files import Files
 from fleetspark.operators.lineage import temporary_steps
 from fleetspark.sources.schemas import SCHEMAS
+from fleetspark.sources.tables import Table
 from fleetspark.sources.warehouse import Warehouse
 
 
@@ -29,23 +33,52 @@ class Landing:
         return reader.parquet(f"{self.folder}/{table}")
 
 
+class ForeignStreamError(RuntimeError):
+    """A table was written under another checkpoint, whose batch numbers say nothing about this stream's."""
+
+
+class Batch(NamedTuple):
+    """A micro-batch: the id that its stream has in the checkpoint, and its number there. It labels writes."""
+
+    stream: str
+    number: int
+
+    def last_in(self, table: Table) -> int:
+        """The number of the table's latest batch, which must be of this stream; -1 if it has none."""
+        stream, number = table.label() or (self.stream, -1)
+        if stream != self.stream:
+            raise ForeignStreamError(f"restore the checkpoint that wrote {table.folder}, or start a new table too")
+        return number
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has this batch already, because the stream stopped right after writing it."""
+        return self.last_in(table) >= self.number
+
+
 def start(
     warehouse: Warehouse,
     name: str,
     landing: Landing,
     stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``store`` with each batch and its number, keeping the stream's progress in the warehouse.
+    """Call ``store`` with the rows of each batch, keeping the stream's progress in the warehouse.
 
     Joins and windows belong in ``store``, where they run as batch queries that can split hot keys.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+
+    @temporary_steps()
+    def store_batch(rows: DataFrame, number: int) -> None:
+        metadata = json.loads(Files(warehouse.spark).read_text(f"{checkpoint}/metadata"))
+        store(rows, Batch(metadata["id"], number))
+
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(temporary_steps()(store))
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(store_batch)
         .trigger(**trigger)
         .start()
     )

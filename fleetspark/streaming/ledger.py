@@ -8,8 +8,9 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import report
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import late_lines, ledger, lines
+from fleetspark.sources.tables import by_month, in_months
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 RECEIVED_LINES = "live_ledger_lines"
 LIVE_LEDGER = "live_ledger"
@@ -22,20 +23,20 @@ def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings
     catalog are those at the start of the stream.
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    received, units = warehouse.table(RECEIVED_LINES), warehouse.table(LIVE_LEDGER)
+    received, units = (warehouse.table(name, by_month("created_at")) for name in (RECEIVED_LINES, LIVE_LEDGER))
     arriving = lines.stack_sheets(*(landing.stream(warehouse.spark, name) for name in lines.SOURCES))
 
-    def store(rows: DataFrame, batch: int) -> None:
-        if units.has_batch(batch):
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if batch.is_in(units):
             return
         arrived = ledger.prepare_lines(lines.standardize_stacked(rows, settings), assets, catalog)
-        if not received.has_batch(batch):
+        if not batch.is_in(received):
             arrived = received.append(arrived, batch)
-        so_far = received.read()
-        reopened = materialize(late_lines.reopened_vehicles(arrived, so_far))
-        redone = late_lines.redone_units(reopened, so_far, units.read_if_exists(), catalog, settings)
+        reopened = materialize(late_lines.reopened_vehicles(arrived, received.read()))
+        recent = received.read(in_months(reopened.agg(F.min("first_open")).first()[0], None))
+        redone = late_lines.redone_units(reopened, recent, units.read_if_exists(), catalog, settings)
         written = units.upsert(redone, late_lines.VEHICLE_MONTH, batch)
-        report(LIVE_LEDGER, batch=batch, lines_received=arrived.count(), units_stored=written.count())
+        report(LIVE_LEDGER, batch=batch.number, lines_received=arrived.count(), units_stored=written.count())
 
     return start(warehouse, LIVE_LEDGER, landing, arriving, store)
 

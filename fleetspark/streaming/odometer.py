@@ -7,8 +7,9 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.operators.keyed import lookup, stack
 from fleetspark.plans import odometer
+from fleetspark.sources.tables import by_hash
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 ALERTS = "odometer_alerts"
 LATEST_READINGS = "odometer_latest"
@@ -20,15 +21,15 @@ def start_odometer_alerts(warehouse: Warehouse, landing: Landing, settings: Sett
     Each vehicle's latest reading is kept in a table. Keyed stream state would hand all of a hot
     vehicle's rows in a batch to one task, unsorted.
     """
-    alerts, latest = warehouse.table(ALERTS), warehouse.table(LATEST_READINGS)
+    alerts, latest = warehouse.table(ALERTS), warehouse.table(LATEST_READINGS, by_hash(warehouse.spark, "vehicle_vin"))
     orders = landing.stream(warehouse.spark, "work_orders").withColumn("vehicle_vin", clean("vehicle_vin"))
 
-    def store(arrivals: DataFrame, batch: int) -> None:
+    def store(arrivals: DataFrame, batch: Batch) -> None:
         # The alerts are written first, so that a restart never judges a batch against its own readings.
-        earlier = latest.read_if_exists()
-        if not alerts.has_batch(batch):
+        earlier = latest.read_around(arrivals)
+        if not batch.is_in(alerts):
             alerts.append(odometer.arrival_alerts(arrivals, earlier, settings), batch)
-        if not latest.has_batch(batch):
+        if not batch.is_in(latest):
             vehicles = arrivals.select("vehicle_vin").distinct()
             rivals = [] if earlier is None else [lookup(earlier, vehicles, ["vehicle_vin"], "left_semi")]
             latest.upsert(odometer.latest_readings(stack([arrivals, *rivals])), ["vehicle_vin"], batch)

@@ -8,8 +8,9 @@ from fleetspark.functions.labels import PACKAGE_SERVICE
 from fleetspark.operators.keyed import lookup, stack
 from fleetspark.plans.catalog import with_terms
 from fleetspark.plans.warranty import SPARE_ON_VEHICLE, is_countable, with_age
+from fleetspark.sources.tables import by_hash
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 QUOTA_USAGE = "quota_usage"
 
@@ -48,13 +49,13 @@ def add_usage(units: DataFrame, stored: DataFrame | None, assets: DataFrame, cat
 
 
 def start_quota_usage(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
-    """Add each batch of ledger units to the quota table, rewriting only the rows it touches."""
-    table = warehouse.table(QUOTA_USAGE)
+    """Add each batch of ledger units to the quota table, reading and rewriting only the partitions it touches."""
+    table = warehouse.table(QUOTA_USAGE, by_hash(warehouse.spark, *SPARE_ON_VEHICLE))
     assets, catalog = warehouse.read("assets"), warehouse.read("part_catalog")
     units = landing.stream(warehouse.spark, "part_logs").select(*SPARE_ON_VEHICLE, "created_at", "delivery_date")
 
-    def store(rows: DataFrame, batch: int) -> None:
-        if not table.has_batch(batch):
-            table.upsert(add_usage(rows, table.read_if_exists(), assets, catalog), SPARE_ON_VEHICLE, batch)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(table):
+            table.upsert(add_usage(rows, table.read_around(rows), assets, catalog), SPARE_ON_VEHICLE, batch)
 
     return start(warehouse, QUOTA_USAGE, landing, units, store)

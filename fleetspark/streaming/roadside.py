@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.plans import roadside
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 ROADSIDE_SLA = "roadside_sla"
 
@@ -19,7 +19,9 @@ def start_roadside_sla(warehouse: Warehouse, landing: Landing, days: int = 30) -
     table = warehouse.table(ROADSIDE_SLA)
     totals = roadside.daily_totals(landing.stream(warehouse.spark, "roadside_calls"))
 
-    def store(rows: DataFrame, batch: int) -> None:
-        table.replace(roadside.rolling_report(rows, days), batch)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        # A repeated batch is written again, because only reading it brings the stream's state up to date.
+        if batch.last_in(table) <= batch.number:
+            table.replace(roadside.rolling_report(rows, days), batch)
 
     return start(warehouse, ROADSIDE_SLA, landing, totals, store, output_mode="complete")

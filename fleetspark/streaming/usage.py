@@ -9,7 +9,7 @@ from fleetspark.functions.times import parse_time
 from fleetspark.jobs.sheets import ORDER_LINE_KEY
 from fleetspark.sources.loading import append_new_keys
 from fleetspark.sources.warehouse import Warehouse
-from fleetspark.streaming.landing import Landing, start
+from fleetspark.streaming.landing import Batch, Landing, start
 
 DISTINCT_USAGE = "distinct_usage"
 
@@ -35,7 +35,7 @@ def start_usage_dedup(warehouse: Warehouse, landing: Landing, target: str = DIST
     """
     table = warehouse.table(target)
 
-    def store(rows: DataFrame, _batch: int) -> None:
+    def store(rows: DataFrame, _batch: Batch) -> None:
         append_new_keys(table, rows, ORDER_LINE_KEY, ["row_id"])
 
     return start(warehouse, target, landing, typed_exports(landing.stream(warehouse.spark, "part_usage")), store)

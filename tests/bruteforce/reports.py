@@ -91,6 +91,16 @@ def list_primed_lines(tables):
     return numbered(sorted(primed, key=lambda line: line["primed_at"], reverse=True))
 
 
+def tracked_lines(tables):
+    lines = ordered(tracking_status_upsert(tables), *LINE)
+    recent_first = sorted(lines, key=lambda line: line["primed_at"] or datetime.min, reverse=True)
+    (counts,) = tracking_stats(tables)
+    return [line | counts for line in numbered(recent_first)]
+
+
+list_tracked_lines = tracked_lines
+
+
 def manual_entry_queue(tables):
     primed = groups(list_primed_lines(tables), LINE)
     for unit in warranty_coverage(tables):
@@ -119,6 +129,18 @@ def history_page(tables):
     return [unit | {"total_count": len(units), "location_category": category(unit)} for unit in newest[50:100]]
 
 
+def coverage_history_page(tables):
+    decided = ordered(warranty_coverage(tables), "log_id")
+    units = [unit for unit in decided if unit["warranty_coverage"] == "PACKAGE_SERVICE"]
+    newest = numbered(sorted(units, key=lambda unit: unit["created_at"] or datetime.min, reverse=True))
+    return [unit | {"total_count": len(units)} for unit in newest[:50]]
+
+
+def coverage_facets(tables):
+    labels = sorted({unit["warranty_coverage"] for unit in warranty_coverage(tables)})
+    return numbered({"facet": "warranty_coverage", "value": label} for label in labels)
+
+
 def filter_facets(tables):
     for facet in ("vehicle_plate", "item_name", "customer_type", "warranty_status", "sku", "service_location_name"):
         values = sorted({unit[facet] for unit in tables["part_logs"]} - {None})

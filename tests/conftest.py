@@ -46,12 +46,14 @@ def odd_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets(spark, strained, odd_folder):
+    """Data sets by name. The sample is looked for only once a test asks for it."""
+
+    class Datasets(dict):
+        def __missing__(self, name):
+            return self.setdefault(name, Dataset(spark, sample_folder({"sample": "sf0.001"}[name]), pool))
+
     pool = ThreadPoolExecutor(6)
-    yield {
-        "sample": Dataset(spark, sample_folder("sf0.001"), pool),
-        "odd": Dataset(spark, odd_folder, pool),
-        "strained": Dataset(strained, odd_folder, pool),
-    }
+    yield Datasets(odd=Dataset(spark, odd_folder, pool), strained=Dataset(strained, odd_folder, pool))
     pool.shutdown(cancel_futures=True)
 
 
@@ -62,9 +64,10 @@ def odd(datasets):
 
 @pytest.fixture(params=["sample", "odd", "strained"])
 def dataset(request, datasets):
-    """Each data set in turn. The ``query`` of every selected test is started ahead, in test order."""
+    """Each data set in turn. The ``query`` of every test selected for it is started ahead, in test order."""
+    chosen = datasets[request.param]
     for test in request.session.items:
         params = getattr(getattr(test, "callspec", None), "params", {})
-        if {"dataset", "query"} <= params.keys():
-            datasets[params["dataset"]].start([params["query"]])
-    return datasets[request.param]
+        if params.get("dataset") == request.param and "query" in params:
+            chosen.start([params["query"]])
+    return chosen

@@ -2,9 +2,11 @@
 
 import math
 import os
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
@@ -12,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +22,9 @@ from fleetspark.sources.schemas import SCHEMAS
 
 
 def sample_folder(scale: str) -> Path:
+    """Sample tables of one size. Tests that need them are skipped if no folder is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -41,6 +47,30 @@ def embedded_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers, on leaving, the final operators of every query and write that this thread and its helpers ran."""
+    plans, mark = [], uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(mark)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == mark:
+            tree, *operators = re.split(r"\n+(?=\(\d+\) )", execution.physicalPlanDescription())
+            final = tree.partition("== Initial Plan ==")[0]
+            plans.append("\n".join(operator for operator in operators if operator.split()[0] in final))
+
+
+def promised_columns() -> dict[str, str]:
+    """By query, the columns and types that its users rely on."""
+    lines = Path(__file__).with_name("query_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
@@ -72,6 +102,7 @@ class Dataset:
     folder: Path
     pool: ThreadPoolExecutor
     plans: dict[object, str] = field(default_factory=dict)
+    columns: dict[object, str] = field(default_factory=dict)
     _answers: dict[object, Future] = field(default_factory=dict)
 
     @cached_property
@@ -100,5 +131,6 @@ class Dataset:
     def _run(self, query) -> list[dict]:
         result = query(self.spark, str(self.folder))
         rows = rows_of(result)
+        self.columns[query] = ", ".join(map(" ".join, result.dtypes))
         self.plans[query] = result._jdf.queryExecution().sparkPlan().toString()
         return rows

@@ -47,7 +47,7 @@ def test_a_report_is_printed(odd, run, capsys):
 def test_a_compacted_table_keeps_its_rows(odd, warehouse, run):
     run("tracking")
     run("compact", "tracking_status")
-    assert_same_rows(rows_of(warehouse.read("tracking_status").drop("last_edit")), tracking_status_upsert(odd.tables))
+    assert_same_rows(rows_of(warehouse.read("tracking_status")), tracking_status_upsert(odd.tables))
 
 
 def test_a_snapshot_lies_beside_its_table(odd, run, tmp_path):

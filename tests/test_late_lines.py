@@ -1,7 +1,10 @@
 """The live ledger redoes only what arriving lines can change, and still equals a rebuild."""
 
+import logging
 from datetime import datetime
 
+import pytest
+
 from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.plans.lines import SOURCES
 from fleetspark.sources.warehouse import Warehouse
@@ -14,15 +17,30 @@ from tests.support import assert_same_rows, rows_of, write_rows
 DECIDED = (*UNIT_ID, "customer_type", "bike_type", "total_no", "yearly_no", "warranty_coverage")
 
 
-def deliver(warehouse, folder, name, sheets):
-    """Land one batch, drain the stream, and tell how many units it wrote."""
-    for sheet in SOURCES:
-        write_rows(folder / sheet / f"{name}.parquet", sheet, sheets.get(sheet, ()))
-    start_ledger_sync(warehouse, Landing(str(folder))).awaitTermination()
-    return warehouse.spark.read.parquet(warehouse.table(LIVE_LEDGER).folders_in_use()[-1]).count()
+@pytest.fixture
+def deliver(caplog):
+    """Land one batch, drain the stream, and tell how many units it redid."""
+    caplog.set_level(logging.INFO, "fleetspark.jobs")
+
+    def run(warehouse, folder, name, sheets):
+        for sheet in SOURCES:
+            write_rows(folder / sheet / f"{name}.parquet", sheet, sheets.get(sheet, ()))
+        start_ledger_sync(warehouse, Landing(str(folder))).awaitTermination()
+        return [record.args[0] for record in caplog.records if record.name == "fleetspark.jobs"][-1]["units_stored"]
+
+    return run
+
+
+def test_a_late_line_leaves_the_files_of_earlier_months_alone(odd, tmp_path, deliver):
+    warehouse, files = Warehouse(odd.spark, odd.folder, tmp_path / "warehouse"), []
+    for number, months in enumerate([(1, 2, 4), (3,)]):
+        rows = [dict(row_id=month, vehicle_license_plate="Q 1 Q", created_at=f"1/{month}/2025") for month in months]
+        deliver(warehouse, tmp_path / "landing", number, {"service_items": rows})
+        files.append(set(warehouse.read(LIVE_LEDGER).inputFiles()))
+    assert sorted(file.split("/")[-2] for file in files[0] & files[1]) == ["_partition=202501", "_partition=202502"]
 
 
-def test_only_a_detail_that_fills_backward_reopens_settled_months(odd, tmp_path):
+def test_only_a_detail_that_fills_backward_reopens_settled_months(odd, tmp_path, deliver):
     warehouse = Warehouse(odd.spark, odd.folder, tmp_path / "warehouse")
 
     def line(row_id, day, **details):
@@ -41,7 +59,7 @@ def test_only_a_detail_that_fills_backward_reopens_settled_months(odd, tmp_path)
     assert sorted(map(tuple, units)) == [(number, row, "GEL", "H3") for number, row in enumerate((1, 2, 4, 3, 5), 1)]
 
 
-def test_counting_on_from_settled_months_equals_a_rebuild(odd, strained, tmp_path):
+def test_counting_on_from_settled_months_equals_a_rebuild(odd, strained, tmp_path, deliver):
     warehouse = Warehouse(strained, odd.folder, tmp_path / "warehouse")
 
     def is_recent(row):

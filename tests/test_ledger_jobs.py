@@ -1,5 +1,6 @@
 """What the ledger and sheet jobs write, and how they behave when repeated or interrupted."""
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetspark.jobs import chains, ledger, service_items, sheets, tracking
 from fleetspark.jobs.report import DONE, SKIPPED, WARNING
-from fleetspark.plans.ledger import UNIT_ID
+from fleetspark.operators.ordered import SLICE_ROWS
+from fleetspark.plans.history import HistoryFilter, Period
+from fleetspark.plans.ledger import UNIT_ID, explode_units
+from fleetspark.queries.history import history_search
+from fleetspark.queries.tracking import tracking_stats
 from fleetspark.sources.warehouse import EmptyTableError, Warehouse
 from tests.bruteforce.cells import groups, ordered
 from tests.bruteforce.ledger import (
@@ -20,7 +25,7 @@ from tests.bruteforce.ledger import (
 )
 from tests.bruteforce.reports import tracking_status_upsert
 from tests.bruteforce.spares import service_items_build
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, plans_run, rows_of, write_tables
 
 DECIDED = (*UNIT_ID, "odometer", "total_no", "yearly_no", "warranty_coverage")
 
@@ -162,7 +167,8 @@ def test_a_dry_run_counts_the_same_and_writes_nothing(warehouse, tmp_path):
 
 
 def test_rejects_stay_raw_and_add_up(odd, warehouse):
-    outcome = sheets.append_typed(warehouse, warehouse.read("part_usage"))
+    outcome, again = (sheets.append_typed(warehouse, warehouse.read("part_usage")) for _ in range(2))
+    assert again.figures == {"inserted": 0, "rejected": 0}
     raw = {row["row_id"]: row for row in odd.tables["part_usage"]}
     rejects = rows_of(warehouse.read("typed_usage_rejects").drop("reject_column"))
     assert outcome["inserted"] + outcome["rejected"] == len(raw)
@@ -174,4 +180,126 @@ def test_repeating_a_batch_of_edits_changes_nothing(odd, warehouse):
     early, late = edits.where("year(edited_at) < 2025"), edits.where("year(edited_at) >= 2025")
     written = [tracking.save_edits(warehouse, batch)["lines_written"] for batch in (early, early, late, late, early)]
     assert [count > 0 for count in written] == [True, False, True, False, False]
-    assert_same_rows(rows_of(warehouse.read(tracking.TRACKING).drop("last_edit")), tracking_status_upsert(odd.tables))
+    assert_same_rows(rows_of(warehouse.read(tracking.TRACKING)), tracking_status_upsert(odd.tables))
+
+
+@pytest.mark.parametrize("batch", ["-year(edited_at) % 2", "hash(edit_id) % 2", "int(is_primed <=> true)"])
+def test_any_split_of_the_edits_gives_the_one_batch_table(odd, warehouse, batch):
+    edits = warehouse.read("tracking_edits")
+    for (number,) in sorted(edits.selectExpr(batch).distinct().collect()):
+        tracking.save_edits(warehouse, edits.where(f"{batch} = {number}"))
+    assert_same_rows(rows_of(warehouse.read(tracking.TRACKING)), tracking_status_upsert(odd.tables))
+
+
+def test_a_batch_of_edits_that_stopped_halfway_is_completed_and_reports_read_the_result(odd, warehouse, monkeypatch):
+    edits = warehouse.read("tracking_edits").where("edit_id % 2 = 0")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(tracking.tracking, "apply_edits", fail)
+        tracking.save_edits(warehouse, edits)
+    tracking.save_edits(warehouse, edits)
+    expected = list(tracking_status_upsert({"tracking_edits": rows_of(edits)}))
+    assert tracking_stats(odd.spark, warehouse).first().tracked == len(expected)
+
+
+def test_every_job_can_follow_a_rebuild(odd, warehouse):
+    def decisions():
+        units = ledger.decided_ledger(warehouse).where(F.isnotnull("row_id"))
+        return rows_of(units.select(*DECIDED))
+
+    ledger.rebuild(warehouse)
+    assert ledger.recalculate(warehouse)["written_units"] == 0
+    assert ledger.load_missing_orders(warehouse)["inserted_units"] == 0
+    corrections, _ = ledger.merge_corrections(warehouse, datetime(2026, 7, 7))
+    assert corrections["updated"] > 0 and corrections["inserted"] > 0
+    assert_same_rows(decisions(), ledger_full_rebuild(odd.tables))
+    assert ledger.decided_ledger(warehouse).where(F.isnull("warranty_coverage")).isEmpty()
+
+    assert ledger.sync_new_lines(warehouse)["inserted_units"] == 0
+    assert ledger.load_missing_orders(warehouse)["inserted_units"] == 0
+    assert ledger.recalculate(warehouse)["written_units"] >= corrections["inserted"]
+    assert warehouse.read(ledger.LEDGER).count() == sum(corrections.figures.values())
+    assert ledger.publish_partner_extract(warehouse)["rows"] > 0
+
+
+def test_an_estimated_odometer_never_costs_a_unit_its_warranty(odd, tmp_path):
+    line = {"vehicle_license_plate": "Q 1 Q", "sku": "K-1", "order_number": "1", "created_at": "2025-01-01"}
+    tables = {
+        "service_items": [line | {"row_id": 1, "odometer": "0"}],
+        "assets": [{"row_id": 1, "plate": "Q 1 Q", "delivery_date": "2024-01-01"}],
+        "part_catalog": [{"row_id": 1, "sku": "K-1", "warranty_type": "WARRANT", "warranty_km": "5000"}],
+    }
+    warehouse = Warehouse(odd.spark, write_tables(tmp_path, tables))
+    ledger.rebuild(warehouse)
+    ledger.recalculate(warehouse)
+    (unit,) = warehouse.read(ledger.LEDGER).collect()
+    assert (unit.odometer, unit.booked_odometer, unit.warranty_coverage) == (36600, 0, "WARRANT")
+
+
+@pytest.mark.parametrize("job", [ledger.sync_new_lines, ledger.load_missing_orders])
+def test_a_new_order_on_a_loaded_booking_counts_but_a_passed_over_one_does_not(odd, tmp_path, job):
+    def line(row_id):
+        booking = {"vehicle_license_plate": "Q 1 Q", "sku": "P-1", "created_at": f"2026-03-01 {row_id}:00"}
+        return booking | {"row_id": row_id, "order_number": f"WO-{row_id}"}
+
+    for run, rows in enumerate([(1, 2), (1, 2), (1, 2, 3)]):
+        sheet = {"part_usage": list(map(line, rows)), "service_items": [], "part_logs": []}
+        warehouse = Warehouse(odd.spark, write_tables(tmp_path / str(run), odd.tables | sheet), tmp_path / "out")
+        job(warehouse)
+    assert dict(warehouse.read(ledger.LEDGER).select("order_number", "total_no").collect()) == {"WO-1": 1, "WO-3": 2}
+
+
+def test_a_sync_scans_the_ledger_twice_and_a_dated_search_skips_other_months(odd, warehouse, capsys):
+    with plans_run(odd.spark) as plans:
+        ledger.sync_new_lines(warehouse)
+    assert sum(len(re.findall(r"Location: .*part_logs\.parquet", plan)) for plan in plans) == 2
+
+    history_search(odd.spark, warehouse, HistoryFilter(period=Period.month(2026, 2))).explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202602.*<= 202602", capsys.readouterr().out)
+
+
+def test_no_step_of_the_nightly_chain_pairs_all_rows_or_calls_python(odd, warehouse):
+    with plans_run(odd.spark) as plans:
+        chains.forms_to_ledger(warehouse, "night")
+    assert len(plans) > 20 and not any(re.search("CartesianProduct|EvalPython|MapInArrow", plan) for plan in plans)
+
+
+def test_a_huge_line_is_expanded_and_written_by_several_tasks(odd, tmp_path):
+    session, line = odd.spark.newSession(), {"row_id": 1, "vehicle_license_plate": "B 1 A", "sku": "P-1"}
+    session.conf.set(SLICE_ROWS, "30000")
+    tables = odd.tables | {"service_items": [line | {"qty": "300000"}], "part_usage": []}
+    warehouse = Warehouse(session, write_tables(tmp_path, tables))
+    ledger.rebuild(warehouse)
+    units = warehouse.read(ledger.LEDGER)
+    assert len(units.inputFiles()) > 4
+    assert units.where("unit_no = total_no AND total_no = log_id").select("log_id").distinct().count() == 300_000
+
+    columns = {"source_system": "'s'", "row_id": 1, "kept": True, "units": 300_000, "final_price": 1}
+    columns |= {"total_no_before": 0, "yearly_no_before": 0}
+    counted = session.range(1).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    assert explode_units(counted).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_skipped_export_is_named_in_the_report(odd, tmp_path):
+    (tmp_path / "good.csv").write_text("sku,order_number\nT-1,WO-NEW\n")
+    # Made up to have one byte that is not UTF-8.
+    (tmp_path / "latin.csv").write_bytes(b"sku,order_number\nT-\xe9,WO-LOST\n")
+    outcome = sheets.load_exports(Warehouse(odd.spark, odd.folder, tmp_path / "out"), str(tmp_path))
+    assert (outcome.status, outcome["appended"], outcome["skipped_files"]) == (WARNING, 1, 1)
+    assert "latin.csv is not UTF-8 text" in outcome.message
+
+
+def test_a_service_item_takes_each_detail_from_the_first_piece_that_has_it(odd, tmp_path):
+    time = datetime(2025, 3, 1, 9)
+    blank = {"row_id": 1, "order_id": "1", "item_name": "Mirror", "vehicle_license_plate": "Q 1 Q", "created_at": time}
+    details = dict(odometer=1200, customer_type="DAX", service_location_name="Talvira", service_type="Walk-In")
+    details |= dict(completed_by="Sari", bike_type="H3", updated_at=time, completed_at=time, prize_finalized_at=time)
+    tables = {
+        "work_orders": [blank, blank | details | {"row_id": 2, "vehicle_license_plate": "Q 2 Q"}],
+        "assets": [{"row_id": 1, "plate": "Q 2 Q", "delivery_date": "2024-09-01"}],
+        "part_catalog": [{"row_id": 1, "part_name": "Mirror", "sku": "M-1", "base_price": "5", "landed_price": "3"}],
+    }
+    warehouse = Warehouse(odd.spark, write_tables(tmp_path, tables))
+    service_items.build_service_items(warehouse)
+    (line,) = rows_of(warehouse.read("service_items"))
+    assert line | details | dict(vehicle_license_plate="Q 1 Q", created_at=time, qty=2, old_price=3) == line
+    assert str(line["delivery_date"]) == "2024-09-01"

@@ -7,11 +7,12 @@ import pytest
 from fleetspark.queries import equivalents
 from fleetspark.queries.catalogue import all_queries
 from tests.bruteforce import forms, ledger, orders, reports, spares
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, promised_columns
 
 EXPECTED = {name: rule for module in (forms, orders, spares, ledger, reports) for name, rule in vars(module).items()}
 EXACT = [pytest.param(query, id=name) for name, query in all_queries().items() if name in EXPECTED]
 IN_SQL = [pytest.param(all_queries()[name], id=name) for name in equivalents.names()]
+PROMISED = [pytest.param(query, id=name) for name, query in all_queries().items() if name in promised_columns()]
 
 # These ids depend on invented times; the tests of the work-order job check them.
 OPEN_COLUMNS = {"work_orders_incremental": ["order_id"], "work_orders_backfill": ["order_id"]}
@@ -28,6 +29,12 @@ def test_awkward_data_reaches_the_query(odd, query):
     assert list(EXPECTED[query.__name__](odd.tables))
 
 
+@pytest.mark.parametrize("query", PROMISED)
+def test_query_has_its_promised_columns_and_types(odd, query):
+    odd.answer(query)
+    assert odd.columns[query] == promised_columns()[query.__name__]
+
+
 @pytest.mark.parametrize("query", IN_SQL)
 def test_query_equals_its_sql(dataset, query):
     rows, expected = dataset.answer(query), dataset.select(equivalents.statement(query.__name__))

@@ -1,5 +1,6 @@
 """Streams give the batch answer however rows arrive, across restarts and a crash in mid-batch."""
 
+import shutil
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -85,8 +86,8 @@ CASES = {
 class CrashingWarehouse(Warehouse):
     """Fails right after its first write has been published, before the stream can note the batch as done."""
 
-    def table(self, name):
-        table = super().table(name)
+    def table(self, name, partition_by=None):
+        table = super().table(name, partition_by)
         publish = table._publish
 
         def publish_and_crash(*details):
@@ -130,3 +131,12 @@ def runs(odd, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_a_stream_ends_with_the_batch_answer(odd, runs, name):
     assert_same_rows(runs[name].result(), CASES[name].rule(odd.tables))
+
+
+def test_a_fresh_checkpoint_on_an_existing_table_is_refused(odd, tmp_path):
+    write_rows(tmp_path / "landing" / "part_logs" / "all.parquet", "part_logs", odd.tables["part_logs"])
+    landing = Landing(str(tmp_path / "landing"))
+    quotas.start_quota_usage(Warehouse(odd.spark, odd.folder, tmp_path / "first"), landing).awaitTermination()
+    shutil.copytree(tmp_path / "first" / quotas.QUOTA_USAGE, tmp_path / "second" / quotas.QUOTA_USAGE)
+    with pytest.raises(StreamingQueryException, match="ForeignStreamError"):
+        quotas.start_quota_usage(Warehouse(odd.spark, odd.folder, tmp_path / "second"), landing).awaitTermination()

@@ -6,8 +6,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.config import load_settings
+from fleetspark.config import DEFAULTS, load_settings
 from fleetspark.jobs.report import SKIPPED
+from fleetspark.jobs.submissions import ParsedSubmissions
 from fleetspark.jobs.work_orders import FULL, INCREMENTAL, load_work_orders
 from fleetspark.plans import complaints, intake, spares
 from fleetspark.plans.history import Period
@@ -122,6 +123,21 @@ def test_a_full_run_writes_orders_in_time_order_with_audit_and_rejects(odd, tmp_
     assert {"label", "section", "phrase"} <= next(row["problems"][0] for row in audit if row["problems"]).keys()
 
 
+def test_only_new_forms_are_parsed_unless_they_tip_the_date_order_or_old_ones_change(spark, tmp_path):
+    def night(number, *times):
+        rows = [{"row_id": row_id, "source": "S1", "s1": {"timestamp": time}} for row_id, time in enumerate(times)]
+        warehouse = Warehouse(spark, write_tables(tmp_path / str(number), {"intake_forms": rows}), tmp_path / "out")
+        parsed, window = ParsedSubmissions(warehouse, DEFAULTS), (datetime(2025, 2, 1), datetime(2025, 3, 31))
+        whole = intake.due_between(intake.read_submissions(warehouse.read("intake_forms")), *window)
+        assert_same_rows(rows_of(parsed.due_between(*window)), rows_of(whole))
+        parsed.save()
+        return parsed.newly_parsed()
+
+    times = ["1/2/2025", "2/5/2025", "3/3/2025", "2/13/2025", "2/14/2025", "2/15/2025", "2/16/2025"]
+    nights = [times[:2], times[:2], times[:3], times, ["3/1/2025", *times[1:]]]
+    assert [night(number, *sheet) for number, sheet in enumerate(nights)] == [2, 0, 1, 7, 7]
+
+
 def test_an_empty_window_writes_nothing(odd, tmp_path):
     outcome = load_work_orders(Warehouse(odd.spark, odd.folder, tmp_path), INCREMENTAL, datetime(2001, 1, 1))
     assert outcome.status == SKIPPED
@@ -177,6 +193,15 @@ def test_strict_complaints_and_splitting_at_sentences(odd):
     assert dict(normalized.select(visits.columns).collect()) == {1: "Semua Ban Aus/TWI, Rem Depan Blong", 2: ""}
 
 
+def test_a_phrase_at_the_end_of_a_very_long_fragment_is_found_quickly(odd):
+    note = "depan aus rem lampu blong " * 800 + "rem depan blong"
+    visits = odd.spark.createDataFrame([(1, note)], "row_id long, customer_problems string")
+    began = datetime.now()
+    (visit,) = complaints.normalize(visits, read_table(odd.spark, odd.folder, "complaint_phrases")).collect()
+    assert len(note) > 20_000 and visit.customer_problems == "Rem Depan Blong"
+    assert datetime.now() - began < timedelta(minutes=1)
+
+
 @pytest.mark.parametrize(("closest", "winner"), [(False, "Rear Brake Pad"), (True, "Brake Pad")])
 def test_a_shared_word_picks_the_farthest_or_the_closest_name(odd, closest, winner):
     typed = odd.spark.createDataFrame([("brake", 1)], "mapped_name string, pieces long")
