@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import Settings, load_settings
-from fleetspark.jobs import chains, imports, ledger, service_items, sheets, tracking, work_orders
+from fleetspark.jobs import chains, exports, imports, ledger, service_items, sheets, tracking, work_orders
 from fleetspark.plans.history import FACETS, HistoryFilter, Period
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.queries import catalogue
@@ -95,8 +95,13 @@ def build_parser() -> argparse.ArgumentParser:
     pull.add_argument("table")
     pull.add_argument("sql")
     pull.add_argument("--split-by", metavar="COLUMN", help="whole-number column by which to read in parallel")
-    push = command("export-table", "append a table to the database table of the same name", _export_table)
+    push = command("export-table", "load a table into the database table of the same name", _export_table)
     push.add_argument("table")
+    manner = push.add_mutually_exclusive_group(required=True)
+    manner.add_argument("--keys", nargs="+", metavar="COLUMN", help="insert new keys and overwrite known ones")
+    manner.add_argument("--full-refresh", action="store_true", help="replace all rows")
+    push.add_argument("--overwrite", nargs="+", metavar="COLUMN", help="columns that known keys take (default: all)")
+    push.add_argument("--as-of", type=datetime.fromisoformat, help="store this time as the rows' ingested_at")
     for subparser in (pull, push):
         subparser.add_argument("--database", required=True, metavar="FILE", help="TOML file with the JDBC connection")
 
@@ -157,7 +162,11 @@ def _import_query(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -
 
 
 def _export_table(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
-    Database.from_file(args.database).append(warehouse.read(args.table), args.table)
+    rows, database = warehouse.read(args.table), Database.from_file(args.database)
+    if args.full_refresh:
+        exports.refresh_fully(rows, database, args.table, args.as_of)
+    else:
+        exports.load_by_key(warehouse, rows, database, args.table, args.keys, args.overwrite, args.as_of)
 
 
 def _work_orders(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
@@ -190,7 +199,8 @@ def _snapshot(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> No
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
-    warehouse.table(args.table).compact()
+    table = warehouse.table(args.table)
+    table.replace(table.read(), table.label())
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:

@@ -79,7 +79,8 @@ def test_a_table_goes_to_a_database_and_back(odd, tmp_path):
     connection = tmp_path / "database.toml"
     connection.write_text(f'url = "{embedded_database(odd.spark)}"\nconnections = 2\n')
     common, database = ["--inputs", str(odd.folder), "--warehouse", str(tmp_path)], ["--database", str(connection)]
-    main([*common, "export-table", "roadside_calls", *database], odd.spark)
+    for _ in range(2):
+        main([*common, "export-table", "roadside_calls", "--full-refresh", *database], odd.spark)
     query = ["calls", "SELECT * FROM roadside_calls", "--split-by", '"call_id"']
     main([*common, "import-query", *query, *database], odd.spark)
     assert_same_rows(rows_of(Warehouse(odd.spark, tmp_path).read("calls")), odd.tables["roadside_calls"])

@@ -3,6 +3,7 @@
 import csv
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,10 @@ from fleetspark.config import DEFAULTS, load_settings
 from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.session import shared_folder
-from fleetspark.sources import tables
 from fleetspark.sources.csv import CsvSnapshot, read_exports, with_types
 from fleetspark.sources.database import Database
 from fleetspark.sources.loading import append_new_keys
-from fleetspark.sources.tables import Table
+from fleetspark.sources.tables import Table, by_hash
 from tests.support import embedded_database
 
 AWKWARD = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", " padded\t", "nan"]
@@ -37,16 +37,17 @@ def contents(frame):
     return sorted(map(tuple, frame.collect()), key=repr)
 
 
-def test_a_table_can_be_replaced_from_itself_and_keeps_earlier_versions(spark, table):
+def test_a_table_can_be_replaced_from_itself_while_earlier_reads_stand(spark, table):
     assert not table.exists()
     table.append(pairs(spark, ("a", 1)))
+    earlier = table.read()
     table.append(pairs(spark, ("b", 2)).withColumn("extra", F.lit(True)))
     table.replace(table.read().withColumn("value", F.col("value") * 10))
     assert contents(table.read()) == [("a", 10, None), ("b", 20, True)]
-    assert contents(table.read(version=1)) == [("a", 1)]
+    assert contents(earlier) == [("a", 1)]
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append])
+@pytest.mark.parametrize("write", [Table.replace, Table.append, partial(Table.upsert, keys=["id"])])
 def test_a_failed_write_changes_nothing(spark, table, write):
     table.replace(spark.range(3))
     failing = spark.range(0, 100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull())
@@ -55,18 +56,27 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert contents(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_upserts_replace_whole_keys_and_get_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
-    table = Table(spark, str(tmp_path), initial=lambda: pairs(spark, ("a", 1), ("a", 2), (None, 3), ("z", 0)))
-    table.upsert(pairs(spark, ("a", 4), ("b", 5)), ["key"], batch=0)
-    table.upsert(pairs(spark, ("b", 6), ("b", 7), (None, 8)), ["key"], batch=1)
+def test_upserts_replace_whole_keys(spark, tmp_path):
+    initial = partial(pairs, spark, ("a", 1), ("a", 2), (None, 3), ("z", 0))
+    table = Table(spark, str(tmp_path), initial, by_hash(spark, "key"))
+    table.upsert(pairs(spark, ("a", 4), ("b", 5)), ["key"], label=0)
+    table.upsert(pairs(spark, ("b", 6), ("b", 7), (None, 8)), ["key"], label=1)
     expected = [("a", 4), ("b", 6), ("b", 7), ("z", 0), (None, 8)]
     assert contents(table.read()) == expected
 
-    table.upsert(pairs(spark), ["key"], batch=2)
-    assert contents(table.read()) == expected
-    assert len(table.folders_in_use()) == 1
-    assert table.has_batch(2) and not table.has_batch(3)
+    folders = table.folders_in_use()
+    table.upsert(pairs(spark), ["key"], label=2)
+    assert (contents(table.read()), table.folders_in_use(), table.label()) == (expected, folders, 2)
+
+
+def test_a_small_upsert_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    Table(spark, str(tmp_path), partition_by="id % 5").replace(spark.range(50).withColumn("new", F.lit(False)))
+    table, change = Table(spark, str(tmp_path)), spark.range(7, 8).withColumn("new", F.lit(True))
+    before = set(table.read().inputFiles())
+    assert table.read_around(change).count() == 10
+    table.upsert(change, ["id"])
+    assert ["_partition=2" in file for file in before ^ set(table.read().inputFiles())] == [True, True]
+    assert contents(table.read()) == sorted(((key, key == 7) for key in range(50)), key=repr)
 
 
 def test_appending_new_keys_aligns_to_the_table_and_can_be_repeated(spark, table):
@@ -77,6 +87,18 @@ def test_appending_new_keys_aligns_to_the_table_and_can_be_repeated(spark, table
     assert table.read().columns == ["key", "value"]
 
 
+def test_stored_keys_are_cleaned_once_unless_something_else_changes_the_table(spark, table, monkeypatch):
+    def upload(*keys):
+        return contents(append_new_keys(table, pairs(spark, *((key, 1) for key in keys)), ["key"], ["value"]))
+
+    upload("a")
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "replace", None)
+        assert upload("A", "b") == [("b", 1)]
+    table.replace(pairs(spark, ("b", 2), ("C", 2)))
+    assert upload("a", "b", "c") == [("a", 1)]
+
+
 def test_a_snapshot_returns_awkward_text_unchanged(spark, tmp_path):
     snapshot = CsvSnapshot(spark, str(tmp_path))
     snapshot.write(spark.range(5))
@@ -123,6 +145,12 @@ def test_exports_are_stacked_by_header_and_broken_files_reported(spark, tmp_path
     assert {Path(file).name for file in exports.skipped} == {"empty.csv", "binary.csv"}
 
 
+def test_a_header_whose_quote_never_closes_is_an_error(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('sku,"name\n' + "T-1,tire\n" * 1500)
+    with pytest.raises(ValueError, match="does not end"):
+        read_exports(spark, str(tmp_path))
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_exports(spark, str(tmp_path))
@@ -142,6 +170,24 @@ def test_a_database_round_trip_keeps_types_however_the_read_is_split(spark):
     assert database.query(spark, "SELECT * FROM units WHERE K > 1000", "K").count() == 0
 
 
+def test_a_database_upsert_can_be_repeated_and_reports_the_rows_it_leaves_out(spark):
+    database = Database(embedded_database(spark), connections=2)
+
+    def rows(*cells):
+        return spark.createDataFrame(list(cells), "id long, label string, km int, kept int")
+
+    database.append(rows((1, "old", 1, 1), (2, "stays", 2, 2)), "units", createTableColumnTypes="km SMALLINT")
+    fitting = [(key, "new", 0, 0) for key in range(10, 40)]
+    unfit = [(2, "far", 99_999, 9), (3, "far", 99_999, 9), (4, "a", 9, 9), (4, "b", 9, 9), (None, "c", 9, 9)]
+    load = rows((1, None, 9, 9), *unfit, *fitting)
+    for _ in range(2):
+        refused = database.upsert(load, "units", ["id"], ["label", "km"])
+        assert sorted(map(str, (row.id for row in refused.collect()))) == ["2", "3", "4", "4", "None"]
+        stored = database.query(spark, "SELECT * FROM units")
+        assert contents(stored) == contents(rows((1, None, 9, 1), (2, "stays", 2, 2), *fitting))
+    assert database.count(spark, "sys.systables WHERE tabletype = 'T'") == 1
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
