@@ -37,6 +37,7 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # The head is the order in a parcel of the model, and the document's key in a parcel to be scored.
 _COUNTS = Parcels(np.dtype("<i8"), np.dtype([("gram", "<u8"), ("count", "<u4")]))
+_SUMS = Parcels(np.dtype("<i8"), np.dtype([("tokens", "<u4"), ("surprise", "<f8")]))
 _SUMMED_SCHEMA = f"{PARCEL_SCHEMA}, order int, tally array<long>"
 # The model is copied for further tasks once there are so many stored bytes to score per word of training.
 _BYTES_PER_COPY = 64
@@ -108,17 +109,17 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
     Each document's n-gram counts meet the model's in their shards, and the sums return to the document.
     """
-    spark, shards = docs.sparkSession, model.shards
+    spark, shards, partitions = docs.sparkSession, model.shards, shuffle_partitions(docs.sparkSession)
     worthwhile = estimated_bytes(docs) // (_BYTES_PER_COPY * max(model.trained_words, 1))
-    copies = max(1, min(worthwhile, shuffle_partitions(spark) // shards))
+    copies = max(1, min(worthwhile, partitions // shards))
     every_copy = F.explode(F.sequence("shard", F.lit(shards * copies - 1), F.lit(shards)))
     counts = model.counts.withColumn("shard", every_copy).withColumn("asks", F.lit(False))
     asked = docs.select(frames.row_key(), frames.text()).mapInArrow(partial(_ask, model.coder, copies), PARCEL_SCHEMA)
     joined = by_shard(counts.unionByName(asked.withColumn("asks", F.lit(True))), shards * copies)
     unigrams = once_per_worker(spark, np.asarray, model.unigrams)
-    score = partial(_score_shard, model.coder, model.discounts, unigrams, math.log1p(model.unknown_words))
-    sums = joined.sortWithinPartitions("asks").mapInArrow(score, "row_key long, tokens long, surprise double")
-    return sums.groupBy("row_key").agg(F.exp(F.sum("surprise") / F.sum("tokens")).alias("perplexity"))
+    score = partial(_score_shard, model.coder, model.discounts, unigrams, math.log1p(model.unknown_words), partitions)
+    sums = joined.sortWithinPartitions("asks").mapInArrow(score, PARCEL_SCHEMA)
+    return by_shard(sums, partitions).mapInArrow(_add_up, "row_key long, perplexity double")
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
@@ -260,6 +261,7 @@ def _score_shard(
     discounts: dict[int, np.ndarray],
     unigrams: Callable[[], np.ndarray],
     unknown_surprise: float,
+    partitions: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Hold the shard's counts, which come first, and stream the documents' n-grams past them."""
@@ -282,5 +284,12 @@ def _score_shard(
         for order, level in levels.items():
             probabilities = level.interpolate(coder().last(grams, order), probabilities)
         surprise = counts * (unknown_surprise * (words == UNKNOWN) - np.log(probabilities))
-        tokens = np.bincount(owners, counts).astype(np.int64)
-        yield pa.record_batch({"row_key": keys, "tokens": tokens, "surprise": np.bincount(owners, surprise)})
+        sums = records(_SUMS.item, tokens=np.bincount(owners, counts), surprise=np.bincount(owners, surprise))
+        yield _SUMS.deal(keys % partitions, np.arange(len(keys)), keys, sums)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, sizes, sums = _SUMS.unpack(batches)
+    codes, documents = pd.factorize(keys.repeat(sizes))
+    surprise = np.bincount(codes, sums["surprise"]) / np.bincount(codes, sums["tokens"])
+    yield pa.record_batch({"row_key": documents, "perplexity": np.exp(surprise)})
