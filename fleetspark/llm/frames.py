@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,14 +47,21 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def scratch_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, the tables stored inside. Gives a ``store`` for those that are to stay."""
+    outside = copy_context()
+    with temporary_steps():
+        yield partial(outside.run, store)
+
+
 def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store the table that a function returns, and remove all those that it stored on the way."""
 
     @wraps(build)
     def run(*args, **kwargs) -> DataFrame:
-        outside = copy_context()
-        with temporary_steps():
-            return outside.run(store, build(*args, **kwargs))
+        with scratch_steps() as keep:
+            return keep(build(*args, **kwargs))
 
     return run
 

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from fleetspark.llm import frames
 from fleetspark.llm.arrays import chunks, mix, owners_of, ranges, records, runs, tally_by_owner
 from fleetspark.llm.exchange import PARCEL_SCHEMA, Parcels, by_shard
-from fleetspark.llm.frames import once_per_worker, shuffle_partitions, store
+from fleetspark.llm.frames import once_per_worker, scratch_steps, shuffle_partitions, store
 from fleetspark.llm.words import Words, commonest, count_words
 from fleetspark.operators.keyed import stack
-from fleetspark.operators.lineage import temporary_steps
 from fleetspark.operators.parallel import estimated_bytes
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
@@ -81,19 +80,20 @@ class Model:
 
 def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
     """Count the n-grams of the column ``text``. Texts without words are skipped; none at all gives a uniform model."""
-    texts = texts.select(frames.text())
-    with temporary_steps():
+    spark = texts.sparkSession
+    with scratch_steps() as keep:
+        texts = store(texts.select(frames.text()))
         word_counts = store(count_words(texts, F.col("text")))
         vocabulary = commonest(word_counts, settings.vocabulary_size)
         kinds, total = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / settings.shard_words))
-    coder = once_per_worker(texts.sparkSession, partial(_Coder, settings), vocabulary, total, shards)
-
-    # Below the highest order, an n-gram counts once for each word that it has been seen to follow.
-    tables, found = {}, texts.mapInArrow(partial(_count_grams, coder), PARCEL_SCHEMA)
-    for order in range(settings.order, 0, -1):
-        tables[order] = store(by_shard(found, shards).mapInArrow(partial(_sum_counts, coder, order), _SUMMED_SCHEMA))
-        found = tables[order].mapInArrow(partial(_count_continuations, coder, order - 1), PARCEL_SCHEMA)
+        shards = max(spark.sparkContext.defaultParallelism, math.ceil(total / settings.shard_words))
+        coder = once_per_worker(spark, partial(_Coder, settings), vocabulary, total, shards)
+
+        # Below the highest order, an n-gram counts once for each word that it has been seen to follow.
+        tables, found = {}, texts.mapInArrow(partial(_count_grams, coder), PARCEL_SCHEMA)
+        for order in range(settings.order, 0, -1):
+            tables[order] = keep(by_shard(found, shards).mapInArrow(partial(_sum_counts, coder, order), _SUMMED_SCHEMA))
+            found = tables[order].mapInArrow(partial(_count_continuations, coder, order - 1), PARCEL_SCHEMA)
 
     tallies = stack(tables.values()).groupBy("order").agg(*(F.sum(F.col("tally")[place]) for place in range(4)))
     discounts = dict.fromkeys(tables, np.array(FALLBACK_DISCOUNTS))

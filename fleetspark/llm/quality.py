@@ -50,11 +50,10 @@ def classify(
     docs = docs.select(frames.doc_id(), frames.text(), F.col("lang").cast("string"))
     sample = trusted.select(frames.doc_id()).dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
     sample = F.broadcast(store(sample.withColumn("trusted", F.lit(True))))
-    examples = store(docs.join(sample, "doc_id", "left_semi").select("text", _part(2).alias("half")))
 
     @stores_result
     def score_half(half: int) -> DataFrame:
-        fitted = train(examples.where(F.col("half") != half), model)
+        fitted = train(docs.where(_part(2) != half).join(sample, "doc_id", "left_semi"), model)
         parts = (docs.where(_part(2 * passes) == part) for part in range(half, 2 * passes, 2))
         return stack(store(perplexities(part, fitted)) for part in parts)
 
