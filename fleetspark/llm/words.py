@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.arrays import binary_cells, bounds_of, cell_bytes, chunks, mix, ranges
+from fleetspark.llm.frames import store
+from fleetspark.operators.lineage import temporary_steps
 
 ByteTest = Callable[[np.ndarray], np.ndarray]
 
@@ -132,7 +135,15 @@ def count_words(rows: DataFrame, text: Column, alphabet: ByteTest = is_solid, lo
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+@temporary_steps()
 def commonest(counts: DataFrame, size: int) -> dict[str, int]:
-    """At most ``size`` of the words that ``count_words`` saw more than once, the most frequent first."""
-    top = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(size)
-    return dict(top.collect())
+    """At most ``size`` of the words that ``count_words`` saw more than once, the most frequent first.
+
+    The lowest count that qualifies is found first, so that not every partition sends its own best words.
+    """
+    counts = store(counts.where(F.col("count") > 1))
+    tallies = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(size).collect()
+    reached = zip(tallies, accumulate(words for _, words in tallies))
+    lowest = next((count for (count, _), words in reached if words >= size), 0)
+    top = counts.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    return dict(zip(top["word"].to_pylist(), top["count"].to_pylist()))
