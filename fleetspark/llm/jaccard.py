@@ -10,6 +10,7 @@ count, so a set whose prefix they fill, as that of most documents is, leaves the
 take part as one. Shingles and sets are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +37,7 @@ from fleetspark.llm.exchange import PARCEL_SCHEMA, Parcels, by_shard, shards_for
 from fleetspark.llm.frames import once_per_worker, store, stores_result, wrapped
 from fleetspark.llm.linking import link_classes
 from fleetspark.llm.words import Phrases, Words
-from fleetspark.operators.keyed import first_per_key, lookup
+from fleetspark.operators.keyed import first_per_key, lookup, stack
 
 _SETS = Parcels(np.dtype([("node", "<i8"), ("size", "<i4")]), np.dtype("<i8"))
 _SAMPLE_EVERY = 512
@@ -50,7 +51,8 @@ _TOKENS_PER_PRODUCT = 4096
 class JoinSettings:
     """Sets of shingles of so many ``words`` link from a similarity of ``percent``, filtered in so many ``orders``.
 
-    One task counts about ``shard_shingles`` shingles. A block of candidates has at most about ``block_sets``
+    One task counts about ``shard_shingles`` shingles. Each of the ``passes`` over the texts counts its part of the
+    shards, which divides the disk needed at one time. A block of candidates has at most about ``block_sets``
     sets, and fewer if they are large.
     """
 
@@ -58,6 +60,7 @@ class JoinSettings:
     percent: int = 80
     orders: int = 3
     shard_shingles: int = 2_000_000
+    passes: int = 2
     block_sets: int = 512
 
     def __post_init__(self):
@@ -91,8 +94,12 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     hot = hot.toArrow().sort_by([("count", "ascending"), ("shingle", "ascending")])
     hot = once_per_worker(spark, pd.Index, hot["shingle"].to_numpy())
 
-    shingles = docs.select("text").mapInArrow(partial(_deal_shingles, settings, shards, hot), PARCEL_SCHEMA)
-    tokens = by_shard(shingles, shards).mapInArrow(partial(_rank_shared, shards, hot), PARCEL_SCHEMA)
+    def shared_tokens(turn: int) -> DataFrame:
+        shingles = docs.select("text").mapInArrow(partial(_deal_shingles, settings, shards, turn, hot), PARCEL_SCHEMA)
+        dealt = by_shard(shingles, math.ceil(shards / settings.passes))
+        return store(dealt.mapInArrow(partial(_rank_shared, shards, hot), PARCEL_SCHEMA))
+
+    tokens = stack(map(shared_tokens, range(settings.passes)))
     schema = "node long, size int, tokens array<long>, prefixes array<array<long>>"
     sets = store(by_shard(tokens, shards).mapInArrow(partial(_take_prefixes, settings), schema))
 
@@ -152,15 +159,15 @@ def _describe_sets(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _deal_shingles(
-    settings: JoinSettings, shards: int, hot: Callable[[], pd.Index], batches: Iterator[pa.RecordBatch]
+    settings: JoinSettings, shards: int, turn: int, hot: Callable[[], pd.Index], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     seen = set()
     for chunk in chunks(batches, "text"):
         sets, owners, shingles = _shingle_sets(chunk["text"], settings.words)
-        fresh = first_sightings(sets["node"], seen)[owners]
-        owners, shingles = owners[fresh], shingles[fresh]
         routes = np.where(hot().get_indexer(shingles) < 0, shingles, sets["node"][owners])
-        yield _SETS.deal(routes % shards, owners, sets, shingles)
+        places, turns = np.divmod((routes % shards).astype(np.int32), settings.passes)
+        now = np.flatnonzero(first_sightings(sets["node"], seen)[owners] & (turns == turn))
+        yield _SETS.deal(places[now], owners[now], sets, shingles[now])
 
 
 def _rank_shared(
