@@ -1,10 +1,10 @@
 """From buckets of candidates to classes of similar rows, without ever listing the pairs.
 
 Equal rows are one node. Each node joins the family of its fullest bucket, so that a group of near copies
-mostly ends up in one family, and families are cut into blocks of bounded weight. Two blocks that meet in
-any bucket form a tile, and one task compares a tile's two sides as matrices. A pair of nodes lies in one
-tile only, so links are counted exactly once, and a tile reports just one row for each of its nodes. The
-tiles of a huge group are spread over all tasks.
+mostly ends up in one family, and families are cut into blocks of bounded weight. A block and the lighter
+ones that it meets in any bucket form tiles of bounded weight, and one task compares a tile's two sides as
+matrices. A pair of nodes lies in one tile only, so links are counted exactly once, and a tile reports just
+one row for each of its nodes. The tiles of a huge group are spread over all tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.arrays import groups
@@ -35,7 +35,10 @@ def link_classes(
     """
     census = members.dropna(subset=["node"]).groupBy("node")
     census = store(census.agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    tiles = _tiles(nodes.join(census, "node"), postings, block_weight)
+    postings = store(_in_shared_buckets(postings))
+    blocks = store(_blocks(nodes.select("node", "weight").join(census, "node"), postings, block_weight))
+    tiles = _tiles(blocks, postings, block_weight).join(nodes.drop("weight"), "node")
+    tiles = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "second")
     links = store(tiles.mapInArrow(partial(_link_tiles, compare), "node long, root long, links long"))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(census, "node")
@@ -50,27 +53,42 @@ def link_classes(
     )
 
 
-def _tiles(nodes: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
-    """The nodes of every ``tile``, those of its ``second`` block last. A block against itself is listed once."""
+def _in_shared_buckets(postings: DataFrame) -> DataFrame:
+    """The postings that can make candidates, with the ``size`` of their bucket."""
     buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.max("home").alias("inhabited"))
     buckets = buckets.where((F.col("size") > 1) & F.col("inhabited")).select("bucket", "size")
-    postings = store(lookup(postings, buckets, ["bucket"], "inner"))
+    return lookup(postings, buckets, ["bucket"], "inner")
 
+
+def _share(member: str, total: Column, block_weight: int) -> Column:
+    """Deals members to as many shares as their total weight needs."""
+    return F.pmod(F.xxhash64(member), F.ceil(total / block_weight))
+
+
+def _blocks(nodes: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
+    """Each candidate ``node`` with its ``copies`` and its ``block``, a struct of expected weight and id."""
     families = postings.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("family"))
-    nodes = nodes.drop("first").join(families, "node")
-    parts = nodes.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
-    nodes = store(lookup(nodes, parts, ["family"]).withColumn("block", block).drop("family", "parts", "weight"))
-
-    present = postings.join(nodes.select("node", "block"), "node")
-    present = present.groupBy("bucket", "block").agg(F.max("home").alias("home"), F.count("*").alias("nodes"))
-    hosts = present.where("home").select("bucket", F.col("block").alias("host"))
-    meetings = hosts.join(present, "bucket").where((F.col("host") != F.col("block")) | (F.col("nodes") > 1))
-    pairs = meetings.select(F.least("host", "block").alias("one"), F.greatest("host", "block").alias("other"))
-    both = F.posexplode(F.array_distinct(F.array("one", "other"))).alias("side", "block")
-    sides = pairs.distinct().select(F.xxhash64("one", "other").alias("tile"), both)
-    tiles = sides.join(nodes, "block").withColumn("second", F.col("side") == 1).drop("block", "side")
-    return tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "second")
+    nodes, total = nodes.join(families, "node"), F.col("total")
+    weighed = lookup(nodes, nodes.groupBy("family").agg(F.sum("weight").alias("total")), ["family"])
+    name = F.xxhash64("family", _share("node", total, block_weight))
+    block = F.struct(F.least(total, F.lit(block_weight)).alias("weight"), name.alias("id"))
+    return weighed.select("node", "copies", block.alias("block"))
+
+
+def _tiles(blocks: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
+    """The nodes of every ``tile``, and whether they are on its ``second`` side. A block against itself has one."""
+    present = postings.join(blocks, "node").groupBy("bucket", "block")
+    present = store(present.agg(F.max("home").alias("home"), F.count("*").alias("nodes")))
+    hosts = present.select("bucket", F.col("block").alias("host"), F.col("home").alias("host_home"))
+    alone = F.col("host") == F.col("block")
+    has_pair = (F.col("host") > F.col("block")) | (alone & (F.col("nodes") > 1))
+    meetings = hosts.join(present, "bucket").where(has_pair & (F.col("host_home") | F.col("home")))
+    pairs = meetings.select("host", "block").repartition("host").distinct()
+
+    share = _share("block", F.sum("block.weight").over(Window.partitionBy("host", alone)), block_weight)
+    both = F.posexplode(F.array_distinct(F.array("host", "block"))).alias("side", "block")
+    sides = pairs.withColumn("tile", F.xxhash64("host", alone, share)).select("tile", both)
+    return sides.distinct().join(blocks, "block").select("tile", (F.col("side") == 1).alias("second"), "node", "copies")
 
 
 def _link_tiles(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
