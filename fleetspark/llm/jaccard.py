@@ -53,7 +53,7 @@ class JoinSettings:
 
     One task counts about ``shard_shingles`` shingles. Each of the ``passes`` over the texts counts its part of the
     shards, which divides the disk needed at one time. A block of candidates has at most about ``block_sets``
-    sets, and fewer if they are large.
+    sets, and fewer if they are large. Without ``count_links``, huge groups of near copies cost far less.
     """
 
     words: int = 5
@@ -62,6 +62,7 @@ class JoinSettings:
     shard_shingles: int = 2_000_000
     passes: int = 2
     block_sets: int = 512
+    count_links: bool = True
 
     def __post_init__(self):
         if not (self.words >= 1 and 0 < self.percent <= 100 and 1 <= self.orders <= 7):
@@ -74,7 +75,7 @@ class JoinSettings:
 
 @stores_result
 def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``row_key``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``class_key`` and ``row_key``.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with too few words is one
     shingle; a null text or one without words has none and links with nothing. ``n_links`` counts the other
@@ -105,20 +106,19 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     postings = sets.select("node", F.explode(F.col("prefixes")[0]).alias("bucket"), F.lit(True).alias("home"))
     weighed = sets.withColumn("weight", F.size("tokens") + settings.block_sets)
-    compare = partial(_similar, settings)
-    classes = link_classes(members.drop("sample"), weighed, postings, compare, settings.block_sets**2)
-    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links", "row_key")
+    compare, block_weight = partial(_similar, settings), settings.block_sets**2
+    classes = link_classes(members.drop("sample"), weighed, postings, compare, block_weight, settings.count_links)
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links", "class_key", "row_key")
 
 
 def keep_one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents, with all their columns, less all but the lowest id of each class of ``similar_documents``.
 
-    Of several linked rows with that id, one stays. Linked rows of which none has an id count as one class.
+    Of several linked rows with that id, one stays, and so does one row of a class without any id.
     """
-    linked = classes.where(F.col("n_links") > 0).groupBy("row_key", "doc_id", "component_id").count()
-    leaders = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy("component_id").agg(F.min("row_key").alias("leader"))
-    fates = lookup(linked, leaders, ["component_id"], nulls_match=True)
+    linked = classes.dropna(subset=["class_key"]).groupBy("row_key", "doc_id", "class_key").count()
+    leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    fates = lookup(linked, linked.groupBy("class_key").agg(leader.alias("leader")), ["class_key"])
     fates = fates.select("row_key", F.when(F.col("row_key") == F.col("leader"), F.col("count")).otherwise(0).alias("n"))
     fates = store(fates.where(F.col("n") != 1))
 

@@ -5,6 +5,10 @@ mostly ends up in one family, and families are cut into blocks of bounded weight
 ones that it meets in any bucket form tiles of bounded weight, and one task compares a tile's two sides as
 matrices. A pair of nodes lies in one tile only, so links are counted exactly once, and a tile reports just
 one row for each of its nodes. The tiles of a huge group are spread over all tasks.
+
+Counting the links of a group of near copies takes work that grows with the square of its size. Where only the
+classes are wanted, a huge family is first compared with one of its blocks. Those that this connects form a
+core, whose blocks need no comparing with each other, and the classes come out the same.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,37 +22,58 @@ from pyspark.sql import functions as F
 from fleetspark.llm.arrays import groups
 from fleetspark.llm.frames import shuffle_partitions, store
 from fleetspark.operators.components import connected_components
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, stack
 
 # From two blocks of nodes to a matrix that is true where they are linked.
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
+_BLOCKS_OF_HUGE_FAMILY = 8
+
 
 def link_classes(
-    members: DataFrame, nodes: DataFrame, postings: DataFrame, compare: Comparison, block_weight: int
+    members: DataFrame,
+    nodes: DataFrame,
+    postings: DataFrame,
+    compare: Comparison,
+    block_weight: int,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Add ``n_links`` and ``component_id``, the smallest ``id`` that links lead to, to the ``members``.
+    """Add to the ``members`` the smallest ``id`` they reach as ``component_id``, and to linked ones a ``class_key``.
 
     ``members`` have an ``id`` and a ``node``. Those of one node are all linked; a null node links with nothing.
     ``nodes`` have ``node``, ``weight`` and what ``compare`` needs. ``postings`` put a ``node`` in a ``bucket``,
-    where it is at ``home`` or only visits; two visitors are no candidates for each other.
+    where it is at ``home`` or only visits; two visitors are no candidates for each other. ``n_links`` is null
+    unless ``count_links`` is set.
     """
+
+    def compared(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+        tiles = _tiles(pairs, blocks, block_weight).join(nodes.drop("weight"), "node")
+        tiles = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "second")
+        return store(tiles.mapInArrow(partial(_link_tiles, compare), "node long, root long, links long"))
+
     census = members.dropna(subset=["node"]).groupBy("node")
     census = store(census.agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     postings = store(_in_shared_buckets(postings))
-    blocks = store(_blocks(nodes.select("node", "weight").join(census, "node"), postings, block_weight))
-    tiles = _tiles(blocks, postings, block_weight).join(nodes.drop("weight"), "node")
-    tiles = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("tile", "second")
-    links = store(tiles.mapInArrow(partial(_link_tiles, compare), "node long, root long, links long"))
+    families = postings.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("family"))
+    candidates = nodes.select("node", "weight", F.lit(None).cast("long").alias("core")).join(census, "node")
+    blocks, early_links = store(_blocks(candidates.join(families, "node"), block_weight)), []
+    huge = blocks.where(F.col("total") > _BLOCKS_OF_HUGE_FAMILY * block_weight)
+    if not count_links and not huge.isEmpty():
+        hosts = huge.groupBy("family").agg(F.max("block").alias("host"))
+        early_links.append(compared(lookup(huge, hosts, ["family"]), blocks))
+        blocks = store(_blocks(_with_cores(blocks, early_links[0], block_weight), block_weight))
+    links = stack([*early_links, compared(_meetings(blocks, postings), blocks)])
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(census, "node")
     linked = linked.join(connected_components(links.select("node", "root")), "node", "left")
     linked = store(linked.withColumn("component", F.coalesce("component", "node")))
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
-    classes = census.join(lookup(linked, lowest, ["component"]).select("node", "links", "lowest"), "node", "left")
+    classes = census.join(lookup(linked, lowest, ["component"]).drop("first", "copies"), "node", "left")
+    found = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
     return lookup(members, classes, ["node"]).select(
         *members.columns,
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+        F.when(found > 0, F.coalesce("component", "node")).alias("class_key"),
+        F.when(F.lit(count_links), found).alias("n_links"),
         F.coalesce("lowest", "first", "id").alias("component_id"),
     )
 
@@ -65,26 +90,49 @@ def _share(member: str, total: Column, block_weight: int) -> Column:
     return F.pmod(F.xxhash64(member), F.ceil(total / block_weight))
 
 
-def _blocks(nodes: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
-    """Each candidate ``node`` with its ``copies`` and its ``block``, a struct of expected weight and id."""
-    families = postings.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("family"))
-    nodes, total = nodes.join(families, "node"), F.col("total")
-    weighed = lookup(nodes, nodes.groupBy("family").agg(F.sum("weight").alias("total")), ["family"])
+def _blocks(nodes: DataFrame, block_weight: int) -> DataFrame:
+    """Add the ``total`` weight of each node's family and its ``block``, a struct of expected weight, id and core."""
+    weighed, total = lookup(nodes, _totals(nodes, "family"), ["family"]), F.col("total")
     name = F.xxhash64("family", _share("node", total, block_weight))
-    block = F.struct(F.least(total, F.lit(block_weight)).alias("weight"), name.alias("id"))
-    return weighed.select("node", "copies", block.alias("block"))
+    block = F.struct(F.least(total, F.lit(block_weight)).alias("weight"), name.alias("id"), "core")
+    return weighed.select("node", "weight", "copies", "family", "total", block.alias("block"))
 
 
-def _tiles(blocks: DataFrame, postings: DataFrame, block_weight: int) -> DataFrame:
-    """The nodes of every ``tile``, and whether they are on its ``second`` side. A block against itself has one."""
+def _totals(nodes: DataFrame, key: str) -> DataFrame:
+    return nodes.groupBy(key).agg(F.sum("weight").alias("total"))
+
+
+def _with_cores(blocks: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """Make a family of its own, a ``core``, of each set of connected nodes that outweighs a block."""
+    nodes = blocks.drop("total").join(connected_components(links.select("node", "root")), "node", "left")
+    core = F.when(F.col("total") > block_weight, F.col("component"))
+    weighed = lookup(nodes, _totals(nodes, "component"), ["component"])
+    return store(weighed.withColumns({"core": core, "family": F.coalesce(core, "family")}).drop("total"))
+
+
+def _meetings(blocks: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each ``host`` with itself and with every lighter ``block``, wherever a bucket makes candidates of them."""
     present = postings.join(blocks, "node").groupBy("bucket", "block")
     present = store(present.agg(F.max("home").alias("home"), F.count("*").alias("nodes")))
-    hosts = present.select("bucket", F.col("block").alias("host"), F.col("home").alias("host_home"))
-    alone = F.col("host") == F.col("block")
-    has_pair = (F.col("host") > F.col("block")) | (alone & (F.col("nodes") > 1))
-    meetings = hosts.join(present, "bucket").where(has_pair & (F.col("host_home") | F.col("home")))
-    pairs = meetings.select("host", "block").repartition("host").distinct()
-
+    guests = present.where(F.isnull("block.core"))
+    hosts = present.select("bucket", F.col("block").alias("other"), F.col("home").alias("other_home"))
+    own, other = F.col("block"), F.col("other")
+    has_pair = F.isnotnull("other.core") | (other > own) | ((other == own) & (F.col("nodes") > 1))
+    near = F.col("other_home") | F.col("home")
+    meetings = [hosts.join(guests, "bucket").where(has_pair & near)]
+
+    # Two cores meet by way of the few cores that a bucket has, so that no core is ever joined with itself.
+    cores = present.where(F.isnotnull("block.core"))
+    if not cores.isEmpty():
+        rivals = cores.select("bucket", F.col("block.core").alias("rival")).distinct()
+        facing = cores.join(rivals, "bucket").where(F.col("rival") > F.col("block.core"))
+        meetings.append(hosts.withColumn("rival", other.core).join(facing, ["bucket", "rival"]).where(near))
+    return stack(meetings).select(F.greatest(own, other).alias("host"), F.least(own, other).alias("block"))
+
+
+def _tiles(pairs: DataFrame, blocks: DataFrame, block_weight: int) -> DataFrame:
+    """The nodes of every ``tile``, and whether they are on its ``second`` side. A block against itself has one."""
+    pairs, alone = pairs.select("host", "block").repartition("host").distinct(), F.col("host") == F.col("block")
     share = _share("block", F.sum("block.weight").over(Window.partitionBy("host", alone)), block_weight)
     both = F.posexplode(F.array_distinct(F.array("host", "block"))).alias("side", "block")
     sides = pairs.withColumn("tile", F.xxhash64("host", alone, share)).select("tile", both)

@@ -107,7 +107,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def shingle_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links at a Jaccard similarity of 0.9 between sets of word triples."""
-    return similar_documents(read(spark, folder, "documents"), JoinSettings(words=3, percent=90)).drop("row_key")
+    classes = similar_documents(read(spark, folder, "documents"), JoinSettings(words=3, percent=90))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from fleetspark.llm import queries
+from fleetspark.llm import jaccard, queries
 from fleetspark.llm.jaccard import JoinSettings, keep_one_of_each, similar_documents
 from tests.llm.corpora import ODD_TEXTS, classes_by_all_pairs, documents, edited, prose, words_of
 from tests.support import sample_folder
@@ -53,10 +53,32 @@ def test_no_link_is_lost_or_invented(session, settings):
     assert summary(similar_documents(documents(session, rows), settings)) == by_all_pairs(rows, settings)
 
 
+def test_huge_groups_get_the_same_classes_from_far_fewer_comparisons(session, monkeypatch):
+    draws, compared, similar = random.Random(4), session.sparkContext.accumulator(0), jaccard._similar
+
+    def counting(settings, left, right):
+        compared.add(len(left) * len(right))
+        return similar(settings, left, right)
+
+    # Two large groups that only one pair of their members joins, and a third with stragglers.
+    words, base = [f"u{place}" for place in range(120)], prose(draws, 100)
+    texts = [words[:100] + [f"a{n}"] for n in range(200)] + [[f"b{n}"] + words[11:111] for n in range(200)]
+    texts += [words[:101], words[10:111]] + [edited(draws, base, 1 + 2 * (n % 20 == 0)) for n in range(200)]
+    rows = list(zip(draws.sample(range(1000), len(texts)), map(" ".join, texts)))
+    settings = JoinSettings(block_sets=40, count_links=False)
+    monkeypatch.setattr(jaccard, "_similar", counting)
+    found = similar_documents(documents(session, rows), settings).select("doc_id", "linked", "component_id").collect()
+    expected = [(key, links > 0, lowest) for key, links, lowest, _ in by_all_pairs(rows, settings)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert compared.value < 400**2 / 2
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(session):
     text, other = (" ".join(prose(random.Random(seed), 200)) for seed in (1, 2))
     stay = [(1, text), (4, other), (5, ""), (5, ""), (6, None), (None, "without an id"), (2, "another text of id 2")]
-    docs = documents(session, [*stay, (1, text), (2, f"{text} more"), (None, text), (9, other.replace("w", "W"))])
+    stay += [(None, "also without an id")]
+    copies = [(1, text), (2, f"{text} more"), (None, text), (9, other.replace("w", "W")), stay[5], stay[7]]
+    docs = documents(session, stay + copies)
     kept = keep_one_of_each(docs, similar_documents(docs))
     assert Counter(kept.collect()) == Counter(documents(session, stay).collect())
 
