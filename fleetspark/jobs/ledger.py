@@ -232,11 +232,17 @@ def _continued(counted: DataFrame, related: DataFrame, assets: DataFrame) -> Dat
 def _append(warehouse: Warehouse, counted: DataFrame, progress: ledger.Progress, settings: Settings) -> int:
     """Append the units of the lines whose order is not stored, and tell how many they are."""
     unloaded = counted.where(~F.col("order_stored"))
-    units, count, _ = side_by_side(
+
+    def note_duplicates() -> int:
+        count = unloaded.agg(F.zeroifnull(F.sum("units"))).first()[0]
+        if count:
+            warehouse.table(DUPLICATES).append(ledger.passed_over(counted))
+        return count
+
+    units, count = side_by_side(
         warehouse.spark,
         lambda: ledger.ledger_units(unloaded, warehouse.read("part_catalog"), progress.last_log_id, settings),
-        lambda: unloaded.agg(F.zeroifnull(F.sum("units"))).first()[0],
-        lambda: warehouse.table(DUPLICATES).append(ledger.passed_over(counted)),
+        note_duplicates,
     )
     if count:
         ledger_table(warehouse).append(units.withColumn("ingested_at", F.localtimestamp()), in_order=True)

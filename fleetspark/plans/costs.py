@@ -97,7 +97,7 @@ def vehicle_costs(assets: DataFrame, ledger: DataFrame, *columns: str) -> DataFr
 
 def fleet_by_status(assets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Vehicles, their share and their mean cost per status, and under a null status for the whole fleet."""
-    per_status = materialize(
+    per_status = (
         vehicle_costs(assets, ledger, "status")
         .groupBy(F.ifnull("status", F.lit("Unknown")).alias("status"))
         .agg(F.count("*").alias("vehicles"), money_total("cost").alias("cost"))
@@ -106,7 +106,8 @@ def fleet_by_status(assets: DataFrame, ledger: DataFrame) -> DataFrame:
     return stack([per_status, fleet]).select(
         "status",
         "vehicles",
-        F.try_divide("vehicles", fleet.select("vehicles").scalar()).alias("share"),
+        # The window holds one row per status, and the largest is the whole fleet's.
+        F.try_divide("vehicles", F.max("vehicles").over(Window.partitionBy())).alias("share"),
         F.try_divide(F.col("cost").cast("double"), "vehicles").alias("mean_cost"),
     )
 
