@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm import frames
 from fleetspark.llm.frames import slice_offsets, store, with_total_before, wrapped
-from fleetspark.llm.words import word_count
+from fleetspark.llm.words import first_words, word_count
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.ordered import KeyedOrder, row_number
 
@@ -37,16 +37,21 @@ def fill_to_caps(sources: DataFrame, share: float, max_epochs: int) -> DataFrame
         level, held = max(level, left / open_weight), now_held
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0, exact: bool = False
+) -> DataFrame:
     """How many ``copies`` of each document make every source's words meet its target from ``fill_to_caps``.
 
     ``weights`` has each ``source`` once with its ``weight``; a source that it lacks gets none. Every document
     is repeated for the whole epochs of its source. The fraction of an epoch goes to documents in a seeded random
     order for as long as that brings the total closer, so a source misses its target by half a document at most.
+    That is much for a source of a few long documents. An ``exact`` mix ends the fraction inside the document
+    where the target is reached, so every source meets its target to the nearest word.
 
     Returns the document as the struct ``row``, then ``doc_id``, ``source``, ``size`` in words, ``source_size``,
-    ``target``, ``copies`` and the words ``taken``. Null is a source like any other. A text that is null or
-    without words has size 0 and no copies. Repeated rows and rows without an id each count as a document.
+    ``target``, ``copies``, a partial one included, and the words ``taken``. Null is a source like any other. A text
+    that is null or without words has size 0 and no copies. Repeated rows and rows without an id each count as a
+    document.
     """
     source, size = F.col("source").cast("string").alias("source"), F.col("size")
     draw = F.xxhash64(F.lit(seed), frames.row_key()).alias("draw")
@@ -58,12 +63,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     placed = with_total_before(sized, lookup(slices, targets, ["source"], nulls_match=True), "source", size)
 
     whole = F.floor(F.try_divide("target", "source_size"))
-    once_more = F.col("before") + size / 2 < F.col("target") - whole * F.col("source_size")
-    copies = F.when(size > 0, whole + once_more.cast("long")).otherwise(0)
-    measures = ["size", "source_size", "target", copies.alias("copies"), (copies * size).alias("taken")]
-    return placed.select("row", "doc_id", "source", *measures)
+    wanted = F.col("target") - whole * F.col("source_size") - F.col("before")
+    if exact:
+        fraction = F.least(size, F.greatest(F.round(wanted).cast("long"), F.lit(0)))
+    else:
+        fraction = F.when(wanted > size / 2, size).otherwise(0)
+    placed = placed.withColumn("taken", F.when(size > 0, whole * size + fraction).otherwise(0))
+    copies = F.zeroifnull(F.ceil(F.try_divide("taken", size))).alias("copies")
+    return placed.select("row", "doc_id", "source", "size", "source_size", "target", copies, "taken")
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
-    """The documents of a ``plan_mix`` with their own columns, each as many times as it has copies."""
-    return plan.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    """The documents of a ``plan_mix`` with their own columns, each as many times as it has copies.
+
+    A partial copy ends after the last word taken, and a column ``n_chars`` is brought up to date for it.
+    """
+    copies = plan.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    words = F.col("taken") - F.col("pos") * F.col("size")
+    text = first_words(F.col("row.text"), words)
+    partial, kinds = F.col("row").withField("text", text), plan.schema["row"].dataType
+    if "n_chars" in kinds.names:
+        partial = partial.withField("n_chars", F.length(text).cast(kinds["n_chars"].dataType))
+    return copies.select(F.when(words < F.col("size"), partial).otherwise(F.col("row")).alias("row")).select("row.*")

@@ -101,7 +101,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document by a mix as large as the corpus, with at most three epochs of a source."""
     docs = read(spark, folder, "documents")
-    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), exact=True)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

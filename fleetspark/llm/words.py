@@ -42,6 +42,12 @@ def word_count(text: Column) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text, with its own spacing, up to the end of so many words. It must have more than that."""
+    rest = F.element_at(F.split(text, r"(?<=[^\x20\x09-\x0D])[\x20\x09-\x0D]", (count + 1).cast("int")), -1)
+    return F.left(text, F.length(text) - F.length(rest) - 1)
+
+
 def single_spaced(text: Column) -> Column:
     """The words of a text, joined by one space."""
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))

@@ -5,9 +5,12 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetspark.llm import queries
 from fleetspark.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
+from tests.support import sample_folder
 
 SOURCES = {"big": 400, "B": 12, "a": 3, "é": 40, "😀": 25, "\uffff": 1, "": 60, None: 30}
 
@@ -46,6 +49,31 @@ def test_every_source_comes_within_half_a_document_of_its_target(session, share)
     assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
 
 
+@pytest.mark.parametrize("share", [1, 0.25, 5])
+def test_an_exact_mix_holds_each_target_to_the_word(session, share):
+    spaced = " \n" + "".join(f"😀{number}\u00a0é" + (" ", "\t\r\n", "  ")[number % 3] for number in range(9000))
+    rows = [*corpus(), (991, spaced, "en", "one long text")]
+    docs, originals = documents(session, rows).withColumn("n_chars", F.length("text")), {row[0]: row[1] for row in rows}
+    plan = plan_mix(docs, cycled_weights(docs, (1, 2, 3)), share, exact=True)
+    planned, mixed = plan.collect(), mixed_documents(plan)
+    assert mixed.dtypes == docs.dtypes and all(0 <= row.taken <= 3 * row["size"] for row in planned)
+
+    taken, partial = Counter(), Counter()
+    for row in mixed.collect():
+        words = words_of(row.text)
+        assert originals[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
+        assert words and words == words_of(originals[row.doc_id])[: len(words)]
+        taken[row.source] += len(words)
+        partial[row.source] += row.text != originals[row.doc_id]
+    assert all(abs(taken[row.source] - row.target) <= 0.5 for row in planned)
+    assert taken.total() == sum(row.taken for row in planned) and max(partial.values()) == (share < 3)
+
+
+def test_the_query_meets_the_targets_of_sources_with_ten_documents(spark):
+    sources = queries.source_mix(spark, str(sample_folder("sf0.001"))).groupBy("source", "target").sum("taken")
+    assert max(abs(taken - target) for _, target, taken in sources.collect()) <= 0.5
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_the_partitions(session):
     docs = documents(session, corpus())
     weights = cycled_weights(docs, (1, 2, 3))
