@@ -9,13 +9,19 @@ from fleetspark.llm.frames import slice_offsets, store, with_total_before
 from fleetspark.llm.packing_plan import Allotment, plan_sequences
 
 
-def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, window: int, depth: int = 3, max_padding: float = 1.0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_into_pieces``. Both count from 0 without gaps.
 
-    Only the histogram of lengths is collected, and the plan that is broadcast has a few rows per length.
+    Some lengths fill no window, such as a corpus of pieces just over half of one. Where padding would pass the
+    share ``max_padding``, pieces are cut into several rows, each with its own ``start``, ``length`` and ``ids``.
+    The default cuts none.
+
+    Only the histogram of lengths is collected, and the plan that is broadcast deals in ranges of equal pieces.
     Every piece then finds its place by its rank among those of its length, in an order that is random but the
     same on every run. Repeated pieces are all placed, and no pieces give no rows.
     """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding is a share from 0 to 1")
     spark = pieces.sparkSession
     pieces = store(pieces.drop("sequence_id", "offset").withColumn("_serial", F.monotonically_increasing_id()))
     histogram = np.zeros(window + 1, np.int64)
@@ -23,7 +29,8 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
         if not 0 < length <= window:
             raise ValueError(f"a piece of {length} tokens does not fit a window of {window}")
         histogram[length] = count
-    plan = np.array(plan_sequences(histogram, depth), np.int64).reshape(-1, len(Allotment._fields))
+    allotments = plan_sequences(histogram, depth, max_padding=max_padding)
+    plan = np.array(allotments, np.int64).reshape(-1, len(Allotment._fields))
     plan = F.broadcast(spark.createDataFrame(pa.table(list(plan.T.copy()), Allotment._fields)))
 
     slim = store(pieces.select("_serial", "length", F.xxhash64(*pieces.drop("_serial").columns).alias("draw")))
@@ -31,9 +38,14 @@ def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
     turn = F.col("before") - F.col("first")
     allotted = ranked.join(plan, "length").where((turn >= 0) & (turn < F.col("count")))
     placed = allotted.withColumn("sequence_id", F.col("first_sequence") + F.call_function("div", turn, F.col("each")))
-    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "before")
-    offset = F.sum("length").over(longest_first) - F.col("length")
-    return pieces.join(placed.select("_serial", "sequence_id", offset.alias("offset")), "_serial").drop("_serial")
+    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("take"), "length", "before", "skip")
+    offset = F.sum("take").over(longest_first) - F.col("take")
+    placed = placed.select("_serial", F.struct("skip", "take").alias("_part"), "sequence_id", offset.alias("offset"))
+
+    skip, take = F.col("_part.skip"), F.col("_part.take")
+    ids = F.substring("ids", (4 * skip + 1).cast("int"), (4 * take).cast("int"))
+    parts = pieces.join(store(placed), "_serial")
+    return parts.withColumns({"start": F.col("start") + skip, "length": take, "ids": ids}).drop("_serial", "_part")
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:

@@ -13,20 +13,28 @@ import numpy as np
 
 
 class Allotment(NamedTuple):
-    """``count`` pieces of one ``length``, from rank ``first`` on, go to consecutive sequences, ``each`` at a time."""
+    """``count`` pieces of one ``length``, from rank ``first`` on, go to consecutive sequences, ``each`` at a time.
+
+    They give ``take`` tokens after their first ``skip``, which is all of them unless they are cut.
+    """
 
     length: int
     first: int
     count: int
     first_sequence: int
     each: int
+    skip: int
+    take: int
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = 3, bins: int = 512) -> list[Allotment]:
+def plan_sequences(
+    histogram: np.ndarray, depth: int = 3, bins: int = 512, max_padding: float = 1.0
+) -> list[Allotment]:
     """Place ``histogram[n]`` pieces of each length ``n``; the last length is the window.
 
     For the combinations of up to ``depth`` pieces, lengths are rounded up to one of ``bins`` sizes. The pieces
-    that the rounded solution leaves over are packed by best fit, longest first, at their exact lengths.
+    that the rounded solution leaves over are packed by best fit, longest first, at their exact lengths. They get
+    no more sequences than they need when a share of ``max_padding`` stays empty, and are cut if they don't fit those.
     """
     window = len(histogram) - 1
     step = -(-window // bins)
@@ -44,7 +52,7 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3, bins: int = 512) -> li
         first_sequence = plan.open(count)
         for size in sizes.tolist():
             plan.give_longest(size * step, count, first_sequence)
-    _fit_remainder(plan, window)
+    _fit_remainder(plan, window, max(1, window - int(window * max_padding)))
     return plan.allotments
 
 
@@ -98,33 +106,43 @@ class _Plan:
         self._sequences += count
         return self._sequences - count
 
-    def give(self, length: int, sequences: int, first_sequence: int, each: int = 1) -> None:
-        self.left[length] -= sequences * each
-        self.allotments.append(Allotment(length, self.left[length], sequences * each, first_sequence, each))
-
     def give_longest(self, limit: int, sequences: int, first_sequence: int) -> None:
         """One piece to each sequence, taking the longest that are left within the limit."""
         while sequences:
             if taken := min(sequences, self.left[limit]):
-                self.give(limit, taken, first_sequence)
+                self.left[limit] -= taken
+                self.allotments.append(Allotment(limit, self.left[limit], taken, first_sequence, 1, 0, limit))
             limit, sequences, first_sequence = limit - 1, sequences - taken, first_sequence + taken
 
 
-def _fit_remainder(plan: _Plan, window: int) -> None:
-    """Best fit, applied to whole ranges of sequences that have the same room."""
+def _fit_remainder(plan: _Plan, window: int, least_filling: int) -> None:
+    """Best fit, applied to whole ranges of pieces and of sequences that have the same room.
+
+    Once all sequences are open, a piece that fits nowhere fills the largest room, and its rest waits its turn.
+    """
+    unopened = -(-sum(length * left for length, left in enumerate(plan.left)) // least_filling)
+    # By the tokens still to be placed: the pieces' whole length, their first rank and their number.
+    waiting = [[(length, 0, left)] if left else [] for length, left in enumerate(plan.left)]
     spare: list[tuple[int, int, int]] = []
-    for length in range(window, 0, -1):
-        while left := plan.left[length]:
-            place = bisect_left(spare, (length,))
-            if place < len(spare):
-                room, first_sequence, available = spare.pop(place)
+    for size in range(window, 0, -1):
+        while waiting[size]:
+            length, first, left = waiting[size].pop()
+            place = bisect_left(spare, (size,))
+            if place < len(spare) or not unopened:
+                room, first_sequence, available = spare.pop(min(place, len(spare) - 1))
             else:
-                room, available = window, max(1, left // (window // length))
-                first_sequence = plan.open(available)
-            each = min(room // length, left)
+                room, available = window, min(unopened, max(1, left // (window // size)))
+                first_sequence, unopened = plan.open(available), unopened - available
+            take = min(size, room)
+            each = min(room // take, left)
             filled = min(available, left // each)
-            plan.give(length, filled, first_sequence, each)
-            if room > each * length:
-                insort(spare, (room - each * length, first_sequence, filled))
+            count = filled * each
+            plan.allotments.append(Allotment(length, first, count, first_sequence, each, length - size, take))
+            if count < left:
+                waiting[size].append((length, first + count, left - count))
+            if take < size:
+                waiting[size - take].append((length, first, count))
+            if room > each * take:
+                insort(spare, (room - each * take, first_sequence, filled))
             if filled < available:
                 insort(spare, (room, first_sequence + filled, available - filled))

@@ -21,6 +21,7 @@ from fleetspark.llm.words import single_spaced
 from fleetspark.session import scratch_folder
 
 SEQUENCE_TOKENS = 4096
+MAX_PADDING = 0.01
 SOURCE_WEIGHTS = (1, 2, 3)
 QUERY_EVERY = 20
 URL_RULES = {
@@ -51,8 +52,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = cut_into_pieces(read(spark, folder, "documents"), Vocabulary.word_bpe(), SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    packed = pack(pieces, SEQUENCE_TOKENS, max_padding=MAX_PADDING).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,40 @@ def test_a_plan_places_every_piece_once_and_overfills_nothing(counts, bins, dept
     assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= len(counts)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 2, 7, 90]), min_size=1, max_size=50), st.sampled_from([0, 0.05, 0.2]))
+def test_a_plan_that_cuts_places_every_token_once_within_the_padding(counts, max_padding):
+    tokens, filled = defaultdict(list), Counter()
+    for part in plan_sequences(np.array([0, *counts]), max_padding=max_padding):
+        for turn in range(part.count):
+            tokens[part.length, part.first + turn] += range(part.skip, part.skip + part.take)
+            filled[part.first_sequence + turn // part.each] += part.take
+    pieces = [(length, rank) for length, count in enumerate(counts, 1) for rank in range(count)]
+    assert tokens == {piece: list(range(piece[0])) for piece in pieces}
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= len(counts)
+    assert (len(filled) - 1) * len(counts) * (1 - max_padding) < filled.total()
+
+
+def test_a_plan_that_cuts_billions_of_pieces_stays_small():
+    histogram = np.zeros(4097, np.int64)
+    histogram[2100:3500] = np.random.default_rng(3).integers(1, 10**8, 1400)
+    plan = plan_sequences(histogram, max_padding=0.01)
+    sequences = max(part.first_sequence + part.count // part.each for part in plan)
+    assert len(plan) < 20_000 and histogram @ np.arange(4097) > 0.989 * 4096 * sequences
+
+
+def test_documents_just_over_half_a_window_are_cut_to_fill_it(session, encode):
+    draws = random.Random(4)
+    rows = [(key, " ".join(draws.choices(["red", "green", "blue"], k=66))) for key in range(100)]
+    packed = pack(cut_into_pieces(documents(session, rows), Vocabulary.word_bpe(), 128), 128, max_padding=0.01)
+    pieces, joined = packed.orderBy("start").collect(), defaultdict(bytes)
+    for piece in pieces:
+        assert (4 * piece.start, 4 * piece.length, piece.doc_tokens) == (len(joined[piece.doc_id]), len(piece.ids), 67)
+        joined[piece.doc_id] += piece.ids
+    assert joined == {key: encode(text).tobytes() for key, text in rows}
+    assert len(filled_lengths(pieces, 128)) == 53 and len(pieces) == 147
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_sequences_hold_every_id_once(session, encode, by_word):
     draws = random.Random(2)
