@@ -35,7 +35,7 @@ from fleetspark.llm.arrays import (
 )
 from fleetspark.llm.exchange import PARCEL_SCHEMA, Parcels, by_shard, shards_for
 from fleetspark.llm.frames import once_per_worker, store, stores_result, wrapped
-from fleetspark.llm.linking import link_classes
+from fleetspark.llm.linking import in_shared_buckets, link_classes
 from fleetspark.llm.words import Phrases, Words
 from fleetspark.operators.keyed import first_per_key, lookup, stack
 
@@ -105,6 +105,7 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     sets = store(by_shard(tokens, shards).mapInArrow(partial(_take_prefixes, settings), schema))
 
     postings = sets.select("node", F.explode(F.col("prefixes")[0]).alias("bucket"), F.lit(True).alias("home"))
+    postings = store(in_shared_buckets(postings))
     weighed = sets.withColumn("weight", F.size("tokens") + settings.block_sets)
     compare, block_weight = partial(_similar, settings), settings.block_sets**2
     classes = link_classes(members.drop("sample"), weighed, postings, compare, block_weight, settings.count_links)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.arrays import mix
 from fleetspark.llm.frames import shuffle_partitions, store, stores_result
-from fleetspark.llm.linking import link_classes
+from fleetspark.llm.linking import in_shared_buckets, link_classes
 from fleetspark.llm.vectors import as_matrix, by_length, is_usable, random_rotation, unit_rows
+from fleetspark.operators.keyed import stack
 
 _VECTORS_AT_ONCE = 1024
 
@@ -32,6 +33,9 @@ class LatticeSettings:
     threshold, and a vector visits ``probes`` cells besides its own. More lattices give fewer chance candidates;
     more tables and probes miss fewer links. The defaults find 99% of the pairs right at the threshold, and more
     of closer ones. Candidates are verified in blocks of about ``block_vectors``.
+
+    A vector's cells take more room than the vector. Each of the ``passes`` fills its part of the tables and keeps
+    only the cells that vectors share, which divides the disk needed at one time and changes no result.
     """
 
     threshold: float = 0.95
@@ -40,11 +44,14 @@ class LatticeSettings:
     width: float = 8.5
     probes: int = 3
     block_vectors: int = 512
+    passes: int = 4
     seed: int = 0
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
             raise ValueError("the threshold must lie between 0 and 1")
+        if min(self.tables, self.passes) < 1:
+            raise ValueError("expected at least one table and one pass")
 
 
 @stores_result
@@ -62,8 +69,9 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
     vectors = vectors.select(F.col("vec_id").cast("long").alias("id"), node, "embedding")
     nodes = vectors.dropna(subset=["node"]).groupBy("node").agg(F.first("embedding").alias("embedding"))
     nodes = store(nodes.withColumn("weight", F.lit(1)))
-    dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
-    postings = store(dealt.mapInArrow(partial(_post_cells, settings), "node long, bucket long, home boolean"))
+    tables = range(settings.tables)
+    turns = tables[: settings.passes]
+    postings = stack(_shared_cells(nodes, settings, tables[turn :: settings.passes]) for turn in turns)
     compare = partial(_close, settings.threshold)
     classes = link_classes(store(vectors.drop("embedding")), nodes, postings, compare, settings.block_vectors)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
@@ -122,14 +130,23 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded
 
 
-def _post_cells(settings: LatticeSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@stores_result
+def _shared_cells(nodes: DataFrame, settings: LatticeSettings, tables: range) -> DataFrame:
+    dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    cells = dealt.mapInArrow(partial(_post_cells, settings, tables), "node long, bucket long, home boolean")
+    return in_shared_buckets(store(cells))
+
+
+def _post_cells(
+    settings: LatticeSettings, tables: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     table = cache(partial(CellTable, settings, minimal_vectors()))
     at_home = np.arange(settings.probes + 1) == 0
     for batch in batches:
         for done in range(0, len(batch), _VECTORS_AT_ONCE):
             for rows, matrix in by_length(batch.slice(done, _VECTORS_AT_ONCE), "embedding"):
                 units, nodes = unit_rows(matrix), rows["node"].to_numpy().repeat(len(at_home))
-                for number in range(settings.tables):
+                for number in tables:
                     cells = table(matrix.shape[1], number).cells(units)
                     yield pa.record_batch({"node": nodes, "bucket": cells.ravel(), "home": np.tile(at_home, len(rows))})
 

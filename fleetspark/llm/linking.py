@@ -41,9 +41,8 @@ def link_classes(
     """Add to the ``members`` the smallest ``id`` they reach as ``component_id``, and to linked ones a ``class_key``.
 
     ``members`` have an ``id`` and a ``node``. Those of one node are all linked; a null node links with nothing.
-    ``nodes`` have ``node``, ``weight`` and what ``compare`` needs. ``postings`` put a ``node`` in a ``bucket``,
-    where it is at ``home`` or only visits; two visitors are no candidates for each other. ``n_links`` is null
-    unless ``count_links`` is set.
+    ``nodes`` have ``node``, ``weight`` and what ``compare`` needs. ``postings`` are the stored rows of
+    ``in_shared_buckets``. ``n_links`` is null unless ``count_links`` is set.
     """
 
     def compared(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -53,7 +52,6 @@ def link_classes(
 
     census = members.dropna(subset=["node"]).groupBy("node")
     census = store(census.agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    postings = store(_in_shared_buckets(postings))
     families = postings.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("family"))
     candidates = nodes.select("node", "weight", F.lit(None).cast("long").alias("core")).join(census, "node")
     blocks, early_links = store(_blocks(candidates.join(families, "node"), block_weight)), []
@@ -78,8 +76,12 @@ def link_classes(
     )
 
 
-def _in_shared_buckets(postings: DataFrame) -> DataFrame:
-    """The postings that can make candidates, with the ``size`` of their bucket."""
+def in_shared_buckets(postings: DataFrame) -> DataFrame:
+    """The postings that can make candidates, with the ``size`` of their bucket.
+
+    A posting puts a ``node`` in a ``bucket``, where it is at ``home`` or only visits. Two visitors are no
+    candidates for each other.
+    """
     buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.max("home").alias("inhabited"))
     buckets = buckets.where((F.col("size") > 1) & F.col("inhabited")).select("bucket", "size")
     return lookup(postings, buckets, ["bucket"], "inner")

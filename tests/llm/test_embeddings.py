@@ -37,6 +37,14 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(session):
     assert all(row.component_id == row.vec_id - 400 < 200 and row.n_links == 1 for row in dropped)
 
 
+def test_passes_change_no_link_even_where_few_tables_miss_some(session):
+    draws = np.random.default_rng(5)
+    units = unit_rows(draws.standard_normal((100, 64)))
+    vectors = embeddings(session, enumerate(np.vstack([units, at_cosine(draws, units, 0.951)]).tolist()))
+    at_once, in_turn = (near_duplicate_vectors(vectors, LatticeSettings(tables=3, passes=n)).collect() for n in (1, 4))
+    assert sorted(at_once) == sorted(in_turn) and 0 < sum(row.n_links for row in at_once) < 200
+
+
 def test_large_groups_chains_and_odd_vectors_equal_all_pairs(session):
     draws = np.random.default_rng(3)
     centre = unit_rows(draws.standard_normal((1, 16)))
