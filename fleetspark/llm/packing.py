@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.frames import slice_offsets, store, with_total_before
@@ -42,8 +42,8 @@ def pack(pieces: DataFrame, window: int, depth: int = 3, max_padding: float = 1.
     offset = F.sum("take").over(longest_first) - F.col("take")
     placed = placed.select("_serial", F.struct("skip", "take").alias("_part"), "sequence_id", offset.alias("offset"))
 
-    skip, take = F.col("_part.skip"), F.col("_part.take")
-    ids = F.substring("ids", (4 * skip + 1).cast("int"), (4 * take).cast("int"))
+    skip, take, width = F.col("_part.skip"), F.col("_part.take"), _id_bytes()
+    ids = F.substring("ids", (width * skip + 1).cast("int"), (width * take).cast("int"))
     parts = pieces.join(store(placed), "_serial")
     return parts.withColumns({"start": F.col("start") + skip, "length": take, "ids": ids}).drop("_serial", "_part")
 
@@ -51,9 +51,13 @@ def pack(pieces: DataFrame, window: int, depth: int = 3, max_padding: float = 1.
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.max(_id_bytes()).alias("width"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    ids = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
+    ids = F.rpad(joined, F.col("width") * window, F.substring(F.lit(pad_id.to_bytes(8, "little")), 1, F.col("width")))
     return sequences.select(
         "sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
     )
+
+
+def _id_bytes() -> Column:
+    return (F.length("ids") / F.col("length")).cast("int")

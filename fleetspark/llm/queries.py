@@ -14,7 +14,7 @@ from fleetspark.llm.jaccard import JoinSettings, similar_documents
 from fleetspark.llm.lattice import near_duplicate_vectors
 from fleetspark.llm.packing import pack
 from fleetspark.llm.suffix_trees import remove_repeats
-from fleetspark.llm.tokens import Vocabulary, cut_into_pieces
+from fleetspark.llm.tokens import Vocabulary, checksum, cut_into_pieces
 from fleetspark.llm.url_filter import ALLOW, BLOCK
 from fleetspark.llm.warc import Archive, resolve_revisits
 from fleetspark.llm.words import single_spaced
@@ -51,9 +51,11 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = cut_into_pieces(read(spark, folder, "documents"), Vocabulary.word_bpe(), SEQUENCE_TOKENS)
-    packed = pack(pieces, SEQUENCE_TOKENS, max_padding=MAX_PADDING).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    vocabulary = Vocabulary.word_bpe()
+    pieces = cut_into_pieces(read(spark, folder, "documents"), vocabulary, SEQUENCE_TOKENS)
+    packed = pack(pieces, SEQUENCE_TOKENS, max_padding=MAX_PADDING)
+    digest = checksum(F.col("ids"), vocabulary).alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetspark.llm import frames
-from fleetspark.llm.arrays import binary_cells, bounds_of, chunks, owners_of, ranges
+from fleetspark.llm.arrays import binary_cells, bounds_of, cell_bytes, chunks, owners_of, ranges
 from fleetspark.llm.frames import once_per_worker
 from fleetspark.llm.words import Words, distinct, is_ascii_letter
 
@@ -27,23 +29,30 @@ class Vocabulary:
 
     ``by_word`` promises that the tokenizer drops ASCII white space and never joins a letter with the
     punctuation after it. Each distinct word is then encoded only once, which is several times faster.
+    An id is stored in ``id_bytes`` bytes. Two suffice for 65,536 ids, and halve what is written and shuffled.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    id_bytes: int = 4
+
+    @property
+    def id_type(self) -> np.dtype:
+        return np.dtype(f"<u{self.id_bytes}")
 
     @classmethod
     def word_bpe(cls, folder: str | None = None, end_id: int = 2) -> "Vocabulary":
         """The lower-casing BPE with word ends from a folder, by default that of ``TOKENIZER_DIR``."""
-        return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id, by_word=True)
+        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        return cls(path, end_id, by_word=True, id_bytes=2)
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
     """Encode each row's ``text``, add the end id, and cut the ids into whole windows and a remainder.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as little-endian unsigned 32-bit
-    integers. A null or empty text is the end id alone. Every row is encoded, whatever its id.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as little-endian unsigned integers
+    of the vocabulary's width. A null or empty text is the end id alone. Every row is encoded, whatever its id.
     """
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     encoder = once_per_worker(docs.sparkSession, _WordEncoder if vocabulary.by_word else _Encoder, definition)
@@ -51,6 +60,17 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> Dat
     return docs.select(frames.doc_id(), frames.text()).mapInArrow(partial(_cut, encoder, vocabulary, window), schema)
 
 
+def checksum(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The CRC-32 of the ids as little-endian unsigned 32-bit integers, whatever width they are stored in."""
+
+    def of_cells(cells: pa.Array) -> pa.Array:
+        data, bounds = cell_bytes(cells)
+        stored = (data[start:end].view(vocabulary.id_type) for start, end in pairwise(bounds.tolist()))
+        return pa.array([zlib.crc32(piece.astype("<u4")) for piece in stored], pa.int64())
+
+    return F.arrow_udf(of_cells, "long")(ids)
+
+
 class _Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -112,6 +132,8 @@ def _cut(
     for chunk in chunks(batches, "text"):
         ids, sizes = encoder().encode(chunk["text"])
         ids, sizes = np.insert(ids, np.cumsum(sizes), vocabulary.end_id), sizes + 1
+        if ids.max() > np.iinfo(vocabulary.id_type).max:
+            raise ValueError(f"the id {ids.max()} does not fit in {vocabulary.id_bytes} bytes")
         pieces = -(-sizes // window)
         owners, starts = owners_of(pieces), ranges(np.zeros_like(pieces), pieces) * window
         lengths = (sizes[owners] - starts).clip(max=window)
@@ -121,6 +143,6 @@ def _cut(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": sizes[owners],
-                "ids": binary_cells(ids, bounds_of(lengths)),
+                "ids": binary_cells(ids.astype(vocabulary.id_type), bounds_of(lengths)),
             }
         )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from fleetspark.llm import queries
@@ -90,33 +91,39 @@ def test_documents_just_over_half_a_window_are_cut_to_fill_it(session, encode):
     packed = pack(cut_into_pieces(documents(session, rows), Vocabulary.word_bpe(), 128), 128, max_padding=0.01)
     pieces, joined = packed.orderBy("start").collect(), defaultdict(bytes)
     for piece in pieces:
-        assert (4 * piece.start, 4 * piece.length, piece.doc_tokens) == (len(joined[piece.doc_id]), len(piece.ids), 67)
+        assert (2 * piece.start, 2 * piece.length, piece.doc_tokens) == (len(joined[piece.doc_id]), len(piece.ids), 67)
         joined[piece.doc_id] += piece.ids
-    assert joined == {key: encode(text).tobytes() for key, text in rows}
+    assert joined == {key: encode(text).astype("<u2").tobytes() for key, text in rows}
     assert len(filled_lengths(pieces, 128)) == 53 and len(pieces) == 147
 
 
-@pytest.mark.parametrize("by_word", [True, False])
-def test_sequences_hold_every_id_once(session, encode, by_word):
+@pytest.mark.parametrize("by_word, id_bytes", [(True, 2), (True, 4), (False, 4)])
+def test_sequences_hold_every_id_once(session, encode, by_word, id_bytes):
     draws = random.Random(2)
     tricky = ["it's", "'", "s", "A", "e\u0301", "\u0301", "=", "\u0338", "ΟΔΟΣ", "<|endoftext|>", *"!.7 \n"]
     rows = [(key, " ".join(prose(draws, draws.randint(1, 90)))) for key in range(80)]
     rows += [(key, "".join(draws.choices(tricky, k=60))) for key in range(80, 140)]
     rows += [rows[0], rows[0], *ODD_TEXTS]
-    vocabulary = replace(Vocabulary.word_bpe(), by_word=by_word)
+    vocabulary = replace(Vocabulary.word_bpe(), by_word=by_word, id_bytes=id_bytes)
     packed = pack(cut_into_pieces(documents(session, rows), vocabulary, 128), 128)
 
-    pieces, encoded = packed.collect(), [(key, encode(text)) for key, text in rows]
+    pieces, encoded = packed.collect(), [(key, encode(text).astype(f"<u{id_bytes}")) for key, text in rows]
     cuts = ((key, ids, start) for key, ids in encoded for start in range(0, len(ids), 128))
     expected = [(key, start, len(ids), ids[start : start + 128].tobytes()) for key, ids, start in cuts]
     assert Counter((row.doc_id, row.start, row.doc_tokens, bytes(row.ids)) for row in pieces) == Counter(expected)
-    sequences = np.full((len(filled_lengths(pieces, 128)), 128), 49407, "<u4")
+    sequences = np.full((len(filled_lengths(pieces, 128)), 128), 49407, f"<u{id_bytes}")
     for piece in pieces:
-        sequences[piece.sequence_id, piece.offset : piece.offset + piece.length] = np.frombuffer(piece.ids, "<u4")
+        ids = np.frombuffer(piece.ids, sequences.dtype)
+        sequences[piece.sequence_id, piece.offset : piece.offset + piece.length] = ids
     assembled = assemble(packed, 128, pad_id=49407).orderBy("sequence_id").collect()
     assert b"".join(row.ids for row in assembled) == sequences.tobytes()
 
 
+def test_an_id_too_large_for_its_width_is_refused(session):
+    with pytest.raises(PythonException, match="70000 does not fit in 2 bytes"):
+        cut_into_pieces(documents(session, [(1, "word")]), Vocabulary.word_bpe(end_id=70_000), 64).collect()
+
+
 def test_no_documents_give_no_rows(session):
     assert pack(cut_into_pieces(documents(session, []), Vocabulary.word_bpe(), 64), 64).isEmpty()
 
