@@ -67,9 +67,10 @@ def test_huge_groups_get_the_same_classes_from_far_fewer_comparisons(session, mo
     rows = list(zip(draws.sample(range(1000), len(texts)), map(" ".join, texts)))
     settings = JoinSettings(block_sets=40, count_links=False)
     monkeypatch.setattr(jaccard, "_similar", counting)
-    found = similar_documents(documents(session, rows), settings).select("doc_id", "linked", "component_id").collect()
+    classes = similar_documents(documents(session, rows), settings).collect()
+    found = [(row.doc_id, row.class_key is not None, row.component_id) for row in classes]
     expected = [(key, links > 0, lowest) for key, links, lowest, _ in by_all_pairs(rows, settings)]
-    assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(found) == sorted(expected)
     assert compared.value < 400**2 / 2
 
 
