@@ -12,7 +12,7 @@ take part as one. Shingles and sets are compared by 64-bit hashes.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -52,8 +52,9 @@ class JoinSettings:
     """Sets of shingles of so many ``words`` link from a similarity of ``percent``, filtered in so many ``orders``.
 
     One task counts about ``shard_shingles`` shingles. Each of the ``passes`` over the texts counts its part of the
-    shards, which divides the disk needed at one time. A block of candidates has at most about ``block_sets``
-    sets, and fewer if they are large. Without ``count_links``, huge groups of near copies cost far less.
+    shards, which divides the disk needed at one time; a large corpus gets more. A block of candidates has at most
+    about ``block_sets`` sets, and fewer if they are large. Without ``count_links``, huge groups of near copies cost
+    far less.
     """
 
     words: int = 5
@@ -68,6 +69,11 @@ class JoinSettings:
         if not (self.words >= 1 and 0 < self.percent <= 100 and 1 <= self.orders <= 7):
             raise ValueError("expected at least one word, 1 to 100 percent and 1 to 7 orders")
 
+    def for_corpus(self, sets: int, shingles: int) -> "JoinSettings":
+        """With up to three times the passes, as many shards make shingles bulkier to send. No result changes."""
+        bulk = _SETS.bulk(shingles / max(sets, 1), math.ceil(shingles / self.shard_shingles))
+        return replace(self, passes=int(self.passes * bulk))
+
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles a set shares with any set that it links with."""
         return -(-sizes.astype(np.int64) * self.percent // 100)
@@ -86,7 +92,8 @@ def similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettings())
     docs = docs.select(frames.doc_id().alias("id"), frames.row_key(), frames.text())
     schema = "id long, row_key long, node long, n_shingles long, sample array<long>"
     members = store(docs.mapInArrow(partial(_describe_sets, settings), schema))
-    total = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+    rows, total = members.agg(F.count("node"), F.zeroifnull(F.sum("n_shingles"))).first()
+    settings = settings.for_corpus(rows, total)
     shards = shards_for(spark, total, settings.shard_shingles)
 
     # The few shingles that would swamp a shard are not counted but placed last. Any choice gives the same links.

@@ -53,6 +53,11 @@ def test_no_link_is_lost_or_invented(session, settings):
     assert summary(similar_documents(documents(session, rows), settings)) == by_all_pairs(rows, settings)
 
 
+def test_passes_grow_with_the_corpus_up_to_a_bound():
+    passes = [JoinSettings().for_corpus(sets, 300 * sets).passes for sets in (10**3, 10**5, 10**6, 10**7, 10**10)]
+    assert passes == [2, 2, 3, 5, 5]
+
+
 def test_huge_groups_get_the_same_classes_from_far_fewer_comparisons(session, monkeypatch):
     draws, compared, similar = random.Random(4), session.sparkContext.accumulator(0), jaccard._similar
 
