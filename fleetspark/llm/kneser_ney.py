@@ -75,8 +75,14 @@ class Model:
     unigrams: np.ndarray
     unknown_words: int
     trained_words: int
+    trained_texts: int
     shards: int
 
+    @property
+    def scoring_bulk(self) -> float:
+        """By what factor, from one to two, a text like those trained on grows when it is dealt to the shards."""
+        return _COUNTS.bulk(self.trained_words / max(self.trained_texts, 1), self.shards)
+
 
 def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
     """Count the n-grams of the column ``text``. Texts without words are skipped; none at all gives a uniform model."""
@@ -85,7 +91,8 @@ def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
         texts = store(texts.select(frames.text()))
         word_counts = store(count_words(texts, F.col("text")))
         vocabulary = commonest(word_counts, settings.vocabulary_size)
-        kinds, total = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        sizes = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count")))
+        kinds, total, rows = sizes.select("*", texts.agg(F.count("*")).scalar()).first()
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(total / settings.shard_words))
         coder = once_per_worker(spark, partial(_Coder, settings), vocabulary, total, shards)
 
@@ -101,7 +108,7 @@ def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
     _, _, continuations = _COUNTS.unpack(filter(len, tables.pop(1).toArrow().to_batches()))
     unigrams = _unigram_probabilities(continuations, discounts[1], len(vocabulary) + FIRST_WORD)
     counts = stack(tables.values()).drop("order", "tally")
-    return Model(coder, counts, discounts, unigrams, kinds - len(vocabulary), total, shards)
+    return Model(coder, counts, discounts, unigrams, kinds - len(vocabulary), total, rows, shards)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:

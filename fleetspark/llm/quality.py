@@ -41,7 +41,8 @@ def classify(
     ones. A clean corpus therefore loses almost nothing, and no language loses more than its worst tail.
 
     At most ``max_trusted`` ids, chosen by hash, are used. That bounds their broadcast, which spares the
-    corpus a shuffle. Each half is scored in ``passes`` parts, which divides the disk needed at one time.
+    corpus a shuffle. Each half is scored in ``passes`` parts, which divides the disk needed at one time, and in
+    up to twice as many if the model has many shards. Their number changes no result.
 
     A document without words has no perplexity and is rejected. A language with under ``min_trusted``
     trusted documents has no cutoff and keeps all others. Null is a language of its own, a null id is never
@@ -54,7 +55,8 @@ def classify(
     @stores_result
     def score_half(half: int) -> DataFrame:
         fitted = train(docs.where(_part(2) != half).join(sample, "doc_id", "left_semi"), model)
-        parts = (docs.where(_part(2 * passes) == part) for part in range(half, 2 * passes, 2))
+        turns = int(passes * fitted.scoring_bulk)
+        parts = (docs.where(_part(2 * turns) == part) for part in range(half, 2 * turns, 2))
         return stack(store(perplexities(part, fitted)) for part in parts)
 
     listed = docs.select("doc_id", "lang", frames.row_key()).join(sample, "doc_id", "left").fillna({"trusted": False})

@@ -110,6 +110,18 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session
     assert Counter(quality.keep_accepted(docs, verdicts).collect()) == expected
 
 
+def test_further_passes_for_a_model_of_many_shards_change_no_score(session, monkeypatch):
+    draws = random.Random(5)
+    docs = documents(session, [(number, " ".join(prose(draws, 60))) for number in range(80)])
+
+    def scores():
+        return dict(quality.classify(docs, docs.where("doc_id < 50")).select("doc_id", "perplexity").collect())
+
+    usual = scores()
+    monkeypatch.setattr(kneser_ney.Model, "scoring_bulk", 1.7)
+    assert len(usual) == 80 and scores() == pytest.approx(usual)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
 def test_without_trusted_text_all_that_has_words_is_kept(session, rows):
     verdicts = quality.classify(documents(session, rows), documents(session, []), passes=1)
