@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.numbers import div
-from fleetspark.functions.text import capture
+from fleetspark.functions.text import any_of, capture
 from fleetspark.functions.times import micros_between, time_literal
 from fleetspark.operators.keyed import distinct_keys, lookup
 from fleetspark.operators.ordered import KeyedOrder, row_number
@@ -50,9 +50,22 @@ def assign_order_ids(visits: DataFrame, stored: DataFrame | None = None) -> Data
     )
 
 
+def may_be_numbered(lowest: int, highest: int) -> Column:
+    """True for every ``order_id`` with a number in this range, and for few others.
+
+    It only compares text, so the scan of a table stored in time order skips the row groups of other days.
+    Numbers sort as text among those of their own length; an id with white space before it always passes.
+    """
+    order_id, lengths = F.col("order_id"), range(len(str(lowest)), len(str(highest)) + 1)
+    ranges = ((max(lowest, 10 ** (length - 1)), min(highest, 10**length - 1)) for length in lengths)
+    within = any_of(order_id.between(f"{PREFIX}{first}", f"{PREFIX}{last}\uffff") for first, last in ranges)
+    return within | ~order_id.startswith(PREFIX)
+
+
 def _used_ids(stored: DataFrame, stamped: DataFrame) -> DataFrame:
     """Per millisecond of the visits: the sequences in use, at most 4096, and the highest counter."""
-    ids = stored.select(
+    lowest, highest = stamped.agg(F.min("_first_id"), F.max("_first_id")).first()
+    ids = stored.where(may_be_numbered(int(lowest or NODE), int(highest or NODE) + SEQUENCES - 1)).select(
         capture("order_id", _ID, 1).cast(_NUMBER).alias("number"),
         capture("order_id", _ID, 2).cast(_NUMBER).alias("counter"),
     )

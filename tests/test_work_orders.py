@@ -12,7 +12,7 @@ from fleetspark.jobs.submissions import ParsedSubmissions
 from fleetspark.jobs.work_orders import FULL, INCREMENTAL, load_work_orders
 from fleetspark.plans import complaints, intake, spares
 from fleetspark.plans.history import Period
-from fleetspark.plans.order_ids import assign_order_ids
+from fleetspark.plans.order_ids import assign_order_ids, may_be_numbered
 from fleetspark.queries.inputs import read_table
 from fleetspark.queries.runs import work_orders_backfill, work_orders_full_refresh, work_orders_incremental
 from fleetspark.queries.work_orders import impute_timeline
@@ -169,6 +169,15 @@ def test_ids_stay_unique_when_a_millisecond_runs_out_of_sequences(spark):
     assert len({row.order_id for row in rows} - taken) == 4200
 
 
+def test_stored_ids_of_other_days_are_ruled_out_in_the_scan(spark, tmp_path):
+    wanted = ["WO-950", "WO-999-7", "WO-1000", "WO-1020", "WO-1020-12", "WO-1020\u3000", " WO-970", "\xa0WO-1001"]
+    others = ["WO-949", "WO-1021", "WO-5000", None]
+    spark.createDataFrame([(text,) for text in wanted + others], "order_id string").write.parquet(str(tmp_path / "ids"))
+    near = spark.read.parquet(str(tmp_path / "ids")).where(may_be_numbered(950, 1020))
+    assert {row.order_id for row in near.collect()} == set(wanted)
+    assert "PushedFilters: [Or(Or(And(GreaterThanOrEqual(order_id,WO-950)" in near._jdf.queryExecution().toString()
+
+
 def test_separate_form_sheets_can_lack_cells(spark):
     sheets = {
         "S5": spark.createDataFrame(
