@@ -1,41 +1,50 @@
 """An interpolated modified Kneser-Ney language model whose counts are spread over shards.
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). A text is one sentence. Words outside the vocabulary are one token, whose probability
-is shared equally among the distinct words that it stood for in training and one never seen.
-
-An n-gram is a 64-bit integer of word numbers, the predicted word lowest. It lives in the shard of its last
-context word, together with all the shorter n-grams that it is interpolated with, so scoring takes one
-join. A frequent context word is spread over several shards by the word before it, and its bigrams, no
-more than the vocabulary has words, are copied to each of them. Only the unigrams are broadcast.
+Modeling" (1998). A text is one sentence. Every word of the training text is modelled, and any other gets
+only the uniform share that the unigrams leave over.
+
+An n-gram is a row of 64-bit word hashes, the predicted word last. It lives in the shard of its last context
+word, together with all the shorter n-grams that it is interpolated with, so scoring takes one join. A
+frequent context word is spread over several shards by the word before it, and its bigrams are copied to
+each of them. The commonest words are broadcast and go by short numbers instead of their hashes, which
+saves disk and changes no probability.
+
+A shard holds the unigram counts of just the words in its bigrams. That is enough to tell an n-gram's
+probability relative to that of its last word alone, which cancels out if the bigram was never seen. The
+word's own probability is supplied by the next n-gram, whose last context word it is.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm import frames
-from fleetspark.llm.arrays import chunks, mix, owners_of, ranges, records, runs, tally_by_owner
-from fleetspark.llm.exchange import PARCEL_SCHEMA, Parcels, by_shard
+from fleetspark.llm.arrays import chunks, mix, owners_of, ranges, records, runs
+from fleetspark.llm.exchange import PARCEL_SCHEMA, Entries, Parcels, by_shard
 from fleetspark.llm.frames import once_per_worker, scratch_steps, shuffle_partitions, store
-from fleetspark.llm.words import Words, commonest, count_words
+from fleetspark.llm.words import Words, commonest, count_words, distinct
 from fleetspark.operators.keyed import stack
 from fleetspark.operators.parallel import estimated_bytes
 
-UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
+# In place of a word's hash. One token both begins and ends a text, so that its first n-gram supplies the
+# probability of its end. Zeros pad the n-grams of lower orders on the left.
+UNKNOWN, BOUNDARY, FIRST_WORD = range(1, 4)
+# Numbers end below this one, which in a parcel stands for a word that is given by its hash.
+_HASHED = 2**16 - 1
 
 # For counts of 0, 1, 2 and more, where too little text gives no usable estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# The head is the order in a parcel of the model, and the document's key in a parcel to be scored.
-_COUNTS = Parcels(np.dtype("<i8"), np.dtype([("gram", "<u8"), ("count", "<u4")]))
 _SUMS = Parcels(np.dtype("<i8"), np.dtype([("tokens", "<u4"), ("surprise", "<f8")]))
 _SUMMED_SCHEMA = f"{PARCEL_SCHEMA}, order int, tally array<long>"
 # The model is copied for further tasks once there are so many stored bytes to score per word of training.
@@ -44,44 +53,37 @@ _BYTES_PER_COPY = 64
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``order`` word numbers must fit in 64 bits.
+    """``shard_words`` is how much training text makes one shard.
 
-    A word that has come ``max_repeats`` times in a row is read as unknown from then on. Otherwise, spam
-    that repeats one frequent word would look more fluent than prose. ``shard_words`` is how much training
-    text makes one shard.
+    A word that has come ``max_repeats`` times in a row is scored as unknown from then on. Otherwise, spam
+    that repeats one frequent word would look more fluent than prose.
     """
 
     order: int = 3
-    vocabulary_size: int = 2**16 - FIRST_WORD
     max_repeats: int = 3
     shard_words: int = 1_000_000
 
     def __post_init__(self):
-        if not 2 <= self.order <= 64 // self.bits:
-            raise ValueError(f"with {self.vocabulary_size} words the order must be from 2 to {64 // self.bits}")
-
-    @property
-    def bits(self) -> int:
-        return (self.vocabulary_size + FIRST_WORD - 1).bit_length()
+        if self.order < 2:
+            raise ValueError("the order must be at least 2")
 
 
 @dataclass(frozen=True)
 class Model:
-    """The stored ``counts`` of orders two and up, and the parts that the vocabulary bounds."""
+    """The stored ``counts`` of all orders, and by order the ``tallies`` of n-grams counted 1 to 4 and more times."""
 
     coder: Callable[[], "_Coder"]
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    unknown_words: int
+    tallies: dict[int, list[int]]
     trained_words: int
     trained_texts: int
     shards: int
+    layout: Parcels
 
     @property
     def scoring_bulk(self) -> float:
         """By what factor, from one to two, a text like those trained on grows when it is dealt to the shards."""
-        return _COUNTS.bulk(self.trained_words / max(self.trained_texts, 1), self.shards)
+        return self.layout.bulk(self.trained_words / max(self.trained_texts, 1), self.shards)
 
 
 def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
@@ -90,11 +92,11 @@ def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
     with scratch_steps() as keep:
         texts = store(texts.select(frames.text()))
         word_counts = store(count_words(texts, F.col("text")))
-        vocabulary = commonest(word_counts, settings.vocabulary_size)
-        sizes = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count")))
-        kinds, total, rows = sizes.select("*", texts.agg(F.count("*")).scalar()).first()
+        sizes = word_counts.agg(F.zeroifnull(F.sum("count")))
+        total, rows = sizes.select("*", texts.agg(F.count("*")).scalar()).first()
         shards = max(spark.sparkContext.defaultParallelism, math.ceil(total / settings.shard_words))
-        coder = once_per_worker(spark, partial(_Coder, settings), vocabulary, total, shards)
+        numbered = commonest(word_counts, _HASHED - FIRST_WORD)
+        coder = once_per_worker(spark, partial(_Coder, settings), numbered, total, shards)
 
         # Below the highest order, an n-gram counts once for each word that it has been seen to follow.
         tables, found = {}, texts.mapInArrow(partial(_count_grams, coder), PARCEL_SCHEMA)
@@ -102,13 +104,10 @@ def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
             tables[order] = keep(by_shard(found, shards).mapInArrow(partial(_sum_counts, coder, order), _SUMMED_SCHEMA))
             found = tables[order].mapInArrow(partial(_count_continuations, coder, order - 1), PARCEL_SCHEMA)
 
-    tallies = stack(tables.values()).groupBy("order").agg(*(F.sum(F.col("tally")[place]) for place in range(4)))
-    discounts = dict.fromkeys(tables, np.array(FALLBACK_DISCOUNTS))
-    discounts |= {order: estimate_discounts(*tally) for order, *tally in tallies.collect()}
-    _, _, continuations = _COUNTS.unpack(filter(len, tables.pop(1).toArrow().to_batches()))
-    unigrams = _unigram_probabilities(continuations, discounts[1], len(vocabulary) + FIRST_WORD)
-    counts = stack(tables.values()).drop("order", "tally")
-    return Model(coder, counts, discounts, unigrams, kinds - len(vocabulary), total, rows, shards)
+    counts = stack(tables.values())
+    summed = counts.groupBy("order").agg(*(F.sum(F.col("tally")[place]) for place in range(5)))
+    tallies = dict.fromkeys(tables, [0] * 5) | {order: tally for order, *tally in summed.collect()}
+    return Model(coder, counts.drop("order", "tally"), tallies, total, rows, shards, _Counts.of(settings.order))
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -123,8 +122,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     counts = model.counts.withColumn("shard", every_copy).withColumn("asks", F.lit(False))
     asked = docs.select(frames.row_key(), frames.text()).mapInArrow(partial(_ask, model.coder, copies), PARCEL_SCHEMA)
     joined = by_shard(counts.unionByName(asked.withColumn("asks", F.lit(True))), shards * copies)
-    unigrams = once_per_worker(spark, np.asarray, model.unigrams)
-    score = partial(_score_shard, model.coder, model.discounts, unigrams, math.log1p(model.unknown_words), partitions)
+    score = partial(_score_shard, model.coder, model.tallies, partitions)
     sums = joined.sortWithinPartitions("asks").mapInArrow(score, PARCEL_SCHEMA)
     return by_shard(sums, partitions).mapInArrow(_add_up, "row_key long, perplexity double")
 
@@ -140,139 +138,205 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> n
     return np.array(FALLBACK_DISCOUNTS)
 
 
+class _Counts(Parcels):
+    """Counted n-grams under their order or, to be scored, under their document's key.
+
+    A parcel is compressed. Its numbers come first, with the bytes of equal significance side by side, and then
+    the hashes of the words that have no number.
+    """
+
+    @classmethod
+    def of(cls, order: int) -> "_Counts":
+        return cls(np.dtype("<i8"), np.dtype([("gram", "<u8", (order,)), ("count", "<u4")]))
+
+    def pack(self, shards: np.ndarray, heads: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
+        return self._recoded(super().pack(shards, heads, sizes, items), self._encode)
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Entries:
+        return super().unpack(self._recoded(batch, self._decode) for batch in batches)
+
+    def _encode(self, cell: bytes) -> bytes:
+        items = np.frombuffer(cell, self.item)
+        words = items["gram"].T.ravel()
+        planes = np.append(np.minimum(words, _HASHED).astype("<u4"), items["count"]).view(np.uint8).reshape(-1, 4).T
+        parts = [zstandard.compress(part.tobytes(), 1) for part in (*planes, words[words >= _HASHED])]
+        return len(items).to_bytes(4, "little") + b"".join(parts)
+
+    def _decode(self, cell: bytes) -> bytes:
+        shape = self.item["gram"].shape[0] + 1, int.from_bytes(cell[:4], "little")
+        data = zstandard.ZstdDecompressor().stream_reader(cell[4:], read_across_frames=True).read()
+        planes = np.frombuffer(data, np.uint8, 4 * math.prod(shape)).reshape(4, -1)
+        columns = np.stack(planes, axis=1).view("<u4").reshape(shape)
+        words = columns[:-1].astype(np.uint64)
+        words[words == _HASHED] = np.frombuffer(data[planes.nbytes :], "<u8")
+        return records(self.item, gram=words.T, count=columns[-1]).tobytes()
+
+    @staticmethod
+    def _recoded(parcels: pa.RecordBatch, recode: Callable[[bytes], bytes]) -> pa.RecordBatch:
+        items = pa.array([recode(cell.as_py()) for cell in parcels["items"]], pa.binary())
+        return parcels.set_column(parcels.schema.get_field_index("items"), "items", items)
+
+
 class _Coder:
     """Turns texts into n-grams and tells where each n-gram lives."""
 
-    def __init__(self, settings: ModelSettings, vocabulary: dict[str, int], total: int, shards: int):
-        self.settings, self.shards = settings, shards
-        self._numbers = pd.Index(Words.of(pa.array([" ".join(vocabulary)])).hashes())
-        counts = np.array([total - sum(vocabulary.values()), 0, 0, *vocabulary.values()])
+    def __init__(self, settings: ModelSettings, numbered: dict[str, int], total: int, shards: int):
+        self.settings, self.shards, self.layout = settings, shards, _Counts.of(settings.order)
+        self._numbered = pd.Index(Words.of(pa.array([" ".join(numbered)])).hashes())
+        counts = np.array([*[0] * FIRST_WORD, *numbered.values(), 0])
         # No word gives a shard more than about a quarter of its n-grams.
-        self.spread = np.ceil(4 * shards * counts / max(total, 1)).clip(1, shards).astype(np.uint64)
+        self._spreads = np.ceil(4 * shards * counts / max(total, 1)).clip(1, shards).astype(np.uint64)
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, texts: pa.Array, hide_repeats: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, after the number of its text."""
         words = Words.of(texts)
-        hashes, sizes, owners = words.hashes(), words.sizes, owners_of(words.sizes)
-        places = self._numbers.get_indexer(hashes)
-        numbers = np.where(places < 0, UNKNOWN, places + FIRST_WORD)
-        starts, lengths = runs(hashes, owners)
-        long = np.flatnonzero(lengths > self.settings.max_repeats)
-        numbers[ranges(starts[long] + self.settings.max_repeats, lengths[long] - self.settings.max_repeats)] = UNKNOWN
-
-        order = self.settings.order
+        hashes, sizes, order, most = words.hashes(), words.sizes, self.settings.order, self.settings.max_repeats
+        places = self._numbered.get_indexer(hashes)
+        names = np.where(places < 0, hashes, (places + FIRST_WORD).astype(np.uint64))
+        if hide_repeats:
+            starts, lengths = runs(hashes, owners_of(sizes))
+            long = np.flatnonzero(lengths > most)
+            names[ranges(starts[long] + most, lengths[long] - most)] = UNKNOWN
+
         firsts = words.bounds[:-1] + order * np.arange(len(sizes))
-        padded = np.full(len(numbers) + order * len(sizes), BEGIN, np.uint64)
-        padded[ranges(firsts + order - 1, sizes)] = numbers
-        padded[firsts + order - 1 + sizes] = END
-        grams = padded
-        for taken in range(1, order):
-            grams = (grams[:-1] << self.settings.bits) | padded[taken:]
+        padded = np.full(len(hashes) + order * len(sizes), BOUNDARY, np.uint64)
+        padded[ranges(firsts + order - 1, sizes)] = names
         tokens = sizes + (sizes > 0)
-        return owners_of(tokens), grams[ranges(firsts, tokens)]
-
-    def last(self, grams: np.ndarray, words: int) -> np.ndarray:
-        return grams & (1 << words * self.settings.bits) - 1
+        return owners_of(tokens), sliding_window_view(padded, order)[ranges(firsts, tokens)]
 
-    def context(self, grams: np.ndarray) -> np.ndarray:
-        return grams >> self.settings.bits
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        return self._spreads[np.minimum(words, len(self._spreads) - 1)]
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        contexts = self.context(grams)
-        nearest, before = self.last(contexts, 1), self.last(self.context(contexts), 1)
-        return (mix(nearest) + before % self.spread[nearest]) % self.shards
-
-    def parcels(self, order: int, grams: np.ndarray) -> pa.RecordBatch:
-        """Count n-grams and deal them to their shards."""
-        grams, counts = np.unique(grams, return_counts=True)
-        shards = self.shard_of(grams) if order > 1 else grams % self.shards
-        items = records(_COUNTS.item, gram=grams, count=counts)
-        return _COUNTS.deal(shards, np.zeros(len(grams), int), np.array([order]), items)
-
-    def copies_of_bigrams(self, items: np.ndarray) -> pa.RecordBatch:
+        nearest = grams[:, -2].copy()
+        salts = grams[:, -3] % self.spread(nearest) if grams.shape[1] > 2 else 0
+        return (mix(nearest) + salts) % self.shards
+
+    def items(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        items = np.zeros(len(grams), self.layout.item)
+        items["gram"][:, -grams.shape[1] :], items["count"] = grams, counts.clip(max=np.iinfo(np.uint32).max)
+        return items
+
+    def parcels(self, order: int, shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return self.layout.deal(shards, np.zeros(len(grams), int), np.array([order]), self.items(grams, counts))
+
+    def copies_of_bigrams(self, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Deal counted bigrams to every shard that their context word is spread over."""
-        contexts = self.context(items["gram"])
-        copies = self.spread[contexts].astype(np.int64)
-        salts = ranges(np.zeros(len(items), np.int64), copies).astype(np.uint64)
-        shards = (mix(contexts).repeat(copies) + salts) % self.shards
-        return _COUNTS.deal(shards, np.zeros(len(shards), int), np.array([2]), items.repeat(copies))
+        copies = self.spread(grams[:, -2]).astype(np.int64)
+        salts = ranges(np.zeros(len(grams), np.int64), copies).astype(np.uint64)
+        shards = (mix(grams[:, -2]).repeat(copies) + salts) % self.shards
+        return self.parcels(2, shards, grams.repeat(copies, axis=0), counts.repeat(copies))
+
+
+class _Unigrams:
+    """One shard's words, interpolated with the uniform distribution over all words, the end and the unknown."""
+
+    def __init__(self, items: np.ndarray, tallies: dict[int, list[int]]):
+        # Each distinct bigram adds one to the count of its last word.
+        counts, total, discounts = items["count"], max(sum(tallies[2]), 1), estimate_discounts(*tallies[1][:4])
+        leftover = discounts.take(range(1, 6), mode="clip") @ tallies[1] / total or 1.0
+        shares = np.append((counts - discounts.take(counts, mode="clip")) / total, 0.0)
+        self._words = pd.Index(items["gram"][:, -1].copy())
+        self._probabilities = shares + leftover / (max(sum(tallies[1]), 1) + 1)
+
+    def probabilities(self, words: np.ndarray) -> np.ndarray:
+        return self._probabilities[self._words.get_indexer(words)]
 
 
 class _Level:
     """One order of one shard: each n-gram's discounted share, and what each context leaves to the order below."""
 
-    def __init__(self, coder: _Coder, items: np.ndarray, discounts: np.ndarray):
-        grams, counts = items["gram"].copy(), items["count"]
-        codes, contexts = pd.factorize(coder.context(grams))
+    def __init__(self, order: int, items: np.ndarray, discounts: np.ndarray):
+        grams, counts = items["gram"][:, -order:], items["count"]
+        codes, contexts = pd.factorize(_keys(grams[:, :-1]))
         totals, taken = np.bincount(codes, counts), discounts.take(counts, mode="clip")
-        self._coder, self._grams, self._contexts = coder, pd.Index(grams), pd.Index(contexts)
+        self._order, self._grams, self._contexts = order, pd.Index(_keys(grams)), pd.Index(contexts)
         # The appended values answer for what was never seen, whose place is -1.
         self._shares = np.append((counts - taken) / totals[codes], 0.0)
         self._leftovers = np.append(np.bincount(codes, taken) / totals, 1.0)
 
     def interpolate(self, grams: np.ndarray, below: np.ndarray) -> np.ndarray:
-        leftovers = self._leftovers[self._contexts.get_indexer(self._coder.context(grams))]
-        return self._shares[self._grams.get_indexer(grams)] + leftovers * below
+        grams = grams[:, -self._order :]
+        leftovers = self._leftovers[self._contexts.get_indexer(_keys(grams[:, :-1]))]
+        return self._shares[self._grams.get_indexer(_keys(grams))] + leftovers * below
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of words."""
+    keys = grams[:, 0].copy()
+    for words in grams.T[1:]:
+        keys = mix(keys) + words
+    return keys
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams and the sum of the ``counts`` of each, by default how often it occurs."""
+    _, places, codes = distinct(_keys(grams))
+    return grams[places], np.bincount(codes, counts).astype(np.int64)
 
 
 def _count_grams(coder: Callable[[], _Coder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
-        yield coder().parcels(coder().settings.order, coder().grams(chunk["text"])[1])
+        grams, counts = _summed(coder().grams(chunk["text"])[1])
+        yield coder().parcels(coder().settings.order, coder().shard_of(grams), grams, counts)
 
 
 def _count_continuations(
     coder: Callable[[], _Coder], order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count the endings of the stored n-grams of the next higher order, passing over the copies of bigrams."""
+    """Count the endings of the stored n-grams of the next higher order, passing over the copies of bigrams.
+
+    A single word travels behind the number of each shard that has it in a bigram, to which its total returns.
+    """
     for chunk in chunks(batches, "items"):
-        _, sizes, items = _COUNTS.unpack([chunk])
-        originals = coder().shard_of(items["gram"]) == chunk["shard"].to_numpy().repeat(sizes)
-        yield coder().parcels(order, coder().last(items["gram"][originals], order))
+        _, sizes, items = coder().layout.unpack([chunk])
+        grams, shards = items["gram"], chunk["shard"].to_numpy().astype(np.uint64).repeat(sizes)
+        if order > 1:
+            endings, counts = _summed(grams[:, -order:])
+            yield coder().parcels(order, coder().shard_of(endings), endings, counts)
+        else:
+            wanted = np.concatenate([np.column_stack([shards, grams[:, place]]) for place in (-1, -2)])
+            wanted, counts = _summed(wanted, np.append(coder().shard_of(grams) == shards, np.zeros(len(grams))))
+            yield coder().parcels(order, wanted[:, -1] % coder().shards, wanted, counts)
 
 
 def _sum_counts(coder: Callable[[], _Coder], order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's counts, ready to be joined. Its first row tallies the n-grams counted one to four times."""
-    _, _, items = _COUNTS.unpack(batches)
+    """A shard's counts, ready to be joined. Its first row tallies the n-grams counted one to four and more times."""
+    _, _, items = coder().layout.unpack(batches)
     if not len(items):
         return
-    grams, codes = np.unique(items["gram"], return_inverse=True)
-    counts = np.bincount(codes, items["count"]).clip(max=np.iinfo(np.uint32).max)
-    items = records(_COUNTS.item, gram=grams, count=counts)
-    if order == 2:
-        parcels = coder().copies_of_bigrams(items)
+    grams, counts = _summed(items["gram"], items["count"])
+    # Equal contexts in a row take next to no room.
+    by_context = np.lexsort(grams.T[:-1])
+    grams, counts = grams[by_context], counts[by_context]
+    if order == 1:
+        _, _, codes = distinct(grams[:, -1])
+        counts = np.bincount(codes, counts).astype(np.int64)
+        parcels = coder().parcels(order, grams[:, -2], grams[:, -1:], counts[codes])
+    elif order == 2:
+        parcels = coder().copies_of_bigrams(grams, counts)
     else:
-        parcels = _COUNTS.pack(coder().shard_of(grams[:1]), np.array([order]), np.array([len(items)]), items)
-    tallies = [[int((counts == count).sum()) for count in (1, 2, 3, 4)]] + [[0] * 4] * (len(parcels) - 1)
+        parcels = coder().parcels(order, coder().shard_of(grams), grams, counts)
+    tallies = [np.bincount(counts.clip(max=5), minlength=6)[1:].tolist()] + [[0] * 5] * (len(parcels) - 1)
     orders = pa.array([order] * len(parcels), pa.int32())
     yield parcels.append_column("order", orders).append_column("tally", pa.array(tallies))
 
 
-def _unigram_probabilities(items: np.ndarray, discounts: np.ndarray, size: int) -> np.ndarray:
-    """By word number, interpolated with the uniform distribution over all tokens but ``BEGIN``."""
-    counts = np.zeros(size, np.int64)
-    counts[items["gram"]] = items["count"]
-    shares = (counts - discounts.take(counts, mode="clip")) / max(counts.sum(), 1)
-    return shares + (1 - shares.sum()) / (size - 1)
-
-
 def _ask(coder: Callable[[], _Coder], copies: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         keys = chunk["row_key"].to_numpy()
-        owners, grams, counts = tally_by_owner(*coder().grams(chunk["text"]))
+        owners, grams = coder().grams(chunk["text"], hide_repeats=True)
+        _, places, codes = distinct(mix(_keys(grams)) + owners.astype(np.uint64))
+        owners, grams = owners[places], grams[places]
         shards = coder().shard_of(grams) + (mix(keys) % copies * coder().shards)[owners]
-        yield _COUNTS.deal(shards, owners, keys, records(_COUNTS.item, gram=grams, count=counts))
+        yield coder().layout.deal(shards, owners, keys, coder().items(grams, np.bincount(codes)))
 
 
 def _score_shard(
-    coder: Callable[[], _Coder],
-    discounts: dict[int, np.ndarray],
-    unigrams: Callable[[], np.ndarray],
-    unknown_surprise: float,
-    partitions: int,
-    batches: Iterator[pa.RecordBatch],
+    coder: Callable[[], _Coder], tallies: dict[int, list[int]], partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hold the shard's counts, which come first, and stream the documents' n-grams past them."""
-    held, levels = [], {}
+    held, levels = [], []
     for chunk in chunks(batches, "items"):
         of_model = chunk["asks"].false_count
         if of_model:
@@ -280,17 +344,18 @@ def _score_shard(
         if of_model == len(chunk):
             continue
         if not levels:
-            orders, sizes, items = _COUNTS.unpack(held)
+            orders, sizes, items = coder().layout.unpack(held)
             held.clear()
+            unigrams = _Unigrams(items.compress(np.repeat(orders == 1, sizes)), tallies)
             for order in range(2, coder().settings.order + 1):
-                levels[order] = _Level(coder(), items.compress(np.repeat(orders == order, sizes)), discounts[order])
-        keys, sizes, items = _COUNTS.unpack([chunk.slice(of_model)])
-        grams, counts, owners = items["gram"].copy(), items["count"], owners_of(sizes)
-        words = coder().last(grams, 1)
-        probabilities = unigrams()[words]
-        for order, level in levels.items():
-            probabilities = level.interpolate(coder().last(grams, order), probabilities)
-        surprise = counts * (unknown_surprise * (words == UNKNOWN) - np.log(probabilities))
+                discounts = estimate_discounts(*tallies[order][:4])
+                levels.append(_Level(order, items.compress(np.repeat(orders == order, sizes)), discounts))
+        keys, sizes, items = coder().layout.unpack([chunk.slice(of_model)])
+        grams, counts, owners = np.asfortranarray(items["gram"]), items["count"], owners_of(sizes)
+        probabilities = alone = unigrams.probabilities(grams[:, -1])
+        for level in levels:
+            probabilities = level.interpolate(grams, probabilities)
+        surprise = counts * -np.log(probabilities / alone * unigrams.probabilities(grams[:, -2]))
         sums = records(_SUMS.item, tokens=np.bincount(owners, counts), surprise=np.bincount(owners, surprise))
         yield _SUMS.deal(keys % partitions, np.arange(len(keys)), keys, sums)
 

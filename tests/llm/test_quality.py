@@ -19,10 +19,7 @@ class TextbookModel:
 
     def __init__(self, texts, settings):
         self.settings = settings
-        seen = Counter(word for text in texts for word in words_of(text))
-        ranked = sorted((word for word in seen if seen[word] > 1), key=lambda word: (-seen[word], word))
-        self.known = set(ranked[: settings.vocabulary_size])
-        self.unknown_words = len(seen) - len(self.known)
+        self.known = {word for text in texts for word in words_of(text)}
         self.following, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for order in range(settings.order, 0, -1):
@@ -34,12 +31,10 @@ class TextbookModel:
                 self.discounts[order] = [0, *estimates] if min(estimates) > 0 else self.discounts[order]
             counts = Counter(gram[1:] for gram in counts)
 
-    def grams(self, text):
+    def grams(self, text, hide_repeats=False):
         words, order, most = words_of(text), self.settings.order, self.settings.max_repeats
-        tokens = [
-            word if word in self.known and words[max(0, place - most) : place] != [word] * most else "<unk>"
-            for place, word in enumerate(words)
-        ]
+        hidden = [hide_repeats and words[max(0, at - most) : at] == [word] * most for at, word in enumerate(words)]
+        tokens = [word if word in self.known and not hide else "<unk>" for word, hide in zip(words, hidden)]
         padded = ["<s>"] * (order - 1) + tokens + ["</s>"] * bool(words)
         return [tuple(padded[start : start + order]) for start in range(len(padded) - order + 1)]
 
@@ -53,12 +48,11 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + left * below) / sum(following.values())
 
     def perplexity(self, text):
-        grams = self.grams(text)
-        shares = [self.probability(gram) / (self.unknown_words + 1 if gram[-1] == "<unk>" else 1) for gram in grams]
-        return math.exp(-sum(map(math.log, shares)) / len(grams))
+        shares = list(map(self.probability, self.grams(text, hide_repeats=True)))
+        return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
-@pytest.mark.parametrize("settings", [ModelSettings(2), ModelSettings(3, shard_words=500), ModelSettings(5, 100)])
+@pytest.mark.parametrize("settings", [ModelSettings(2), ModelSettings(3, shard_words=500), ModelSettings(5)])
 def test_sharded_perplexities_equal_the_textbook_ones(session, settings):
     draws = random.Random(1)
     training = [" ".join(prose(draws, draws.randint(1, 200))) for _ in range(60)] + [None, "", "w1 " * 9]
@@ -82,9 +76,20 @@ def test_copies_of_a_small_model_score_like_one(spark):
     assert sorted(row.perplexity for row in found.collect()) == pytest.approx(sorted(map(textbook.perplexity, texts)))
 
 
-def test_an_order_that_does_not_fit_is_refused():
-    with pytest.raises(ValueError, match="from 2 to 4"):
-        ModelSettings(order=5)
+def test_a_rare_word_is_modelled_however_many_are_commoner(session):
+    common = [" ".join(f"c{number}" for number in range(start, start + 700)) for start in range(0, 70_000, 700)]
+    training = common * 3 + ["kleine Sprachen zählen auch"] * 2 + ["seen only once"]
+    texts = ["kleine Sprachen zählen auch", "seen only once", "none of these occurs", "c69999 auch c5 c6 new"]
+    docs, textbook = documents(session, enumerate(texts)), TextbookModel(training, ModelSettings())
+    scores = kneser_ney.perplexities(docs, kneser_ney.train(documents(session, enumerate(training))))
+    found = dict(docs.select("text", frames.row_key()).join(scores, "row_key").drop("row_key").collect())
+    assert 100 * max(found[texts[0]], found[texts[1]]) < found[texts[2]]
+    assert found == pytest.approx({text: textbook.perplexity(text) for text in texts})
+
+
+def test_an_order_without_a_context_is_refused():
+    with pytest.raises(ValueError, match="at least 2"):
+        ModelSettings(order=1)
 
 
 def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session):
