@@ -28,7 +28,6 @@ def classify(
     docs: DataFrame,
     trusted: DataFrame,
     model: ModelSettings = ModelSettings(),
-    corpus_quantile: float = 0.7,
     trusted_quantile: float = 0.995,
     min_trusted: int = 20,
     max_trusted: int = 2_000_000,
@@ -37,8 +36,8 @@ def classify(
     """Judge every row of ``docs`` (``doc_id``, ``text``, ``lang``), given the ``doc_id`` of ``trusted`` ones.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``cutoff``, ``kept``, ``trusted`` and ``row_key``. A
-    language's cutoff is the higher of two quantiles: that of all its documents and that of its trusted
-    ones. A clean corpus therefore loses almost nothing, and no language loses more than its worst tail.
+    language's cutoff is the ``trusted_quantile`` of its distinct trusted texts. A clean corpus therefore loses
+    almost nothing, and no amount of junk beside them can raise the cutoff.
 
     At most ``max_trusted`` ids, chosen by hash, are used. That bounds their broadcast, which spares the
     corpus a shuffle. Each half is scored in ``passes`` parts, which divides the disk needed at one time, and in
@@ -59,9 +58,10 @@ def classify(
         parts = (docs.where(_part(2 * turns) == part) for part in range(half, 2 * turns, 2))
         return stack(store(perplexities(part, fitted)) for part in parts)
 
-    listed = docs.select("doc_id", "lang", frames.row_key()).join(sample, "doc_id", "left").fillna({"trusted": False})
+    listed = docs.select("doc_id", "lang", frames.row_key(), F.xxhash64("text").alias("text_key"))
+    listed = listed.join(sample, "doc_id", "left").fillna({"trusted": False})
     scored = store(lookup(listed, score_half(0).unionByName(score_half(1)), ["row_key"]))
-    cutoffs = _cutoffs(scored, corpus_quantile, trusted_quantile, min_trusted)
+    cutoffs = _cutoffs(scored, trusted_quantile, min_trusted)
     judged = lookup(scored, cutoffs, ["lang"], nulls_match=True)
     kept = F.coalesce(_grid_point() <= F.col("highest"), F.isnotnull("perplexity")).alias("kept")
     cutoff = F.exp(F.col("highest") / _GRID).alias("cutoff")
@@ -82,15 +82,12 @@ def _grid_point() -> Column:
     return F.ceil(F.log("perplexity") * _GRID)
 
 
-def _cutoffs(scored: DataFrame, corpus_quantile: float, trusted_quantile: float, min_trusted: int) -> DataFrame:
-    """Each language's ``highest`` accepted grid point, from a histogram of all its documents."""
-    histogram = scored.dropna(subset=["perplexity"]).groupBy("lang", _grid_point().alias("point"))
-    histogram = histogram.agg(F.count("*").alias("all"), F.count_if("trusted").alias("good"))
+def _cutoffs(scored: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
+    """Each language's ``highest`` accepted grid point, from a histogram of its distinct texts."""
+    texts = scored.dropna(subset=["perplexity"]).groupBy("lang", "text_key")
+    texts = texts.agg(F.max(_grid_point()).alias("point"), F.max("trusted").alias("trusted"))
+    histogram = texts.groupBy("lang", "point").agg(F.count_if("trusted").alias("good"))
     language = Window.partitionBy("lang")
-
-    def reached(column: str, quantile: float) -> Column:
-        return F.sum(column).over(language.orderBy("point")) >= quantile * F.sum(column).over(language)
-
-    enough = F.sum("good").over(language) >= min_trusted
-    marked = histogram.withColumn("high", enough & reached("all", corpus_quantile) & reached("good", trusted_quantile))
+    so_far, total = F.sum("good").over(language.orderBy("point")), F.sum("good").over(language)
+    marked = histogram.withColumn("high", (total >= min_trusted) & (so_far >= quantile * total))
     return marked.where("high").groupBy("lang").agg(F.min("point").alias("highest"))

@@ -105,8 +105,8 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session
     judged = verdicts.collect()
     for language in ("en", None):
         own = [row for row in judged if row.lang == language]
-        everyone, trusted = sorted(row.perplexity for row in own), sorted(row.perplexity for row in own if row.trusted)
-        expected = max(everyone[math.ceil(0.7 * len(everyone)) - 1], trusted[math.ceil(0.9 * len(trusted)) - 1])
+        trusted = sorted(row.perplexity for row in own if row.trusted)
+        expected = trusted[math.ceil(0.9 * len(trusted)) - 1]
         assert all(row.cutoff == pytest.approx(expected, 1.1e-3) for row in own)
         assert all(row.kept == (row.perplexity <= row.cutoff) for row in own)
     rejected = {row.doc_id for row in judged if not row.kept}
@@ -115,6 +115,18 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session
     assert Counter(quality.keep_accepted(docs, verdicts).collect()) == expected
 
 
+def test_junk_that_fills_a_third_of_a_language_is_rejected(session):
+    draws = random.Random(3)
+    rows = [(number, " ".join(prose(draws, 100)), "en" if number < 60 else "de") for number in range(120)]
+    # Garbled text, made up for the test: a group of copies, ten of them wrongly trusted, and a source of varied junk.
+    rows += [(number, "$$$ zz### q!! " * 30, "en") for number in range(120, 150)]
+    rows += [(number, " ".join(f"{word}%%%" for word in prose(draws, 100)), "de") for number in range(150, 180)]
+    trusted = session.range(130).toDF("doc_id")
+    verdicts = quality.classify(documents(session, rows), trusted, trusted_quantile=0.95, passes=1)
+    kept = {row.doc_id for row in verdicts.collect() if row.kept}
+    assert max(kept) < 120 and len(kept) >= 0.95 * 120
+
+
 def test_further_passes_for_a_model_of_many_shards_change_no_score(session, monkeypatch):
     draws = random.Random(5)
     docs = documents(session, [(number, " ".join(prose(draws, 60))) for number in range(80)])
