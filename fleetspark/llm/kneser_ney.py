@@ -85,6 +85,11 @@ class Model:
         """By what factor, from one to two, a text like those trained on grows when it is dealt to the shards."""
         return self.layout.bulk(self.trained_words / max(self.trained_texts, 1), self.shards)
 
+    @property
+    def unknown_perplexity(self) -> float:
+        """That of an endless text of words never seen."""
+        return 1 / _uniform_share(self.tallies)
+
 
 def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
     """Count the n-grams of the column ``text``. Texts without words are skipped; none at all gives a uniform model."""
@@ -232,12 +237,10 @@ class _Unigrams:
     """One shard's words, interpolated with the uniform distribution over all words, the end and the unknown."""
 
     def __init__(self, items: np.ndarray, tallies: dict[int, list[int]]):
-        # Each distinct bigram adds one to the count of its last word.
         counts, total, discounts = items["count"], max(sum(tallies[2]), 1), estimate_discounts(*tallies[1][:4])
-        leftover = discounts.take(range(1, 6), mode="clip") @ tallies[1] / total or 1.0
         shares = np.append((counts - discounts.take(counts, mode="clip")) / total, 0.0)
         self._words = pd.Index(items["gram"][:, -1].copy())
-        self._probabilities = shares + leftover / (max(sum(tallies[1]), 1) + 1)
+        self._probabilities = shares + _uniform_share(tallies)
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
         return self._probabilities[self._words.get_indexer(words)]
@@ -261,6 +264,12 @@ class _Level:
         return self._shares[self._grams.get_indexer(_keys(grams))] + leftovers * below
 
 
+def _uniform_share(tallies: dict[int, list[int]]) -> float:
+    """What the unigrams' discounts leave to each token. Their counts add up to the number of distinct bigrams."""
+    taken = estimate_discounts(*tallies[1][:4]).take(range(1, 6), mode="clip") @ tallies[1]
+    return float(taken / sum(tallies[2]) / (sum(tallies[1]) + 1)) if taken else 1 / 2
+
+
 def _keys(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of words."""
     keys = grams[:, 0].copy()

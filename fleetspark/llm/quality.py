@@ -5,6 +5,8 @@ hash, and each half is scored by a model of the trusted documents in the other.
 out, and those of the trusted documents show what to expect of good text.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,17 +45,22 @@ def classify(
     corpus a shuffle. Each half is scored in ``passes`` parts, which divides the disk needed at one time, and in
     up to twice as many if the model has many shards. Their number changes no result.
 
-    A document without words has no perplexity and is rejected. A language with under ``min_trusted``
-    trusted documents has no cutoff and keeps all others. Null is a language of its own, a null id is never
-    trusted, and repeated rows and ties get the same verdict.
+    A language with under ``min_trusted`` trusted texts borrows from those of all languages how far above its
+    median good text may lie. That is the median of its trusted texts or, if it has none, of all its texts. Only
+    without trusted text in any language is there no cutoff, and all that has words is kept.
+
+    A document without words has no perplexity and is rejected. Null is a language of its own, a null id is
+    never trusted, and repeated rows and ties get the same verdict.
     """
     docs = docs.select(frames.doc_id(), frames.text(), F.col("lang").cast("string"))
     sample = trusted.select(frames.doc_id()).dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
     sample = F.broadcast(store(sample.withColumn("trusted", F.lit(True))))
+    unknown_perplexities = []
 
     @stores_result
     def score_half(half: int) -> DataFrame:
         fitted = train(docs.where(_part(2) != half).join(sample, "doc_id", "left_semi"), model)
+        unknown_perplexities.append(fitted.unknown_perplexity)
         turns = int(passes * fitted.scoring_bulk)
         parts = (docs.where(_part(2 * turns) == part) for part in range(half, 2 * turns, 2))
         return stack(store(perplexities(part, fitted)) for part in parts)
@@ -61,7 +68,7 @@ def classify(
     listed = docs.select("doc_id", "lang", frames.row_key(), F.xxhash64("text").alias("text_key"))
     listed = listed.join(sample, "doc_id", "left").fillna({"trusted": False})
     scored = store(lookup(listed, score_half(0).unionByName(score_half(1)), ["row_key"]))
-    cutoffs = _cutoffs(scored, trusted_quantile, min_trusted)
+    cutoffs = _cutoffs(scored, trusted_quantile, min_trusted, math.log(max(unknown_perplexities)) * _GRID)
     judged = lookup(scored, cutoffs, ["lang"], nulls_match=True)
     kept = F.coalesce(_grid_point() <= F.col("highest"), F.isnotnull("perplexity")).alias("kept")
     cutoff = F.exp(F.col("highest") / _GRID).alias("cutoff")
@@ -82,12 +89,40 @@ def _grid_point() -> Column:
     return F.ceil(F.log("perplexity") * _GRID)
 
 
-def _cutoffs(scored: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
-    """Each language's ``highest`` accepted grid point, from a histogram of its distinct texts."""
+def _cutoffs(scored: DataFrame, quantile: float, min_trusted: int, gibberish: float) -> DataFrame:
+    """Each language's ``highest`` accepted grid point, from a histogram of its distinct texts.
+
+    The less the model knows of a language, the nearer its good text lies to the point of ``gibberish``, and a
+    fixed margin would reach past that. So a thinly trusted language borrows a share of the way there.
+    """
     texts = scored.dropna(subset=["perplexity"]).groupBy("lang", "text_key")
     texts = texts.agg(F.max(_grid_point()).alias("point"), F.max("trusted").alias("trusted"))
-    histogram = texts.groupBy("lang", "point").agg(F.count_if("trusted").alias("good"))
-    language = Window.partitionBy("lang")
-    so_far, total = F.sum("good").over(language.orderBy("point")), F.sum("good").over(language)
-    marked = histogram.withColumn("high", (total >= min_trusted) & (so_far >= quantile * total))
-    return marked.where("high").groupBy("lang").agg(F.min("point").alias("highest"))
+    counts = F.count("*").alias("all"), F.count_if("trusted").alias("good")
+    histogram, language = store(texts.groupBy("lang", "point").agg(*counts)), Window.partitionBy("lang")
+
+    def from_quantile(column: str, share: float) -> Column:
+        reached = F.sum(column).over(language.orderBy("point")) >= share * F.sum(column).over(language)
+        return F.when(reached, F.col("point"))
+
+    def way_from(point: Column) -> Column:
+        return F.greatest(gibberish - point, F.lit(1))
+
+    marks = {"own": ("good", quantile), "median": ("good", 0.5), "median_of_all": ("all", 0.5)}
+    marked = histogram.withColumns({name: from_quantile(*mark) for name, mark in marks.items()})
+    languages = marked.groupBy("lang").agg(F.sum("good").alias("texts"), *(F.min(name).alias(name) for name in marks))
+
+    excess = F.col("point") - F.col("median")
+    pooled = lookup(histogram.where("good > 0"), languages, ["lang"], nulls_match=True).agg(
+        F.percentile("point", 0.5, F.col("good")),
+        F.percentile(excess, quantile, F.col("good")),
+        F.percentile(F.least(excess / way_from(F.col("median")), F.lit(1)), quantile, F.col("good")),
+    )
+    usual, margin, share = (F.lit(value).cast("double") for value in pooled.first())
+    # A few texts can score far too well by being near copies of each other.
+    median = F.greatest("median", usual)
+    highest = (
+        F.when(F.col("texts") == 0, F.col("median_of_all") + margin)
+        .when(F.col("texts") < min_trusted, median + share * way_from(median))
+        .otherwise(F.col("own"))
+    )
+    return store(languages.select("lang", F.ceil(highest).alias("highest")))

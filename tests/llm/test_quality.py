@@ -110,7 +110,8 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session
         assert all(row.cutoff == pytest.approx(expected, 1.1e-3) for row in own)
         assert all(row.kept == (row.perplexity <= row.cutoff) for row in own)
     rejected = {row.doc_id for row in judged if not row.kept}
-    assert len(judged) == len(rows) and {key for key in rejected if key >= 200} == {200, 201, 202, 900, 901, 902}
+    assert len(judged) == len(rows) and rejected - set(range(200)) == {200, 201, 202, 203, 900, 901, 902, 904}
+    assert all(row.kept == (row.perplexity <= row.cutoff) for row in judged if row.lang == "xx" and row.perplexity)
     expected = Counter(row for row in docs.collect() if row.doc_id not in rejected)
     assert Counter(quality.keep_accepted(docs, verdicts).collect()) == expected
 
@@ -127,6 +128,23 @@ def test_junk_that_fills_a_third_of_a_language_is_rejected(session):
     assert max(kept) < 120 and len(kept) >= 0.95 * 120
 
 
+def test_languages_with_few_or_no_trusted_texts_are_filtered_too(session):
+    draws = random.Random(4)
+
+    def text(ending=""):
+        return " ".join(word + ending for word in prose(draws, 150))
+
+    rows = [(number, text(), "en" if number < 60 else None) for number in range(80)]
+    rows += [(number, text("ez"), "fr") for number in range(80, 100)]
+    # Garbled text, made up for the test. It is most of the thinly trusted language.
+    rows += [(number, text("%%%"), "fr" if number < 140 else None) for number in range(100, 150)]
+    trusted = session.range(60).union(session.range(80, 88)).toDF("doc_id")
+    judged = quality.classify(documents(session, rows), trusted, passes=1).collect()
+    assert all(row.cutoff for row in judged) and not any(row.kept for row in judged if row.doc_id >= 100)
+    kept = Counter(row.lang for row in judged if row.kept)
+    assert kept["en"] == 60 and kept["fr"] >= 18 and kept[None] >= 18
+
+
 def test_further_passes_for_a_model_of_many_shards_change_no_score(session, monkeypatch):
     draws = random.Random(5)
     docs = documents(session, [(number, " ".join(prose(draws, 60))) for number in range(80)])
