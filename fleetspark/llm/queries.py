@@ -76,7 +76,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow each page's address. The model learns from the addresses that have a known unwanted word."""
     pages = read(spark, folder, "pages")
-    segmented = store(url_filter.segment_urls(pages, url_filter.learn_words(pages)))
+    segmented = url_filter.segment_urls(pages, url_filter.learn_words(pages))
     judged = url_filter.judge(segmented, url_filter.train(segmented, url_filter.has_any()), URL_RULES)
     words = F.array_join("tokens", " ").alias("words")
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_odds", words)

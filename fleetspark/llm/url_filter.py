@@ -6,18 +6,17 @@ unigram model of the crawl's own text, and multinomial naive Bayes weighs those
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.frames import once_per_worker, store
-from fleetspark.llm.words import commonest, count_words, is_letter
-from fleetspark.operators.lineage import temporary_steps
+from fleetspark.llm.frames import once_per_worker, scratch_steps, store, stores_result
+from fleetspark.llm.words import count_words, is_letter, substrings
+from fleetspark.operators.keyed import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -37,28 +36,30 @@ _MARKUP = r"<[^<>]*+>|&#?\w++;"
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The log odds of being unwanted: the ``prior``, and what each token adds."""
+    """The log odds of being unwanted: the ``prior``, and a table of the ``weight`` that each ``token`` adds."""
 
     prior: float
-    weights: dict[str, float]
+    weights: DataFrame
 
 
 class Segmenter:
-    """Splits a run of letters into its likeliest words. An unknown word is ten times less likely per letter."""
+    """Splits a run of letters into its likeliest words. An unknown word is ten times less likely per letter.
 
-    def __init__(self, counts: Mapping[str, int]):
-        self._unknown = math.log(sum(counts.values()) + 10)
+    Given the ``total`` of all words, the ``counts`` need cover only those that occur in the letters.
+    """
+
+    def __init__(self, counts: Mapping[str, int], total: int | None = None):
+        self._unknown = math.log((total or sum(counts.values())) + 10)
         self._costs = {word: self._unknown - math.log(count) for word, count in counts.items()}
-        self.split = lru_cache(1 << 16)(self._viterbi)
 
     def cost(self, word: str) -> float:
         return self._costs.get(word) or self._unknown + len(word) * math.log(10)
 
     def tokens(self, host: str, path: str) -> list[str]:
         """The words of a host and a path. Digits and punctuation only part them."""
-        return [word for run in _LETTER_RUN.findall(f"{host}/{unquote(path)}".lower()) for word in self.split(run)]
+        return [word for run in _letter_runs(host, path) for word in self.split(run)]
 
-    def _viterbi(self, letters: str) -> tuple[str, ...]:
+    def split(self, letters: str) -> tuple[str, ...]:
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             starts = range(max(0, end - _LONGEST_WORD), end)
@@ -70,19 +71,21 @@ class Segmenter:
         return tuple(reversed(words))
 
 
-def learn_words(pages: DataFrame, size: int = 100_000, also: Iterable[str] = UNWANTED_WORDS) -> dict[str, int]:
-    """The counts of the ``size`` commonest words between the tags of all ``html``, and ``also`` of some given ones.
+@stores_result
+def learn_words(pages: DataFrame, also: Iterable[str] = UNWANTED_WORDS) -> DataFrame:
+    """Every ``word`` that recurs between the tags of all ``html`` with its ``count``, and ``also`` some given ones.
 
     Those count as no rarer than one word in a hundred thousand.
     """
     text = F.regexp_replace(F.col("html").cast("string"), _MARKUP, " ")
     counts = count_words(pages, text, is_letter, lower=True)
-    known = commonest(counts.where(F.length("word") <= _LONGEST_WORD), size)
-    floor = 1 + sum(known.values()) // 100_000
-    return known | {word: max(floor, known.get(word, 0)) for word in also}
+    known = store(counts.where((F.length("word") <= _LONGEST_WORD) & (F.col("count") > 1)))
+    given = _word_table(pages, dict.fromkeys(also, 1 + _total(known) // 100_000))
+    return known.unionByName(given).groupBy("word").agg(F.max("count").alias("count"))
 
 
-def segment_urls(pages: DataFrame, words: Mapping[str, int]) -> DataFrame:
+@stores_result
+def segment_urls(pages: DataFrame, words: DataFrame | Mapping[str, int]) -> DataFrame:
     """For each row: ``page_id``, the ``host`` with A-Z lower-cased, the ``path``, and the ``tokens`` of both.
 
     The host follows the first ``://`` and ends at ``/``, ``?`` or ``#``; the path ends at ``?`` or ``#``. Both
@@ -92,8 +95,19 @@ def segment_urls(pages: DataFrame, words: Mapping[str, int]) -> DataFrame:
     host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
-    segmenter = once_per_worker(pages.sparkSession, Segmenter, dict(words))
-    return parts.mapInArrow(partial(_segment, segmenter), f"{parts.schema.toDDL()}, tokens array<string>")
+
+    @F.arrow_udf("array<string>")
+    def runs_of(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(map(_letter_runs, hosts.to_pylist(), paths.to_pylist()), pa.list_(pa.string()))
+
+    parts = store(parts.withColumn("runs", runs_of("host", "path"))).withColumn("address", F.xxhash64("runs"))
+    placed = parts.select("address", "runs").distinct().select("address", F.posexplode("runs").alias("place", "run"))
+    words = words if isinstance(words, DataFrame) else _word_table(pages, words)
+    split = lookup(placed, _split_runs(placed.select("run").distinct(), words), ["run"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
+    joined = split.groupBy("address").agg(F.flatten(in_order["words"]).alias("tokens"))
+    tokens = F.ifnull("tokens", F.array()).alias("tokens")
+    return lookup(parts, joined, ["address"]).select("page_id", "host", "path", tokens)
 
 
 def has_any(words: Iterable[str] = UNWANTED_WORDS) -> Column:
@@ -101,29 +115,28 @@ def has_any(words: Iterable[str] = UNWANTED_WORDS) -> Column:
     return F.arrays_overlap("tokens", F.lit(list(words)))
 
 
-@temporary_steps()
-def train(segmented: DataFrame, unwanted: Column, smoothing: float = 0.1, max_tokens: int = 500_000) -> NaiveBayes:
-    """Fit on all rows of ``segment_urls`` whose label is not null, keeping the ``max_tokens`` commonest tokens.
+def train(segmented: DataFrame, unwanted: Column, smoothing: float = 0.1) -> NaiveBayes:
+    """Fit on all rows of ``segment_urls`` whose label is not null. Every token gets a weight.
 
     A token counts once per address, and addresses with the same tokens and label count once, so a host with
     millions of numbered pages weighs no more than one with a few. Without examples of both kinds, the model
     blocks nothing.
     """
     label = unwanted.alias("unwanted")
-    examples = store(segmented.select(F.array_distinct("tokens").alias("tokens"), label).dropna().distinct())
     tallies = [F.count_if(F.col("unwanted")).alias("bad"), F.count_if(~F.col("unwanted")).alias("good")]
-    bad_examples, good_examples = examples.agg(*tallies).first()
-    if not (bad_examples and good_examples):
-        return NaiveBayes(0.0, {})
-    counts = store(examples.select(F.explode("tokens").alias("token"), "unwanted").groupBy("token").agg(*tallies))
-    kinds, bad, good = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
+    with scratch_steps() as keep:
+        examples = store(segmented.select(F.array_distinct("tokens").alias("tokens"), label).dropna().distinct())
+        bad_examples, good_examples = examples.agg(*tallies).first()
+        counts = store(examples.select(F.explode("tokens").alias("token"), "unwanted").groupBy("token").agg(*tallies))
+        kinds, bad, good = counts.agg(F.count("*"), F.zeroifnull(F.sum("bad")), F.zeroifnull(F.sum("good"))).first()
 
-    def log_share(count: int, total: int) -> float:
-        return math.log((count + smoothing) / (total + smoothing * kinds))
+        def log_share(count: str, total: int) -> Column:
+            return F.log((F.col(count) + smoothing) / (total + smoothing * kinds))
 
-    kept = counts.orderBy((F.col("bad") + F.col("good")).desc(), "token").limit(max_tokens).collect()
-    weights = {row.token: log_share(row.bad, bad) - log_share(row.good, good) for row in kept}
-    return NaiveBayes(math.log(bad_examples / good_examples), weights)
+        weights = counts.select("token", (log_share("bad", bad) - log_share("good", good)).alias("weight"))
+        if not (bad_examples and good_examples):
+            return NaiveBayes(0.0, keep(weights.limit(0)))
+        return NaiveBayes(math.log(bad_examples / good_examples), keep(weights))
 
 
 def judge(segmented: DataFrame, model: NaiveBayes, rules: Mapping[str, str]) -> DataFrame:
@@ -135,15 +148,21 @@ def judge(segmented: DataFrame, model: NaiveBayes, rules: Mapping[str, str]) ->
     """
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError(f"a rule is a host and a path, and either {ALLOW}s or {BLOCK}s")
-    arbiter = once_per_worker(segmented.sparkSession, _Arbiter, model.prior, model.weights, dict(rules))
-    segmented = segmented.drop("log_odds", "rule", "verdict")
-    schema = f"{segmented.schema.toDDL()}, log_odds double, rule string, verdict string"
-    return segmented.mapInArrow(lambda batches: map(arbiter().judge, batches), schema)
+    arbiter = once_per_worker(segmented.sparkSession, _Arbiter, dict(rules))
+    address, token = F.xxhash64("tokens"), F.explode(F.array_distinct("tokens")).alias("token")
+    tokens = segmented.select("tokens").distinct().select(address.alias("address"), token)
+    # Added in order of size, so that the rounding is the same in every run.
+    evidence = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda total, weight: total + weight)
+    sums = lookup(tokens, model.weights, ["token"], "inner").groupBy("address").agg(evidence.alias("log_odds"))
+    scored = lookup(segmented.drop("log_odds", "rule", "verdict"), sums, {"address": address})
+    scored = scored.withColumn("log_odds", F.zeroifnull("log_odds") + model.prior)
+    schema = f"{scored.schema.toDDL()}, rule string, verdict string"
+    return scored.mapInArrow(lambda batches: map(arbiter().judge, batches), schema)
 
 
 class _Arbiter:
-    def __init__(self, prior: float, weights: dict[str, float], rules: dict[str, str]):
-        self._prior, self._weights, self._verdicts = prior, weights, rules
+    def __init__(self, rules: dict[str, str]):
+        self._verdicts = rules
         self._paths: dict[str, list[str]] = {}
         for rule in rules:
             host, slash, path = rule.partition("/")
@@ -151,15 +170,11 @@ class _Arbiter:
         self._most_labels = max((host.count(".") + 1 for host in self._paths), default=0)
 
     def judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        odds = list(map(self._log_odds, batch["tokens"].to_pylist()))
+        odds = batch["log_odds"].to_pylist()
         rules = list(map(self._rule_for, batch["host"].to_pylist(), batch["path"].to_pylist()))
         verdicts = [self._verdicts.get(rule, BLOCK if score > 0 else ALLOW) for rule, score in zip(rules, odds)]
-        batch = batch.append_column("log_odds", pa.array(odds, pa.float64()))
         return batch.append_column("rule", pa.array(rules, pa.string())).append_column("verdict", pa.array(verdicts))
 
-    def _log_odds(self, tokens: list[str]) -> float:
-        return sum((self._weights.get(token, 0.0) for token in dict.fromkeys(tokens)), self._prior)
-
     def _rule_for(self, host: str, path: str) -> str | None:
         labels = host.split(".")[-self._most_labels :]
         domains = (".".join(labels[first:]) for first in range(len(labels)))
@@ -167,7 +182,33 @@ class _Arbiter:
         return max((domain + start for domain, start in rules if path.startswith(start)), key=len, default=None)
 
 
-def _segment(segmenter: Callable[[], Segmenter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = list(map(segmenter().tokens, batch["host"].to_pylist(), batch["path"].to_pylist()))
-        yield batch.append_column("tokens", pa.array(tokens, pa.list_(pa.string())))
+def _letter_runs(host: str, path: str) -> list[str]:
+    return _LETTER_RUN.findall(f"{host}/{unquote(path)}".lower())
+
+
+def _word_table(pages: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    columns = {"word": pa.array(list(counts), pa.string()), "count": pa.array(list(counts.values()), pa.int64())}
+    return pages.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _total(words: DataFrame) -> int:
+    return words.agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+
+def _split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Each ``run`` with its likeliest ``words``. A join brings it the counts of all words that occur in it."""
+    runs, total, key = store(runs), _total(words), F.xxhash64("run")
+
+    @F.arrow_udf("array<string>")
+    def stretches(letters: pa.Array) -> pa.Array:
+        return pa.array([list(substrings(run, _LONGEST_WORD)) for run in letters.to_pylist()], pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def split(letters: pa.Array, counts: pa.Array) -> pa.Array:
+        segmenters = (Segmenter(dict(known or ()), total) for known in counts.to_pylist())
+        return pa.array(map(Segmenter.split, segmenters, letters.to_pylist()), pa.list_(pa.string()))
+
+    asked = runs.select(key.alias("key"), F.explode(stretches("run")).alias("word"))
+    counts = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")
+    known = lookup(asked, words, ["word"], "inner").groupBy("key").agg(counts)
+    return store(lookup(runs, known, {"key": key}).select("run", split("run", "counts").alias("words")))

@@ -1,5 +1,6 @@
 """Segmentation is optimal, rules follow their precedence, and the model judges hosts that it never saw."""
 
+import math
 import random
 from itertools import combinations, pairwise, product
 
@@ -62,6 +63,22 @@ def test_the_longest_rule_wins_and_the_model_takes_the_rest(session, tmp_path):
     assert [tuple(row)[1:5] for row in found] == [verdicts[-1], verdicts[0], *verdicts]
 
 
+def test_rare_words_split_a_host_however_many_are_commoner(session):
+    common = " ".join(map("".join, product("bcdfghjklmnpqrstvw", repeat=4)))
+    crawl = pages(session, [(1, "http://quokkaoasis.example/", f"{common} " * 3 + "quokka oasis example " * 2)])
+    segmented = url_filter.segment_urls(crawl, url_filter.learn_words(crawl))
+    assert segmented.first().tokens == ["quokka", "oasis", "example"]
+
+
+def test_the_rarest_of_very_many_tokens_keeps_its_weight(session):
+    common = F.transform(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999), lambda number: number.cast("string"))
+    unwanted = F.col("id") >= 501
+    tokens = F.when(F.col("id") == 501, F.lit(["rarest"])).otherwise(common).alias("tokens")
+    segmented = session.range(1002).select("id", F.lit("").alias("host"), F.lit("").alias("path"), tokens)
+    judged = url_filter.judge(segmented.where("id = 501"), url_filter.train(segmented, unwanted), {}).first()
+    assert judged.verdict == "block" and judged.log_odds == pytest.approx(math.log(11 * 601_100.1 / 600_101.1))
+
+
 def test_no_pages_give_no_rows(session, tmp_path):
     pages(session, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.url_verdicts(session, str(tmp_path)).isEmpty()
