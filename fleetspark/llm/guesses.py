@@ -7,10 +7,12 @@ Dynamic programming gives the cheapest such segmentation, in time linear in the
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from math import comb, inf, log2
 from typing import NamedTuple
 
+from fleetspark.llm.words import substrings
+
 # Well-known passwords and the stand-ins that documentation uses, likeliest first.
 COMMON_WORDS = """
     password admin secret token test example changeme welcome letmein login default root user guest pass key
@@ -32,6 +34,7 @@ _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _LOOKALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
+_LETTER_RUN = re.compile(r"[a-z\x80-\U0010ffff]{2,}")
 _DAY, _MONTH, _YEAR = r"(?:[12]\d|3[01]|0?[1-9])", r"(?:1[0-2]|0?[1-9])", r"(?:19|20)?\d\d"
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 _DATE = re.compile("|".join("[-/._]?".join(order) for order in _DATE_ORDERS), re.ASCII)
@@ -41,6 +44,8 @@ _SHORTEST_PATTERN = 3
 _LONGEST_PATTERN = 24
 _BITS_PER_SEGMENT = 2.0
 
+WORD_LENGTHS = range(2, _LONGEST_PATTERN + 1)
+
 
 class Segment(NamedTuple):
     kind: str
@@ -50,11 +55,17 @@ class Segment(NamedTuple):
 
 
 class GuessModel:
-    """``words`` are in lower case, the most frequent first, and rank after the ``COMMON_WORDS``."""
+    """``words`` are in lower case, the most frequent first, and rank after the ``COMMON_WORDS``.
+
+    An excerpt from a longer list maps each word to its place, from 1, among those that follow the ``COMMON_WORDS``.
+    """
 
-    def __init__(self, words: Iterable[str] = ()):
-        fitting = (word for word in (*COMMON_WORDS, *words) if 1 < len(word) <= _LONGEST_PATTERN)
-        self._word_bits = {word: log2(rank) for rank, word in enumerate(dict.fromkeys(fitting), 1)}
+    def __init__(self, words: Iterable[str] | Mapping[str, int] = ()):
+        fitting = (word for word in (*COMMON_WORDS, *words) if len(word) in WORD_LENGTHS)
+        ranks = {word: rank for rank, word in enumerate(dict.fromkeys(fitting), 1)}
+        if isinstance(words, Mapping):
+            ranks |= {word: len(COMMON_WORDS) + place for word, place in words.items()}
+        self._word_bits = {word: log2(rank) for word, rank in ranks.items()}
         self._openings = {word[:_SHORTEST_PATTERN] for word in self._word_bits}
 
     def bits(self, value: str) -> float:
@@ -109,6 +120,12 @@ class GuessModel:
                     yield Segment("repeat", *run.span(), self.bits(unit) + log2(len(run[0]) // period))
 
 
+def possible_words(value: str) -> set[str]:
+    """All words of letters that could bear on the value's bits."""
+    letters = _LETTER_RUN.findall(value.translate(_LOWER).translate(_LOOKALIKES))
+    return {word for run in letters for word in substrings(run, min(len(run), _LONGEST_PATTERN))}
+
+
 def character_bits(character: str) -> float:
     """By the size of its class: digits, letters of one case, ASCII symbols, or anything else."""
     if not character.isascii():

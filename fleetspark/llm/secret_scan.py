@@ -5,7 +5,8 @@ counts if it is hard to guess, which tells a real password from a placeholder or
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetspark.llm import frames
-from fleetspark.llm.frames import once_per_worker
-from fleetspark.llm.guesses import GuessModel
-from fleetspark.llm.words import commonest, count_words, is_letter
+from fleetspark.llm.arrays import chunks
+from fleetspark.llm.frames import once_per_worker, store
+from fleetspark.llm.guesses import COMMON_WORDS, WORD_LENGTHS, GuessModel, possible_words
+from fleetspark.llm.words import count_words, is_letter
+from fleetspark.operators.lineage import temporary_steps
+
+Dictionary = Sequence[str] | Mapping[str, int]
 
 CREDENTIAL = "credential"
 REDACTED = "[REDACTED]"
@@ -44,14 +49,29 @@ _NO_LITERAL = re.compile(r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|\[.*\]\W*|[A-Za-z_.]+[
 _HINT = rf"(?i:{_NAME})|Bearer|Authorization|://[^\s:/@]*:[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
 
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64()}))
+# Spark's increasing ids leave room for so many rows in each partition.
+_PARTITION_BITS = 33
 
 
-def learn_dictionary(docs: DataFrame, size: int = 50_000) -> list[str]:
-    """The ``size`` commonest words of all texts, in the order in which an attacker would try them."""
-    return list(commonest(count_words(docs, frames.text(), is_letter, lower=True), size))
-
+@temporary_steps()
+def learn_dictionary(docs: DataFrame) -> dict[str, int]:
+    """The dictionary for these documents: the words inside their possible secrets, each with its rank.
 
-def scan(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_BITS) -> DataFrame:
+    An attacker is taken to try all words that recur in the texts, the commonest first. They are ranked in a
+    table, and a join picks out those that a scan of the same documents can ask for.
+    """
+    counts, word = count_words(docs, frames.text(), is_letter, lower=True), F.col("word")
+    counts = counts.where((F.col("count") > 1) & F.length(word).isin(*WORD_LENGTHS) & ~word.isin(COMMON_WORDS))
+    ranked = store(counts.orderBy(F.desc("count"), word).select(word, F.monotonically_increasing_id().alias("id")))
+    part, place = F.shiftright("id", _PARTITION_BITS), F.col("id") % (1 << _PARTITION_BITS)
+    sizes = dict(sorted(ranked.groupBy(part).count().collect()))
+    firsts = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
+    asked = docs.select(frames.text()).mapInArrow(_words_in_values, "word string").distinct()
+    found = store(ranked.join(asked, "word", "left_semi")).select(word, part, place).collect()
+    return {word: firsts[part] + place for word, part, place in found}
+
+
+def scan(docs: DataFrame, dictionary: Dictionary = (), min_bits: float = MIN_BITS) -> DataFrame:
     """For each row, its ``doc_id`` and the ``findings`` in its whole text, by start and then by kind.
 
     A finding has a ``kind``, its ``start`` and exclusive ``end`` in code points, and the ``bits`` that it takes
@@ -61,7 +81,7 @@ def scan(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_
     return docs.select(frames.doc_id(), find(frames.text()).alias("findings"))
 
 
-def redact(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_BITS) -> DataFrame:
+def redact(docs: DataFrame, dictionary: Dictionary = (), min_bits: float = MIN_BITS) -> DataFrame:
     """The same rows and columns, with ``REDACTED`` in place of what ``scan`` finds. Null text stays null.
 
     Where a text changes, a column ``n_chars`` is brought up to date.
@@ -95,11 +115,20 @@ def find_secrets(text: str, model: GuessModel, min_bits: float = MIN_BITS) -> li
     return [{"kind": kind, "start": start, "end": end, "bits": bits[start, end]} for start, end, kind in spans]
 
 
+def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    patterns = [*(pattern for pattern, _ in BASE_PATTERNS.values()), *_CONTEXTS]
+    for chunk in chunks(batches, "text"):
+        texts = chunk["text"].filter(pc.match_substring_regex(chunk["text"], _HINT)).to_pylist()
+        values = {match[match.lastindex] for text in texts for pattern in patterns for match in pattern.finditer(text)}
+        words = {word for value in values for word in possible_words(value)}
+        yield pa.record_batch({"word": pa.array(list(words), pa.string())})
+
+
 def _for_hinted_texts(
-    docs: DataFrame, dictionary: Sequence[str], min_bits: float, report: Callable, kind: pa.DataType
+    docs: DataFrame, dictionary: Dictionary, min_bits: float, report: Callable, kind: pa.DataType
 ) -> Callable[[Column], Column]:
     """A column function that gives ``report(text, findings)``. Only texts with a hint are read in Python."""
-    model = once_per_worker(docs.sparkSession, GuessModel, list(dictionary))
+    model = once_per_worker(docs.sparkSession, GuessModel, dictionary)
 
     def examine(texts: pa.Array) -> pa.Array:
         reports = [report("", [])] * len(texts)

@@ -6,13 +6,14 @@ import re
 import string
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.llm import queries
 from fleetspark.llm.guesses import GuessModel, character_bits
-from fleetspark.llm.secret_scan import find_secrets, redact, scan
+from fleetspark.llm.secret_scan import find_secrets, learn_dictionary, redact, scan
 from tests.llm.corpora import ODD_TEXTS, documents
 
 MODEL = GuessModel(["the", "horse", "battery"])
@@ -65,6 +66,18 @@ def test_only_hard_to_guess_values_are_added(session):
         assert [texts[key][start:end] for kind, start, end, _ in findings if kind == "credential"] == ADDED[texts[key]]
 
 
+def test_a_rare_word_costs_its_rank_among_all_words(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    common = list(map("".join, product("bcdfghjklmnpqrst", repeat=4)))
+    text = "pwd: quizzically and token=Qu1zzic4lly-mnpq-admin"
+    docs = documents(session, enumerate([text, "quizzically admin", *[" ".join(common)] * 3]))
+    findings = scan(docs, learn_dictionary(docs)).where("doc_id = 0").first().findings
+    assert [finding.kind for finding in findings] == ["assign"]
+    whole = GuessModel(["mnpq", *common, "quizzically"])
+    assert [finding.asDict() for finding in findings] == find_secrets(text, whole)
+
+
 def test_a_very_long_value_is_scored_whole():
     value = "z" * 30_000 + "".join(random.Random(2).choices(string.ascii_letters + "!#", k=20_000))
     (finding,) = find_secrets(f"pwd={value}", MODEL)
