@@ -32,6 +32,12 @@ def wrapped(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``wrapped`` documents and then the results, which displace any of the same name."""
+    own = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    return rows.select(*own, *(result.alias(name) for name, result in results.items()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
