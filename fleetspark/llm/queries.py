@@ -8,12 +8,14 @@ returns counts and digests of it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import bit_codes, mixing, quality, secret_scan, url_filter
+from fleetspark.llm import alignment, bit_codes, mixing, quality, secret_scan, url_filter
 from fleetspark.llm.frames import store
 from fleetspark.llm.jaccard import JoinSettings, similar_documents
 from fleetspark.llm.lattice import near_duplicate_vectors
 from fleetspark.llm.packing import pack
+from fleetspark.llm.suffix_arrays import remove_repeated_bytes
 from fleetspark.llm.suffix_trees import remove_repeats
+from fleetspark.llm.token_pairs import TokenizerPair
 from fleetspark.llm.tokens import Vocabulary, checksum, cut_into_pieces
 from fleetspark.llm.url_filter import ALLOW, BLOCK
 from fleetspark.llm.warc import Archive, resolve_revisits
@@ -118,3 +120,18 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty embeddings with the largest inner product for every twentieth id."""
     vectors = read(spark, folder, "embeddings")
     return bit_codes.search(bit_codes.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens under two tokenizers, how usual its links are, and a digest of its aligned groups."""
+    pair = TokenizerPair.bytes_and_pieces()
+    aligned = alignment.align(read(spark, folder, "documents"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    described = alignment.describe(aligned, alignment.link_counts(aligned, pair), pair)
+    return described.withColumn("groups_sha256", digest).drop("groups")
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes, those lost to strings of 50 that an earlier one has, and a digest of the rest."""
+    spans, kept = F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return remove_repeated_bytes(read(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", spans, kept)

@@ -89,22 +89,30 @@ class _Encoder:
 
 
 class _WordEncoder:
+    def __init__(self, definition: str):
+        self._cache = WordCache(_Encoder(definition).encode)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._cache.encode(Words.of(texts, breaks=_punctuation_after_letter))
+
+
+class WordCache:
     """Remembers the ids of the words that its process has met, by hash, and starts afresh when it is full."""
 
-    def __init__(self, definition: str):
-        self._plain = _Encoder(definition)
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, end to end, and how many each of their texts has."""
         if len(self._hashes) > _REMEMBERED_WORDS or len(self._ids) > 8 * _REMEMBERED_WORDS:
             self._forget()
-        words = Words.of(texts, breaks=_punctuation_after_letter)
         hashes, places, codes = distinct(words.hashes())
         order = np.argsort(hashes)
         slots = np.searchsorted(self._hashes, hashes[order])
         new = slots == np.searchsorted(self._hashes, hashes[order], "right")
 
-        ids, sizes = self._plain.encode(words.spell(places[order[new]]))
+        ids, sizes = self._encode(words.spell(places[order[new]]))
         self._hashes = np.insert(self._hashes, slots[new], hashes[order[new]])
         self._starts = np.insert(self._starts, slots[new], len(self._ids) + bounds_of(sizes)[:-1])
         self._sizes = np.insert(self._sizes, slots[new], sizes)
@@ -116,7 +124,7 @@ class _WordEncoder:
         return self._ids[ranges(starts, sizes)], np.diff(bounds_of(sizes)[words.bounds])
 
     def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, "<u4")
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint8)
         self._starts = self._sizes = np.empty(0, np.int32)
 
 
