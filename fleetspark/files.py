@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,18 @@ class Files:
         system, path = self._resolve(folder)
         return [entry.getPath().getName() for entry in system.listStatus(path)]
 
+    def stamps(self, addresses: Iterable[str]) -> dict[str, str]:
+        """The size and modification time of files, given and returned by their URIs. Each folder is listed once."""
+        folders, stamps = {}, {}
+        for address in addresses:
+            folder, _, name = unquote(address).rpartition("/")
+            if folder not in folders:
+                system, path = self._resolve(folder)
+                folders[folder] = {entry.getPath().getName(): entry for entry in system.listStatus(path)}
+            entry = folders[folder][name]
+            stamps[address] = f"{entry.getLen()}@{entry.getModificationTime()}"
+        return stamps
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)

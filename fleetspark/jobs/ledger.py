@@ -1,37 +1,44 @@
 """Rebuilding, extending, correcting and publishing the ledger of fitted units.
 
 Each job ends in a single write to the ledger, so one that fails leaves it as it was. The ledger is
-partitioned by month, and jobs that change stored units rewrite only the months that hold them.
+partitioned by month, and jobs that change stored units rewrite only the months that hold them. Jobs that
+append never read its units: they work from the tables of ``summaries``.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.labels import PARTNER_USER
+from fleetspark.functions.text import any_of
 from fleetspark.functions.times import day_of, time_literal
 from fleetspark.jobs.report import SKIPPED, Report, measure, report
+from fleetspark.jobs.summaries import LedgerSummary, typed_lines
 from fleetspark.operators.keyed import (
     INSERTED,
     KEPT,
     UPDATED,
-    distinct_keys,
     last_per_key,
     lookup,
     merge,
+    searched_for,
     stack,
     with_missing,
 )
 from fleetspark.operators.lineage import materialize, temporary_steps
 from fleetspark.operators.parallel import side_by_side
-from fleetspark.plans import ledger, lines, warranty
+from fleetspark.plans import ledger, lines, totals, warranty
+from fleetspark.plans.history import LOOKUP_KEYS
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.plans.warranty import DECISION_COLUMNS
+from fleetspark.sources.derived import FILE
+from fleetspark.sources.layouts import Layout, by_month, in_months
 from fleetspark.sources.schemas import SCHEMAS
-from fleetspark.sources.tables import Table, by_month
+from fleetspark.sources.tables import Table
 from fleetspark.sources.warehouse import Warehouse
 
 LEDGER = "part_logs"
@@ -73,14 +80,15 @@ CORRECTED_COLUMNS = ("final_price", "status", "warranty_status")
 
 
 def ledger_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(LEDGER, by_month("created_at"))
+    return warehouse.table(LEDGER, Layout(by_month("created_at"), ledger.LEDGER_ORDER, searched=LOOKUP_KEYS))
 
 
 @temporary_steps()
 def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the ledger with the units of both line sheets."""
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    prepared = materialize(ledger.prepare_lines(_sheet_lines(warehouse, settings), assets, catalog))
+    sheet_lines = lines.standardize(*map(warehouse.read_declared, SOURCES), settings)
+    prepared = materialize(ledger.prepare_lines(sheet_lines, assets, catalog))
     counted = materialize(ledger.count_all(prepared, settings))
     touched = {"filled": F.count_if("details_filled"), "overridden": F.count_if("type_overridden")}
     units, received, kept, _ = side_by_side(
@@ -88,7 +96,7 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
         lambda: ledger.ledger_units(counted, catalog, settings=settings),
         lambda: measure(prepared, lines=F.count("*"), excluded=F.count_if(lines.on_test_plate(settings))),
         lambda: measure(counted.where("kept"), kept=F.count("*"), **touched, units=F.zeroifnull(F.sum("units"))),
-        lambda: warehouse.table(DUPLICATES).replace(ledger.passed_over(counted)),
+        lambda: _duplicates(warehouse).replace(ledger.passed_over(counted)),
     )
     ledger_table(warehouse).replace(units, in_order=True)
     return report("ledger_rebuild", **received, **kept)
@@ -98,21 +106,26 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
 def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Append the lines that are newer than their source's high-water mark, continuing the counters.
 
-    The ledger is scanned twice, for its marks and for the units of the new lines' vehicles and orders.
+    The first run summarises the ledger and parses both sheets. Later ones parse only the sheets' new files, take
+    the lines from the marks' months on, and search the summaries for those lines' vehicles and orders.
     """
-    assets, catalog, stored = map(warehouse.read, ("assets", "part_catalog", LEDGER))
-    progress, sheet_lines = side_by_side(
-        warehouse.spark, lambda: ledger.progress_of(stored), lambda: _sheet_lines(warehouse, settings)
-    )
-    marked = ledger.with_newness(sheet_lines.where(~lines.on_test_plate(settings)), progress.marks)
-    prepared = materialize(ledger.prepare_lines(ledger.new_with_history(marked), assets, catalog))
-    related = materialize(ledger.related_units(stored, prepared.where("is_new")))
+    assets, catalog = warehouse.read("assets"), warehouse.read("part_catalog")
+    sheet_lines, summary, progress = _caught_up(warehouse, settings)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return ledger.with_newness(rows.where(~lines.on_test_plate(settings)).drop(FILE), progress.marks)
+
+    since = dict.fromkeys(SOURCES) | {source: datetime.fromisoformat(mark) for source, mark in progress.marks.items()}
+    recent = any_of((F.col("source_system") == source) & in_months(mark, None) for source, mark in since.items())
+    arrived = marked(sheet_lines.read(recent)).where("is_new")
+    same_vehicles = marked(searched_for(sheet_lines.read(), arrived, "vehicle_plate"))
+    prepared = materialize(ledger.prepare_lines(ledger.new_with_history(arrived, same_vehicles), assets, catalog))
+    earlier, loaded = _looked_up(warehouse, summary, prepared.where("is_new"))
 
     history = lines.line_history(prepared)
-    informed = history.partition(lines.with_ledger_donor(prepared, related))
-    new = lines.fill_details(informed, history, lines.from_donor, settings).where("is_new")
-    new = ledger.without_handled(new, related, warehouse.table(DUPLICATES).read_if_exists())
-    counted = materialize(_continued(ledger.count_lines(new, history, settings), related, assets))
+    informed = history.partition(lines.with_ledger_donor(prepared, totals.donors(earlier)))
+    new = loaded.without_handled(lines.fill_details(informed, history, lines.from_donor, settings).where("is_new"))
+    counted = _continued(ledger.count_lines(new, history, settings), earlier, loaded, assets)
 
     per_source = {f"new_{source}": F.count_if(F.col("source_system") == source) for source in SOURCES}
     skipped = F.zeroifnull(F.sum(F.when(F.col("order_stored"), F.col("units"))))
@@ -127,28 +140,27 @@ def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Repor
 @temporary_steps()
 def load_missing_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Append the orders that the sheets have and the ledger lacks, however old they are."""
-    assets, catalog, stored = map(warehouse.read, ("assets", "part_catalog", LEDGER))
-    sheet_lines = _sheet_lines(warehouse, settings)
-    presence = materialize(ledger.order_presence(sheet_lines, stored))
-    missing = materialize(ledger.prepare_lines(ledger.of_missing_orders(sheet_lines, presence), assets, catalog))
+    assets, catalog = warehouse.read("assets"), warehouse.read("part_catalog")
+    sheet_lines, summary, progress = _caught_up(warehouse, settings)
+    every_line = sheet_lines.read().drop(FILE)
+    presence = materialize(ledger.order_presence(every_line, summary.keys.read()))
+    missing = materialize(ledger.prepare_lines(ledger.of_missing_orders(every_line, presence), assets, catalog))
+    earlier, loaded = _looked_up(warehouse, summary, missing)
+
+    history = lines.line_history(missing)
+    real = loaded.without_handled(missing.where(~lines.on_test_plate(settings)))
+    filled = lines.fill_details(history.partition(real), history, None, settings)
+    counted = _continued(ledger.count_lines(filled, history, settings), earlier, loaded, assets)
+
     orders = {
         "source_orders": F.count_if(F.col("sheet_lines") > 0),
-        "stored_orders": F.count_if(F.col("stored_units") > 0),
-        "missing_orders": F.count_if(F.col("stored_units") == 0),
+        "stored_orders": F.count_if(F.col("stored_rows") > 0),
+        "missing_orders": F.count_if(F.col("stored_rows") == 0),
     }
-    related, progress, figures = side_by_side(
-        warehouse.spark,
-        lambda: materialize(ledger.related_units(stored, missing)),
-        lambda: ledger.progress_of(stored),
-        lambda: measure(presence, **orders),
+    inserted, figures = side_by_side(
+        warehouse.spark, lambda: _append(warehouse, counted, progress, settings), lambda: measure(presence, **orders)
     )
-
-    real = missing.where(~lines.on_test_plate(settings))
-    real = ledger.without_handled(real, related, warehouse.table(DUPLICATES).read_if_exists())
-    history = lines.line_history(missing)
-    filled = lines.fill_details(history.partition(real), history, None, settings)
-    counted = materialize(_continued(ledger.count_lines(filled, history, settings), related, assets))
-    return report("ledger_reconcile", **figures, inserted_units=_append(warehouse, counted, progress, settings))
+    return report("ledger_reconcile", **figures, inserted_units=inserted)
 
 
 @temporary_steps()
@@ -218,15 +230,27 @@ def decided_ledger(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     return warranty.with_decisions(*map(warehouse.read, (LEDGER, "assets", "part_catalog")), settings)
 
 
-def _sheet_lines(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    return lines.standardize(*map(warehouse.read_declared, SOURCES), settings)
+def _duplicates(warehouse: Warehouse) -> Table:
+    return warehouse.table(DUPLICATES, Layout(searched=["entry"]))
+
+
+def _caught_up(warehouse: Warehouse, settings: Settings) -> tuple[Table, LedgerSummary, ledger.Progress]:
+    summary = LedgerSummary(warehouse, LEDGER)
+    sheet_lines, progress = side_by_side(
+        warehouse.spark, partial(typed_lines, warehouse, settings), lambda: summary.catch_up().progress()
+    )
+    return sheet_lines, summary, progress
+
+
+def _looked_up(warehouse: Warehouse, summary: LedgerSummary, new: DataFrame) -> tuple[DataFrame, totals.Loaded]:
+    """The totals of the new lines' vehicles, and what is known of their orders and sheet rows."""
+    loaded = totals.Loaded(new, summary.keys.read(), _duplicates(warehouse).read_if_exists())
+    return searched_for(summary.totals.read(), new, "vehicle_plate"), loaded
 
 
-def _continued(counted: DataFrame, related: DataFrame, assets: DataFrame) -> DataFrame:
+def _continued(counted: DataFrame, earlier: DataFrame, loaded: totals.Loaded, assets: DataFrame) -> DataFrame:
     """Count the lines after all stored units of their vehicle and spare, and mark those whose order is stored."""
-    orders = distinct_keys(related, {"key": ledger.order_key()}).withColumn("order_stored", F.lit(True))
-    continued = ledger.with_earlier_units(counted, warranty.with_age(related, assets))
-    return lookup(continued, orders, {"key": ledger.order_key()}).fillna(False, ["order_stored"])
+    return materialize(loaded.with_order_stored(ledger.with_earlier_units(counted, warranty.with_age(earlier, assets))))
 
 
 def _append(warehouse: Warehouse, counted: DataFrame, progress: ledger.Progress, settings: Settings) -> int:
@@ -236,7 +260,7 @@ def _append(warehouse: Warehouse, counted: DataFrame, progress: ledger.Progress,
     def note_duplicates() -> int:
         count = unloaded.agg(F.zeroifnull(F.sum("units"))).first()[0]
         if count:
-            warehouse.table(DUPLICATES).append(ledger.passed_over(counted))
+            _duplicates(warehouse).append(ledger.passed_over(counted))
         return count
 
     units, count = side_by_side(
@@ -246,4 +270,5 @@ def _append(warehouse: Warehouse, counted: DataFrame, progress: ledger.Progress,
     )
     if count:
         ledger_table(warehouse).append(units.withColumn("ingested_at", F.localtimestamp()), in_order=True)
+        LedgerSummary(warehouse, LEDGER).catch_up()
     return count

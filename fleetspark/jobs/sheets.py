@@ -9,14 +9,16 @@ from pyspark.sql import types as T
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import WARNING, Report, measure, report
-from fleetspark.operators.keyed import stack, unseen, with_missing
+from fleetspark.operators.keyed import stack, with_missing
 from fleetspark.operators.lineage import temporary_steps
 from fleetspark.operators.parallel import side_by_side, spread_scan
 from fleetspark.plans import sheets
 from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.sources.csv import by_headings, read_exports, with_types
-from fleetspark.sources.loading import append_new_keys, split_by_fit
+from fleetspark.sources.derived import column_maxima
+from fleetspark.sources.layouts import Layout, by_range
+from fleetspark.sources.loading import LOAD_ID, append_load, append_new_keys, as_load, split_by_fit
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.warehouse import Warehouse
 
@@ -36,6 +38,8 @@ TYPED_USAGE_COLUMNS = {
     "odometer": T.IntegerType(),
 }
 
+_SHEET_LAYOUT = Layout(by_range("row_id"), sort_by=["row_id"])
+
 
 @temporary_steps()
 def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE) -> Report:
@@ -45,8 +49,12 @@ def load_usage(warehouse: Warehouse, upload: DataFrame, target: str = PART_USAGE
     """
     enriched = sheets.enrich_upload(with_missing(spread_scan(upload), SCHEMAS[PART_USAGE]), warehouse.read("assets"))
     in_time_order = [F.isnull("created_at"), "created_at", "row_id"]
-    appended = append_new_keys(warehouse.table(target), enriched, ORDER_LINE_KEY, in_time_order).count()
-    return report("usage_load", appended=appended, skipped=upload.count() - appended)
+    appended, received = side_by_side(
+        warehouse.spark,
+        lambda: append_new_keys(warehouse.table(target), enriched, ORDER_LINE_KEY, in_time_order).count(),
+        upload.count,
+    )
+    return report("usage_load", appended=appended, skipped=received - appended)
 
 
 @temporary_steps()
@@ -55,8 +63,8 @@ def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, se
 
     Files that cannot be read are named in the report, which is then a warning.
     """
-    stored = warehouse.table(target).read_if_exists()
-    last_row = 0 if stored is None else stored.agg(F.zeroifnull(F.max("row_id"))).first()[0]
+    table = warehouse.table(target)
+    last_row = (column_maxima(table, "row_id")["row_id"] or 0) if table.exists() else 0
     schema, exports = SCHEMAS[PART_USAGE], read_exports(warehouse.spark, folder, "row_id")
     upload = with_types(by_headings(exports.rows, schema.names, settings.headings.get(PART_USAGE, {})), schema)
     upload = upload.withColumns(
@@ -72,15 +80,33 @@ def load_exports(warehouse: Warehouse, folder: str, target: str = PART_USAGE, se
 @temporary_steps()
 def backfill_usage(warehouse: Warehouse) -> Report:
     """Patch blank and placeholder vehicle details in the usage sheet, and keep the list of patches."""
-    table = warehouse.table(PART_USAGE)
-    sheet = spread_scan(warehouse.read_declared(PART_USAGE))
-    patches = warehouse.table(USAGE_PATCHES).replace(sheets.missing_cell_patches(sheet, warehouse.read("assets")))
-    checked, patched = side_by_side(
+    sheet = warehouse.read_declared(PART_USAGE)
+    found = sheets.missing_cell_patches(spread_scan(sheet), warehouse.read("assets"))
+    patches = warehouse.table(USAGE_PATCHES).replace(found, remarks=["changes"])
+    per_column = {name: F.count_if(F.col("column_name") == name) for name in VEHICLE_DETAILS}
+    checked, patched, rewritten = side_by_side(
         warehouse.spark,
-        lambda: table.replace(sheets.apply_patches(sheet, patches)).count(),
-        lambda: measure(patches, **{name: F.count_if(F.col("column_name") == name) for name in VEHICLE_DETAILS}),
+        sheet.count,
+        lambda: measure(patches, **per_column, cells_changed=F.count_if("changes")),
+        lambda: patch_cells(warehouse, PART_USAGE, patches.where("changes")),
     )
-    return report("usage_backfill", rows_checked=checked, **patched)
+    return report("usage_backfill", rows_checked=checked, **patched, rows_rewritten=rewritten)
+
+
+def patch_cells(warehouse: Warehouse, name: str, patches: DataFrame, columns: Sequence[str] = VEHICLE_DETAILS) -> int:
+    """Write a ``new_value`` to each cell named by ``row_id`` and ``column_name``; tells how many rows were rewritten.
+
+    The sheet is kept in ranges of ``row_id``, and only those with a patch are rewritten. An input sheet is
+    read-only, so its first patch copies it into the warehouse. Without a patch, nothing is written at all.
+    """
+    if patches.isEmpty():
+        return 0
+
+    def patch(rows: DataFrame) -> DataFrame:
+        return sheets.apply_patches(with_missing(rows, SCHEMAS[name]), patches, columns)
+
+    rewritten, _ = warehouse.table(name, _SHEET_LAYOUT).rewrite_around(patches.select("row_id"), patch)
+    return rewritten.count()
 
 
 def reenrich(warehouse: Warehouse, names: Sequence[str] = SOURCES, dry_run: bool = False) -> DataFrame:
@@ -112,18 +138,27 @@ def append_typed(
     sheet: DataFrame,
     target: str = TYPED_USAGE,
     types: Mapping[str, T.DataType] = TYPED_USAGE_COLUMNS,
+    load: str | None = None,
 ) -> Report:
     """Append the rows that fit the types to ``target``, and the others, raw, to ``<target>_rejects``.
 
-    Neither table takes a ``row_id`` twice, so a run that stopped between the two writes can be repeated.
+    Each row records its ``load``, by default a digest of the whole sheet. A row is skipped only if the same load
+    has brought it before, at the same position and with the same cells. So a repeated load adds nothing, one that
+    stopped between the two writes is completed, and another sheet loads whole. A sheet that keeps growing should
+    be loaded under one name, which then adds just its new and edited rows. The report's counts add up to the sheet.
     """
-
-    def append_new(name: str, rows: DataFrame) -> int:
-        table = warehouse.table(name)
-        return table.append(unseen(rows, table.read(), ["row_id"]) if table.exists() else rows).count()
-
-    fitting, rejects = split_by_fit(spread_scan(sheet), types)
+    rows, load, received = as_load(spread_scan(sheet), load)
+    fitting, rejects = split_by_fit(rows, types)
     inserted, rejected = side_by_side(
-        warehouse.spark, partial(append_new, target, fitting), partial(append_new, f"{target}_rejects", rejects)
+        warehouse.spark,
+        partial(append_load, warehouse.table(target), fitting, load),
+        partial(append_load, warehouse.table(f"{target}_rejects"), rejects, load),
     )
-    return report(target, inserted=inserted, rejected=rejected)
+    skipped = received - inserted - rejected
+    return report(target, message=f"load {load}", inserted=inserted, rejected=rejected, skipped=skipped)
+
+
+def load_account(warehouse: Warehouse, target: str = TYPED_USAGE) -> DataFrame:
+    """The ``lines`` that each load has in the typed table, and by ``reject_column`` those that it had set aside."""
+    rows = stack([warehouse.read(target).select(LOAD_ID), warehouse.read(f"{target}_rejects")])
+    return rows.groupBy(LOAD_ID, "reject_column").agg(F.count("*").alias("lines"))

@@ -1,14 +1,19 @@
 """Parsed form submissions, kept by the month they are due in, so that a nightly run parses only new forms.
 
+Only the form files whose name, size or time changed are opened. A sheet that was exported again with more rows
+at its end costs a digest of those files, and parsing of the added rows.
+
 How a form writes its dates is decided over the whole form. The counts behind that decision add up, so they
 are stored with the table. Should new rows tip a decision, or old rows or the settings change, all forms are
 parsed again. The result is therefore always that of parsing everything.
 """
 
-import hashlib
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
+from operator import xor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import Settings
@@ -16,22 +21,30 @@ from fleetspark.operators.keyed import stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans import intake
-from fleetspark.sources.tables import by_month, in_months
+from fleetspark.sources.derived import FILE, SourceFiles, recipe_of
+from fleetspark.sources.layouts import by_month, in_months
 from fleetspark.sources.warehouse import Warehouse
 
 SUBMISSIONS = "intake_submissions"
 
 
 class ParsedSubmissions:
-    """Parses, on creation, what the stored table lacks. Nothing is written to the warehouse until ``save``."""
+    """Parses, on creation, what the stored table lacks. Nothing is written to the warehouse until ``save``.
+
+    The table's label has, for each form file, its stamp and its ``contents``: its last ``row_id`` and its digest.
+    """
 
     def __init__(self, warehouse: Warehouse, settings: Settings):
         self._table, self._new = warehouse.table(SUBMISSIONS, by_month("processing_at")), None
-        forms, known = warehouse.table("intake_forms"), self._table.label() or {}
-        self._label = {"files": forms.fingerprint(), "settings": hashlib.sha256(repr(settings).encode()).hexdigest()}
-        self._continues = known.get("settings") == self._label["settings"]
-        if not self._continues or known["files"] != self._label["files"]:
-            self._parse(forms.read(), known if self._continues else {}, settings)
+        self._settings, known = settings, self._table.label() or {}
+        self._continues = known.get("recipe") == recipe_of(settings)
+        files = SourceFiles([warehouse.table("intake_forms")], known["files"] if self._continues else {})
+        self._label = {"recipe": recipe_of(settings), "files": files.stamps}
+        if self._continues and (files.new or files.gone):
+            self._continues = files.few_changed and self._parse_additions(files, known)
+        if not self._continues:
+            (forms,) = files.read(only_new=False)
+            self._parse(forms, _contents(forms, F.lit(False))[0])
 
     def newly_parsed(self) -> int:
         return 0 if self._new is None else self._new.count()
@@ -44,17 +57,30 @@ class ParsedSubmissions:
         if self._new is not None:
             (self._table.append if self._continues else self._table.replace)(self._new, self._label)
 
-    def _parse(self, forms: DataFrame, known: dict, settings: Settings) -> None:
-        is_old = (F.col("row_id") <= F.lit(known.get("last_row"))).eqNullSafe(True)
-        digest = F.xxhash64(F.to_json(F.struct("*")))
-        last_row, whole, old = forms.agg(F.max("row_id"), F.bit_xor(digest), F.bit_xor(F.when(is_old, digest))).first()
-        self._continues = bool(known) and old == known["digest"]
-        if self._continues:
-            harmonized = materialize(intake.harmonize(spread_scan(forms.where(~is_old)), settings))
-            votes = intake.count_date_votes(harmonized, settings, known["votes"])
-            self._continues = intake.month_first_by(votes) == intake.month_first_by(known["votes"])
-        if not self._continues:
-            harmonized = materialize(intake.harmonize(spread_scan(forms), settings))
-            votes = intake.count_date_votes(harmonized, settings)
-        self._new = intake.with_times(harmonized, intake.month_first_by(votes), settings)
-        self._label |= {"last_row": last_row, "digest": whole, "votes": votes}
+    def _parse_additions(self, files: SourceFiles, known: dict) -> bool:
+        """Parse the new files' rows, less those that replaced files had. False if that leaves the table wrong."""
+        (forms,), kept = files.read(only_new=True), dict(known["contents"])
+        replaced = [kept.pop(name) for name in files.gone if name in kept]
+        is_old = (F.col("row_id") <= F.lit(max((last for last, _ in replaced), default=None))).eqNullSafe(True)
+        contents, old_digest = _contents(forms, is_old)
+        if old_digest != _combined(digest for _, digest in replaced):
+            return False
+        self._parse(forms.where(~is_old), kept | contents, known["votes"])
+        return intake.month_first_by(self._label["votes"]) == intake.month_first_by(known["votes"])
+
+    def _parse(self, forms: DataFrame, contents: dict, *earlier_votes: dict) -> None:
+        harmonized = materialize(intake.harmonize(spread_scan(forms.drop(FILE)), self._settings))
+        votes = intake.count_date_votes(harmonized, self._settings, *earlier_votes)
+        self._new = intake.with_times(harmonized, intake.month_first_by(votes), self._settings)
+        self._label |= {"contents": contents, "votes": votes}
+
+
+def _contents(forms: DataFrame, is_old: Column) -> tuple[dict[str, tuple[int, int]], int]:
+    """The last row and the digest of each file that has rows, and the digest of all the old rows among them."""
+    digest = F.xxhash64(F.to_json(F.struct(forms.drop(FILE).columns)))
+    found = forms.groupBy(FILE).agg(F.max("row_id"), F.bit_xor(digest), F.bit_xor(F.when(is_old, digest))).collect()
+    return {name: (last or 0, whole) for name, last, whole, _ in found}, _combined(old or 0 for *_, old in found)
+
+
+def _combined(digests: Iterable[int]) -> int:
+    return reduce(xor, digests, 0)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from fleetspark.jobs.report import Report, report
-from fleetspark.operators.keyed import distinct_keys, lookup, stack, unseen
+from fleetspark.operators.keyed import distinct_keys, lookup, stack
 from fleetspark.operators.lineage import temporary_steps
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import tracking
 from fleetspark.plans.tracking import LINE
-from fleetspark.sources.tables import by_hash
+from fleetspark.sources.layouts import by_hash
 from fleetspark.sources.warehouse import Warehouse
 
 TRACKING = "tracking_status"
@@ -18,21 +19,21 @@ SAVED_EDITS = "tracking_saved_edits"
 def save_edits(warehouse: Warehouse, edits: DataFrame) -> Report:
     """Keep the batch's unseen edits, and replay all saved edits of the lines that it touches.
 
-    A late edit thus takes its place in time, and any split into batches gives the same table. The edits are
-    saved first, so repeating a batch after a stop completes it, and otherwise changes nothing.
+    A late edit thus takes its place in time, and any split into batches gives the same table. Repeating a batch
+    after a stop completes it, and otherwise changes nothing. Both tables have as many partitions as their size
+    calls for, and a batch reads and rewrites only those of its own lines.
     """
-    by_line = by_hash(warehouse.spark, *LINE)
-    saved, table = warehouse.table(SAVED_EDITS, by_line), warehouse.table(TRACKING, by_line)
-    edits, earlier = edits.dropDuplicates(["edit_id"]), saved.read_around(edits)
-    if earlier is None:
-        history = saved.append(edits)
-    else:
-        earlier = lookup(earlier, distinct_keys(edits, LINE), LINE, "left_semi", nulls_match=True)
-        history = stack([earlier, saved.append(edits.join(earlier, "edit_id", "left_anti"))])
-
-    lines, stored = tracking.apply_edits(history), table.read_around(edits)
-    changed = lines if stored is None else unseen(lines, stored, lines.columns, nulls_match=True)
-    return report(TRACKING, lines_written=table.upsert(changed, LINE).count())
+    saved, table = (warehouse.table(name, by_hash(*LINE)) for name in (SAVED_EDITS, TRACKING))
+    earlier, stored = side_by_side(warehouse.spark, lambda: saved.read_around(edits), lambda: table.read_around(edits))
+    history, unsaved = edits, edits.dropDuplicates(["edit_id"])
+    if earlier is not None:
+        history = stack([edits, lookup(earlier, distinct_keys(edits, LINE), LINE, "left_semi", nulls_match=True)])
+        unsaved = unsaved.join(earlier, "edit_id", "left_anti")
+
+    lines = tracking.apply_edits(history)
+    changed = lines if stored is None else lookup(lines, stored, lines.columns, "left_anti", nulls_match=True)
+    _, written = side_by_side(warehouse.spark, lambda: saved.append(unsaved), lambda: table.upsert(changed, LINE).count())
+    return report(TRACKING, lines_written=written)
 
 
 def tracking_status(warehouse: Warehouse) -> DataFrame:

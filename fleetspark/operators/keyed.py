@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 
 from fleetspark.functions.text import ColumnOrName, all_of
 from fleetspark.operators.lineage import materialize
-from fleetspark.operators.parallel import is_small
+from fleetspark.operators.parallel import is_broadcastable, is_small
 
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
 # Column names, or names for expressions over the rows.
 Keys = Sequence[str] | Mapping[str, Column]
 
+# A filter lists no more values than this.
+_MOST_LISTED = 2000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False) -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key once, adding the table's other columns.
@@ -52,6 +55,25 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     return lookup(stored, materialize(distinct_keys(batch, keys)), keys, "left_semi", nulls_match=True)
 
 
+def searched_for(stored: DataFrame, batch: DataFrame, column: str, nulls_match: bool = False) -> DataFrame:
+    """At least those ``stored`` rows whose value in the column occurs in the ``batch``, read selectively.
+
+    A few values are listed in a filter that reaches the scan, where Bloom filters and statistics rule out most
+    row groups. Of more values, the range reaches the scan and a join does the rest. A table that is small
+    enough to broadcast comes back whole.
+    """
+    if is_broadcastable(stored):
+        return stored
+    values = materialize(distinct_keys(batch, [column]))
+    listed = [value for (value,) in values.orderBy(column).limit(_MOST_LISTED + 1).collect()]
+    known = [value for value in listed if value is not None]
+    unknown = F.isnull(column) & F.lit(nulls_match and None in listed)
+    if len(listed) <= _MOST_LISTED:
+        return stored.where(F.col(column).isin(known) | unknown)
+    in_range = F.col(column).between(known[0], values.agg(F.max(column)).first()[0])
+    return lookup(stored.where(in_range | unknown), values, [column], "left_semi", nulls_match)
+
+
 def unseen(batch: DataFrame, stored: DataFrame, keys: Keys, nulls_match: bool = False) -> DataFrame:
     """The rows of the ``batch`` whose key no ``stored`` row has."""
     return lookup(batch, distinct_keys(narrowed_to(stored, batch, keys), keys), keys, "left_anti", nulls_match)

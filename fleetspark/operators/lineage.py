@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from fleetspark.session import shared_folder
 _SHORT_LIVED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _open_steps: ContextVar[list[TemporaryFolder]] = ContextVar("open_steps")
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,7 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark), "fleetspark-step")
     _open_steps.get([]).append(folder)
     rows.write.options(**_SHORT_LIVED).mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    stored = spark.read.schema(rows.schema).parquet(folder.location)
+    _stored.add(stored)
+    return stored
+
+
+def materialize_once(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless the rows come straight from it."""
+    return rows if rows in _stored else materialize(rows)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

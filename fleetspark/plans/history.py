@@ -13,7 +13,7 @@ from fleetspark.functions import labels
 from fleetspark.functions.text import all_of
 from fleetspark.functions.times import month_of, time_literal
 from fleetspark.operators.lineage import materialize
-from fleetspark.operators.ordered import KeyedOrder, row_number, time_order
+from fleetspark.operators.ordered import KeyedOrder, group_sum, row_number, time_order
 from fleetspark.operators.patterns import is_found
 from fleetspark.plans.warranty import with_counters, with_coverage, with_decisions
 
@@ -22,6 +22,9 @@ ALL = "All"
 
 FACETS = ("vehicle_plate", "item_name", "customer_type", "warranty_status", "sku", "service_location_name")
 
+# The columns for whose values the stored ledgers can be searched without reading them whole.
+LOOKUP_KEYS = ("vehicle_plate", "order_number", "sku")
+
 # Pages that end within this many rows come from a top-k; deeper ones from a distributed numbering.
 TOP_K_ROWS = 100_000
 
@@ -81,6 +84,7 @@ class HistoryFilter:
     sku: str | None = None
     service_location_name: str | None = None
     location_category: str | None = None
+    order_number: str | None = None
     order_pattern: str | None = None
     excluded_skus: Sequence[str] = ()
     period: Period = Period()
@@ -91,7 +95,8 @@ class HistoryFilter:
 
     def apply(self, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         chosen = {name: value for name, value in vars(self).items() if value is not None and value != ALL}
-        checks = [F.col(name) == chosen[name] for name in (*FACETS, "warranty_coverage") if name in chosen]
+        exact = (*FACETS, "warranty_coverage", "order_number")
+        checks = [F.col(name) == chosen[name] for name in exact if name in chosen]
         checks.append(self.period.holds())
         if self.excluded_skus:
             checks.append(F.isnull("sku") | ~F.col("sku").isin(list(self.excluded_skus)))
@@ -115,8 +120,7 @@ def page(units: DataFrame, number: int = 1, size: int = 50, settings: Settings =
         position = F.row_number().over(Window.orderBy(*newest)).cast("long")
         numbered = units.orderBy(*newest).limit(end).withColumn("position", position)
     else:
-        aged = units.withColumn("_age", time_literal(datetime(1970, 1, 1)) - F.col("created_at"))
-        numbered = KeyedOrder(aged, [], ["_age"], ["log_id"]).scan(aged, position=row_number()).drop("_age")
+        numbered = newest_first(units).drop("hits")
     return numbered.where(F.col("position").between(end - size + 1, end)).withColumns(
         {
             "total_count": units.agg(F.count("*")).scalar(),
@@ -125,6 +129,13 @@ def page(units: DataFrame, number: int = 1, size: int = 50, settings: Settings =
     )
 
 
+def newest_first(units: DataFrame) -> DataFrame:
+    """Add each unit's ``position`` from the newest, undated ones last, and the number of all these ``hits``."""
+    aged = units.withColumn("_age", time_literal(datetime(1970, 1, 1)) - F.col("created_at"))
+    order = KeyedOrder(aged, [], ["_age"], ["log_id"])
+    return order.scan(aged, position=row_number(), hits=group_sum(F.lit(1))).drop("_age")
+
+
 def facets(ledger: DataFrame, columns: Sequence[str] = FACETS) -> DataFrame:
     """The sorted distinct values of each filter column, from one scan."""
     values = materialize(ledger.unpivot([], list(columns), "facet", "value").dropna().distinct())

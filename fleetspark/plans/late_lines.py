@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import any_of
 from fleetspark.functions.times import month_of, time_literal
-from fleetspark.operators.keyed import lookup, stack
+from fleetspark.operators.keyed import last_per_key, lookup, stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import ledger, lines
 from fleetspark.plans.lines import LINE_ID, OWN_DETAILS
@@ -24,17 +24,31 @@ VEHICLE_MONTH = ("vehicle_plate", "month")
 _PLATE = ["vehicle_plate"]
 
 
-def reopened_vehicles(arrived: DataFrame, received: DataFrame) -> DataFrame:
+def last_details(received: DataFrame) -> DataFrame:
+    """Of each vehicle's lines in a month, the few that tell which details it had last."""
+    kinds = {"_month": _month()} | {f"_has_{name}": F.isnotnull(name) for name in OWN_DETAILS}
+    telling = received.select(*_PLATE, "created_at", *LINE_ID, *OWN_DETAILS).withColumns(kinds)
+    return last_per_key(telling, [*_PLATE, *kinds], ["created_at", *LINE_ID]).drop(*kinds)
+
+
+def monthly_counts(units: DataFrame) -> DataFrame:
+    """How many ``units`` each vehicle got of each spare, by month and by year of its life."""
+    counts = F.count("*").alias("units"), F.max("created_at").alias("created_at")
+    return units.groupBy(*VEHICLE_MONTH, "sku", "year_cycle").agg(*counts)
+
+
+def reopened_vehicles(arrived: DataFrame, details: DataFrame) -> DataFrame:
     """Per arriving plate, the month ``since`` which it is redone and the last details known before that.
 
     A detail also fills backward to lines that have none before them. A vehicle whose settled lines lack
     a detail that now arrives is therefore redone whole. Either way, ``first_open`` is its first month to redo.
+    ``details`` are the ``last_details`` of at least these vehicles' earlier lines.
     """
     offers = [F.bool_or(F.isnotnull(name)).alias(f"offers_{name}") for name in OWN_DETAILS]
     starts = materialize(arrived.groupBy(_PLATE).agg(F.min(_month()).alias("since"), *offers))
     position = F.struct("created_at", *LINE_ID)
     last_known = [F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in OWN_DETAILS]
-    settled = _joined(received, starts).where(~_is_open()).groupBy(_PLATE)
+    settled = _joined(details, starts).where(~_is_open()).groupBy(_PLATE)
     settled = settled.agg(F.struct(*last_known).alias("known"), F.min(_month()).alias("oldest"))
 
     fills_backward = any_of(F.col(f"offers_{name}") & F.isnull(f"known.{name}") for name in OWN_DETAILS)
@@ -48,11 +62,14 @@ def reopened_vehicles(arrived: DataFrame, received: DataFrame) -> DataFrame:
 def redone_units(
     reopened: DataFrame,
     received: DataFrame,
-    stored: DataFrame | None,
+    counts: DataFrame | None,
     catalog: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The units of the reopened months as a rebuild would give them. ``received`` has at least those months."""
+    """The units of the reopened months as a rebuild would give them.
+
+    ``received`` has at least the lines of those months, and ``counts`` the ``monthly_counts`` of the earlier ones.
+    """
     open_lines = _joined(received, reopened).where(_is_open() & ~lines.on_test_plate(settings))
     # One stand-in line per vehicle passes on the details that were known before the reopened months.
     forerunners = reopened.where(F.isnotnull("since")).withColumn("created_at", time_literal(datetime.min))
@@ -61,8 +78,8 @@ def redone_units(
     filled = lines.fill_details(informed, history, lines.from_older_columns, settings).where(F.isnotnull("row_id"))
 
     counted = ledger.count_lines(filled, history, settings)
-    if stored is not None:
-        counted = ledger.with_earlier_units(counted, _joined(stored, reopened).where(~_is_open()))
+    if counts is not None:
+        counted = ledger.with_earlier_units(counted, _joined(counts, reopened).where(~_is_open()))
     return ledger.decided_units(counted, catalog, settings).withColumn("month", month_of("created_at"))
 
 

@@ -9,16 +9,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.numbers import div, money_total
 from fleetspark.functions.text import translate, trim
 from fleetspark.functions.times import TIME, whole_days
-from fleetspark.operators.keyed import distinct_keys, lookup, narrowed_to, stack, with_missing
+from fleetspark.operators.keyed import distinct_keys, lookup, stack
 from fleetspark.operators.ordered import SLICE, KeyedOrder, last_known, previous, row_number, running_sum, time_order
 from fleetspark.plans import lines as line_plans
-from fleetspark.plans.assets import VEHICLE_DETAILS
 from fleetspark.plans.lines import LINE_ID
 from fleetspark.plans.warranty import (
     BOOKED_ODOMETER,
@@ -87,8 +85,8 @@ def count_lines(filled: DataFrame, history: KeyedOrder, settings: Settings = DEF
 
 
 def with_earlier_units(counted: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Move the counters of the lines on by these units, which carry their ``year_cycle``."""
-    per_year = earlier.groupBy(*SPARE_ON_VEHICLE, "year_cycle").count()
+    """Move the counters of the lines on by these totals, which have ``units`` of one ``year_cycle`` each."""
+    per_year = earlier.groupBy(*SPARE_ON_VEHICLE, "year_cycle").agg(F.sum("units").alias("count"))
     # A vehicle has few years, so they travel in one row per vehicle and spare.
     reached = per_year.groupBy(*SPARE_ON_VEHICLE).agg(
         F.sum("count").alias("_total"),
@@ -204,11 +202,10 @@ def backlog(marked: DataFrame) -> DataFrame:
     )
 
 
-def new_with_history(marked: DataFrame) -> DataFrame:
-    """The new lines whole, and of their vehicles' older lines only what can fill in a detail."""
-    giving = {*LINE_ID, "is_new", "vehicle_plate", "created_at", *line_plans.OWN_DETAILS}
-    if_new = {name: F.when(F.col("is_new"), F.col(name)) for name in marked.columns if name not in giving}
-    return narrowed_to(marked, marked.where("is_new"), ["vehicle_plate"]).withColumns(if_new)
+def new_with_history(new: DataFrame, marked: DataFrame) -> DataFrame:
+    """The new lines whole, and of the ``marked`` older ones only what can fill in a detail."""
+    giving = (*LINE_ID, "is_new", "vehicle_plate", "created_at", *line_plans.OWN_DETAILS)
+    return stack([new, marked.where(~F.col("is_new")).select(*giving)])
 
 
 def order_key() -> Column:
@@ -216,18 +213,18 @@ def order_key() -> Column:
 
 
 def order_presence(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per ``order_key``, how many ``sheet_lines`` and ``stored_units`` it has."""
+    """Per ``order_key``, how many ``sheet_lines`` and ``stored_rows`` it has."""
     mentions = stack(
         rows.select(order_key().alias("order_key"), F.lit(is_stored).alias("is_stored"))
         for rows, is_stored in ((lines, False), (stored, True))
     )
-    counts = [F.count_if(~F.col("is_stored")).alias("sheet_lines"), F.count_if("is_stored").alias("stored_units")]
+    counts = [F.count_if(~F.col("is_stored")).alias("sheet_lines"), F.count_if("is_stored").alias("stored_rows")]
     return mentions.dropna().groupBy("order_key").agg(*counts)
 
 
 def of_missing_orders(lines: DataFrame, presence: DataFrame) -> DataFrame:
     """The lines of the orders that have no stored unit."""
-    missing = presence.where(F.col("stored_units") == 0).select("order_key")
+    missing = presence.where(F.col("stored_rows") == 0).select("order_key")
     return lookup(lines, missing, {"order_key": order_key()}, "left_semi")
 
 
@@ -245,37 +242,11 @@ def missing_order_totals(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return orders.join(distinct_keys(stored, {"order_key": order_key()}), "order_key", "left_anti")
 
 
-def related_units(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """All that appending these lines needs of the ledger, in one scan: the units of their vehicles and orders.
-
-    Units that record the sheet row they came from get its ``entry``.
-    """
-    units = with_missing(stored, StructType().add("row_id", "long"))
-    entry = F.when(F.isnotnull("row_id"), line_plans.entry_key()).alias("entry")
-    units = units.select("log_id", "created_at", "order_number", *SPARE_ON_VEHICLE, *VEHICLE_DETAILS, entry)
-    for name, key in (("_plate", F.col("vehicle_plate")), ("_order", order_key())):
-        units = lookup(units, distinct_keys(lines, {"key": key}).withColumn(name, F.lit(True)), {"key": key})
-    return units.where(F.col("_plate") | F.col("_order") | F.isnull("vehicle_plate")).drop("_plate", "_order")
-
-
 def passed_over(counted: DataFrame) -> DataFrame:
     """The ``entry`` of each line that was a duplicate, with the ``kept_entry`` that stands for it."""
     return counted.where(~F.col("kept")).select(line_plans.entry_key().alias("entry"), "kept_entry")
 
 
-def without_handled(lines: DataFrame, related: DataFrame, duplicates: DataFrame | None) -> DataFrame:
-    """Drop the sheet rows that an earlier run loaded, or passed over for one that it loaded.
-
-    Order numbers cannot tell: a line may have none, and its duplicate has another. A new row counts even
-    if it repeats a booking that is already stored.
-    """
-    handled = related.select("entry").dropna()
-    if duplicates is not None:
-        represented = lookup(duplicates, handled, {"entry": F.col("kept_entry")}, "left_semi")
-        handled = stack([handled, represented.select("entry")])
-    return lookup(lines, handled.distinct(), {"entry": line_plans.entry_key()}, "left_anti")
-
-
 def stored_counts(stored: DataFrame) -> DataFrame:
     """Per vehicle and spare, the stored ``units``, their latest time and their highest ``log_id``.
 

@@ -1,6 +1,6 @@
 """Ledger lines: the two line sheets in one typed schema, completed and de-duplicated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +49,10 @@ def stack_sheets(service_items: DataFrame, part_usage: DataFrame) -> DataFrame:
     return stack([keyed_in, _export_cells(part_usage).drop("customer_type")])
 
 
-def standardize_stacked(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``standardize`` for cells that went through ``stack_sheets``."""
+def standardize_stacked(cells: DataFrame, settings: Settings = DEFAULTS, carried: Sequence[str] = ()) -> DataFrame:
+    """``standardize`` for cells that went through ``stack_sheets``, with some further columns ``carried`` along."""
     prefix = F.when(F.col("source_system") == SERVICE_ITEMS, settings.ledger.service_item_prefix).otherwise("")
-    typed = _typed(spread_scan(cells)).withColumn("order_number", F.concat(prefix, "order_number"))
+    typed = _typed(spread_scan(cells), carried).withColumn("order_number", F.concat(prefix, "order_number"))
     return typed.withColumns({name: F.substring(name, 1, width) for name, width in WIDTHS.items()})
 
 
@@ -189,8 +189,9 @@ def _export_cells(part_usage: DataFrame) -> DataFrame:
     )
 
 
-def _typed(cells: DataFrame) -> DataFrame:
+def _typed(cells: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     lines = cells.select(
+        *carried,
         *LINE_ID,
         parse_time("created_at").alias("created_at"),
         F.upper(clean("vehicle_license_plate")).alias("vehicle_plate"),

@@ -32,7 +32,8 @@ def enrich_upload(upload: DataFrame, assets: DataFrame) -> DataFrame:
 def missing_cell_patches(sheet: DataFrame, assets: DataFrame) -> DataFrame:
     """One patch (``row_id``, ``column_name``, ``new_value``, ``origin``) per blank or placeholder cell.
 
-    Placeholders count as missing, so a vehicle that reaches the asset list late is picked up.
+    Placeholders count as missing, so a vehicle that reaches the asset list late is picked up. Until then they
+    get the value that they have, and only the other patches are marked as ``changes``.
     """
     service_day = F.col("service_day")
     rows = sheet.select(
@@ -40,6 +41,7 @@ def missing_cell_patches(sheet: DataFrame, assets: DataFrame) -> DataFrame:
         clean(_PLATE).alias(_PLATE),
         parse_date("created_at").alias("service_day"),
         *(sheet_value(name).alias(f"own_{name}") for name in VEHICLE_DETAILS),
+        F.struct(*VEHICLE_DETAILS).alias("raw"),
     )
 
     def real(name: str, giver: str) -> Column:
@@ -57,7 +59,8 @@ def missing_cell_patches(sheet: DataFrame, assets: DataFrame) -> DataFrame:
     def patch(name: str) -> Column:
         value = F.when(F.isnull(f"own_{name}"), F.coalesce(name, _placeholder(name, service_day))).cast("string")
         origin = first_case([(F.isnotnull(f"asset_{name}"), "asset"), (F.isnotnull(name), "history")], "fallback")
-        return F.struct(F.lit(name).alias("column_name"), value.alias("new_value"), origin.alias("origin"))
+        changes = (~F.equal_null(value, f"raw.{name}")).alias("changes")
+        return F.struct(F.lit(name).alias("column_name"), value.alias("new_value"), origin.alias("origin"), changes)
 
     return filled.select("row_id", F.inline(F.array(*map(patch, VEHICLE_DETAILS)))).dropna(subset=["new_value"])
 

@@ -9,7 +9,14 @@ from fleetspark.functions import labels
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import history
 from fleetspark.plans.history import UNFILTERED, HistoryFilter, Period
-from fleetspark.queries.inputs import Data, as_warehouse, read_decided_units, read_matching, read_table
+from fleetspark.queries.inputs import (
+    Data,
+    as_warehouse,
+    read_decided_for,
+    read_decided_units,
+    read_matching,
+    read_table,
+)
 
 # The filters that the views open with.
 PARTNER_UNITS = HistoryFilter(customer_type="GEL")
@@ -79,7 +86,7 @@ def coverage_history_page(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One page of the filtered history with each unit's coverage and counters, decided over the whole ledger."""
-    matching = criteria.apply(read_decided_units(spark, data, settings), settings).select(
+    matching = criteria.apply(read_decided_for(spark, data, criteria, settings), settings).select(
         "log_id",
         "created_at",
         "source_system",
@@ -117,7 +124,7 @@ def cohort_timeline(
     spark: SparkSession, data: Data, criteria: HistoryFilter = YEAR_2025, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replacements by vehicle and month, numbered and decided over the whole ledger before filtering."""
-    return history.cohort_timeline(read_decided_units(spark, data, settings), criteria, settings).select(
+    return history.cohort_timeline(read_decided_for(spark, data, criteria, settings), criteria, settings).select(
         "log_id",
         "vehicle_plate",
         "sku",

@@ -1,6 +1,9 @@
 """The tables that reports start from, read from a folder or from a warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean_cells
@@ -8,8 +11,8 @@ from fleetspark.jobs.ledger import LEDGER, decided_ledger, ledger_table
 from fleetspark.operators.keyed import conform
 from fleetspark.operators.parallel import spread_scan
 from fleetspark.plans.history import HistoryFilter
+from fleetspark.sources.layouts import in_months
 from fleetspark.sources.schemas import SCHEMAS
-from fleetspark.sources.tables import in_months
 from fleetspark.sources.warehouse import Warehouse
 
 Data = str | Warehouse
@@ -43,14 +46,27 @@ def read_decided_units(spark: SparkSession, data: Data, settings: Settings = DEF
     return decided_ledger(as_warehouse(spark, data), settings)
 
 
+def read_decided_for(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
+    """The months of the decided ledger that the filters need; all of it only if a unit there is yet to be decided."""
+    months = _months_for(spark, data, criteria)
+    if "warranty_coverage" in months.columns:
+        candidates = replace(criteria, warranty_coverage=None).apply(months, settings)
+        if candidates.where(F.isnull("warranty_coverage")).isEmpty():
+            return months
+    return read_decided_units(spark, data, settings)
+
+
 def read_ledger_for(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
     """The months and columns of the ledger that the filters need. Coverage is worked out only if asked for."""
     if criteria.by_coverage:
-        return read_decided_units(spark, data, settings)
-    months = in_months(criteria.period.first, criteria.period.last)
-    return conform(ledger_table(as_warehouse(spark, data)).read(months), SCHEMAS[LEDGER])
+        return read_decided_for(spark, data, criteria, settings)
+    return conform(_months_for(spark, data, criteria), SCHEMAS[LEDGER])
 
 
 def read_matching(spark: SparkSession, data: Data, criteria: HistoryFilter, settings: Settings) -> DataFrame:
     """The ledger units that pass the filters."""
     return criteria.apply(read_ledger_for(spark, data, criteria, settings), settings)
+
+
+def _months_for(spark: SparkSession, data: Data, criteria: HistoryFilter) -> DataFrame:
+    return ledger_table(as_warehouse(spark, data)).read(in_months(criteria.period.first, criteria.period.last))

@@ -3,13 +3,18 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.text import ColumnOrName, clean, clean_if_shaped, first_case, is_blank, loose_key
 from fleetspark.functions.times import parse_date, parse_time
-from fleetspark.operators.keyed import conform, distinct_keys, first_per_key, unseen
+from fleetspark.operators.keyed import conform, first_per_key, lookup, searched_for
 from fleetspark.operators.lineage import materialize
-from fleetspark.sources.tables import Table, by_hash
+from fleetspark.sources.derived import FILE, catch_up, searchable_by
+from fleetspark.sources.tables import Table
+
+# Which load brought a row, and a digest of its raw cells.
+LOAD_ID, ROW_DIGEST = "load_id", "row_digest"
 
 
 def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -18,23 +23,48 @@ def append_new_keys(table: Table, rows: DataFrame, keys: Sequence[str], order: S
     Case and outer white space in keys do not matter. The rows take the stored table's columns and
     types, or create the table. Appending the same rows again adds nothing.
 
-    The cleaned keys are kept beside the table, partitioned by their hash, so a batch reads only those of its
-    own partitions. They are labelled with the table's files, and gathered afresh if anything else changed it.
+    The cleaned keys are kept beside the table, and follow it whatever else changes it. They have Bloom filters
+    on the first key, which should be the most selective, so a small batch reads hardly any of them.
     """
     loose = {f"_loose_{key}": loose_key(key) for key in keys}
-    index = Table(table.spark, f"{table.folder}/_keys_{'_'.join(keys)}", partition_by=by_hash(table.spark, *loose))
-    new, stored = rows.withColumns(loose), table.read_if_exists()
-    if stored is not None:
-        if index.label() != table.fingerprint():
-            index.replace(distinct_keys(stored, loose), table.fingerprint())
-        new = materialize(new)
-        new = unseen(new, index.read_around(new), list(loose))
-    firsts = first_per_key(new, list(loose), order).drop(*loose).orderBy(*order)
-    appended = table.append(firsts if stored is None else conform(firsts, stored.schema))
-    index.append(appended.withColumns(loose).select(*loose), table.fingerprint())
+    leading = next(iter(loose))
+    index = Table(table.spark, f"{table.folder}/_index_{'_'.join(keys)}", layout=searchable_by(leading))
+
+    def stored_keys() -> DataFrame:
+        return catch_up(index, [table], lambda added: added.withColumns(loose).select(FILE, *loose)).read()
+
+    new = materialize(first_per_key(rows.withColumns(loose), list(loose), order))
+    if (stored := table.read_if_exists()) is not None:
+        known = searched_for(stored_keys(), new, leading).select(*loose).distinct()
+        new = lookup(new, known, list(loose), "left_anti")
+    new = new.drop(*loose).orderBy(*order)
+    appended = table.append(new if stored is None else conform(new, stored.schema), in_order=True)
+    stored_keys()
     return appended
 
 
+def as_load(sheet: DataFrame, name: str | None = None) -> tuple[DataFrame, str, int]:
+    """The sheet with each row's ``ROW_DIGEST``, then the name of the load, and its number of rows.
+
+    A load without a name goes by a digest of all its rows, whatever their order or that of the columns.
+    """
+    digested = sheet.withColumn(ROW_DIGEST, F.xxhash64(F.to_json(F.struct(sorted(sheet.columns)))))
+    count, total = digested.agg(F.count("*"), F.sum(F.col(ROW_DIGEST).cast("decimal(28,0)"))).first()
+    return digested, name or f"{count}-{int(total or 0) % 2**64:016x}", count
+
+
+def append_load(table: Table, rows: DataFrame, name: str) -> int:
+    """Append the rows of ``as_load`` that the table does not have from the same load, and tell how many they are.
+
+    Every file holds one load, so the statistics in its footer spare the rows of all others from being read.
+    """
+    identity = ["row_id", ROW_DIGEST]
+    if table.exists() and LOAD_ID in (stored := table.read()).columns:
+        earlier = materialize(stored.where(F.col(LOAD_ID) == name).select(*identity))
+        rows = lookup(rows, earlier, identity, "left_anti", nulls_match=True)
+    return table.append(rows.withColumn(LOAD_ID, F.lit(name))).count()
+
+
 def split_by_fit(sheet: DataFrame, types: Mapping[str, T.DataType]) -> tuple[DataFrame, DataFrame]:
     """Split a text sheet into the rows that fit the types, cleaned and typed, and the others.
 

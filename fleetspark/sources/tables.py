@@ -6,11 +6,9 @@ lists the folders of each partition. A job may read the table it replaces, and a
 nothing. A table takes one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +16,23 @@ from pyspark.sql.types import StructType
 
 from fleetspark.files import Files
 from fleetspark.operators.keyed import conform, lookup, stack
-from fleetspark.operators.lineage import materialize
+from fleetspark.operators.lineage import materialize_once
 from fleetspark.operators.parallel import estimated_bytes
+from fleetspark.sources.layouts import PARTITION, Layout, Partitioner, partitions_for, search_options
 
-# How many partitions a table that is partitioned by hash gets when it is created.
-BUCKETS = "spark.fleetspark.buckets"
-
-_PARTITION, _WRITE = "_partition", "_write"
-_UNDATED = 999_999
-
-
-def by_month(column: str) -> str:
-    """Partitions numbered ``yyyyMM``, and a last one for undated rows."""
-    return f"ifnull(year({column}) * 100 + month({column}), {_UNDATED})"
-
-
-def in_months(first: date | None, last: date | None) -> Column:
-    """Picks the partitions ``by_month`` that can hold these days. Either end may be open."""
-    number = F.col(_PARTITION)
-    after = number >= first.year * 100 + first.month if first else F.lit(True)
-    return after & (number <= last.year * 100 + last.month) if last else after
-
-
-def by_hash(spark: SparkSession, *keys: str) -> str:
-    buckets = int(spark.conf.get(BUCKETS, str(spark.sparkContext.defaultParallelism)))
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+_WRITE = "_write"
+_NO_FOLDERS = {"partitions": {}, "bytes": 0}
 
 
 class Table:
     """A table in ``folder``. Until it is first replaced, it also holds the read-only ``initial`` rows.
 
-    ``partition_by`` is a SQL expression that gives each row a whole number. It takes effect when the table
-    is created or replaced, and is remembered. Writes return the rows they wrote, read back. Their ``label`` is
-    any JSON value to be published in the same step, such as how far the writer has come.
+    The ``layout``, or just its way of partitioning, takes effect when the table is created or replaced, and is
+    remembered. Partitions that follow the table's size are also chosen anew by the write that calls for twice as
+    many, so all rewriting on that account adds up to less than twice the table.
+
+    Writes return the rows they wrote, read back. Their ``label`` is any JSON value to be published in the same
+    step, such as how far the writer has come.
     """
 
     def __init__(
@@ -58,12 +40,12 @@ class Table:
         spark: SparkSession,
         folder: str,
         initial: Callable[[], DataFrame] | None = None,
-        partition_by: str | None = None,
+        layout: Layout | Partitioner | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark, self.folder = spark, folder
-        self._initial, self._partition_by = initial, partition_by
+        self._initial, self._layout = initial, layout if isinstance(layout, Layout) else Layout(layout)
         self._format, self._options = file_format, dict(options or {})
         self._files = Files(spark)
 
@@ -80,7 +62,7 @@ class Table:
         ``partitions``, such as ``in_months``, skips the others if the table is partitioned as this object expects.
         """
         manifest = self._manifest()
-        return self._read(manifest, partitions if manifest["partition_by"] == self._partition_by else None)
+        return self._read(manifest, partitions if manifest["partition_by"] == self._layout.partition_by else None)
 
     def read_if_exists(self, partitions: Column | None = None) -> DataFrame | None:
         return self.read(partitions) if self.exists() else None
@@ -90,21 +72,38 @@ class Table:
         if not self.exists():
             return None
         manifest = self._manifest()
-        return self._read(self._restricted(manifest, self._partitions_of(rows, manifest["partition_by"])))
+        if len(manifest["partitions"]) > 1:
+            manifest = self._restricted(manifest, self._partitions_of(rows, manifest["partition_by"]))
+        return self._read(manifest)
+
+    def read_by_file(self, column: str) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+        """The initial and the written rows with their file's path in ``column``, and by path, each file's stamp.
+
+        A stamp changes if the file does. The table's own files never do.
+        """
+        for part in self._parts(self._manifest()):
+            # Spark spells a path without a host in two ways.
+            paths = [path.replace(":///", ":/", 1) for path in part.inputFiles()]
+            stamps = dict.fromkeys(paths, "") | self._files.stamps(path for path in paths if f"/{_WRITE}=" not in path)
+            yield part.withColumn(column, F.col("_metadata.file_path") if paths else F.lit("")), stamps
 
     def replace(self, rows: DataFrame, label=None, remarks: Sequence[str] = (), in_order: bool = False) -> DataFrame:
         """Make these the only rows. ``remarks`` are columns for the caller that stay out of the table.
 
         Rows that come ``in_order`` of the partitions keep their order; others are gathered by partition.
         """
-        before = self._manifest()
-        emptied = {"partitions": {}, "schema": None, "keeps_initial": False}
-        emptied["partition_by"] = self._partition_by or before["partition_by"]
-        return self._add(before | emptied, rows, label, in_order, remarks)
+        emptied = self._manifest() | _NO_FOLDERS | {"schema": None, "keeps_initial": False}
+        if self._layout != Layout():
+            emptied |= self._fresh_layout()
+        return self._add(*self._fitted(emptied, rows), label, in_order, remarks)
 
     def append(self, rows: DataFrame, label=None, in_order: bool = False) -> DataFrame:
         """Add rows, in the types written before. Columns that only some rows have read as null in the others."""
-        return self._add(self._manifest(), rows, label, in_order)
+        before = self._manifest()
+        fitted, rows = self._fitted(before, rows)
+        if before["partitions"] and fitted["partition_by"] != before["partition_by"]:
+            fitted, _ = self._extended(fitted | _NO_FOLDERS, self._read(before | {"keeps_initial": False}))
+        return self._add(fitted, rows, label, in_order)
 
     def rewrite_around(
         self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], label=None, remarks: Sequence[str] = ()
@@ -114,16 +113,21 @@ class Table:
         Initial rows lie in no partition, so they are all taken in the first time.
         """
         before = self._manifest()
-        touched = self._partitions_of(rows, before["partition_by"]) if before["partitions"] else set()
-        others = self._restricted(before, before["partitions"].keys() - touched) | {"keeps_initial": False}
-        written = self._add(others, change(self._read(self._restricted(before, touched))), label, remarks=remarks)
+        fitted, rows = self._fitted(before, rows)
+        touched = before["partitions"].keys()
+        if touched and fitted["partition_by"] == before["partition_by"]:
+            touched = self._partitions_of(rows, before["partition_by"])
+        swapped = self._read(self._restricted(before, touched))
+        others = self._restricted(fitted, before["partitions"].keys() - touched)
+        others |= {"keeps_initial": False, "bytes": max(before["bytes"] - estimated_bytes(swapped), 0)}
+        written = self._add(others, change(swapped), label, remarks=remarks)
         return written, self._read(others) if others["partitions"] else written.drop(*remarks).limit(0)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label=None) -> DataFrame:
         """Put the rows in place of all stored rows with the same keys. A key must stay in its partition."""
         if not self.exists():
             return self.replace(rows, label)
-        rows = materialize(rows)
+        rows = materialize_once(rows)
 
         def overwrite(stored: DataFrame) -> DataFrame:
             return stack([lookup(stored, rows.select(*keys), keys, "left_anti", nulls_match=True), rows])
@@ -135,30 +139,49 @@ class Table:
         """Where the table's files lie now. Its other data folders may be removed once no job reads them."""
         return [f"{self.folder}/{name}" for names in self._manifest()["partitions"].values() for name in names]
 
-    def fingerprint(self) -> str:
-        """A digest of the names and the total size of the table's files, by which a change can be noticed."""
-        rows = self.read()
-        return hashlib.sha256(repr((sorted(rows.inputFiles()), estimated_bytes(rows))).encode()).hexdigest()
+    def _fresh_layout(self) -> dict:
+        """What a manifest remembers of the layout. Partitions by size are yet to be ``planned``."""
+        fixed = None if callable(self._layout.partition_by) else self._layout.partition_by
+        return vars(self._layout) | {"partition_by": fixed, "planned": 0}
+
+    def _fitted(self, manifest: dict, rows: DataFrame) -> tuple[dict, DataFrame]:
+        """The manifest with partitions that suit these further rows, and the rows, stored if they had to be measured."""
+
+        def outgrows(planned: int) -> bool:
+            return partitions_for(self.spark, manifest["bytes"] + estimated_bytes(rows)) > 2 * planned
+
+        if not callable(self._layout.partition_by):
+            return manifest, rows
+        if outgrows(manifest["planned"] or 1):
+            rows = materialize_once(rows)
+        if not outgrows(manifest["planned"]):
+            return manifest, rows
+        parts = [*self._parts(manifest, required=False), rows]
+        count = partitions_for(self.spark, sum(map(estimated_bytes, parts)))
+        return manifest | {"partition_by": self._layout.partition_by(count, parts), "planned": count}, rows
 
     @staticmethod
     def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[str]:
         if partition_by is None:
             return {""}
-        return {f"{_PARTITION}={number}" for (number,) in rows.selectExpr(partition_by).distinct().collect()}
+        return {f"{PARTITION}={number}" for (number,) in rows.selectExpr(partition_by).distinct().collect()}
 
     @staticmethod
     def _restricted(manifest: dict, names: Collection[str]) -> dict:
         return manifest | {"partitions": {name: held for name, held in manifest["partitions"].items() if name in names}}
 
     def _read(self, manifest: dict, partitions: Column | None = None) -> DataFrame:
+        return stack(self._parts(manifest, partitions))
+
+    def _parts(self, manifest: dict, partitions: Column | None = None, required: bool = True) -> list[DataFrame]:
         parts = [self._initial()] if manifest["keeps_initial"] and self._initial else []
         if manifest["schema"]:
             folders = [folder for held in manifest["partitions"].values() for folder in held]
             schema = StructType.fromJson(manifest["schema"])
             parts.append(self._scan(folders, schema, partitions if manifest["partition_by"] else None))
-        if not parts:
+        if required and not parts:
             raise FileNotFoundError(f"no table at {self.folder}")
-        return stack(parts)
+        return parts
 
     def _scan(self, folders: Sequence[str], schema: StructType, partitions: Column | None = None) -> DataFrame:
         if not folders:
@@ -167,38 +190,48 @@ class Table:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         if partitions is None:
             return reader.load(paths)
-        return reader.option("basePath", self.folder).load(paths).where(partitions).drop(_WRITE, _PARTITION)
+        return reader.option("basePath", self.folder).load(paths).where(partitions).drop(_WRITE, PARTITION)
 
     def _add(
         self, manifest: dict, rows: DataFrame, label, in_order: bool = False, remarks: Sequence[str] = ()
     ) -> DataFrame:
         """Write the rows to new folders, and publish those together with the manifest's own."""
+        extended, written = self._extended(manifest, rows, in_order, remarks)
+        self._publish(extended | {"label": label})
+        return written
+
+    def _extended(
+        self, manifest: dict, rows: DataFrame, in_order: bool = False, remarks: Sequence[str] = ()
+    ) -> tuple[dict, DataFrame]:
         known = list(StructType.fromJson(manifest["schema"])) if manifest["schema"] else []
         fields = {field.name: field for field in [*known, *rows.schema.toNullable(), *known]}
         rows = conform(rows, StructType([fields[name] for name in rows.columns])) if known else rows
-        written = self._write(rows, manifest["partition_by"], in_order)
+        written = self._write(rows, manifest, in_order)
         partitions = dict(manifest["partitions"])
         for name, folder in written.items():
             partitions[name] = [*partitions.get(name, ()), folder]
         schema = StructType([field for name, field in fields.items() if name not in remarks])
-        self._publish(manifest | {"partitions": partitions, "schema": schema.jsonValue(), "label": label})
-        return self._scan(list(written.values()), rows.schema)
+        added = self._scan(list(written.values()), rows.schema)
+        size = manifest["bytes"] + estimated_bytes(added)
+        return manifest | {"partitions": partitions, "schema": schema.jsonValue(), "bytes": size}, added
 
-    def _write(self, rows: DataFrame, partition_by: str | None, in_order: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, manifest: dict, in_order: bool) -> dict[str, str]:
         """The new folder of each partition that has rows."""
-        name = f"{_WRITE}=w{uuid.uuid4().hex}"
-        if partition_by is None:
-            rows.write.save(f"{self.folder}/{name}", self._format, **self._options)
+        name, options = f"{_WRITE}=w{uuid.uuid4().hex}", self._options | search_options(manifest["searched"])
+        sort_by = [column for column in manifest["sort_by"] if column in rows.columns]
+        if manifest["partition_by"] is None:
+            rows = rows.sortWithinPartitions(*sort_by) if sort_by and not in_order else rows
+            rows.write.save(f"{self.folder}/{name}", self._format, **options)
             return {"": name}
-        rows = rows.withColumn(_PARTITION, F.expr(partition_by))
+        rows = rows.withColumn(PARTITION, F.expr(manifest["partition_by"]))
         if in_order:
             numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-            rows = numbered.sortWithinPartitions(_PARTITION, "_place").drop("_place")
+            rows = numbered.sortWithinPartitions(PARTITION, "_place").drop("_place")
         else:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.save(f"{self.folder}/{name}", self._format, partitionBy=_PARTITION, **self._options)
+            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *sort_by)
+        rows.write.save(f"{self.folder}/{name}", self._format, partitionBy=PARTITION, **options)
         found = sorted(self._files.names_in(f"{self.folder}/{name}"))
-        return {partition: f"{name}/{partition}" for partition in found if partition.startswith(f"{_PARTITION}=")}
+        return {partition: f"{name}/{partition}" for partition in found if partition.startswith(f"{PARTITION}=")}
 
     def _manifest(self) -> dict:
         """The latest one, found by probing, since a stream leaves too many to list."""
@@ -208,10 +241,9 @@ class Table:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version:
-            return json.loads(self._files.read_text(self._manifest_path(version)))
-        unwritten = {"version": 0, "keeps_initial": True, "partitions": {}, "schema": None, "label": None}
-        return unwritten | {"partition_by": self._partition_by}
+        unwritten = {"version": 0, "keeps_initial": True, "schema": None, "label": None}
+        stored = json.loads(self._files.read_text(self._manifest_path(version))) if version else {}
+        return unwritten | _NO_FOLDERS | self._fresh_layout() | stored
 
     def _publish(self, manifest: dict) -> None:
         version = manifest["version"] + 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.files import Files
 from fleetspark.operators.keyed import conform
 from fleetspark.session import scratch_folder
+from fleetspark.sources.layouts import Layout, Partitioner
 from fleetspark.sources.schemas import SCHEMAS
 from fleetspark.sources.tables import Table
 
@@ -32,11 +33,11 @@ class Warehouse:
         """A working copy of the inputs that lasts until the application ends."""
         return cls(spark, inputs, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, layout: Layout | Partitioner | str | None = None) -> Table:
         source, initial = f"{self.inputs}/{name}.parquet", None
         if name in SCHEMAS and Files(self.spark).exists(source):
             initial = partial(self.spark.read.schema(SCHEMAS[name]).parquet, source)
-        return Table(self.spark, f"{self.root}/{name}", initial, partition_by)
+        return Table(self.spark, f"{self.root}/{name}", initial, layout)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

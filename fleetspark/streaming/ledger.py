@@ -1,42 +1,66 @@
 """A ledger that stays equal to a full rebuild while lines land in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.jobs.report import report
+from fleetspark.operators.keyed import searched_for
 from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import late_lines, ledger, lines
-from fleetspark.sources.tables import by_month, in_months
+from fleetspark.sources.layouts import Layout, by_month, in_months
+from fleetspark.sources.tables import Table
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Batch, Landing, start
 
 RECEIVED_LINES = "live_ledger_lines"
 LIVE_LEDGER = "live_ledger"
+# All that a batch needs of the settled months: their last vehicle details, and their units per vehicle and spare.
+LAST_DETAILS = "live_ledger_details"
+MONTHLY_COUNTS = "live_ledger_counts"
+
+_BY_PLATE = {"sort_by": ["vehicle_plate"], "searched": ["vehicle_plate"]}
 
 
 def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep every line received, and redo each touched vehicle from the month of its earliest new line.
 
     A late line thus takes its place in time and the vehicle's later units are renumbered. Assets and
-    catalog are those at the start of the stream.
+    catalog are those at the start of the stream. No line or unit of an earlier month is read.
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    received, units = (warehouse.table(name, by_month("created_at")) for name in (RECEIVED_LINES, LIVE_LEDGER))
+    monthly = Layout(by_month("created_at"), **_BY_PLATE)
+    received, units, counts = (warehouse.table(name, monthly) for name in (RECEIVED_LINES, LIVE_LEDGER, MONTHLY_COUNTS))
+    details = warehouse.table(LAST_DETAILS, Layout(**_BY_PLATE))
+    summaries = (details, received, late_lines.last_details), (counts, units, late_lines.monthly_counts)
+    for summary, source, summarize in summaries:
+        if source.exists() and not summary.exists():
+            summary.replace(summarize(source.read()), source.label())
     arriving = lines.stack_sheets(*(landing.stream(warehouse.spark, name) for name in lines.SOURCES))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        if batch.is_in(units):
+        if all(map(batch.is_in, (units, counts, details))):
             return
         arrived = ledger.prepare_lines(lines.standardize_stacked(rows, settings), assets, catalog)
-        if not batch.is_in(received):
-            arrived = received.append(arrived, batch)
-        reopened = materialize(late_lines.reopened_vehicles(arrived, received.read()))
-        recent = received.read(in_months(reopened.agg(F.min("first_open")).first()[0], None))
-        redone = late_lines.redone_units(reopened, recent, units.read_if_exists(), catalog, settings)
-        written = units.upsert(redone, late_lines.VEHICLE_MONTH, batch)
-        report(LIVE_LEDGER, batch=batch.number, lines_received=arrived.count(), units_stored=written.count())
+        arrived = materialize(arrived) if batch.is_in(received) else received.append(arrived, batch)
+
+        def of_its_vehicles(table: Table, months: Column | None = None) -> DataFrame | None:
+            stored = table.read_if_exists(months)
+            return stored and searched_for(stored, arrived, "vehicle_plate", nulls_match=True)
+
+        reopened = materialize(late_lines.reopened_vehicles(arrived, of_its_vehicles(details) or arrived))
+        recent = of_its_vehicles(received, in_months(reopened.agg(F.min("first_open")).first()[0], None))
+        redone = materialize(late_lines.redone_units(reopened, recent, of_its_vehicles(counts), catalog, settings))
+        # These writes change only reopened months, which a replay does not read, so any of them may come first.
+        written, *_ = side_by_side(
+            warehouse.spark,
+            lambda: units.upsert(redone, late_lines.VEHICLE_MONTH, batch).count(),
+            lambda: counts.upsert(late_lines.monthly_counts(redone), late_lines.VEHICLE_MONTH, batch),
+            lambda: batch.is_in(details) or details.append(late_lines.last_details(arrived), batch),
+        )
+        report(LIVE_LEDGER, batch=batch.number, lines_received=arrived.count(), units_stored=written)
 
     return start(warehouse, LIVE_LEDGER, landing, arriving, store)
 

@@ -7,7 +7,7 @@ from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import clean
 from fleetspark.operators.keyed import lookup, stack
 from fleetspark.plans import odometer
-from fleetspark.sources.tables import by_hash
+from fleetspark.sources.layouts import by_hash
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Batch, Landing, start
 
@@ -21,7 +21,7 @@ def start_odometer_alerts(warehouse: Warehouse, landing: Landing, settings: Sett
     Each vehicle's latest reading is kept in a table. Keyed stream state would hand all of a hot
     vehicle's rows in a batch to one task, unsorted.
     """
-    alerts, latest = warehouse.table(ALERTS), warehouse.table(LATEST_READINGS, by_hash(warehouse.spark, "vehicle_vin"))
+    alerts, latest = warehouse.table(ALERTS), warehouse.table(LATEST_READINGS, by_hash("vehicle_vin"))
     orders = landing.stream(warehouse.spark, "work_orders").withColumn("vehicle_vin", clean("vehicle_vin"))
 
     def store(arrivals: DataFrame, batch: Batch) -> None:

@@ -8,7 +8,7 @@ from fleetspark.functions.labels import PACKAGE_SERVICE
 from fleetspark.operators.keyed import lookup, stack
 from fleetspark.plans.catalog import with_terms
 from fleetspark.plans.warranty import SPARE_ON_VEHICLE, is_countable, with_age
-from fleetspark.sources.tables import by_hash
+from fleetspark.sources.layouts import by_hash
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Batch, Landing, start
 
@@ -50,7 +50,7 @@ def add_usage(units: DataFrame, stored: DataFrame | None, assets: DataFrame, cat
 
 def start_quota_usage(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch of ledger units to the quota table, reading and rewriting only the partitions it touches."""
-    table = warehouse.table(QUOTA_USAGE, by_hash(warehouse.spark, *SPARE_ON_VEHICLE))
+    table = warehouse.table(QUOTA_USAGE, by_hash(*SPARE_ON_VEHICLE))
     assets, catalog = warehouse.read("assets"), warehouse.read("part_catalog")
     units = landing.stream(warehouse.spark, "part_logs").select(*SPARE_ON_VEHICLE, "created_at", "delivery_date")
 

@@ -4,7 +4,7 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -41,6 +41,13 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
     return folder
 
 
+def wreck(file: Path) -> None:
+    """Make a file unreadable without changing its size or time, to show that nothing opens it."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def embedded_database(spark: SparkSession) -> str:
     """The address of a new Derby database inside Spark's own process; nothing listens on a port."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -50,19 +57,47 @@ def embedded_database(spark: SparkSession) -> str:
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     """Gathers, on leaving, the final operators of every query and write that this thread and its helpers ran."""
-    plans, mark = [], uuid.uuid4().hex
+    plans = []
+    with _executions(spark) as executions:
+        yield plans
+    for execution in executions:
+        tree, *operators = re.split(r"\n+(?=\(\d+\) )", execution.physicalPlanDescription())
+        final = tree.partition("== Initial Plan ==")[0]
+        plans.append("\n".join(operator for operator in operators if operator.split()[0] in final))
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[Callable[[str], int]]:
+    """Gives a function that tells, after leaving, how many rows were read from paths with some text in them."""
+    scans, store = [], spark._jsparkSession.sharedState().statusStore()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with _executions(spark) as executions:
+        yield lambda text: sum(count for description, count in scans if text in description)
+    for number in (execution.executionId() for execution in executions):
+        values = {entry._1(): entry._2() for entry in _each(store.executionMetrics(number))}
+        for node in (node for node in _each(store.planGraph(number).allNodes()) if node.name().startswith("Scan")):
+            counted = (metric for metric in _each(node.metrics()) if metric.name() == "number of output rows")
+            scans += [(node.desc(), int(values.get(rows.accumulatorId(), "0").replace(",", ""))) for rows in counted]
+
+
+@contextmanager
+def _executions(spark: SparkSession) -> Iterator[list]:
+    found, mark = [], uuid.uuid4().hex
     spark.sparkContext.setJobDescription(mark)
     try:
-        yield plans
+        yield found
     finally:
         spark.sparkContext.setJobDescription(None)
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList().iterator()
-    while executions.hasNext():
-        if (execution := executions.next()).description() == mark:
-            tree, *operators = re.split(r"\n+(?=\(\d+\) )", execution.physicalPlanDescription())
-            final = tree.partition("== Initial Plan ==")[0]
-            plans.append("\n".join(operator for operator in operators if operator.split()[0] in final))
+    spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    found += [execution for execution in _each(executions) if execution.description() == mark]
+
+
+def _each(collection) -> Iterator:
+    """The items of a Scala collection."""
+    items = collection.iterator()
+    while items.hasNext():
+        yield items.next()
 
 
 def promised_columns() -> dict[str, str]:

@@ -9,10 +9,10 @@ from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.plans.lines import SOURCES
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Landing
-from fleetspark.streaming.ledger import LIVE_LEDGER, start_ledger_sync
+from fleetspark.streaming.ledger import LIVE_LEDGER, RECEIVED_LINES, start_ledger_sync
 from tests.bruteforce.cells import read_time
 from tests.bruteforce.ledger import ledger_full_rebuild
-from tests.support import assert_same_rows, rows_of, write_rows
+from tests.support import assert_same_rows, rows_of, wreck, write_rows
 
 DECIDED = (*UNIT_ID, "customer_type", "bike_type", "total_no", "yearly_no", "warranty_coverage")
 
@@ -40,6 +40,20 @@ def test_a_late_line_leaves_the_files_of_earlier_months_alone(odd, tmp_path, del
     assert sorted(file.split("/")[-2] for file in files[0] & files[1]) == ["_partition=202501", "_partition=202502"]
 
 
+def test_a_batch_opens_no_line_or_unit_of_a_settled_month(odd, strained, tmp_path, deliver):
+    warehouse, line = Warehouse(strained, odd.folder, tmp_path), dict(vehicle_license_plate="Q 1 Q", sku="P-1")
+    early = [line | dict(row_id=month, created_at=f"1/{month}/2025", bike_type=f"H{month}") for month in (1, 3)]
+    deliver(warehouse, tmp_path / "landing", 0, {"service_items": early})
+    settled = {file: file.read_bytes() for name in (LIVE_LEDGER, RECEIVED_LINES) for file in (tmp_path / name).rglob("p*")}
+    for file in settled:
+        wreck(file)
+    deliver(warehouse, tmp_path / "landing", 1, {"service_items": [line | dict(row_id=5, created_at="1/5/2025")]})
+    for file, contents in settled.items():
+        file.write_bytes(contents)
+    units = warehouse.read(LIVE_LEDGER).select("row_id", "total_no", "bike_type")
+    assert len(settled) == 4 and sorted(units.collect()) == [(1, 1, "H1"), (3, 2, "H3"), (5, 3, "H3")]
+
+
 def test_only_a_detail_that_fills_backward_reopens_settled_months(odd, tmp_path, deliver):
     warehouse = Warehouse(odd.spark, odd.folder, tmp_path / "warehouse")
 

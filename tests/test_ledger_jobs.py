@@ -14,6 +14,7 @@ from fleetspark.plans.history import HistoryFilter, Period
 from fleetspark.plans.ledger import UNIT_ID, explode_units
 from fleetspark.queries.history import history_search
 from fleetspark.queries.tracking import tracking_stats
+from fleetspark.sources.loading import LOAD_ID, ROW_DIGEST
 from fleetspark.sources.warehouse import EmptyTableError, Warehouse
 from tests.bruteforce.cells import groups, ordered
 from tests.bruteforce.ledger import (
@@ -168,9 +169,9 @@ def test_a_dry_run_counts_the_same_and_writes_nothing(warehouse, tmp_path):
 
 def test_rejects_stay_raw_and_add_up(odd, warehouse):
     outcome, again = (sheets.append_typed(warehouse, warehouse.read("part_usage")) for _ in range(2))
-    assert again.figures == {"inserted": 0, "rejected": 0}
     raw = {row["row_id"]: row for row in odd.tables["part_usage"]}
-    rejects = rows_of(warehouse.read("typed_usage_rejects").drop("reject_column"))
+    assert again.figures == {"inserted": 0, "rejected": 0, "skipped": len(raw)}
+    rejects = rows_of(warehouse.read("typed_usage_rejects").drop("reject_column", LOAD_ID, ROW_DIGEST))
     assert outcome["inserted"] + outcome["rejected"] == len(raw)
     assert rejects and all(row == raw[row["row_id"]] for row in rejects)
 
@@ -248,7 +249,7 @@ def test_a_new_order_on_a_loaded_booking_counts_but_a_passed_over_one_does_not(o
     assert dict(warehouse.read(ledger.LEDGER).select("order_number", "total_no").collect()) == {"WO-1": 1, "WO-3": 2}
 
 
-def test_a_sync_scans_the_ledger_twice_and_a_dated_search_skips_other_months(odd, warehouse, capsys):
+def test_a_first_sync_scans_the_ledger_twice_and_a_dated_search_skips_other_months(odd, warehouse, capsys):
     with plans_run(odd.spark) as plans:
         ledger.sync_new_lines(warehouse)
     assert sum(len(re.findall(r"Location: .*part_logs\.parquet", plan)) for plan in plans) == 2

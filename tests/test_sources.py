@@ -16,8 +16,9 @@ from fleetspark.operators.parallel import side_by_side
 from fleetspark.session import shared_folder
 from fleetspark.sources.csv import CsvSnapshot, read_exports, with_types
 from fleetspark.sources.database import Database
+from fleetspark.sources.layouts import by_hash
 from fleetspark.sources.loading import append_new_keys
-from fleetspark.sources.tables import Table, by_hash
+from fleetspark.sources.tables import Table
 from tests.support import embedded_database
 
 AWKWARD = ["a,b", 'say "hi"', '"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", " padded\t", "nan"]
@@ -58,7 +59,7 @@ def test_a_failed_write_changes_nothing(spark, table, write):
 
 def test_upserts_replace_whole_keys(spark, tmp_path):
     initial = partial(pairs, spark, ("a", 1), ("a", 2), (None, 3), ("z", 0))
-    table = Table(spark, str(tmp_path), initial, by_hash(spark, "key"))
+    table = Table(spark, str(tmp_path), initial, by_hash("key"))
     table.upsert(pairs(spark, ("a", 4), ("b", 5)), ["key"], label=0)
     table.upsert(pairs(spark, ("b", 6), ("b", 7), (None, 8)), ["key"], label=1)
     expected = [("a", 4), ("b", 6), ("b", 7), ("z", 0), (None, 8)]
@@ -70,7 +71,7 @@ def test_upserts_replace_whole_keys(spark, tmp_path):
 
 
 def test_a_small_upsert_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
-    Table(spark, str(tmp_path), partition_by="id % 5").replace(spark.range(50).withColumn("new", F.lit(False)))
+    Table(spark, str(tmp_path), layout="id % 5").replace(spark.range(50).withColumn("new", F.lit(False)))
     table, change = Table(spark, str(tmp_path)), spark.range(7, 8).withColumn("new", F.lit(True))
     before = set(table.read().inputFiles())
     assert table.read_around(change).count() == 10

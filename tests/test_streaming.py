@@ -86,8 +86,8 @@ CASES = {
 class CrashingWarehouse(Warehouse):
     """Fails right after its first write has been published, before the stream can note the batch as done."""
 
-    def table(self, name, partition_by=None):
-        table = super().table(name, partition_by)
+    def table(self, name, layout=None):
+        table = super().table(name, layout)
         publish = table._publish
 
         def publish_and_crash(*details):
