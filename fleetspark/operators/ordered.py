@@ -126,14 +126,18 @@ class KeyedOrder:
     def __init__(
         self, sample: DataFrame, keys: Sequence[str], by: Sequence[str], ids: Sequence[str], count: int | None = None
     ):
-        self.keys = list(keys)
+        self.keys, self.ids = list(keys), list(ids)
         self.columns = [*by, *ids]
         self._key_hash = f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
         fields = [self._key_hash]
         for column in self.columns:
             fields += [f"isnull(`{column}`)", f"`{column}`"]
         self.position = F.expr(f"struct({', '.join(f'{field} AS f{place}' for place, field in enumerate(fields))})")
-        self._cuts = self._find_cuts(sample, ids, count)
+        slice_rows = int(sample.sparkSession.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
+        if count is None and is_small(sample):
+            count = estimated_bytes(sample) // _BYTES_PER_ROW
+        self.fits_one_slice = count is not None and count < slice_rows
+        self._cuts = [] if self.fits_one_slice else self._find_cuts(sample, slice_rows)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -201,23 +205,16 @@ class KeyedOrder:
         }
         return self.scan(rows, **measures).withColumns(filled).drop(*measures)
 
-    def _find_cuts(self, sample: DataFrame, ids: Sequence[str], count: int | None) -> list[tuple[int, str]]:
+    def _find_cuts(self, sample: DataFrame, slice_rows: int) -> list[tuple[int, str]]:
         """The sorted cuts, as key hash and position in JSON: every eighth of a key's sampled rows.
 
         Where the sample reaches its bound, slices grow instead of multiplying.
         """
-        conf = sample.sparkSession.conf
-        slice_rows = int(conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
-        max_slices = int(conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
-        small = is_small(sample)
-        if count is None and small:
-            count = estimated_bytes(sample) // _BYTES_PER_ROW
-        if count is not None and count < slice_rows:
-            return []
-        draw = draw_share("cut", *ids)
+        max_slices = int(sample.sparkSession.conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
+        draw = draw_share("cut", *self.ids)
         drawn = sample.where(draw < _SAMPLES_PER_SLICE / slice_rows)
         drawn = drawn.select(draw.alias("draw"), self.position.alias("position"))
-        if not small:
+        if not is_small(sample):
             drawn = drawn.repartition(_THINNING_TASKS, "draw")
         drawn = drawn.orderBy("draw").limit(_SAMPLES_PER_SLICE * max_slices).orderBy("position")
         positions = drawn.select("position.f0", F.to_json("position", _JSON_OPTIONS)).collect()

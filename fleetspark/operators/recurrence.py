@@ -2,7 +2,8 @@
 
 Whether a reading is taken depends on the previous result, which no window function can express.
 Everything else is worked out beforehand, as ranges of previous values for which the reading stands. The
-rows of each slice, which are bounded in number, are then gathered and folded by comparing and adding.
+steps of each slice, which are bounded in number, are then gathered and folded by comparing and adding, and
+the values are joined back to the rows. What a fold holds does not depend on how wide those are.
 
 The slices of a hot key run in parallel although each needs the result of the one before. A slice
 nearly always ends as it would from a fresh start, because it takes some reading on the way, or else
@@ -11,13 +12,14 @@ wrong guess until the chain is confirmed from end to end. The result is exact.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.operators.keyed import lookup
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder
 
@@ -49,12 +51,24 @@ class Step:
         return F.struct(self.reading.alias("reading"), *fields)
 
 
-def follow(rows: DataFrame, order: KeyedOrder, **passes: Step) -> DataFrame:
-    """Add one running value per pass. A pass may use those before it; all share one shuffle and sort."""
-    name = F.when(order.is_hot, F.to_json(F.struct(*order.slice_keys)))
+def follow(rows: DataFrame, order: KeyedOrder, shared: Sequence[str] = (), **passes: Step) -> DataFrame:
+    """Add one running value per pass.
+
+    The first pass may use any column. Later ones may use the values before them, the columns of the order, and the
+    ``shared`` ones. A table that is smaller than one slice takes all its columns along, which saves the join.
+    """
     rows = order.partition(rows)
-    for result, step in passes.items():
-        others = F.struct(*(column for column in rows.columns if column not in order.slice_keys))
+    if order.fits_one_slice:
+        return _fold(rows, order, rows.drop(*order.slice_keys).columns, passes).drop(SLICE)
+    rows = materialize(rows)
+    values = _fold(rows, order, [*order.columns, *shared], passes).select(*order.ids, *passes)
+    return lookup(rows.drop(SLICE), values, order.ids, nulls_match=True)
+
+
+def _fold(rows: DataFrame, order: KeyedOrder, carried: Sequence[str], passes: Mapping[str, Step]) -> DataFrame:
+    name = F.when(order.is_hot, F.to_json(F.struct(*order.slice_keys)))
+    for done, (result, step) in enumerate(passes.items()):
+        others = F.struct(*carried, *list(passes)[:done])
         gathered = F.collect_list(F.struct(order.position, step.packed().alias("step"), others.alias("row")))
         slices = rows.groupBy(*order.slice_keys).agg(F.sort_array(gathered).alias("_rows")).withColumn("_name", name)
         if order.has_hot_keys:
@@ -64,7 +78,7 @@ def follow(rows: DataFrame, order: KeyedOrder, **passes: Step) -> DataFrame:
         else:
             slices = slices.withColumn("_entry", F.lit(None).cast("long"))
         rows = _unfold(slices, order, result)
-    return rows.drop(SLICE)
+    return rows
 
 
 def _advance(value: Column, step: Column, takes: Column | bool = True) -> Column:

@@ -52,7 +52,8 @@ def repair_strictly(visits: DataFrame, assets: DataFrame, settings: Settings = D
         take_below=F.col("_imputed"),
     )
     capped = Step(reading=F.col("_raised"), gain=reach, take_above=F.col("_raised") - reach - 1)
-    repaired = only_in_history(follow(prepared, history, _imputed=imputed, _raised=raised, odometer_clean=capped))
+    passes = {"_imputed": imputed, "_raised": raised, "odometer_clean": capped}
+    repaired = only_in_history(follow(prepared, history, ["delta_micros"], **passes))
 
     repair = (
         F.when(F.equal_null("odometer_clean", "reading"), None)
