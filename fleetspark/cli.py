@@ -9,8 +9,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.config import Settings, load_settings
-from fleetspark.jobs import chains, exports, imports, ledger, service_items, sheets, tracking, work_orders
-from fleetspark.plans.history import FACETS, HistoryFilter, Period
+from fleetspark.jobs import chains, exports, imports, ledger, lookups, service_items, sheets, tracking, work_orders
+from fleetspark.plans.history import FACETS, LOOKUP_KEYS, HistoryFilter, Period
 from fleetspark.plans.lines import PART_USAGE, SOURCES
 from fleetspark.queries import catalogue
 from fleetspark.session import build_session
@@ -34,7 +34,7 @@ STREAMS = {
     "odometer": start_odometer_alerts,
     "roadside": start_roadside_sla,
 }
-FILTERS = (*FACETS, "warranty_coverage", "location_category", "order_pattern")
+FILTERS = (*FACETS, "warranty_coverage", "location_category", "order_number", "order_pattern")
 REPORT_OPTIONS = {
     "page": int,
     "page_size": int,
@@ -117,6 +117,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("ledger-reconcile", "append orders that the ledger lacks", plain(ledger.load_missing_orders))
     command("ledger-recalculate", "decide all stored units again", plain(ledger.recalculate))
     command("ledger-corrections", "merge corrected usage lines into the ledger", plain(ledger.merge_corrections))
+    command("ledger-serve", "load the units ingested on these days into the ledger for lookups", _serve, dated=True)
+    search = command("ledger-lookup", "list the served units of some vehicles, orders or spares", _look_up, dated=True)
+    search.add_argument("column", choices=LOOKUP_KEYS)
+    search.add_argument("values", nargs="+", metavar="VALUE")
     command("partner-extract", "publish the fleet partner's history", plain(ledger.publish_partner_extract))
     command("refresh", "repair the usage sheet, rebuild the ledger, publish the extract", plain(chains.refresh_ledger))
     nightly = command("nightly", "go from forms to ledger, resuming a run that stopped", _nightly)
@@ -125,7 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
     upload = command("usage-load", "append new order lines from a folder of CSV exports", _usage_load)
     upload.add_argument("folder")
     command("usage-backfill", "patch blank vehicle details in the usage sheet", plain(sheets.backfill_usage))
-    command("usage-typed", "append usage lines to a typed table, setting misfits aside", _usage_typed)
+    typed = command("usage-typed", "append usage lines to a typed table, setting misfits aside", _usage_typed)
+    typed.add_argument("--load", default=PART_USAGE, help="rows that a load of this name brought before are skipped")
     enrich = command("reenrich", "fill blank vehicle details from the asset list", _reenrich)
     enrich.add_argument("--sheets", nargs="+", choices=SOURCES, default=SOURCES)
     enrich.add_argument("--dry-run", action="store_true", help="only count; write nothing")
@@ -178,12 +183,20 @@ def _nightly(warehouse: Warehouse, args: argparse.Namespace, settings: Settings)
     chains.forms_to_ledger(warehouse, args.run_name, settings)
 
 
+def _serve(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
+    lookups.load_units(warehouse, ledger.decided_ledger(warehouse, settings).where(args.period.holds("ingested_at")))
+
+
+def _look_up(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> DataFrame:
+    return lookups.look_up(warehouse, args.column, args.values, args.period).orderBy("position")
+
+
 def _usage_load(warehouse: Warehouse, args: argparse.Namespace, settings: Settings) -> None:
     sheets.load_exports(warehouse, args.folder, settings=settings)
 
 
-def _usage_typed(warehouse: Warehouse, *_) -> None:
-    sheets.append_typed(warehouse, warehouse.read_declared(PART_USAGE))
+def _usage_typed(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> None:
+    sheets.append_typed(warehouse, warehouse.read_declared(PART_USAGE), load=args.load)
 
 
 def _reenrich(warehouse: Warehouse, args: argparse.Namespace, _: Settings) -> DataFrame:

@@ -5,7 +5,8 @@ command line.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from pyspark.sql.types import StructType
 from fleetspark.config import DEFAULTS, Settings, load_settings
 from fleetspark.functions.text import clean, loose_key
 from fleetspark.functions.times import time_literal
-from fleetspark.jobs import chains, ledger, service_items, sheets, tracking, work_orders
+from fleetspark.jobs import chains, ledger, lookups, service_items, sheets, tracking, work_orders
+from fleetspark.jobs.summaries import LedgerSummary
 from fleetspark.operators.keyed import stack, with_missing
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans.assets import VEHICLE_DETAILS
-from fleetspark.plans.history import Period
+from fleetspark.plans.history import LOOKUP_KEYS, Period
 from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.plans.tracking import LINE, STATUS
 from fleetspark.plans.warranty import DECISION_COLUMNS
@@ -146,6 +150,45 @@ def ledger_reconcile_missing(spark: SparkSession, data: str, settings: Settings
     return _appended_units(warehouse)
 
 
+def ledger_monthly_totals(spark: SparkSession, data: str) -> DataFrame:
+    """The stored ledger's units per vehicle, spare and month, from the summary that incremental loads count on from."""
+    return LedgerSummary(Warehouse.scratch(spark, data), ledger.LEDGER).catch_up().monthly_units()
+
+
+def ledger_key_lookup(
+    spark: SparkSession, data: str, night: datetime = datetime(2026, 1, 1), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The units of the vehicle, the order and the spare that staff edited last, as the served ledger gives them.
+
+    It is loaded with the units ingested before a night, and then with those from the day before that on.
+    """
+    warehouse, ingested = Warehouse.scratch(spark, data), F.col("ingested_at")
+    units = materialize(ledger.decided_ledger(warehouse, settings).select(*SCHEMAS[ledger.LEDGER].names, *_DECISION))
+    for load in (F.isnull(ingested) | (ingested < time_literal(night)), ingested >= time_literal(night - timedelta(1))):
+        lookups.load_units(warehouse, units.where(load))
+    latest = warehouse.read("tracking_edits").orderBy(F.desc("edited_at"), F.desc("edit_id")).take(1)
+
+    def look_up(column: str) -> DataFrame:
+        found = lookups.look_up(warehouse, column, [edit[column] for edit in latest])
+        return found.withColumn("lookup_by", F.lit(column))
+
+    return stack(side_by_side(spark, *(partial(look_up, column) for column in LOOKUP_KEYS))).select(
+        "lookup_by",
+        "log_id",
+        "position",
+        "hits",
+        "created_at",
+        "order_number",
+        "vehicle_plate",
+        "sku",
+        "item_name",
+        "service_location_name",
+        "final_price",
+        "odometer",
+        *_DECISION,
+    )
+
+
 def ledger_recalculate(spark: SparkSession, data: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored ledger after its warranty columns have been added and worked out."""
     warehouse = Warehouse.scratch(spark, data)
@@ -230,6 +273,14 @@ def ledger_append_with_rejects(spark: SparkSession, data: str) -> DataFrame:
     return rows.select("row_id", "loaded", "reject_column", "final_price")
 
 
+def typed_load_account(spark: SparkSession, data: str) -> DataFrame:
+    """What each load left in the typed table and its rejects: both line sheets, and the first of them once more."""
+    warehouse = Warehouse.scratch(spark, data)
+    for name in ("part_usage", "service_items", "part_usage"):
+        sheets.append_typed(warehouse, warehouse.read(name).withColumnRenamed("qty", "quantity"), load=name)
+    return sheets.load_account(warehouse)
+
+
 def tracking_status_upsert(spark: SparkSession, data: str, second_batch: datetime = datetime(2025, 7, 1)) -> DataFrame:
     """The tracking table after saving the edits before a time, and then the rest."""
     warehouse = Warehouse.scratch(spark, data)

@@ -1,6 +1,6 @@
 """Wear and reliability: how long spares last and how often vehicles need them."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from fleetspark.functions.times import time_literal
 from fleetspark.jobs.report import report
 from fleetspark.models import tire_life
 from fleetspark.operators.lineage import materialize
-from fleetspark.plans import wear
-from fleetspark.plans.history import UNFILTERED, HistoryFilter
+from fleetspark.plans import defects, wear
+from fleetspark.plans.history import UNFILTERED, HistoryFilter, Period
 from fleetspark.queries.inputs import Data, read_ledger_for, read_matching, read_table, read_work_orders
 from fleetspark.session import scratch_folder
 from fleetspark.sources.csv import CsvSnapshot
@@ -45,7 +45,8 @@ def tire_lifetime(
     delivery. With ``whole_histories``, the filters only choose which lives are shown.
     """
     if whole_histories:
-        lives = wear.part_lives(read_ledger_for(spark, data, criteria, settings), item_pattern, settings)
+        every_month = HistoryFilter(warranty_coverage=criteria.warranty_coverage)
+        lives = wear.part_lives(read_ledger_for(spark, data, every_month, settings), item_pattern, settings)
         lives = criteria.apply(lives, settings)
     else:
         lives = wear.part_lives(read_matching(spark, data, criteria, settings), item_pattern, settings)
@@ -104,6 +105,13 @@ def defect_pareto(spark: SparkSession, data: Data) -> DataFrame:
     return wear.defect_pareto(read_table(spark, data, "part_logs"))
 
 
+def defect_signals(
+    spark: SparkSession, data: Data, period: Period = Period(date(2024, 1, 1), date(2025, 12, 31))
+) -> DataFrame:
+    """Each model's quarterly delivery batches, and the spares that they need more often than their age explains."""
+    return defects.defect_signals(read_table(spark, data, "part_logs"), read_table(spark, data, "assets"), period)
+
+
 def mean_time_between_failures(spark: SparkSession, data: Data) -> DataFrame:
     """How many days each vehicle runs before it is back in a workshop."""
     return wear.days_between_visits(read_work_orders(spark, data, "vehicle_license_plate", "created_at"))

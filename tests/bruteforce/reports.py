@@ -1,5 +1,6 @@
 """Reports on the ledger, the fleet, tracking and roadside calls."""
 
+from collections import Counter
 from datetime import date, datetime
 from fractions import Fraction
 from itertools import pairwise
@@ -15,6 +16,7 @@ from tests.bruteforce.cells import (
     ordered,
     plate_key,
     quantile,
+    read_date,
     sheet,
     total,
     upper,
@@ -298,6 +300,36 @@ def defect_pareto(tables):
         }
 
 
+def defect_signals(tables):
+    months = [date(year, month, 1) for year in (2024, 2025) for month in range(1, 13)]
+    watched = {}
+    for key, (asset, *_) in groups(sheet(tables["assets"]), lambda row: plate_key(row["plate"])).items():
+        if key is not None and (delivered := read_date(asset["delivery_date"])):
+            batch = (asset["bike_type"] or "UNKNOWN").upper(), date(delivered.year, (delivered.month - 1) // 3 * 3 + 1, 1)
+            ages = {month: (month.year - delivered.year) * 12 + month.month - delivered.month for month in months}
+            watched |= {(key, month): (*batch, age) for month, age in ages.items() if age >= 0}
+    dated = (unit for unit in tables["part_logs"] if unit["created_at"])
+    fitted = {(plate_key(unit["vehicle_plate"]), month_of(unit), unit["sku"]) for unit in dated}
+    cases = [(*watched[key, month], sku) for key, month, sku in fitted if (key, month) in watched and sku is not None]
+    exposure = Counter((model, age) for model, _, age in watched.values())
+    usual = Counter((model, age, sku) for model, _, age, sku in cases)
+    for (model, quarter, sku), count in Counter((model, quarter, sku) for model, quarter, _, sku in cases).items():
+        ages = [age for *batch, age in watched.values() if batch == [model, quarter]]
+        expected = sum(usual[model, age, sku] / exposure[model, age] for age in ages)
+        flagged = count >= 3 and round((count - expected) / expected**0.5, 6) > 3
+        figures = dict(vehicle_months=len(ages), cases=count, expected=expected, ratio=count / expected)
+        yield dict(bike_type=model, delivery_quarter=quarter, sku=sku, flagged=flagged) | figures
+
+
+def ledger_key_lookup(tables):
+    units = ordered(warranty_coverage(tables), "log_id")
+    units.sort(key=lambda unit: (unit["created_at"] is not None, unit["created_at"]), reverse=True)
+    for edit in ordered(tables["tracking_edits"], "edited_at", "edit_id")[-1:]:
+        for column in ("vehicle_plate", "order_number", "sku"):
+            hits = [unit for unit in units if unit[column] == edit[column]]
+            yield from numbered([unit | dict(lookup_by=column, hits=len(hits)) for unit in hits])
+
+
 def workshop_monthly_cost(tables):
     for month, units in groups((unit for unit in logs(tables) if unit["created_at"]), month_of).items():
         whole = total(units, "final_price")
