@@ -9,7 +9,7 @@ The tree is sparse. Every window of words has an anchor, the place of its lowest
 equal windows have equal anchors, and neighbouring windows mostly share one. Only the suffixes that start
 at an anchor are leaves, about one in twenty, and each brings the words of its windows along. A deep node
 tells how far a repeat runs to the right; sorting its leaves by the words before them tells how far it runs
-to the left. No repeat as long as a window is missed. Words are compared by 32-bit hashes.
+to the left. No repeat as long as a window is missed. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,15 +38,15 @@ from fleetspark.llm.arrays import (
     runs,
 )
 from fleetspark.llm.exchange import PARCEL_SCHEMA, Parcels, by_shard, shards_for
-from fleetspark.llm.frames import once_per_worker, store, stores_result
+from fleetspark.llm.frames import once_per_worker, store, stores_result, unwrapped, wrapped
 from fleetspark.llm.words import Phrases, Words
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, stack
 
 # A leaf's windows begin at word ``start`` of the document, ``lead`` words before its suffix. Its items are
 # their words; a leaf without any is one window that is already known to repeat.
 _LEAF = np.dtype([("row_key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("lead", "<i2")])
-_LEAVES = Parcels(_LEAF, np.dtype("<u4"))
-_LEAVES_PER_BATCH = 20_000
+_LEAVES = Parcels(_LEAF, np.dtype("<u8"))
+_LEAVES_PER_BATCH = 10_000
 _SAMPLE_EVERY = 128
 _FEWEST_SAMPLES = 4
 _PREFIXES_PER_GROUP = 4
@@ -55,10 +55,14 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Passages count from ``window`` words. One task builds the subtrees of about ``group_size`` suffixes."""
+    """Passages count from ``window`` words. One task builds the subtrees of about ``group_size`` suffixes.
+
+    The groups are filled in ``passes``, which divides the disk needed at one time and changes no result.
+    """
 
     window: int = 50
-    group_size: int = 120_000
+    group_size: int = 80_000
+    passes: int = 2
 
     def __post_init__(self):
         if not 1 <= self.window <= np.iinfo(_LEAF["lead"]).max:
@@ -73,16 +77,19 @@ class TreeSettings:
 def remove_repeats(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Cut every word that lies in a window of words which a document with a smaller ``doc_id`` also has.
 
-    Words are runs of anything but ASCII white space, and all windows are judged on the input. Returns, for
-    each row, ``doc_id``, ``n_words``, ``n_removed``, the remaining ``text`` with its own spacing, and the
-    maximal ``removed`` passages as word positions, ends exclusive.
+    Words are runs of anything but ASCII white space, and all windows are judged on the input. Each row keeps its
+    other columns and has, in place of any with those names, the remaining ``text`` with its own spacing,
+    ``n_words``, ``n_removed``, and the maximal ``removed`` passages as word positions, ends exclusive.
 
-    Null text is empty. Rows with the same id, like repeats within one text, never count against each other.
-    A row without an id is neither earlier nor later than any other and stays whole.
+    Null text is empty, and an empty table gives no rows. Rows with the same id, like repeats within one text,
+    never count against each other. A row without an id is neither earlier nor later than any other and stays
+    whole. A text is held whole in its task, which takes some thirty times its size in memory.
     """
-    docs = docs.select(frames.doc_id(), frames.text(), frames.row_key())
-    marked = lookup(docs, repeated_spans(docs, settings), ["row_key"]).drop("row_key")
-    return marked.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, text string, removed {_SPANS}")
+    rows = wrapped(docs, frames.text(), frames.row_key()).withColumn("row", F.col("row").dropFields("text"))
+    marked = lookup(rows, repeated_spans(docs, settings), ["row_key"]).drop("row_key")
+    schema = f"{marked.select('row').schema.toDDL()}, text string, n_words long, n_removed long, removed {_SPANS}"
+    cut = marked.mapInArrow(_cut, schema)
+    return unwrapped(cut, **{name: F.col(name) for name in cut.columns[1:]})
 
 
 @stores_result
@@ -90,13 +97,18 @@ def repeated_spans(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     """The ``row_key`` of each document that repeats an earlier one, with the ``spans`` of words, which may overlap."""
     docs = docs.select(frames.row_key(), frames.doc_id(), frames.text()).dropna()
     groups, crowded = _plan_groups(docs, settings)
-    leaves = docs.mapInArrow(partial(_deal_leaves, settings, groups, crowded), PARCEL_SCHEMA)
-    spans = by_shard(leaves, groups).mapInArrow(partial(_find_repeats, settings), "row_key long, start int, end int")
+
+    def search(turn: int) -> DataFrame:
+        leaves = docs.mapInArrow(partial(_deal_leaves, settings, turn, groups, crowded), PARCEL_SCHEMA)
+        find = partial(_find_repeats, settings)
+        return store(by_shard(leaves, groups).mapInArrow(find, "row_key long, start int, end int"))
+
+    spans = stack(map(search, range(settings.passes)))
     return spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _plan_groups(docs: DataFrame, settings: TreeSettings) -> tuple[int, Callable[[], pd.Series]]:
-    """The number of groups, and the prefixes that must be lengthened, each with the id of a document that has it.
+    """The groups of a pass, and the prefixes that must be lengthened, each with the id of a document that has it.
 
     Suffixes are sampled from all documents. That steers only the balance, never the result. The prefixes
     number at most a few hundred per group.
@@ -104,14 +116,15 @@ def _plan_groups(docs: DataFrame, settings: TreeSettings) -> tuple[int, Callable
     schema = "doc_id long, prefixes array<long>, windows array<long>"
     sample = store(docs.mapInArrow(partial(_sample_leaves, settings), schema))
     sampled = sample.count()
-    groups = shards_for(docs.sparkSession, sampled * _SAMPLE_EVERY, settings.group_size)
+    groups = shards_for(docs.sparkSession, sampled * _SAMPLE_EVERY // settings.passes, settings.group_size)
     steps = F.posexplode(F.concat("prefixes", "windows")).alias("step", "hash")
     paths = sample.select("doc_id", F.size("windows").alias("windows"), steps).groupBy("hash")
     # The windows of a crowded anchor become leaves of their own.
     added = F.when(F.col("step") == len(settings.prefix_lengths) - 1, F.col("windows") - 1).otherwise(0)
     counts = paths.agg(F.count("*").alias("n"), F.min("doc_id").alias("id"), F.sum(added).alias("added"))
-    crowded = counts.where(F.col("n") >= max(_FEWEST_SAMPLES, sampled / groups / _PREFIXES_PER_GROUP)).toArrow()
-    leaves = (sampled + int(crowded["added"].to_numpy().sum())) * _SAMPLE_EVERY
+    too_many = max(_FEWEST_SAMPLES, sampled / settings.passes / groups / _PREFIXES_PER_GROUP)
+    crowded = counts.where(F.col("n") >= too_many).toArrow()
+    leaves = (sampled + int(crowded["added"].to_numpy().sum())) * _SAMPLE_EVERY // settings.passes
     by_hash = once_per_worker(docs.sparkSession, pd.Series, crowded["id"].to_numpy(), crowded["hash"].to_numpy())
     return shards_for(docs.sparkSession, leaves, settings.group_size), by_hash
 
@@ -164,9 +177,9 @@ def _sample_leaves(settings: TreeSettings, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _deal_leaves(
-    settings: TreeSettings, groups: int, crowded: Callable[[], pd.Series], batches: Iterator[pa.RecordBatch]
+    settings: TreeSettings, turn: int, groups: int, crowded: Callable[[], pd.Series], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each leaf to the group of its shortest prefix that is not crowded."""
+    """Send each leaf of this pass to the group of its shortest prefix that is not crowded."""
     seen, find = set(), crowded().index.get_indexer
     holders = np.append(crowded().to_numpy(), np.iinfo(np.int64).max)
     for chunk in chunks(batches, "text"):
@@ -186,11 +199,13 @@ def _deal_leaves(
         firsts = np.concatenate([suffixes.first[~pending], singles])
         leads = np.concatenate([(suffixes.anchor - suffixes.first)[~pending], np.zeros(len(singles), np.int64)])
         sizes = np.concatenate([suffixes.windows[~pending] + settings.window - 1, settings.window * ~settled])
-        shards = np.concatenate([prefixes[~pending], np.where(settled, suffixes.keys[owners], whole)]) % groups
+        routes = np.concatenate([prefixes[~pending], np.where(settled, suffixes.keys[owners], whole)])
+        due = np.flatnonzero(routes % settings.passes == turn)
+        firsts, leads, sizes, shards = firsts[due], leads[due], sizes[due], routes[due] // settings.passes % groups
         owners = suffixes.document_of(firsts)
         starts = firsts - suffixes.bounds[owners]
         heads = records(_LEAF, row_key=suffixes.keys[owners], doc_id=suffixes.ids[owners], start=starts, lead=leads)
-        symbols, order = suffixes.hashes.astype(np.uint32), grouping_order(shards)
+        symbols, order = suffixes.hashes, grouping_order(shards)
         for done in range(0, len(order), _LEAVES_PER_BATCH):
             some = order[done : done + _LEAVES_PER_BATCH]
             yield _LEAVES.pack(shards[some], heads.take(some), sizes[some], symbols[ranges(firsts[some], sizes[some])])
@@ -268,10 +283,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = pa.StructArray.from_arrays(places, ["start", "end"])
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "row": chunk["row"],
+                "text": binary_cells(kept, kept_bounds, pa.string()),
                 "n_words": words.sizes,
                 "n_removed": np.bincount(owners, ends - starts, len(chunk)).astype(np.int64),
-                "text": binary_cells(kept, kept_bounds, pa.string()),
                 "removed": list_cells(passages, np.bincount(owners, minlength=len(chunk))),
             }
         )

@@ -8,7 +8,7 @@ import pytest
 
 from fleetspark.llm import queries
 from fleetspark.llm.suffix_trees import TreeSettings, remove_repeats
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import sample_folder
 
 
@@ -56,6 +56,19 @@ def test_what_stays_keeps_its_spacing(session):
     assert dict(found.collect()) == {1: "a b c", 2: " x\ty\n\nz\n"}
 
 
+def test_texts_that_differ_in_one_word_lose_nothing_however_many_they_are(spark):
+    template = " ".join(f"t{number}" for number in range(49))
+    docs = spark.range(400_000).selectExpr("id AS doc_id", f"concat('{template} order', id) AS text")
+    assert remove_repeats(docs).where("n_removed > 0").isEmpty()
+
+
+def test_words_whose_hashes_share_32_bits_differ_and_other_columns_stay(session):
+    template = " ".join(f"t{number}" for number in range(49))
+    rows = [(1, f"{template} order93573", "en"), (2, f"{template} order322763", "de")]
+    found = remove_repeats(documents(session, rows)).select("doc_id", "text", "lang", *CLASHING)
+    assert sorted(found.collect()) == [(*row, *CLASHING) for row in rows]
+
+
 def test_no_documents_give_no_rows(session):
     assert remove_repeats(documents(session, [])).isEmpty()
 
