@@ -1,7 +1,7 @@
 """NumPy and Arrow idioms for the ragged data inside a task."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +97,18 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, size)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Only a few rows at a time become Python objects, as each may be large."""
+    for batch in batches:
+        for done in range(0, len(batch), 8):
+            yield from batch.slice(done, 8).to_pylist()
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 5000)):
+        yield pa.record_batch(list(zip(*some)), schema)
+
+
 def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """From batches that are sorted by an integer column, one batch for each of its values."""
     held, held_key = [], None

@@ -2,16 +2,23 @@
 
 As in Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016), an attacker is assumed to know how
 the string is put together: from words, dates, repeats, keyboard walks and spans that only brute force finds.
-Dynamic programming gives the cheapest such segmentation, in time linear in the string's length.
+Dynamic programming gives the cheapest such segmentation. No pattern is limited in length, and a string takes
+about forty bytes of memory for each of its characters.
 """
 
+import heapq
 import re
 import string
-from collections.abc import Iterable, Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 from math import comb, inf, log2
+from operator import attrgetter, eq
 from typing import NamedTuple
 
-from fleetspark.llm.words import substrings
+import numpy as np
+
+from fleetspark.llm.lexicon import Lexicon
 
 # Well-known passwords and the stand-ins that documentation uses, likeliest first.
 COMMON_WORDS = """
@@ -31,20 +38,27 @@ _KEY_PLACES = {
     if key != " "
 }
 _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+_TURN_BITS = log2(2 * len(_KEY_STEPS))
+# For two neighbouring keys: the step from one to the other, and whether the shift key changes.
+_KEY_MOVES = {
+    (one, other): (step, shifted != other_shifted)
+    for one, (row, column, shifted) in _KEY_PLACES.items()
+    for other, (other_row, other_column, other_shifted) in _KEY_PLACES.items()
+    if (step := (other_row - row, other_column - column)) in _KEY_STEPS
+}
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _LOOKALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
-_LETTER_RUN = re.compile(r"[a-z\x80-\U0010ffff]{2,}")
 _DAY, _MONTH, _YEAR = r"(?:[12]\d|3[01]|0?[1-9])", r"(?:1[0-2]|0?[1-9])", r"(?:19|20)?\d\d"
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 _DATE = re.compile("|".join("[-/._]?".join(order) for order in _DATE_ORDERS), re.ASCII)
 _FULL_YEAR = re.compile(r"(?:19|20)\d\d", re.ASCII)
 
 _SHORTEST_PATTERN = 3
-_LONGEST_PATTERN = 24
 _BITS_PER_SEGMENT = 2.0
-
-WORD_LENGTHS = range(2, _LONGEST_PATTERN + 1)
+# So many keys at one end of a walk may belong to what stands beside it; the other end may be anywhere.
+_LOOSE_KEYS = 3
+_NO_WORDS = np.empty((0, 3), np.int64)
 
 
 class Segment(NamedTuple):
@@ -57,73 +71,64 @@ class Segment(NamedTuple):
 class GuessModel:
     """``words`` are in lower case, the most frequent first, and rank after the ``COMMON_WORDS``.
 
-    An excerpt from a longer list maps each word to its place, from 1, among those that follow the ``COMMON_WORDS``.
+    Words of a dictionary that is too large to hold are passed with each value instead, ``listed`` as rows of
+    start, end and rank in its ``plain_spelling``, in order of start.
     """
 
-    def __init__(self, words: Iterable[str] | Mapping[str, int] = ()):
-        fitting = (word for word in (*COMMON_WORDS, *words) if len(word) in WORD_LENGTHS)
-        ranks = {word: rank for rank, word in enumerate(dict.fromkeys(fitting), 1)}
-        if isinstance(words, Mapping):
-            ranks |= {word: len(COMMON_WORDS) + place for word, place in words.items()}
-        self._word_bits = {word: log2(rank) for word, rank in ranks.items()}
-        self._openings = {word[:_SHORTEST_PATTERN] for word in self._word_bits}
+    def __init__(self, words: Iterable[str] = ()):
+        self._lexicon = Lexicon((word, rank) for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1))
 
-    def bits(self, value: str) -> float:
-        segments = self.segment(value)
-        return sum(segment.bits for segment in segments) + _BITS_PER_SEGMENT * max(len(segments) - 1, 0)
+    def bits(self, value: str, listed: np.ndarray = _NO_WORDS) -> float:
+        if len(value) < 2:
+            return sum(map(character_bits, value), 0.0)
+        return self._cheapest(value, listed)[0][-1] - _BITS_PER_SEGMENT
 
-    def segment(self, value: str) -> list[Segment]:
+    def segment(self, value: str, listed: np.ndarray = _NO_WORDS) -> list[Segment]:
         """The cheapest way to cover the value, each further segment costing a little extra."""
-        best, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
-        starting = {}
-        for pattern in self.patterns(value):
-            starting.setdefault(pattern.start, []).append(pattern)
-        brute = Segment("brute force", 0, 0, 0.0)
-        for place, character in enumerate(value):
-            # Either the cheapest brute-force span so far goes on, or a new one begins here.
-            if best[place] < best[brute.start] + brute.bits:
-                brute = brute._replace(start=place, bits=0.0)
-            brute = Segment(brute.kind, brute.start, place + 1, brute.bits + character_bits(character))
-            for segment in (*starting.get(place, ()), brute):
-                total = best[segment.start] + segment.bits + _BITS_PER_SEGMENT
-                if total < best[segment.end]:
-                    best[segment.end], last[segment.end] = total, segment
-        segments, end = [], len(value)
+        (best, starts, kinds), segments, end = self._cheapest(value, listed), [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(Segment(kinds[end], starts[end], end, best[end] - best[starts[end]] - _BITS_PER_SEGMENT))
+            end = starts[end]
         return segments[::-1]
 
-    def patterns(self, value: str) -> Iterator[Segment]:
-        """Every stretch that may be cheaper than by brute force."""
-        yield from self._words(value)
-        yield from self._repeats(value)
-        yield from _dates(value)
-        yield from _keyboard_walks(value)
-        yield from _sequences(value)
-
-    def _words(self, value: str) -> Iterator[Segment]:
-        lower = value.translate(_LOWER)
-        plain = lower.translate(_LOOKALIKES)
-        for start in range(len(value)):
-            longest = _LONGEST_PATTERN if plain[start : start + _SHORTEST_PATTERN] in self._openings else 2
-            for end in range(start + 2, min(len(value), start + longest) + 1):
-                if (bits := self._word_bits.get(plain[start:end])) is not None:
-                    swaps = sum(map(str.__ne__, lower[start:end], plain[start:end]))
-                    yield Segment("word", start, end, bits + swaps + _capital_bits(value[start:end]))
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for period in range(1, min(_LONGEST_PATTERN, len(value) // 2) + 1):
-            for run in re.finditer(rf"(?s)(.{{{period}}})\1++", value):
-                unit = run[1]
-                if unit not in (unit + unit)[1:-1]:
-                    yield Segment("repeat", *run.span(), self.bits(unit) + log2(len(run[0]) // period))
-
-
-def possible_words(value: str) -> set[str]:
-    """All words of letters that could bear on the value's bits."""
-    letters = _LETTER_RUN.findall(value.translate(_LOWER).translate(_LOOKALIKES))
-    return {word for run in letters for word in substrings(run, min(len(run), _LONGEST_PATTERN))}
+    def patterns(self, value: str, listed: np.ndarray = _NO_WORDS) -> Iterator[Segment]:
+        """Every stretch that may be cheaper than by brute force, in order of start."""
+        words = heapq.merge(self._lexicon.occurrences(plain_spelling(value)), (tuple(row.tolist()) for row in listed))
+        kinds = _words(value, words), self._repeats(value, listed), _dates(value), _keyboard_walks(value)
+        return heapq.merge(*kinds, _sequences(value, 1), _sequences(value, -1), key=attrgetter("start"))
+
+    def _cheapest(self, value: str, listed: np.ndarray) -> tuple[array, array, list[str]]:
+        """For each place, the least cost of the value up to there, and the start and kind of its last segment."""
+        best, starts = array("d", [0.0]) + array("d", [inf]) * len(value), array("i", [0]) * (len(value) + 1)
+        kinds, patterns = [""] * (len(value) + 1), self.patterns(value, listed)
+
+        def offer(kind: str, start: int, end: int, bits: float) -> None:
+            if (total := best[start] + bits + _BITS_PER_SEGMENT) < best[end]:
+                best[end], starts[end], kinds[end] = total, start, kind
+
+        pattern, brute_start, brute_bits = next(patterns, None), 0, 0.0
+        for place, character in enumerate(value):
+            while pattern and pattern.start == place:
+                offer(*pattern)
+                pattern = next(patterns, None)
+            # Either the cheapest brute-force span so far goes on, or a new one begins here.
+            if best[place] < best[brute_start] + brute_bits:
+                brute_start, brute_bits = place, 0.0
+            brute_bits += character_bits(character)
+            offer("brute force", brute_start, place + 1, brute_bits)
+        return best, starts, kinds
+
+    def _repeats(self, value: str, listed: np.ndarray) -> Iterator[Segment]:
+        word_starts = listed[:, 0].copy()
+        for start, period, times in sorted(_repetitions(value)):
+            words = listed[slice(*word_starts.searchsorted((start, start + period)))]
+            unit = self.bits(value[start : start + period], words[words[:, 1] <= start + period] - (start, start, 0))
+            yield Segment("repeat", start, start + period * times, unit + log2(times))
+
+
+def plain_spelling(value: str) -> str:
+    """The value in lower case, with letters for the digits and symbols that look like them."""
+    return value.translate(_LOWER).translate(_LOOKALIKES)
 
 
 def character_bits(character: str) -> float:
@@ -133,6 +138,47 @@ def character_bits(character: str) -> float:
     return log2(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
+def _words(value: str, occurrences: Iterable[tuple[int, int, int]]) -> Iterator[Segment]:
+    for start, end, rank in occurrences:
+        word = value[start:end]
+        swaps = sum(ord(character) in _LOOKALIKES for character in word)
+        yield Segment("word", start, end, log2(rank) + swaps + _capital_bits(word))
+
+
+def _repetitions(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, the unit's length and the number of units of each maximal run of two or more equal units.
+
+    Such a run includes two neighbouring multiples of its period, so only those places are compared. Where they
+    lie in a run whose period divides this one, they are passed over.
+    """
+    known_period, known_end = np.ones(len(value), np.int32), np.zeros(len(value), np.int32)
+    for period in range(1, len(value) // 2 + 1):
+        equal, number = bytes(map(eq, value[::period], value[period::period])), 0
+        while (number := equal.find(1, number)) >= 0:
+            place = number * period
+            if place + period < known_end[place] and period % known_period[place] == 0:
+                end = int(known_end[place])
+            else:
+                start = place - _agreement(value, place, period, -1)
+                end = place + period + _agreement(value, place, period, 1)
+                if end - start >= 2 * period and value.find(value[start : start + period], start + 1) == start + period:
+                    known_period[start:end], known_end[start:end] = period, end
+                    yield start, period, (end - start) // period
+            number = (end - 1) // period
+
+
+def _agreement(value: str, place: int, period: int, direction: int) -> int:
+    """For how many characters after or before a place the value equals itself a period later."""
+    room, agreed, step = len(value) - place - period if direction > 0 else place, 0, 1
+    while step := min(step, room - agreed):
+        start = place + agreed if direction > 0 else place - agreed - step
+        if value.startswith(value[start : start + step], start + period):
+            agreed, step = agreed + step, 2 * step
+        else:
+            room, step = agreed + step - 1, step // 2
+    return agreed
+
+
 def _capital_bits(word: str) -> float:
     capitals = sum(map(str.isupper, word))
     if not capitals:
@@ -152,26 +198,25 @@ def _dates(value: str) -> Iterator[Segment]:
 
 def _keyboard_walks(value: str) -> Iterator[Segment]:
     """A walk costs its first key and its length, each new direction, and each change of the shift key."""
-    places = [_KEY_PLACES.get(character) for character in value]
-    for start in range(len(value)):
-        bits, direction = log2(len(_KEY_PLACES)), None
-        for end in range(start + 2, min(len(value), start + _LONGEST_PATTERN) + 1):
-            before, key = places[end - 2], places[end - 1]
-            step = before and key and (key[0] - before[0], key[1] - before[1])
-            if step not in _KEY_STEPS:
-                break
-            bits += (step != direction) * log2(len(_KEY_STEPS) * 2) + 2 * (key[2] != before[2])
-            direction = step
-            if end - start >= _SHORTEST_PATTERN:
-                yield Segment("keyboard walk", start, end, bits + log2(end - start))
-
-
-def _sequences(value: str) -> Iterator[Segment]:
+    adjoins = bytes(map(_KEY_MOVES.__contains__, pairwise(value)))
+    for walk in re.finditer(b"\1{%d,}" % (_SHORTEST_PATTERN - 1), adjoins):
+        first, last = walk.start(), walk.end() + 1
+        moves = pairwise([(None, False), *map(_KEY_MOVES.get, pairwise(value[first:last]))])
+        costs = ((step != before) * _TURN_BITS + 2 * shifts for (before, _), (step, shifts) in moves)
+        spent = array("d", accumulate(costs))
+        for start in range(first, last - _SHORTEST_PATTERN + 1):
+            opening = log2(len(_KEY_PLACES)) + _TURN_BITS + 2 * _KEY_MOVES[value[start], value[start + 1]][1]
+            shortest = start + _SHORTEST_PATTERN
+            for end in range(shortest if start <= first + _LOOSE_KEYS else max(shortest, last - _LOOSE_KEYS), last + 1):
+                onward = spent[end - 2 - first] - spent[start - first]
+                yield Segment("keyboard walk", start, end, opening + onward + log2(end - start))
+
+
+def _sequences(value: str, step: int) -> Iterator[Segment]:
     """Characters that count up or down, such as ``abcd`` or ``987``."""
-    for step in (1, -1):
-        start = 0
-        for end in range(1, len(value) + 1):
-            if end == len(value) or ord(value[end]) - ord(value[end - 1]) != step:
-                if end - start >= _SHORTEST_PATTERN:
-                    yield Segment("sequence", start, end, character_bits(value[start]) + 1 + log2(end - start))
-                start = end
+    start = 0
+    for end in range(1, len(value) + 1):
+        if end == len(value) or ord(value[end]) - ord(value[end - 1]) != step:
+            if end - start >= _SHORTEST_PATTERN:
+                yield Segment("sequence", start, end, character_bits(value[start]) + 1 + log2(end - start))
+            start = end

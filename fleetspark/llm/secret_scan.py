@@ -2,26 +2,27 @@
 
 Three base patterns count whatever they match. Beyond them, any value that stands where a credential would
 counts if it is hard to guess, which tells a real password from a placeholder or an ordinary word.
+
+The few possible secrets are taken out of the texts, meet the dictionary in a join, and return with their cost.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetspark.llm import frames
-from fleetspark.llm.arrays import chunks
-from fleetspark.llm.frames import once_per_worker, store
-from fleetspark.llm.guesses import COMMON_WORDS, WORD_LENGTHS, GuessModel, possible_words
+from fleetspark.llm.arrays import batches_of, rows_of
+from fleetspark.llm.frames import store, stores_result, wrapped
+from fleetspark.llm.guesses import COMMON_WORDS, GuessModel, plain_spelling
+from fleetspark.llm.lexicon import read_with
 from fleetspark.llm.words import count_words, is_letter
-from fleetspark.operators.lineage import temporary_steps
-
-Dictionary = Sequence[str] | Mapping[str, int]
+from fleetspark.operators.keyed import lookup
+from fleetspark.operators.ordered import KeyedOrder, row_number
 
 CREDENTIAL = "credential"
 REDACTED = "[REDACTED]"
@@ -37,118 +38,137 @@ BASE_PATTERNS = {
 
 # Where credentials stand: assigned to a telling name, stated in prose, in an HTTP header, or inside a URL.
 _NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[_ -]?key)"
+# A value without quotes goes on over a comma or semicolon, unless that ends the phrase or another setting follows.
+_BARE = r"""((?:[^\s"',;]++|[,;]++(?![\s"']|\Z|\w++[:=]))++)"""
 _CONTEXTS = [
-    re.compile(rf"""(?ai){_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""),
-    re.compile(rf"""(?ai){_NAME} is ["']?(?=[^\s"',;]*\d)([^\s"',;]+)"""),
+    re.compile(rf"""(?ai){_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|{_BARE})"""),
+    re.compile(rf"""(?ai){_NAME} is ["']?(?=[^\s"']*\d){_BARE}"""),
     re.compile(r"(?a)(?:Bearer|Authorization: Basic) (?=\S*[\d=])([\w.~+/=-]+)"),
     re.compile(r"://[^\s:/@]*:([^\s/@]+)@"),
 ]
 # Variables, templates and calls in source code, and this module's own marker.
-_NO_LITERAL = re.compile(r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|\[.*\]\W*|[A-Za-z_.]+[(\[](?:[\w.]*[)\]])?")
+_NO_LITERAL = re.compile(
+    r"\$\{[\w.:-]++\}|\$[A-Z_]++|[{<\[]++[A-Za-z_. -]++[}>\]]++\W*+|[A-Za-z_.]++[(\[](?:[\w.]*+[)\]])?"
+)
 # Every text with a match has one of these. Arrow finds them far faster than Python could.
 _HINT = rf"(?i:{_NAME})|Bearer|Authorization|://[^\s:/@]*:[^\s/@]+@|AKIA|[0-9a-f]{{24}}"
 
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64()}))
-# Spark's increasing ids leave room for so many rows in each partition.
-_PARTITION_BITS = 33
+_KINDS = [*BASE_PATTERNS, CREDENTIAL]
+_SUSPECTS = pa.schema(
+    {"text_key": pa.int64(), "start": pa.int32(), "kind": pa.int32(), "end": pa.int32(), "value": pa.string()}
+)
 
 
-@temporary_steps()
-def learn_dictionary(docs: DataFrame) -> dict[str, int]:
-    """The dictionary for these documents: the words inside their possible secrets, each with its rank.
+@stores_result
+def learn_dictionary(docs: DataFrame) -> DataFrame:
+    """Every ``word`` that recurs in the texts, with its ``rank`` among an attacker's guesses, the commonest first.
 
-    An attacker is taken to try all words that recur in the texts, the commonest first. They are ranked in a
-    table, and a join picks out those that a scan of the same documents can ask for.
+    A string that occurs once is no word, or every secret of letters would be one. Ties go by spelling, repeated
+    rows count each time, and null texts add nothing.
     """
     counts, word = count_words(docs, frames.text(), is_letter, lower=True), F.col("word")
-    counts = counts.where((F.col("count") > 1) & F.length(word).isin(*WORD_LENGTHS) & ~word.isin(COMMON_WORDS))
-    ranked = store(counts.orderBy(F.desc("count"), word).select(word, F.monotonically_increasing_id().alias("id")))
-    part, place = F.shiftright("id", _PARTITION_BITS), F.col("id") % (1 << _PARTITION_BITS)
-    sizes = dict(sorted(ranked.groupBy(part).count().collect()))
-    firsts = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
-    asked = docs.select(frames.text()).mapInArrow(_words_in_values, "word string").distinct()
-    found = store(ranked.join(asked, "word", "left_semi")).select(word, part, place).collect()
-    return {word: firsts[part] + place for word, part, place in found}
+    recurring = counts.where((F.col("count") > 1) & (F.length(word) > 1) & ~word.isin(COMMON_WORDS))
+    words = store(recurring.select(word, (-F.col("count")).alias("rarity")))
+    ranked = KeyedOrder(words, [], ["rarity"], ["word"]).scan(words, rank=row_number())
+    return ranked.select(word, (F.col("rank") + len(COMMON_WORDS)).alias("rank"))
 
 
-def scan(docs: DataFrame, dictionary: Dictionary = (), min_bits: float = MIN_BITS) -> DataFrame:
+def scan(docs: DataFrame, dictionary: DataFrame | None = None, min_bits: float = MIN_BITS) -> DataFrame:
     """For each row, its ``doc_id`` and the ``findings`` in its whole text, by start and then by kind.
 
     A finding has a ``kind``, its ``start`` and exclusive ``end`` in code points, and the ``bits`` that it takes
-    to guess. Findings of different kinds may overlap. A null or empty text has none, and ids play no part.
+    to guess with the ``dictionary`` of ``learn_dictionary``. Findings may overlap. A null or empty text has none,
+    ids play no part, and an empty table gives no rows. A value of any length is scored whole, which takes its task
+    about a hundred times the value's size in memory.
     """
-    find = _for_hinted_texts(docs, dictionary, min_bits, _list_findings, _FINDINGS)
-    return docs.select(frames.doc_id(), find(frames.text()).alias("findings"))
+    found = lookup(docs.select(frames.doc_id(), _text_key()), _findings(docs, dictionary, min_bits), ["text_key"])
+    return found.select("doc_id", F.ifnull("findings", F.array()).alias("findings"))
 
 
-def redact(docs: DataFrame, dictionary: Dictionary = (), min_bits: float = MIN_BITS) -> DataFrame:
+def redact(docs: DataFrame, dictionary: DataFrame | None = None, min_bits: float = MIN_BITS) -> DataFrame:
     """The same rows and columns, with ``REDACTED`` in place of what ``scan`` finds. Null text stays null.
 
-    Where a text changes, a column ``n_chars`` is brought up to date.
+    Where a text changes, a column ``n_chars`` is brought up to date. Texts without a hint of a secret are not shuffled.
     """
-    clean = _for_hinted_texts(docs, dictionary, min_bits, _replace_findings, pa.string())(frames.text())
-    changed = {"text": F.coalesce(clean, "text")}
+    hinted = F.arrow_udf(_has_hint, "boolean")(frames.text())
+    found = lookup(wrapped(docs.where(hinted), _text_key()), _findings(docs, dictionary, min_bits), ["text_key"])
+    clean = F.arrow_udf(_without_findings, "string")(F.col("row.text"), "findings")
+    row = F.col("row").withField("text", F.coalesce(clean, "row.text"))
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.coalesce(F.length(clean), "n_chars")
-    return docs.withColumns(changed)
+        row = row.withField("n_chars", F.coalesce(F.length(clean), "row.n_chars"))
+    return found.select(row.alias("row")).select("row.*").union(docs.where(~hinted))
 
 
 def find_secrets(text: str, model: GuessModel, min_bits: float = MIN_BITS) -> list[dict]:
-    """The base matches, leftmost first within each kind, and the hard-to-guess values that they do not cover."""
-    spans = [
-        (*match.span(match.lastindex), kind)
-        for kind, (pattern, shortest) in BASE_PATTERNS.items()
+    """The findings of ``scan`` in one text, with a model that holds its whole dictionary."""
+    suspects = ((start, _KINDS[kind], end, model.bits(text[start:end])) for start, kind, end in sorted(_suspects(text)))
+    return [
+        {"kind": kind, "start": start, "end": end, "bits": bits}
+        for start, kind, end, bits in suspects
+        if kind != CREDENTIAL or bits >= min_bits
+    ]
+
+
+def _suspects(text: str) -> set[tuple[int, int, int]]:
+    """The start, kind and end of the base matches, and of the values in a credential's place that those leave open."""
+    spans = {
+        (match.start(match.lastindex), kind, match.end(match.lastindex))
+        for kind, (pattern, shortest) in enumerate(BASE_PATTERNS.values())
         for match in pattern.finditer(text)
         if len(match[match.lastindex]) >= shortest
-    ]
-    bits = {(start, end): model.bits(text[start:end]) for start, end in {span[:2] for span in spans}}
+    }
     covered = bytearray(len(text))
-    for start, end in bits:
+    for start, _, end in spans:
         covered[start:end] = b"\1" * (end - start)
-    for context in _CONTEXTS:
-        for match in context.finditer(text):
-            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-            if 0 in covered[start:end] and not _NO_LITERAL.fullmatch(value) and (cost := model.bits(value)) >= min_bits:
-                spans.append((start, end, CREDENTIAL))
-                bits[start, end], covered[start:end] = cost, b"\1" * (end - start)
-    spans.sort(key=lambda span: span[0])
-    return [{"kind": kind, "start": start, "end": end, "bits": bits[start, end]} for start, end, kind in spans]
-
-
-def _words_in_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    patterns = [*(pattern for pattern, _ in BASE_PATTERNS.values()), *_CONTEXTS]
-    for chunk in chunks(batches, "text"):
-        texts = chunk["text"].filter(pc.match_substring_regex(chunk["text"], _HINT)).to_pylist()
-        values = {match[match.lastindex] for text in texts for pattern in patterns for match in pattern.finditer(text)}
-        words = {word for value in values for word in possible_words(value)}
-        yield pa.record_batch({"word": pa.array(list(words), pa.string())})
-
-
-def _for_hinted_texts(
-    docs: DataFrame, dictionary: Dictionary, min_bits: float, report: Callable, kind: pa.DataType
-) -> Callable[[Column], Column]:
-    """A column function that gives ``report(text, findings)``. Only texts with a hint are read in Python."""
-    model = once_per_worker(docs.sparkSession, GuessModel, dictionary)
-
-    def examine(texts: pa.Array) -> pa.Array:
-        reports = [report("", [])] * len(texts)
-        for place in pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist():
-            text = texts[place].as_py()
-            reports[place] = report(text, find_secrets(text, model(), min_bits))
-        return pa.array(reports, kind)
-
-    return F.arrow_udf(examine, from_arrow_type(kind))
-
-
-def _list_findings(text: str, findings: list[dict]) -> list[dict]:
-    return findings
-
-
-def _replace_findings(text: str, findings: list[dict]) -> str | None:
-    """One marker for each run of overlapping findings; null if there is nothing to change."""
-    parts, done = [], 0
-    for finding in findings:
-        if finding["start"] >= done:
-            parts += [text[done : finding["start"]], REDACTED]
-        done = max(done, finding["end"])
-    return "".join([*parts, text[done:]]) if findings else None
+    for start, end in (match.span(match.lastindex) for context in _CONTEXTS for match in context.finditer(text)):
+        if 0 in covered[start:end] and not _NO_LITERAL.fullmatch(text, start, end):
+            spans.add((start, _KINDS.index(CREDENTIAL), end))
+    return spans
+
+
+@stores_result
+def _findings(docs: DataFrame, dictionary: DataFrame | None, min_bits: float) -> DataFrame:
+    """The ``text_key`` of each distinct text that has ``findings``."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in rows_of(batch.filter(_has_hint(batch["text"])) for batch in batches):
+            for start, kind, end in _suspects(row["text"]):
+                yield row["text_key"], start, kind, end, row["text"][start:end]
+
+    texts = docs.select(_text_key(), frames.text())
+    suspects = texts.mapInArrow(lambda batches: batches_of(extract(batches), _SUSPECTS), from_arrow_schema(_SUSPECTS))
+    suspects = store(suspects)
+    words = docs.sparkSession.createDataFrame([], "word string, rank long") if dictionary is None else dictionary
+    costs = read_with(words, suspects.select("value"), GuessModel().bits, pa.float64(), plain_spelling)
+    scored = lookup(suspects.withColumn("key", F.xxhash64("value")).drop("value"), costs, ["key"])
+    accepted = scored.where((F.col("kind") < len(BASE_PATTERNS)) | (F.col("result") >= min_bits))
+
+    def named(found: Column) -> Column:
+        kind = F.get(F.lit(_KINDS), found.kind).alias("kind")
+        return F.struct(kind, found.start.alias("start"), found.end.alias("end"), found.result.alias("bits"))
+
+    in_order = F.sort_array(F.collect_set(F.struct("start", "kind", "end", "result")))
+    return accepted.groupBy("text_key").agg(F.transform(in_order, named).alias("findings"))
+
+
+def _text_key() -> Column:
+    return F.xxhash64(frames.text()).alias("text_key")
+
+
+def _has_hint(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, _HINT).fill_null(False)
+
+
+def _without_findings(texts: pa.Array, findings: pa.Array) -> pa.Array:
+    """One marker for each run of overlapping findings; null where there is nothing to change."""
+
+    def replace(text: str, found: list[dict]) -> str:
+        parts, done = [], 0
+        for finding in found:
+            if finding["start"] >= done:
+                parts += [text[done : finding["start"]], REDACTED]
+            done = max(done, finding["end"])
+        return "".join([*parts, text[done:]])
+
+    pairs = zip(texts, findings.to_pylist())
+    return pa.array([replace(text.as_py(), found) if found else None for text, found in pairs], pa.string())

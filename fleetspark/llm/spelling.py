@@ -13,7 +13,6 @@ commonest, so no pair of words becomes a row.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm import frames
+from fleetspark.llm.arrays import batches_of, rows_of
 from fleetspark.llm.exchange import shards_for
 from fleetspark.llm.frames import store, stores_result
 from fleetspark.operators.keyed import lookup
@@ -121,9 +121,7 @@ def _digested_rotations(ranked: DataFrame) -> DataFrame:
                 yield 2 * _TERMINATOR + after[place + 1] + before[place], kind, rank
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for row in batch.to_pylist() for entry in entries_of(**row))
-        while some := list(islice(entries, 10_000)):
-            yield pa.record_batch(list(zip(*some)), _ROTATIONS)
+        return batches_of((entry for row in rows_of(batches) for entry in entries_of(**row)), _ROTATIONS)
 
     long_words = ranked.where(F.length("word") > _SPELLED_OUT).select("word", "rank")
     return long_words.mapInArrow(rotate, "prefix binary, kind int, rank long")

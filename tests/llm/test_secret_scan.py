@@ -49,8 +49,29 @@ def test_no_segmentation_is_cheaper():
         assert MODEL.bits(value) == pytest.approx(cheapest(0) - 2)
 
 
+def test_every_repeat_is_found_whatever_its_period():
+    draws = random.Random(4)
+    for value in ("".join(draws.choices(["a", "b", "ab", "aab" * 3], k=draws.randint(1, 14))) for _ in range(300)):
+        expected = set()
+        for period in range(1, len(value) // 2 + 1):
+            for run in re.finditer(f"1{{{period},}}", "".join(str(int(a == b)) for a, b in zip(value, value[period:]))):
+                if (unit := value[run.start() :][:period]) not in (unit + unit)[1:-1]:
+                    expected.add((run.start(), run.start() + (len(run[0]) // period + 1) * period))
+        assert {(start, end) for kind, start, end, _ in MODEL.patterns(value) if kind == "repeat"} == expected
+
+
+@pytest.mark.parametrize("length", [24, 25, 400])
+def test_long_units_words_and_walks_are_one_segment(length):
+    unit = "".join(random.Random(length).choices(string.ascii_lowercase, k=length))
+    walk = "1234567890poiuytrewqasdfghjkl"
+    assert MODEL.bits(unit * 4) == pytest.approx(MODEL.bits(unit) + 2)
+    assert GuessModel([unit]).bits(unit) < 6 and [found.kind for found in MODEL.segment(walk)] == ["keyboard walk"]
+
+
 ADDED = {
     "pwd: Zq8!vK3#pLm2 next": ["Zq8!vK3#pLm2"],
+    "pwd: Zq8!;vK3#pLm2x, and pwd: {Zq8!vK3#pLm2}": ["Zq8!;vK3#pLm2x", "{Zq8!vK3#pLm2}"],
+    "Server=db;Pwd=Zq8!vK3#pLm2;Timeout=30": ["Zq8!vK3#pLm2"],
     'PASSWORD = "kq7Zp2x!9 #Vb"': ["kq7Zp2x!9 #Vb"],
     "my passphrase is vT9mq2Xz7Lk, thanks": ["vT9mq2Xz7Lk"],
     "postgres://app:h7Gq!x92LpZ@db.example.com/main": ["h7Gq!x92LpZ"],
@@ -84,6 +105,22 @@ def test_a_very_long_value_is_scored_whole():
     assert finding["end"] == 50_004 and 80_000 < finding["bits"] < 100_000
 
 
+def test_the_query_scores_long_values_and_words_like_a_model_in_memory(session, tmp_path):
+    draws = random.Random(5)
+    word, noise = ("".join(draws.choices(string.ascii_lowercase, k=length)) for length in (3000, 60_000))
+    texts = [f"pwd={noise}{word}{noise[:99]}", f"pwd=[{']' * 100_000}a", f"{word} {word}"]
+    documents(session, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(session, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [find_secrets(text, GuessModel(sorted(["pwd", word]))) for text in texts]
+    assert [row.max_guess_bits for row in found] == [own[0]["bits"] if own else None for own in expected]
+    assert found[0].max_guess_bits < 4.71 * 60_099 + 20
+
+
+def test_the_query_on_no_documents_gives_no_rows(session, tmp_path):
+    documents(session, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.secret_findings(session, str(tmp_path)).isEmpty()
+
+
 def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
