@@ -76,10 +76,10 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page's address. The model learns from the addresses that have a known unwanted word."""
+    """Whether to allow each page's address. The model learns which addresses lead to text with unwanted words."""
     pages = read(spark, folder, "pages")
-    segmented = url_filter.segment_urls(pages, url_filter.learn_words(pages))
-    judged = url_filter.judge(segmented, url_filter.train(segmented, url_filter.has_any()), URL_RULES)
+    segmented = url_filter.segment_urls(pages, url_filter.learn_words(pages), url_filter.mentions())
+    judged = url_filter.judge(segmented, url_filter.train(segmented, F.col("unwanted")), URL_RULES)
     words = F.array_join("tokens", " ").alias("words")
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_odds", words)
 

@@ -1,11 +1,13 @@
 """Judging web addresses: by rules where one fits, else by the words that their host and path are made of.
 
 Host names run words together. The Viterbi algorithm splits them into the words that are likeliest under a
-unigram model of the crawl's own text, and multinomial naive Bayes weighs those words.
+unigram model of the crawl's own text, and multinomial naive Bayes weighs those words. It learns from pages
+that are labelled, by hand or by their text, and so can judge an address before its page is fetched.
 """
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -15,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.frames import once_per_worker, scratch_steps, store, stores_result
-from fleetspark.llm.words import count_words, is_letter, substrings
+from fleetspark.llm.lexicon import Lexicon, read_with
+from fleetspark.llm.words import count_words, is_letter
 from fleetspark.operators.keyed import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words typical of gambling, adult, drug, piracy and advertising sites, to label examples where none are given.
+# Words typical of gambling, adult, drug, piracy and advertising sites, to label pages where no labels are given.
 UNWANTED_WORDS = (
     *("casino", "poker", "bets", "betting", "gambling", "jackpot", "roulette"),
     *("adult", "porn", "xxx", "escort"),
@@ -29,7 +32,7 @@ UNWANTED_WORDS = (
     *("ads", "spam", "clickbait", "payday"),
 )
 
-_LONGEST_WORD = 24
+_LETTER_COST = math.log(10)
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 _MARKUP = r"<[^<>]*+>|&#?\w++;"
 
@@ -45,29 +48,43 @@ class NaiveBayes:
 class Segmenter:
     """Splits a run of letters into its likeliest words. An unknown word is ten times less likely per letter.
 
-    Given the ``total`` of all words, the ``counts`` need cover only those that occur in the letters.
+    Where the model is too large to hold, give only the ``total`` of its counts, and ``split`` each run with the
+    words that occur in it.
     """
 
     def __init__(self, counts: Mapping[str, int], total: int | None = None):
         self._unknown = math.log((total or sum(counts.values())) + 10)
-        self._costs = {word: self._unknown - math.log(count) for word, count in counts.items()}
+        self._counts, self._lexicon = counts, Lexicon(counts.items())
 
     def cost(self, word: str) -> float:
-        return self._costs.get(word) or self._unknown + len(word) * math.log(10)
+        return self._unknown + (-math.log(self._counts[word]) if word in self._counts else len(word) * _LETTER_COST)
 
     def tokens(self, host: str, path: str) -> list[str]:
         """The words of a host and a path. Digits and punctuation only part them."""
         return [word for run in _letter_runs(host, path) for word in self.split(run)]
 
-    def split(self, letters: str) -> tuple[str, ...]:
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - _LONGEST_WORD), end)
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
+    def split(self, letters: str, occurrences: Iterable[tuple[int, int, int]] | None = None) -> tuple[str, ...]:
+        """``occurrences`` are the start, end and count of each known word, in order of start."""
+        known = iter(self._lexicon.occurrences(letters) if occurrences is None else occurrences)
+        best, starts = array("d", [0.0]) + array("d", [math.inf]) * len(letters), array("i", [0]) * (len(letters) + 1)
+
+        def offer(start: int, end: int, cost: float) -> None:
+            if best[start] + self._unknown + cost < best[end]:
+                best[end], starts[end] = best[start] + self._unknown + cost, start
+
+        word, unknown_from = next(known, None), 0
+        for place in range(len(letters)):
+            while word is not None and word[0] == place:
+                offer(place, word[1], -math.log(word[2]))
+                word = next(known, None)
+            # Either the cheapest unknown word so far goes on, or a new one begins here.
+            if best[place] < best[unknown_from] + (place - unknown_from) * _LETTER_COST:
+                unknown_from = place
+            offer(unknown_from, place + 1, (place + 1 - unknown_from) * _LETTER_COST)
         words, end = [], len(letters)
         while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
+            words.append(letters[starts[end] : end])
+            end = starts[end]
         return tuple(reversed(words))
 
 
@@ -75,26 +92,29 @@ class Segmenter:
 def learn_words(pages: DataFrame, also: Iterable[str] = UNWANTED_WORDS) -> DataFrame:
     """Every ``word`` that recurs between the tags of all ``html`` with its ``count``, and ``also`` some given ones.
 
-    Those count as no rarer than one word in a hundred thousand.
+    Those count as no rarer than one word in a hundred thousand. A string that occurs once is no word, or a page
+    that mentions its own host would keep that name from being split.
     """
-    text = F.regexp_replace(F.col("html").cast("string"), _MARKUP, " ")
-    counts = count_words(pages, text, is_letter, lower=True)
-    known = store(counts.where((F.length("word") <= _LONGEST_WORD) & (F.col("count") > 1)))
+    known = store(count_words(pages, _page_text(), is_letter, lower=True).where(F.col("count") > 1))
     given = _word_table(pages, dict.fromkeys(also, 1 + _total(known) // 100_000))
     return known.unionByName(given).groupBy("word").agg(F.max("count").alias("count"))
 
 
 @stores_result
-def segment_urls(pages: DataFrame, words: DataFrame | Mapping[str, int]) -> DataFrame:
+def segment_urls(pages: DataFrame, words: DataFrame | Mapping[str, int], label: Column | None = None) -> DataFrame:
     """For each row: ``page_id``, the ``host`` with A-Z lower-cased, the ``path``, and the ``tokens`` of both.
 
     The host follows the first ``://`` and ends at ``/``, ``?`` or ``#``; the path ends at ``?`` or ``#``. Both
-    are empty where the url is null or has no ``://``.
+    are empty where the url is null or has no ``://``. A ``label`` over the pages comes along as ``unwanted``.
+
+    Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows. An address of any
+    length is split whole, which takes its task about two hundred times the address's size in memory.
     """
     url = F.ifnull(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
+    unwanted = F.lit(label).cast("boolean").alias("unwanted")
+    parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"), unwanted)
 
     @F.arrow_udf("array<string>")
     def runs_of(hosts: pa.Array, paths: pa.Array) -> pa.Array:
@@ -103,16 +123,18 @@ def segment_urls(pages: DataFrame, words: DataFrame | Mapping[str, int]) -> Data
     parts = store(parts.withColumn("runs", runs_of("host", "path"))).withColumn("address", F.xxhash64("runs"))
     placed = parts.select("address", "runs").distinct().select("address", F.posexplode("runs").alias("place", "run"))
     words = words if isinstance(words, DataFrame) else _word_table(pages, words)
-    split = lookup(placed, _split_runs(placed.select("run").distinct(), words), ["run"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
-    joined = split.groupBy("address").agg(F.flatten(in_order["words"]).alias("tokens"))
+    likeliest = read_with(words, placed.select("run"), Segmenter({}, _total(words)).split, pa.list_(pa.string()))
+    split = lookup(placed, likeliest, {"key": F.xxhash64("run")})
+    in_order = F.sort_array(F.collect_list(F.struct("place", "result")))
+    joined = split.groupBy("address").agg(F.flatten(in_order["result"]).alias("tokens"))
     tokens = F.ifnull("tokens", F.array()).alias("tokens")
-    return lookup(parts, joined, ["address"]).select("page_id", "host", "path", tokens)
+    return lookup(parts, joined, ["address"]).select("page_id", "host", "path", tokens, "unwanted")
 
 
-def has_any(words: Iterable[str] = UNWANTED_WORDS) -> Column:
-    """A weak label for segmented addresses: whether one of the words is among their tokens."""
-    return F.arrays_overlap("tokens", F.lit(list(words)))
+def mentions(words: Iterable[str] = UNWANTED_WORDS, at_least: int = 1) -> Column:
+    """A weak label for pages: whether the text between the tags has these words so often. Null without ``html``."""
+    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
+    return F.regexp_count(_page_text(), F.lit(pattern)) >= at_least
 
 
 def train(segmented: DataFrame, unwanted: Column, smoothing: float = 0.1) -> NaiveBayes:
@@ -195,20 +217,5 @@ def _total(words: DataFrame) -> int:
     return words.agg(F.zeroifnull(F.sum("count"))).first()[0]
 
 
-def _split_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
-    """Each ``run`` with its likeliest ``words``. A join brings it the counts of all words that occur in it."""
-    runs, total, key = store(runs), _total(words), F.xxhash64("run")
-
-    @F.arrow_udf("array<string>")
-    def stretches(letters: pa.Array) -> pa.Array:
-        return pa.array([list(substrings(run, _LONGEST_WORD)) for run in letters.to_pylist()], pa.list_(pa.string()))
-
-    @F.arrow_udf("array<string>")
-    def split(letters: pa.Array, counts: pa.Array) -> pa.Array:
-        segmenters = (Segmenter(dict(known or ()), total) for known in counts.to_pylist())
-        return pa.array(map(Segmenter.split, segmenters, letters.to_pylist()), pa.list_(pa.string()))
-
-    asked = runs.select(key.alias("key"), F.explode(stretches("run")).alias("word"))
-    counts = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")
-    known = lookup(asked, words, ["word"], "inner").groupBy("key").agg(counts)
-    return store(lookup(runs, known, {"key": key}).select("run", split("run", "counts").alias("words")))
+def _page_text() -> Column:
+    return F.regexp_replace(F.col("html").cast("string"), _MARKUP, " ")

@@ -121,11 +121,6 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, places, codes
 
 
-def substrings(text: str, longest: int) -> set[str]:
-    """Every stretch of up to ``longest`` characters: all that a dictionary can be asked about the text."""
-    return {text[start : start + size] for size in range(1, longest + 1) for start in range(len(text) - size + 1)}
-
-
 def count_words(rows: DataFrame, text: Column, alphabet: ByteTest = is_solid, lower: bool = False) -> DataFrame:
     """Every ``word`` of the texts with its ``count``; ``lower`` turns A-Z into a-z first."""
 

@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
 from itertools import combinations, pairwise, product
 
 import pytest
@@ -55,14 +58,69 @@ def test_the_longest_rule_wins_and_the_model_takes_the_rest(session, tmp_path):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    html = f"<p>{' '.join(WORDS)}</p>"
-    rows = [(place, url, html if place % 2 else None) for place, url in enumerate(expected)]
+    html = f"<p class=casino>{' '.join(WORDS.keys() - {'casino', 'pills'})}</p>"
+    rows = [(place, url, "Casino" if place == 8 else html if place % 2 else None) for place, url in enumerate(expected)]
     pages(session, [*rows, rows[0], (None, None, html)]).write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.url_verdicts(session, str(tmp_path)).orderBy("page_id").collect()
     verdicts = list(expected.values())
     assert [tuple(row)[1:5] for row in found] == [verdicts[-1], verdicts[0], *verdicts]
 
 
+def plain_verdicts(rows):
+    """Parsing, rules, Viterbi and naive Bayes with dictionaries, for pages whose text has no markup."""
+    seen = Counter(word for *_, text in rows for word in (text or "").split())
+    counts = dict.fromkeys(url_filter.UNWANTED_WORDS, 1) | {word: count for word, count in seen.items() if count > 1}
+    total = sum(counts.values()) + 10
+
+    def likelihood(words):
+        return math.prod(counts.get(word, 0.1 ** len(word)) / total for word in words)
+
+    @cache
+    def split(letters):
+        options = ((letters[:size], *split(letters[size:])) for size in range(1, len(letters) + 1))
+        return max(options, key=likelihood, default=())
+
+    parts = [re.search(r"://([^/?#]*)([^?#]*)", url).groups() for _, url, _ in rows]
+    runs = [re.findall("[a-z]+", f"{host}/{path}".lower()) for host, path in parts]
+    tokens = [tuple(dict.fromkeys(word for run in own for word in split(run))) for own in runs]
+    labels = [text and not set(text.split()).isdisjoint(url_filter.UNWANTED_WORDS) for *_, text in rows]
+    examples = {example for example in zip(tokens, labels) if example[1] is not None}
+    bad, good = (Counter(word for own, label in examples if label == kind for word in own) for kind in (True, False))
+    known, sizes = bad + good, Counter(label for _, label in examples)
+    for (key, *_), (host, path), own in zip(rows, parts, tokens):
+        weighed = [word for word in own if word in known]
+        shares = [[(side[word] + 0.1) / (side.total() + 0.1 * len(known)) for word in weighed] for side in (bad, good)]
+        odds = math.log(sizes[True] * math.prod(shares[0]) / (sizes[False] * math.prod(shares[1])))
+        rules = (rule.partition("/") for rule in queries.URL_RULES)
+        fitting = [f"{a}/{b}" for a, _, b in rules if f".{host.lower()}".endswith(f".{a}") and path.startswith(f"/{b}")]
+        rule = max(fitting, key=len, default=None)
+        verdict = queries.URL_RULES.get(rule, "block" if odds > 0 else "allow")
+        yield key, host.lower(), path, rule, verdict, pytest.approx(odds)
+
+
+def test_the_query_equals_the_plain_version_and_blocks_unseen_hosts_without_a_listed_word(session, tmp_path):
+    draws, rows = random.Random(3), []
+    names = [(kind, "".join(parts)) for kind in (BAD, GOOD) for parts in product(NEUTRAL, kind, kind)]
+    draws.shuffle(names)
+    for key, (kind, name) in enumerate(names):
+        domain = draws.choice(["org", "ORG", "net", "com", "example.com"])
+        url = f"http://{draws.choice(['', 'www.'])}{name}.{domain}{draws.choice(['', '/', '/en/', '/fr/x?y', '#/es/'])}"
+        rows.append((key, url, " ".join(draws.choices(kind + NEUTRAL, k=60)) if key < 300 else None))
+    pages(session, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.url_verdicts(session, str(tmp_path)).drop("words").orderBy("page_id").collect()
+    assert found == list(plain_verdicts(rows))
+
+    held_out = [(kind is BAD, row.log_odds > 0, name) for (kind, name), row in zip(names[300:], found[300:])]
+    assert all(unwanted == blocked for unwanted, blocked, _ in held_out)
+    assert sum(blocked and not re.search("casino|pills", name) for _, blocked, name in held_out) > 40
+
+
+def test_a_long_word_is_found_at_the_end_of_a_long_random_address(session):
+    noise, word = "".join(random.Random(4).choices("bcdfghjklm", k=100_000)), "donaudampfschifffahrtsgesellschaft"
+    segmented = url_filter.segment_urls(pages(session, [(1, f"x://{noise}{word}")]), {word: 2})
+    assert segmented.first().tokens == [noise, word]
+
+
 def test_rare_words_split_a_host_however_many_are_commoner(session):
     common = " ".join(map("".join, product("bcdfghjklmnpqrstvw", repeat=4)))
     crawl = pages(session, [(1, "http://quokkaoasis.example/", f"{common} " * 3 + "quokka oasis example " * 2)])
