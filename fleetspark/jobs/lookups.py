@@ -42,7 +42,7 @@ def load_units(warehouse: Warehouse, units: DataFrame) -> Report:
 
 
 def look_up(warehouse: Warehouse, column: str, values: Sequence[str], period: Period = Period()) -> DataFrame:
-    """Every unit of the period with exactly one of these values, with its ``position`` from the newest and the ``hits``."""
+    """Every unit of the period with one of these exact values, numbered and counted by ``newest_first``."""
     if column not in LOOKUP_KEYS:
         raise ValueError(f"units are looked up by one of {LOOKUP_KEYS}, not {column!r}")
     matching = warehouse.read(SERVED_LEDGER).where(F.col(column).isin(list(values)) & period.holds())

@@ -32,8 +32,8 @@ def save_edits(warehouse: Warehouse, edits: DataFrame) -> Report:
 
     lines = tracking.apply_edits(history)
     changed = lines if stored is None else lookup(lines, stored, lines.columns, "left_anti", nulls_match=True)
-    _, written = side_by_side(warehouse.spark, lambda: saved.append(unsaved), lambda: table.upsert(changed, LINE).count())
-    return report(TRACKING, lines_written=written)
+    _, written = side_by_side(warehouse.spark, lambda: saved.append(unsaved), lambda: table.upsert(changed, LINE))
+    return report(TRACKING, lines_written=written.count())
 
 
 def tracking_status(warehouse: Warehouse) -> DataFrame:

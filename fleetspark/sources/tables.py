@@ -145,7 +145,7 @@ class Table:
         return vars(self._layout) | {"partition_by": fixed, "planned": 0}
 
     def _fitted(self, manifest: dict, rows: DataFrame) -> tuple[dict, DataFrame]:
-        """The manifest with partitions that suit these further rows, and the rows, stored if they had to be measured."""
+        """The manifest with partitions that suit these further rows, and the rows, stored if they were measured."""
 
         def outgrows(planned: int) -> bool:
             return partitions_for(self.spark, manifest["bytes"] + estimated_bytes(rows)) > 2 * planned

@@ -305,7 +305,8 @@ def defect_signals(tables):
     watched = {}
     for key, (asset, *_) in groups(sheet(tables["assets"]), lambda row: plate_key(row["plate"])).items():
         if key is not None and (delivered := read_date(asset["delivery_date"])):
-            batch = (asset["bike_type"] or "UNKNOWN").upper(), date(delivered.year, (delivered.month - 1) // 3 * 3 + 1, 1)
+            quarter = date(delivered.year, (delivered.month - 1) // 3 * 3 + 1, 1)
+            batch = (asset["bike_type"] or "UNKNOWN").upper(), quarter
             ages = {month: (month.year - delivered.year) * 12 + month.month - delivered.month for month in months}
             watched |= {(key, month): (*batch, age) for month, age in ages.items() if age >= 0}
     dated = (unit for unit in tables["part_logs"] if unit["created_at"])

@@ -149,7 +149,7 @@ def test_one_patch_rewrites_one_partition_and_no_patch_none(warehouse):
 
 def test_a_new_or_extended_form_file_opens_no_other(warehouse, tmp_path):
     def export(name, first, *times):
-        rows = [{"row_id": row_id, "source": "S1", "s1": {"timestamp": time}} for row_id, time in enumerate(times, first)]
+        rows = [{"row_id": row, "source": "S1", "s1": {"timestamp": time}} for row, time in enumerate(times, first)]
         for copy in ("forms 100%", "intact"):
             write_rows(tmp_path / copy / "intake_forms.parquet" / name, "intake_forms", rows)
 

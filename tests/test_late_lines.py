@@ -44,7 +44,8 @@ def test_a_batch_opens_no_line_or_unit_of_a_settled_month(odd, strained, tmp_pat
     warehouse, line = Warehouse(strained, odd.folder, tmp_path), dict(vehicle_license_plate="Q 1 Q", sku="P-1")
     early = [line | dict(row_id=month, created_at=f"1/{month}/2025", bike_type=f"H{month}") for month in (1, 3)]
     deliver(warehouse, tmp_path / "landing", 0, {"service_items": early})
-    settled = {file: file.read_bytes() for name in (LIVE_LEDGER, RECEIVED_LINES) for file in (tmp_path / name).rglob("p*")}
+    files = (file for name in (LIVE_LEDGER, RECEIVED_LINES) for file in (tmp_path / name).rglob("*.parquet"))
+    settled = {file: file.read_bytes() for file in files}
     for file in settled:
         wreck(file)
     deliver(warehouse, tmp_path / "landing", 1, {"service_items": [line | dict(row_id=5, created_at="1/5/2025")]})
