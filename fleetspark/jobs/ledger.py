@@ -119,7 +119,8 @@ def sync_new_lines(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Repor
     recent = any_of((F.col("source_system") == source) & in_months(mark, None) for source, mark in since.items())
     arrived = marked(sheet_lines.read(recent)).where("is_new")
     same_vehicles = marked(searched_for(sheet_lines.read(), arrived, "vehicle_plate"))
-    prepared = materialize(ledger.prepare_lines(ledger.new_with_history(arrived, same_vehicles), assets, catalog))
+    needed = ledger.new_with_history(arrived, same_vehicles, progress.marks)
+    prepared = materialize(ledger.prepare_lines(needed, assets, catalog))
     earlier, loaded = _looked_up(warehouse, summary, prepared.where("is_new"))
 
     history = lines.line_history(prepared)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions.text import any_of
 from fleetspark.functions.times import month_of, time_literal
-from fleetspark.operators.keyed import last_per_key, lookup, stack
+from fleetspark.operators.keyed import lookup, stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.plans import ledger, lines
 from fleetspark.plans.lines import LINE_ID, OWN_DETAILS
@@ -26,9 +26,7 @@ _PLATE = ["vehicle_plate"]
 
 def last_details(received: DataFrame) -> DataFrame:
     """Of each vehicle's lines in a month, the few that tell which details it had last."""
-    kinds = {"_month": _month()} | {f"_has_{name}": F.isnotnull(name) for name in OWN_DETAILS}
-    telling = received.select(*_PLATE, "created_at", *LINE_ID, *OWN_DETAILS).withColumns(kinds)
-    return last_per_key(telling, [*_PLATE, *kinds], ["created_at", *LINE_ID]).drop(*kinds)
+    return lines.last_with_details(received, _month())
 
 
 def monthly_counts(units: DataFrame) -> DataFrame:

@@ -202,10 +202,16 @@ def backlog(marked: DataFrame) -> DataFrame:
     )
 
 
-def new_with_history(new: DataFrame, marked: DataFrame) -> DataFrame:
-    """The new lines whole, and of the ``marked`` older ones only what can fill in a detail."""
-    giving = (*LINE_ID, "is_new", "vehicle_plate", "created_at", *line_plans.OWN_DETAILS)
-    return stack([new, marked.where(~F.col("is_new")).select(*giving)])
+def new_with_history(new: DataFrame, marked: DataFrame, marks: Mapping[str, str]) -> DataFrame:
+    """The new lines whole, and of the ``marked`` older ones only what can fill in a detail.
+
+    Lines up to the earliest mark come before all new ones, so of those only a vehicle's last with each detail count.
+    """
+    earliest = F.lit(min(marks.values()) if marks.keys() >= set(line_plans.SOURCES) else None).cast(TIME)
+    settled = (F.col("created_at") <= earliest).eqNullSafe(True)
+    older = marked.where(~F.col("is_new") & F.isnotnull("vehicle_plate"))
+    giving = line_plans.last_with_details(older, F.when(~settled, F.struct(*LINE_ID)))
+    return stack([new, giving.withColumn("is_new", F.lit(False))])
 
 
 def order_key() -> Column:

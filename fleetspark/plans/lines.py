@@ -122,6 +122,13 @@ def fill_details(
     ).drop("_given", "donor", "asset_alt_customer_type", "asset_alt_bike_type")
 
 
+def last_with_details(lines: DataFrame, period: Column) -> DataFrame:
+    """Of each vehicle's lines in a period, the few that tell which details it had last, with just those columns."""
+    kinds = {"_period": period} | {f"_has_{name}": F.isnotnull(name) for name in OWN_DETAILS}
+    telling = lines.select("vehicle_plate", "created_at", *LINE_ID, *OWN_DETAILS).withColumns(kinds)
+    return last_per_key(telling, ["vehicle_plate", *kinds], ["created_at", *LINE_ID]).drop(*kinds)
+
+
 def with_ledger_donor(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``donor``: the ``log_id`` and details of the plate's latest stored unit with a customer type."""
     details = F.struct("log_id", *cleaned("customer_type", "bike_type"), "delivery_date").alias("donor")

@@ -56,8 +56,11 @@ class SourceFiles:
 
 
 def searchable_by(column: str) -> Layout:
-    """The layout of a derived table that is looked up by a column. A source file's rows lie in one partition."""
-    return Layout(by_hash(FILE), sort_by=[column], searched=[column])
+    """The layout of a derived table that is looked up by a column.
+
+    A source file's rows lie in one partition. A search opens all of them, so they are fewer than usual.
+    """
+    return Layout(lambda count, parts: by_hash(FILE)(1 + count // 16, parts), sort_by=[column], searched=[column])
 
 
 def recipe_of(*ingredients: object) -> str:
