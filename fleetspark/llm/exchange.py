@@ -57,14 +57,15 @@ class Parcels:
                 gathered[name] += cell_bytes(batch[name])[0].data
         return tuple(np.frombuffer(gathered[name], kind) for name, kind in kinds.items())
 
-    def bulk(self, items_per_head: float, shards: int) -> float:
-        """The size of dealt parcels over that of their items alone.
+    def bulk(self, items_per_head: float, shards: int, item_bytes: float = 0) -> float:
+        """The size of dealt parcels over that of their items alone, which compression may bring to ``item_bytes``.
 
         A head goes to every shard that gets one of its items, so with very many shards each item has its own.
         """
         shards, items = max(shards, 1), max(items_per_head, 1)
         entries = shards * (1 - (1 - 1 / shards) ** items)
-        return 1 + entries * (self.head.itemsize + np.dtype(np.int32).itemsize) / (items * self.item.itemsize)
+        entry_bytes = self.head.itemsize + np.dtype(np.int32).itemsize
+        return 1 + entries * entry_bytes / (items * (item_bytes or self.item.itemsize))
 
 
 def by_shard(parcels: DataFrame, shards: int) -> DataFrame:

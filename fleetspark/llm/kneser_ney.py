@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm import frames
-from fleetspark.llm.arrays import chunks, mix, owners_of, ranges, records, runs
+from fleetspark.llm.arrays import chunks, mix, owners_of, ranges, records
 from fleetspark.llm.exchange import PARCEL_SCHEMA, Entries, Parcels, by_shard
 from fleetspark.llm.frames import once_per_worker, scratch_steps, shuffle_partitions, store
 from fleetspark.llm.words import Words, commonest, count_words, distinct
@@ -38,14 +38,14 @@ from fleetspark.operators.parallel import estimated_bytes
 
 # In place of a word's hash. One token both begins and ends a text, so that its first n-gram supplies the
 # probability of its end. Zeros pad the n-grams of lower orders on the left.
-UNKNOWN, BOUNDARY, FIRST_WORD = range(1, 4)
+BOUNDARY, FIRST_WORD = 1, 2
 # Numbers end below this one, which in a parcel stands for a word that is given by its hash.
 _HASHED = 2**16 - 1
 
 # For counts of 0, 1, 2 and more, where too little text gives no usable estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_SUMS = Parcels(np.dtype("<i8"), np.dtype([("tokens", "<u4"), ("surprise", "<f8")]))
+_SUMS = Parcels(np.dtype("<i8"), np.dtype([("tokens", "<u4"), ("repeats", "<u4"), ("surprise", "<f8")]))
 _SUMMED_SCHEMA = f"{PARCEL_SCHEMA}, order int, tally array<long>"
 # The model is copied for further tasks once there are so many stored bytes to score per word of training.
 _BYTES_PER_COPY = 64
@@ -53,14 +53,9 @@ _BYTES_PER_COPY = 64
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``shard_words`` is how much training text makes one shard.
-
-    A word that has come ``max_repeats`` times in a row is scored as unknown from then on. Otherwise, spam
-    that repeats one frequent word would look more fluent than prose.
-    """
+    """``shard_words`` is how much training text makes one shard."""
 
     order: int = 3
-    max_repeats: int = 3
     shard_words: int = 1_000_000
 
     def __post_init__(self):
@@ -79,11 +74,12 @@ class Model:
     trained_texts: int
     shards: int
     layout: Parcels
+    gram_bytes: float
 
     @property
     def scoring_bulk(self) -> float:
-        """By what factor, from one to two, a text like those trained on grows when it is dealt to the shards."""
-        return self.layout.bulk(self.trained_words / max(self.trained_texts, 1), self.shards)
+        """By what factor the compressed n-grams of a text like those trained on grow when dealt to the shards."""
+        return self.layout.bulk(self.trained_words / max(self.trained_texts, 1), self.shards, self.gram_bytes)
 
     @property
     def unknown_perplexity(self) -> float:
@@ -110,14 +106,18 @@ def train(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> Model:
             found = tables[order].mapInArrow(partial(_count_continuations, coder, order - 1), PARCEL_SCHEMA)
 
     counts = stack(tables.values())
-    summed = counts.groupBy("order").agg(*(F.sum(F.col("tally")[place]) for place in range(5)))
-    tallies = dict.fromkeys(tables, [0] * 5) | {order: tally for order, *tally in summed.collect()}
-    return Model(coder, counts.drop("order", "tally"), tallies, total, rows, shards, _Counts.of(settings.order))
+    sums = (F.sum(F.length("items")), *(F.sum(F.col("tally")[place]) for place in range(5)))
+    summed = dict.fromkeys(tables, [0] * len(sums))
+    summed |= {order: row for order, *row in counts.groupBy("order").agg(*sums).collect()}
+    tallies, layout = {order: tally for order, (_, *tally) in summed.items()}, _Counts.of(settings.order)
+    gram_bytes = summed[settings.order][0] / max(sum(tallies[settings.order]), 1)
+    return Model(coder, counts.drop("order", "tally"), tallies, total, rows, shards, layout, gram_bytes)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """``row_key`` and ``perplexity`` for each distinct document that has words. The text's end counts as a token.
+    """``row_key``, ``perplexity`` and ``repetition`` for each distinct document that has words.
 
+    The text's end counts as a token, and ``repetition`` is the share of tokens that equal the one before.
     Each document's n-gram counts meet the model's in their shards, and the sums return to the document.
     """
     spark, shards, partitions = docs.sparkSession, model.shards, shuffle_partitions(docs.sparkSession)
@@ -129,7 +129,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     joined = by_shard(counts.unionByName(asked.withColumn("asks", F.lit(True))), shards * copies)
     score = partial(_score_shard, model.coder, model.tallies, partitions)
     sums = joined.sortWithinPartitions("asks").mapInArrow(score, PARCEL_SCHEMA)
-    return by_shard(sums, partitions).mapInArrow(_add_up, "row_key long, perplexity double")
+    return by_shard(sums, partitions).mapInArrow(_add_up, "row_key long, perplexity double, repetition double")
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> np.ndarray:
@@ -192,16 +192,12 @@ class _Coder:
         # No word gives a shard more than about a quarter of its n-grams.
         self._spreads = np.ceil(4 * shards * counts / max(total, 1)).clip(1, shards).astype(np.uint64)
 
-    def grams(self, texts: pa.Array, hide_repeats: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, after the number of its text."""
         words = Words.of(texts)
-        hashes, sizes, order, most = words.hashes(), words.sizes, self.settings.order, self.settings.max_repeats
+        hashes, sizes, order = words.hashes(), words.sizes, self.settings.order
         places = self._numbered.get_indexer(hashes)
         names = np.where(places < 0, hashes, (places + FIRST_WORD).astype(np.uint64))
-        if hide_repeats:
-            starts, lengths = runs(hashes, owners_of(sizes))
-            long = np.flatnonzero(lengths > most)
-            names[ranges(starts[long] + most, lengths[long] - most)] = UNKNOWN
 
         firsts = words.bounds[:-1] + order * np.arange(len(sizes))
         padded = np.full(len(hashes) + order * len(sizes), BOUNDARY, np.uint64)
@@ -334,7 +330,7 @@ def _sum_counts(coder: Callable[[], _Coder], order: int, batches: Iterator[pa.Re
 def _ask(coder: Callable[[], _Coder], copies: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         keys = chunk["row_key"].to_numpy()
-        owners, grams = coder().grams(chunk["text"], hide_repeats=True)
+        owners, grams = coder().grams(chunk["text"])
         _, places, codes = distinct(mix(_keys(grams)) + owners.astype(np.uint64))
         owners, grams = owners[places], grams[places]
         shards = coder().shard_of(grams) + (mix(keys) % copies * coder().shards)[owners]
@@ -365,12 +361,14 @@ def _score_shard(
         for level in levels:
             probabilities = level.interpolate(grams, probabilities)
         surprise = counts * -np.log(probabilities / alone * unigrams.probabilities(grams[:, -2]))
-        sums = records(_SUMS.item, tokens=np.bincount(owners, counts), surprise=np.bincount(owners, surprise))
+        amounts = {"tokens": counts, "repeats": counts * (grams[:, -1] == grams[:, -2]), "surprise": surprise}
+        sums = records(_SUMS.item, **{name: np.bincount(owners, amount) for name, amount in amounts.items()})
         yield _SUMS.deal(keys % partitions, np.arange(len(keys)), keys, sums)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, sizes, sums = _SUMS.unpack(batches)
     codes, documents = pd.factorize(keys.repeat(sizes))
-    surprise = np.bincount(codes, sums["surprise"]) / np.bincount(codes, sums["tokens"])
-    yield pa.record_batch({"row_key": documents, "perplexity": np.exp(surprise)})
+    tokens, repeats, surprise = (np.bincount(codes, sums[name]) for name in _SUMS.item.names)
+    scores = {"perplexity": np.exp(surprise / tokens), "repetition": repeats / tokens}
+    yield pa.record_batch({"row_key": documents} | scores)

@@ -6,6 +6,7 @@ out, and those of the trusted documents show what to expect of good text.
 """
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from fleetspark.operators.keyed import lookup, stack
 
 # Quantiles are exact for perplexities rounded up to a grid whose points are 0.1% apart.
 _GRID = 1000
+# The spread of good text is measured at this quantile, which a few wrong labels do not move.
+_SPREAD_QUANTILE = 0.9
+# No good text lies more of the way from its language's median to gibberish.
+_MOST_OF_THE_WAY = 0.75
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -31,27 +36,32 @@ def classify(
     trusted: DataFrame,
     model: ModelSettings = ModelSettings(),
     trusted_quantile: float = 0.995,
-    min_trusted: int = 20,
+    max_repetition: float = 0.5,
     max_trusted: int = 2_000_000,
     passes: int = 2,
 ) -> DataFrame:
     """Judge every row of ``docs`` (``doc_id``, ``text``, ``lang``), given the ``doc_id`` of ``trusted`` ones.
 
-    Returns ``doc_id``, ``lang``, ``perplexity``, ``cutoff``, ``kept``, ``trusted`` and ``row_key``. A
-    language's cutoff is the ``trusted_quantile`` of its distinct trusted texts. A clean corpus therefore loses
-    almost nothing, and no amount of junk beside them can raise the cutoff.
+    Returns ``doc_id``, ``lang``, ``perplexity``, ``cutoff``, ``kept``, ``repetition``, ``trusted`` and ``row_key``.
+    A text is kept up to its language's cutoff, unless more than ``max_repetition`` of its words repeat the one
+    before: spam of one frequent word is less surprising than any prose.
+
+    The cutoff is the ``trusted_quantile`` of the language's distinct trusted texts, drawn towards what all
+    languages suggest the more, the fewer those are. Trusted texts far above the rest are taken for wrong labels.
+    A clean corpus therefore loses almost nothing, and no amount of junk can raise the cutoff. A language without
+    trusted text is held to the standard of the others, so label some of each language that is to stay. Only
+    without trusted text in any language is there no cutoff.
 
     At most ``max_trusted`` ids, chosen by hash, are used. That bounds their broadcast, which spares the
     corpus a shuffle. Each half is scored in ``passes`` parts, which divides the disk needed at one time, and in
-    up to twice as many if the model has many shards. Their number changes no result.
-
-    A language with under ``min_trusted`` trusted texts borrows from those of all languages how far above its
-    median good text may lie. That is the median of its trusted texts or, if it has none, of all its texts. Only
-    without trusted text in any language is there no cutoff, and all that has words is kept.
+    more as the model's shards outnumber a text's words. Their number changes no result.
 
     A document without words has no perplexity and is rejected. Null is a language of its own, a null id is
-    never trusted, and repeated rows and ties get the same verdict.
+    never trusted, repeated rows and ties get the same verdict, and an empty table gives no rows. A text is held
+    whole in its task, which takes some fifty times its size in memory.
     """
+    if not 0.5 <= trusted_quantile < 1:
+        raise ValueError("the trusted quantile must be at least 0.5 and below 1")
     docs = docs.select(frames.doc_id(), frames.text(), F.col("lang").cast("string"))
     sample = trusted.select(frames.doc_id()).dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
     sample = F.broadcast(store(sample.withColumn("trusted", F.lit(True))))
@@ -68,11 +78,12 @@ def classify(
     listed = docs.select("doc_id", "lang", frames.row_key(), F.xxhash64("text").alias("text_key"))
     listed = listed.join(sample, "doc_id", "left").fillna({"trusted": False})
     scored = store(lookup(listed, score_half(0).unionByName(score_half(1)), ["row_key"]))
-    cutoffs = _cutoffs(scored, trusted_quantile, min_trusted, math.log(max(unknown_perplexities)) * _GRID)
-    judged = lookup(scored, cutoffs, ["lang"], nulls_match=True)
-    kept = F.coalesce(_grid_point() <= F.col("highest"), F.isnotnull("perplexity")).alias("kept")
+    varied = (F.col("repetition") <= max_repetition).eqNullSafe(True)
+    gibberish = math.log(max(unknown_perplexities)) * _GRID
+    judged = _with_highest(scored, scored.where(F.col("trusted") & varied), trusted_quantile, gibberish)
+    kept = (varied & F.ifnull(_grid_point() <= F.col("highest"), F.lit(True))).alias("kept")
     cutoff = F.exp(F.col("highest") / _GRID).alias("cutoff")
-    return judged.select("doc_id", "lang", "perplexity", cutoff, kept, "trusted", "row_key")
+    return judged.select("doc_id", "lang", "perplexity", cutoff, kept, "repetition", "trusted", "row_key")
 
 
 def keep_accepted(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -89,40 +100,47 @@ def _grid_point() -> Column:
     return F.ceil(F.log("perplexity") * _GRID)
 
 
-def _cutoffs(scored: DataFrame, quantile: float, min_trusted: int, gibberish: float) -> DataFrame:
-    """Each language's ``highest`` accepted grid point, from a histogram of its distinct texts.
+def _with_highest(scored: DataFrame, examples: DataFrame, quantile: float, gibberish: float) -> DataFrame:
+    """Add the ``highest`` grid point that each row's language accepts, going by the scored ``examples``.
 
-    The less the model knows of a language, the nearer its good text lies to the point of ``gibberish``, and a
-    fixed margin would reach past that. So a thinly trusted language borrows a share of the way there.
+    The less the model knows of a language, the nearer its good text lies to the point of ``gibberish``. So what
+    the languages pool is the share of the way from their median to that point.
     """
-    texts = scored.dropna(subset=["perplexity"]).groupBy("lang", "text_key")
-    texts = texts.agg(F.max(_grid_point()).alias("point"), F.max("trusted").alias("trusted"))
-    counts = F.count("*").alias("all"), F.count_if("trusted").alias("good")
-    histogram, language = store(texts.groupBy("lang", "point").agg(*counts)), Window.partitionBy("lang")
-
-    def from_quantile(column: str, share: float) -> Column:
-        reached = F.sum(column).over(language.orderBy("point")) >= share * F.sum(column).over(language)
-        return F.when(reached, F.col("point"))
+    texts = store(examples.groupBy("lang", "text_key").agg(F.max(_grid_point()).alias("point")))
+    medians = texts.groupBy("lang").agg(F.median("point").alias("median"))
 
     def way_from(point: Column) -> Column:
         return F.greatest(gibberish - point, F.lit(1))
 
-    marks = {"own": ("good", quantile), "median": ("good", 0.5), "median_of_all": ("all", 0.5)}
-    marked = histogram.withColumns({name: from_quantile(*mark) for name, mark in marks.items()})
-    languages = marked.groupBy("lang").agg(F.sum("good").alias("texts"), *(F.min(name).alias(name) for name in marks))
-
-    excess = F.col("point") - F.col("median")
-    pooled = lookup(histogram.where("good > 0"), languages, ["lang"], nulls_match=True).agg(
-        F.percentile("point", 0.5, F.col("good")),
-        F.percentile(excess, quantile, F.col("good")),
-        F.percentile(F.least(excess / way_from(F.col("median")), F.lit(1)), quantile, F.col("good")),
-    )
-    usual, margin, share = (F.lit(value).cast("double") for value in pooled.first())
-    # A few texts can score far too well by being near copies of each other.
-    median = F.greatest("median", usual)
-    highest = (
-        F.when(F.col("texts") == 0, F.col("median_of_all") + margin)
-        .when(F.col("texts") < min_trusted, median + share * way_from(median))
-        .otherwise(F.col("own"))
-    )
-    return store(languages.select("lang", F.ceil(highest).alias("highest")))
+    share = (F.col("point") - F.col("median")) / way_from(F.col("median"))
+    texts = lookup(texts, medians, ["lang"], nulls_match=True)
+    count, usual, spread = texts.agg(F.count("*"), F.median("point"), F.percentile(share, _SPREAD_QUANTILE)).first()
+    if not count:
+        return scored.withColumn("highest", F.lit(None).cast("long"))
+    sound = store(_without_strays(texts.withColumn("share", share), spread))
+
+    def quantile_of(column: str) -> Column:
+        return F.expr(f"percentile_disc({quantile}D) WITHIN GROUP (ORDER BY {column})")
+
+    # A few texts do not show how far good text reaches, so it reaches at least as far as a normal distribution.
+    if_normal = spread * NormalDist().inv_cdf(quantile) / NormalDist().inv_cdf(_SPREAD_QUANTILE)
+    reach = min(max(sound.agg(quantile_of("share")).first()[0], if_normal), _MOST_OF_THE_WAY)
+
+    own = F.count("*").alias("texts"), quantile_of("point").alias("own")
+    informed = lookup(scored, store(sound.groupBy("lang", "median").agg(*own)), ["lang"], nulls_match=True)
+    # The median of a few texts is unsure, and far too low if they are near copies of each other.
+    median, doubt = F.greatest("median", F.lit(usual)), F.zeroifnull((_MOST_OF_THE_WAY - reach) / (F.col("texts") + 1))
+    pooled = median + (reach + doubt) * way_from(median)
+    weight = F.col("texts") / (F.col("texts") + 1 / (1 - quantile))
+    return informed.withColumn("highest", F.ceil(pooled + F.zeroifnull(weight * (F.col("own") - pooled))))
+
+
+def _without_strays(texts: DataFrame, spread: float) -> DataFrame:
+    """The texts short of gibberish and of the first gap, above their language's median, that is wider than a spread."""
+    share = F.col("share")
+    # The window holds one row per grid point.
+    points = texts.where(share >= 0).select("lang", share).distinct()
+    gaps = points.withColumn("gap", share - F.lag(share).over(Window.partitionBy("lang").orderBy(share)))
+    strays = gaps.where(F.col("gap") > spread).groupBy("lang").agg(F.min(share).alias("first_stray"))
+    limit = F.least("first_stray", F.lit(_MOST_OF_THE_WAY))
+    return lookup(texts, strays, ["lang"], nulls_match=True).where(share < limit)

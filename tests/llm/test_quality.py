@@ -3,7 +3,10 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
+from statistics import NormalDist
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -31,10 +34,9 @@ class TextbookModel:
                 self.discounts[order] = [0, *estimates] if min(estimates) > 0 else self.discounts[order]
             counts = Counter(gram[1:] for gram in counts)
 
-    def grams(self, text, hide_repeats=False):
-        words, order, most = words_of(text), self.settings.order, self.settings.max_repeats
-        hidden = [hide_repeats and words[max(0, at - most) : at] == [word] * most for at, word in enumerate(words)]
-        tokens = [word if word in self.known and not hide else "<unk>" for word, hide in zip(words, hidden)]
+    def grams(self, text):
+        words, order = words_of(text), self.settings.order
+        tokens = [word if word in self.known else "<unk>" for word in words]
         padded = ["<s>"] * (order - 1) + tokens + ["</s>"] * bool(words)
         return [tuple(padded[start : start + order]) for start in range(len(padded) - order + 1)]
 
@@ -48,7 +50,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + left * below) / sum(following.values())
 
     def perplexity(self, text):
-        shares = list(map(self.probability, self.grams(text, hide_repeats=True)))
+        shares = list(map(self.probability, self.grams(text)))
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
@@ -82,7 +84,7 @@ def test_a_rare_word_is_modelled_however_many_are_commoner(session):
     texts = ["kleine Sprachen zählen auch", "seen only once", "none of these occurs", "c69999 auch c5 c6 new"]
     docs, textbook = documents(session, enumerate(texts)), TextbookModel(training, ModelSettings())
     scores = kneser_ney.perplexities(docs, kneser_ney.train(documents(session, enumerate(training))))
-    found = dict(docs.select("text", frames.row_key()).join(scores, "row_key").drop("row_key").collect())
+    found = dict(docs.select("text", frames.row_key()).join(scores, "row_key")["text", "perplexity"].collect())
     assert 100 * max(found[texts[0]], found[texts[1]]) < found[texts[2]]
     assert found == pytest.approx({text: textbook.perplexity(text) for text in texts})
 
@@ -92,6 +94,24 @@ def test_an_order_without_a_context_is_refused():
         ModelSettings(order=1)
 
 
+def plain_cutoffs(judged, quantile, gibberish):
+    """By language, its own quantile and the pooled one, weighed by its number of trusted texts."""
+    logs, top = defaultdict(list), math.log(gibberish)
+    for row in (row for row in judged if row.trusted):
+        logs[row.lang].append(math.log(row.perplexity))
+    nearest_rank = partial(np.quantile, q=quantile, method="inverted_cdf")
+    usual = np.median(np.concatenate(list(logs.values())))
+    shares = [(value - np.median(own)) / (top - np.median(own)) for own in logs.values() for value in own]
+    if_normal = np.quantile(shares, 0.9) * NormalDist().inv_cdf(quantile) / NormalDist().inv_cdf(0.9)
+    cutoffs = {}
+    for language, own in logs.items():
+        reach = (len(own) * max(nearest_rank(shares), if_normal) + 0.75) / (len(own) + 1)
+        pooled = np.average([max(np.median(own), usual), top], weights=[1 - reach, reach])
+        weights = [len(own), 1 / (1 - quantile)]
+        cutoffs[language] = math.exp(np.average([nearest_rank(own), pooled], weights=weights))
+    return cutoffs
+
+
 def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session):
     draws = random.Random(2)
     rows = [(number, " ".join(prose(draws, 150)), "en") for number in range(100)]
@@ -102,15 +122,16 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_a_defined_verdict(session
     docs = documents(session, rows)
     verdicts = quality.classify(docs, session.range(0, 200, 2).toDF("doc_id"), trusted_quantile=0.9)
 
-    judged = verdicts.collect()
+    judged, examples = verdicts.collect(), docs.where("doc_id < 200 AND doc_id % 2 = 0")
+    halves = (kneser_ney.train(examples.where(f"pmod(xxhash64(text), 2) = {half}")) for half in (0, 1))
+    cutoffs = plain_cutoffs(judged, 0.9, max(model.unknown_perplexity for model in halves))
     for language in ("en", None):
         own = [row for row in judged if row.lang == language]
-        trusted = sorted(row.perplexity for row in own if row.trusted)
-        expected = trusted[math.ceil(0.9 * len(trusted)) - 1]
-        assert all(row.cutoff == pytest.approx(expected, 1.1e-3) for row in own)
-        assert all(row.kept == (row.perplexity <= row.cutoff) for row in own)
+        assert all(row.cutoff == pytest.approx(cutoffs[language], 3e-3) for row in own)
+        assert all(row.kept == (row.perplexity <= row.cutoff and row.doc_id != 201) for row in own)
+    assert [row.repetition for row in judged if row.doc_id == 201] == [89 / 91]
     rejected = {row.doc_id for row in judged if not row.kept}
-    assert len(judged) == len(rows) and rejected - set(range(200)) == {200, 201, 202, 203, 900, 901, 902, 904}
+    assert len(judged) == len(rows) and rejected - set(range(200)) == {200, 201, 202, 203, *dict(ODD_TEXTS)}
     assert all(row.kept == (row.perplexity <= row.cutoff) for row in judged if row.lang == "xx" and row.perplexity)
     expected = Counter(row for row in docs.collect() if row.doc_id not in rejected)
     assert Counter(quality.keep_accepted(docs, verdicts).collect()) == expected
@@ -145,16 +166,31 @@ def test_languages_with_few_or_no_trusted_texts_are_filtered_too(session):
     assert kept["en"] == 60 and kept["fr"] >= 18 and kept[None] >= 18
 
 
-def test_further_passes_for_a_model_of_many_shards_change_no_score(session, monkeypatch):
+@pytest.mark.parametrize("sizes", [(19, 20, 151), (20,)])
+def test_one_wrong_label_lets_hardly_any_junk_through_however_many_texts_are_trusted(session, sizes):
+    draws, rows, trusted = random.Random(6), [], []
+    for size in sizes:
+        # The last 100 texts are garbled for the test. The wrong labels teach the model some of their words.
+        endings = [f"-{size}"] * 300 + ["%%%"] * 100
+        texts = [" ".join(word + ending for word in prose(draws, 150)) for ending in endings]
+        rows += [(1000 * size + place, text, str(size)) for place, text in enumerate(texts)]
+        trusted += [(1000 * size + place,) for place in (*range(size - 1), 300)]
+    rows += [(300 + place, " ".join(f"{word}###" for word in prose(draws, 150)), "only junk") for place in range(100)]
+    judged = quality.classify(documents(session, rows), documents(session, trusted)).collect()
+    kept = Counter((row.lang, row.doc_id % 1000 < 300) for row in judged if row.kept)
+    assert all(kept[str(size), True] >= 0.98 * 300 and kept[str(size), False] <= 5 for size in sizes)
+    assert not kept["only junk", False]
+
+
+def test_short_texts_take_further_passes_that_change_no_score(session):
     draws = random.Random(5)
-    docs = documents(session, [(number, " ".join(prose(draws, 60))) for number in range(80)])
+    docs = documents(session, [(number, " ".join(prose(draws, 5))) for number in range(1500)])
 
-    def scores():
-        return dict(quality.classify(docs, docs.where("doc_id < 50")).select("doc_id", "perplexity").collect())
+    def scores(passes):
+        return dict(quality.classify(docs, docs, passes=passes).select("doc_id", "perplexity").collect())
 
-    usual = scores()
-    monkeypatch.setattr(kneser_ney.Model, "scoring_bulk", 1.7)
-    assert len(usual) == 80 and scores() == pytest.approx(usual)
+    assert kneser_ney.train(docs.where("doc_id < 700")).scoring_bulk > 1.5
+    assert len(usual := scores(2)) == 1500 and scores(1) == pytest.approx(usual)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
