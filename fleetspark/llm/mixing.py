@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm import frames
@@ -10,6 +10,10 @@ from fleetspark.llm.frames import slice_offsets, store, with_total_before, wrapp
 from fleetspark.llm.words import first_words, word_count
 from fleetspark.operators.keyed import lookup
 from fleetspark.operators.ordered import KeyedOrder, row_number
+from fleetspark.operators.parallel import estimated_bytes
+
+# Up to this stored size, the table of sources is broadcast, and no document is shuffled.
+_BROADCAST_BYTES = 4 << 20
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -51,19 +55,25 @@ def plan_mix(
     Returns the document as the struct ``row``, then ``doc_id``, ``source``, ``size`` in words, ``source_size``,
     ``target``, ``copies``, a partial one included, and the words ``taken``. Null is a source like any other. A text
     that is null or without words has size 0 and no copies. Repeated rows and rows without an id each count as a
-    document.
+    document, a text of any length is counted whole, and an empty table gives no rows.
     """
     source, size = F.col("source").cast("string").alias("source"), F.col("size")
     draw = F.xxhash64(F.lit(seed), frames.row_key()).alias("draw")
-    sized = wrapped(docs, frames.doc_id(), source, word_count(frames.text()).alias("size"), draw)
-    slices = store(slice_offsets(sized, "source", size))
+    outline = store(docs.select(source, word_count(frames.text()).alias("size"), draw))
+    slices = store(slice_offsets(outline, "source", size))
     sources = slices.groupBy("source").agg(F.sum("total").alias("source_size"))
     sources = lookup(sources, weights.select(source, F.col("weight").cast("double")), ["source"], nulls_match=True)
     targets = fill_to_caps(store(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), share, max_epochs)
-    placed = with_total_before(sized, lookup(slices, targets, ["source"], nulls_match=True), "source", size)
-
-    whole = F.floor(F.try_divide("target", "source_size"))
-    wanted = F.col("target") - whole * F.col("source_size") - F.col("before")
+    ends = store(_with_last_draw(targets, outline, slices))
+    ends = F.broadcast(ends) if estimated_bytes(ends) <= _BROADCAST_BYTES else ends
+    drawn = lookup(wrapped(docs, frames.doc_id(), source, draw), ends, ["source"], "inner", nulls_match=True)
+    drawn = drawn.withColumn("size", word_count(F.col("row.text").cast("string")))
+
+    # Only the document in which the fraction ends, with its repeated rows, needs to know the words before it.
+    is_last, repeats = F.equal_null("draw", "last_draw"), Window.partitionBy("source").orderBy("size")
+    last = drawn.where(is_last).withColumn("wanted", F.col("wanted") - (F.row_number().over(repeats) - 1) * size)
+    others = drawn.where(~is_last).withColumn("wanted", F.when(F.col("draw") < F.col("last_draw"), size).otherwise(0.0))
+    placed, whole, wanted = others.union(last), _whole_epochs(), F.col("wanted")
     if exact:
         fraction = F.least(size, F.greatest(F.round(wanted).cast("long"), F.lit(0)))
     else:
@@ -73,6 +83,24 @@ def plan_mix(
     return placed.select("row", "doc_id", "source", "size", "source_size", "target", copies, "taken")
 
 
+def _whole_epochs() -> Column:
+    return F.floor(F.try_divide("target", "source_size"))
+
+
+def _with_last_draw(targets: DataFrame, outline: DataFrame, slices: DataFrame) -> DataFrame:
+    """Add the ``last_draw`` that each source's fraction of an epoch reaches, and the words still ``wanted`` there.
+
+    The slices' totals tell in which of them that draw lies, and only that slice's sizes are put in order.
+    """
+    fractions = targets.select("source", (F.col("target") - _whole_epochs() * F.col("source_size")).alias("fraction"))
+    fraction, earlier = F.col("fraction"), F.col("earlier")
+    final = lookup(slices, fractions, ["source"], nulls_match=True)
+    final = final.where((earlier <= fraction) & (fraction < earlier + F.col("total")))
+    reached = with_total_before(outline, final, "source", F.col("size")).where(F.col("before") <= fraction)
+    end = F.max(F.struct(F.col("draw").alias("last_draw"), (fraction - F.col("before")).alias("wanted"))).alias("end")
+    return lookup(targets, reached.groupBy("source").agg(end).select("source", "end.*"), ["source"], nulls_match=True)
+
+
 def mixed_documents(plan: DataFrame) -> DataFrame:
     """The documents of a ``plan_mix`` with their own columns, each as many times as it has copies.
 
