@@ -111,9 +111,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shingle_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class and number of links at a Jaccard similarity of 0.9 between sets of word triples."""
-    classes = similar_documents(read(spark, folder, "documents"), JoinSettings(words=3, percent=90))
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's class at a Jaccard similarity of 0.9 between sets of word triples."""
+    settings = JoinSettings(words=3, percent=90, count_links=False)
+    return similar_documents(read(spark, folder, "documents"), settings).select("doc_id", "n_shingles", "component_id")
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,4 +96,5 @@ def test_no_documents_give_no_rows(session):
 def test_the_query_on_the_sample(spark):
     folder = str(sample_folder("sf0.01"))
     rows = queries.read(spark, folder, "documents").select("doc_id", "text").collect()
-    assert summary(queries.shingle_jaccard_join(spark, folder)) == by_all_pairs(rows, JoinSettings(3, 90))
+    expected = [(key, size, lowest) for key, _, lowest, size in by_all_pairs(rows, JoinSettings(3, 90)).elements()]
+    assert sorted(queries.shingle_jaccard_join(spark, folder).collect()) == sorted(expected)
