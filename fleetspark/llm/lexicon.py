@@ -82,7 +82,8 @@ def read_with(
     length = F.greatest(*(F.when(F.length("word") >= length, length) for length in _OPENINGS))
     filed = dictionary.toDF("word", "number").withColumn("opening", F.left("word", length))
     asked = strings.mapInArrow(lambda batches: batches_of(ask(batches), _ASKED), from_arrow_schema(_ASKED))
-    offered = lookup(asked, filed, ["opening"], "inner").groupBy("key", "start")
+    # Words compress so well that Spark would broadcast a dictionary that takes ten times its stored size.
+    offered = lookup(asked, filed.hint("merge"), ["opening"], "inner").groupBy("key", "start")
     offered = offered.agg(F.collect_list(F.struct("word", "number")).alias("words"))
     in_order = strings.unionByName(offered, True).repartition("key").sortWithinPartitions("key", "start")
     return store(in_order.mapInArrow(lambda batches: batches_of(answer(batches), results), from_arrow_schema(results)))
