@@ -91,7 +91,9 @@ def redact(docs: DataFrame, dictionary: DataFrame | None = None, min_bits: float
     Where a text changes, a column ``n_chars`` is brought up to date. Texts without a hint of a secret are not shuffled.
     """
     hinted = F.arrow_udf(_has_hint, "boolean")(frames.text())
-    found = lookup(wrapped(docs.where(hinted), _text_key()), _findings(docs, dictionary, min_bits), ["text_key"])
+    # Stored, so that no task runs two Python steps, each of which would keep a process of its own.
+    suspect = store(wrapped(docs.where(hinted), _text_key()))
+    found = lookup(suspect, _findings(suspect.select("row.text"), dictionary, min_bits), ["text_key"])
     clean = F.arrow_udf(_without_findings, "string")(F.col("row.text"), "findings")
     row = F.col("row").withField("text", F.coalesce(clean, "row.text"))
     if "n_chars" in docs.columns:
