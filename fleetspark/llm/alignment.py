@@ -76,7 +76,7 @@ def describe(aligned: DataFrame, counts: DataFrame, pair: TokenizerPair) -> Data
 
 
 def explode_groups(described: DataFrame) -> DataFrame:
-    """One row per group of ``describe``: ``doc_id``, its ``position`` from 0, and the arrays ``a_ids`` and ``b_ids``."""
+    """One row per group of ``describe``: ``doc_id``, its ``position`` from 0, and its ``a_ids`` and ``b_ids``."""
     listed = described.where(F.col("n_groups") > 0).select("doc_id", F.posexplode(F.split("groups", ";")))
     ids = (F.split(F.split_part("col", F.lit("|"), F.lit(side)), ",").cast("array<int>") for side in (1, 2))
     return listed.select("doc_id", "pos", *ids).toDF("doc_id", "position", "a_ids", "b_ids")

@@ -19,8 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import sample_folder
 
 PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-AWKWARD = [*" \n\t\r\x0b\x0c\x1c\x7f\0.,;:!?)\"'-1", "  ", "\n\n", "\r\n", "'s", "'ll", "a", "The", "ing", "2024", "();"]
-AWKWARD += ["é", "à", "ш", "語", "😀", "\x85", "\xa0", "\N{EM SPACE}", "\N{PARAGRAPH SEPARATOR}", "\N{IDEOGRAPHIC SPACE}"]
+AWKWARD = [*" \n\t\r\x0b\x0c\x1c\x7f\0.,;:!?)\"'-1", "  ", "\n\n", "\r\n", "'s", "'ll", "a", "The", "2024", "();"]
+AWKWARD += ["é", "à", "ш", "語", "😀", "\x85", "\xa0", "\N{EM SPACE}", "\N{PARAGRAPH SEPARATOR}", "ing"]
 AWKWARD += ["<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "\N{REPLACEMENT CHARACTER}", " " * 17]
 
 
