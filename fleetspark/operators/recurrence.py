@@ -8,14 +8,13 @@ the values are joined back to the rows. What a fold holds does not depend on how
 The slices of a hot key run in parallel although each needs the result of the one before. A slice
 nearly always ends as it would from a fresh start, because it takes some reading on the way, or else
 merely adds up its gains. Both guesses are tried for all slices at once, and tried again from the first
-wrong guess until the chain is confirmed from end to end. The result is exact.
+wrong guess until the chain is confirmed from end to end. The result is exact. The guesses and their outcomes are
+a table with a row per slice, and the driver learns only whether any guess is still untried.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,8 @@ from fleetspark.operators.ordered import SLICE, KeyedOrder
 _LARGEST = 2**63 - 1
 # A fold that keeps every value copies its array at each step, so that is done in chunks of so many rows.
 _CHUNK_ROWS = 128
-_TRIALS = pa.schema({"_name": pa.string(), "_entry": pa.int64(), "_takes": pa.bool_()})
+# What is known of a hot slice: its end from a fresh start, its summed gains, and its ends from the entries tried.
+_OUTCOMES = (SLICE, "_name", "_fresh", "_gains", "_tried", "_exits")
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def _fold(rows: DataFrame, order: KeyedOrder, carried: Sequence[str], passes: Ma
         if order.has_hot_keys:
             slices = materialize(slices)
             entries = _entry_values(slices.where(F.isnotnull("_name")), order)
-            slices = slices.join(_trials(slices, ((*entry, True) for entry in entries.items())), "_name", "left")
+            slices = slices.join(F.broadcast(entries), "_name", "left")
         else:
             slices = slices.withColumn("_entry", F.lit(None).cast("long"))
         rows = _unfold(slices, order, result)
@@ -116,46 +116,48 @@ def _unfold(slices: DataFrame, order: KeyedOrder, result: str) -> DataFrame:
     return single.select(*order.slice_keys, "_row.*", F.get("_values", F.col("_place") + 1).alias(result))
 
 
-def _trials(slices: DataFrame, trials: Iterable[tuple]) -> DataFrame:
-    """A few rows per slice, of which there is a bounded number."""
-    table = pa.Table.from_pylist([dict(zip(_TRIALS.names, trial)) for trial in trials], _TRIALS)
-    return F.broadcast(slices.sparkSession.createDataFrame(table))
+def _entry_values(hot: DataFrame, order: KeyedOrder) -> DataFrame:
+    """The ``_entry`` value with which each slice of a hot key begins. Slices are few enough to be broadcast."""
+    # Halves round to even, so the summed gains are measured from an even and from an odd value.
+    gains = F.array(*(_exit(F.lit(parity), takes=False) - parity for parity in (0, 1)))
+    nothing = F.array().cast("array<long>")
+    outcomes = hot.withColumns({"_fresh": _exit(F.lit(None)), "_gains": gains, "_tried": nothing, "_exits": nothing})
+    while True:
+        guesses = materialize(_guess_entries(outcomes, order))
+        if guesses.where(F.size("_untried") > 0).isEmpty():
+            return guesses.select("_name", F.col("_entries")[0].alias("_entry"))
+        outcomes = _try_entries(hot, guesses)
 
 
-def _try_entries(hot: DataFrame, trials: Iterable[tuple]) -> list:
-    """One round: the value with which each named slice ends, from an entry value and with or without readings."""
-    result = F.aggregate("_rows.step", "_entry", lambda value, step: _advance(value, step, F.col("_takes")))
-    return hot.join(_trials(hot, trials), "_name").select(*_TRIALS.names, result).collect()
+def _exit(entry: Column, takes: bool = True) -> Column:
+    """The value with which a slice ends, from an entry value and with or without its readings."""
+    return F.aggregate("_rows.step", entry.cast("long"), lambda value, step: _advance(value, step, takes))
 
 
-def _entry_values(hot: DataFrame, order: KeyedOrder) -> dict[str, int | None]:
-    """The value with which each slice of a hot key begins. Only a few numbers per slice are collected."""
-    chains = defaultdict(list)
-    for key, _, name in sorted(hot.select(F.to_json(F.struct(*order.keys)), SLICE, "_name").collect()):
-        chains[key].append(name)
+def _guess_entries(outcomes: DataFrame, order: KeyedOrder) -> DataFrame:
+    """Chain each key's slices into two ``_entries`` for every slice, and list those still ``_untried``.
 
-    exits, gains = defaultdict(dict), defaultdict(dict)
-    # Halves round to even, so the summed gains are measured from an even and from an odd value.
-    openings = [(None, True), (0, False), (1, False)]
-    trials = [(name, *opening) for chain in chains.values() for name in chain for opening in openings]
-    entries = {}
-    while trials:
-        for name, entry, takes, result in _try_entries(hot, trials):
-            if takes:
-                exits[name][entry] = result
-            else:
-                gains[name][entry] = result - entry
-
-        trials = []
-        for chain in chains.values():
-            resettled = coasting = None
-            for name in chain:
-                known = exits[name]
-                entries[name] = resettled
-                trials += [(name, entry, True) for entry in {resettled, coasting} - known.keys()]
-                resettled = known.get(resettled, known[None])
-                if coasting in known:
-                    coasting = known[coasting]
-                else:
-                    coasting = min(coasting + gains[name][coasting % 2], _LARGEST)
-    return entries
+    Where a slice's end is unknown, the first guess is that of a fresh start and the second adds up its gains.
+    """
+
+    def after(entries: Column, known: Column) -> Column:
+        def leaving(entry: Column, guess: Column) -> Column:
+            place = F.array_position(known["_tried"], entry).cast("int") - 1
+            return F.when(entry.isNull(), known["_fresh"]).when(place >= 0, known["_exits"][place]).otherwise(guess)
+
+        coasted = F.try_add(entries[1], F.get(known["_gains"], (entries[1] % 2).cast("int")))
+        return F.array(leaving(entries[0], known["_fresh"]), leaving(entries[1], F.ifnull(coasted, F.lit(_LARGEST))))
+
+    chains = outcomes.groupBy(*order.keys).agg(F.sort_array(F.collect_list(F.struct(*_OUTCOMES))).alias("_chain"))
+    unset = F.lit(None).cast("long")
+    entries = F.slice(_running(F.col("_chain"), F.array(unset, unset), after), 1, F.size("_chain"))
+    entered = F.zip_with("_chain", entries, lambda known, both: known.withField("_entries", both))
+    slices = chains.select(*order.keys, F.inline_outer(entered))
+    return slices.withColumn("_untried", F.array_except(F.array_compact("_entries"), "_tried"))
+
+
+def _try_entries(hot: DataFrame, guesses: DataFrame) -> DataFrame:
+    """One round: fold every slice from its untried entries."""
+    exits = F.concat("_exits", F.transform("_untried", lambda entry: _exit(entry)))
+    slices = hot.select("_name", "_rows").join(F.broadcast(guesses), "_name")
+    return slices.withColumns({"_tried": F.concat("_tried", "_untried"), "_exits": exits})
