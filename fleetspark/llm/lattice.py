@@ -4,10 +4,14 @@ Each table projects the unit vectors at random, shifts them, and rounds every ei
 nearest lattice point (Conway and Sloane, "Fast Quantizing and Decoding Algorithms for Lattice Quantizers
 and Codes", 1982). The points together name the vector's cell. E8's cells are rounder than cubes, so they
 part fewer close vectors; a vector also visits the neighbouring cells whose walls are nearest to it.
+
+In cells of a fixed size, chance candidates would grow with the square of the table, and soon do so where vectors
+share a direction. Crowded tables therefore get finer cells, and more hash tables to find as many links.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import product
 
@@ -23,6 +27,11 @@ from fleetspark.llm.vectors import as_matrix, by_length, is_usable, random_rotat
 from fleetspark.operators.keyed import stack
 
 _VECTORS_AT_ONCE = 1024
+# Verifying a chance pair shuffles about as much as putting a vector in so many cells.
+_CELLS_PER_PAIR = 10
+# The chance that a table finds a link is simulated until it has found so many.
+_SIMULATED_FINDS = 2000
+_SIMULATED_POINTS = 4000
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,9 @@ class LatticeSettings:
 
     A vector's cells take more room than the vector. Each of the ``passes`` fills its part of the tables and keeps
     only the cells that vectors share, which divides the disk needed at one time and changes no result.
+
+    Where a sample of ``sample_vectors`` shows that it saves work, tables join up to ``max_lattices`` copies, and
+    ``tables`` and ``passes`` rise to keep the share of links found and the disk needed as they were.
     """
 
     threshold: float = 0.95
@@ -46,6 +58,8 @@ class LatticeSettings:
     block_vectors: int = 512
     passes: int = 4
     seed: int = 0
+    max_lattices: int = 12
+    sample_vectors: int = 2048
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
@@ -64,11 +78,13 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. A row without an id links like any other; a class without any id has null.
+    Other columns are ignored, and an empty table gives no rows.
     """
     node = F.when(is_usable("embedding"), F.xxhash64("embedding")).alias("node")
     vectors = vectors.select(F.col("vec_id").cast("long").alias("id"), node, "embedding")
     nodes = vectors.dropna(subset=["node"]).groupBy("node").agg(F.first("embedding").alias("embedding"))
     nodes = store(nodes.withColumn("weight", F.lit(1)))
+    settings = _fitted(settings, nodes)
     tables = range(settings.tables)
     turns = tables[: settings.passes]
     postings = stack(_shared_cells(nodes, settings, tables[turn :: settings.passes]) for turn in turns)
@@ -78,6 +94,32 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
     return classes.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
 
+def refined(settings: LatticeSettings, sample: np.ndarray, count: int) -> LatticeSettings:
+    """The cheapest settings that miss no more links than these, for ``count`` vectors like the unit ``sample``."""
+    staying, shares = _chance_pairs(settings, sample)
+
+    def cells(tried: LatticeSettings) -> int:
+        return tried.tables * (1 + tried.probes)
+
+    def cost(tried: LatticeSettings) -> float:
+        """Per vector, in cells. Each cell that it enters holds a chance partner about as often as its own does."""
+        return cells(tried) * (1 + _CELLS_PER_PAIR * count / 2 * (shares @ staying**tried.lattices))
+
+    # A further lattice takes about half as many tables again, so it cannot pay below that.
+    if cost(settings) < 1.5 * cells(settings):
+        return settings
+    length = max(sample.shape[1], 2)
+    best, log_missed = settings, settings.tables * math.log1p(-_finding_chance(settings, length))
+    while best.lattices < settings.max_lattices:
+        finer = replace(best, lattices=best.lattices + 1)
+        tables = math.ceil(log_missed / math.log1p(-_finding_chance(finer, length)))
+        finer = replace(finer, tables=tables, passes=math.ceil(settings.passes * tables / settings.tables))
+        if cost(finer) >= cost(best):
+            break
+        best = finer
+    return best
+
+
 def minimal_vectors() -> np.ndarray:
     """The 240 steps from a point of E8 to the points whose cells touch its own."""
     whole = [step for step in product((-1, 0, 1), repeat=8) if step.count(0) == 6]
@@ -130,6 +172,46 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded
 
 
+def _fitted(settings: LatticeSettings, nodes: DataFrame) -> LatticeSettings:
+    """The settings ``refined`` for the distinct vectors of the commonest length. Their names are random draws."""
+    length = F.size("embedding")
+    commonest = nodes.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return settings
+    sample = nodes.where(length == commonest["length"]).orderBy("node").limit(settings.sample_vectors).toArrow()
+    return refined(settings, unit_rows(as_matrix(sample["embedding"].combine_chunks())), commonest["count"])
+
+
+def _chance_pairs(settings: LatticeSettings, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By range of cosines below the threshold: how often one lattice keeps a pair together, and the share of pairs.
+
+    Vectors that link within a mere sample belong to huge groups, which no cells would part. They are left out.
+    """
+    cosines = sample @ sample.T
+    apart = (cosines >= settings.threshold).sum(axis=1) <= 1
+    pairs, bounds = np.histogram(cosines[apart][:, apart], 200, (-1, settings.threshold))
+    distances = np.sqrt((1 - (bounds[1:] + bounds[:-1]) / 2) / (1 - settings.threshold))
+
+    draws, tried = np.random.default_rng(settings.seed), np.geomspace(1, distances[0], 16)
+    points, moves = draws.uniform(0, 2, (_SIMULATED_POINTS, 8)), draws.standard_normal((_SIMULATED_POINTS, 8))
+    homes = nearest_lattice_points(points)
+    moved = (nearest_lattice_points(points + moves * distance / settings.width) for distance in tried)
+    return np.interp(distances, tried, [(ends == homes).all(axis=1).mean() for ends in moved]), pairs / cosines.size
+
+
+def _finding_chance(settings: LatticeSettings, length: int) -> float:
+    """How often one table makes candidates of two vectors right at the threshold."""
+    draws, steps, found, number = np.random.default_rng(settings.seed), minimal_vectors(), 0, 0
+    while found < _SIMULATED_FINDS and number < _SIMULATED_FINDS:
+        units, aside = map(unit_rows, draws.standard_normal((2, _VECTORS_AT_ONCE, length)))
+        aside = unit_rows(aside - (aside * units).sum(axis=1, keepdims=True) * units)
+        partners = settings.threshold * units + math.sqrt(1 - settings.threshold**2) * aside
+        one, other = map(CellTable(settings, steps, length, number).cells, (units, partners))
+        found += int(((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).sum())
+        number += 1
+    return (found + 1) / (number * _VECTORS_AT_ONCE + 2)
+
+
 @stores_result
 def _shared_cells(nodes: DataFrame, settings: LatticeSettings, tables: range) -> DataFrame:
     dealt = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
