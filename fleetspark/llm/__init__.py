@@ -1,9 +1,11 @@
 """Operators that prepare text, web pages and embeddings for training language models.
 
 * ``quality`` and ``kneser_ney``: perplexity under a model of trusted text, with cut-offs per language.
-* ``suffix_trees``: removal of long passages that an earlier document has too.
+* ``suffix_trees`` and ``suffix_arrays``: removal of long passages that an earlier document has too.
 * ``jaccard`` and ``lattice``: groups of near-duplicate texts and of near-duplicate embeddings.
-* ``bit_codes``: nearest neighbours by inner product.
+* ``bit_codes`` and ``coarse_cells``: nearest neighbours by inner product.
+* ``spelling``: rare words grouped under the common ones that they misspell.
+* ``alignment`` and ``token_pairs``: how the tokens of two tokenizers correspond.
 * ``url_filter``: rules and a learned verdict for web addresses.
 * ``secret_scan`` and ``guesses``: finding and redacting credentials.
 * ``mixing``: repeating and thinning sources to meet target weights.

@@ -2,11 +2,12 @@
 
 The estimator and its error bound are from Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with
 a Theoretical Error Bound for Approximate Nearest Neighbor Search" (2024). A vector's offset from the centre
-of the data is rotated, and only its signs are kept. The signs' product with the rotated query, times a stored
+of its cell is rotated, and only its signs are kept. The signs' product with the rotated query, times a stored
 scale, estimates the inner product without bias. A vector is scored exactly only if the upper end of its
 estimate reaches what enough others are sure to have.
 
-Each task holds one shard of the index, and the queries stream past it in blocks.
+The index is divided into ``coarse_cells``, and a full cell into shards. Each task holds one shard, and the
+queries that visit its cell stream past it in blocks.
 """
 
 import math
@@ -20,62 +21,90 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.arrays import binary_cells, cell_bytes, ranges, runs
+from fleetspark.llm.coarse_cells import Cells, fit_cells, measure_depths, visits
 from fleetspark.llm.exchange import by_shard
 from fleetspark.llm.frames import once_per_worker, store
-from fleetspark.llm.vectors import by_length, is_usable, random_rotation
+from fleetspark.llm.vectors import as_matrix, by_length, is_usable, random_rotation
+from fleetspark.operators.keyed import lookup
 
 _QUERIES_AT_ONCE = 256
 _CODES_AT_ONCE = 4096
 _COMPONENTS_AT_ONCE = 1 << 20
+_SHARDS = pa.schema(dict.fromkeys(("length", "cell", "first", "shards"), pa.int32()))
 
 
 @dataclass(frozen=True)
 class Index:
-    """Stored ``rows`` of ``vec_id``, ``embedding``, the packed ``code``, ``shift``, ``scale`` and ``spread``."""
+    """Stored ``rows`` of ``vec_id``, ``embedding``, ``cell``, the packed ``code``, ``shift``, ``scale`` and ``spread``.
+
+    The ``cells``, and their ``sizes`` in rows, are given for each length of vector.
+    """
 
     rows: DataFrame
-    components: int
+    cells: dict[int, Cells]
+    sizes: dict[int, np.ndarray]
     spaces: Callable[[], dict[int, "_Space"]]
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Index:
+def build_index(
+    vectors: DataFrame,
+    min_bits: int = 256,
+    seed: int = 0,
+    cell_components: int = 1_000_000,
+    sample_components: int = 16_000_000,
+) -> Index:
     """Encode every row of ``vec_id`` and ``embedding`` with one bit per component, but ``min_bits`` at least.
 
+    A cell holds vectors with about ``cell_components`` components in all. The cells are fitted on a sample of at
+    most about ``sample_components``; by default that serves 80 million vectors of 64 components, and cells grow
+    beyond it.
+
     A row without an id takes no part, nor does a vector that is null, empty or zero, or has a null or
-    non-finite component. Vectors of each length are indexed, and later searched, on their own.
+    non-finite component. Vectors of each length are indexed, and later searched, on their own. Other columns are
+    ignored, and an empty table gives an index in which nothing is found.
     """
     vectors = _usable(vectors)
-    components = vectors.select(F.size("embedding").alias("length"), F.posexplode("embedding").alias("place", "value"))
-    means = components.groupBy("length", "place").agg(F.avg("value"), F.count("*")).collect()
-    centres = {}
-    for length, _, mean, _ in sorted(means):
-        centres.setdefault(length, []).append(mean)
-    spaces = once_per_worker(vectors.sparkSession, _spaces, centres, min_bits, seed)
-    schema = f"{vectors.schema.toDDL()}, code binary, shift double, scale double, spread double"
+    cells = fit_cells(vectors, cell_components, sample_components, seed)
+    spaces = once_per_worker(vectors.sparkSession, _spaces, cells, min_bits, seed)
+    schema = f"{vectors.schema.toDDL()}, cell int, code binary, shift double, scale double, spread double"
     rows = store(vectors.mapInArrow(partial(_encode, spaces), schema))
-    return Index(rows, sum(count for *_, count in means), spaces)
+    sizes = {length: np.zeros(len(of_length), np.int64) for length, of_length in cells.items()}
+    for length, cell, count in rows.groupBy(F.size("embedding"), "cell").count().collect():
+        sizes[length][cell] = count
+    return Index(rows, cells, sizes, spaces)
 
 
 def search(
-    index: Index, queries: DataFrame, neighbours: int = 20, confidence: float = 2.5, shard_components: int = 4_000_000
+    index: Index,
+    queries: DataFrame,
+    neighbours: int = 20,
+    confidence: float = 2.5,
+    shard_components: int = 4_000_000,
+    recall: float = 0.98,
+    trials: int = 512,
 ) -> DataFrame:
     """Each query's nearest rows, other than those with its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` have ``vec_id`` and ``embedding``, and are screened like the indexed rows. The score is the exact
     inner product in double precision; ties go to the smaller id. Error bounds are ``confidence`` standard
-    deviations wide. A task holds vectors with about ``shard_components`` components in all.
+    deviations wide. A task holds vectors with at most about ``shard_components`` components in all.
+
+    Every query visits as many cells as it takes for ``trials`` of them to meet the share ``recall`` of their true
+    neighbours; at 1 it visits all. Queries with equal vectors are searched for once.
 
     An id that several rows have counts once, with its best score, among the queries as among the results.
     """
-    shards = max(queries.sparkSession.sparkContext.defaultParallelism, math.ceil(index.components / shard_components))
-    held = index.rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)).cast("int"))
-    asked = _usable(queries).distinct().withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    joined = by_shard(held.unionByName(asked, allowMissingColumns=True), shards).sortWithinPartitions(F.isnull("code"))
-    scan = partial(_search_shard, index.spaces, neighbours, confidence)
-    found = joined.mapInArrow(scan, "query_id long, vec_id long, score double").repartition("query_id")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+    queries = _usable(queries).withColumnsRenamed({"vec_id": "query_id"}).withColumn("key", F.xxhash64("embedding"))
+    distinct = store(queries.groupBy("key").agg(F.first("embedding").alias("embedding")))
+    # One more is sought, since any of a vector's neighbours may be the row that asked.
+    sought = neighbours + 1
+    depths = measure_depths(index.rows, index.cells, distinct.orderBy("key").limit(trials), sought, recall)
+    dealt = _deal(index, visits(distinct, index.cells, index.sizes, depths, sought), shard_components)
+    scan = partial(_search_shard, index.spaces, sought, confidence)
+    found = _best(dealt.mapInArrow(scan, "key long, vec_id long, score double"), "key", sought)
+    found = found.groupBy("key").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
+    answered = lookup(queries.drop("embedding"), found, ["key"], "inner").select("query_id", F.inline("found"))
+    return _best(answered.where(F.col("vec_id") != F.col("query_id")).distinct(), "query_id", neighbours)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -83,19 +112,45 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & is_usable("embedding"))
 
 
+def _deal(index: Index, visitors: DataFrame, shard_components: int) -> DataFrame:
+    """One partition for each shard of each cell: its share of the cell's rows, and then all the cell's visitors."""
+    spark = visitors.sparkSession
+    components = sum(length * int(sizes.sum()) for length, sizes in index.sizes.items())
+    per_shard = min(shard_components, math.ceil(components / spark.sparkContext.defaultParallelism))
+    layout, count = [], 0
+    for length, sizes in index.sizes.items():
+        for cell in np.flatnonzero(sizes).tolist():
+            shards = math.ceil(length * sizes[cell] / per_shard)
+            layout.append({"length": length, "cell": cell, "first": count, "shards": shards})
+            count += shards
+    layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layout, _SHARDS)))
+    held, asked = (
+        rows.withColumn("length", F.size("embedding")).join(layout, ["length", "cell"])
+        for rows in (index.rows, visitors)
+    )
+    held = held.withColumn("shard", F.col("first") + F.pmod(F.hash("vec_id", "embedding"), "shards"))
+    asked = asked.withColumn("shard", F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)))
+    both = held.unionByName(asked, allowMissingColumns=True).drop("length", "first", "shards")
+    return by_shard(both, max(count, 1)).sortWithinPartitions(F.isnull("code"))
+
+
+def _best(found: DataFrame, asker: str, count: int) -> DataFrame:
+    """The ranks of each asker's best distinct ids."""
+    found = found.repartition(asker).groupBy(asker, "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy(asker).orderBy(F.desc("score"), "vec_id"))
+    return found.select(asker, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+
+
 @dataclass(frozen=True)
 class _Space:
-    centre: np.ndarray
+    cells: Cells
     rotation: np.ndarray
 
-    def rotate(self, matrix: np.ndarray) -> np.ndarray:
-        return (matrix - self.centre) @ self.rotation
 
-
-def _spaces(centres: dict[int, list[float]], min_bits: int, seed: int) -> dict[int, _Space]:
+def _spaces(cells: dict[int, Cells], min_bits: int, seed: int) -> dict[int, _Space]:
     return {
-        length: _Space(np.array(centre), random_rotation(length, 8 * math.ceil(max(length, min_bits) / 8), seed))
-        for length, centre in centres.items()
+        length: _Space(of_length, random_rotation(length, 8 * math.ceil(max(length, min_bits) / 8), seed))
+        for length, of_length in cells.items()
     }
 
 
@@ -103,13 +158,16 @@ def _encode(spaces: Callable[[], dict[int, _Space]], batches: Iterator[pa.Record
     for batch in batches:
         for rows, matrix in by_length(batch, "embedding"):
             space = spaces()[matrix.shape[1]]
-            rotated = space.rotate(matrix)
+            homes = space.cells.homes(matrix)
+            centres = space.cells.centroids[homes]
+            rotated = (matrix - centres) @ space.rotation
             bits = rotated.shape[1]
             squares, sums = (rotated * rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
             scale = np.divide(squares, sums, out=np.zeros(len(rows)), where=sums > 0)
             added = {
+                "cell": homes,
                 "code": binary_cells(np.packbits(rotated > 0).ravel(), np.arange(len(rows) + 1) * (bits // 8)),
-                "shift": (matrix - space.centre) @ space.centre,
+                "shift": ((matrix - centres) * centres).sum(axis=1),
                 "scale": scale,
                 # The standard deviation of the estimate for a query at distance one from the centre.
                 "spread": np.sqrt((bits * scale * scale - squares).clip(0) / (bits - 1)),
@@ -118,21 +176,23 @@ def _encode(spaces: Callable[[], dict[int, _Space]], batches: Iterator[pa.Record
 
 
 class _Shard:
-    """The indexed vectors of one length that a task holds, by ascending id."""
-
-    def __init__(self, space: _Space, rows: pa.RecordBatch, matrix: np.ndarray):
-        order = np.argsort(rows["vec_id"].to_numpy())
-        self._space, self._vectors = space, matrix[order]
-        self._codes = cell_bytes(rows["code"])[0].reshape(len(rows), -1)[order]
+    """The indexed vectors of one cell that a task holds, by ascending id."""
+
+    def __init__(self, spaces: dict[int, _Space], rows: pa.RecordBatch):
+        rows = rows.sort_by("vec_id")
+        self._vectors = as_matrix(rows["embedding"])
+        space = spaces[self._vectors.shape[1]]
+        self._centre, self._rotation = space.cells.centroids[rows["cell"][0].as_py()], space.rotation
+        self._codes = cell_bytes(rows["code"])[0].reshape(len(rows), -1)
         self._ids, self._shift, self._scale, self._spread = (
-            rows[name].to_numpy()[order] for name in ("vec_id", "shift", "scale", "spread")
+            rows[name].to_numpy() for name in ("vec_id", "shift", "scale", "spread")
         )
 
-    def nearest(self, own_ids: np.ndarray, queries: np.ndarray, neighbours: int, confidence: float) -> pa.RecordBatch:
-        rotated = self._space.rotate(queries)
+    def nearest(self, keys: np.ndarray, queries: np.ndarray, neighbours: int, confidence: float) -> pa.RecordBatch:
+        rotated = (queries - self._centre) @ self._rotation
         distances = np.sqrt((rotated * rotated).sum(axis=1, keepdims=True))
         directions = np.divide(rotated, distances, out=np.zeros_like(rotated), where=distances > 0).astype(np.float32)
-        from_centre = (queries @ self._space.centre)[:, None]
+        from_centre = (queries @ self._centre)[:, None]
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         floor = np.full(len(queries), -np.inf)
         for done in range(0, len(self._ids), _CODES_AT_ONCE):
@@ -141,18 +201,17 @@ class _Shard:
             estimates = (directions @ signs.T) * self._scale[part] * distances + self._shift[part] + from_centre
             # The small terms allow for rounding where the estimate has no spread.
             errors = distances * (confidence * self._spread[part] + 1e-4 * self._scale[part]) + 1e-9 * np.abs(estimates)
-            others = ids != own_ids[:, None]
             if len(ids) >= neighbours:
-                counted = others & np.append(True, ids[1:] != ids[:-1])
+                counted = np.append(True, ids[1:] != ids[:-1])
                 assured = np.partition(np.where(counted, estimates - errors, -np.inf), -neighbours)[:, -neighbours]
                 floor = np.maximum(floor, assured)
-            askers, places = np.nonzero(others & (estimates + errors >= floor[:, None]))
+            askers, places = np.nonzero(estimates + errors >= floor[:, None])
             scored = askers, ids[places], self._exact(queries, askers, places + done)
             best = _top(*map(np.concatenate, zip(best, scored)), neighbours)
             starts, sizes = runs(best[0])
             last = starts[sizes == neighbours] + neighbours - 1
             floor[best[0][last]] = best[2][last]
-        return pa.record_batch({"query_id": own_ids[best[0]], "vec_id": best[1], "score": best[2]})
+        return pa.record_batch({"key": keys[best[0]], "vec_id": best[1], "score": best[2]})
 
     def _exact(self, queries: np.ndarray, askers: np.ndarray, places: np.ndarray) -> np.ndarray:
         scores, step = np.empty(len(askers)), max(1, _COMPONENTS_AT_ONCE // queries.shape[1])
@@ -176,16 +235,13 @@ def _search_shard(
     spaces: Callable[[], dict[int, _Space]], neighbours: int, confidence: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hold the shard's rows, which come first, and stream the queries past them."""
-    held, shards = [], {}
+    held, shard = [], None
     for batch in batches:
         indexed = len(batch) - batch["code"].null_count
         if indexed:
             held.append(batch.slice(0, indexed))
         for done in range(indexed, len(batch), _QUERIES_AT_ONCE):
             if held:
-                for rows, matrix in by_length(pa.concat_batches(held), "embedding"):
-                    shards[matrix.shape[1]] = _Shard(spaces()[matrix.shape[1]], rows, matrix)
-                held.clear()
-            for rows, matrix in by_length(batch.slice(done, _QUERIES_AT_ONCE), "embedding"):
-                if matrix.shape[1] in shards:
-                    yield shards[matrix.shape[1]].nearest(rows["vec_id"].to_numpy(), matrix, neighbours, confidence)
+                shard, held = _Shard(spaces(), pa.concat_batches(held)), []
+            asked = batch.slice(done, _QUERIES_AT_ONCE)
+            yield shard.nearest(asked["key"].to_numpy(), as_matrix(asked["embedding"]), neighbours, confidence)

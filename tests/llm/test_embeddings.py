@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.llm import bit_codes, queries
+from fleetspark.llm import bit_codes, coarse_cells, lattice, queries
 from fleetspark.llm.lattice import LatticeSettings, minimal_vectors, near_duplicate_vectors, nearest_lattice_points
 from fleetspark.llm.vectors import unit_rows
 from tests.llm.corpora import ODD_VECTORS, classes_by_all_pairs, embeddings
@@ -62,6 +62,51 @@ def test_large_groups_chains_and_odd_vectors_equal_all_pairs(session):
     assert Counter(map(tuple, found.collect())) == Counter((*row, row[0] == row[2]) for row in expected)
 
 
+def sharing_a_direction(draws, count):
+    """Unit vectors whose cosines with each other are about 0.7."""
+    return at_cosine(draws, unit_rows(np.ones((count, 64))), np.sqrt(0.7))
+
+
+def candidate_pairs(settings, units):
+    pairs = set()
+    for number in range(settings.tables):
+        cells, homes = lattice.CellTable(settings, minimal_vectors(), 64, number).cells(units), defaultdict(list)
+        for row, home in enumerate(cells[:, 0].tolist()):
+            homes[home].append(row)
+        for row, visited in enumerate(cells.tolist()):
+            pairs.update((min(row, other), max(row, other)) for cell in visited for other in homes.get(cell, ()))
+    return {(one, other) for one, other in pairs if one != other}
+
+
+def test_candidates_grow_with_the_table_where_vectors_share_a_direction():
+    draws, counts = np.random.default_rng(6), []
+    for size in (2000, 8000):
+        units = sharing_a_direction(draws, size)
+        settings = lattice.refined(LatticeSettings(), units[:1000], size)
+        pairs = candidate_pairs(settings, np.vstack([units, at_cosine(draws, units[:300], 0.9501)]))
+        assert sum((row, size + row) in pairs for row in range(300)) >= 294
+        counts.append(sum(other < size for _, other in pairs))
+    assert counts[1] < 6 * counts[0] and counts[1] < 20 * 8000
+
+
+def test_cells_stay_as_they_are_for_scattered_vectors_beside_a_huge_group():
+    draws = np.random.default_rng(7)
+    group = at_cosine(draws, unit_rows(np.ones((300, 64))), 0.975)
+    sample = np.vstack([unit_rows(draws.standard_normal((600, 64))), group])
+    assert lattice.refined(LatticeSettings(), sample, 100_000) == LatticeSettings()
+    assert lattice.refined(LatticeSettings(), sample, 10**10).lattices > LatticeSettings().lattices
+
+
+def test_links_among_vectors_that_share_a_direction(session):
+    draws = np.random.default_rng(8)
+    units = sharing_a_direction(draws, 700)
+    matrix = np.vstack([units, at_cosine(draws, units[:100], 0.9501)])
+    assert lattice.refined(LatticeSettings(), units, 700).tables > LatticeSettings().tables
+    found = near_duplicate_vectors(embeddings(session, enumerate(matrix.tolist())), LatticeSettings(passes=1))
+    dropped = found.where(~F.col("kept")).collect()
+    assert len(dropped) >= 97 and all(row.component_id == row.vec_id - 700 for row in dropped)
+
+
 def nearest_by_all_pairs(rows, asked, count):
     for query_id, query in asked:
         best = defaultdict(lambda: -np.inf)
@@ -85,6 +130,55 @@ def test_recall_on_uneven_vectors_in_shards_of_several_blocks(spark):
     assert len(found) == 500 and sum(row.vec_id in nearest[row.query_id] for row in found) >= 490
 
 
+def by_topic(draws, size):
+    """Unit vectors with a mean cosine of about 0.7, in topics of a hundred."""
+    topics = at_cosine(draws, unit_rows(np.ones((size // 100, 64))), 0.87)
+    return at_cosine(draws, topics[draws.integers(len(topics), size=size)], 0.96)
+
+
+def search_in_small_cells(spark, matrix, monkeypatch):
+    """The recall of every twentieth row's neighbours, in cells of 250 rows, and the visits that it took."""
+    routed, matrix = [], matrix.astype(np.float32).astype(float)
+    monkeypatch.setattr(bit_codes, "visits", lambda *route: routed.append(coarse_cells.visits(*route)) or routed[0])
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    index = bit_codes.build_index(vectors, cell_components=250 * matrix.shape[1])
+    found = bit_codes.search(index, vectors.where("vec_id % 20 = 0")).collect()
+    scores = matrix[::20] @ matrix.T
+    np.fill_diagonal(scores[:, ::20], -np.inf)
+    nearest = np.argsort(-scores)[:, :20]
+    assert len(found) == nearest.size and index.sizes[matrix.shape[1]].sum() == len(matrix)
+    return sum(row.vec_id in nearest[row.query_id // 20] for row in found) / nearest.size, routed[0].count()
+
+
+def test_visits_grow_with_the_table_and_not_with_its_square(spark, monkeypatch):
+    draws = np.random.default_rng(9)
+    recalls, visits = zip(*(search_in_small_cells(spark, by_topic(draws, size), monkeypatch) for size in (4000, 16000)))
+    assert min(recalls) >= 0.95 and visits[1] < 6 * visits[0]
+
+
+def test_vectors_without_clusters_get_as_many_visits_as_their_recall_takes(spark, monkeypatch):
+    draws = np.random.default_rng(10)
+    matrix = draws.standard_normal((4000, 32)) * draws.uniform(0.5, 2, (4000, 1))
+    assert search_in_small_cells(spark, matrix, monkeypatch)[0] >= 0.95
+
+
+def test_a_third_of_copies_and_tiny_cells_leave_no_query_short(session):
+    matrix = np.random.default_rng(11).integers(1, 9, (90, 4)).astype(float)
+    matrix[::3] = 9
+    rows = list(enumerate(matrix.tolist()))
+    vectors = embeddings(session, rows)
+    index = bit_codes.build_index(vectors, cell_components=40)
+    assert sorted(map(tuple, bit_codes.search(index, vectors, 40, 9, recall=1).collect())) == list(
+        nearest_by_all_pairs(rows, rows, 40)
+    )
+    assert bit_codes.search(index, vectors, 40, recall=0.01).count() == 90 * 40
+
+
+def test_a_small_sample_gives_fewer_cells(session):
+    vectors = embeddings(session, enumerate(np.random.default_rng(12).standard_normal((600, 4)).tolist()))
+    assert len(coarse_cells.fit_cells(vectors, cell_components=40, sample_components=500, seed=0)[4]) == 3
+
+
 def test_ties_few_candidates_and_odd_vectors(session):
     rows = [(key, [1.0, 2.0, 3.0]) for key in range(60)] + [(3, [1.0, 2.0, 3.0]), (70, [9, 9, 9]), (70, [8, 8, 8])]
     rows += [(80, [1.0] * 16), (81, [-1.0] * 16), (90, [5.0])]
