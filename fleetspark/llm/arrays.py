@@ -89,11 +89,14 @@ def list_cells(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``CHUNK_BYTES`` of a column. A longer cell stays whole."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str, weight: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``CHUNK_BYTES`` of a column. A longer cell stays whole.
+
+    Each byte counts ``weight`` times, for cells that swell when they are read.
+    """
     for batch in batches:
         before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        for start, size in zip(*runs(before // CHUNK_BYTES)):
+        for start, size in zip(*runs(before * weight // CHUNK_BYTES)):
             yield batch.slice(start, size)
 
 

@@ -49,6 +49,9 @@ _SUMS = Parcels(np.dtype("<i8"), np.dtype([("tokens", "<u4"), ("repeats", "<u4")
 _SUMMED_SCHEMA = f"{PARCEL_SCHEMA}, order int, tally array<long>"
 # The model is copied for further tasks once there are so many stored bytes to score per word of training.
 _BYTES_PER_COPY = 64
+# Packing n-grams takes several times their size, and unpacking a parcel more memory than splitting as much text.
+_GRAMS_AT_ONCE = 1 << 17
+_PARCEL_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -293,7 +296,7 @@ def _count_continuations(
 
     A single word travels behind the number of each shard that has it in a bigram, to which its total returns.
     """
-    for chunk in chunks(batches, "items"):
+    for chunk in chunks(batches, "items", _PARCEL_WEIGHT):
         _, sizes, items = coder().layout.unpack([chunk])
         grams, shards = items["gram"], chunk["shard"].to_numpy().astype(np.uint64).repeat(sizes)
         if order > 1:
@@ -311,20 +314,27 @@ def _sum_counts(coder: Callable[[], _Coder], order: int, batches: Iterator[pa.Re
     if not len(items):
         return
     grams, counts = _summed(items["gram"], items["count"])
+    del items
     # Equal contexts in a row take next to no room.
     by_context = np.lexsort(grams.T[:-1])
     grams, counts = grams[by_context], counts[by_context]
+    totals = counts
     if order == 1:
         _, _, codes = distinct(grams[:, -1])
-        counts = np.bincount(codes, counts).astype(np.int64)
-        parcels = coder().parcels(order, grams[:, -2], grams[:, -1:], counts[codes])
-    elif order == 2:
-        parcels = coder().copies_of_bigrams(grams, counts)
-    else:
-        parcels = coder().parcels(order, coder().shard_of(grams), grams, counts)
-    tallies = [np.bincount(counts.clip(max=5), minlength=6)[1:].tolist()] + [[0] * 5] * (len(parcels) - 1)
-    orders = pa.array([order] * len(parcels), pa.int32())
-    yield parcels.append_column("order", orders).append_column("tally", pa.array(tallies))
+        totals = np.bincount(codes, counts).astype(np.int64)
+        counts = totals[codes]
+    tally, nothing = np.bincount(totals.clip(max=5), minlength=6)[1:].tolist(), [0] * 5
+    cuts = range(_GRAMS_AT_ONCE, len(grams), _GRAMS_AT_ONCE)
+    for some, counted in zip(np.split(grams, cuts), np.split(counts, cuts)):
+        if order == 1:
+            parcels = coder().parcels(order, some[:, -2], some[:, -1:], counted)
+        elif order == 2:
+            parcels = coder().copies_of_bigrams(some, counted)
+        else:
+            parcels = coder().parcels(order, coder().shard_of(some), some, counted)
+        tallies, tally = [tally] + [nothing] * (len(parcels) - 1), nothing
+        orders = pa.array([order] * len(parcels), pa.int32())
+        yield parcels.append_column("order", orders).append_column("tally", pa.array(tallies))
 
 
 def _ask(coder: Callable[[], _Coder], copies: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -342,7 +352,7 @@ def _score_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Hold the shard's counts, which come first, and stream the documents' n-grams past them."""
     held, levels = [], []
-    for chunk in chunks(batches, "items"):
+    for chunk in chunks(batches, "items", _PARCEL_WEIGHT):
         of_model = chunk["asks"].false_count
         if of_model:
             held.append(chunk.slice(0, of_model))
