@@ -69,6 +69,16 @@ def test_sharded_perplexities_equal_the_textbook_ones(session, settings):
     assert sum(textbook.probability((*context, token)) for token in tokens) == pytest.approx(1)
 
 
+def test_counts_packed_in_many_pieces_score_like_the_textbook(session, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_GRAMS_AT_ONCE", 7)
+    texts = [" ".join(prose(random.Random(seed), 60)) for seed in range(40)]
+    model = kneser_ney.train(documents(session, enumerate(texts[:30])))
+    found = kneser_ney.perplexities(documents(session, enumerate(texts)), model)
+    expected = map(TextbookModel(texts[:30], ModelSettings()).perplexity, texts)
+    assert model.counts.count() > 30 * model.shards
+    assert sorted(row.perplexity for row in found.collect()) == pytest.approx(sorted(expected))
+
+
 def test_copies_of_a_small_model_score_like_one(spark):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", str(3 * spark.sparkContext.defaultParallelism))
