@@ -87,6 +87,11 @@ def last_known(value: ColumnOrName) -> Measure:
     return Measure(as_column(value), _last, Span.SO_FAR, F.coalesce, F.max_by)
 
 
+def last_known_before(value: ColumnOrName) -> Measure:
+    """The nearest earlier non-null value, never the row's own."""
+    return Measure(as_column(value), _last, Span.BEFORE, F.coalesce, F.max_by)
+
+
 def next_known(value: ColumnOrName) -> Measure:
     """The row's own value, else the nearest later non-null one."""
     return Measure(as_column(value), _last, Span.SO_FAR, F.coalesce, F.min_by, backwards=True)

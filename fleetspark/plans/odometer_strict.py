@@ -4,12 +4,14 @@ The everyday repair lets a history fall when a lower reading is the believable o
 need a series that only goes up, even at the price of overruling more readings.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Mileage, Settings
 from fleetspark.functions.times import MICROS_PER_DAY, km_driven, micros_between
-from fleetspark.operators.ordered import KeyedOrder, group_first, last_known, previous, row_number
+from fleetspark.operators.keyed import lookup
+from fleetspark.operators.lineage import materialize
+from fleetspark.operators.ordered import KeyedOrder, group_first, last_known_before
 from fleetspark.operators.recurrence import Step, follow
 from fleetspark.plans.odometer import checked_history, estimated_gain, flag_outliers, only_in_history, vin_history
 
@@ -32,9 +34,11 @@ def repair_strictly(visits: DataFrame, assets: DataFrame, settings: Settings = D
     instant count as a day apart.
     """
     mileage, history = settings.mileage, vin_history(visits)
-    checked = checked_history(flag_outliers(visits).drop("q1", "q3"), assets, history, settings)
+    judged = lookup(flag_outliers(visits).drop("q1", "q3"), _opening_witnesses(visits), ["vehicle_vin"])
+    # Every scan reads a hot vehicle twice, and would rank its readings anew each time.
+    checked = checked_history(materialize(judged) if history.has_hot_keys else judged, assets, history, settings)
     doubted = checked.withColumn("needs_impute", F.col("needs_impute") | F.isnotnull("side"))
-    prepared = _with_benchmark(_with_opening(doubted, history, mileage), history, mileage)
+    prepared = _with_benchmark(_with_opening(doubted, mileage), history, mileage)
 
     elapsed = F.when(F.col("delta_micros") > 0, F.col("delta_micros")).otherwise(MICROS_PER_DAY)
     reach = F.greatest(km_driven(mileage.highest, elapsed), F.lit(1))
@@ -59,33 +63,37 @@ def repair_strictly(visits: DataFrame, assets: DataFrame, settings: Settings = D
         F.when(F.equal_null("odometer_clean", "reading"), None)
         .when(F.col("odometer_clean") != F.col("_raised"), "capped")
         .when(F.col("_raised") != F.col("_imputed"), "raised")
-        .when(F.col("_visit") == 1, "opening")
+        .when(F.col("_opens"), "opening")
         .otherwise("imputed")
     )
-    return repaired.withColumn("repair", repair).drop("_visit", "_opened", "_benchmark", "_imputed", "_raised")
-
-
-def _with_opening(visits: DataFrame, history: KeyedOrder, mileage: Mileage) -> DataFrame:
-    """Add ``_opened``: the reading, with that of each vehicle's first visit checked and completed."""
-    reading, visit = F.col("reading"), F.col("_visit")
-    telling = F.when((reading > 0) & F.isnotnull("created_at"), F.struct("reading", "created_at"))
-    slots = {
-        f"_next_{number}": group_first(F.when(visit == number + 1, telling))
-        for number in range(1, OPENING_WITNESSES + 1)
-    }
-    witnessed = history.scan(history.scan(visits, _visit=row_number()), **slots)
-
-    witnesses = F.array_compact(F.array(*slots))
-    ranked, count = F.sort_array(witnesses.reading), F.size(witnesses)
-    median = sum(F.get(ranked, F.shiftright(place, 1)) / 2 for place in (count - 1, count))
-    nearest = F.get(witnesses, 0)
+    return repaired.withColumn("repair", repair).drop("_opens", "_opened", "_benchmark", "_imputed", "_raised")
+
+
+def _opening_witnesses(visits: DataFrame) -> DataFrame:
+    """Of the readings right after a vehicle's first, if it has at least two: their ``_median`` and the ``_nearest``.
+
+    Spark keeps only each task's earliest visits of a vehicle before it shuffles, so a hot one needs no slices.
+    """
+    placed = visits.dropna(subset=["vehicle_vin", "created_at"])
+    visit = F.row_number().over(Window.partitionBy("vehicle_vin").orderBy("created_at", "row_id"))
+    earliest = placed.withColumn("visit", visit).where(F.col("visit") <= OPENING_WITNESSES + 1)
+    telling = earliest.where("visit > 1 AND odometer > 0").groupBy("vehicle_vin")
+    nearest = F.min_by(F.struct("odometer", "created_at"), "visit").alias("_nearest")
+    witnesses = telling.agg(F.count("*").alias("count"), F.median("odometer").alias("_median"), nearest)
+    return witnesses.where("count >= 2").drop("count")
+
+
+def _with_opening(visits: DataFrame, mileage: Mileage) -> DataFrame:
+    """Add ``_opened``: the reading, checked and completed on the visit that ``_opens`` its vehicle's history."""
+    reading, opens, nearest = F.col("reading"), F.col("is_first"), F.col("_nearest")
     lead_time = micros_between("created_at", nearest.created_at)
-    worked_back = F.greatest(nearest.reading - estimated_gain(lead_time, mileage, "work back")[0], F.lit(0))
+    worked_back = F.greatest(nearest.odometer - estimated_gain(lead_time, mileage, "work back")[0], F.lit(0))
     from_age = estimated_gain(F.col("age_micros"), mileage, "opening")[0]
     opening = F.when(F.ifnull(reading, F.lit(0)) == 0, from_age).when(
-        (count >= 2) & (reading > median * OPENING_TOLERANCE) & (lead_time > 0), worked_back
+        (reading > F.col("_median") * OPENING_TOLERANCE) & (lead_time > 0), worked_back
     )
-    return witnessed.withColumn("_opened", F.coalesce(F.when(visit == 1, opening), reading)).drop(*slots)
+    opened = F.coalesce(F.when(opens, opening), reading)
+    return visits.withColumns({"_opens": opens, "_opened": opened}).drop("_median", "_nearest")
 
 
 def _with_benchmark(visits: DataFrame, history: KeyedOrder, mileage: Mileage) -> DataFrame:
@@ -99,13 +107,12 @@ def _with_benchmark(visits: DataFrame, history: KeyedOrder, mileage: Mileage) ->
     sound = F.when(positive & ~F.col("needs_impute"), point)
     marked = history.scan(
         visits,
-        _origin=group_first(F.when(positive & (F.col("_visit") == 1), point)),
+        _origin=group_first(F.when(positive & F.col("_opens"), point)),
         _first_sound=group_first(sound),
-        _last_sound=last_known(sound),
+        _last_sound=last_known_before(sound),
     )
-    marked = history.scan(marked, _before=previous("_last_sound"))
 
-    origin, first, last = F.col("_origin"), F.col("_first_sound"), F.col("_before._last_sound")
+    origin, first, last = F.col("_origin"), F.col("_first_sound"), F.col("_last_sound")
     usual_pace = mileage.assumed / MICROS_PER_DAY
     own_pace = F.try_divide(last.km - first.km, micros_between(first.created_at, last.created_at))
     benchmark = F.coalesce(
@@ -113,4 +120,4 @@ def _with_benchmark(visits: DataFrame, history: KeyedOrder, mileage: Mileage) ->
         origin.km + micros_between(origin.created_at, "created_at") * usual_pace,
         last.km + micros_between(last.created_at, "created_at") * own_pace,
     )
-    return marked.withColumn("_benchmark", benchmark).drop("_origin", "_first_sound", "_last_sound", "_before")
+    return marked.withColumn("_benchmark", benchmark).drop("_origin", "_first_sound", "_last_sound")
