@@ -1,22 +1,24 @@
 """Parsed form submissions, kept by the month they are due in, so that a nightly run parses only new forms.
 
-Only the form files whose name, size or time changed are opened. A sheet that was exported again with more rows
-at its end costs a digest of those files, and parsing of the added rows.
+Only the form files whose name, size or time changed are opened, and each form in them is judged on its own. One
+that was exported again with more rows at its end costs a digest, and parsing of the added rows. Where old rows
+were edited or removed, the form's rows in those files are parsed again and take the place of the stored ones.
 
-How a form writes its dates is decided over the whole form. The counts behind that decision add up, so they
-are stored with the table. Should new rows tip a decision, or old rows or the settings change, all forms are
-parsed again. The result is therefore always that of parsing everything.
+How a form writes its dates is decided over the whole form. The counts behind that decision add up, so they are
+stored with the table. All forms are parsed again if a decision tips, if the settings change, or if an unchanged
+file has rows in between those of an edited one. The result is therefore always that of parsing everything.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import reduce
-from operator import xor
+from itertools import chain, starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.config import Settings
+from fleetspark.functions.text import any_of
 from fleetspark.operators.keyed import stack
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import spread_scan
@@ -27,60 +29,114 @@ from fleetspark.sources.warehouse import Warehouse
 
 SUBMISSIONS = "intake_submissions"
 
+# The times as they were typed, by which a stored row's votes can be taken back.
+_TYPED_TIMES = "_typed_times"
+
+
+class _Run(NamedTuple):
+    """Some rows of one form: the range of their ids, and a digest that does not depend on their order."""
+
+    form: str
+    first: int
+    last: int
+    digest: int
+
+    def overlaps(self, other: "_Run") -> bool:
+        return self.form == other.form and self.first <= other.last and other.first <= self.last
+
 
 class ParsedSubmissions:
     """Parses, on creation, what the stored table lacks. Nothing is written to the warehouse until ``save``.
 
-    The table's label has, for each form file, its stamp and its ``contents``: its last ``row_id`` and its digest.
+    The table's label has, for each form file, its stamp and one of the ``runs`` for every form in it.
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings):
-        self._table, self._new = warehouse.table(SUBMISSIONS, by_month("processing_at")), None
-        self._settings, known = settings, self._table.label() or {}
-        self._continues = known.get("recipe") == recipe_of(settings)
+        self._table, self._settings = warehouse.table(SUBMISSIONS, by_month("processing_at")), settings
+        self._new, self._outdated = None, []
+        known, recipe = self._table.label() or {}, recipe_of(settings, _Run._fields)
+        self._continues = known.get("recipe") == recipe
         files = SourceFiles([warehouse.table("intake_forms")], known["files"] if self._continues else {})
-        self._label = {"recipe": recipe_of(settings), "files": files.stamps}
+        self._label = {"recipe": recipe, "files": files.stamps}
         if self._continues and (files.new or files.gone):
-            self._continues = files.few_changed and self._parse_additions(files, known)
+            self._continues = files.few_changed and self._parse_changes(files, known)
         if not self._continues:
             (forms,) = files.read(only_new=False)
-            self._parse(forms, _contents(forms, F.lit(False))[0])
+            self._parse(forms, self._survey(forms, F.lit(False))[0])
 
     def newly_parsed(self) -> int:
         return 0 if self._new is None else self._new.count()
 
     def due_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        stored = self._table.read(in_months(start, end)) if self._continues else None
-        return intake.due_between(stack(rows for rows in (stored, self._new) if rows is not None), start, end)
+        rows = self._updated(self._table.read(in_months(start, end))) if self._continues else self._new
+        return intake.due_between(rows.drop(_TYPED_TIMES), start, end)
 
     def save(self) -> None:
-        if self._new is not None:
-            (self._table.append if self._continues else self._table.replace)(self._new, self._label)
-
-    def _parse_additions(self, files: SourceFiles, known: dict) -> bool:
-        """Parse the new files' rows, less those that replaced files had. False if that leaves the table wrong."""
-        (forms,), kept = files.read(only_new=True), dict(known["contents"])
-        replaced = [kept.pop(name) for name in files.gone if name in kept]
-        is_old = (F.col("row_id") <= F.lit(max((last for last, _ in replaced), default=None))).eqNullSafe(True)
-        contents, old_digest = _contents(forms, is_old)
-        if old_digest != _combined(digest for _, digest in replaced):
+        """Store what was parsed. Only the months that have outdated or re-parsed rows are rewritten."""
+        if not self._continues:
+            self._table.replace(self._new, self._label)
+        elif self._outdated:
+            self._table.rewrite_around(stack([self._outdated_rows(), self._new]), self._updated, self._label)
+        elif self._new is not None:
+            self._table.append(self._new, self._label)
+
+    def _parse_changes(self, files: SourceFiles, known: dict) -> bool:
+        """Parse the new files' rows, less those that replaced files had as well. False if that is not enough."""
+        (forms,), kept = files.read(only_new=True), dict(known["runs"])
+        replaced = _per_form(_Run(*run) for name in files.gone for run in kept.pop(name, ()))
+        runs, carried_over = self._survey(forms, self._within(replaced, "source"))
+        self._outdated = sorted(replaced - carried_over)
+        if any(run.overlaps(edited) for run in starmap(_Run, chain(*kept.values())) for edited in self._outdated):
             return False
-        self._parse(forms.where(~is_old), kept | contents, known["votes"])
+
+        votes = known["votes"]
+        if self._outdated:
+            typed = self._outdated_rows().select("data_source", f"{_TYPED_TIMES}.*")
+            votes = intake.count_date_votes(typed, self._settings, votes, weight=-1)
+        self._parse(forms.where(~self._within(replaced & carried_over, "source")), kept | runs, votes)
         return intake.month_first_by(self._label["votes"]) == intake.month_first_by(known["votes"])
 
-    def _parse(self, forms: DataFrame, contents: dict, *earlier_votes: dict) -> None:
+    def _parse(self, forms: DataFrame, runs: Mapping[str, list], earlier: intake.DateVotes | None = None) -> None:
         harmonized = materialize(intake.harmonize(spread_scan(forms.drop(FILE)), self._settings))
-        votes = intake.count_date_votes(harmonized, self._settings, *earlier_votes)
-        self._new = intake.with_times(harmonized, intake.month_first_by(votes), self._settings)
-        self._label |= {"contents": contents, "votes": votes}
-
-
-def _contents(forms: DataFrame, is_old: Column) -> tuple[dict[str, tuple[int, int]], int]:
-    """The last row and the digest of each file that has rows, and the digest of all the old rows among them."""
-    digest = F.xxhash64(F.to_json(F.struct(forms.drop(FILE).columns)))
-    found = forms.groupBy(FILE).agg(F.max("row_id"), F.bit_xor(digest), F.bit_xor(F.when(is_old, digest))).collect()
-    return {name: (last or 0, whole) for name, last, whole, _ in found}, _combined(old or 0 for *_, old in found)
-
-
-def _combined(digests: Iterable[int]) -> int:
-    return reduce(xor, digests, 0)
+        votes = intake.count_date_votes(harmonized, self._settings, earlier)
+        typed = harmonized.withColumn(_TYPED_TIMES, F.struct(*intake.TIME_FIELDS))
+        self._new = intake.with_times(typed, intake.month_first_by(votes), self._settings)
+        self._label |= {"runs": runs, "votes": votes}
+
+    def _survey(self, forms: DataFrame, is_old: Column) -> tuple[dict[str, list[_Run]], set[_Run]]:
+        """The runs of each file that has rows, and for each form the run of all its old rows among them."""
+        digest = F.xxhash64(F.to_json(F.struct(forms.drop(FILE).columns)))
+        groups = forms.groupBy(FILE, is_old.alias("is_old"), self._form("source").alias("form"))
+        in_file, old = {}, []
+        for name, were_there, *run in groups.agg(F.min(_position()), F.max(_position()), F.bit_xor(digest)).collect():
+            in_file.setdefault(name, []).append(_Run(*run))
+            if were_there:
+                old.append(_Run(*run))
+        return {name: sorted(_per_form(runs)) for name, runs in in_file.items()}, _per_form(old)
+
+    def _outdated_rows(self) -> DataFrame:
+        return self._table.read().where(self._within(self._outdated, "data_source"))
+
+    def _updated(self, stored: DataFrame) -> DataFrame:
+        valid = stored.where(~self._within(self._outdated, "data_source"))
+        return valid if self._new is None else stack([valid, self._new])
+
+    def _within(self, runs: Iterable[_Run], source: str) -> Column:
+        return any_of((self._form(source) == run.form) & _position().between(run.first, run.last) for run in runs)
+
+    def _form(self, source: str) -> Column:
+        """Sources that the settings do not know count as one form, which bounds the runs of a file."""
+        return F.when(F.col(source).isin(*self._settings.forms), F.col(source)).otherwise("")
+
+
+def _position() -> Column:
+    return F.zeroifnull("row_id")
+
+
+def _per_form(runs: Iterable[_Run]) -> set[_Run]:
+    """Each form's runs joined into one."""
+    joined = {}
+    for form, first, last, digest in runs:
+        known = joined.get(form, _Run(form, first, last, 0))
+        joined[form] = _Run(form, min(first, known.first), max(last, known.last), digest ^ known.digest)
+    return set(joined.values())

@@ -1,8 +1,8 @@
 """Bringing differently shaped workshop forms to one schema."""
 
 from collections.abc import Collection, Mapping
-from itertools import zip_longest
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,13 +87,16 @@ def typed_plates(intake: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def count_date_votes(
-    submissions: DataFrame, settings: Settings = DEFAULTS, earlier: DateVotes | None = None
+    submissions: DataFrame, settings: Settings = DEFAULTS, earlier: DateVotes | None = None, weight: int = 1
 ) -> DateVotes:
-    """Count the harmonized submissions and their unreadable times, on top of ``earlier`` counts."""
+    """Count the harmonized submissions and their unreadable times, on top of ``earlier`` counts.
+
+    A ``weight`` of -1 takes back the votes of submissions that were counted before.
+    """
     unreadable = [F.count_if(parse_time(name, swap).isNull()) for name in TIME_FIELDS for swap in (False, True)]
     configured, votes = submissions.where(F.col("data_source").isin(*settings.forms)), dict(earlier or {})
     for source, *counts in configured.groupBy("data_source").agg(F.count("*"), *unreadable).collect():
-        votes[source] = [sum(both) for both in zip_longest(counts, votes.get(source, ()), fillvalue=0)]
+        votes[source] = [old + weight * new for old, new in zip_longest(votes.get(source, ()), counts, fillvalue=0)]
     return votes
 
 

@@ -147,26 +147,55 @@ def test_one_patch_rewrites_one_partition_and_no_patch_none(warehouse):
     assert dict(table.read().groupBy("bike_type").count().collect()) == {"UNKNOWN": 19_999, "H3": 1}
 
 
-def test_a_new_or_extended_form_file_opens_no_other(warehouse, tmp_path):
-    def export(name, first, *times):
-        rows = [{"row_id": row, "source": "S1", "s1": {"timestamp": time}} for row, time in enumerate(times, first)]
-        for copy in ("forms 100%", "intact"):
-            write_rows(tmp_path / copy / "intake_forms.parquet" / name, "intake_forms", rows)
-
-    def night():
-        parsed = ParsedSubmissions(Warehouse(warehouse.spark, tmp_path / "forms 100%", warehouse.root), DEFAULTS)
-        whole = intake.read_submissions(Warehouse(warehouse.spark, tmp_path / "intact").read("intake_forms"))
+class FormFolder:
+    """Form files that a nightly run parses, and an intact copy from which the expected rows come."""
+
+    def __init__(self, warehouse, folder):
+        self._warehouse, self._live, self._intact = warehouse, folder / "forms 100%", folder / "intact"
+
+    def export(self, name, **times_by_row):
+        rows = [
+            {"row_id": row, "source": source, source.lower(): {"timestamp": time}}
+            for source, times in times_by_row.items()
+            for row, time in times.items()
+        ]
+        for copy in (self._live, self._intact):
+            write_rows(copy / "intake_forms.parquet" / name, "intake_forms", rows)
+
+    def wreck(self, name):
+        wreck(self._live / "intake_forms.parquet" / name)
+
+    def night(self):
+        """How many rows a run parses. Its submissions must be those of parsing everything."""
+        parsed = ParsedSubmissions(Warehouse(self._warehouse.spark, self._live, self._warehouse.root), DEFAULTS)
+        whole = intake.read_submissions(Warehouse(self._warehouse.spark, self._intact).read("intake_forms"))
         assert_same_rows(rows_of(parsed.due_between(None, None)), rows_of(intake.due_between(whole, None, None)))
         parsed.save()
         return parsed.newly_parsed()
 
-    export("old [1].parquet", 1, "1/2/2025", "2/2/2025", "3/2/2025")
-    assert night() == 3
-    wreck(tmp_path / "forms 100%" / "intake_forms.parquet" / "old [1].parquet")
-    export("new é 50%.parquet", 10, "4/2/2025", "5/2/2025")
-    assert night() == 2
-    export("new é 50%.parquet", 10, "4/2/2025", "5/2/2025", "6/2/2025")
-    assert night() == 1
+
+def test_a_new_extended_or_edited_form_file_opens_no_other(warehouse, tmp_path):
+    forms, old, new = FormFolder(warehouse, tmp_path), "old [1].parquet", "new é 50%.parquet"
+    forms.export(old, S1={1: "1/2/2025", 2: "2/2/2025", 3: "3/2/2025"})
+    assert forms.night() == 3
+    forms.wreck(old)
+    forms.export(new, S1={11: "2/13/2025"}, S3={4: "7/2/2025"})
+    assert forms.night() == 2
+    # The shorter form grows by an id that lies below those of the longer one.
+    forms.export(new, S1={11: "2/13/2025", 12: "6/2/2025"}, S3={4: "7/2/2025", 5: "8/2/2025"})
+    assert forms.night() == 2
+    # A row is removed. Counted twice, the month-first date that stays would tip the form's reading.
+    forms.export(new, S1={11: "2/13/2025"}, S3={4: "7/2/2025", 5: "8/2/2025"})
+    assert [forms.night(), forms.night()] == [1, 0]
+
+
+def test_an_edit_between_the_rows_of_another_form_file_parses_both(warehouse, tmp_path):
+    forms = FormFolder(warehouse, tmp_path)
+    forms.export("odd.parquet", S1={1: "1/2/2025", 3: "3/2/2025"})
+    forms.export("even.parquet", S1={2: "2/2/2025"})
+    assert forms.night() == 3
+    forms.export("odd.parquet", S1={1: "1/2/2025", 3: "13/3/2025"})
+    assert forms.night() == 3
 
 
 def test_later_syncs_open_no_settled_unit_or_old_sheet_and_equal_a_rebuild(warehouse, tmp_path):
