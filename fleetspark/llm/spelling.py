@@ -74,10 +74,13 @@ def group_variants(spellings: DataFrame, ratio: float = 10) -> DataFrame:
     sizes = F.sum(2 * F.length("word") + 1), F.max(F.length("word")), F.max("n") / F.min("n")
     rotations, longest, spread = ranked.agg(*map(F.zeroifnull, sizes)).first()
 
-    index = _rotations(ranked)
+    # Spark would size the tasks by the stored words, which are a small fraction of their rotations.
+    tasks = shards_for(ranked.sparkSession, rotations, _ROTATIONS_PER_TASK)
+    dealt = ranked.select("word", "rank").repartition(tasks, "rank")
+    index = _rotations(dealt)
     if longest > _SPELLED_OUT:
-        index = index.unionByName(_digested_rotations(ranked))
-    near = _scan_ranges(index, shards_for(ranked.sparkSession, rotations, _ROTATIONS_PER_TASK))
+        index = index.unionByName(_digested_rotations(dealt))
+    near = _scan_ranges(index, tasks)
     forms = ranked.select(F.col("rank").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
     offered = ranked.join(lookup(store(near), forms, ["best"]), "rank", "left")
     accepted = {name: F.when(F.col("form_n") >= F.col("n") * ratio, F.col(name)) for name in ("form", "form_n")}
