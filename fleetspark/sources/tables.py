@@ -148,7 +148,7 @@ class Table:
         """The manifest with partitions that suit these further rows, and the rows, stored if they were measured."""
 
         def outgrows(planned: int) -> bool:
-            return partitions_for(self.spark, manifest["bytes"] + estimated_bytes(rows)) > 2 * planned
+            return partitions_for(self.spark, manifest["bytes"] + estimated_bytes(rows)) >= 2 * planned
 
         if not callable(self._layout.partition_by):
             return manifest, rows
@@ -158,7 +158,7 @@ class Table:
             return manifest, rows
         parts = [*self._parts(manifest, required=False), rows]
         count = partitions_for(self.spark, sum(map(estimated_bytes, parts)))
-        return manifest | {"partition_by": self._layout.partition_by(count, parts), "planned": count}, rows
+        return manifest | {"partition_by": self._layout.partition_by(count, parts), "planned": None}, rows
 
     @staticmethod
     def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[str]:
@@ -197,6 +197,9 @@ class Table:
     ) -> DataFrame:
         """Write the rows to new folders, and publish those together with the manifest's own."""
         extended, written = self._extended(manifest, rows, in_order, remarks)
+        if extended["planned"] is None:
+            # Growth counts from the size as written, or the footers of new partitions could call for yet more.
+            extended["planned"] = partitions_for(self.spark, extended["bytes"])
         self._publish(extended | {"label": label})
         return written
 
