@@ -52,6 +52,21 @@ def by_hash(*keys: str) -> Partitioner:
     return lambda count, _: f"pmod(xxhash64({', '.join(keys)}), {count})"
 
 
+def by_month_and_hash(column: str, *keys: str) -> Partitioner:
+    """Months that are cut by a hash of the keys as they grow.
+
+    Current rows leave the earlier months alone, and a late row touches only a small part of its own.
+    """
+
+    def choose(count: int, parts: Sequence[DataFrame]) -> str:
+        month = by_month(column)
+        months = stack(part.selectExpr(f"{month} AS month") for part in parts).distinct().count() if count > 1 else 1
+        pieces = math.ceil(count / max(months, 1))
+        return f"{month} * {pieces}L + {by_hash(*keys)(pieces, parts)}" if pieces > 1 else month
+
+    return choose
+
+
 def by_range(column: str) -> Partitioner:
     """Equally wide ranges of a serial number, so that recent rows, which change most, lie together.
 

@@ -10,7 +10,7 @@ from fleetspark.operators.keyed import searched_for
 from fleetspark.operators.lineage import materialize
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import late_lines, ledger, lines
-from fleetspark.sources.layouts import Layout, by_month, in_months
+from fleetspark.sources.layouts import Layout, by_month, by_month_and_hash, in_months
 from fleetspark.sources.tables import Table
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Batch, Landing, start
@@ -22,17 +22,19 @@ LAST_DETAILS = "live_ledger_details"
 MONTHLY_COUNTS = "live_ledger_counts"
 
 _BY_PLATE = {"sort_by": ["vehicle_plate"], "searched": ["vehicle_plate"]}
+_VEHICLE_MONTHS = Layout(by_month_and_hash("created_at", "vehicle_plate"), **_BY_PLATE)
 
 
 def start_ledger_sync(warehouse: Warehouse, landing: Landing, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep every line received, and redo each touched vehicle from the month of its earliest new line.
 
     A late line thus takes its place in time and the vehicle's later units are renumbered. Assets and
-    catalog are those at the start of the stream. No line or unit of an earlier month is read.
+    catalog are those at the start of the stream. No line or unit of an earlier month is read, and of
+    a reopened month only the partitions that hold the touched vehicles are rewritten.
     """
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
-    monthly = Layout(by_month("created_at"), **_BY_PLATE)
-    received, units, counts = (warehouse.table(name, monthly) for name in (RECEIVED_LINES, LIVE_LEDGER, MONTHLY_COUNTS))
+    received = warehouse.table(RECEIVED_LINES, Layout(by_month("created_at"), **_BY_PLATE))
+    units, counts = (warehouse.table(name, _VEHICLE_MONTHS) for name in (LIVE_LEDGER, MONTHLY_COUNTS))
     details = warehouse.table(LAST_DETAILS, Layout(**_BY_PLATE))
     summaries = (details, received, late_lines.last_details), (counts, units, late_lines.monthly_counts)
     for summary, source, summarize in summaries:

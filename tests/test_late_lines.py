@@ -4,9 +4,11 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.plans.lines import SOURCES
+from fleetspark.sources.layouts import PARTITION_BYTES
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Landing
 from fleetspark.streaming.ledger import LIVE_LEDGER, RECEIVED_LINES, start_ledger_sync
@@ -40,6 +42,25 @@ def test_a_late_line_leaves_the_files_of_earlier_months_alone(odd, tmp_path, del
     assert sorted(file.split("/")[-2] for file in files[0] & files[1]) == ["_partition=202501", "_partition=202502"]
 
 
+def test_a_late_line_rewrites_under_a_tenth_of_the_large_months_that_it_reopens(odd, tmp_path, deliver):
+    session = odd.spark.newSession()
+    session.conf.set(PARTITION_BYTES, "1500")
+    warehouse = Warehouse(session, odd.folder, tmp_path / "warehouse")
+
+    def line(row_id, bike, day):
+        return dict(row_id=row_id, order_number=str(row_id), vehicle_license_plate=bike, sku="P-1", created_at=day)
+
+    fleet = [line(row_id, f"Q {row_id // 2} Q", f"10/{1 + row_id % 2}/2025") for row_id in range(4000)]
+    deliver(warehouse, tmp_path / "landing", 0, {"service_items": fleet})
+    before = warehouse.read(LIVE_LEDGER).inputFiles()
+    assert deliver(warehouse, tmp_path / "landing", 1, {"service_items": [line(4000, "Q 7 Q", "5/1/2025")]}) == 3
+
+    units = warehouse.read(LIVE_LEDGER)
+    assert 3 <= units.where(~F.input_file_name().isin(before)).count() < 400
+    numbers = {row_id: 1 + row_id % 2 for row_id in range(4000)} | {4000: 1, 14: 2, 15: 3}
+    assert sorted(units.select("row_id", "total_no").collect()) == sorted(numbers.items())
+
+
 def test_a_batch_opens_no_line_or_unit_of_a_settled_month(odd, strained, tmp_path, deliver):
     warehouse, line = Warehouse(strained, odd.folder, tmp_path), dict(vehicle_license_plate="Q 1 Q", sku="P-1")
     early = [line | dict(row_id=month, created_at=f"1/{month}/2025", bike_type=f"H{month}") for month in (1, 3)]
