@@ -125,7 +125,7 @@ def base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -148,6 +148,13 @@ def test_the_query_keeps_all_base_spans(session, tmp_path):
         assert [span for span in row.spans.split(",") if span and not span.startswith("credential")] == base
 
 
+def test_an_assignment_is_found_from_its_name_on_and_scored_by_its_value():
+    value = "0a1b2c3d4e5f" * 2
+    found = find_secrets(f'😀 Token = "{value}", secret=short', MODEL)
+    assert [(one["kind"], one["start"], one["end"]) for one in found] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert [one["bits"] for one in found] == [MODEL.bits(value)] * 2
+
+
 def test_redaction_changes_only_the_secrets(session):
     def sized(rows):
         return documents(session, rows + ODD_TEXTS).withColumn("n_chars", F.length("text").cast("long"))
