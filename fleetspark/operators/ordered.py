@@ -6,16 +6,21 @@ slice; one summary row per slice then tells the others what they missed, such as
 or the last known value. Ordinary keys are a single slice, and a table without hot keys gets a plain
 window.
 
-The cuts come from a small, bounded sample. They only decide how evenly the work is spread: any cuts
-give the same result.
+Chained windows hold a task's rows once for each of their sorts. So a large table is not left to Spark's
+partitions, which go by compressed size: each hot slice gets a task, and the ordinary keys as many as
+their rows call for.
+
+The cuts and that count come from a small, bounded sample. They only decide how evenly the work is spread:
+any cuts give the same result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,12 +32,14 @@ from fleetspark.operators.parallel import estimated_bytes, is_small
 
 SLICE_ROWS = "spark.fleetspark.sliceRows"
 MAX_SLICES = "spark.fleetspark.maxSlices"
+TASK_ROWS = "spark.fleetspark.taskRows"
 
-# Zero for the rows of ordinary keys; from 1, rising with the order, for those of hot keys.
+# Zero or less, by its task, for all rows of an ordinary key; from 1, rising with the order, for those of hot keys.
 SLICE = "_slice"
 
 _DEFAULT_SLICE_ROWS = 200_000
 _DEFAULT_MAX_SLICES = 16_384
+_DEFAULT_TASK_ROWS = 200_000
 _SAMPLES_PER_SLICE = 8
 # The draws from a huge table are thinned in so many tasks before one task picks the final sample.
 _THINNING_TASKS = 16
@@ -142,7 +149,9 @@ class KeyedOrder:
         if count is None and is_small(sample):
             count = estimated_bytes(sample) // _BYTES_PER_ROW
         self.fits_one_slice = count is not None and count < slice_rows
-        self._cuts = [] if self.fits_one_slice else self._find_cuts(sample, slice_rows)
+        drawn = [] if self.fits_one_slice else self._draw_positions(sample, slice_rows)
+        self._cuts = [cut for of_key in drawn for cut in of_key[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+        self._tasks = _ordinary_tasks(sample.sparkSession, list(map(len, drawn)), slice_rows) if keys else None
 
     @property
     def has_hot_keys(self) -> bool:
@@ -210,10 +219,10 @@ class KeyedOrder:
         }
         return self.scan(rows, **measures).withColumns(filled).drop(*measures)
 
-    def _find_cuts(self, sample: DataFrame, slice_rows: int) -> list[tuple[int, str]]:
-        """The sorted cuts, as key hash and position in JSON: every eighth of a key's sampled rows.
+    def _draw_positions(self, sample: DataFrame, slice_rows: int) -> list[list[tuple[int, str]]]:
+        """Each key's sampled rows in order, as key hash and position in JSON. Every eighth makes a cut.
 
-        Where the sample reaches its bound, slices grow instead of multiplying.
+        Where the sample reaches its bound, slices and tasks grow instead of multiplying.
         """
         max_slices = int(sample.sparkSession.conf.get(MAX_SLICES, str(_DEFAULT_MAX_SLICES)))
         draw = draw_share("cut", *self.ids)
@@ -223,11 +232,7 @@ class KeyedOrder:
             drawn = drawn.repartition(_THINNING_TASKS, "draw")
         drawn = drawn.orderBy("draw").limit(_SAMPLES_PER_SLICE * max_slices).orderBy("position")
         positions = drawn.select("position.f0", F.to_json("position", _JSON_OPTIONS)).collect()
-        return [
-            tuple(cut)
-            for _, of_key in groupby(positions, key=lambda position: position[0])
-            for cut in list(of_key)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-        ]
+        return [list(map(tuple, of_key)) for _, of_key in groupby(positions, key=lambda position: position[0])]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Find each hot row's slice by binary search among the cuts, one projection per halving."""
@@ -240,9 +245,15 @@ class KeyedOrder:
             middles = F.from_json(F.lit(f"[{','.join(positions[2**bit - 1 :: 2 * 2**bit])}]"), kind, _JSON_OPTIONS)
             beyond = (F.get(middles, SLICE) <= F.col("_position")).eqNullSafe(True)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + beyond.cast("int"))
-        return rows.withColumn(SLICE, F.zeroifnull(F.col(SLICE) + 1)).drop("_position")
+        ordinary = F.expr(f"-int(pmod({self._key_hash}, {self._tasks}))") if self._tasks else F.lit(0)
+        return rows.withColumn(SLICE, F.ifnull(F.col(SLICE) + 1, ordinary)).drop("_position")
 
     def _shuffle(self, sliced: DataFrame) -> DataFrame:
+        if self._tasks and self.has_hot_keys:
+            # Negative numbers wrap around to the partitions after those of the hot slices.
+            return sliced.repartitionById(len(self._cuts) + 1 + self._tasks, F.col(SLICE))
+        if self._tasks:
+            return sliced.repartition(self._tasks, *self.keys)
         if self.keys:
             return sliced.repartition(*self.slice_keys)
         # One partition per slice, in order, so that a globally numbered table is also globally sorted.
@@ -275,6 +286,16 @@ def time_order(sample: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> Ke
     return KeyedOrder(sample, keys, ["created_at"], ids)
 
 
+def _ordinary_tasks(spark: SparkSession, draws_per_key: Sequence[int], slice_rows: int) -> int | None:
+    """How many tasks the keys that are not cut need; None if the whole table would fit in one."""
+    task_rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+    draws_per_task = task_rows * _SAMPLES_PER_SLICE / slice_rows
+    if sum(draws_per_key) <= draws_per_task:
+        return None
+    ordinary = sum(draws for draws in draws_per_key if draws <= _SAMPLES_PER_SLICE)
+    return max(math.ceil(ordinary / draws_per_task), spark.sparkContext.defaultParallelism)
+
+
 def _first(value: Column) -> Column:
     return F.first(value, ignorenulls=True)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, product
 
@@ -92,6 +93,25 @@ def test_the_number_of_slices_is_bounded(spark):
     assert KeyedOrder(frame, ["key"], [], ["id"]).partition(frame).select(SLICE).distinct().count() == 6
 
 
+@pytest.mark.parametrize("hot_share", [0, 0.2])
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_the_tasks_of_chained_windows_do_not_grow_with_the_table(spark, capsys, count, hot_share):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "1000")
+    session.conf.set("spark.fleetspark.taskRows", "1000")
+    hot = int(count * hot_share)
+    frame = session.range(count).selectExpr("id", f"if(id < {hot}, -1, id div 10) AS key", "id % 2 AS part")
+    order = KeyedOrder(frame, ["key"], [], ["id"])
+    numbered = order.scan(order.partition(frame), number=ordered.row_number())
+    numbered = order.scan(numbered, ["part"], in_part=ordered.row_number())
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == count and max(Counter(row.task for row in rows).values()) < 2500
+    places = [row.id if row.id < hot else row.id % 10 for row in rows]
+    assert [(row.number, row.in_part) for row in rows] == [(place + 1, place // 2 + 1) for place in places]
+    numbered.explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
 def test_global_numbering_leaves_the_rows_sorted(strained):
     frame = strained.range(400).select((F.col("id") * 37 % 401).alias("id"))
     numbered = KeyedOrder(frame, [], [], ["id"]).scan(frame, number=ordered.row_number()).collect()
