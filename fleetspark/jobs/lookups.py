@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.functions.text import ColumnOrName
 from fleetspark.jobs.report import DONE, WARNING, Report, measure, report
-from fleetspark.operators.keyed import conform, last_per_key, lookup
+from fleetspark.operators.keyed import conform, last_per_key, lookup, stack
 from fleetspark.operators.lineage import materialize, temporary_steps
+from fleetspark.operators.parallel import is_broadcastable
 from fleetspark.plans import history
 from fleetspark.plans.history import LOOKUP_KEYS, Period
 from fleetspark.sources.layouts import Layout, by_range
@@ -30,9 +32,10 @@ def load_units(warehouse: Warehouse, units: DataFrame) -> Report:
     Units that are stored as they come cause no write, so a repeated load changes no file. Of several rows with
     one id, the one ingested last counts. Rows without an id cannot be kept by it, and make the report a warning.
     """
-    table, units = warehouse.table(SERVED_LEDGER, _LAYOUT), materialize(units)
+    table, newest = warehouse.table(SERVED_LEDGER, _LAYOUT), ["ingested_at", F.xxhash64(*units.columns)]
+    units = materialize(units.select("log_id", *units.drop("log_id").columns))
     figures = measure(units, received=F.count("*"), without_id=F.count_if(F.isnull("log_id")))
-    incoming = last_per_key(units.dropna(subset=["log_id"]), ["log_id"], ["ingested_at", F.xxhash64(*units.columns)])
+    incoming = _one_per_id(units.dropna(subset=["log_id"]) if figures["without_id"] else units, newest)
     if (stored := table.read_around(units)) is not None:
         held = conform(stored, incoming.schema).select("log_id", F.struct("*").alias("_held"))
         compared = lookup(incoming, held, ["log_id"])
@@ -47,3 +50,15 @@ def look_up(warehouse: Warehouse, column: str, values: Sequence[str], period: Pe
         raise ValueError(f"units are looked up by one of {LOOKUP_KEYS}, not {column!r}")
     matching = warehouse.read(SERVED_LEDGER).where(F.col(column).isin(list(values)) & period.holds())
     return history.newest_first(materialize(matching))
+
+
+def _one_per_id(units: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The last row of each ``log_id``. Unless many ids repeat, only the rows of those that do are shuffled."""
+    key = ["log_id"]
+    repeated = materialize(units.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if repeated.isEmpty():
+        return units
+    if not is_broadcastable(repeated):
+        return last_per_key(units, key, order)
+    single, several = (lookup(units, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return stack([single, last_per_key(several, key, order)])

@@ -262,3 +262,20 @@ def test_the_served_ledger_takes_a_small_load_and_answers_from_a_small_part(ware
 
     main(["--inputs", warehouse.root, "ledger-lookup", "order_number", old.order_number], warehouse.spark)
     assert capsys.readouterr().out.count(old.order_number) == 5
+
+
+def test_a_load_sorts_out_only_the_rows_whose_id_repeats(warehouse, monkeypatch):
+    warehouse.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    compared, choose = [], lookups.last_per_key
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return choose(rows, *arguments)
+
+    monkeypatch.setattr(lookups, "last_per_key", counting)
+    later = {"sku": F.lit("NEW"), "ingested_at": F.col("created_at")}
+    lookups.load_units(warehouse, made_up_units(warehouse, 500).union(made_up_units(warehouse, 3).withColumns(later)))
+    lookups.load_units(warehouse, made_up_units(warehouse, 100, 500))
+    stored = sorted(warehouse.read(lookups.SERVED_LEDGER).select("log_id", "sku").collect())
+    assert stored == [(key, "NEW" if key < 3 else f"P-{key % 7}") for key in range(600)]
+    assert compared == [6]
