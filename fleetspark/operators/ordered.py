@@ -260,7 +260,11 @@ class KeyedOrder:
         return sliced.repartitionById(len(self._cuts) + 2, F.col(SLICE))
 
     def _carries(self, sliced: DataFrame, within: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-        """For every slice of a hot key, each measure over the key's other slices."""
+        """For every slice of a hot key, each measure over the key's other slices.
+
+        A group that lies in one slice has nothing to carry and is left out. Otherwise small groups, such as a
+        day's bookings, would make this table too large to broadcast, and joining it would shuffle all rows again.
+        """
         summaries = (
             sliced.where(self.is_hot)
             .groupBy(*self.slice_keys, *within)
@@ -271,7 +275,8 @@ class KeyedOrder:
         for name, measure in measures.items():
             span = Span.ALL if measure.span is Span.ALL else Span.BEFORE
             across[name] = measure.fold(F.col(name)).over(self._frame(group, [SLICE], measure, span))
-        return materialize(summaries.withColumns(across))
+        spanning = summaries.withColumns(across | {"_slices": F.count("*").over(group)}).where(F.col("_slices") > 1)
+        return materialize(spanning.drop("_slices"))
 
     def _frame(self, group: WindowSpec, columns: Sequence[str], measure: Measure, span: Span) -> WindowSpec:
         return self._sorted(group, columns, measure.backwards).rowsBetween(*span.value)

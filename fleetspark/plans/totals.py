@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from fleetspark.functions.text import is_blank
 from fleetspark.functions.times import day_of, month_of
-from fleetspark.operators.keyed import distinct_keys, lookup, searched_for, stack, with_missing
+from fleetspark.operators.keyed import distinct_keys, last_per_key, lookup, searched_for, stack, with_missing
+from fleetspark.operators.lineage import materialize
 from fleetspark.plans.ledger import order_key
 from fleetspark.plans.lines import OWN_DETAILS, SOURCES, entry_key
 from fleetspark.plans.warranty import SPARE_ON_VEHICLE, with_age
@@ -44,8 +45,9 @@ def per_month(units: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def donors(totals: DataFrame) -> DataFrame:
-    """The stored units among which each vehicle's latest one with a customer type is found."""
-    return totals.where(F.isnotnull("donor")).select("vehicle_plate", "delivery_date", "donor.*")
+    """Each vehicle's latest unit with a customer type. Stored, since every scan of a hot plate reads them again."""
+    offered = totals.where(F.isnotnull("donor")).select("vehicle_plate", "delivery_date", "donor.*")
+    return materialize(last_per_key(offered, ["vehicle_plate"], ["created_at", "log_id"]))
 
 
 def loaded_keys(units: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -112,6 +112,18 @@ def test_the_tasks_of_chained_windows_do_not_grow_with_the_table(spark, capsys,
     assert capsys.readouterr().out.count("- Exchange ") == 1
 
 
+def test_many_small_groups_of_a_hot_key_cause_no_further_shuffle(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, "5000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
+    frame = session.range(40_000).selectExpr("id", "id div 40000 AS key", "md5(string(id div 2)) AS pair")
+    order = KeyedOrder(frame, ["key"], [], ["id"])
+    paired = order.scan(order.partition(frame), ["pair"], lowest=ordered.group_min("id"))
+    paired.explain()
+    assert order.has_hot_keys and capsys.readouterr().out.count("- Exchange ") == 1
+    assert paired.where("lowest = id - id % 2").count() == 40_000
+
+
 def test_global_numbering_leaves_the_rows_sorted(strained):
     frame = strained.range(400).select((F.col("id") * 37 % 401).alias("id"))
     numbered = KeyedOrder(frame, [], [], ["id"]).scan(frame, number=ordered.row_number()).collect()
