@@ -78,7 +78,8 @@ class Loaded:
         if self._duplicates is not None:
             represented = lookup(self._duplicates, handled, {"entry": F.col("kept_entry")}, "left_semi")
             handled = stack([handled, represented.select("entry")])
-        return lookup(lines, handled, {"entry": entry_key()}, "left_anti")
+        # Stored, so that the keys are searched once however often the lines are read, and Spark sees how few are left.
+        return lookup(lines, materialize(handled), {"entry": entry_key()}, "left_anti")
 
     def with_order_stored(self, lines: DataFrame) -> DataFrame:
         """Add ``order_stored``: whether the ledger has a unit of the line's order."""

@@ -12,7 +12,7 @@ from fleetspark.jobs import ledger, lookups, sheets, tracking
 from fleetspark.jobs.report import WARNING
 from fleetspark.jobs.submissions import ParsedSubmissions
 from fleetspark.operators.keyed import conform, searched_for
-from fleetspark.plans import intake
+from fleetspark.plans import intake, totals
 from fleetspark.plans.history import HistoryFilter, Period
 from fleetspark.plans.ledger import UNIT_ID
 from fleetspark.queries.history import history_search
@@ -228,6 +228,15 @@ def test_later_syncs_open_no_settled_unit_or_old_sheet_and_equal_a_rebuild(wareh
     assert_same_rows(rows_of(units), ledger_full_rebuild(tables | {"part_usage": lines}))
 
 
+def test_reading_the_unhandled_lines_does_not_search_the_stored_keys_again(warehouse):
+    lines = made_up_units(warehouse, 200).withColumn("row_id", F.col("log_id"))
+    keys = warehouse.table("stored_keys").replace(totals.loaded_keys(lines.where("row_id < 150")))
+    unhandled = totals.Loaded(lines, keys, None).without_handled(lines)
+    with rows_scanned(warehouse.spark) as scanned:
+        assert sorted(row.row_id for row in unhandled.collect()) == list(range(150, 200))
+    assert scanned("/stored_keys/") == 0
+
+
 def test_a_history_search_for_a_plate_or_an_order_skips_most_row_groups(warehouse):
     wanted = ledger.ledger_table(warehouse).replace(made_up_units(warehouse, 60_000)).where("log_id = 31000").first()
     for column, hits in (("vehicle_plate", 20), ("order_number", 5)):
