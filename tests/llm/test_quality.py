@@ -209,6 +209,18 @@ def test_without_trusted_text_all_that_has_words_is_kept(session, rows):
     assert {row.doc_id: row.kept for row in verdicts.collect()} == {key: bool(text) for key, text in rows}
 
 
+def test_millions_of_trusted_ids_all_enter_the_models_and_cutoffs(session):
+    draws = random.Random(7)
+    docs = documents(session, [(number, " ".join(prose(draws, 60)), "en") for number in range(80)])
+    few, many = (
+        quality.classify(docs, session.range(ids).toDF("doc_id"), passes=1).orderBy("doc_id").collect()
+        for ids in (80, 2_500_000)
+    )
+    assert [row.trusted for row in many] == [True] * 80
+    assert [row.perplexity for row in many] == pytest.approx([row.perplexity for row in few])
+    assert [(row.cutoff, row.kept) for row in many] == [(row.cutoff, row.kept) for row in few]
+
+
 def test_any_bad_label_withholds_trust(session):
     rows = [(1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0)]
     labels = table(session, rows, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32())
