@@ -132,11 +132,18 @@ class KeyedOrder:
     Null keys form a group like any other. Without keys the order is global. Unless ``sample`` is small,
     creating the order runs one narrow job over it. It may be any table with about the same keys as
     those scanned later, typically an earlier and cheaper step. Spark's estimate of its size ignores the rows
-    that an explode adds, so give their true ``count`` after one.
+    that an explode adds, so give their true ``count`` after one. Rows that take several times the usual memory,
+    for being wide or sorted often, count ``weight`` times towards the size of a slice or a task.
     """
 
     def __init__(
-        self, sample: DataFrame, keys: Sequence[str], by: Sequence[str], ids: Sequence[str], count: int | None = None
+        self,
+        sample: DataFrame,
+        keys: Sequence[str],
+        by: Sequence[str],
+        ids: Sequence[str],
+        count: int | None = None,
+        weight: int = 1,
     ):
         self.keys, self.ids = list(keys), list(ids)
         self.columns = [*by, *ids]
@@ -145,13 +152,15 @@ class KeyedOrder:
         for column in self.columns:
             fields += [f"isnull(`{column}`)", f"`{column}`"]
         self.position = F.expr(f"struct({', '.join(f'{field} AS f{place}' for place, field in enumerate(fields))})")
-        slice_rows = int(sample.sparkSession.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS)))
+        spark = sample.sparkSession
+        slice_rows = math.ceil(int(spark.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS))) / weight)
+        task_rows = math.ceil(int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))) / weight)
         if count is None and is_small(sample):
             count = estimated_bytes(sample) // _BYTES_PER_ROW
         self.fits_one_slice = count is not None and count < slice_rows
         drawn = [] if self.fits_one_slice else self._draw_positions(sample, slice_rows)
         self._cuts = [cut for of_key in drawn for cut in of_key[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
-        self._tasks = _ordinary_tasks(sample.sparkSession, list(map(len, drawn)), slice_rows) if keys else None
+        self._tasks = _ordinary_tasks(spark, list(map(len, drawn)), slice_rows, task_rows) if keys else None
 
     @property
     def has_hot_keys(self) -> bool:
@@ -286,14 +295,13 @@ class KeyedOrder:
         return group.orderBy(*map(F.desc_nulls_first if backwards else F.asc_nulls_last, columns))
 
 
-def time_order(sample: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> KeyedOrder:
+def time_order(sample: DataFrame, keys: Sequence[str], ids: Sequence[str], weight: int = 1) -> KeyedOrder:
     """Each key's rows by ``created_at``, undated ones last."""
-    return KeyedOrder(sample, keys, ["created_at"], ids)
+    return KeyedOrder(sample, keys, ["created_at"], ids, weight=weight)
 
 
-def _ordinary_tasks(spark: SparkSession, draws_per_key: Sequence[int], slice_rows: int) -> int | None:
+def _ordinary_tasks(spark: SparkSession, draws_per_key: Sequence[int], slice_rows: int, task_rows: int) -> int | None:
     """How many tasks the keys that are not cut need; None if the whole table would fit in one."""
-    task_rows = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
     draws_per_task = task_rows * _SAMPLES_PER_SLICE / slice_rows
     if sum(draws_per_key) <= draws_per_task:
         return None

@@ -32,6 +32,8 @@ WIDTHS = {
 OWN_DETAILS = ("customer_type", "bike_type")
 
 _ASSET_COLUMNS = (*VEHICLE_DETAILS, "alt_customer_type", "alt_bike_type")
+# Lines are wide, and a task that fills, de-duplicates and counts them holds each in four sorts at once.
+_LINE_WEIGHT = 2
 
 # Gives, for a vehicle detail that is still null after the vehicle's other lines were consulted, a value.
 LastResort = Callable[[str], Column]
@@ -72,7 +74,7 @@ def on_test_plate(settings: Settings = DEFAULTS) -> Column:
 
 
 def line_history(lines: DataFrame) -> KeyedOrder:
-    return time_order(lines, ["vehicle_plate"], LINE_ID)
+    return time_order(lines, ["vehicle_plate"], LINE_ID, _LINE_WEIGHT)
 
 
 def with_asset_details(lines: DataFrame, assets: DataFrame) -> DataFrame:

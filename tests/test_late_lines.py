@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators.ordered import SLICE_ROWS, TASK_ROWS
 from fleetspark.plans.ledger import UNIT_ID
-from fleetspark.plans.lines import SOURCES
+from fleetspark.plans.lines import SOURCES, line_history
 from fleetspark.sources.layouts import PARTITION_BYTES
 from fleetspark.sources.warehouse import Warehouse
 from fleetspark.streaming.landing import Landing
@@ -107,3 +108,19 @@ def test_counting_on_from_settled_months_equals_a_rebuild(odd, strained, tmp_pat
     expected = ledger_full_rebuild(odd.tables)
     assert written < len(expected)
     assert_same_rows(rows_of(warehouse.read(LIVE_LEDGER).select(*DECIDED)), expected)
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_a_task_holds_fewer_lines_than_plain_rows_however_many_are_redone(spark, count):
+    session = spark.newSession()
+    for setting in (SLICE_ROWS, TASK_ROWS):
+        session.conf.set(setting, "2000")
+    redone = session.range(count).selectExpr(
+        "'part_usage' AS source_system",
+        "id AS row_id",
+        "if(id % 10 = 0, 'POOL', string(id div 20)) AS vehicle_plate",
+        "timestamp_seconds(id)::timestamp_ntz AS created_at",
+    )
+    tasks = line_history(redone).partition(redone).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == count and max(sizes) < 2000
