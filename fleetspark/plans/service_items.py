@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS, Settings
 from fleetspark.functions import labels
-from fleetspark.functions.numbers import money_total
+from fleetspark.functions.numbers import MONEY_TOTAL, money_total
 from fleetspark.functions.text import translate
 from fleetspark.functions.times import average_months
-from fleetspark.operators.keyed import lookup
+from fleetspark.operators.keyed import lookup, stack
+from fleetspark.operators.lineage import materialize
 from fleetspark.operators.ordered import SLICE, KeyedOrder, row_number, time_order
 from fleetspark.plans.assets import with_asset
 from fleetspark.plans.catalog import products_by_name
@@ -20,6 +21,7 @@ ASSUMED_AGE = 6
 
 OPERATOR, PARTNER = "Operator", "Partner"
 
+_LINE = ("order_id", "sku", "warranty")
 # A line takes each of these from the first of its pieces that has one.
 _PARTICULARS = (
     "vehicle_license_plate",
@@ -96,17 +98,29 @@ def order_lines(detailed: DataFrame) -> DataFrame:
     """One line per order, sku and warranty label, with summed quantity and price.
 
     ``replacement_nos`` lists a number per piece; an order has at most one piece per part and vehicle.
+    Picking the particulars is costly, so only lines of several pieces are grouped. ``detailed`` is read several
+    times and should be a stored table.
     """
+    repeated = materialize(detailed.groupBy(*_LINE).count().where(F.col("count") > 1).drop("count"))
+    alone, together = (lookup(detailed, repeated, _LINE, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    amount = F.col("base_price") * F.col("quantity")
+    single = alone.select(
+        *_LINE,
+        *_PARTICULARS,
+        F.col("quantity").alias("qty"),
+        F.zeroifnull(amount).cast(MONEY_TOTAL).alias("subtotal_price"),
+        F.col("replacement_no").cast("string").alias("replacement_nos"),
+    )
     place = F.struct(F.isnull("created_at"), "created_at", "row_id", "position")
     numbers = F.sort_array(F.collect_list(F.struct(place, "replacement_no"))).replacement_no
+    grouped = together.groupBy(*_LINE).agg(
+        *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _PARTICULARS),
+        F.sum("quantity").alias("qty"),
+        money_total(amount).alias("subtotal_price"),
+        F.array_join(numbers.cast("array<string>"), ",").alias("replacement_nos"),
+    )
     return (
-        detailed.groupBy("order_id", "sku", "warranty")
-        .agg(
-            *(F.min_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in _PARTICULARS),
-            F.sum("quantity").alias("qty"),
-            money_total(F.col("base_price") * F.col("quantity")).alias("subtotal_price"),
-            F.array_join(numbers.cast("array<string>"), ",").alias("replacement_nos"),
-        )
+        stack([single, grouped])
         .withColumnRenamed("landed_price", "old_price")
         .withColumns({"final_price": F.col("base_price"), "item_type": F.lit("SPAREPART"), "status": F.lit("APPLIED")})
     )
