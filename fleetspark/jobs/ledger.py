@@ -30,6 +30,7 @@ from fleetspark.operators.keyed import (
     with_missing,
 )
 from fleetspark.operators.lineage import materialize, temporary_steps
+from fleetspark.operators.ordered import sort_in_tasks
 from fleetspark.operators.parallel import side_by_side
 from fleetspark.plans import ledger, lines, totals, warranty
 from fleetspark.plans.history import LOOKUP_KEYS
@@ -222,7 +223,7 @@ def publish_partner_extract(
     table, count = warehouse.table(PARTNER_EXTRACT), rows.count()
     if not count and table.exists():
         return report(PARTNER_EXTRACT, SKIPPED, "no unit qualifies; the previous extract stays", rows=0)
-    table.replace(rows.orderBy(*map(F.asc_nulls_last, (*ledger.LEDGER_ORDER, *unit_id))))
+    table.replace(sort_in_tasks(rows, count, *map(F.asc_nulls_last, (*ledger.LEDGER_ORDER, *unit_id))))
     return report(PARTNER_EXTRACT, rows=count)
 
 

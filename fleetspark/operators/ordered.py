@@ -300,6 +300,18 @@ def time_order(sample: DataFrame, keys: Sequence[str], ids: Sequence[str], weigh
     return KeyedOrder(sample, keys, ["created_at"], ids, weight=weight)
 
 
+def tasks_for(spark: SparkSession, count: int) -> int | None:
+    """How many tasks a sort of so many rows needs; None if the session's shuffle partitions are enough."""
+    tasks = math.ceil(count / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def sort_in_tasks(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    """``orderBy``, but a larger ``count`` of rows makes more tasks instead of larger ones."""
+    tasks = tasks_for(rows.sparkSession, count)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+
+
 def _ordinary_tasks(spark: SparkSession, draws_per_key: Sequence[int], slice_rows: int, task_rows: int) -> int | None:
     """How many tasks the keys that are not cut need; None if the whole table would fit in one."""
     draws_per_task = task_rows * _SAMPLES_PER_SLICE / slice_rows

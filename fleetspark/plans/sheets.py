@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fleetspark.functions.labels import UNKNOWN
 from fleetspark.functions.text import clean, first_case, is_blank
 from fleetspark.functions.times import day_of, parse_date, parse_time
-from fleetspark.operators.ordered import KeyedOrder, time_order
+from fleetspark.operators.ordered import KeyedOrder, tasks_for, time_order
+from fleetspark.operators.parallel import is_broadcastable
 from fleetspark.plans.assets import VEHICLE_DETAILS, sheet_value, with_asset
 
 _PLATE = "vehicle_license_plate"
@@ -66,7 +67,12 @@ def missing_cell_patches(sheet: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def apply_patches(sheet: DataFrame, patches: DataFrame, columns: Sequence[str] = VEHICLE_DETAILS) -> DataFrame:
-    """The sheet with the patched cells overwritten and all others exactly as they were."""
+    """The sheet with the patched cells overwritten and all others exactly as they were.
+
+    Joining more patches than a broadcast holds sorts the sheet's whole rows, so they get as many tasks as they need.
+    """
+    if not is_broadcastable(patches) and (tasks := tasks_for(sheet.sparkSession, sheet.count())):
+        sheet, patches = (rows.repartition(tasks, "row_id") for rows in (sheet, patches))
     per_row = patches.groupBy("row_id").agg(
         *(F.max(F.when(F.col("column_name") == name, F.col("new_value"))).alias(f"_new_{name}") for name in columns)
     )

@@ -1,6 +1,7 @@
 """What the ledger and sheet jobs write, and how they behave when repeated or interrupted."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.config import DEFAULTS
+from fleetspark.functions.labels import PARTNER_USER
 from fleetspark.jobs import chains, ledger, service_items, sheets, tracking
 from fleetspark.jobs.report import DONE, SKIPPED, WARNING
 from fleetspark.operators.keyed import conform
@@ -16,6 +18,7 @@ from fleetspark.operators.ordered import SLICE_ROWS, TASK_ROWS
 from fleetspark.plans.history import HistoryFilter, Period
 from fleetspark.plans.ledger import UNIT_ID, count_all, explode_units, prepare_lines, with_normalized_odometer
 from fleetspark.plans.lines import SOURCES, standardize
+from fleetspark.plans.sheets import apply_patches
 from fleetspark.queries.history import history_search
 from fleetspark.queries.tracking import tracking_stats
 from fleetspark.sources.loading import LOAD_ID, ROW_DIGEST
@@ -349,3 +352,32 @@ def test_service_items_of_one_and_of_several_pieces_add_up_alike_without_a_sku(s
     service_items.build_service_items(warehouse)
     items = warehouse.read("service_items").select("order_number", "sku", "qty", "subtotal_price", "replacement_nos")
     assert sorted(items.collect()) == [("0", None, 1, 5, "1"), ("1", None, 2, 10, "1,1")]
+
+
+def test_a_long_sheet_is_patched_in_as_many_tasks_as_its_rows_need(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sheet = session.range(30_000).selectExpr("id AS row_id", "'H1' AS bike_type")
+    patches = session.range(0, 30_000, 3).selectExpr("id AS row_id", "'bike_type' AS column_name", "'H3' AS new_value")
+    patched = apply_patches(sheet, patches, ["bike_type"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in patched) == [(row, "H1" if row % 3 else "H3") for row in range(30_000)]
+    assert max(Counter(row.task for row in patched).values()) < 2000
+
+
+def test_a_long_extract_is_sorted_in_as_many_tasks_as_its_rows_need(odd, tmp_path):
+    session = odd.spark.newSession()
+    session.conf.set(TASK_ROWS, "1000")
+    warehouse = Warehouse(session, odd.folder, tmp_path)
+    units = session.range(30_000).selectExpr(
+        "id AS log_id",
+        "timestamp_seconds(30000 - id)::timestamp_ntz AS created_at",
+        f"'{PARTNER_USER}' AS customer_category",
+        "'WARRANT' AS warranty_coverage",
+    )
+    warehouse.table(ledger.LEDGER).replace(conform(units, ledger.decided_ledger(warehouse).schema))
+    ledger.publish_partner_extract(warehouse)
+    paths = sorted(warehouse.read(ledger.PARTNER_EXTRACT).inputFiles())
+    files = [pq.read_table(path, columns=["log_id"])["log_id"].to_pylist() for path in paths]
+    assert [log_id for file in files for log_id in file] == list(reversed(range(30_000)))
+    assert max(map(len, files)) < 2000
