@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetspark.functions.text import ColumnOrName, capture, trim
+from fleetspark.functions.text import ColumnOrName, as_column, capture, trim
 
 MONEY = "decimal(15,2)"
 MONEY_TOTAL = "decimal(25,2)"
@@ -21,8 +21,11 @@ def money_total(amount: ColumnOrName) -> Column:
 
 def number(text: ColumnOrName) -> Column:
     """A number whose dot is the decimal point: ``1,500`` is 1500, ``Rp 45.000`` is 45, junk is 0."""
-    # Text without any digit is emptied too, because a cast that fails costs far more than a null.
-    return as_money(F.nullif(F.regexp_replace(text, r"^[^0-9]++\z|[^0-9.-]+", ""), F.lit("")))
+    cell = as_column(text)
+    bare, stripped = cell.cast("string").try_cast("long"), F.regexp_replace(cell, "[^0-9.-]+", "")
+    # Integers are quicker to read than decimals, and a cast that fails for want of a digit is slower than either.
+    whole = F.when(cell.rlike(r"^[0-9]{1,13}\z"), bare.try_cast(MONEY))
+    return as_money(whole.when(cell.rlike("[0-9]"), stripped.try_cast(MONEY)))
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -14,6 +14,9 @@ NULL_WORDS = ("nan", "none", "nat")
 
 _TRIMMED = r"(?sU)^\s*+(.*\S)"
 _NOTHING = rf"(?i:{'|'.join(NULL_WORDS)})?\s*+\z"
+_TIDY = rf"(?s)^(?!(?i:{'|'.join(NULL_WORDS)})\z)[!-~].*+(?<=[!-~])"
+_FILLED = rf"(?U)^\s*+(?!{_NOTHING})"
+_WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _LIST_ITEM = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
@@ -36,7 +39,16 @@ def trim(text: ColumnOrName) -> Column:
 
 
 def clean(text: ColumnOrName) -> Column:
-    """The trimmed text, or null where it is blank or one of the ``NULL_WORDS``."""
+    """The trimmed text, or null where it is blank or one of the ``NULL_WORDS``.
+
+    A cell that needs no trimming is passed on as it is, which costs far less than cutting out a copy.
+    """
+    cell = as_column(text)
+    return F.when(cell.rlike(_TIDY), cell.cast("string")).when(cell.rlike(_FILLED), F.btrim(cell, F.lit(_WHITE_SPACE)))
+
+
+def clean_once(text: Column) -> Column:
+    """``clean`` for an expression that is too long to be repeated in the generated code."""
     return clean_if_shaped(text, r".*\S")
 
 

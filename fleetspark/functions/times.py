@@ -90,7 +90,7 @@ def km_remainder(km_per_day: int, micros: Column) -> Column:
 def iso_text(time: ColumnOrName) -> Column:
     """``2025-01-31T08:15:00.250+07:00``: cut to milliseconds, labelled with the local offset."""
     text = as_column(time).cast("string")
-    seconds = F.translate(F.substring_index(text, ".", 1), " ", "T")
+    seconds = F.replace(F.substring_index(text, ".", 1), F.lit(" "), F.lit("T"))
     millis = F.rpad(F.regexp_extract(text, r"\.([0-9]+)", 1), 3, "0")
     return F.concat(seconds, F.lit("."), millis, F.lit(LOCAL_OFFSET))
 

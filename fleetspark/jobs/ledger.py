@@ -89,8 +89,8 @@ def rebuild(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Report:
     """Replace the ledger with the units of both line sheets."""
     assets, catalog = warehouse.require("assets"), warehouse.require("part_catalog")
     sheet_lines = lines.standardize(*map(warehouse.read_declared, SOURCES), settings)
-    prepared = materialize(ledger.prepare_lines(sheet_lines, assets, catalog))
-    counted = materialize(ledger.count_all(prepared, settings))
+    prepared = materialize(ledger.prepare_lines(sheet_lines, assets, catalog), wide=True)
+    counted = materialize(ledger.count_all(prepared, settings), wide=True)
     touched = {"filled": F.count_if("details_filled"), "overridden": F.count_if("type_overridden")}
     units, received, kept, _ = side_by_side(
         warehouse.spark,
@@ -219,7 +219,7 @@ def publish_partner_extract(
     """Replace the fleet partner's extract, unless no unit qualifies. ``unit_id`` identifies its rows."""
     units = decided_ledger(warehouse, settings).where(F.col("customer_category") == PARTNER_USER)
     delivered = F.coalesce("delivery_date", day_of("created_at")).cast("string")
-    rows = materialize(units.withColumn("delivery_date", delivered).select(*unit_id, *EXTRACT_COLUMNS))
+    rows = materialize(units.withColumn("delivery_date", delivered).select(*unit_id, *EXTRACT_COLUMNS), wide=True)
     table, count = warehouse.table(PARTNER_EXTRACT), rows.count()
     if not count and table.exists():
         return report(PARTNER_EXTRACT, SKIPPED, "no unit qualifies; the previous extract stays", rows=0)

@@ -21,14 +21,14 @@ def build_service_items(warehouse: Warehouse, settings: Settings = DEFAULTS) ->
     catalog, assets = warehouse.read("part_catalog"), warehouse.read("assets")
     orders = clean_cells(spread_scan(warehouse.read_declared(WORK_ORDERS).where(~is_blank("order_id"))))
     orders = orders.drop("customer_problems", "action_description", "customer_name", "driver_category", "total_price")
-    named = spares.name_pieces(materialize(spares.explode_pieces(orders)), catalog, settings)
+    named = spares.name_pieces(materialize(spares.explode_pieces(orders), wide=True), catalog, settings)
 
     detailed, ignored = side_by_side(
         warehouse.spark,
         lambda: warehouse.table(DETAILED).replace(service_items.detailed_items(named, catalog, assets, settings)),
         lambda: warehouse.table(IGNORED).replace(spares.ignored_pieces(named)).count(),
     )
-    lines = materialize(service_items.order_lines(detailed).withColumnRenamed("order_id", "order_number"))
+    lines = materialize(service_items.order_lines(detailed).withColumnRenamed("order_id", "order_number"), wide=True)
     in_time_order = KeyedOrder(lines, [], ["created_at"], ["order_number", "sku", "warranty"])
     written = warehouse.table(SERVICE_ITEMS).replace(in_time_order.scan(lines, row_id=row_number()))
     return report(SERVICE_ITEMS, pieces=detailed.count(), ignored=ignored, lines=written.count())

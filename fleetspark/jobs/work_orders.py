@@ -58,17 +58,18 @@ def load_work_orders(
             return report(target, SKIPPED, "no submission in the window")
         parsed.save()
     else:
-        submissions = materialize(intake.read_submissions(spread_scan(warehouse.read("intake_forms")), settings))
+        forms = spread_scan(warehouse.read("intake_forms"))
+        submissions = materialize(intake.read_submissions(forms, settings), wide=True)
     received = submissions.count()
 
     table = warehouse.table(target)
     stored = table.read_if_exists() if appending else None
     identified, spellings = side_by_side(
         warehouse.spark,
-        lambda: materialize(work_orders.identify(submissions, masters.assets, settings)),
+        lambda: materialize(work_orders.identify(submissions, masters.assets, settings), wide=True),
         lambda: work_orders.look_up_spellings(submissions, masters, settings),
     )
-    orders = materialize(work_orders.clean_orders(identified, spellings, masters.assets, stored, settings))
+    orders = materialize(work_orders.clean_orders(identified, spellings, masters.assets, stored, settings), wide=True)
 
     def write_audit() -> None:
         audit, rows = warehouse.table(f"{target}_audit", _AUDIT_PARTITIONS), work_orders.audit_rows(orders)

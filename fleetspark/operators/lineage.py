@@ -14,21 +14,30 @@ from fleetspark.session import shared_folder
 
 # These files are read a few times and dropped, so they go without a completion marker.
 _SHORT_LIVED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Dictionaries and statistics cost about as much as the rest of a write. Zstandard keeps the files small without them.
+_PLAIN_PAGES = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 _open_steps: ContextVar[list[TemporaryFolder]] = ContextVar("open_steps")
 _stored: WeakSet[DataFrame] = WeakSet()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, wide: bool = False) -> DataFrame:
     """Write the rows to the shared folder and continue from there.
 
     Parquet serves better here than ``checkpoint()``: later steps read only the columns they need, and
-    Spark knows the true size when it decides whether to broadcast the table.
+    Spark knows the true size when it decides whether to broadcast the table. ``wide`` rows, which have
+    dozens of columns, are stored in a form that is quicker to write but cannot be searched selectively.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), "fleetspark-step")
     _open_steps.get([]).append(folder)
-    rows.write.options(**_SHORT_LIVED).mode("append").parquet(folder.location)
+    rows.write.options(**_SHORT_LIVED, **(_PLAIN_PAGES if wide else {})).mode("append").parquet(folder.location)
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     _stored.add(stored)
     return stored

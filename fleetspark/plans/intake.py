@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fleetspark.config import DEFAULTS, Form, Settings
 from fleetspark.functions.numbers import digits, shorthand_price
 from fleetspark.functions.plates import standard_plate
-from fleetspark.functions.text import all_of, clean, distinct_ignoring_case, first_case, list_items
+from fleetspark.functions.text import all_of, clean, clean_once, distinct_ignoring_case, first_case, list_items
 from fleetspark.functions.times import parse_time, time_literal
 from fleetspark.operators.keyed import stack
 
@@ -169,7 +169,7 @@ class _Cells:
         """The raw cell is chosen first and cleaned once, which keeps the generated code small."""
         choices = [(is_form, self._choices(struct, form, name)) for is_form, struct, form in self._forms]
         by_rank = [
-            clean(first_case((is_form, cells[rank]) for is_form, cells in choices if rank < len(cells)))
+            clean_once(first_case((is_form, cells[rank]) for is_form, cells in choices if rank < len(cells)))
             for rank in range(max(len(cells) for _, cells in choices))
         ]
         return F.coalesce(*by_rank, self._null)

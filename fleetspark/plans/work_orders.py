@@ -106,9 +106,12 @@ def identify(submissions: DataFrame, assets: DataFrame, settings: Settings = DEF
 
 
 def reject_rows(submissions: DataFrame, identified: DataFrame) -> DataFrame:
-    """The submissions that were not accepted, as they came in, with their ``reject_reason``."""
+    """The submissions that were not accepted, as they came in, with their ``reject_reason``.
+
+    The reasons are stored first, so that Spark can broadcast them instead of shuffling all submissions.
+    """
     reasons = identified.where(~F.col("accepted")).select("row_id", F.col("outcome").alias("reject_reason"))
-    return submissions.join(reasons, "row_id")
+    return submissions.join(materialize(reasons), "row_id")
 
 
 def clean_orders(

@@ -79,6 +79,19 @@ def test_randomly_damaged_cells(spark, function, rule, models):
     assert evaluate(spark, function, "cell string", [(cell,) for cell in damaged]) == list(map(rule, damaged))
 
 
+def test_both_ways_of_cleaning_agree_whatever_character_is_at_the_edge(spark):
+    edges = [(chr(point),) for point in (*range(0x3100), 0xFEFF, 0x1F6F5)]
+    shapes = F.lit(["%1$s", "%1$sa", "a%1$s", "%1$s a%1$sb %1$s", "%1$sNaN", "nONE%1$s", "n%1$st"])
+    shaped = spark.createDataFrame(edges, "edge string").select("edge", F.explode(shapes).alias("shape"))
+    typed = shaped.select(F.printf("shape", "edge").alias("cell"))
+    assert typed.where(~F.equal_null(text.clean("cell"), text.clean_once(F.col("cell")))).collect() == []
+
+
+def test_bare_integers_are_read_like_other_numbers_up_to_the_widest_amount(spark):
+    typed = ["0", "007", "12\n", "-12", "-", ".", "", None, "9" * 13, "9" * 14, "0" * 20 + "1", "9" * 20]
+    assert evaluate(spark, numbers.number, "cell string", [(cell,) for cell in typed]) == list(map(cells.number, typed))
+
+
 def test_repeats_in_a_list_keep_their_first_spelling(spark):
     lists = [(["Ban", "Rem", "rem", "Oli", "BAN"],), ([],)]
     assert evaluate(spark, text.distinct_ignoring_case, "items array<string>", lists) == [["Ban", "Rem", "Oli"], []]

@@ -381,3 +381,19 @@ def test_a_long_extract_is_sorted_in_as_many_tasks_as_its_rows_need(odd, tmp_pat
     files = [pq.read_table(path, columns=["log_id"])["log_id"].to_pylist() for path in paths]
     assert [log_id for file in files for log_id in file] == list(reversed(range(30_000)))
     assert max(map(len, files)) < 2000
+
+
+def test_a_rebuild_stores_its_steps_without_dictionaries_or_statistics(warehouse, monkeypatch):
+    chunks = []
+
+    def inspected(rows, **options):
+        stored = materialize(rows, **options)
+        for path in stored.inputFiles():
+            for group in pq.read_metadata(path).to_dict()["row_groups"]:
+                chunks.extend(group["columns"])
+        return stored
+
+    monkeypatch.setattr(ledger, "materialize", inspected)
+    ledger.rebuild(warehouse)
+    assert chunks and not any(chunk["has_dictionary_page"] for chunk in chunks)
+    assert not any(chunk["statistics"] and chunk["statistics"]["has_min_max"] for chunk in chunks)
